@@ -9,7 +9,9 @@ def double(value: float) -> str:
 
 
 def literal(value: object) -> str:
-    """Write a string, truth value or number."""
+    """Write a string, truth value, number or None."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value) if isinstance(value, Integral) else double(value)

@@ -3,9 +3,10 @@
 A vertex outside every community is called *free*. The operators here and in ``offers`` pass two tables around:
 
 ``links``
-    ``(*keys, src, dst, forward, backward, bundle)`` with ``src <= dst``. Edge rows between free vertices are never
-    added up, because growth judges every row on its own. ``forward`` and ``backward`` count those rows of weight 1
-    by direction, and ``bundle`` is the weight of the pair's one summed row, or 0.
+    ``(*keys, src, dst, forward, backward, bundle, outer_degree)`` with ``src <= dst``. Edge rows between free vertices
+    are never added up, because growth judges every row on its own. ``forward`` and ``backward`` count those rows of
+    weight 1 by direction, and ``bundle`` is the weight of the pair's one summed row, or 0. One end may be an *outer*
+    vertex, which the search has not touched and which has no state; ``outer_degree`` is then its original degree.
 ``states``
     ``(*keys, id, community_id, in_community, collapsed, inside_edges, degree)``: where each vertex is to go, with
     the number of original vertices, the inside weight and the edge weight that it brings along.
@@ -14,13 +15,13 @@ A vertex outside every community is called *free*. The operators here and in ``o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
-from kithgraph.runtime.frames import aggregate, each_of, stack
+from kithgraph.runtime.frames import aggregate, each_of, stack, structs
 from kithgraph.runtime.scratch import materialize, store
 from kithgraph.runtime.skew import HotKeys
 
@@ -35,22 +36,45 @@ _EDGE_ROWS = each_of(
     ]
 )
 
+# A link after the move, followed by what it takes from the degree of each end and adds to the inside weight.
+_LINK_AND_LOSSES = structs(
+    dict(zip(("src", "dst", "is_link", "inside_edges", "degree"), values))
+    for values in (
+        ("src", "dst", "true", "0L", "0L"),
+        ("src", "src", "false", "if(within, spent, 0)", "-spent"),
+        ("dst", "dst", "false", "0L", "-spent"),
+    )
+)
+
 
 @dataclass(frozen=True)
 class ContractedGraph:
     """A graph in which one vertex can stand for a whole community.
 
     Attributes:
-        vertices: ``(*keys, id, collapsed, inside_edges, degree, in_community)``.
-        links: See the module's description.
+        table: The links, with each vertex's figures on the row that pairs it with itself. Keeping both in one table
+            lets a single shuffle contract them.
         hubs: The vertices with too many links or members for one task.
     """
 
-    vertices: DataFrame
-    links: DataFrame
+    table: DataFrame
     hubs: HotKeys
     keys: tuple[str, ...] = ()
 
+    @property
+    def vertices(self) -> DataFrame:
+        """``(*keys, id, collapsed, inside_edges, degree, in_community)``.
+
+        An outer vertex has a row only if it has lost weight: ``collapsed`` is 0 and ``degree`` the change.
+        """
+        figures = "collapsed", "inside_edges", "degree", "inside_edges > 0 AS in_community"
+        return self.table.where("src = dst").selectExpr(*self.keys, "src AS id", *figures)
+
+    @property
+    def links(self) -> DataFrame:
+        """The links, as described for the module."""
+        return self.table.where("forward + backward + bundle > 0").drop("collapsed", "inside_edges", "degree")
+
 
 def edge_rows(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Unfold links into directed rows ``(*keys, src, dst, weight, copies)``, where ``copies`` counts equal rows."""
@@ -66,11 +90,12 @@ def center_offers(graph: Graph, centers: DataFrame, runs: Sequence[str] = ()) ->
     """
     by, keys = graph.by, [*graph.by, *runs]
     places = materialize(centers.select(*by, "id").distinct()) if runs else centers.select(*by, "id")
-    spokes = graph.at_vertices(places).selectExpr(*by, "id AS src", "nbr AS dst")
+    spokes = materialize(graph.at_vertices(places).selectExpr(*by, "id AS src", "nbr AS dst"))
     loops = graph.vertices.where("has_loop").select(*by, "id", "has_loop")
-    by_loop = graph.with_ends(spokes, loops, "left").where("src_has_loop OR dst_has_loop")
-    by_triangle = graph.adjacency.common_neighbors(spokes.where("src <> dst"))
-    closed = by_loop.select(*by, *PAIR).union(by_triangle.select(*by, *PAIR))
+    by_loop = graph.with_ends(spokes, loops, "left").where("src_has_loop OR dst_has_loop").select(*by, *PAIR)
+    rims = graph.hubs.join(spokes.withColumnRenamed("dst", "id"), graph.upward_lists, [*by, "id"], "src")
+    triangles = rims.selectExpr(*by, "src", "id", "explode(above) AS dst").join(spokes, [*by, *PAIR], "left_semi")
+    closed = by_loop.union(triangles.selectExpr(*by, "src", "explode(array(id, dst))"))
     if runs:
         closed = graph.hubs.join(closed.distinct(), centers.selectExpr(*keys, "id AS src"), [*by, "src"], "dst")
     heard = stack(closed.selectExpr(*keys, "dst AS id", "src"), centers.selectExpr(*keys, "id", "id AS center"))
@@ -101,59 +126,44 @@ def initial_communities(graph: Graph, centers: DataFrame) -> DataFrame:
 
 
 def original_links(graph: Graph) -> DataFrame:
-    """Return the links of a graph in which nothing has been collapsed yet."""
-    return graph.pairs.selectExpr(*graph.by, *PAIR, "forward", "backward", "0L AS bundle")
+    """Return all links of a graph in which nothing has been collapsed yet, for use with the states of all vertices."""
+    return graph.pairs.selectExpr(*graph.by, *PAIR, "forward", "backward", "0L AS bundle", "bigint(NULL) AS outer_degree")
 
 
-def contract_links(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Sequence[str] = ()) -> DataFrame:
-    """Move the links to the communities of their ends, adding the columns ``inside`` and ``spent``.
+def contract_graph(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Sequence[str] = ()) -> ContractedGraph:
+    """Collapse the vertices that share a ``community_id`` and store the smaller graph.
 
     Rows between free vertices stay apart, each with its weight set back to 1. Other rows are summed into a bundle if
-    their ends go to different ids, count as ``inside`` if both ends are in the same community, and vanish if they
-    join a free centre to a vertex that carries its id. ``spent`` is the weight that no longer counts towards degrees.
+    their ends go to different ids, count as inside if both ends are in the same community, and vanish if they join a
+    free centre to a vertex that carries its id. A new vertex is in a community only if it has inside weight;
+    otherwise it is free, whatever it was made of.
     """
     joining = states.where("in_community").selectExpr(*keys, "id", "community_id AS to")
     moved = hubs.join_ends(links, joining, keys, "left").selectExpr(
-        *keys,
+        "* EXCEPT (src, dst)",
         "least(coalesce(src_to, src), coalesce(dst_to, dst)) AS src",
         "greatest(coalesce(src_to, src), coalesce(dst_to, dst)) AS dst",
         "src_to IS NULL AND dst_to IS NULL AS free",
         "src_to = dst_to AS within",
-        "forward",
-        "backward",
-        "bundle",
         "forward + backward + bundle AS weight",
     )
-    merged = aggregate(
-        moved.where("weight > 0"),
+    spending = moved.selectExpr("*", "CASE WHEN free THEN greatest(bundle - 1, 0) WHEN src = dst THEN weight ELSE 0 END AS spent")
+    effects = spending.selectExpr("* EXCEPT (src, dst)", f"inline(slice({_LINK_AND_LOSSES}, 1, if(spent > 0, 3, 1)))")
+    parts = states.selectExpr(*keys, "community_id AS src", "community_id AS dst", "collapsed", "inside_edges", "degree")
+    contracted = aggregate(
+        stack(effects, parts),
         [*keys, *PAIR],
-        forward="sum(if(free, forward, 0))",
-        backward="sum(if(free, backward, 0))",
-        bundle="max(if(free, least(bundle, 1), 0)) + sum(if(free OR src = dst, 0, weight))",
-        inside="sum(if(within, weight, 0))",
-        weight="sum(weight)",
+        forward="sum(if(is_link AND free, forward, 0))",
+        backward="sum(if(is_link AND free, backward, 0))",
+        bundle="sum(if(is_link, if(free, bundle, weight) - spent, 0))",
+        outer_degree="max(outer_degree)",
+        collapsed="coalesce(sum(collapsed), 0)",
+        inside_edges="sum(inside_edges)",
+        degree="sum(degree)",
     )
-    return merged.selectExpr("* EXCEPT (weight)", "weight - forward - backward - bundle AS spent")
-
-
-def contract_vertices(links: DataFrame, states: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Make one vertex per ``community_id``, given the result of :func:`contract_links`.
-
-    The new vertex is in a community only if it has an inside edge; otherwise it is free, whatever it was made of.
-    """
-    parts = states.selectExpr(*keys, "community_id AS id", "collapsed", "inside_edges", "degree")
-    ends = each_of([{"id": "src", "inside_edges": "inside"}, {"id": "dst", "inside_edges": "0L"}])
-    losses = links.where("spent > 0").selectExpr(*keys, ends, "-spent AS degree")
-    sums = {name: f"sum({name})" for name in ("collapsed", "inside_edges", "degree")}
-    return aggregate(stack(parts, losses), [*keys, "id"], **sums, in_community="sum(inside_edges) > 0")
-
-
-def contract_graph(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Sequence[str] = ()) -> ContractedGraph:
-    """Collapse the vertices that share a ``community_id`` and store the smaller graph."""
-    links = materialize(contract_links(links, states, hubs, keys))
-    vertices = store(contract_vertices(links, states, keys), largest=f"max({ROWS_AT_VERTEX})")
-    hubs = crowded_vertices(vertices.frame, vertices.totals["largest"], keys)
-    return ContractedGraph(vertices.frame, links, hubs, tuple(keys))
+    stored = store(contracted, largest=f"max({ROWS_AT_VERTEX})")
+    graph = ContractedGraph(stored.frame, HotKeys(), tuple(keys))
+    return replace(graph, hubs=crowded_vertices(graph.vertices, stored.totals["largest"], keys))
 
 
 def crowded_vertices(vertices: DataFrame, largest: int | None, keys: Sequence[str] = ()) -> HotKeys:

@@ -11,23 +11,22 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from kithgraph.operators.community.contraction import (
-    center_offers,
-    contract_graph,
-    first_states,
-    initial_communities,
-    original_links,
-)
-from kithgraph.operators.community.offers import community_fitness, expand_once
-from kithgraph.operators.community.regions import Regions
+from kithgraph.functions.literals import double
+from kithgraph.operators.community.contraction import center_offers, contract_graph, first_states
+from kithgraph.operators.community.offers import BOUNDARY_WEIGHT, FITNESS, INSIDE_WEIGHT, expand_once
+from kithgraph.operators.community.regions import Frontier, SharedRegions, Widened
 from kithgraph.operators.graph.model import Graph
-from kithgraph.runtime.frames import aggregate, stack
+from kithgraph.runtime.frames import aggregate, literal_rows, stack
 from kithgraph.runtime.scratch import materialize, store
 from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 
 logger = logging.getLogger(__name__)
 
+# The number of vertices that contraction has removed so far.
+_ABSORBED = "coalesce(sum(greatest(collapsed - 1, 0)), 0)"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -36,9 +35,8 @@ class Step:
     Attributes:
         links: The links of the contracted graph.
         states: Its vertices, with the offer that each takes.
-        progress: One row per search still running: the columns of ``community_fitness``, ``improved`` and ``moving``.
-        placement: ``(*keys, id, community_id)``, the contracted vertex in which an original vertex lies. Searches on
-            the whole graph keep it for step 0 only.
+        progress: One row per search still running, with its figures and the verdicts ``improved`` and ``moving``.
+        placement: ``(*keys, id, community_id)``, the contracted vertex in which each original vertex in view lies.
         moving: The number of searches that go on to another contraction.
     """
 
@@ -57,14 +55,12 @@ class Grower:
 
     Attributes:
         runs: Columns of the centres that tell apart several searches on the same graph.
-        regional: Work only on the surroundings of the centres. Searches that share a graph always do.
         run_threshold: An expression over ``runs`` that replaces ``settings.threshold`` and is never below it.
     """
 
     graph: Graph
     settings: SearchSettings = SearchSettings()
     runs: tuple[str, ...] = ()
-    regional: bool = False
     run_threshold: Column | None = None
 
     @property
@@ -73,56 +69,68 @@ class Grower:
         return (*self.graph.by, *self.runs)
 
     @cached_property
-    def regions(self) -> Regions | None:
-        """The keeper of the searches' regions, or None if they see the whole graph."""
-        return Regions(self.graph, self.keys, self.settings.threshold) if self.regional or self.runs else None
+    def regions(self) -> Frontier | SharedRegions:
+        """What decides how much of the graph each search sees."""
+        return SharedRegions(self.graph, self.keys, self.settings.threshold) if self.runs else Frontier(self.graph)
 
     def first_step(self, centers: DataFrame) -> Step:
         """Form the initial communities around ``centers``, a stored table of distinct ``(*keys, id)``, and contract."""
         graph = self.graph
-        if self.regions is None:
-            states = materialize(initial_communities(graph, centers))
-            return self._contract(original_links(graph), states, states, None)
         offered = center_offers(graph, centers, self.runs).join(graph.vertices, [*graph.by, "id"])
-        states = materialize(first_states(offered, self.keys))
-        opened = self.regions.open(states)
-        return self._contract(opened.links, stack(states, opened.states), opened.placement, None)
+        return self._take_step(self.regions.open(materialize(first_states(offered, self.keys))), None)
 
     def steps_after(self, step: Step) -> Iterator[Step]:
         """Yield the remaining steps. They end because a search only goes on while its vertex count falls."""
         while step.moving:
             links, states = (_of_searches(table, step, "moving", self.keys) for table in (step.links, step.states))
-            placement = None
-            if self.regions is not None:
-                placement, new_links, newcomers = self.regions.widen(step.placement, states, step.hubs)
-                links, states = stack(links, new_links), stack(states, newcomers)
-            step = self._contract(links, states, placement, step)
+            step = self._take_step(self.regions.widen(links, states, step.placement, step.hubs), step)
             yield step
 
-    def _contract(self, links: DataFrame, states: DataFrame, placement: DataFrame | None, last: Step | None) -> Step:
-        contracted = contract_graph(links, states, last.hubs if last else self.graph.hubs, self.keys)
+    def _take_step(self, widened: Widened, last: Step | None) -> Step:
+        hubs = last.hubs if last else self.graph.hubs
+        contracted, placement = run_together(
+            self.graph.spark, lambda: contract_graph(widened.links, widened.states, hubs, self.keys), widened.store_placement
+        )
         threshold = self.settings.threshold if self.run_threshold is None else self.run_threshold
-        states = materialize(expand_once(contracted, threshold, self.settings.merge_threshold))
-        progress = store(self._progress(states, last), moving="count_if(moving)", fitness="avg(fitness)")
+        expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
+        states, progress, moving = _rate_many(expanded, last, self.keys) if self.keys else _rate_one(expanded, last)
         number = last.number + 1 if last else 0
-        moving = progress.totals["moving"]
-        logger.info("step %d: mean fitness %s, %d searches go on", number, progress.totals["fitness"], moving)
-        return Step(number, contracted.links, states, progress.frame, placement, contracted.hubs, moving)
-
-    def _progress(self, states: DataFrame, last: Step | None) -> DataFrame:
-        """A search has improved if it has strictly fewer vertices and strictly higher fitness than one step before."""
-        keys = self.keys
-        now = community_fitness(states, keys)
-        if last:
-            bars = last.progress.selectExpr(*keys, "absorbed AS absorbed_bar", "fitness AS fitness_bar")
-            both = stack(now, bars)
-            compared = aggregate(both, keys, **{name: f"max({name})" for name in both.columns if name not in keys})
-        else:
-            compared = now.selectExpr("*", "0L AS absorbed_bar", "0D AS fitness_bar")
-        improved = "coalesce(absorbed > absorbed_bar AND fitness > fitness_bar, false)"
-        return compared.where("absorbed IS NOT NULL").selectExpr(
-            *now.columns, f"{improved} AS improved", f"{improved} AND offers > 0 AS moving"
-        )
+        logger.info("step %d is done; %d searches go on", number, moving)
+        return Step(number, contracted.links, states, progress, placement, contracted.hubs, moving)
+
+
+def _progress_figures(absorbed_bar: str, fitness_bar: str) -> dict[str, str]:
+    """A search has improved if it has strictly fewer vertices and strictly higher fitness than one step before."""
+    improved = f"coalesce({_ABSORBED} > {absorbed_bar} AND {FITNESS} > {fitness_bar}, false)"
+    return {
+        "absorbed": _ABSORBED,
+        "inside_weight": INSIDE_WEIGHT,
+        "boundary_weight": BOUNDARY_WEIGHT,
+        "fitness": FITNESS,
+        "improved": improved,
+        "moving": f"{improved} AND count_if(offered) > 0",
+    }
+
+
+def _rate_one(states: DataFrame, last: Step | None) -> tuple[DataFrame, DataFrame, int]:
+    """Store the states of a single search; its one row of progress comes with that write."""
+    absorbed, fitness = last.progress.select("absorbed", "fitness").first() if last else (0, 0)
+    figures = _progress_figures(str(absorbed), double(fitness))
+    stored = store(states, **figures)
+    progress = literal_rows(states.sparkSession, [{name: stored.totals[name] for name in figures}])
+    return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(stored.totals["moving"])
+
+
+def _rate_many(states: DataFrame, last: Step | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """Store the states of many searches, and their progress as a table."""
+    states = materialize(states)
+    if last:
+        bars = last.progress.where("moving").selectExpr(*keys, "absorbed AS absorbed_bar", "fitness AS fitness_bar")
+        rated = aggregate(stack(states, bars), keys, **_progress_figures("max(absorbed_bar)", "max(fitness_bar)"))
+    else:
+        rated = aggregate(states, keys, **_progress_figures("0", "0"))
+    progress = store(rated, moving="count_if(moving)")
+    return states, progress.frame, progress.totals["moving"]
 
 
 @dataclass(frozen=True)
@@ -150,38 +158,31 @@ class Growth:
             *self.keys,
             "explode(sequence(number, number + int(improved AND NOT moving))) AS step",
             "size - absorbed AS vertices",
-            "inside_weight",
-            "boundary_weight",
+            "bigint(inside_weight) AS inside_weight",
+            "bigint(boundary_weight) AS boundary_weight",
             "fitness",
         )
 
     def members(self) -> DataFrame:
         """Return ``(*keys, id, is_center)`` for the members; see :func:`community_members`."""
-        regional = self.steps[-1].placement is not None
-        originals = self._final("placement") if regional else self.steps[0].placement
-        return community_members(originals, self._final("states"), self.centers, self.keys)
+        placement, states = (stack(*(self._ended(step, table) for step in self._last_steps)) for table in ("placement", "states"))
+        return community_members(placement, states, self.centers, self.keys)
 
     def assignments(self) -> DataFrame:
         """Return ``(*keys, id, community_id)`` for the original vertices that end in a community."""
-        keys = self.keys
-        placement, settled = None, []
-        for before, step in zip([None, *self.steps], self.steps):
-            if step.placement is not None:
-                placement = step.placement.select(*keys, "id", "community_id")
-            else:
-                moves = before.states.where("offered").selectExpr(*keys, "id AS community_id", "community_id AS onward")
-                moved = before.hubs.join(placement, moves, [*keys, "community_id"], "id", "left")
-                placement = moved.selectExpr(*keys, "id", "coalesce(onward, community_id) AS community_id")
-            if keys or not step.moving:
-                final = _of_searches(step.states, step, "NOT moving", keys)
-                communities = final.where("inside_edges > 0").selectExpr(*keys, "id AS community_id")
-                settled.append(step.hubs.join(placement, communities, [*keys, "community_id"], "id", "left_semi"))
+        keys, settled = self.keys, []
+        for step in self._last_steps:
+            communities = self._ended(step, "states").where("inside_edges > 0").selectExpr(*keys, "id AS community_id")
+            settled.append(step.hubs.join(step.placement, communities, [*keys, "community_id"], "id", "left_semi"))
         return stack(*settled).select(*keys, "id", "community_id")
 
-    def _final(self, table: str) -> DataFrame:
-        """Gather each search's rows of a step table from the step at which it stopped."""
-        ending = self.steps if self.keys else self.steps[-1:]
-        return stack(*(_of_searches(getattr(step, table), step, "NOT moving", self.keys) for step in ending))
+    @property
+    def _last_steps(self) -> Sequence[Step]:
+        """The steps at which a search may have stopped."""
+        return self.steps if self.keys else self.steps[-1:]
+
+    def _ended(self, step: Step, table: str) -> DataFrame:
+        return _of_searches(getattr(step, table), step, "NOT moving", self.keys)
 
 
 def grow_communities(grower: Grower, centers: DataFrame) -> Growth:

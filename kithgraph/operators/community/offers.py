@@ -17,6 +17,11 @@ from kithgraph.runtime.skew import repeat_rows
 # The rank of every offer to merge. Only communities get such offers, so among them the smallest id wins.
 MERGE_RANK = 0.5
 
+# Aggregates over the result of ``expand_once`` that rate the graph it was given.
+INSIDE_WEIGHT = "coalesce(sum(inside_edges), 0)"
+BOUNDARY_WEIGHT = "coalesce(sum(boundary), 0)"
+FITNESS = f"try_divide({INSIDE_WEIGHT}, {INSIDE_WEIGHT} + {BOUNDARY_WEIGHT})"
+
 
 def attraction_offers(graph: ContractedGraph, threshold: float | Column = 0.8) -> DataFrame:
     """Return ``(*keys, id, community_id, share, offer_rank)`` for each kind of edge row that attracts its free end.
@@ -42,9 +47,10 @@ def merge_offers(graph: ContractedGraph, merge_threshold: float = 0.5) -> DataFr
 def expand_once(graph: ContractedGraph, threshold: float | Column = 0.8, merge_threshold: float = 0.5) -> DataFrame:
     """Let every vertex take its highest-ranked offer, the smallest id on a tie, and return the new states.
 
-    All vertices choose at once, so one that joins B keeps B's id even while B merges into A. Two columns describe
-    the graph before the move: ``offered``, and ``boundary``, a community's edge weight towards free vertices.
-    ``threshold`` may be an expression over the keys, to give each search its own.
+    All vertices choose at once, so one that joins B keeps B's id even while B merges into A. The states have three
+    more columns: ``offered``; ``entering``, for an outer vertex that has just got its first offer; and ``boundary``, a
+    community's edge weight towards free vertices before the move. ``threshold`` may be an expression over the keys,
+    to give each search its own.
     """
     heard = _judged_rows(graph, threshold, merge_threshold).where("between_communities OR offered_id IS NOT NULL")
     received = heard.selectExpr(
@@ -52,54 +58,53 @@ def expand_once(graph: ContractedGraph, threshold: float | Column = 0.8, merge_t
         "explode(if(between_communities, array(src, dst), array(if(src_in_community, dst, src)))) AS id",
         "if(offered_id IS NULL, NULL, struct(-offer_rank, offered_id)) AS offer",
         "if(between_communities, weight * copies, 0) AS shared",
+        "outer_degree",
     )
-    return aggregate(
+    chosen = aggregate(
         stack(graph.vertices, received),
         [*graph.keys, "id"],
-        community_id="coalesce(min(offer).offered_id, id)",
-        in_community="max(inside_edges) > 0 OR min(offer) IS NOT NULL",
-        collapsed="max(collapsed)",
-        inside_edges="max(inside_edges)",
-        degree="max(degree)",
-        offered="min(offer) IS NOT NULL",
-        boundary="if(max(inside_edges) > 0, max(degree) - coalesce(sum(shared), 0), 0)",
+        offer="min(offer).offered_id",
+        outer_degree="max(outer_degree)",
+        **{name: f"coalesce(sum({name}), 0)" for name in ("collapsed", "inside_edges", "degree", "shared")},
+    )
+    return chosen.selectExpr(
+        *graph.keys,
+        "id",
+        "coalesce(offer, id) AS community_id",
+        "inside_edges > 0 OR offer IS NOT NULL AS in_community",
+        "offer IS NOT NULL AS offered",
+        "offered AND collapsed = 0 AS entering",
+        "if(entering, 1, collapsed) AS collapsed",
+        "inside_edges",
+        "if(entering, outer_degree + degree, degree) AS degree",
+        "if(inside_edges > 0, degree - shared, 0) AS boundary",
     )
-
-
-def inside_weight() -> Column:
-    """Aggregate over the result of :func:`expand_once`: the weight inside all communities."""
-    return F.expr("coalesce(sum(inside_edges), 0) AS inside_weight")
-
-
-def boundary_weight() -> Column:
-    """Aggregate over the result of :func:`expand_once`: the weight of the edges with one end in a community."""
-    return F.expr("coalesce(sum(boundary), 0) AS boundary_weight")
 
 
 def community_fitness(states: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Rate the graph that :func:`expand_once` was given, in one row per search.
+    """Rate the graph that :func:`expand_once` was given: ``(*keys, inside_weight, boundary_weight, fitness)``.
 
-    Returns ``(*keys, inside_weight, boundary_weight, absorbed, offers, fitness)``. ``fitness`` is the inside share
-    of the two weights, null if both are 0. ``absorbed`` is the number of vertices lost to contraction so far.
+    The boundary consists of the edges with exactly one end in a community. ``fitness`` is the inside share of the two
+    weights, null if both are 0.
     """
-    counts = F.expr("coalesce(sum(collapsed - 1), 0) AS absorbed"), F.expr("count_if(offered) AS offers")
-    totals = states.groupBy(*keys).agg(inside_weight(), boundary_weight(), *counts)
-    return totals.selectExpr("*", "try_divide(inside_weight, inside_weight + boundary_weight) AS fitness")
+    return aggregate(states, keys, inside_weight=INSIDE_WEIGHT, boundary_weight=BOUNDARY_WEIGHT, fitness=FITNESS)
 
 
 def _judged_rows(graph: ContractedGraph, threshold: float | Column, merge_threshold: float) -> DataFrame:
     """Give each edge row at a community its ``ratio``, its ``offer_rank`` and the ``offered_id``, if it makes one."""
     keys = graph.keys
-    ends = graph.hubs.join_ends(edge_rows(graph.links, keys), graph.vertices, keys)
-    rated = ends.where("src_in_community OR dst_in_community").selectExpr(
+    rows = edge_rows(graph.links, [*keys, "outer_degree"])
+    ends = graph.hubs.join_ends(rows, graph.vertices, keys, "left").selectExpr(
+        *rows.columns,
+        *(f"coalesce({end}_in_community, false) AS {end}_in_community" for end in PAIR),
+        *(f"coalesce({end}_degree, 0) + if({end}_collapsed > 0, 0, outer_degree) AS {end}_degree" for end in PAIR),
+    )
+    return ends.where("src_in_community OR dst_in_community").withColumn("needed", F.lit(threshold)).selectExpr(
         "*",
         "src_in_community AND dst_in_community AS between_communities",
         """weight / CASE WHEN NOT src_in_community THEN src_degree
                          WHEN NOT dst_in_community THEN dst_degree
                          ELSE src_degree + dst_degree - weight END AS ratio""",
-    )
-    return rated.withColumn("needed", F.lit(threshold)).selectExpr(
-        "*",
         f"if(between_communities, {double(MERGE_RANK)}, weight / src_degree) AS offer_rank",
         f"""CASE WHEN between_communities THEN if(ratio > {double(merge_threshold)}, least(src, dst), NULL)
                  WHEN ratio > needed THEN if(src_in_community, src, dst) END AS offered_id""",

@@ -1,21 +1,18 @@
-"""Let each search see only the part of the graph that can affect it.
+"""Let each search see only the part of the graph that can affect it. The results equal those on the whole graph.
 
-A search's *region* holds its communities and every vertex that they might attract. A vertex enters when one of its
-essential neighbours joins a community: its other neighbours together are too light to attract it. It brings along
-the pairs that lead up to its better-connected neighbours, so every pair within the region is present exactly once.
-
-A search that swallows a hub therefore pays for the few vertices that hang on that hub, not for all its edges, and
-thousands of searches can share one graph without a copy each. The results equal those on the whole graph.
+There are two ways to widen that part as the communities grow. :class:`Frontier` needs no preparation and suits one
+search per graph. :class:`SharedRegions` prepares two tables once so that thousands of searches can share a graph even
+if many of them swallow the same hub.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
+from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph, essential_arcs
-from kithgraph.operators.graph.triangles import upward_pairs
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
 from kithgraph.runtime.skew import HotKeys
@@ -26,21 +23,74 @@ _NOBODY, _DEPENDANTS, _EVERYBODY = 0, 1, 2
 
 
 class Widened(NamedTuple):
-    """The regions after a step.
+    """The input of the next contraction.
 
     Attributes:
-        placement: One row per search and original vertex in its region, with the ``community_id`` it goes to.
-        links: The links that the newcomers bring.
-        states: The newcomers, all free.
+        links: The links so far, and those that have come into view.
+        states: The states so far, and those of any newcomers.
+        store_placement: Returns the stored table of the original vertices in view, ``(*keys, id, community_id, ...)``.
+            The contraction does not wait for it.
     """
 
-    placement: DataFrame
     links: DataFrame
     states: DataFrame
+    store_placement: Callable[[], DataFrame]
+
 
+class Frontier:
+    """A vertex brings all its edges into view when it is a centre or gets its first offer.
+
+    A step therefore shuffles the edges at the communities, and only scans the rest of the graph.
+    """
 
-class Regions:
-    """Widens the regions of the searches told apart by ``keys``, none with a threshold below ``min_threshold``."""
+    def __init__(self, graph: Graph):
+        self._graph = graph
+
+    def open(self, states: DataFrame) -> Widened:
+        """Start from the first states of the centres and of the vertices that they made an offer to."""
+        placement = states.select(*self._graph.by, "id", "community_id")
+        return Widened(self._links_brought(placement.selectExpr("*", "true AS entering")), states, lambda: placement)
+
+    def widen(self, links: DataFrame, states: DataFrame, placement: DataFrame, hubs: HotKeys) -> Widened:
+        """Follow the moves in ``states`` and add the edges of the vertices that enter."""
+        by = self._graph.by
+        entering = states.where("entering").select(*by, "id", "community_id", "entering")
+
+        def store_placement() -> DataFrame:
+            moves = states.where("offered").selectExpr(*by, "id AS community_id", "community_id AS onward")
+            moved = hubs.join(placement, moves, [*by, "community_id"], "id", "left")
+            stayers = moved.selectExpr(*by, "id", "coalesce(onward, community_id) AS community_id")
+            return materialize(stayers.union(entering.drop("entering")))
+
+        return Widened(links.unionByName(self._links_brought(stack(placement, entering))), states, store_placement)
+
+    def _links_brought(self, touched: DataFrame) -> DataFrame:
+        """Return the pairs at the ``entering`` vertices, each once, except those that an earlier one has brought."""
+        graph, by = self._graph, self._graph.by
+        arcs = graph.at_vertices(touched.where("entering").select(*by, "id"))
+        marks = touched.selectExpr(*by, "id AS nbr", "entering IS NOT NULL AS also_entering")
+        unseen = graph.hubs.join(arcs, marks, [*by, "nbr"], "id", "left").where(
+            "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0)))"
+        )
+        return graph.from_neighbors(graph.vertices, unseen).selectExpr(
+            *by,
+            "least(id, nbr) AS src",
+            "greatest(id, nbr) AS dst",
+            "forward",
+            "backward",
+            "0L AS bundle",
+            "degree AS outer_degree",
+        )
+
+
+class SharedRegions:
+    """Keeps a region per search: its communities and every vertex that they might attract.
+
+    A vertex enters when one of its essential neighbours joins a community; its other neighbours together are too light
+    to attract it at ``min_threshold``. It brings along the pairs that lead up to its better-connected neighbours, so
+    every pair within the region is in view exactly once. A search that swallows a hub therefore pays for the few
+    vertices that hang on that hub, and not for all its edges.
+    """
 
     def __init__(self, graph: Graph, keys: Sequence[str], min_threshold: float):
         self._graph = graph
@@ -48,7 +98,7 @@ class Regions:
         arcs = essential_arcs(graph, "forward + backward", f"taken / degree > {double(min_threshold)}")
         calls = arcs.selectExpr(*graph.by, "id", "nbr", f"if(essential, {_DEPENDANTS}, {_EVERYBODY}) AS reach")
         self._calls, self._upward = run_together(
-            graph.spark, lambda: materialize(calls), lambda: materialize(upward_pairs(graph))
+            graph.spark, lambda: materialize(calls), lambda: materialize(graph.upward_pairs())
         )
 
     def open(self, states: DataFrame) -> Widened:
@@ -64,9 +114,9 @@ class Regions:
             f"{_DEPENDANTS} AS called",
             "true AS brings_links",
         )
-        return self._admit(placed)
+        return self._admit(placed, states)
 
-    def widen(self, placement: DataFrame, states: DataFrame, hubs: HotKeys) -> Widened:
+    def widen(self, links: DataFrame, states: DataFrame, placement: DataFrame, hubs: HotKeys) -> Widened:
         """Follow the moves in ``states`` and admit the vertices that they make relevant.
 
         A former community that has turned free is about to have its bundles cut back to weight 1, which changes the
@@ -83,9 +133,12 @@ class Regions:
             f"greatest(had_called, {reach}) AS called",
             "false AS brings_links",
         )
-        return self._admit(placed)
+        widened = self._admit(placed, states)
+        sums = {name: f"sum({name})" for name in ("forward", "backward", "bundle")}
+        merged = aggregate(links.unionByName(widened.links), [*keys, *PAIR], **sums, outer_degree="bigint(NULL)")
+        return widened._replace(links=merged)
 
-    def _admit(self, placed: DataFrame) -> Widened:
+    def _admit(self, placed: DataFrame, states: DataFrame) -> Widened:
         graph, keys = self._graph, self._keys
         callers = placed.where("called > had_called").selectExpr(
             *keys, "id AS nbr", "explode(sequence(had_called + 1, called)) AS reach"
@@ -105,10 +158,10 @@ class Regions:
             )
         )
         newcomers = placement.where("newcomer").join(graph.vertices, [*graph.by, "id"])
-        states = newcomers.selectExpr(
+        free = newcomers.selectExpr(
             *keys, "id", "community_id", "false AS in_community", "1L AS collapsed", "0L AS inside_edges", "degree"
         )
-        return Widened(placement, self._links_brought(placement), states)
+        return Widened(self._links_brought(placement), stack(states, free), lambda: placement)
 
     def _links_brought(self, placement: DataFrame) -> DataFrame:
         """Lead each new pair to the vertex in which its far end lies, as a bundle if that end has been bundled."""
@@ -122,4 +175,5 @@ class Regions:
             "if(home IS NULL, forward, 0) AS forward",
             "if(home IS NULL, backward, 0) AS backward",
             "if(home IS NULL, 0, forward + backward) AS bundle",
+            "bigint(NULL) AS outer_degree",
         )

@@ -9,14 +9,10 @@ from kithgraph.operators.community.ascent import ascent_pointers, walk_ends
 from kithgraph.operators.community.growth import Grower, Growth, grow_communities
 from kithgraph.operators.community.scoring import vertex_scores
 from kithgraph.operators.graph.model import Graph, seed_vertices
-from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import rows_per_task
+from kithgraph.runtime.scratch import materialize, store
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 
-# With fewer centres than this per vertex, tracking their surroundings is cheaper than rewriting the whole graph.
-_SPARSE_CENTERS = 0.001
-
 
 @dataclass(frozen=True)
 class Search:
@@ -41,24 +37,24 @@ def search_communities(
     seeds were the only ones, while the scores and pointers are computed once for all.
     """
     grower = Grower(graph, settings, tuple(runs))
-    sparse_below = _SPARSE_CENTERS * graph.vertex_count if graph.pair_count > rows_per_task(graph.spark) else 0
-    scores, _ = run_together(
+    known_seeds = seed_vertices(graph, seeds, runs)
+    scores, walkers, _ = run_together(
         graph.spark,
         lambda: store(vertex_scores(graph, settings.sigma), top="coalesce(max(score), 0)"),
+        lambda: materialize(known_seeds),
         lambda: grower.regions,
     )
-    centers = locate_centers(graph, scores.frame, seeds, settings.max_steps, runs)
-    if not runs and centers.rows < sparse_below:
-        grower = Grower(graph, settings, regional=True)
-    return Search(scores.frame, scores.totals["top"], grow_communities(grower, centers.frame))
+    centers = locate_centers(graph, scores.frame, walkers, settings.max_steps)
+    return Search(scores.frame, scores.totals["top"], grow_communities(grower, centers))
+
 
+def locate_centers(graph: Graph, scores: DataFrame, seeds: DataFrame, max_steps: int = 1) -> DataFrame:
+    """Store the vertices at which the walks of ``seeds``, as ``seed_vertices`` returns them, end.
 
-def locate_centers(graph: Graph, scores: DataFrame, seeds: DataFrame, max_steps: int, runs: Sequence[str] = ()) -> Stored:
-    """Store the ``(*by, *runs, id)`` at which the seeds' walks end. A one-step walk needs only the seeds' pointers."""
+    A walk of one step needs no pointers but the seeds' own.
+    """
     if max_steps == 1:
-        walkers = materialize(seed_vertices(graph, seeds, runs))
-        pointers = ascent_pointers(graph, scores, among=walkers.select(*graph.by, "id"))
+        pointers = ascent_pointers(graph, scores, among=seeds.select(*graph.by, "id"))
     else:
-        walkers = seed_vertices(graph, seeds, runs)
         pointers = materialize(ascent_pointers(graph, scores))
-    return store(walk_ends(pointers, walkers, max_steps, graph.by).drop("walkers"))
+    return materialize(walk_ends(pointers, seeds, max_steps, graph.by).drop("walkers"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.operators.graph.model import Graph
-from kithgraph.operators.graph.triangles import triangle_fans, upward_lists
+from kithgraph.operators.graph.triangles import triangle_fans
 from kithgraph.runtime.frames import aggregate
 from kithgraph.settings import require_count, require_number
 
@@ -22,10 +22,9 @@ def approx_triangle_total(graph: Graph, standard_error: float = 0.01, first_samp
     """
     require_number("standard_error", standard_error, above=0)
     require_count("first_sample", first_sample)
-    lists = upward_lists(graph)
     rate = min(1.0, first_sample / max(graph.pair_count, 1))
     while True:
-        fans = triangle_fans(graph, lists, f"pmod(xxhash64(id, nbr), {_HASH_RANGE}) < {math.ceil(rate * _HASH_RANGE)}")
+        fans = triangle_fans(graph, f"pmod(xxhash64(id, nbr), {_HASH_RANGE}) < {math.ceil(rate * _HASH_RANGE)}")
         found, squares = fans.selectExpr("sum(size(tips))", "sum(pow(size(tips), 2))").first()
         if rate == 1 or (found and math.sqrt((1 - rate) * squares) <= standard_error * found):
             break

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.functions.pairs import BOTH_ENDS, ORDERED_PAIR, PAIR
 from kithgraph.operators.graph.adjacency import SIZE_TOTALS, Adjacency
 from kithgraph.runtime.frames import aggregate, each_of
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.scratch import materialize, store
 from kithgraph.runtime.skew import HotKeys
 
 _ARCS = each_of([{"id": "src", "nbr": "dst", "incoming": "backward"}, {"id": "dst", "nbr": "src", "incoming": "forward"}])
@@ -95,6 +95,22 @@ class Graph:
         """The vertices whose pairs are too many for one task."""
         return self.adjacency.hubs
 
+    @cached_property
+    def upward_lists(self) -> DataFrame:
+        """``(*by, id, above)``: each vertex's better-connected neighbours; see :meth:`upward_pairs` for the bound."""
+        return materialize(aggregate(self.upward_pairs().where("src <> dst"), [*self.by, "id"], above="collect_list(nbr)"))
+
+    def upward_pairs(self) -> DataFrame:
+        """Add to each pair ``id``, its end with fewer neighbours, and ``nbr``, the other; ties go to the smaller id.
+
+        Among m pairs no vertex is the ``id`` of more than about sqrt(2m), however many neighbours it has.
+        """
+        return self.with_ends(self.pairs, self.vertices.select(*self.by, "id", "neighbors")).selectExpr(
+            *self.pairs.columns,
+            "if(src_neighbors <= dst_neighbors, src, dst) AS id",
+            "if(src_neighbors <= dst_neighbors, dst, src) AS nbr",
+        )
+
     def with_ends(self, edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
         """Attach each column ``x`` of the vertex table ``values`` to ``edges`` as ``src_x`` and ``dst_x``."""
         return self.hubs.join_ends(edges, values, self.by, how)

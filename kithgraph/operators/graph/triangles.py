@@ -24,30 +24,12 @@ SIDES = each_of(
 )
 
 
-def upward_pairs(graph: Graph) -> DataFrame:
-    """Add to each pair ``id``, its end with fewer neighbours, and ``nbr``, the other; ties go to the smaller id.
-
-    Among m pairs no vertex is the ``id`` of more than about sqrt(2m), however many neighbours it has.
-    """
-    sized = graph.with_ends(graph.pairs, graph.vertices.select(*graph.by, "id", "neighbors"))
-    return sized.selectExpr(
-        *graph.pairs.columns,
-        "if(src_neighbors <= dst_neighbors, src, dst) AS id",
-        "if(src_neighbors <= dst_neighbors, dst, src) AS nbr",
-    )
-
-
-def upward_lists(graph: Graph) -> DataFrame:
-    """Return ``(*by, id, above)``: each vertex's better-connected neighbours, a list bounded by sqrt(2m)."""
-    return materialize(aggregate(upward_pairs(graph).where("src <> dst"), [*graph.by, "id"], above="collect_list(nbr)"))
-
-
-def triangle_fans(graph: Graph, lists: DataFrame | None = None, among: str = "true") -> DataFrame:
+def triangle_fans(graph: Graph, among: str = "true") -> DataFrame:
     """Find each triangle once, at the pair of its two least-connected corners: ``(*by, id, nbr, tips)``.
 
     ``tips`` lists the third corners. ``among`` is a SQL condition on ``id`` and ``nbr`` that picks the pairs to try.
     """
-    lists = upward_lists(graph) if lists is None else lists
+    lists = graph.upward_lists
     bases = lists.where("size(above) > 1").selectExpr(*graph.by, "id", "explode(above) AS nbr", "above AS own")
     fans = graph.from_neighbors(lists, bases.where(among))
     return fans.selectExpr(*graph.by, "id", "nbr", "array_intersect(own, above) AS tips")

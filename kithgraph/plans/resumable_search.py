@@ -9,7 +9,7 @@ from kithgraph.operators.community.contraction import ROWS_AT_VERTEX, crowded_ve
 from kithgraph.operators.community.growth import Grower, Growth, Step
 from kithgraph.operators.community.scoring import vertex_scores
 from kithgraph.operators.community.search import locate_centers
-from kithgraph.operators.graph.model import Graph
+from kithgraph.operators.graph.model import Graph, seed_vertices
 from kithgraph.runtime.frames import literal_rows, stack
 from kithgraph.runtime.scratch import materialize
 from kithgraph.runtime.threads import run_together
@@ -39,21 +39,19 @@ def resume_community_detection(
     graph = Graph.from_edges(edges)
     saved = _SavedSearch(graph, folder, _fingerprint(graph, seeds, settings))
     grower = Grower(graph, settings)
-    steps = saved.load_steps()
-    logger.info("%d finished steps found in %s", len(steps), folder)
-
     if not saved.centers.numbers():
         scores = materialize(vertex_scores(graph, settings.sigma))
-        saved.centers.write(0, locate_centers(graph, scores, seeds, settings.max_steps).frame)
+        saved.centers.write(0, locate_centers(graph, scores, materialize(seed_vertices(graph, seeds)), settings.max_steps))
     centers = saved.centers.read()
-    if not steps:
-        steps.append(saved.keep(grower.first_step(centers)))
-    remaining = grower.steps_after(steps[-1])
-    while steps[-1].moving and (stop_after is None or steps[-1].number < stop_after):
-        steps.append(saved.keep(next(remaining)))
+
+    step = saved.latest_step() or saved.keep(grower.first_step(centers))
+    logger.info("going on from step %d in %s", step.number, folder)
+    remaining = grower.steps_after(step)
+    while step.moving and (stop_after is None or step.number < stop_after):
+        step = saved.keep(next(remaining))
     if stop_after is not None:
         return None
-    return write_tables(FolderSink(folder), {"members": Growth(graph, centers, steps).members()})["members"]
+    return write_tables(FolderSink(folder), {"members": Growth(graph, centers, [step]).members()})["members"]
 
 
 class _SavedSearch:
@@ -72,22 +70,21 @@ class _SavedSearch:
 
     def keep(self, step: Step) -> Step:
         """Store a step for good."""
-        tables = ((log, getattr(step, name)) for name, log in self._tables.items())
-        run_together(self._spark, *(partial(log.write, step.number, rows) for log, rows in tables if rows is not None))
+        writes = (partial(log.write, step.number, getattr(step, name)) for name, log in self._tables.items())
+        run_together(self._spark, *writes)
         self._progress.write(step.number, step.progress)
         return step
 
-    def load_steps(self) -> list[Step]:
-        """Read the first and the latest finished step, which is all that going on and listing the members need."""
-        finished = self._progress.numbers()
-        return [self._load(number) for number in sorted({*finished[:1], *finished[-1:]})]
-
-    def _load(self, number: int) -> Step:
-        tables = {name: log.read([number]) if number in log.numbers() else None for name, log in self._tables.items()}
+    def latest_step(self) -> Step | None:
+        """Read the latest finished step, which is all that is needed to go on."""
+        number = max(self._progress.numbers(), default=None)
+        if number is None:
+            return None
+        tables = {name: log.read([number]) for name, log in self._tables.items()}
         progress = self._progress.read([number])
-        largest, moving = stack(tables["states"], progress).selectExpr(f"max({ROWS_AT_VERTEX})", "count_if(moving)").first()
-        hubs = crowded_vertices(tables["states"], largest)
-        return Step(number=number, progress=progress, hubs=hubs, moving=moving, **tables)
+        both = stack(tables["states"], progress)
+        largest, moving = both.selectExpr(f"max({ROWS_AT_VERTEX})", "count_if(moving)").first()
+        return Step(number, progress=progress, hubs=crowded_vertices(tables["states"], largest), moving=moving, **tables)
 
 
 def _fingerprint(graph: Graph, seeds: DataFrame, settings: SearchSettings) -> str:

@@ -66,9 +66,8 @@ def contract_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_edges(spark: SparkSession, folder: str) -> DataFrame:
     """List the edge rows of the graph in which each initial community is one vertex."""
-    graph = load_graph(spark, folder)
-    links = contraction.contract_links(contraction.original_links(graph), materialize(_first_states(graph, folder)), graph.hubs)
-    return repeat_rows(contraction.edge_rows(links), "copies", graph.max_degree).select("src", "dst", "weight")
+    rows = contraction.edge_rows(_first_contraction(spark, folder).links)
+    return repeat_rows(rows, "copies").select("src", "dst", "weight")
 
 
 def community_fitness(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,8 +178,9 @@ def _pointers(graph: Graph) -> DataFrame:
 
 
 def _first_states(graph: Graph, folder: str) -> DataFrame:
-    centers = locate_centers(graph, materialize(scoring.vertex_scores(graph)), load_seeds(graph.spark, folder), max_steps=1)
-    return contraction.initial_communities(graph, centers.frame)
+    seeds = seed_vertices(graph, load_seeds(graph.spark, folder))
+    scores, walkers = run_together(graph.spark, lambda: materialize(scoring.vertex_scores(graph)), lambda: materialize(seeds))
+    return contraction.initial_communities(graph, locate_centers(graph, scores, walkers))
 
 
 def _first_contraction(spark: SparkSession, folder: str) -> contraction.ContractedGraph:

@@ -22,10 +22,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def structs(variants: Iterable[Mapping[str, str]]) -> str:
+    """Build the SQL for an array with one struct per variant, given as ``{column: SQL}``."""
+    listed = (", ".join(f"{sql} AS {name}" for name, sql in variant.items()) for variant in variants)
+    return f"array({', '.join(f'struct({fields})' for fields in listed)})"
+
+
 def each_of(variants: Iterable[Mapping[str, str]]) -> str:
     """Build the SQL generator that turns one row into one row per variant, given as ``{column: SQL}``."""
-    structs = (", ".join(f"{sql} AS {name}" for name, sql in variant.items()) for variant in variants)
-    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+    return f"inline({structs(variants)})"
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
