@@ -23,5 +23,8 @@ def vertex_level(score: str = "score") -> str:
 
 
 def link_level(score: str = "score") -> str:
-    """SQL for the value at which a link score is compared with others."""
-    return f"round({score}, {LINK_SCORE_DECIMALS})"
+    """SQL for the value at which a link score is compared with others: the score in units of its last decimal.
+
+    It orders like the rounded score, but avoids the decimal arithmetic that ``round`` does for every row.
+    """
+    return f"rint(({score}) * 1e{LINK_SCORE_DECIMALS})"

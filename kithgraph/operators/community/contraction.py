@@ -23,7 +23,7 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, each_of, stack, structs
 from kithgraph.runtime.scratch import materialize, store
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
 
 # A bound on the rows that a join can bring to one contracted vertex: its links or its members.
 ROWS_AT_VERTEX = "greatest(degree, collapsed)"
@@ -97,12 +97,21 @@ def center_offers(graph: Graph, centers: DataFrame, runs: Sequence[str] = ()) ->
     triangles = rims.selectExpr(*by, "src", "id", "explode(above) AS dst").join(spokes, [*by, *PAIR], "left_semi")
     closed = by_loop.union(triangles.selectExpr(*by, "src", "explode(array(id, dst))"))
     if runs:
-        closed = graph.hubs.join(closed.distinct(), centers.selectExpr(*keys, "id AS src"), [*by, "src"], "dst")
+        closed = _for_each_run(graph, closed.distinct(), centers, runs)
     heard = stack(closed.selectExpr(*keys, "dst AS id", "src"), centers.selectExpr(*keys, "id", "id AS center"))
     offer = "if(min(src) IS NULL, NULL, least(min(src), min(center)))"
     return aggregate(heard, [*keys, "id"], is_center="min(center) IS NOT NULL", offer=offer)
 
 
+def _for_each_run(graph: Graph, spokes: DataFrame, centers: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Hand each centre's spokes to all runs that have that centre, in tiles where both are many."""
+    by, side = graph.by, tile_side(graph.spark)
+    askers = centers.selectExpr(*by, *runs, "id AS via", f"xxhash64({', '.join(runs)}) AS src")
+    popular = HotKeys.counted(centers, [*by, "id"], capacity=side)
+    handed = tiled_join(askers, spokes.withColumnRenamed("src", "via"), [*by, "via"], popular, graph.adjacency.larger_than(side), graph.pair_count)
+    return handed.selectExpr(*by, *runs, "via AS src", "dst")
+
+
 def first_states(offered: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn original vertices, with their ``degree`` and the columns of :func:`center_offers`, into states."""
     return offered.selectExpr(

@@ -44,7 +44,7 @@ class Step:
     links: DataFrame
     states: DataFrame
     progress: DataFrame
-    placement: DataFrame | None
+    placement: DataFrame
     hubs: HotKeys
     moving: int
 
@@ -56,12 +56,14 @@ class Grower:
     Attributes:
         runs: Columns of the centres that tell apart several searches on the same graph.
         run_threshold: An expression over ``runs`` that replaces ``settings.threshold`` and is never below it.
+        many_runs: Whether the runs are too many for each to have its own copy of a hub's edges.
     """
 
     graph: Graph
     settings: SearchSettings = SearchSettings()
     runs: tuple[str, ...] = ()
     run_threshold: Column | None = None
+    many_runs: bool = False
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -71,7 +73,9 @@ class Grower:
     @cached_property
     def regions(self) -> Frontier | SharedRegions:
         """What decides how much of the graph each search sees."""
-        return SharedRegions(self.graph, self.keys, self.settings.threshold) if self.runs else Frontier(self.graph)
+        if self.many_runs:
+            return SharedRegions(self.graph, self.keys, self.settings.threshold)
+        return Frontier(self.graph, self.keys)
 
     def first_step(self, centers: DataFrame) -> Step:
         """Form the initial communities around ``centers``, a stored table of distinct ``(*keys, id)``, and contract."""

@@ -1,8 +1,8 @@
 """Let each search see only the part of the graph that can affect it. The results equal those on the whole graph.
 
-There are two ways to widen that part as the communities grow. :class:`Frontier` needs no preparation and suits one
-search per graph. :class:`SharedRegions` prepares two tables once so that thousands of searches can share a graph even
-if many of them swallow the same hub.
+There are two ways to widen that part as the communities grow. :class:`Frontier` needs no preparation and suits a few
+searches per graph. :class:`SharedRegions` prepares two tables once so that thousands of searches can share a graph
+even if many of them swallow the same hub.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph, essential_arcs
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, tile_side
 from kithgraph.runtime.threads import run_together
 
 # How far a vertex has called its neighbours into the region.
@@ -43,37 +43,38 @@ class Frontier:
     A step therefore shuffles the edges at the communities, and only scans the rest of the graph.
     """
 
-    def __init__(self, graph: Graph):
+    def __init__(self, graph: Graph, keys: Sequence[str]):
         self._graph = graph
+        self._keys = tuple(keys)
 
     def open(self, states: DataFrame) -> Widened:
         """Start from the first states of the centres and of the vertices that they made an offer to."""
-        placement = states.select(*self._graph.by, "id", "community_id")
+        placement = states.select(*self._keys, "id", "community_id")
         return Widened(self._links_brought(placement.selectExpr("*", "true AS entering")), states, lambda: placement)
 
     def widen(self, links: DataFrame, states: DataFrame, placement: DataFrame, hubs: HotKeys) -> Widened:
         """Follow the moves in ``states`` and add the edges of the vertices that enter."""
-        by = self._graph.by
-        entering = states.where("entering").select(*by, "id", "community_id", "entering")
+        keys = self._keys
+        entering = states.where("entering").select(*keys, "id", "community_id", "entering")
 
         def store_placement() -> DataFrame:
-            moves = states.where("offered").selectExpr(*by, "id AS community_id", "community_id AS onward")
-            moved = hubs.join(placement, moves, [*by, "community_id"], "id", "left")
-            stayers = moved.selectExpr(*by, "id", "coalesce(onward, community_id) AS community_id")
+            moves = states.where("offered").selectExpr(*keys, "id AS community_id", "community_id AS onward")
+            moved = hubs.join(placement, moves, [*keys, "community_id"], "id", "left")
+            stayers = moved.selectExpr(*keys, "id", "coalesce(onward, community_id) AS community_id")
             return materialize(stayers.union(entering.drop("entering")))
 
         return Widened(links.unionByName(self._links_brought(stack(placement, entering))), states, store_placement)
 
     def _links_brought(self, touched: DataFrame) -> DataFrame:
         """Return the pairs at the ``entering`` vertices, each once, except those that an earlier one has brought."""
-        graph, by = self._graph, self._graph.by
-        arcs = graph.at_vertices(touched.where("entering").select(*by, "id"))
-        marks = touched.selectExpr(*by, "id AS nbr", "entering IS NOT NULL AS also_entering")
-        unseen = graph.hubs.join(arcs, marks, [*by, "nbr"], "id", "left").where(
+        graph, keys = self._graph, self._keys
+        arcs = graph.at_vertices(touched.where("entering").select(*keys, "id"))
+        marks = touched.selectExpr(*keys, "id AS nbr", "entering IS NOT NULL AS also_entering")
+        unseen = graph.hubs.join(arcs, marks, [*keys, "nbr"], "id", "left").where(
             "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0)))"
         )
         return graph.from_neighbors(graph.vertices, unseen).selectExpr(
-            *by,
+            *keys,
             "least(id, nbr) AS src",
             "greatest(id, nbr) AS dst",
             "forward",
@@ -97,6 +98,7 @@ class SharedRegions:
         self._keys = tuple(keys)
         arcs = essential_arcs(graph, "forward + backward", f"taken / degree > {double(min_threshold)}")
         calls = arcs.selectExpr(*graph.by, "id", "nbr", f"if(essential, {_DEPENDANTS}, {_EVERYBODY}) AS reach")
+        self._fine_shards = graph.adjacency.larger_than(tile_side(graph.spark))
         self._calls, self._upward = run_together(
             graph.spark, lambda: materialize(calls), lambda: materialize(graph.upward_pairs())
         )
@@ -143,7 +145,7 @@ class SharedRegions:
         callers = placed.where("called > had_called").selectExpr(
             *keys, "id AS nbr", "explode(sequence(had_called + 1, called)) AS reach"
         )
-        invited = graph.hubs.join(self._calls, callers, [*graph.by, "reach", "nbr"], "id").select(*keys, "id")
+        invited = self._fine_shards.join(self._calls, callers, [*graph.by, "reach", "nbr"], "id").select(*keys, "id")
         placement = materialize(
             aggregate(
                 stack(placed, invited),

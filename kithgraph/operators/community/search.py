@@ -9,7 +9,9 @@ from kithgraph.operators.community.ascent import ascent_pointers, walk_ends
 from kithgraph.operators.community.growth import Grower, Growth, grow_communities
 from kithgraph.operators.community.scoring import vertex_scores
 from kithgraph.operators.graph.model import Graph, seed_vertices
-from kithgraph.runtime.scratch import materialize, store
+from kithgraph.runtime.frames import aggregate
+from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 
@@ -28,33 +30,57 @@ class Search:
         return self.growth.graph
 
 
-def search_communities(
+def search_communities(graph: Graph, seeds: DataFrame, settings: SearchSettings = SearchSettings()) -> Search:
+    """Find the communities of ``seeds``, a table with an ``id`` column, in each of the graphs that ``graph`` holds."""
+    scores, centers = score_and_walk(graph, seeds, settings)
+    return Search(scores.frame, scores.totals["top"], grow_communities(Grower(graph, settings), centers))
+
+
+def communities_per_request(graph: Graph, requests: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """Return ``(request_id, id, is_center)``: the members that each request would get if its seeds were the only ones.
+
+    ``requests`` has the columns ``(request_id, id)``. Scores and pointers are computed once for all, and requests whose
+    seeds lead to the same centres share one search. Sets of centres are compared by their size and a 128-bit digest.
+    """
+    grower = Grower(graph, settings, runs=("search_id",), many_runs=True)
+    (_, centers), _ = run_together(
+        graph.spark, lambda: score_and_walk(graph, requests, settings, ["request_id"]), lambda: grower.regions
+    )
+    digest = "struct(count(1), bit_xor(xxhash64(1, id)), bit_xor(xxhash64(2, id)))"
+    digests = store(aggregate(centers, ["request_id"], digest=digest))
+    firsts = aggregate(digests.frame, ["digest"], search_id="min(request_id)")
+    alike = HotKeys.counted(digests.frame, ["digest"], digests.rows)
+    searches = materialize(alike.join(digests.frame, firsts, ["digest"], "request_id").drop("digest"))
+
+    distinct = centers.join(searches.where("request_id = search_id"), "request_id").select("search_id", "id")
+    members = store(grow_communities(grower, materialize(distinct)).members())
+    side = tile_side(graph.spark)
+    answers = tiled_join(
+        searches.withColumnRenamed("request_id", "src"),
+        members.frame.withColumnRenamed("id", "dst"),
+        ["search_id"],
+        HotKeys.counted(searches, ["search_id"], digests.rows, side),
+        HotKeys.counted(members.frame, ["search_id"], members.rows, side),
+        members.rows,
+    )
+    return answers.selectExpr("src AS request_id", "dst AS id", "is_center")
+
+
+def score_and_walk(
     graph: Graph, seeds: DataFrame, settings: SearchSettings = SearchSettings(), runs: Sequence[str] = ()
-) -> Search:
-    """Find the communities of ``seeds``, a table with an ``id`` column.
+) -> tuple[Stored, DataFrame]:
+    """Store the vertex scores, with the largest in the total ``top``, and the centres ``(*by, *runs, id)``.
 
-    ``runs`` names further columns of ``seeds``, such as a request id. Each of their values is searched as if its
-    seeds were the only ones, while the scores and pointers are computed once for all.
+    ``runs`` names further columns of ``seeds`` that keep walks apart. A one-step walk needs only the seeds' pointers.
     """
-    grower = Grower(graph, settings, tuple(runs))
     known_seeds = seed_vertices(graph, seeds, runs)
-    scores, walkers, _ = run_together(
+    scores, walkers = run_together(
         graph.spark,
         lambda: store(vertex_scores(graph, settings.sigma), top="coalesce(max(score), 0)"),
         lambda: materialize(known_seeds),
-        lambda: grower.regions,
     )
-    centers = locate_centers(graph, scores.frame, walkers, settings.max_steps)
-    return Search(scores.frame, scores.totals["top"], grow_communities(grower, centers))
-
-
-def locate_centers(graph: Graph, scores: DataFrame, seeds: DataFrame, max_steps: int = 1) -> DataFrame:
-    """Store the vertices at which the walks of ``seeds``, as ``seed_vertices`` returns them, end.
-
-    A walk of one step needs no pointers but the seeds' own.
-    """
-    if max_steps == 1:
-        pointers = ascent_pointers(graph, scores, among=seeds.select(*graph.by, "id"))
+    if settings.max_steps == 1:
+        pointers = ascent_pointers(graph, scores.frame, among=walkers.select(*graph.by, "id"))
     else:
-        pointers = materialize(ascent_pointers(graph, scores))
-    return materialize(walk_ends(pointers, seeds, max_steps, graph.by).drop("walkers"))
+        pointers = materialize(ascent_pointers(graph, scores.frame))
+    return scores, materialize(walk_ends(pointers, walkers, settings.max_steps, graph.by).drop("walkers"))

@@ -1,33 +1,28 @@
 """Connected components by repeated random contraction, in a number of passes logarithmic in the graph's size."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
-from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, unordered_pairs
-from kithgraph.runtime.frames import aggregate
+from kithgraph.operators.graph.edges import unordered_pairs
+from kithgraph.operators.graph.model import Graph
+from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import HotKeys
 
-_HOPS_PER_PASS = 4
+_HOPS_PER_PASS = 5
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """Return ``(id, component_id, component_size)`` for the ends of ``pairs``, a table of distinct ``(src, dst)``.
+def connected_components(graph: Graph) -> DataFrame:
+    """Return ``(id, component_id, component_size)`` for every vertex; a component is named by its smallest id.
 
-    ``component_id`` is the smallest id in the component. In each pass every vertex follows its neighbour of highest
-    pseudo-random priority, and vertices that arrive at the same place become one, so even long chains shrink by a
-    constant factor per pass.
+    In each pass every vertex follows its neighbour of highest priority for a few hops, and vertices that arrive at the
+    same place become one. Priorities are pseudo-random, so even long chains shrink by a constant factor per pass, and
+    weighted by degree, so hubs swallow their surroundings at once.
     """
     merges = []
-    for salt in count():
-        merge, hubs = _choose_roots(pairs, salt)
-        merges.append(merge)
-        moved = hubs.join_ends(pairs, merge.frame).selectExpr("src_root AS src", "dst_root AS dst")
-        remaining = store(unordered_pairs(moved).distinct())
-        if not remaining.rows:
-            break
-        pairs = remaining.frame
+    while not merges or graph.pair_count:
+        merges.append(_choose_roots(graph, salt=len(merges)))
+        moved = graph.with_ends(graph.pairs, merges[-1].frame).selectExpr("src_root AS src", "dst_root AS dst")
+        graph = Graph.from_links(unordered_pairs(moved).distinct())
 
     roots = merges.pop().frame
     for merge in reversed(merges):
@@ -40,16 +35,15 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return giants.join(roots, components.frame.withColumnRenamed("id", "root"), ["root"], "id").drop("root")
 
 
-def _choose_roots(pairs: DataFrame, salt: int) -> tuple[Stored, HotKeys]:
-    """Map every end of ``pairs`` to a nearby vertex, as ``(id, root)``, and find the hubs on the way."""
-    arcs = pairs.selectExpr(BOTH_DIRECTIONS)
-    choices = arcs.selectExpr("id", f"if(xxhash64(nbr, {salt}) > xxhash64(id, {salt}), nbr, id) AS choice")
-    best = aggregate(choices, ["id"], root=f"max_by(choice, xxhash64(choice, {salt}))", size="count(1)")
-    parents = store(best, largest="max(size)")
-    roots = step = parents.frame.select("id", "root")
+def _choose_roots(graph: Graph, salt: int) -> Stored:
+    """Map every vertex to a nearby one, as ``(id, root)``."""
+    uniform = f"(pmod(xxhash64(id, {salt}), {2**52}) + 1) / {2**52}"
+    priorities = graph.vertices.selectExpr("id", f"ln({uniform}) / degree AS priority")
+    choices = stack(graph.from_neighbors(priorities), priorities.selectExpr("*", "id AS nbr"))
+    roots = parents = materialize(aggregate(choices, ["id"], root="max_by(nbr, priority)"))
     for _ in range(_HOPS_PER_PASS - 1):
-        roots = _follow(roots, step, parents.rows)
-    return store(roots), HotKeys.from_sizes(parents.frame, "size", parents.totals["largest"])
+        roots = _follow(roots, parents, graph.vertex_count)
+    return store(roots)
 
 
 def _follow(first: DataFrame, then: DataFrame, rows: int) -> DataFrame:

@@ -69,5 +69,5 @@ def triangle_truss(graph: Graph) -> DataFrame:
         failing = pairs.frame.where("support = 1").selectExpr(*SORTED_CORNERS).distinct()
         previous, pairs = pairs, tally(stack(pairs.frame, failing.selectExpr(SIDES, "-1L AS support")))
         previous.release()
-    groups = connected_components(pairs.frame.select(*PAIR)).selectExpr("id AS src", "component_id AS group_id")
+    groups = connected_components(Graph.over_links(pairs.frame, pairs.rows)).selectExpr("id AS src", "component_id AS group_id")
     return graph.hubs.join(pairs.frame, groups, ["src"], "dst").select(*PAIR, "support", "group_id")

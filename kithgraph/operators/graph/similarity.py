@@ -19,28 +19,34 @@ def similar_neighborhoods(graph: Graph, min_jaccard: float = 0.5, min_common: in
     Two sets that overlap this much must share one of their rarest members. So candidates meet only at each vertex's
     least-connected neighbours, and sharing a hub or two never makes a candidate. Unlike MinHash banding, this prefix
     filter misses no pair and has no bucket that fills up with a hub's followers.
+
+    Before the overlap is counted, a 64-bit digest in which every neighbour flips one bit weeds out most candidates:
+    two digests differ in no more bits than the sets differ in members.
     """
     require_number("min_jaccard", min_jaccard, above=0)
     require_count("min_common", min_common)
-    sizes = graph.vertices.select("id", "neighbors")
+    digest = "bit_xor(shiftleft(1L, hash(nbr) & 63))"
+    summaries = materialize(aggregate(graph.adjacency.arcs, ["id"], size="count(1)", digest=digest))
 
     def followers(smallest_union: str) -> Adjacency:
         needed = f"taken >= {min_common} AND taken / ({smallest_union}) >= {double(min_jaccard)}"
-        arcs = graph.at_vertices(sizes, essential_arcs(graph, "1", needed).where("essential"))
-        return Adjacency.from_arcs(materialize(arcs.selectExpr("nbr AS id", "id AS nbr", "neighbors AS size")))
+        arcs = graph.at_vertices(summaries, essential_arcs(graph, "1", needed).where("essential"))
+        return Adjacency.from_arcs(materialize(arcs.selectExpr("nbr AS id", "id AS nbr", "size", "digest")))
 
     smaller, larger = run_together(graph.spark, lambda: followers("2 * neighbors - taken"), lambda: followers("neighbors"))
     side = tile_side(graph.spark)
     met = tiled_join(
-        smaller.towards("src", "size"),
-        larger.towards("dst", "size"),
+        smaller.towards("src", "size", "digest"),
+        larger.towards("dst", "size", "digest"),
         ["via"],
         smaller.larger_than(side),
         larger.larger_than(side),
         (smaller.sizes.totals["squares"] * larger.sizes.totals["squares"]) ** 0.5,
     )
     in_order = "src_size < dst_size OR (src_size = dst_size AND src < dst)"
-    alike = met.where(f"({in_order}) AND src_size / dst_size >= {double(min_jaccard)}")
+    most_common = "least(src_size, (src_size + dst_size - bit_count(src_digest ^ dst_digest)) div 2)"
+    most_jaccard = f"{most_common} / (src_size + dst_size - {most_common})"
+    alike = met.where(f"({in_order}) AND {most_common} >= {min_common} AND {most_jaccard} >= {double(min_jaccard)}")
     candidates = alike.selectExpr(*ORDERED_PAIR, "src_size + dst_size AS sizes").distinct()
 
     overlaps = aggregate(graph.adjacency.common_neighbors(candidates), [*PAIR, "sizes"], common="count(1)")

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 
 from kithgraph.operators.community.contraction import ROWS_AT_VERTEX, crowded_vertices
 from kithgraph.operators.community.growth import Grower, Growth, Step
-from kithgraph.operators.community.scoring import vertex_scores
-from kithgraph.operators.community.search import locate_centers
-from kithgraph.operators.graph.model import Graph, seed_vertices
+from kithgraph.operators.community.search import score_and_walk
+from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import literal_rows, stack
-from kithgraph.runtime.scratch import materialize
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 from kithgraph.sources.sinks import FolderSink, write_tables
@@ -40,8 +38,8 @@ def resume_community_detection(
     saved = _SavedSearch(graph, folder, _fingerprint(graph, seeds, settings))
     grower = Grower(graph, settings)
     if not saved.centers.numbers():
-        scores = materialize(vertex_scores(graph, settings.sigma))
-        saved.centers.write(0, locate_centers(graph, scores, materialize(seed_vertices(graph, seeds)), settings.max_steps))
+        _, found = score_and_walk(graph, seeds, settings)
+        saved.centers.write(0, found)
     centers = saved.centers.read()
 
     step = saved.latest_step() or saved.keep(grower.first_step(centers))

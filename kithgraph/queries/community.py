@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import result_tables
 from kithgraph.operators.community import accuracy, ascent, contraction, offers, reports, scoring
-from kithgraph.operators.community.search import locate_centers, search_communities
+from kithgraph.operators.community import search as searching
 from kithgraph.operators.graph.model import Graph, seed_vertices
 from kithgraph.plans import community_sweep
 from kithgraph.plans.publishing import publish_overview
@@ -136,7 +136,7 @@ def community_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     graph, seeds = load_graph(spark, folder), load_seeds(spark, folder)
     search, targets = run_together(
         spark,
-        lambda: search_communities(graph, seeds),
+        lambda: searching.search_communities(graph, seeds),
         lambda: accuracy.seed_targets(graph, seeds, load_table(spark, folder, "vertex_labels")),
     )
     return accuracy.community_accuracy(search.growth.members(), targets)
@@ -157,12 +157,12 @@ def community_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def communities_per_request(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every seed request as if it were the only one, all in one run."""
-    return search_communities(load_graph(spark, folder), load_seeds(spark, folder), runs=["request_id"]).growth.members()
+    return searching.communities_per_request(load_graph(spark, folder), load_seeds(spark, folder))
 
 
 def contact_graph_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Find the seeds' communities in the graph of growing contacts, with the members' scores."""
-    search = search_communities(load_contact_graph(spark, folder), load_seeds(spark, folder))
+    search = searching.search_communities(load_contact_graph(spark, folder), load_seeds(spark, folder))
     return search.growth.members().join(search.scores, "id")
 
 
@@ -170,7 +170,7 @@ def membership_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Search each snapshot's contact graph on its own, and track who joins, stays and leaves."""
     counts, _ = load_snapshot_counts(spark, folder)
     graphs = Graph.from_links(counts.withColumnRenamed("contacts", "weight"), by=["snapshot"])
-    return reports.membership_changes(search_communities(graphs, load_seeds(spark, folder)).growth.members())
+    return reports.membership_changes(searching.search_communities(graphs, load_seeds(spark, folder)).growth.members())
 
 
 def _pointers(graph: Graph) -> DataFrame:
@@ -178,9 +178,8 @@ def _pointers(graph: Graph) -> DataFrame:
 
 
 def _first_states(graph: Graph, folder: str) -> DataFrame:
-    seeds = seed_vertices(graph, load_seeds(graph.spark, folder))
-    scores, walkers = run_together(graph.spark, lambda: materialize(scoring.vertex_scores(graph)), lambda: materialize(seeds))
-    return contraction.initial_communities(graph, locate_centers(graph, scores, walkers))
+    _, centers = searching.score_and_walk(graph, load_seeds(graph.spark, folder))
+    return contraction.initial_communities(graph, centers)
 
 
 def _first_contraction(spark: SparkSession, folder: str) -> contraction.ContractedGraph:

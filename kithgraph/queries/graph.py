@@ -87,7 +87,7 @@ def label_subgraph(spark: SparkSession, folder: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Split the graph into its connected pieces."""
-    return components.connected_components(load_graph(spark, folder).pairs)
+    return components.connected_components(load_graph(spark, folder))
 
 
 def seed_distances(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,9 +58,9 @@ class HotKeys:
         return cls(materialize(hot), tuple(by))
 
     @classmethod
-    def counted(cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None) -> "HotKeys":
+    def counted(cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None, capacity: int | None = None) -> "HotKeys":
         """Find the hot ids by counting. The pass is saved if all ``rows``, ``at_most`` in number, fit one task."""
-        capacity = rows_per_task(rows.sparkSession)
+        capacity = capacity or rows_per_task(rows.sparkSession)
         if at_most is not None and at_most <= capacity:
             return cls()
         sizes = aggregate(rows, on, size="count(1)").where(f"size > {capacity}").withColumnRenamed(on[-1], "id")

@@ -70,7 +70,7 @@ def test_growth_equals_brute_force_on_random_graphs(spark, runs):
     }
     keys = ", ".join(f"{key} int" for key in ("g", *runs))
     centers = frame(spark, f"{keys}, id bigint", [(*key, v) for key, chosen in searches.items() for v in chosen])
-    grower = Grower(many_graphs(spark, graphs), SearchSettings(threshold=0.4), runs, F.expr("(4 + g % 5) / 10"))
+    grower = Grower(many_graphs(spark, graphs), SearchSettings(threshold=0.4), runs, F.expr("(4 + g % 5) / 10"), many_runs=bool(runs))
     growth = grow_communities(grower, materialize(centers))
 
     expected = {key: brute_force.grow(graphs[key[0]], chosen, (4 + key[0] % 5) / 10) for key, chosen in searches.items()}
@@ -146,7 +146,7 @@ def test_requests_that_swallow_a_hub_do_not_copy_its_edges(spark):
     cliques = [[10 * r + i for i in range(1, 5)] for r in range(requests)]
     edges = [(a, b) for clique in cliques for a in clique for b in (hub, *clique) if b < a]
     centers = frame(spark, "request_id bigint, id bigint", [(r, clique[0]) for r, clique in enumerate(cliques)])
-    growth = grow_communities(Grower(graph_of(spark, edges), runs=("request_id",)), centers)
+    growth = grow_communities(Grower(graph_of(spark, edges), runs=("request_id",), many_runs=True), centers)
     assert growth.members().where(f"id = {hub}").count() == requests
     assert growth.steps[0].placement.count() == 5 * requests
     assert growth.steps[0].links.isEmpty()

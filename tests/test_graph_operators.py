@@ -20,7 +20,7 @@ from tests.comparing import assert_rows, connect
 
 def test_a_long_chain_is_one_component(spark):
     graph = graph_of(spark, [*((v, v + 1) for v in range(2000)), (-5, -5)])
-    assert_rows(connected_components(graph.pairs), [*((v, 0, 2001) for v in range(2001)), (-5, -5, 1)])
+    assert_rows(connected_components(graph), [*((v, 0, 2001) for v in range(2001)), (-5, -5, 1)])
 
 
 def test_core_numbers_settle_along_a_tail_in_a_graph_that_is_otherwise_still(cramped):
