@@ -7,6 +7,7 @@ from kithgraph.operators.links.recommend import top_new_links
 from kithgraph.operators.temporal.contacts import valid_contacts
 from kithgraph.plans.community_detection import detect_local_communities
 from kithgraph.plans.link_prediction import predict_links, score_contacts
+from kithgraph.runtime.scratch import scratch_scope
 from kithgraph.settings import PredictionSettings, SearchSettings
 from kithgraph.sources.sinks import FolderSink, JdbcSink
 
@@ -20,6 +21,7 @@ __all__ = [
     "detect_local_communities",
     "predict_links",
     "score_contacts",
+    "scratch_scope",
     "search_communities",
     "top_new_links",
     "valid_contacts",

@@ -5,7 +5,8 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.times import DEFAULT_TIME_FORMAT
 from kithgraph.plans.community_detection import detect_local_communities
@@ -15,13 +16,28 @@ from kithgraph.queries.catalog import catalog
 from kithgraph.runtime.scratch import new_workspace
 from kithgraph.session import build_session
 from kithgraph.settings import PredictionSettings, SearchSettings
-from kithgraph.sources.feeds import read_seed_lists
+from kithgraph.sources.feeds import DEFAULT_MAX_REJECTED, read_seed_lists
 from kithgraph.sources.sinks import Sink, sink_for
 from kithgraph.sources.text import read_lines
+from kithgraph.streaming.graph_updates import LiveDegrees, TriangleClosures
+from kithgraph.streaming.ingest import ContactIngest
+from kithgraph.streaming.pair_activity import ContactBursts, DailyPairCounts, LinkRegister, WeeklyTemporalGraph
+from kithgraph.streaming.prediction_hits import PredictionHits
 
 # Credentials come from the environment, so that they stay out of process listings and shell histories.
 _CREDENTIALS = {"user": "KITHGRAPH_JDBC_USER", "password": "KITHGRAPH_JDBC_PASSWORD"}
 
+_STREAM_JOBS = {
+    "ingest": ContactIngest,
+    "daily-counts": DailyPairCounts,
+    "weekly-graph": WeeklyTemporalGraph,
+    "new-links": LinkRegister,
+    "bursts": ContactBursts,
+    "triangles": TriangleClosures,
+    "degrees": LiveDegrees,
+    "hits": PredictionHits,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse ``arguments``, by default those of the process, and run the command. Bad input exits with status 2."""
@@ -31,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kithgraph").setLevel(logging.INFO)
     try:
         options.run(options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 
@@ -45,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("edges", help="files of src,dst lines")
     search.add_argument("labels", help="files of id,label lines")
     seeds = search.add_mutually_exclusive_group(required=True)
-    seeds.add_argument("--seeds", help="vertex ids separated by commas")
+    seeds.add_argument("--seeds", help="vertex ids separated by commas; write --seeds=-5,9 if the first is negative")
     seeds.add_argument("--seed-file", help="files with one such list per line")
     search.add_argument("--threshold", type=float, default=SearchSettings.threshold, help="share needed to join")
     search.add_argument("--max-steps", type=int, default=SearchSettings.max_steps, help="uphill moves per seed")
@@ -63,13 +79,26 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="name", help="see the list command")
     query.add_argument("folder", help="the data folder")
 
+    stream = commands.add_parser("stream", help="keep a table current from the Parquet files that arrive in a folder")
+    stream.set_defaults(run=_run_stream)
+    stream.add_argument("name", choices=_STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in which files arrive")
+    stream.add_argument("state", help="the job's own folder; give the same one to continue")
+    stream.add_argument("--start-from", help="Parquet table: the edges for degrees, the recommendations for hits")
+    stream.add_argument(
+        "--every", help="keep running at this interval, such as '5 minutes', instead of catching up once"
+    )
+
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list_queries)
 
     for job in (search, predict):
         job.add_argument("--quarantine", help="folder for rejected lines")
         job.add_argument("--strict", action="store_true", help="fail on a rejected line")
-    for command in (search, predict, query):
-        command.add_argument("--destination", required=command is not query, help="a folder or a JDBC URL")
+        job.add_argument(
+            "--max-rejected", type=float, default=DEFAULT_MAX_REJECTED, help="fail above this share of them"
+        )
+    for command in (search, predict, query, stream):
+        command.add_argument("--destination", required=command in (search, predict), help="a folder or a JDBC URL")
         command.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     return parser
 
@@ -90,6 +119,7 @@ def _detect_communities(options: argparse.Namespace) -> None:
         max_steps=options.max_steps,
         quarantine=quarantine,
         strict=options.strict,
+        max_rejected=options.max_rejected,
     )
     _summarize(result)
 
@@ -105,14 +135,31 @@ def _predict_links(options: argparse.Namespace) -> None:
         time_format=options.time_format,
         quarantine=options.quarantine,
         strict=options.strict,
+        max_rejected=options.max_rejected,
     )
     _summarize(result)
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = catalog()[options.name].run(_session(options), options.folder)
+    _deliver(catalog()[options.name].run(_session(options), options.folder), options)
+
+
+def _run_stream(options: argparse.Namespace) -> None:
+    job = _STREAM_JOBS[options.name](_session(options), options.state)
+    if isinstance(job, (LiveDegrees, PredictionHits)):
+        if not options.start_from:
+            raise ValueError(f"the {options.name} job needs --start-from")
+        job.initialize(job.spark.read.parquet(options.start_from))
+    if options.every:
+        job.start(job.watch(options.inbox), processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(options.inbox)
+    _deliver(job.result(), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.destination:
-        _destination(options).write(options.name, result)
+        _destination(options).write(options.name.replace("-", "_"), result)
     else:
         result.show(truncate=False)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 def unquoted(field: Column) -> Column:
     """Drop one leading and one trailing double quote, each where present."""
     opening, closing = field.startswith('"').cast("int"), field.endswith('"').cast("int")
-    return F.when(opening + closing == 0, field).otherwise(field.substr(opening + 1, F.length(field) - opening - closing))
+    return F.when(opening + closing == 0, field).otherwise(
+        field.substr(opening + 1, F.length(field) - opening - closing)
+    )
 
 
 def whole_number(field: Column, data_type: str = "bigint") -> Column:

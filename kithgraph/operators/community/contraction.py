@@ -38,12 +38,11 @@ _EDGE_ROWS = each_of(
 
 # A link after the move, followed by what it takes from the degree of each end and adds to the inside weight.
 _LINK_AND_LOSSES = structs(
-    dict(zip(("src", "dst", "is_link", "inside_edges", "degree"), values))
-    for values in (
-        ("src", "dst", "true", "0L", "0L"),
-        ("src", "src", "false", "if(within, spent, 0)", "-spent"),
-        ("dst", "dst", "false", "0L", "-spent"),
-    )
+    [
+        {"src": "src", "dst": "dst", "is_link": "true", "inside_edges": "0L", "degree": "0L"},
+        {"src": "src", "dst": "src", "is_link": "false", "inside_edges": "if(within, spent, 0)", "degree": "-spent"},
+        {"src": "dst", "dst": "dst", "is_link": "false", "inside_edges": "0L", "degree": "-spent"},
+    ]
 )
 
 
@@ -82,25 +81,35 @@ def edge_rows(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def center_offers(graph: Graph, centers: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
-    """Return ``(*by, *runs, id, is_center, offer)`` for the centres and the vertices that they make an offer to.
+    """Return ``(*by, *runs, id, offer)`` for the centres and the vertices that they make an offer to.
 
     A centre offers its id along each edge whose ends have a common neighbour, where a self-loop makes a vertex its
     own neighbour. Two centres on such an edge are both offered the smaller id. ``offer`` is a vertex's smallest one,
     and null for a centre that got none.
     """
-    by, keys = graph.by, [*graph.by, *runs]
-    places = materialize(centers.select(*by, "id").distinct()) if runs else centers.select(*by, "id")
-    spokes = materialize(graph.at_vertices(places).selectExpr(*by, "id AS src", "nbr AS dst"))
+    keys = [*graph.by, *runs]
+    if runs:
+        shared = _closed_spokes(graph, materialize(centers.select(*graph.by, "id").distinct()))
+        spokes = _for_each_run(graph, shared.distinct(), centers, runs)
+    else:
+        spokes = _closed_spokes(graph, centers.select(*keys, "id"))
+    heard = stack(spokes.selectExpr(*keys, "dst AS id", "src"), centers.selectExpr(*keys, "id", "id AS center"))
+    return aggregate(heard, [*keys, "id"], offer="if(min(src) IS NULL, NULL, least(min(src), min(center)))")
+
+
+def _closed_spokes(graph: Graph, centers: DataFrame) -> DataFrame:
+    """Return ``(*by, src, dst)``, at least once, for each edge at a centre ``src`` whose ends share a neighbour.
+
+    Two spokes close each other if their far ends are joined. That pair is looked for from its less-connected end, so
+    a hub next to a centre does not have its edges read.
+    """
+    by = graph.by
+    spokes = materialize(graph.at_vertices(centers).selectExpr(*by, "id AS src", "nbr AS dst"))
     loops = graph.vertices.where("has_loop").select(*by, "id", "has_loop")
     by_loop = graph.with_ends(spokes, loops, "left").where("src_has_loop OR dst_has_loop").select(*by, *PAIR)
     rims = graph.hubs.join(spokes.withColumnRenamed("dst", "id"), graph.upward_lists, [*by, "id"], "src")
     triangles = rims.selectExpr(*by, "src", "id", "explode(above) AS dst").join(spokes, [*by, *PAIR], "left_semi")
-    closed = by_loop.union(triangles.selectExpr(*by, "src", "explode(array(id, dst))"))
-    if runs:
-        closed = _for_each_run(graph, closed.distinct(), centers, runs)
-    heard = stack(closed.selectExpr(*keys, "dst AS id", "src"), centers.selectExpr(*keys, "id", "id AS center"))
-    offer = "if(min(src) IS NULL, NULL, least(min(src), min(center)))"
-    return aggregate(heard, [*keys, "id"], is_center="min(center) IS NOT NULL", offer=offer)
+    return by_loop.union(triangles.selectExpr(*by, "src", "explode(array(id, dst))"))
 
 
 def _for_each_run(graph: Graph, spokes: DataFrame, centers: DataFrame, runs: Sequence[str]) -> DataFrame:
@@ -108,12 +117,19 @@ def _for_each_run(graph: Graph, spokes: DataFrame, centers: DataFrame, runs: Seq
     by, side = graph.by, tile_side(graph.spark)
     askers = centers.selectExpr(*by, *runs, "id AS via", f"xxhash64({', '.join(runs)}) AS src")
     popular = HotKeys.counted(centers, [*by, "id"], capacity=side)
-    handed = tiled_join(askers, spokes.withColumnRenamed("src", "via"), [*by, "via"], popular, graph.adjacency.larger_than(side), graph.pair_count)
+    handed = tiled_join(
+        askers,
+        spokes.withColumnRenamed("src", "via"),
+        [*by, "via"],
+        popular,
+        graph.adjacency.larger_than(side),
+        graph.pair_count,
+    )
     return handed.selectExpr(*by, *runs, "via AS src", "dst")
 
 
 def first_states(offered: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Turn original vertices, with their ``degree`` and the columns of :func:`center_offers`, into states."""
+    """Turn original vertices, with their ``degree`` and ``offer``, into states."""
     return offered.selectExpr(
         *keys,
         "id",
@@ -122,12 +138,11 @@ def first_states(offered: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "1L AS collapsed",
         "0L AS inside_edges",
         "degree",
-        "coalesce(is_center, false) AS is_center",
     )
 
 
 def initial_communities(graph: Graph, centers: DataFrame) -> DataFrame:
-    """Return the first states of all vertices, with ``is_center``.
+    """Return the first states of all vertices.
 
     Offers are made once and not passed on. A centre without an offer stays free, although others carry its id.
     """
@@ -136,7 +151,9 @@ def initial_communities(graph: Graph, centers: DataFrame) -> DataFrame:
 
 def original_links(graph: Graph) -> DataFrame:
     """Return all links of a graph in which nothing has been collapsed yet, for use with the states of all vertices."""
-    return graph.pairs.selectExpr(*graph.by, *PAIR, "forward", "backward", "0L AS bundle", "bigint(NULL) AS outer_degree")
+    return graph.pairs.selectExpr(
+        *graph.by, *PAIR, "forward", "backward", "0L AS bundle", "bigint(NULL) AS outer_degree"
+    )
 
 
 def contract_graph(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Sequence[str] = ()) -> ContractedGraph:
@@ -156,9 +173,13 @@ def contract_graph(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Seq
         "src_to = dst_to AS within",
         "forward + backward + bundle AS weight",
     )
-    spending = moved.selectExpr("*", "CASE WHEN free THEN greatest(bundle - 1, 0) WHEN src = dst THEN weight ELSE 0 END AS spent")
+    spending = moved.selectExpr(
+        "*", "CASE WHEN free THEN greatest(bundle - 1, 0) WHEN src = dst THEN weight ELSE 0 END AS spent"
+    )
     effects = spending.selectExpr("* EXCEPT (src, dst)", f"inline(slice({_LINK_AND_LOSSES}, 1, if(spent > 0, 3, 1)))")
-    parts = states.selectExpr(*keys, "community_id AS src", "community_id AS dst", "collapsed", "inside_edges", "degree")
+    parts = states.selectExpr(
+        *keys, "community_id AS src", "community_id AS dst", "collapsed", "inside_edges", "degree"
+    )
     contracted = aggregate(
         stack(effects, parts),
         [*keys, *PAIR],

@@ -55,8 +55,9 @@ class Grower:
 
     Attributes:
         runs: Columns of the centres that tell apart several searches on the same graph.
-        run_threshold: An expression over ``runs`` that replaces ``settings.threshold`` and is never below it.
-        many_runs: Whether the runs are too many for each to have its own copy of a hub's edges.
+        run_threshold: An expression over ``runs`` that replaces ``settings.threshold``.
+        many_runs: Whether the runs are too many for each to have its own copy of a hub's edges. A ``run_threshold``
+            must then never be below ``settings.threshold``.
     """
 
     graph: Graph
@@ -93,15 +94,40 @@ class Grower:
     def _take_step(self, widened: Widened, last: Step | None) -> Step:
         hubs = last.hubs if last else self.graph.hubs
         contracted, placement = run_together(
-            self.graph.spark, lambda: contract_graph(widened.links, widened.states, hubs, self.keys), widened.store_placement
+            self.graph.spark,
+            lambda: contract_graph(widened.links, widened.states, hubs, self.keys),
+            widened.store_placement,
         )
         threshold = self.settings.threshold if self.run_threshold is None else self.run_threshold
         expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
-        states, progress, moving = _rate_many(expanded, last, self.keys) if self.keys else _rate_one(expanded, last)
         number = last.number + 1 if last else 0
-        logger.info("step %d is done; %d searches go on", number, moving)
+        states, progress, moving = (self._rate_many if self.keys else self._rate_one)(expanded, last, number)
         return Step(number, contracted.links, states, progress, placement, contracted.hubs, moving)
 
+    def _rate_one(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int]:
+        """Store the states of a single search; its one row of progress comes with that write."""
+        absorbed, fitness = last.progress.select("absorbed", "fitness").first() if last else (0, 0)
+        figures = _progress_figures(str(absorbed), double(fitness))
+        stored = store(states, **figures)
+        now = {name: stored.totals[name] for name in figures}
+        logger.info(
+            "step %d: %d vertices, fitness %s", number, self.graph.vertex_count - now["absorbed"], now["fitness"]
+        )
+        progress = literal_rows(self.graph.spark, [now])
+        return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(now["moving"])
+
+    def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int]:
+        """Store the states of many searches, and their progress as a table."""
+        keys, states = self.keys, materialize(states)
+        if last:
+            bars = last.progress.where("moving").selectExpr(*keys, "absorbed AS absorbed_bar", "fitness AS fitness_bar")
+            rated = aggregate(stack(states, bars), keys, **_progress_figures("max(absorbed_bar)", "max(fitness_bar)"))
+        else:
+            rated = aggregate(states, keys, **_progress_figures("0", "0"))
+        progress = store(rated, moving="count_if(moving)")
+        logger.info("step %d: %d of %d searches go on", number, progress.totals["moving"], progress.rows)
+        return states, progress.frame, progress.totals["moving"]
+
 
 def _progress_figures(absorbed_bar: str, fitness_bar: str) -> dict[str, str]:
     """A search has improved if it has strictly fewer vertices and strictly higher fitness than one step before."""
@@ -116,27 +142,6 @@ def _progress_figures(absorbed_bar: str, fitness_bar: str) -> dict[str, str]:
     }
 
 
-def _rate_one(states: DataFrame, last: Step | None) -> tuple[DataFrame, DataFrame, int]:
-    """Store the states of a single search; its one row of progress comes with that write."""
-    absorbed, fitness = last.progress.select("absorbed", "fitness").first() if last else (0, 0)
-    figures = _progress_figures(str(absorbed), double(fitness))
-    stored = store(states, **figures)
-    progress = literal_rows(states.sparkSession, [{name: stored.totals[name] for name in figures}])
-    return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(stored.totals["moving"])
-
-
-def _rate_many(states: DataFrame, last: Step | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
-    """Store the states of many searches, and their progress as a table."""
-    states = materialize(states)
-    if last:
-        bars = last.progress.where("moving").selectExpr(*keys, "absorbed AS absorbed_bar", "fitness AS fitness_bar")
-        rated = aggregate(stack(states, bars), keys, **_progress_figures("max(absorbed_bar)", "max(fitness_bar)"))
-    else:
-        rated = aggregate(states, keys, **_progress_figures("0", "0"))
-    progress = store(rated, moving="count_if(moving)")
-    return states, progress.frame, progress.totals["moving"]
-
-
 @dataclass(frozen=True)
 class Growth:
     """The finished steps of one or many searches, and the results that can be read from them."""
@@ -169,7 +174,9 @@ class Growth:
 
     def members(self) -> DataFrame:
         """Return ``(*keys, id, is_center)`` for the members; see :func:`community_members`."""
-        placement, states = (stack(*(self._ended(step, table) for step in self._last_steps)) for table in ("placement", "states"))
+        placement, states = (
+            stack(*(self._ended(step, table) for step in self._last_steps)) for table in ("placement", "states")
+        )
         return community_members(placement, states, self.centers, self.keys)
 
     def assignments(self) -> DataFrame:

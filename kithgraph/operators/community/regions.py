@@ -125,7 +125,9 @@ class SharedRegions:
         degree of all its neighbours, so its members call everybody.
         """
         keys = self._keys
-        before = placement.selectExpr(*keys, "id", "community_id AS lay_in", "bundled AS was_bundled", "called AS had_called")
+        before = placement.selectExpr(
+            *keys, "id", "community_id AS lay_in", "bundled AS was_bundled", "called AS had_called"
+        )
         moves = states.selectExpr(*keys, "id AS lay_in", "community_id", "in_community")
         reach = f"CASE WHEN in_community THEN {_DEPENDANTS} WHEN was_bundled THEN {_EVERYBODY} END"
         placed = hubs.join(before, moves, [*keys, "lay_in"], "id").selectExpr(

@@ -64,7 +64,9 @@ def membership_changes(members: DataFrame) -> DataFrame:
 
     Returns ``(snapshot, id, status)`` with the status ``joined``, ``left`` or ``stayed``.
     """
-    seen = members.selectExpr("id", "posexplode(array(snapshot, snapshot - 1)) AS (older, snapshot)").where("snapshot >= 0")
+    seen = members.selectExpr(
+        "id", "posexplode(array(snapshot, snapshot - 1)) AS (older, snapshot)"
+    ).where("snapshot >= 0")
     status = "CASE WHEN count(1) = 2 THEN 'stayed' WHEN max(older) = 0 THEN 'joined' ELSE 'left' END"
     return aggregate(seen, ["snapshot", "id"], status=status)
 

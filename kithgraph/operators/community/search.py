@@ -36,7 +36,9 @@ def search_communities(graph: Graph, seeds: DataFrame, settings: SearchSettings
     return Search(scores.frame, scores.totals["top"], grow_communities(Grower(graph, settings), centers))
 
 
-def communities_per_request(graph: Graph, requests: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def communities_per_request(
+    graph: Graph, requests: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """Return ``(request_id, id, is_center)``: the members that each request would get if its seeds were the only ones.
 
     ``requests`` has the columns ``(request_id, id)``. Scores and pointers are computed once for all, and requests whose

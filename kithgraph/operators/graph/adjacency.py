@@ -66,7 +66,9 @@ class Adjacency:
         by = self.by
         sized = self.hubs.join_ends(pairs, self.sizes.frame.selectExpr(*by, "id", "neighbors AS _size"), by)
         walks = sized.selectExpr(
-            *pairs.columns, "if(src__size <= dst__size, src, dst) AS near", "if(src__size <= dst__size, dst, src) AS far"
+            *pairs.columns,
+            "if(src__size <= dst__size, src, dst) AS near",
+            "if(src__size <= dst__size, dst, src) AS far",
         )
         legs = self.arcs.selectExpr(*by, "id", "nbr AS via", *carry)
         reached = self.hubs.join(prefixed(legs, "near", [*by, "via"]), walks, [*by, "near"], "via")

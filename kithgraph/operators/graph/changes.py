@@ -16,7 +16,9 @@ IS_VALID_CHANGE = f"coalesce({BOTH_ENDS} AND changed_at IS NOT NULL AND change_k
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Return ``(src, dst, present, changed_at, change_id)`` with ``src <= dst``: each pair's winning valid change."""
-    valid = changes.where(IS_VALID_CHANGE).selectExpr(*ORDERED_PAIR, "changed_at", "change_id", "change_kind = 'add' AS present")
+    valid = changes.where(IS_VALID_CHANGE).selectExpr(
+        *ORDERED_PAIR, "changed_at", "change_id", "change_kind = 'add' AS present"
+    )
     winners = aggregate(valid, PAIR, winner="max(struct(changed_at, change_id, present))")
     return winners.select(*PAIR, "winner.present", "winner.changed_at", "winner.change_id")
 

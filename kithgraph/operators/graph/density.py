@@ -26,7 +26,9 @@ def core_numbers(graph: Graph) -> DataFrame:
     while bounds.totals["moved"]:
         few = large and bounds.totals["moved"] < _FEW_CHANGES * bounds.rows
         lowered = (_revisit_affected if few else _sweep_all)(graph, bounds.frame)
-        merged = aggregate(lowered.union(bounds.frame.select("id", "core")), ["id"], core="min(core)", before="max(core)")
+        merged = aggregate(
+            lowered.union(bounds.frame.select("id", "core")), ["id"], core="min(core)", before="max(core)"
+        )
         previous, bounds = bounds, store(merged, moved="count_if(core < before)")
         previous.release()
     return bounds.frame.selectExpr("id", "int(core) AS core")
@@ -69,5 +71,7 @@ def triangle_truss(graph: Graph) -> DataFrame:
         failing = pairs.frame.where("support = 1").selectExpr(*SORTED_CORNERS).distinct()
         previous, pairs = pairs, tally(stack(pairs.frame, failing.selectExpr(SIDES, "-1L AS support")))
         previous.release()
-    groups = connected_components(Graph.over_links(pairs.frame, pairs.rows)).selectExpr("id AS src", "component_id AS group_id")
+    groups = connected_components(Graph.over_links(pairs.frame, pairs.rows)).selectExpr(
+        "id AS src", "component_id AS group_id"
+    )
     return graph.hubs.join(pairs.frame, groups, ["src"], "dst").select(*PAIR, "support", "group_id")

@@ -31,7 +31,9 @@ def approx_triangle_total(graph: Graph, standard_error: float = 0.01, first_samp
         rate = min(1.0, rate * _SAMPLE_GROWTH)
     wedges = aggregate(graph.vertices, [], wedges="coalesce(sum(neighbors * (neighbors - 1) div 2), 0)")
     triangles = double((found or 0) / rate)
-    return wedges.selectExpr("wedges", f"{triangles} AS triangles", f"try_divide(3 * {triangles}, wedges) AS transitivity")
+    return wedges.selectExpr(
+        "wedges", f"{triangles} AS triangles", f"try_divide(3 * {triangles}, wedges) AS transitivity"
+    )
 
 
 def approx_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:

@@ -12,7 +12,9 @@ from kithgraph.runtime.frames import aggregate, each_of
 from kithgraph.runtime.scratch import materialize, store
 from kithgraph.runtime.skew import HotKeys
 
-_ARCS = each_of([{"id": "src", "nbr": "dst", "incoming": "backward"}, {"id": "dst", "nbr": "src", "incoming": "forward"}])
+_ARCS = each_of(
+    [{"id": "src", "nbr": "dst", "incoming": "backward"}, {"id": "dst", "nbr": "src", "incoming": "forward"}]
+)
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,9 @@ class Graph:
     @cached_property
     def upward_lists(self) -> DataFrame:
         """``(*by, id, above)``: each vertex's better-connected neighbours; see :meth:`upward_pairs` for the bound."""
-        return materialize(aggregate(self.upward_pairs().where("src <> dst"), [*self.by, "id"], above="collect_list(nbr)"))
+        return materialize(
+            aggregate(self.upward_pairs().where("src <> dst"), [*self.by, "id"], above="collect_list(nbr)")
+        )
 
     def upward_pairs(self) -> DataFrame:
         """Add to each pair ``id``, its end with fewer neighbours, and ``nbr``, the other; ties go to the smaller id.
@@ -141,6 +145,8 @@ def essential_arcs(graph: Graph, amount: str, needed: str) -> DataFrame:
     sizes = graph.vertices.selectExpr(*keys, "neighbors AS nbr_size")
     arcs = graph.from_neighbors(sizes, graph.adjacency.arcs)
     by_size = aggregate(arcs, [*keys, "nbr_size"], amount=f"sum({amount})")
-    taken = by_size.selectExpr("*", f"sum(amount) OVER (PARTITION BY {', '.join(keys)} ORDER BY nbr_size DESC) AS taken")
+    taken = by_size.selectExpr(
+        "*", f"sum(amount) OVER (PARTITION BY {', '.join(keys)} ORDER BY nbr_size DESC) AS taken"
+    )
     cutoffs = aggregate(taken.join(graph.vertices, keys), keys, cutoff=f"max(if({needed}, nbr_size, 0))")
     return graph.at_vertices(cutoffs, arcs).selectExpr(*keys, "nbr", "nbr_size <= cutoff AS essential")

@@ -36,7 +36,9 @@ def modularity_communities(graph: Graph, resolution: float = 1.0, tolerance: flo
         placement = materialize(moved.selectExpr("id", "merged AS community"))
         if gain < tolerance:
             break
-        ends = level.with_ends(level.pairs, division).selectExpr("src_community AS src", "dst_community AS dst", "weight")
+        ends = level.with_ends(level.pairs, division).selectExpr(
+            "src_community AS src", "dst_community AS dst", "weight"
+        )
         level = Graph.from_links(aggregate(ends.selectExpr(*ORDERED_PAIR, "weight"), PAIR, weight="sum(weight)"))
     names = aggregate(placement, ["community"], community_id="min(id)", community_size="count(1)")
     crowded = HotKeys.counted(placement, ["community"], graph.vertex_count)
@@ -58,7 +60,9 @@ def _move_vertices(graph: Graph, volume: int, resolution: float, tolerance: floa
         mover = "drawn" if swept.totals["moving"] else "true"
         division = swept.frame.selectExpr("id", f"if({mover}, wish, home) AS community", "strength")
     worth, best = max(rated, key=lambda entry: entry[0])
-    logger.info("%d sweeps over %d vertices gained %.4f modularity", len(rated), graph.vertex_count, worth - rated[0][0])
+    logger.info(
+        "%d sweeps over %d vertices gained %.4f modularity", len(rated), graph.vertex_count, worth - rated[0][0]
+    )
     return best.select("id", "community"), worth - rated[0][0]
 
 
@@ -90,4 +94,6 @@ def _sweep(graph: Graph, arcs: DataFrame, division: DataFrame, penalty: float, s
         f"if({yields}, home, best.community) AS wish",
         f"alone OR pmod(xxhash64(id, {salt}), 100) < {_MOVING_PERCENT} AS drawn",
     )
-    return store(wishes, worth="sum(worth)", willing="count_if(wish <> home)", moving="count_if(wish <> home AND drawn)")
+    return store(
+        wishes, worth="sum(worth)", willing="count_if(wish <> home)", moving="count_if(wish <> home AND drawn)"
+    )

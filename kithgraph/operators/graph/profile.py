@@ -20,7 +20,9 @@ def edge_list_profile(edges: DataFrame) -> DataFrame:
         f"if({BOTH_ENDS}, greatest(src, dst), NULL) AS dst",
         "src < dst AS ascending",
     )
-    pairs = aggregate(listed, PAIR, listed="count(1)", directions="int(bool_or(ascending)) + int(bool_or(NOT ascending))")
+    pairs = aggregate(
+        listed, PAIR, listed="count(1)", directions="int(bool_or(ascending)) + int(bool_or(NOT ascending))"
+    )
     return aggregate(
         stack(pairs, degrees(edges)),
         [],

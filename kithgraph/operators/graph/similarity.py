@@ -33,7 +33,9 @@ def similar_neighborhoods(graph: Graph, min_jaccard: float = 0.5, min_common: in
         arcs = graph.at_vertices(summaries, essential_arcs(graph, "1", needed).where("essential"))
         return Adjacency.from_arcs(materialize(arcs.selectExpr("nbr AS id", "id AS nbr", "size", "digest")))
 
-    smaller, larger = run_together(graph.spark, lambda: followers("2 * neighbors - taken"), lambda: followers("neighbors"))
+    smaller, larger = run_together(
+        graph.spark, lambda: followers("2 * neighbors - taken"), lambda: followers("neighbors")
+    )
     side = tile_side(graph.spark)
     met = tiled_join(
         smaller.towards("src", "size", "digest"),

@@ -18,7 +18,9 @@ def snapshot_weights(counts: DataFrame, lags: int = 4) -> DataFrame:
     """
     require_count("lags", lags)
     values = {f"x{s}": f"ln(1 + sum(if(snapshot = {s}, contacts, 0)))" for s in range(lags + 1)}
-    examples = aggregate(counts.where(f"snapshot <= {lags}"), PAIR, **values, oldest="max(snapshot)").where("oldest > 0")
+    examples = aggregate(
+        counts.where(f"snapshot <= {lags}"), PAIR, **values, oldest="max(snapshot)"
+    ).where("oldest > 0")
 
     columns = ["1D", *list(values)[1:], "x0"]
     cells = list(combinations_with_replacement(range(len(columns)), 2))

@@ -30,7 +30,9 @@ def vertex_embeddings(graph: Graph, dimensions: int = 32, epochs: int = 8, seed:
     axes = [f"x{i}" for i in range(dimensions)]
     sizes = graph.vertices.select("id", "degree")
     arcs = graph.from_neighbors(sizes, graph.at_vertices(sizes.toDF("id", "own_degree")))
-    affinities = materialize(arcs.selectExpr("id", "nbr", "log1p(weight) / sqrt(double(degree) * own_degree) AS affinity"))
+    affinities = materialize(
+        arcs.selectExpr("id", "nbr", "log1p(weight) / sqrt(double(degree) * own_degree) AS affinity")
+    )
 
     noise = (f"xxhash64(id, {seed}, {i}) / {double(2**63)} AS {axis}" for i, axis in enumerate(axes))
     vectors = _project(aggregate(affinities, ["id"], mass="sum(affinity)").selectExpr("*", *noise), axes)

@@ -45,7 +45,9 @@ def train_link_model(
     except ZeroWidthError:
         return LogisticModel(intercept=0.0, weights={})
     later = unordered_pairs(contacts.where(f"ts > {cutoff}"), "true AS met").distinct()
-    examples = candidate_features(earlier).join(later, list(PAIR), "left").selectExpr(*FEATURES, "met IS NOT NULL AS met")
+    examples = candidate_features(earlier).join(later, list(PAIR), "left").selectExpr(
+        *FEATURES, "met IS NOT NULL AS met"
+    )
     return LogisticModel.fit(materialize(examples), list(FEATURES), "met")
 
 

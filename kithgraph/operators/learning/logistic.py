@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.literals import double
 from kithgraph.runtime.frames import literal_rows
-from kithgraph.sources.sinks import Sink
 
 _INTERCEPT = "(intercept)"
 _PRIOR_PRECISION = 1.0
@@ -39,7 +38,9 @@ class LogisticModel:
         if min(positives, rows - positives) < _MIN_EXAMPLES_PER_CLASS or not varying:
             return cls(math.log((positives + 0.5) / (rows - positives + 0.5)), {})
 
-        standardized = ", ".join(f"({name} - {double(mean)}) / {double(spread)}" for name, (mean, spread) in varying.items())
+        standardized = ", ".join(
+            f"({name} - {double(mean)}) / {double(spread)}" for name, (mean, spread) in varying.items()
+        )
         training = examples.select(
             array_to_vector(F.expr(f"array({standardized})")).alias("features"), F.expr(f"double({label}) AS label")
         )
@@ -50,15 +51,15 @@ class LogisticModel:
         return cls(_shortened(intercept), {name: _shortened(weight) for name, weight in weights.items()})
 
     @classmethod
-    def load(cls, spark: SparkSession, sink: Sink, name: str) -> "LogisticModel":
-        """Read a model that :meth:`save` wrote."""
-        weights = dict(sink.read(spark, name).select("feature", "weight").collect())
+    def from_table(cls, table: DataFrame) -> "LogisticModel":
+        """Restore a model from the table of :meth:`to_table`."""
+        weights = dict(table.select("feature", "weight").collect())
         return cls(weights.pop(_INTERCEPT), weights)
 
-    def save(self, spark: SparkSession, sink: Sink, name: str) -> None:
-        """Write the model as the table ``(feature, weight)``."""
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the model as rows ``(feature, weight)``."""
         terms = {_INTERCEPT: self.intercept, **self.weights}
-        sink.write(name, literal_rows(spark, ({"feature": term, "weight": weight} for term, weight in terms.items())))
+        return literal_rows(spark, ({"feature": term, "weight": weight} for term, weight in terms.items()))
 
     @property
     def probability(self) -> str:

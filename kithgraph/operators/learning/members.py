@@ -51,7 +51,9 @@ def train_member_models(examples: DataFrame, folds: int = 3) -> list[LogisticMod
     """Fit one model per fold of the ids, on the rows of all other folds whose ``target`` is known."""
     require_count("folds", folds, minimum=2)
     others = (examples.where(f"target IS NOT NULL AND {_fold(folds)} <> {fold}") for fold in range(folds))
-    return run_together(examples.sparkSession, *(partial(LogisticModel.fit, rows, list(FEATURES), "target") for rows in others))
+    return run_together(
+        examples.sparkSession, *(partial(LogisticModel.fit, rows, list(FEATURES), "target") for rows in others)
+    )
 
 
 def member_probabilities(features: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:

@@ -61,14 +61,16 @@ class ScoreCensus:
     def leading(self, count: int) -> DataFrame:
         """Return rows ``(*by, src, dst, score, *facts, pairs)`` that name at least the ``count`` best pairs of all.
 
-        Pairs are ordered by rounded score and then by ids. The pairs that stay unnamed are counted in further rows
-        without ids or score, so ``pairs`` still adds up to the number of scored pairs.
+        Pairs are ordered by rounded score and then by ids, and the promise also holds if any pairs with facts are left
+        out. The pairs that stay unnamed are counted in further rows without ids or score, so ``pairs`` still adds up
+        to the number of scored pairs.
         """
         columns = [*self._keys, "score", *self._flags, "pairs"]
         if self._at_giants is None:
             return self._listed.select(*columns)
         by = self._graph.by
-        named = materialize(self._leading_class_members(count).join(self._listed, self._keys, "left_anti"))
+        with_facts = self._listed.where(f"at_giants IS NOT NULL AND ({' OR '.join(['false', *self._flags])})").count()
+        named = materialize(self._leading_class_members(count + with_facts).join(self._listed, self._keys, "left_anti"))
         tally = stack(self._class_pairs, self._corrections, named.selectExpr(*by, "-1L AS pairs"))
         unnamed = aggregate(tally, by, pairs="coalesce(sum(pairs), 0)")
         return self._with_unlisted(named.selectExpr("*", "1L AS pairs"), unnamed).select(*columns)

@@ -30,10 +30,10 @@ def held_out_pairs(links: DataFrame) -> DataFrame:
     return unordered_pairs(links).distinct()
 
 
-def pair_facts(known: DataFrame, held_out: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return ``(*by, src, dst, known, held_out)`` for the pairs in either table; ``held_out`` may be raw rows."""
-    rows = stack(known.selectExpr("*", "true AS met"), unordered_pairs(held_out, *by, "true AS later"))
-    return aggregate(rows, [*by, *PAIR], known="count(met) > 0", held_out="count(later) > 0")
+def pair_facts(known: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Return ``(src, dst, known, held_out)`` for the pairs in either table; ``held_out`` may be raw rows."""
+    rows = stack(known.selectExpr("*", "true AS met"), unordered_pairs(held_out, "true AS later"))
+    return aggregate(rows, PAIR, known="count(met) > 0", held_out="count(later) > 0")
 
 
 def sorted_by_score(census: ScoreCensus, count: int, by: Sequence[str] = ()) -> SortedRows:
@@ -45,12 +45,12 @@ def sorted_by_score(census: ScoreCensus, count: int, by: Sequence[str] = ()) ->
 def link_precision_recall(
     history: ContactHistory, held_out: DataFrame, cutoffs: Sequence[int] = (100, 1000, 10_000, 100_000)
 ) -> DataFrame:
-    """Return ``(scope, k, predicted, hits, precision, recall)`` for the ``k`` best pairs, for each ``k`` in ``cutoffs``.
+    """Return ``(scope, k, predicted, hits, precision, recall)`` for the ``k`` best pairs at each of the ``cutoffs``.
 
     Recall counts all held-out pairs of the scope, also those that no score reaches. One sort serves both scopes.
     """
     facts = store(pair_facts(history.known, held_out), **_FACT_TOTALS)
-    pairs = sorted_by_score(ScoreCensus(history.graph, facts.frame), max(cutoffs) + facts.totals["known"])
+    pairs = sorted_by_score(ScoreCensus(history.graph, facts.frame), max(cutoffs))
     leading = pairs.with_totals_before(f"new_ahead < {max(cutoffs)}", all_ahead="1", new_ahead=IS_NEW)
     cells = [(scope, k) for scope in ("all", "new") for k in cutoffs]
     counts = {}
@@ -89,7 +89,9 @@ def link_auc(history: ContactHistory, held_out: DataFrame) -> DataFrame:
         ),
     )
     groups = ScoreCensus(graph, facts.frame).groups().selectExpr("*", f"{link_level()} AS level")
-    tallies = aggregate(groups, ["known", "level"], positives="sum(if(held_out, pairs, 0))", negatives="sum(if(held_out, 0, pairs))")
+    tallies = aggregate(
+        groups, ["known", "level"], positives="sum(if(held_out, pairs, 0))", negatives="sum(if(held_out, 0, pairs))"
+    )
     scoped = tallies.selectExpr("*", "explode(if(known, array('all'), array('all', 'new'))) AS scope")
     arriving = {"level": "level", "positives": "positives", "negatives": "negatives"}
     leaving = {"level": "0D", "positives": "-positives", "negatives": "-negatives"}
@@ -129,7 +131,8 @@ def closure_rates(counts: DataFrame) -> DataFrame:
     seen = aggregate(counts.where("src <> dst"), PAIR, known="max(snapshot) > 0", closed="min(snapshot) = 0")
     facts = store(seen, known="count_if(known)")
     old_graph = Graph.over_links(facts.frame.where("known").selectExpr(*PAIR, "1D AS weight"), facts.totals["known"])
-    strangers = ScoreCensus(old_graph, facts.frame).groups().where("NOT known").selectExpr("*", "bigint(score) AS common")
+    groups = ScoreCensus(old_graph, facts.frame).groups()
+    strangers = groups.where("NOT known").selectExpr("*", "bigint(score) AS common")
     totals = aggregate(strangers, ["common"], open_pairs="sum(pairs)", closed_pairs="sum(if(closed, pairs, 0))")
     return totals.where("open_pairs > 0").selectExpr("*", "closed_pairs / open_pairs AS rate")
 
@@ -145,5 +148,6 @@ def approx_score_quantiles(graph: Graph, permilles: Sequence[int] = (100, 250, 5
     ascending = SortedRows(buckets, [], ["bucket"], pairs="coalesce(sum(size), 0)")
     pairs = ascending.totals["pairs"]
     marks = each_of({"permille": str(p), "place": f"{max(1, -(-pairs * p // 1000))}L"} for p in permilles)
-    holding = ascending.with_totals_before(below="size").selectExpr("*", marks).where("below < place AND place <= below + size")
+    placed = ascending.with_totals_before(below="size").selectExpr("*", marks)
+    holding = placed.where("below < place AND place <= below + size")
     return holding.selectExpr("permille", f"{pairs}L AS pairs", "score")

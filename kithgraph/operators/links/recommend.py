@@ -72,7 +72,9 @@ class _HubSearch:
         """Rank the ``pending`` vertices, or all; return their lists and those of them that remain in doubt."""
         heads = materialize(top_per_group(self._at_hubs.arcs, ["id"], ["-weight", "nbr"], depth + 1))
         followers = self._only(self._to_hubs.arcs, pending, "nbr")
-        lists = store(_ranked(self._candidates(followers, heads.where(f"rank <= {depth}"), pending, depth), self._limit))
+        lists = store(
+            _ranked(self._candidates(followers, heads.where(f"rank <= {depth}"), pending, depth), self._limit)
+        )
         doubts = self._doubts(lists.frame, followers, heads.where(f"rank > {depth}"))
         return lists, store(doubts, listed="coalesce(sum(listed), 0)", good="coalesce(sum(good), 0)")
 

@@ -99,7 +99,9 @@ def three_hop_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
         "if(src_neighbors <= dst_neighbors, dst, src) AS goal",
     )
     stepped = graph.at_vertices(starts, adjacency.arcs).where("nbr <> goal")
-    rests = stepped.selectExpr("pair", "least(nbr, goal) AS src", "greatest(nbr, goal) AS dst", "weight AS step", "direct")
+    rests = stepped.selectExpr(
+        "pair", "least(nbr, goal) AS src", "greatest(nbr, goal) AS dst", "weight AS step", "direct"
+    )
     questions = materialize(stack(rests, pairs.selectExpr("struct(src, dst) AS pair", *PAIR)))
 
     met = adjacency.common_neighbors(questions.select(*PAIR).distinct(), "weight")
@@ -133,4 +135,6 @@ def community_link_forecast(graph: Graph, known: DataFrame, assignments: DataFra
         community_b="min(greatest(src_community_id, dst_community_id))",
     )
     new = scores.join(known, list(PAIR), "left_anti")
-    return aggregate(new, ["community_a", "community_b"], pairs="count(1)", total_score="sum(score)", best_score="max(score)")
+    return aggregate(
+        new, ["community_a", "community_b"], pairs="count(1)", total_score="sum(score)", best_score="max(score)"
+    )

@@ -24,7 +24,11 @@ def scale_scores(scores: DataFrame, top_score: float, max_size: float = LARGEST_
 
 
 def node_table(
-    rows: DataFrame, category: str = "0", size: str = double(PLAIN_SYMBOL), named_by: str = "id", keep: Sequence[str] = ()
+    rows: DataFrame,
+    category: str = "0",
+    size: str = double(PLAIN_SYMBOL),
+    named_by: str = "id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Shape rows that have an ``id`` as nodes. ``category`` and ``size`` are SQL; ``keep`` columns come first."""
     return rows.selectExpr(

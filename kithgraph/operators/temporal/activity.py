@@ -12,7 +12,9 @@ from kithgraph.settings import require_count
 def snapshot_calendar(counts: DataFrame, timeline: Timeline) -> DataFrame:
     """Return ``(snapshot, width, from_ts, until_ts, contacts, pairs, vertices)`` for each snapshot with contacts."""
     ends = each_of([{"id": "src", "contacts": "contacts"}, {"id": "dst", "contacts": "bigint(NULL)"}])
-    active = aggregate(counts.selectExpr("snapshot", ends), ["snapshot", "id"], contacts="sum(contacts)", pairs="count(contacts)")
+    active = aggregate(
+        counts.selectExpr("snapshot", ends), ["snapshot", "id"], contacts="sum(contacts)", pairs="count(contacts)"
+    )
     totals = aggregate(active, ["snapshot"], contacts="sum(contacts)", pairs="sum(pairs)", vertices="count(1)")
     until = timeline.last_second("snapshot")
     bounds = f"{timeline.width}L AS width", f"{until} - {timeline.width - 1} AS from_ts", f"{until} AS until_ts"

@@ -1,6 +1,5 @@
 """The community job: from edge and label files and some seeds to four node and link tables."""
 
-import logging
 import re
 from collections.abc import Iterable
 
@@ -11,15 +10,13 @@ from kithgraph.operators.community.search import Search, search_communities
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.result_tables import community_node_table, label_node_table, link_table
 from kithgraph.plans.results import JobResult
-from kithgraph.runtime.scratch import new_workspace
+from kithgraph.runtime.scratch import new_workspace, scratch_scope
 from kithgraph.runtime.threads import run_together
-from kithgraph.settings import SearchSettings
-from kithgraph.sources.feeds import read_edges, read_node_labels
+from kithgraph.settings import SearchSettings, require_number
+from kithgraph.sources.feeds import DEFAULT_MAX_REJECTED, read_edges, read_node_labels
 from kithgraph.sources.sinks import Sink, sink_for, write_tables
 from kithgraph.sources.text import read_lines
 
-logger = logging.getLogger(__name__)
-
 
 def detect_local_communities(
     spark: SparkSession,
@@ -32,6 +29,7 @@ def detect_local_communities(
     max_steps: int = SearchSettings.max_steps,
     quarantine: Sink | str | None = None,
     strict: bool = False,
+    max_rejected: float = DEFAULT_MAX_REJECTED,
 ) -> JobResult:
     """Find the accounts in the seeds' communities and replace the four tables of :func:`community_tables`.
 
@@ -44,27 +42,26 @@ def detect_local_communities(
         max_steps: How many uphill moves each seed makes.
         quarantine: Where rejected lines go; by default a new folder under the checkpoint folder.
         strict: Fail on a rejected line instead of going on without it.
+        max_rejected: Fail, before any table is replaced, if a feed has a larger share of rejected lines.
     """
     settings = SearchSettings(threshold=threshold, max_steps=max_steps)
     seeds = seed_table(spark, seeds)
-    quarantine = sink_for(quarantine or new_workspace(spark, "quarantine"))
-    edges, labels = run_together(
-        spark,
-        lambda: read_edges(read_lines(spark, edge_path, "edges"), quarantine, strict),
-        lambda: read_node_labels(read_lines(spark, label_path, "labels"), quarantine, strict),
-    )
-    search = search_communities(Graph.from_edges(edges.rows), seeds, settings)
+    require_number("max_rejected", max_rejected)
+    sink, quarantine = sink_for(destination), sink_for(quarantine or new_workspace(spark, "quarantine"))
+    with scratch_scope(spark):
+        edges, labels = run_together(
+            spark,
+            lambda: read_edges(read_lines(spark, edge_path, "edges"), quarantine, strict).within(max_rejected),
+            lambda: read_node_labels(read_lines(spark, label_path, "labels"), quarantine, strict).within(max_rejected),
+        )
+        search = search_communities(Graph.from_edges(edges.rows), seeds, settings)
+        tables = write_tables(sink, community_tables(search, edges.rows, labels.rows))
     trace = search.growth.trace()
-    tables, steps = run_together(
-        spark, lambda: write_tables(sink_for(destination), community_tables(search, edges.rows, labels.rows)), trace.collect
-    )
-    for step in sorted(steps):
-        logger.info("step %d: %d vertices, fitness %s", step.step, step.vertices, step.fitness)
     return JobResult(tables, {"edges": edges.rejected, "labels": labels.rejected}, quarantine, trace)
 
 
 def community_tables(search: Search, edges: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
-    """Return a drawing of the detected members and, under ``_test`` names, one of the known groups on the same links."""
+    """Return a drawing of the detected members and, under ``_test`` names, one of the known groups."""
     links = link_table(edges)
     return {
         "lcd_node": community_node_table(search.scores, search.top_score, search.growth.members()),

@@ -79,8 +79,12 @@ class TriangleStore:
         shifts = materialize(triangle_shifts(self.edge_store.edges(before=version), changed))
         moved = shifts.join(self._counts.read(before=version, matching=shifts.select("id")), "id", "left")
         previous = "coalesce(triangles, 0)"
-        self._counts.upsert(version, moved.selectExpr("id", f"{previous} + shift AS triangles", f"{previous} AS previous"))
-        return self._counts.written_in(version).selectExpr("id", "previous AS old_triangles", "triangles AS new_triangles")
+        self._counts.upsert(
+            version, moved.selectExpr("id", f"{previous} + shift AS triangles", f"{previous} AS previous")
+        )
+        return self._counts.written_in(version).selectExpr(
+            "id", "previous AS old_triangles", "triangles AS new_triangles"
+        )
 
     def counts(self) -> DataFrame:
         """Return the current ``(id, triangles)``. A vertex without a row has no triangle."""

@@ -38,7 +38,9 @@ def link_parameter_sweep(
     log = _store_with_bounds(contacts)
     timelines = {w: Timeline.over(log.totals["earliest"], log.totals["latest"], w) for w in window_counts}
 
-    assigned = log.frame.selectExpr(*PAIR, each_of({"windows": str(w), "snapshot": t.snapshot_of()} for w, t in timelines.items()))
+    assigned = log.frame.selectExpr(
+        *PAIR, each_of({"windows": str(w), "snapshot": t.snapshot_of()} for w, t in timelines.items())
+    )
     deltas = snapshot_deltas(snapshot_counts(assigned, ["windows"]), ["windows"])
     per_decay = deltas.selectExpr("*", each_of({"decay_pct": str(percent)} for percent in set(decay_percents)))
     links = growing_links(decayed_weights(per_decay, F.expr("decay_pct / 100"), run))
@@ -50,8 +52,10 @@ def link_parameter_sweep(
     )
 
     per_run = facts.frame.selectExpr("*", each_of({name: str(value) for name, value in cell.items()} for cell in grid))
-    pairs = sorted_by_score(ScoreCensus(graph, per_run), max(facts.rows, 1), run)
-    taken = pairs.with_totals_before(f"ahead < {facts.totals['new']}", ahead=IS_NEW).where("NOT known AND src IS NOT NULL")
+    pairs = sorted_by_score(ScoreCensus(graph, per_run), facts.totals["new"], run)
+    taken = pairs.with_totals_before(f"ahead < {facts.totals['new']}", ahead=IS_NEW).where(
+        "NOT known AND src IS NOT NULL"
+    )
     rows = stack(
         literal_rows(graph.spark, grid),
         graph.pairs.select(*run, "weight"),
@@ -91,10 +95,14 @@ def link_backtest(
         return f"if(period >= {cutoff}, {own.snapshot_of()}, NULL)"
 
     run = ["cutoff"]
-    assigned = dated.selectExpr(*PAIR, each_of({"cutoff": str(c), "snapshot": snapshot_in_history(c)} for c in histories))
+    assigned = dated.selectExpr(
+        *PAIR, each_of({"cutoff": str(c), "snapshot": snapshot_in_history(c)} for c in histories)
+    )
     deltas = snapshot_deltas(snapshot_counts(assigned.where("snapshot IS NOT NULL"), run), run)
     first_met = aggregate(dated.where("src <> dst"), PAIR, period="max(period)")
-    standing = each_of({"cutoff": str(c), "known": f"period >= {c}", "held_out": f"period = {c - 1}"} for c in histories)
+    standing = each_of(
+        {"cutoff": str(c), "known": f"period >= {c}", "held_out": f"period = {c - 1}"} for c in histories
+    )
     graph, facts = run_together(
         contacts.sparkSession,
         lambda: Graph.from_links(growing_links(decayed_weights(deltas, settings.decay, run)), run),
@@ -106,7 +114,7 @@ def link_backtest(
 
     cases = " ".join(f"WHEN {c} THEN {count}L" for c, count in zip(histories, facts.totals["new_links"]))
     new_links = f"CASE cutoff {cases} END"
-    pairs = sorted_by_score(ScoreCensus(graph, facts.frame), max(facts.rows, 1), run)
+    pairs = sorted_by_score(ScoreCensus(graph, facts.frame), max(facts.totals["new_links"]), run)
     rows = stack(
         literal_rows(graph.spark, ({"cutoff": c, "size": size} for c, (size, _) in histories.items())),
         pairs.rows.where("NOT known").select(*run, "pairs"),

@@ -8,10 +8,10 @@ from kithgraph.operators.links.two_hop import link_scores
 from kithgraph.operators.result_tables import link_node_table, link_table
 from kithgraph.operators.temporal.snapshots import temporal_graph
 from kithgraph.plans.results import JobResult
-from kithgraph.runtime.scratch import materialize, new_workspace
+from kithgraph.runtime.scratch import materialize, new_workspace, scratch_scope
 from kithgraph.runtime.threads import run_together
-from kithgraph.settings import PredictionSettings
-from kithgraph.sources.feeds import read_temporal_edges, read_test_links
+from kithgraph.settings import PredictionSettings, require_number
+from kithgraph.sources.feeds import DEFAULT_MAX_REJECTED, read_temporal_edges, read_test_links
 from kithgraph.sources.sinks import Sink, sink_for, write_tables
 from kithgraph.sources.text import read_lines
 
@@ -27,6 +27,7 @@ def predict_links(
     time_format: str = DEFAULT_TIME_FORMAT,
     quarantine: Sink | str | None = None,
     strict: bool = False,
+    max_rejected: float = DEFAULT_MAX_REJECTED,
 ) -> JobResult:
     """Score likely links from a contact log and replace the four tables of :func:`prediction_tables`.
 
@@ -39,15 +40,20 @@ def predict_links(
         time_format: The Spark datetime pattern of the times.
         quarantine: Where rejected lines go; by default a new folder under the checkpoint folder.
         strict: Fail on a rejected line instead of going on without it.
+        max_rejected: Fail, before any table is replaced, if a feed has a larger share of rejected lines.
     """
     settings = PredictionSettings(decay=decay, windows=windows)
-    quarantine = sink_for(quarantine or new_workspace(spark, "quarantine"))
-    contacts, held_out = run_together(
-        spark,
-        lambda: read_temporal_edges(read_lines(spark, contact_path, "contacts"), quarantine, strict, time_format),
-        lambda: read_test_links(read_lines(spark, held_out_path, "heldout"), quarantine, strict),
-    )
-    tables = write_tables(sink_for(destination), prediction_tables(contacts.rows, held_out.rows, settings))
+    require_number("max_rejected", max_rejected)
+    sink, quarantine = sink_for(destination), sink_for(quarantine or new_workspace(spark, "quarantine"))
+    contact_lines = read_lines(spark, contact_path, "contacts")
+    held_out_lines = read_lines(spark, held_out_path, "heldout")
+    with scratch_scope(spark):
+        contacts, held_out = run_together(
+            spark,
+            lambda: read_temporal_edges(contact_lines, quarantine, strict, time_format).within(max_rejected),
+            lambda: read_test_links(held_out_lines, quarantine, strict).within(max_rejected),
+        )
+        tables = write_tables(sink, prediction_tables(contacts.rows, held_out.rows, settings))
     return JobResult(tables, {"contacts": contacts.rejected, "heldout": held_out.rejected}, quarantine)
 
 

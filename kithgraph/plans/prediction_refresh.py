@@ -30,19 +30,22 @@ class PredictionStore:
     def __init__(self, spark: SparkSession, folder: str, settings: PredictionSettings = PredictionSettings()):
         self._settings = settings
         self._contacts = BatchLog(spark, f"{folder}/contacts", f"{SCHEMAS['contacts']}, ts bigint")
-        self._scores = KeyedTable(spark, f"{folder}/scores", "src bigint, dst bigint, score double", PAIR, compact_every=4)
+        self._scores = KeyedTable(
+            spark, f"{folder}/scores", "src bigint, dst bigint, score double", PAIR, compact_every=4
+        )
 
-    def take_in(self, deliveries: DataFrame) -> DataFrame:
+    def take_in(self, deliveries: DataFrame, may_be_too_short: bool = False) -> DataFrame:
         """Add the days of raw contacts that are not stored yet, and merge the new scores into the stored ones.
 
         Returns ``(src, dst, old_score, new_score, change)``, with the change ``insert``, ``update`` or ``delete``. A
-        day that is stored already is skipped, so a repeated call changes nothing and returns no rows.
+        day that is stored already is skipped, so a repeated call changes nothing and returns no rows. A log too
+        short for its windows raises ZeroWidthError, or has no scores if ``may_be_too_short``.
         """
         self._add_new_days(deliveries)
         version = max(self._contacts.numbers(), default=None)
         if version is None or version in self._scores.versions():
             return _compare(self.scores().limit(0), self.scores().limit(0))
-        changes = materialize(_compare(self._scores.read(before=version), self._fresh_scores()))
+        changes = materialize(_compare(self._scores.read(before=version), self._fresh_scores(may_be_too_short)))
         self._scores.upsert(version, changes.withColumnRenamed("new_score", "score"), deleted="change = 'delete'")
         return changes
 
@@ -60,13 +63,17 @@ class PredictionStore:
             days = self._contacts.read().selectExpr("collect_set(delivered_on)").first()[0]
             deliveries = deliveries.where(~F.col("delivered_on").isin(days))
         if not deliveries.isEmpty():
-            checked = checked_contacts(deliveries).withColumn("contact_time", F.expr("if(ts IS NULL, contact_time, NULL)"))
+            checked = checked_contacts(deliveries).withColumn(
+                "contact_time", F.expr("if(ts IS NULL, contact_time, NULL)")
+            )
             self._contacts.write(len(batches), checked)
 
-    def _fresh_scores(self) -> DataFrame:
+    def _fresh_scores(self, may_be_too_short: bool) -> DataFrame:
         try:
             return score_contacts(self._contacts.read().where("ts IS NOT NULL"), self._settings)
         except ZeroWidthError as reason:
+            if not may_be_too_short:
+                raise
             logger.warning("no scores yet: %s", reason)
             return self.scores().limit(0)
 

@@ -23,7 +23,8 @@ def publish_result_tables(tables: Mapping[str, DataFrame], destination: Sink | s
     written = write_tables(sink_for(destination), tables)
     mentions = [
         rows.selectExpr(
-            f"{literal(name)} AS table_name", *([_LINK_ENDS] if "source" in rows.columns else ["name", "symbolSize AS amount"])
+            f"{literal(name)} AS table_name",
+            *([_LINK_ENDS] if "source" in rows.columns else ["name", "symbolSize AS amount"]),
         )
         for name, rows in written.items()
     ]

@@ -15,7 +15,7 @@ class JobResult:
     Attributes:
         tables: The written tables by name, as read back from the destination.
         rejected: The number of rejected lines by feed.
-        quarantine: Where those lines are, in one table per feed.
+        quarantine: Where those lines are, in the tables ``rejected_<feed>``.
         trace: For a community search, its size and fitness at every step.
     """
 

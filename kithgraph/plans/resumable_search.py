@@ -82,7 +82,9 @@ class _SavedSearch:
         progress = self._progress.read([number])
         both = stack(tables["states"], progress)
         largest, moving = both.selectExpr(f"max({ROWS_AT_VERTEX})", "count_if(moving)").first()
-        return Step(number, progress=progress, hubs=crowded_vertices(tables["states"], largest), moving=moving, **tables)
+        return Step(
+            number, progress=progress, hubs=crowded_vertices(tables["states"], largest), moving=moving, **tables
+        )
 
 
 def _fingerprint(graph: Graph, seeds: DataFrame, settings: SearchSettings) -> str:

@@ -22,7 +22,10 @@ logger = logging.getLogger(__name__)
 
 
 def learn_link_probability(
-    contacts: DataFrame, held_out: DataFrame, destination: Sink | str, settings: PredictionSettings = PredictionSettings()
+    contacts: DataFrame,
+    held_out: DataFrame,
+    destination: Sink | str,
+    settings: PredictionSettings = PredictionSettings(),
 ) -> DataFrame:
     """Return ``(src, dst, score, held_out, probability)`` for every scored pair without a contact.
 
@@ -37,7 +40,7 @@ def learn_link_probability(
         lambda: train_link_model(log.frame, timeline.latest, settings),
         lambda: materialize(candidate_features(ContactHistory.from_contacts(log.frame, settings, timeline))),
     )
-    model.save(spark, sink, "link_model")
+    sink.write("link_model", model.to_table(spark))
     later = held_out_pairs(held_out).selectExpr("*", "true AS met")
     marked = link_probabilities(candidates, model).join(later, list(PAIR), "left")
     scored = materialize(marked.selectExpr(*PAIR, "score", "met IS NOT NULL AS held_out", "probability"))
@@ -58,9 +61,13 @@ def learn_member_probability(search: Search, seeds: DataFrame, labels: DataFrame
     examples = materialize(features.join(targets, "id", "left"))
     models = train_member_models(examples)
     for fold, model in enumerate(models):
-        model.save(spark, sink, f"member_model_{fold}")
+        sink.write(f"member_model_{fold}", model.to_table(spark))
     scored = member_probabilities(examples, models)
-    _report(sink, "member_model_auc", compare_predictors(scored, "target", {"model": "probability", "membership": "is_member"}))
+    _report(
+        sink,
+        "member_model_auc",
+        compare_predictors(scored, "target", {"model": "probability", "membership": "is_member"}),
+    )
     return scored.select("id", "target", "probability")
 
 

@@ -51,7 +51,9 @@ def walk_seeds(spark: SparkSession, folder: str, max_steps: int = 5) -> DataFram
 def find_centers(spark: SparkSession, folder: str, max_steps: int = 1) -> DataFrame:
     """Find the centres that the seeds reach by walking uphill."""
     graph = load_graph(spark, folder)
-    return ascent.find_centers(materialize(_pointers(graph)), seed_vertices(graph, load_seeds(spark, folder)), max_steps)
+    return ascent.find_centers(
+        materialize(_pointers(graph)), seed_vertices(graph, load_seeds(spark, folder)), max_steps
+    )
 
 
 def initial_communities(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +90,9 @@ def merge_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_once(spark: SparkSession, folder: str) -> DataFrame:
     """Run one step of attraction and merging."""
-    return offers.expand_once(_first_contraction(spark, folder)).select("id", "community_id", "in_community", "inside_edges")
+    return offers.expand_once(_first_contraction(spark, folder)).select(
+        "id", "community_id", "in_community", "inside_edges"
+    )
 
 
 def grow_communities(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,4 +188,6 @@ def _first_states(graph: Graph, folder: str) -> DataFrame:
 
 def _first_contraction(spark: SparkSession, folder: str) -> contraction.ContractedGraph:
     graph = load_graph(spark, folder)
-    return contraction.contract_graph(contraction.original_links(graph), materialize(_first_states(graph, folder)), graph.hubs)
+    return contraction.contract_graph(
+        contraction.original_links(graph), materialize(_first_states(graph, folder)), graph.hubs
+    )

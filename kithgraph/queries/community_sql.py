@@ -39,7 +39,8 @@ rated AS (
     FROM edge e LEFT JOIN sized s ON s.run = e.run AND s.id = src LEFT JOIN sized d ON d.run = e.run AND d.id = dst
 ),
 offer(run, id, label, offer_rank) AS (
-    SELECT run, free_end, grown_end, offer_rank FROM rated JOIN runs USING (run) WHERE grown_ends = 1 AND share > threshold
+    SELECT run, free_end, grown_end, offer_rank
+    FROM rated JOIN runs USING (run) WHERE grown_ends = 1 AND share > threshold
     UNION ALL SELECT run, unnest([src, dst]), least(src, dst), 0.5 FROM rated WHERE grown_ends = 2 AND ratio > 0.5
 ),
 taken AS (SELECT run, id, first(label ORDER BY offer_rank DESC, label) AS best FROM offer GROUP BY ALL),
@@ -80,7 +81,8 @@ vertex_scores AS (
     GROUP BY a.g, a.id, own.centrality
 ),
 uphill AS (
-    SELECT e.g, round(d.score, 9) > round(s.score, 9) AS rises, if(rises, src, dst) AS id, if(rises, dst, src) AS offered,
+    SELECT e.g, round(d.score, 9) > round(s.score, 9) AS rises, if(rises, src, dst) AS id,
+           if(rises, dst, src) AS offered,
            round(greatest(s.score, d.score), 9) AS height
     FROM graph e JOIN vertex_scores s ON s.g = e.g AND s.id = src JOIN vertex_scores d ON d.g = e.g AND d.id = dst
 ),
@@ -90,7 +92,8 @@ pointers AS (
 ),
 walks(run, g, step, steps_left, id) AS (
     SELECT DISTINCT run, g, 0, max_steps, id FROM asked JOIN runs USING (run) JOIN pointers USING (g, id)
-    UNION ALL SELECT run, g, step + 1, steps_left - 1, next_id FROM walks JOIN pointers USING (g, id) WHERE steps_left > 0
+    UNION ALL SELECT run, g, step + 1, steps_left - 1, next_id
+    FROM walks JOIN pointers USING (g, id) WHERE steps_left > 0
 ),
 centers AS (SELECT run, g, id, count(*) AS walkers FROM walks WHERE steps_left = 0 GROUP BY ALL),
 first_offers AS (
@@ -134,7 +137,8 @@ assignments AS (
 _STATIC_GRAPH = f"{GRAPH_TABLES}, graph AS (SELECT 0 AS g, src, dst FROM edges)"
 _ALL_SEEDS = "asked AS (SELECT run, id FROM runs, start_vertices)"
 _ONE_RUN = "runs AS (SELECT 0 AS run, 0 AS g, 0.8::DOUBLE AS threshold, {steps} AS max_steps)"
-_TARGETS = "targets AS (SELECT id, label IN (SELECT label FROM known_labels JOIN seeds USING (id)) AS target FROM known_labels)"
+_TARGETS = """
+targets AS (SELECT id, label IN (SELECT label FROM known_labels JOIN seeds USING (id)) AS target FROM known_labels)"""
 
 ONE_SEARCH_TABLES = f"{_STATIC_GRAPH}, {_ONE_RUN.format(steps=1)}, {_ALL_SEEDS}, {SEARCH_TABLES}"
 
@@ -242,7 +246,9 @@ carried AS (
     FROM (SELECT DISTINCT id, label FROM vertex_labels JOIN degrees USING (id) WHERE label IS NOT NULL)
 ),
 sizes AS (SELECT community_id, count(*) AS size FROM assignments GROUP BY ALL),
-shares AS (SELECT community_id, label, group_size, count(*) AS overlap FROM assignments JOIN carried USING (id) GROUP BY ALL)
+shares AS (
+    SELECT community_id, label, group_size, count(*) AS overlap FROM assignments JOIN carried USING (id) GROUP BY ALL
+)
 SELECT community_id, size, label, coalesce(s.group_size, 0) AS group_size, coalesce(s.overlap, 0) AS overlap,
        coalesce(2 * s.overlap / (size + s.group_size), 0) AS f1
 FROM sizes LEFT JOIN shares s USING (community_id)
@@ -277,7 +283,8 @@ SELECT id, is_center, score FROM members JOIN vertex_scores USING (id)"""
 MEMBERSHIP_BY_SNAPSHOT = f"""
 WITH RECURSIVE {CONTACT_TABLES},
 graph AS (SELECT snapshot AS g, src, dst FROM counts),
-runs AS (SELECT DISTINCT g AS run, g, 0.8::DOUBLE AS threshold, 1 AS max_steps FROM graph), {_ALL_SEEDS}, {SEARCH_TABLES}
+runs AS (SELECT DISTINCT g AS run, g, 0.8::DOUBLE AS threshold, 1 AS max_steps FROM graph),
+{_ALL_SEEDS}, {SEARCH_TABLES}
 SELECT coalesce(now.run, older.run - 1) AS snapshot, coalesce(now.id, older.id) AS id,
        CASE WHEN older.id IS NULL THEN 'joined' WHEN now.id IS NULL THEN 'left' ELSE 'stayed' END AS status
 FROM members now FULL JOIN members older ON older.run = now.run + 1 AND older.id = now.id

@@ -8,7 +8,8 @@ _IDS = "[CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN try_cast(x AS BIGINT
 
 LINE_TABLES = f"""
 split AS (
-    SELECT *, {_FIELDS.format(line="if(feed = 'starts', rtrim(line, ','), line)")} AS fields FROM csv_lines WHERE line <> ''
+    SELECT *, {_FIELDS.format(line="if(feed = 'starts', rtrim(line, ','), line)")} AS fields
+    FROM csv_lines WHERE line <> ''
 ),
 typed AS (SELECT *, {_IDS.format(fields="fields")} AS ids, {EPOCH_SECONDS.format(text="fields[3]")} AS ts FROM split),
 judged AS (

@@ -81,7 +81,10 @@ def label_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the labelled vertices and the edges within one known group, and return those edges."""
     labels = smallest_labels(load_table(spark, folder, "vertex_labels"))
     kept = subgraph(load_graph(spark, folder), labels, "label IS NOT NULL", "src_label = dst_label")
-    tables = {"vertices": kept.vertices.select("id", "label"), "edges": kept.edges.selectExpr("src", "dst", "src_label AS label")}
+    tables = {
+        "vertices": kept.vertices.select("id", "label"),
+        "edges": kept.edges.selectExpr("src", "dst", "src_label AS label"),
+    }
     return write_tables(FolderSink(new_workspace(spark, "subgraph")), tables)["edges"]
 
 

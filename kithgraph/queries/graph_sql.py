@@ -50,7 +50,8 @@ WITH {GRAPH_TABLES},
 paged AS (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY nbr) - 1) // 1000 AS page FROM neighbors)
 SELECT id, page, list(nbr ORDER BY nbr) AS neighbors FROM paged GROUP BY id, page"""
 
-LINK_TABLE = f"WITH {GRAPH_TABLES} SELECT 'node' || src AS source, 'node' || dst AS target, 1::DOUBLE AS weight FROM edges"
+LINK_TABLE = f"""
+WITH {GRAPH_TABLES} SELECT 'node' || src AS source, 'node' || dst AS target, 1::DOUBLE AS weight FROM edges"""
 
 SEED_VERTICES = f"WITH {GRAPH_TABLES} SELECT id FROM seeds"
 

@@ -6,7 +6,13 @@ from kithgraph.operators.community.search import Search, search_communities
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.temporal.contacts import valid_contacts
-from kithgraph.operators.temporal.snapshots import Timeline, assign_snapshots, snapshot_counts, temporal_graph, time_span
+from kithgraph.operators.temporal.snapshots import (
+    Timeline,
+    assign_snapshots,
+    snapshot_counts,
+    temporal_graph,
+    time_span,
+)
 from kithgraph.sources.tables import load_table
 
 

@@ -21,7 +21,7 @@ def detect_local_communities(spark: SparkSession, folder: str, destination: Sink
     workspace = new_workspace(spark, "communities")
     paths = _as_feeds(spark, folder, workspace, "graph_edges", "vertex_labels")
     job = community_detection.detect_local_communities(
-        spark, *paths, load_seeds(spark, folder), destination or workspace, quarantine=f"{workspace}/quarantine"
+        spark, *paths, load_seeds(spark, folder), destination or workspace, quarantine=workspace, max_rejected=1.0
     )
     return job.tables["lcd_node"]
 
@@ -30,7 +30,7 @@ def predict_links(spark: SparkSession, folder: str, destination: Sink | str | No
     """Run the link job from comma-separated files to its four tables, and return the scored links."""
     workspace = new_workspace(spark, "links")
     paths = _as_feeds(spark, folder, workspace, "contacts", "heldout_links")
-    job = link_prediction.predict_links(spark, *paths, destination or workspace, quarantine=f"{workspace}/quarantine")
+    job = link_prediction.predict_links(spark, *paths, destination or workspace, quarantine=workspace, max_rejected=1.0)
     return job.tables["tlp_link"]
 
 
@@ -39,7 +39,9 @@ def publish_result_tables(spark: SparkSession, folder: str, destination: Sink |
     table = partial(load_table, spark, folder)
     communities, links = run_together(
         spark,
-        lambda: community_detection.community_tables(run_search(spark, folder), table("graph_edges"), table("vertex_labels")),
+        lambda: community_detection.community_tables(
+            run_search(spark, folder), table("graph_edges"), table("vertex_labels")
+        ),
         lambda: link_prediction.prediction_tables(load_contacts(spark, folder), table("heldout_links")),
     )
     return publishing.publish_result_tables(communities | links, destination or new_workspace(spark, "tables"))
@@ -57,7 +59,7 @@ def refresh_link_predictions(spark: SparkSession, folder: str) -> DataFrame:
     contacts = load_table(spark, folder, "contacts")
     newest = F.lit(contacts.selectExpr("max(delivered_on)").first()[0])
     predictions = PredictionStore(spark, new_workspace(spark, "predictions"))
-    predictions.take_in(contacts.where(F.col("delivered_on") < newest))
+    predictions.take_in(contacts.where(F.col("delivered_on") < newest), may_be_too_short=True)
     return predictions.take_in(contacts.where(F.col("delivered_on") == newest))
 
 

@@ -35,7 +35,8 @@ DETECT_LOCAL_COMMUNITIES = COMMUNITY_NODE_TABLE
 
 RESUME_COMMUNITY_DETECTION = COMMUNITY_MEMBERS
 
-PREDICT_LINKS = f"WITH {SCORE_TABLES} SELECT 'node' || src AS source, 'node' || dst AS target, score AS weight FROM scores"
+PREDICT_LINKS = f"""
+WITH {SCORE_TABLES} SELECT 'node' || src AS source, 'node' || dst AS target, score AS weight FROM scores"""
 
 PUBLISH_RESULT_TABLES = f"""
 WITH figures(names, row_count, vertex_count, total) AS (

@@ -20,7 +20,9 @@ def learned_link_probability(spark: SparkSession, folder: str, destination: Sink
 def learned_member_probability(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
     """Learn the chance that a vertex is in a seed's group; saves the models and their area under the curve."""
     seeds, labels = load_seeds(spark, folder), load_table(spark, folder, "vertex_labels")
-    return learn_member_probability(run_search(spark, folder), seeds, labels, destination or new_workspace(spark, "models"))
+    return learn_member_probability(
+        run_search(spark, folder), seeds, labels, destination or new_workspace(spark, "models")
+    )
 
 
 def learned_snapshot_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,9 @@ def link_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
 def three_hop_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the held-out pairs over paths of two and three links."""
     graph, pairs = run_together(
-        spark, lambda: load_contact_graph(spark, folder), lambda: materialize(evaluation.held_out_pairs(_held_out(spark, folder)))
+        spark,
+        lambda: load_contact_graph(spark, folder),
+        lambda: materialize(evaluation.held_out_pairs(_held_out(spark, folder))),
     )
     return two_hop.three_hop_scores(graph, pairs)
 

@@ -15,7 +15,8 @@ run_counts AS (
 run_links AS (
     SELECT run, src, dst, sum(term) AS weight
     FROM (SELECT a.*, (a.n - coalesce(b.n, 0)) * pow(a.decay, a.s) AS term
-          FROM run_counts a LEFT JOIN run_counts b ON b.run = a.run AND b.src = a.src AND b.dst = a.dst AND b.s = a.s + 1)
+          FROM run_counts a
+          LEFT JOIN run_counts b ON b.run = a.run AND b.src = a.src AND b.dst = a.dst AND b.s = a.s + 1)
     GROUP BY ALL HAVING sum(term) > 1e-12 * sum(abs(term))
 ),
 legs AS (
@@ -29,7 +30,8 @@ paths AS (
 loops AS (SELECT run, src, weight AS loop FROM run_links WHERE src = dst),
 terms AS (
     SELECT run, src, dst, via, 'path' AS kind, weight FROM paths WHERE src < dst
-    UNION ALL SELECT run, src, dst, src, 'loop', 2 * loop * weight FROM run_links JOIN loops USING (run, src) WHERE src < dst
+    UNION ALL SELECT run, src, dst, src, 'loop', 2 * loop * weight
+              FROM run_links JOIN loops USING (run, src) WHERE src < dst
     UNION ALL SELECT run, src, dst, dst, 'direct', weight
               FROM run_links ANTI JOIN loops USING (run, src) ANTI JOIN paths USING (run, src)
 ),
@@ -45,7 +47,8 @@ logs AS (SELECT 0 AS run, 0.8::DOUBLE AS decay, 5 AS windows, src, dst, ts FROM
 new_scores AS (FROM scores ANTI JOIN met USING (src, dst)),
 recommended AS (
     SELECT id, row_number() OVER (PARTITION BY id ORDER BY level DESC, other_id)::INTEGER AS rank, other_id, score
-    FROM (SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS other_id, score, level FROM new_scores) QUALIFY rank <= 10
+    FROM (SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS other_id, score, level FROM new_scores)
+    QUALIFY rank <= 10
 )"""
 
 LINK_SCORES = f"WITH {SCORE_TABLES} SELECT src, dst, score FROM scores"
@@ -73,7 +76,8 @@ WITH {SCORE_TABLES},
 two AS (SELECT src, dst, count(*) AS n, sum(weight) AS total FROM paths GROUP BY ALL),
 three AS (
     SELECT h.src, h.dst, count(*) AS n, sum(a.weight * p.weight) AS total
-    FROM held h JOIN legs a ON a.id = h.src JOIN paths p ON p.src = a.nbr AND p.dst = h.dst AND p.via <> h.src GROUP BY ALL
+    FROM held h JOIN legs a ON a.id = h.src JOIN paths p ON p.src = a.nbr AND p.dst = h.dst AND p.via <> h.src
+    GROUP BY ALL
 )
 SELECT src, dst, coalesce(two.n, 0) AS two_hop_count, coalesce(two.total, 0) AS two_hop_score,
        coalesce(three.n, 0) AS three_hop_count, coalesce(three.total, 0) AS three_hop_score
@@ -83,8 +87,13 @@ TOP_NEW_LINKS = f"WITH {SCORE_TABLES} SELECT id, rank, other_id, score FROM reco
 
 CLOSURE_RATES = f"""
 WITH {CONTACT_TABLES},
-old AS (SELECT DISTINCT unnest([src, dst]) AS id, unnest([dst, src]) AS nbr FROM counts WHERE snapshot >= 1 AND src <> dst),
-open AS (SELECT a.id AS src, b.id AS dst, count(*) AS common FROM old a JOIN old b ON a.nbr = b.nbr AND a.id < b.id GROUP BY ALL)
+old AS (
+    SELECT DISTINCT unnest([src, dst]) AS id, unnest([dst, src]) AS nbr FROM counts WHERE snapshot >= 1 AND src <> dst
+),
+open AS (
+    SELECT a.id AS src, b.id AS dst, count(*) AS common
+    FROM old a JOIN old b ON a.nbr = b.nbr AND a.id < b.id GROUP BY ALL
+)
 SELECT common, count(*) AS open_pairs, count(snapshot) AS closed_pairs, closed_pairs / open_pairs AS rate
 FROM open ANTI JOIN old ON id = src AND nbr = dst LEFT JOIN (FROM counts WHERE snapshot = 0) USING (src, dst)
 GROUP BY common"""
@@ -93,12 +102,15 @@ LINK_PRECISION_RECALL = f"""
 WITH {SCORE_TABLES},
 scopes(scope, wanted) AS (SELECT 'all', count(*) FROM held UNION ALL SELECT 'new', count(*) FROM new_held),
 ranked AS (
-    SELECT scope, row_number() OVER (PARTITION BY scope ORDER BY level DESC, src, dst) AS place, h.src IS NOT NULL AS hit
-    FROM (SELECT 'all' AS scope, * FROM scores UNION ALL SELECT 'new', * FROM new_scores) LEFT JOIN held h USING (src, dst)
+    SELECT scope, row_number() OVER (PARTITION BY scope ORDER BY level DESC, src, dst) AS place,
+           h.src IS NOT NULL AS hit
+    FROM (SELECT 'all' AS scope, * FROM scores UNION ALL SELECT 'new', * FROM new_scores)
+    LEFT JOIN held h USING (src, dst)
 )
 SELECT scope, k, count(*) FILTER (place <= k) AS predicted, count(*) FILTER (place <= k AND hit) AS hits,
        hits / nullif(predicted, 0) AS "precision", hits / nullif(wanted, 0) AS recall
-FROM scopes LEFT JOIN ranked USING (scope), (VALUES (100), (1000), (10000), (100000)) cutoffs(k) GROUP BY scope, k, wanted"""
+FROM scopes LEFT JOIN ranked USING (scope), (VALUES (100), (1000), (10000), (100000)) cutoffs(k)
+GROUP BY scope, k, wanted"""
 
 LINK_AUC = f"""
 WITH {SCORE_TABLES},
@@ -126,7 +138,8 @@ WITH {SCORE_TABLES},
 cutoffs(k) AS (VALUES (1), (3), (10)),
 wanted AS (SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS other_id FROM new_held),
 judged AS (
-    SELECT k, id, count(*) FILTER (rank <= k) / count(*) AS recall, coalesce(1 / min(rank) FILTER (rank <= k), 0) AS reciprocal
+    SELECT k, id, count(*) FILTER (rank <= k) / count(*) AS recall,
+           coalesce(1 / min(rank) FILTER (rank <= k), 0) AS reciprocal
     FROM wanted LEFT JOIN recommended USING (id, other_id), cutoffs GROUP BY k, id
 )
 SELECT k, count(id) AS vertices, avg((recall > 0)::INT) AS hit_rate, avg(recall) AS mean_recall, avg(reciprocal) AS mrr
@@ -155,7 +168,8 @@ LINK_BACKTEST = f"""
 WITH {CONTACT_TABLES},
 cutoffs(cutoff) AS (VALUES (1), (2), (3)),
 logs AS (
-    SELECT cutoff AS run, 0.8::DOUBLE AS decay, 5 AS windows, src, dst, ts FROM assigned JOIN cutoffs ON snapshot >= cutoff
+    SELECT cutoff AS run, 0.8::DOUBLE AS decay, 5 AS windows, src, dst, ts
+    FROM assigned JOIN cutoffs ON snapshot >= cutoff
 ), {SCORING_TABLES},
 formed AS (
     FROM (SELECT snapshot + 1 AS run, src, dst FROM counts WHERE src <> dst) ANTI JOIN logs USING (run, src, dst)
@@ -171,7 +185,8 @@ sizes AS (
     FROM cutoffs
 ),
 figures AS (
-    SELECT *, (SELECT count(*) FROM ranked JOIN formed USING (run, src, dst) WHERE run = cutoff AND place <= new_links) AS hits
+    SELECT *, (SELECT count(*) FROM ranked JOIN formed USING (run, src, dst)
+               WHERE run = cutoff AND place <= new_links) AS hits
     FROM sizes
 )
 SELECT *, hits / nullif(new_links, 0) AS recall FROM figures"""

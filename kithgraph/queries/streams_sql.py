@@ -41,7 +41,8 @@ SELECT id_a, id_b, id_c, times[3] AS closed_ts, times[3] - times[2] AS open_seco
 
 STREAM_DEGREES = f"""
 WITH {CHANGE_TABLES}
-SELECT id, count(*) FILTER (present) AS degree FROM (SELECT unnest([src, dst]) AS id, present FROM outcomes) GROUP BY id"""
+SELECT id, count(*) FILTER (present) AS degree
+FROM (SELECT unnest([src, dst]) AS id, present FROM outcomes) GROUP BY id"""
 
 STREAM_PREDICTION_HITS = f"""
 WITH {SCORE_TABLES},

@@ -10,8 +10,12 @@ checked AS (
            make_timestamp(ts * 1000000)::DATE AS day
     FROM contacts
 ),
-valid AS (SELECT least(src, dst) AS src, greatest(src, dst) AS dst, src AS sender, ts, day FROM checked WHERE ts IS NOT NULL),
-span AS (SELECT min(ts) AS earliest, max(ts) AS latest, (latest - earliest) // 5 AS width FROM valid HAVING count(*) > 0),
+valid AS (
+    SELECT least(src, dst) AS src, greatest(src, dst) AS dst, src AS sender, ts, day FROM checked WHERE ts IS NOT NULL
+),
+span AS (
+    SELECT min(ts) AS earliest, max(ts) AS latest, (latest - earliest) // 5 AS width FROM valid HAVING count(*) > 0
+),
 assigned AS (SELECT src, dst, ts, (latest - ts) // width AS snapshot FROM valid, span),
 counts AS (SELECT src, dst, snapshot, count(*) AS contacts FROM assigned GROUP BY ALL),
 deltas AS (
@@ -19,7 +23,8 @@ deltas AS (
     FROM counts a LEFT JOIN counts b ON b.src = a.src AND b.dst = a.dst AND b.snapshot = a.snapshot + 1
 ),
 weights AS (
-    SELECT src, dst, sum(diff * pow(0.8, snapshot)) AS weight, weight > 1e-12 * sum(abs(diff) * pow(0.8, snapshot)) AS is_link
+    SELECT src, dst, sum(diff * pow(0.8, snapshot)) AS weight,
+           weight > 1e-12 * sum(abs(diff) * pow(0.8, snapshot)) AS is_link
     FROM deltas GROUP BY src, dst
 ),
 links AS (SELECT src, dst, weight FROM weights WHERE is_link)"""
@@ -43,7 +48,8 @@ SNAPSHOT_COUNTS = f"WITH {CONTACT_TABLES} SELECT src, dst, snapshot, contacts FR
 SNAPSHOT_CALENDAR = f"""
 WITH {CONTACT_TABLES},
 active AS (
-    SELECT snapshot, count(DISTINCT id) AS vertices FROM (SELECT snapshot, unnest([src, dst]) AS id FROM counts) GROUP BY ALL
+    SELECT snapshot, count(DISTINCT id) AS vertices
+    FROM (SELECT snapshot, unnest([src, dst]) AS id FROM counts) GROUP BY ALL
 ),
 volume AS (SELECT snapshot, sum(contacts)::BIGINT AS contacts, count(*) AS pairs FROM counts GROUP BY ALL)
 SELECT snapshot, width, latest - (snapshot + 1) * width + 1 AS from_ts, latest - snapshot * width AS until_ts,

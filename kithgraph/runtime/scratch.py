@@ -7,7 +7,9 @@ any executor, and its true size is known to the optimizer, so Spark broadcasts i
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
@@ -20,6 +22,7 @@ from kithgraph.runtime import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PROCESS_FOLDER = f"kithgraph-scratch-{uuid.uuid4().hex}"
+_TABLES_OF_SCOPE: ContextVar[list[str] | None] = ContextVar("tables_of_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,8 +68,7 @@ class Stored:
 
     def release(self) -> None:
         """Give the space back once nothing will read the table again."""
-        file_system, path = files.resolve(self.frame.sparkSession, self.path)
-        file_system.delete(path, True)
+        _release(self.frame.sparkSession, self.name)
 
 
 def store(frame: DataFrame, **totals: str) -> Stored:
@@ -90,8 +92,29 @@ def read_together(tables: list[Stored]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the intermediate tables made inside the block when it ends. Results must be written out before that."""
+    names: list[str] = []
+    token = _TABLES_OF_SCOPE.set(names)
+    try:
+        yield
+    finally:
+        _TABLES_OF_SCOPE.reset(token)
+        for name in names:
+            _release(spark, name)
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    """Delete a table that this process wrote, under a random name, into its own folder."""
+    file_system, path = files.resolve(spark, f"{_scratch_folder(spark)}/{name}")
+    file_system.delete(path, True)
+
+
 def _write_and_read(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
+    if (scope := _TABLES_OF_SCOPE.get()) is not None:
+        scope.append(name)
     path = f"{_scratch_folder(spark)}/{name}"
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

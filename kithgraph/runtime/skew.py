@@ -58,7 +58,9 @@ class HotKeys:
         return cls(materialize(hot), tuple(by))
 
     @classmethod
-    def counted(cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None, capacity: int | None = None) -> "HotKeys":
+    def counted(
+        cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None, capacity: int | None = None
+    ) -> "HotKeys":
         """Find the hot ids by counting. The pass is saved if all ``rows``, ``at_most`` in number, fit one task."""
         capacity = capacity or rows_per_task(rows.sparkSession)
         if at_most is not None and at_most <= capacity:
@@ -127,4 +129,6 @@ def repeat_rows(frame: DataFrame, times: str, at_most: int | None = None, number
         return wanted.selectExpr("*", f"explode(sequence(1L, {times})) AS {number}")
     chunks = wanted.selectExpr("*", f"explode(sequence(1L, {times}, {chunk}L)) AS _first")
     dealt = chunks.repartition(partitions_for(frame.sparkSession, at_most or 0))
-    return dealt.selectExpr(*frame.columns, f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) AS {number}")
+    return dealt.selectExpr(
+        *frame.columns, f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) AS {number}"
+    )

@@ -24,10 +24,15 @@ logger = logging.getLogger(__name__)
 
 QUARANTINE_COLUMNS = ("line_id", "feed", "file_name", "line", "reason")
 
+# Above this share of rejected lines a job stops, so that a wrong file or format cannot replace good results.
+DEFAULT_MAX_REJECTED = 0.5
+
 # For each feed, the reasons to reject a line; the first whose condition holds is given.
 _REJECTIONS = {
     "edges": {"too_few_fields": "field_2 IS NULL", "bad_id": "id_1 IS NULL OR id_2 IS NULL"},
-    "contacts": {"too_few_fields": "field_3 IS NULL", "bad_id": "id_1 IS NULL OR id_2 IS NULL", "bad_time": "ts IS NULL"},
+    "contacts": {
+        "too_few_fields": "field_3 IS NULL", "bad_id": "id_1 IS NULL OR id_2 IS NULL", "bad_time": "ts IS NULL"
+    },
     "labels": {"too_few_fields": "field_2 IS NULL", "bad_id": "id_1 IS NULL", "bad_label": "label IS NULL"},
     "heldout": {"too_few_fields": "field_2 IS NULL", "bad_id": "field_1 = '' OR field_2 = ''"},
     "starts": {"bad_id": "size(array_compact(ids)) < size(ids)"},
@@ -35,14 +40,24 @@ _REJECTIONS = {
 
 
 class RejectedLinesError(ValueError):
-    """A strict reader met lines that do not fit their feed."""
+    """More lines were rejected than the caller accepts."""
 
 
 class Parsed(NamedTuple):
-    """The typed rows of a feed's good lines, each with its ``line_id``, and the number of rejected lines."""
+    """The typed rows of a feed's good lines, each with its ``line_id``; ``rejected`` of ``lines`` were not good."""
 
     rows: DataFrame
+    feed: str
     rejected: int
+    lines: int
+
+    def within(self, max_rejected: float) -> "Parsed":
+        """Return this result, or raise :class:`RejectedLinesError` if a larger share of the lines was rejected."""
+        if self.rejected > max_rejected * self.lines:
+            raise RejectedLinesError(
+                f"{self.rejected} of {self.lines} {self.feed} lines were rejected, more than the {max_rejected:.0%} allowed"
+            )
+        return self
 
 
 def read_edges(lines: DataFrame, quarantine: Sink | None = None, strict: bool = False) -> Parsed:
@@ -70,8 +85,8 @@ def read_test_links(lines: DataFrame, quarantine: Sink | None = None, strict: bo
 
 def read_seed_lists(lines: DataFrame, quarantine: Sink | None = None, strict: bool = False) -> Parsed:
     """Parse lists of ids into one row per distinct ``id`` of a line. One bad field rejects the whole list."""
-    lists, rejected = _read(lines, "starts", ["ids"], quarantine, strict)
-    return Parsed(lists.selectExpr("line_id", "explode(array_distinct(ids)) AS id"), rejected)
+    lists = _read(lines, "starts", ["ids"], quarantine, strict)
+    return lists._replace(rows=lists.rows.selectExpr("line_id", "explode(array_distinct(ids)) AS id"))
 
 
 def rejected_lines(lines: DataFrame, time_format: str = DEFAULT_TIME_FORMAT) -> DataFrame:
@@ -91,21 +106,28 @@ def _read(
     strict: bool,
     time_format: str = DEFAULT_TIME_FORMAT,
 ) -> Parsed:
-    """Parse the text once. Only rejected lines keep it; they replace the table named ``feed`` in ``quarantine``."""
-    judged = _with_values(lines.where(f"feed = '{feed}'"), [feed], time_format).selectExpr("*", f"{_reason(feed)} AS reason")
-    kept = judged.selectExpr("line_id", "feed", "file_name", "if(reason IS NULL, NULL, line) AS line", "reason", *columns)
+    """Parse the text once. Only rejected lines keep it; they replace ``rejected_<feed>`` in ``quarantine``."""
+    judged = _with_values(lines.where(f"feed = '{feed}'"), [feed], time_format).selectExpr(
+        "*", f"{_reason(feed)} AS reason"
+    )
+    kept = judged.selectExpr(
+        "line_id", "feed", "file_name", "if(reason IS NULL, NULL, line) AS line", "reason", *columns
+    )
     parsed = store(kept, rejected="count(reason)")
     rejected = parsed.totals["rejected"]
     bad = parsed.frame.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
     if quarantine is not None:
-        quarantine.write(feed, bad)
+        quarantine.write(f"rejected_{feed}", bad)
     if strict and rejected:
         example = bad.first()
         raise RejectedLinesError(
             f"{rejected} {feed} lines were rejected, such as {example.line!r} in {example.file_name} ({example.reason})"
         )
-    logger.log(logging.WARNING if rejected else logging.INFO, "%s: rejected %d of %d lines", feed, rejected, parsed.rows)
-    return Parsed(parsed.frame.where("reason IS NULL").drop("feed", "file_name", "line", "reason"), rejected)
+    logger.log(
+        logging.WARNING if rejected else logging.INFO, "%s: rejected %d of %d lines", feed, rejected, parsed.rows
+    )
+    good = parsed.frame.where("reason IS NULL").drop("feed", "file_name", "line", "reason")
+    return Parsed(good, feed, rejected, parsed.rows)
 
 
 def _with_values(lines: DataFrame, feeds: Sequence[str], time_format: str) -> DataFrame:

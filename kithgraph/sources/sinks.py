@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,13 @@ class FolderSink:
 
     folder: str
 
+    def __post_init__(self) -> None:
+        if not self.folder:
+            raise ValueError("the destination folder must be named")
+
+    def __str__(self) -> str:
+        return self.folder
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace the table ``name``."""
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
@@ -56,10 +64,11 @@ class JdbcSink:
         return spark.read.jdbc(self.url, name, properties=dict(self.properties))
 
 
-def sink_for(destination: Sink | str, properties: Mapping[str, str] | None = None) -> Sink:
-    """Take a ``jdbc:`` URL as a database and any other string as a folder; a sink is returned as it is."""
-    if not isinstance(destination, str):
+def sink_for(destination: Sink | str | PathLike, properties: Mapping[str, str] | None = None) -> Sink:
+    """Take a ``jdbc:`` URL as a database and any other string or path as a folder; a sink is returned as it is."""
+    if not isinstance(destination, (str, PathLike)):
         return destination
+    destination = str(destination)
     return JdbcSink(destination, properties or {}) if destination.startswith("jdbc:") else FolderSink(destination)
 
 

@@ -75,7 +75,9 @@ class KeyedTable:
 
         Versions must rise. A version that is finished already is left as it is.
         """
-        self._changes.write(version, rows.selectExpr(*self._columns, f"{version}L AS _version", f"{deleted} AS _deleted"))
+        self._changes.write(
+            version, rows.selectExpr(*self._columns, f"{version}L AS _version", f"{deleted} AS _deleted")
+        )
         _, later = self._layers(version + 1)
         if len(later) >= self._compact_every:
             whole = self.read(before=version + 1)
@@ -96,7 +98,9 @@ class KeyedTable:
         else:
             base = self._snapshots.read([snapshot])
         if matching is not None:
-            rows = (base.union(self._changes.read(later)) if later else base).join(matching, matching.columns, "left_semi")
+            rows = (base.union(self._changes.read(later)) if later else base).join(
+                matching, matching.columns, "left_semi"
+            )
             return self._live(self._newest(rows) if later else rows)
         if not later:
             return self._live(base)

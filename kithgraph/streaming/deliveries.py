@@ -10,7 +10,9 @@ def in_arrival_order(rows: DataFrame, position: str, count: int) -> list[DataFra
     require_count("count", count)
     first, last = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
     starts = [first + (last - first + 1) * part // count for part in range(count + 1)]
-    return [rows.where(f"{position} BETWEEN {low} AND {high - 1}") for low, high in zip(starts, starts[1:]) if low < high]
+    return [
+        rows.where(f"{position} BETWEEN {low} AND {high - 1}") for low, high in zip(starts, starts[1:]) if low < high
+    ]
 
 
 def by_hash(rows: DataFrame, count: int) -> list[DataFrame]:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kithgraph.runtime.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables all lie in ``folder``.
@@ -34,7 +36,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Run on any streaming DataFrame with the columns of ``source_schema``; ``trigger`` is Spark's."""
-        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.process)
+        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self._process_and_tidy)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -54,3 +56,7 @@ class StreamJob(ABC):
             delivery.write.mode("append").parquet(inbox)
             self.catch_up(inbox)
         return self.result()
+
+    def _process_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, number)

@@ -28,7 +28,9 @@ class DailyPairCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = KeyedTable(spark, f"{folder}/counts", "day date, src bigint, dst bigint, contacts bigint", self._KEYS)
+        self._counts = KeyedTable(
+            spark, f"{folder}/counts", "day date, src bigint, dst bigint, contacts bigint", self._KEYS
+        )
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Add the batch to the counts that it touches. Files that end before its earliest day are skipped."""
@@ -56,9 +58,14 @@ class WeeklyTemporalGraph(StreamJob):
         super().__init__(spark, folder)
         require_number("decay", decay)
         self._decay = decay
-        self._weekly = KeyedTable(spark, f"{folder}/weekly", "src bigint, dst bigint, week bigint, contacts bigint", [*PAIR, "week"])
+        self._weekly = KeyedTable(
+            spark, f"{folder}/weekly", "src bigint, dst bigint, week bigint, contacts bigint", [*PAIR, "week"]
+        )
         self._weights = KeyedTable(
-            spark, f"{folder}/weights", "src bigint, dst bigint, last_week bigint, weight double, magnitude double", PAIR
+            spark,
+            f"{folder}/weights",
+            "src bigint, dst bigint, last_week bigint, weight double, magnitude double",
+            PAIR,
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -79,7 +86,9 @@ class WeeklyTemporalGraph(StreamJob):
         weights = self._weights.read()
         latest = weights.selectExpr("coalesce(max(last_week), 0)").first()[0]
         aging = f"pow({double(self._decay)}, {latest} - last_week)"
-        return growing_links(weights.selectExpr(*PAIR, f"weight * {aging} AS weight", f"abs(magnitude * {aging}) AS magnitude"))
+        return growing_links(
+            weights.selectExpr(*PAIR, f"weight * {aging} AS weight", f"abs(magnitude * {aging}) AS magnitude")
+        )
 
 
 class LinkRegister(StreamJob):
@@ -98,7 +107,9 @@ class LinkRegister(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Aggregate per pair. If both ends wrote in the first second, the smaller id opened the link."""
         contacts = unordered_pairs(valid_contacts(feed), "ts", "src AS sender")
-        return aggregate(contacts, PAIR, first_ts="min(ts)", last_ts="max(ts)", opened_by="min(struct(ts, sender)).sender")
+        return aggregate(
+            contacts, PAIR, first_ts="min(ts)", last_ts="max(ts)", opened_by="min(struct(ts, sender)).sender"
+        )
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Upsert the pairs that the batch has touched. A repeated batch is still read, to advance the state store."""
@@ -133,7 +144,11 @@ class ContactBursts(StreamJob):
         near = stored.where(f"last_ts >= {added.totals['since'] - self._gap}").selectExpr("*", "true AS stored")
         parts = materialize(number_bursts(stack(added.frame, near), self._gap))
         merged = aggregate(
-            parts, [*PAIR, "burst_start"], last_ts="max(last_ts)", contacts="sum(contacts)", changed="bool_or(stored IS NULL)"
+            parts,
+            [*PAIR, "burst_start"],
+            last_ts="max(last_ts)",
+            contacts="sum(contacts)",
+            changed="bool_or(stored IS NULL)",
         )
         changed = merged.where("changed").withColumnRenamed("burst_start", "first_ts")
         swallowed = parts.where("stored AND first_ts > burst_start")

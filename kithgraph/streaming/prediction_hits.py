@@ -33,7 +33,9 @@ class PredictionHits(StreamJob):
         links = batch.selectExpr(BOTH_DIRECTIONS).withColumnRenamed("nbr", "other_id")
         confirmed = materialize(aggregate(links, _KEYS, sightings="count(1)").join(self._recommendations.read(), _KEYS))
         stored = self._hits.read(before=number, matching=confirmed.select(*_KEYS))
-        self._hits.upsert(number, aggregate(confirmed.unionByName(stored), [*_KEYS, "rank"], sightings="sum(sightings)"))
+        self._hits.upsert(
+            number, aggregate(confirmed.unionByName(stored), [*_KEYS, "rank"], sightings="sum(sightings)")
+        )
 
     def result(self) -> DataFrame:
         """Return ``(id, other_id, rank, sightings)`` for the confirmed recommendations."""

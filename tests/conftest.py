@@ -13,7 +13,7 @@ from tests.folders import write_empty_folder, write_skewed_folder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries a failed task. Its zone has daylight saving, so any dependence on it shows."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
@@ -22,7 +22,7 @@ def spark() -> SparkSession:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("kithgraph tests", "local[*]", settings)
+    return build_session("kithgraph tests", "local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -102,8 +102,12 @@ def write_skewed_folder(folder: Path, seed: int = 1) -> str:
     edges = pairs + [pair[::-1] for pair in rng.sample(pairs, 15)] + broken + [spokes[0]] * 120
     labels = [(vertex, number) for number, group in enumerate(groups) for vertex in group if rng.random() < 0.8]
     labels += [(ids[0], 7), (ids[0], 7), (ids[1], None), (None, 1), (3000, 2)]
-    starts = [(number % 6, rng.choice(ids)) for number in range(12)] + [(6, None), (6, 3000), (7, HUB), (7, HUB), (8, ids[79])]
-    held_out = [tuple(rng.sample(ids, 2)) for _ in range(250)] + rng.sample(pairs, 30) + broken + [(ids[16], ids[70])] * 140
+    starts = [(number % 6, rng.choice(ids)) for number in range(12)] + [
+        (6, None), (6, 3000), (7, HUB), (7, HUB), (8, ids[79])
+    ]
+    held_out = [
+        tuple(rng.sample(ids, 2)) for _ in range(250)
+    ] + rng.sample(pairs, 30) + broken + [(ids[16], ids[70])] * 140
     feeds = ("edges", "contacts", "labels", "heldout", "starts", "Edges")
     lines = [(feed, f"{feed}\t0.csv", line) for feed in feeds for line in (*_ODD_LINES, *[f"{HUB},{ids[0]}"] * 30)]
     return write_folder(

@@ -22,20 +22,32 @@ TWO_TRIANGLES = [(1, 2), (1, 3), (2, 3), (4, 5), (4, 6), (5, 6)]
 
 # Edges, centres, threshold, then the expected (vertices, inside, boundary) of every step and the members.
 WORKED_CASES = {
-    "free centre loses its own edges": (CLIQUE_AND_TRIANGLE, [1], 0.8, [(7, 3, 3), (5, 5, 1), (5, 5, 1)], {1, 2, 3, 4, 5, 10}),
+    "free centre loses its own edges": (
+        CLIQUE_AND_TRIANGLE, [1], 0.8, [(7, 3, 3), (5, 5, 1), (5, 5, 1)], {1, 2, 3, 4, 5, 10}
+    ),
     "low threshold crosses the bridge": (
         CLIQUE_AND_TRIANGLE, [2], 0.4, [(7, 3, 3), (4, 6, 1), (4, 6, 1)], {1, 2, 3, 4, 5, 6, 10}
     ),
     "joining a community while it merges away": (
-        [*TWO_TRIANGLES, (2, 5), (3, 6), (5, 7)], [1, 4], 0.8, [(3, 2, 1), (2, 4, 1), (1, 5, 0), (1, 5, 0)], set(range(1, 8))
+        [*TWO_TRIANGLES, (2, 5), (3, 6), (5, 7)],
+        [1, 4],
+        0.8,
+        [(3, 2, 1), (2, 4, 1), (1, 5, 0), (1, 5, 0)],
+        set(range(1, 8)),
     ),
     "no triangle, no growth": ([(1, 2), (2, 3)], [2], 0.8, [(3, 0, 0)], {2}),
     "offers between centres are not passed on": (
         [(1, 2), (2, 3), (1, 4), (2, 4), (2, 5), (3, 5)], [1, 2, 3], 0.8, [(2, 4, 0), (1, 6, 0)], {1, 2, 3, 4, 5}
     ),
-    "parallel rows block a merge": ([*TWO_TRIANGLES, (1, 4), (2, 5)], [1, 4], 0.8, [(2, 2, 0), (2, 2, 0)], set(range(1, 7))),
+    "parallel rows block a merge": (
+        [*TWO_TRIANGLES, (1, 4), (2, 5)], [1, 4], 0.8, [(2, 2, 0), (2, 2, 0)], set(range(1, 7))
+    ),
     "competing offers": (
-        [*TWO_TRIANGLES, (2, 9), (3, 9), (5, 9), (2, 7)], [1, 4], 0.3, [(4, 2, 4), (2, 4, 0), (1, 6, 0)], {*range(1, 8), 9}
+        [*TWO_TRIANGLES, (2, 9), (3, 9), (5, 9), (2, 7)],
+        [1, 4],
+        0.3,
+        [(4, 2, 4), (2, 4, 0), (1, 6, 0)],
+        {*range(1, 8), 9},
     ),
 }
 
@@ -70,13 +82,26 @@ def test_growth_equals_brute_force_on_random_graphs(spark, runs):
     }
     keys = ", ".join(f"{key} int" for key in ("g", *runs))
     centers = frame(spark, f"{keys}, id bigint", [(*key, v) for key, chosen in searches.items() for v in chosen])
-    grower = Grower(many_graphs(spark, graphs), SearchSettings(threshold=0.4), runs, F.expr("(4 + g % 5) / 10"), many_runs=bool(runs))
+    grower = Grower(
+        many_graphs(spark, graphs),
+        SearchSettings(threshold=0.4),
+        runs,
+        F.expr("(4 + g % 5) / 10"),
+        many_runs=bool(runs),
+    )
     growth = grow_communities(grower, materialize(centers))
 
-    expected = {key: brute_force.grow(graphs[key[0]], chosen, (4 + key[0] % 5) / 10) for key, chosen in searches.items()}
+    expected = {
+        key: brute_force.grow(graphs[key[0]], chosen, (4 + key[0] % 5) / 10) for key, chosen in searches.items()
+    }
     assert_rows(growth.trace(), [(*key, *step) for key, outcome in expected.items() for step in outcome.trace])
-    assert_rows(growth.members(), [(*key, v, v in searches[key]) for key, outcome in expected.items() for v in outcome.members])
-    assert_rows(growth.assignments(), [(*key, *pair) for key, outcome in expected.items() for pair in outcome.assignments.items()])
+    assert_rows(
+        growth.members(), [(*key, v, v in searches[key]) for key, outcome in expected.items() for v in outcome.members]
+    )
+    assert_rows(
+        growth.assignments(),
+        [(*key, *pair) for key, outcome in expected.items() for pair in outcome.assignments.items()],
+    )
 
 
 def test_scores_and_pointers_equal_brute_force_on_random_graphs(spark):

@@ -16,11 +16,14 @@ from tests.comparing import assert_rows, connect
 
 def share_within(estimates, truths, relative, absolute):
     assert estimates.keys() == truths.keys()
-    return sum(abs(estimates[key] - truth) <= max(relative * truth, absolute) for key, truth in truths.items()) / len(truths)
+    return sum(
+        abs(estimates[key] - truth) <= max(relative * truth, absolute) for key, truth in truths.items()
+    ) / len(truths)
 
 
 def test_triangle_total_from_a_sample(spark, larger_folder):
-    exact = f"WITH {GRAPH_TABLES} SELECT sum(k * (k - 1) // 2), (SELECT sum(triangles) // 3 FROM triangles) FROM degrees"
+    exact = f"""WITH {GRAPH_TABLES}
+        SELECT sum(k * (k - 1) // 2), (SELECT sum(triangles) // 3 FROM triangles) FROM degrees"""
     [(wedges, triangles)] = connect(larger_folder).sql(exact).fetchall()
     sampled = load_graph(spark, larger_folder)
     estimate, again = (approx_triangle_total(sampled, first_sample=900).first() for _ in range(2))
@@ -38,7 +41,8 @@ def test_rare_triangles_are_counted_exactly(spark, chords, triangles):
 def test_two_hop_reach(spark, larger_folder):
     exact = connect(larger_folder).sql(
         f"""WITH {GRAPH_TABLES}, near AS (FROM neighbors UNION SELECT id, id FROM degrees)
-        SELECT a.id, count(DISTINCT a.nbr) - 1, count(DISTINCT b.nbr) FROM near a JOIN near b ON b.id = a.nbr GROUP BY a.id"""
+        SELECT a.id, count(DISTINCT a.nbr) - 1, count(DISTINCT b.nbr)
+        FROM near a JOIN near b ON b.id = a.nbr GROUP BY a.id"""
     ).fetchall()
     found = graph.approx_two_hop_reach(spark, larger_folder).collect()
     assert_rows([row[:2] for row in found], [row[:2] for row in exact])
@@ -50,7 +54,8 @@ def test_rolling_activity(spark, larger_folder):
     exact = connect(larger_folder).sql(
         f"""WITH {CONTACT_TABLES}, days AS (SELECT DISTINCT day AS last FROM valid)
         SELECT last, count(*) // 2, count(DISTINCT id), count(DISTINCT (src, dst))
-        FROM days JOIN (SELECT *, unnest([src, dst]) AS id FROM valid) ON day BETWEEN last - 29 AND last GROUP BY last"""
+        FROM days JOIN (SELECT *, unnest([src, dst]) AS id FROM valid) ON day BETWEEN last - 29 AND last
+        GROUP BY last"""
     ).fetchall()
     found = temporal.approx_active_vertices(spark, larger_folder).collect()
     assert_rows([row[:2] for row in found], [row[:2] for row in exact])
@@ -66,4 +71,6 @@ def test_score_quantiles(request, session, folder):
     found = sorted(links.approx_score_quantiles(session, folder).collect())
     assert [row[:2] for row in found] == [(p, len(scores)) for p in (100, 250, 500, 750, 900, 990, 999)]
     for permille, pairs, score in found:
-        assert bisect_left(scores, score * (1 - 1e-6)) <= pairs * permille / 1000 <= bisect_right(scores, score * (1 + 1e-6))
+        assert bisect_left(scores, score * (1 - 1e-6)) <= pairs * permille / 1000 <= bisect_right(
+            scores, score * (1 + 1e-6)
+        )

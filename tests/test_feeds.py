@@ -24,7 +24,7 @@ def test_edge_files_keep_good_lines_and_set_the_rest_aside(spark, tmp_path):
     assert_rows(parsed.rows.drop("line_id"), [(1, 2, 1), (1, 2, 1), (3, -4, 1)])
     assert parsed.rejected == 4
     reasons = {"src,dst": "bad_id", "5": "too_few_fields", "6, 7": "bad_id", "9223372036854775808,1": "bad_id"}
-    set_aside = quarantine.read(spark, "edges").select("file_name", "line", "reason")
+    set_aside = quarantine.read(spark, "rejected_edges").select("file_name", "line", "reason")
     assert_rows(set_aside, [("edges.csv", *item) for item in reasons.items()])
 
 
@@ -54,7 +54,12 @@ def test_a_label_node_is_named_as_written(spark):
     [
         (
             "yyyy-MM-dd HH:mm:ss",
-            {"2024-03-10 02:30:00": 1710037800, "1969-12-31 23:59:59": -1, "2023-02-29 00:00:00": None, "2024-03-10": None},
+            {
+                "2024-03-10 02:30:00": 1710037800,
+                "1969-12-31 23:59:59": -1,
+                "2023-02-29 00:00:00": None,
+                "2024-03-10": None,
+            },
         ),
         ("dd/MM/yyyy HH:mm", {"10/03/2024 02:30": 1710037800, "10/03/2024 02:30:00": None, "31/04/2024 00:00": None}),
         ("yyyy-MM-dd'T'HH:mm:ssXXX", {"2024-03-10T10:30:00+08:00": 1710037800, "2024-03-10T02:30:00": None}),

@@ -68,7 +68,9 @@ def test_modularity_finds_a_ring_of_cliques(spark):
     cliques = [range(10 * k, 10 * k + 6) for k in range(12)]
     edges = [pair for clique in cliques for pair in combinations(clique, 2)]
     edges += [(clique[0], cliques[k - 1][1]) for k, clique in enumerate(cliques)]
-    assert_rows(modularity_communities(graph_of(spark, edges)), [(v, clique[0], 6) for clique in cliques for v in clique])
+    assert_rows(
+        modularity_communities(graph_of(spark, edges)), [(v, clique[0], 6) for clique in cliques for v in clique]
+    )
 
 
 def test_modularity_beats_that_of_the_known_groups(spark, sample_folder):

@@ -8,10 +8,12 @@ from kithgraph import JdbcSink, SearchSettings, detect_local_communities, predic
 from kithgraph.cli import main
 from kithgraph.operators.community.growth import Grower
 from kithgraph.operators.result_tables import link_node_table, link_table
+from kithgraph.operators.temporal.snapshots import ZeroWidthError
 from kithgraph.plans.edge_maintenance import EdgeStore, TriangleStore
 from kithgraph.plans.prediction_refresh import PredictionStore
 from kithgraph.plans.publishing import publish_result_tables
 from kithgraph.plans.resumable_search import StateMismatchError, resume_community_detection
+from kithgraph.sources.feeds import RejectedLinesError
 from kithgraph.sources.sinks import FolderSink
 from kithgraph.sources.tables import SCHEMAS
 from tests.building import CLIQUE_AND_TRIANGLE, edge_frame, frame, id_frame
@@ -28,7 +30,18 @@ def test_community_job_from_the_command_line(spark, tmp_path, capsys):
     (tmp_path / "labels.csv").write_text("1,0\n9,1\n")
     (tmp_path / "seeds.csv").write_text("5,99\n")
     inputs = [str(tmp_path / "edges.csv"), str(tmp_path / "labels.csv"), "--seed-file", str(tmp_path / "seeds.csv")]
-    main(["detect-communities", *inputs, "--threshold", "0.4", "--max-steps", "2", "--destination", str(tmp_path / "out")])
+    main(
+        [
+            "detect-communities",
+            *inputs,
+            "--threshold",
+            "0.4",
+            "--max-steps",
+            "2",
+            "--destination",
+            str(tmp_path / "out"),
+        ]
+    )
 
     written = FolderSink(str(tmp_path / "out"))
     nodes = written.read(spark, "lcd_node").collect()
@@ -46,15 +59,20 @@ def test_link_job_with_its_own_time_format(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("contacts.csv", "later.csv", "out")]
     result = predict_links(spark, *paths, decay=0.5, windows=2, time_format="dd/MM/yyyy")
     assert result.rejected == {"contacts": 2, "heldout": 0}
-    assert result.quarantine.read(spark, "contacts").count() == 2
+    assert result.quarantine.read(spark, "rejected_contacts").count() == 2
     assert_rows(result.tables["tlp_link"], [("node1", "node3", 0.25), ("node2", "node3", 0.25)])
     assert_rows(result.tables["tlp_link_test"], [("node3", "node1", 1.0)] * 2)
     for name in ("tlp_node", "tlp_node_test"):
         assert_rows(result.tables[name], [(v, f"node{v}", v, 0, 10.0, 0) for v in (1, 2, 3)])
 
+    with pytest.raises(RejectedLinesError, match="4 of 4 contacts lines"):
+        predict_links(spark, *paths, time_format="HH:mm")
+    assert result.tables["tlp_link"].count() == 2
+
 
 @pytest.mark.parametrize(
-    "bad", [{"max_steps": 0}, {"max_steps": 1.5}, {"threshold": "high"}, {"threshold": float("nan")}, {"seeds": "1,two"}]
+    "bad",
+    [{"max_steps": 0}, {"max_steps": 1.5}, {"threshold": "high"}, {"threshold": float("nan")}, {"seeds": "1,two"}],
 )
 def test_community_job_refuses_bad_parameters_before_reading(spark, bad):
     with pytest.raises(ValueError, match="must be"):
@@ -81,7 +99,9 @@ def test_publishing_replaces_older_tables(spark, tmp_path, kind):
         return publish_result_tables(tables, destination)
 
     publish([(7, 8), (8, 9), (9, 10), (10, 11)])
-    assert_rows(publish([(1, 2), (1, 2), (2, 3)]), [("links", 3, 3, 3.0), ("nodes", 3, 3, 30.0), ("nothing", 0, 0, 0.0)])
+    assert_rows(
+        publish([(1, 2), (1, 2), (2, 3)]), [("links", 3, 3, 3.0), ("nodes", 3, 3, 30.0), ("nothing", 0, 0, 0.0)]
+    )
 
 
 def test_a_database_sink_never_prints_its_credentials():
@@ -136,11 +156,13 @@ def test_a_delivery_is_taken_in_once_even_after_a_failure(spark, tmp_path, monke
     def store():
         return PredictionStore(spark, str(tmp_path))
 
-    assert store().take_in(delivery(1, [(8, 9, 1)])).isEmpty()
+    with pytest.raises(ZeroWidthError):
+        store().take_in(delivery(1, [(8, 9, 1)]))
+    assert store().take_in(delivery(1, [(8, 9, 1)]), may_be_too_short=True).isEmpty()
     store().take_in(delivery(9, [(1, 2, 9)] * 9))
     newest = delivery(11, [(1, 2, 11), (3, 4, 11), (3, 4, 77)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(PredictionStore, "_fresh_scores", lambda _: 1 / 0)
+        patch.setattr(PredictionStore, "_fresh_scores", lambda *_: 1 / 0)
         store().take_in(newest)
 
     faded = 0.8**5

@@ -1,11 +1,13 @@
 """The learned models, judged on data that they have not seen."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from kithgraph.operators.learning.decay import snapshot_weights
+from kithgraph.operators.learning.embeddings import embedding_similarity, vertex_embeddings
 from kithgraph.operators.learning.links import candidate_features, link_probabilities
 from kithgraph.operators.learning.logistic import LogisticModel
 from kithgraph.operators.learning.members import FEATURES, member_probabilities, train_member_models
@@ -16,7 +18,7 @@ from kithgraph.queries.temporal_sql import SNAPSHOT_COUNTS
 from kithgraph.runtime.scratch import materialize
 from kithgraph.sources.sinks import FolderSink
 from tests.brute_force import area_under_roc
-from tests.building import frame
+from tests.building import edge_frame, frame, weighted_graph
 from tests.comparing import assert_rows, connect
 
 
@@ -34,7 +36,7 @@ def test_link_model_beats_the_score_and_scores_again_after_loading(spark, larger
     assert reported(spark, tmp_path, "link_model_auc") == pytest.approx(areas)
     assert 1 / 3 < sum(row.probability for row in rows) / sum(row.held_out for row in rows) < 3
 
-    model = LogisticModel.load(spark, FolderSink(str(tmp_path)), "link_model")
+    model = LogisticModel.from_table(FolderSink(str(tmp_path)).read(spark, "link_model"))
     again = link_probabilities(candidate_features(load_history(spark, larger_folder)), model)
     assert_rows(again, [(row.src, row.dst, row.score, row.probability) for row in rows])
 
@@ -90,9 +92,23 @@ def test_snapshot_weights_fit_a_single_example_exactly(spark):
 
 
 def test_embeddings_put_future_contacts_closer_than_random_pairs(spark, larger_folder):
-    vectors = {row.id: np.array(row.embedding) for row in learning.learned_vertex_embeddings(spark, larger_folder).collect()}
+    vectors = {
+        row.id: np.array(row.embedding) for row in learning.learned_vertex_embeddings(spark, larger_folder).collect()
+    }
     assert np.allclose([np.linalg.norm(vector) for vector in vectors.values()], 1)
     new_links = connect(larger_folder).sql(f"WITH {SCORE_TABLES} FROM new_held").fetchall()
     rng, ids = random.Random(0), sorted(vectors)
-    pairs = [(pair, True) for pair in new_links if set(pair) <= vectors.keys()] + [(rng.sample(ids, 2), False) for _ in range(5000)]
+    pairs = [(pair, True) for pair in new_links if set(pair) <= vectors.keys()] + [
+        (rng.sample(ids, 2), False) for _ in range(5000)
+    ]
     assert area_under_roc([(vectors[a] @ vectors[b], met) for (a, b), met in pairs]) > 0.75
+
+
+def test_embeddings_tell_two_joined_cliques_apart(spark):
+    pairs = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 5)]
+    graph = weighted_graph(spark, dict.fromkeys(pairs, 1.0))
+    asked = edge_frame(spark, [(0, 1), (0, 9), (0, 99)])
+    similarity = {
+        row.dst: row.similarity for row in embedding_similarity(graph, vertex_embeddings(graph, 8), asked).collect()
+    }
+    assert similarity.keys() == {1, 9} and similarity[1] > 0.99 and similarity[9] < 0

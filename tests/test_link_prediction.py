@@ -22,7 +22,19 @@ from tests.building import edge_frame, frame, random_edges, weighted_graph
 from tests.comparing import assert_rows
 
 DAY = 86_400
-WORKED_LOG = [(1, 2, 5), (2, 1, 4), (1, 2, 2), (2, 3, 4), (2, 3, 1), (3, 4, 3), (1, 4, 4), (1, 3, 4), (1, 3, 2), (3, 1, 2), (8, 9, 5)]
+WORKED_LOG = [
+    (1, 2, 5),
+    (2, 1, 4),
+    (1, 2, 2),
+    (2, 3, 4),
+    (2, 3, 1),
+    (3, 4, 3),
+    (1, 4, 4),
+    (1, 3, 4),
+    (1, 3, 2),
+    (3, 1, 2),
+    (8, 9, 5),
+]
 
 
 def log_of(spark, contacts):
@@ -43,7 +55,12 @@ def links_with_hubs(seed, weights):
 
 
 def best_lists(links, known, limit):
-    offers = [(v, -round(s, 6), u, s) for p, s in brute_force.link_scores(links).items() if p not in known for v, u in (p, p[::-1])]
+    offers = [
+        (v, -round(s, 6), u, s)
+        for p, s in brute_force.link_scores(links).items()
+        if p not in known
+        for v, u in (p, p[::-1])
+    ]
     lists = {}
     for v, _, u, score in sorted(offers):
         lists.setdefault(v, []).append((u, score))
@@ -51,7 +68,9 @@ def best_lists(links, known, limit):
 
 
 def test_worked_log(spark):
-    log, chosen = log_of(spark, [(a, b, day * DAY) for a, b, day in WORKED_LOG]), PredictionSettings(decay=0.5, windows=2)
+    log, chosen = log_of(
+        spark, [(a, b, day * DAY) for a, b, day in WORKED_LOG]
+    ), PredictionSettings(decay=0.5, windows=2)
     assert_rows(temporal_graph(log, chosen), [(1, 2, 1.5), (1, 4, 1.0), (2, 3, 1.25), (3, 4, 0.5), (8, 9, 1.0)])
     assert_rows(score_contacts(log, chosen), [(1, 3, 2.375), (2, 4, 2.125), (8, 9, 1.0)])
 
@@ -91,7 +110,9 @@ def test_tiled_scores_equal_brute_force_on_random_graphs(cramped):
     graphs = {g: {tuple(sorted(edge)): rng.random() for edge in random_edges(rng, 14, 1 + g)} for g in range(80)}
     rows = [(g, *pair, weight) for g, links in graphs.items() for pair, weight in links.items()]
     graph = Graph.from_links(frame(cramped, "g int, src bigint, dst bigint, weight double", rows), ["g"])
-    expected = [(g, *pair, score) for g, links in graphs.items() for pair, score in brute_force.link_scores(links).items()]
+    expected = [
+        (g, *pair, score) for g, links in graphs.items() for pair, score in brute_force.link_scores(links).items()
+    ]
     assert_rows(link_scores(graph), expected)
 
 

@@ -1,9 +1,13 @@
 """Every query that has SQL returns the SQL's rows: on sample data, on skewed and dirty data, and on empty tables."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 import pytest
 
+from kithgraph.queries import community, inputs, jobs, learning, links
 from kithgraph.queries.catalog import catalog
 from tests.comparing import assert_matches_sql
 
@@ -28,14 +32,29 @@ def check(name, session, folder):
 
 
 @pytest.fixture(scope="module")
-def checks(request):
+def one_search_per_setup():
+    """A dozen queries begin with the very same search, so run it once per setup and let them share the result."""
+    search, locks = cache(inputs.run_search), defaultdict(Lock)
+
+    def shared_search(session, folder):
+        with locks[folder]:
+            return search(session, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (community, jobs, learning, links):
+            patch.setattr(module, "run_search", shared_search)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, one_search_per_setup):
     """Start all selected checks side by side; on data this small a single query leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["setup"]): pool.submit(check, case["name"], *map(request.getfixturevalue, SETUPS[case["setup"]]))
-        for case in selected
-    }
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, setup = item.callspec.params["name"], item.callspec.params["setup"]
+            started[name, setup] = pool.submit(check, name, *map(request.getfixturevalue, SETUPS[setup]))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 

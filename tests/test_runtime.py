@@ -6,11 +6,13 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from kithgraph.runtime import files
 from kithgraph.runtime.ranking import SortedRows, top_per_group
-from kithgraph.runtime.scratch import materialize, shared_folder, store
+from kithgraph.runtime.scratch import materialize, scratch_scope, shared_folder, store
 from kithgraph.runtime.skew import HotKeys, repeat_rows, rows_per_task, tiled_join
+from kithgraph.runtime.threads import run_together
 from kithgraph.sources.versioned import KeyedTable
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -36,6 +38,23 @@ def test_a_stored_table_lies_in_the_shared_folder_until_released(spark):
     assert files.exists(spark, kept.path) and not files.exists(spark, released.path)
 
 
+def test_a_scope_releases_its_own_tables_also_from_other_threads(spark):
+    outside = store(spark.range(3))
+    with scratch_scope(spark):
+        inside = run_together(spark, lambda: store(outside.frame), lambda: store(spark.range(1)))
+    assert [files.exists(spark, table.path) for table in (outside, *inside)] == [True, False, False]
+
+
+def test_rows_of_a_failed_task_attempt_are_not_counted(spark):
+    def fail_at_the_end_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up task failure")
+
+    stored = store(spark.range(0, 30_000, 1, 2).mapInArrow(fail_at_the_end_once, "id bigint"), total="sum(id)")
+    assert (stored.rows, stored.totals["total"], stored.frame.count()) == (30_000, sum(range(30_000)), 30_000)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(cramped, how):
     rows = cramped.range(900).selectExpr("if(id < 600, id % 2, id % 100) AS key", "id AS item")

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kithgraph.cli import main
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.streaming.deliveries import by_hash, in_arrival_order
 from kithgraph.streaming.graph_updates import LiveDegrees, TriangleClosures
@@ -25,7 +26,9 @@ EXPECTED = {
     ContactIngest: [(a, b, T0 + at, DAYS[at // WEEK]) for a, b, at in {*EARLY, *LATE} if a],
     DailyPairCounts: [(DAYS[0], 1, 2, 6), (DAYS[0], 2, 3, 2), (DAYS[1], 2, 3, 1), (DAYS[2], 1, 3, 1)],
     WeeklyTemporalGraph: [(1, 2, 6 * 0.64), (2, 3, 2 * 0.64 - 0.8), (1, 3, 1.0)],
-    LinkRegister: [(1, 2, T0 + 100, T0 + 5501, 2), (2, 3, T0 + 50, T0 + WEEK, 2), (1, 3, T0 + 2 * WEEK, T0 + 2 * WEEK, 1)],
+    LinkRegister: [
+        (1, 2, T0 + 100, T0 + 5501, 2), (2, 3, T0 + 50, T0 + WEEK, 2), (1, 3, T0 + 2 * WEEK, T0 + 2 * WEEK, 1)
+    ],
     ContactBursts: [
         (1, 2, T0 + 100, T0 + 3700, 5),
         (1, 2, T0 + 5501, T0 + 5501, 1),
@@ -38,7 +41,9 @@ EXPECTED = {
 
 
 def contacts_of(spark, contacts):
-    return frame(spark, SCHEMAS["contacts"], [(a, b, str(MONDAY + timedelta(seconds=at)), DAYS[2]) for a, b, at in contacts])
+    return frame(
+        spark, SCHEMAS["contacts"], [(a, b, str(MONDAY + timedelta(seconds=at)), DAYS[2]) for a, b, at in contacts]
+    )
 
 
 def run_with_crash(new_job, first, second):
@@ -59,7 +64,9 @@ def run_with_crash(new_job, first, second):
 
 @pytest.mark.parametrize("job_class", EXPECTED)
 def test_contact_jobs_take_late_rows_exactly_once(spark, tmp_path, job_class):
-    result = run_with_crash(lambda: job_class(spark, str(tmp_path)), contacts_of(spark, EARLY), contacts_of(spark, LATE))
+    result = run_with_crash(
+        lambda: job_class(spark, str(tmp_path)), contacts_of(spark, EARLY), contacts_of(spark, LATE)
+    )
     assert_rows(result, EXPECTED[job_class])
 
 
@@ -78,7 +85,9 @@ def test_degrees_follow_the_newest_change_of_each_pair(spark, tmp_path):
     first = [(1, 2, 1, "remove", 5), (2, 4, 4, "add", 5), (3, 5, 6, "remove", 5)]
     second = [first[1], (4, 1, 2, "add", 2), (5, 3, 4, "add", 6), (6, 7, 8, "touch", 6)]
     edges = edge_frame(spark, [(1, 2), (2, 1), (2, 3)])
-    result = run_with_crash(lambda: LiveDegrees(spark, str(tmp_path)).initialize(edges), changes(first), changes(second))
+    result = run_with_crash(
+        lambda: LiveDegrees(spark, str(tmp_path)).initialize(edges), changes(first), changes(second)
+    )
     assert_rows(result, [(1, 0), (2, 1), (3, 2), (4, 3), (5, 0), (6, 0)])
 
 
@@ -89,6 +98,14 @@ def test_one_link_confirms_the_recommendations_of_both_ends(spark, tmp_path):
     assert_rows(result, [(1, 2, 1, 3), (2, 1, 4, 3)])
 
 
+def test_the_command_line_catches_up_with_an_inbox(spark, tmp_path):
+    inbox, state, out = (str(tmp_path / name) for name in ("inbox", "state", "out"))
+    for delivery in (EARLY, LATE):
+        contacts_of(spark, delivery).write.mode("append").parquet(inbox)
+        main(["stream", "daily-counts", inbox, state, "--destination", out])
+    assert_rows(spark.read.parquet(f"{out}/daily_counts"), EXPECTED[DailyPairCounts])
+
+
 def test_deliveries_hold_every_row_once(spark):
     ids = [-(2**63), -1, 0, 0, 5, 2**63 - 1]
     for parts in (in_arrival_order(id_frame(spark, ids), "id", 3), by_hash(id_frame(spark, ids), 3)):
