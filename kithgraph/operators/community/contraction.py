@@ -23,10 +23,11 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, each_of, stack, structs
 from kithgraph.runtime.scratch import materialize, store
-from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
+from kithgraph.runtime.skew import HotKeys, fair_share, tile_side, tiled_join
 
 # A bound on the rows that a join can bring to one contracted vertex: its links or its members.
-ROWS_AT_VERTEX = "greatest(degree, collapsed)"
+_ROWS_AT_VERTEX = "greatest(degree, collapsed)"
+MOST_ROWS_AT_A_VERTEX = f"coalesce(max({_ROWS_AT_VERTEX}), 0)"
 
 _EDGE_ROWS = each_of(
     [
@@ -114,17 +115,11 @@ def _closed_spokes(graph: Graph, centers: DataFrame) -> DataFrame:
 
 def _for_each_run(graph: Graph, spokes: DataFrame, centers: DataFrame, runs: Sequence[str]) -> DataFrame:
     """Hand each centre's spokes to all runs that have that centre, in tiles where both are many."""
-    by, side = graph.by, tile_side(graph.spark)
+    by = graph.by
     askers = centers.selectExpr(*by, *runs, "id AS via", f"xxhash64({', '.join(runs)}) AS src")
-    popular = HotKeys.counted(centers, [*by, "id"], capacity=side)
-    handed = tiled_join(
-        askers,
-        spokes.withColumnRenamed("src", "via"),
-        [*by, "via"],
-        popular,
-        graph.adjacency.larger_than(side),
-        graph.pair_count,
-    )
+    popular = HotKeys.counted(centers, [*by, "id"], capacity=tile_side(graph.spark))
+    ends = spokes.withColumnRenamed("src", "via")
+    handed = tiled_join(askers, ends, [*by, "via"], popular, graph.adjacency.tiles, graph.pair_count)
     return handed.selectExpr(*by, *runs, "via AS src", "dst")
 
 
@@ -191,11 +186,11 @@ def contract_graph(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Seq
         inside_edges="sum(inside_edges)",
         degree="sum(degree)",
     )
-    stored = store(contracted, largest=f"max({ROWS_AT_VERTEX})")
+    stored = store(contracted, largest=MOST_ROWS_AT_A_VERTEX)
     graph = ContractedGraph(stored.frame, HotKeys(), tuple(keys))
-    return replace(graph, hubs=crowded_vertices(graph.vertices, stored.totals["largest"], keys))
+    return replace(graph, hubs=crowded_vertices(graph.vertices, stored.totals["largest"], stored.rows, keys))
 
 
-def crowded_vertices(vertices: DataFrame, largest: int | None, keys: Sequence[str] = ()) -> HotKeys:
-    """Pick the contracted vertices with too many links or members for one task, given the largest such number."""
-    return HotKeys.from_sizes(vertices, ROWS_AT_VERTEX, largest, keys)
+def crowded_vertices(vertices: DataFrame, largest: int, rows: int, keys: Sequence[str] = ()) -> HotKeys:
+    """Pick the vertices with too many links or members for one task, in a contracted graph of that many ``rows``."""
+    return HotKeys.from_sizes(vertices, _ROWS_AT_VERTEX, fair_share(vertices.sparkSession, rows), largest, keys)

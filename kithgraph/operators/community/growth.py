@@ -87,8 +87,9 @@ class Grower:
     def steps_after(self, step: Step) -> Iterator[Step]:
         """Yield the remaining steps. They end because a search only goes on while its vertex count falls."""
         while step.moving:
-            links, states = (_of_searches(table, step, "moving", self.keys) for table in (step.links, step.states))
-            step = self._take_step(self.regions.widen(links, states, step.placement, step.hubs), step)
+            tables = step.links, step.states, step.placement
+            links, states, placement = (_of_searches(table, step, "moving", self.keys) for table in tables)
+            step = self._take_step(self.regions.widen(links, states, placement, step.hubs), step)
             yield step
 
     def _take_step(self, widened: Widened, last: Step | None) -> Step:

@@ -15,7 +15,7 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph, essential_arcs
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
-from kithgraph.runtime.skew import HotKeys, tile_side
+from kithgraph.runtime.skew import HotKeys
 from kithgraph.runtime.threads import run_together
 
 # How far a vertex has called its neighbours into the region.
@@ -91,14 +91,16 @@ class SharedRegions:
     to attract it at ``min_threshold``. It brings along the pairs that lead up to its better-connected neighbours, so
     every pair within the region is in view exactly once. A search that swallows a hub therefore pays for the few
     vertices that hang on that hub, and not for all its edges.
+
+    Its placement records for each vertex the contracted vertex that it ``lay_in`` and the ``community_id`` that it goes
+    to, whether it was ever in a community and so had its edges ``bundled``, and whom it has ``called`` in.
     """
 
     def __init__(self, graph: Graph, keys: Sequence[str], min_threshold: float):
         self._graph = graph
         self._keys = tuple(keys)
-        arcs = essential_arcs(graph, "forward + backward", f"taken / degree > {double(min_threshold)}")
+        arcs = essential_arcs(graph, "forward + backward", essential=f"taken / degree > {double(min_threshold)}")
         calls = arcs.selectExpr(*graph.by, "id", "nbr", f"if(essential, {_DEPENDANTS}, {_EVERYBODY}) AS reach")
-        self._fine_shards = graph.adjacency.larger_than(tile_side(graph.spark))
         self._calls, self._upward = run_together(
             graph.spark, lambda: materialize(calls), lambda: materialize(graph.upward_pairs())
         )
@@ -147,10 +149,10 @@ class SharedRegions:
         callers = placed.where("called > had_called").selectExpr(
             *keys, "id AS nbr", "explode(sequence(had_called + 1, called)) AS reach"
         )
-        invited = self._fine_shards.join(self._calls, callers, [*graph.by, "reach", "nbr"], "id").select(*keys, "id")
+        invited = graph.adjacency.tiles.join(self._calls, callers, [*graph.by, "reach", "nbr"], "id")
         placement = materialize(
             aggregate(
-                stack(placed, invited),
+                stack(placed, invited.select(*keys, "id")),
                 [*keys, "id"],
                 lay_in="coalesce(max(lay_in), id)",
                 community_id="coalesce(max(community_id), id)",

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 
 from kithgraph.runtime.frames import aggregate, prefixed
 from kithgraph.runtime.scratch import Stored, store
-from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
+from kithgraph.runtime.skew import HotKeys, fair_share, tile_side, tiled_join
 
-SIZE_TOTALS = {"largest": "coalesce(max(neighbors), 0)", "squares": "coalesce(sum(double(neighbors) * neighbors), 0)"}
+SIZE_TOTALS = {
+    "largest": "coalesce(max(neighbors), 0)",
+    "arcs": "coalesce(sum(neighbors), 0)",
+    "squares": "coalesce(sum(double(neighbors) * neighbors), 0)",
+}
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,16 @@ class Adjacency:
     @cached_property
     def hubs(self) -> HotKeys:
         """The vertices whose arcs are too many for one task."""
-        return self.larger_than(None)
+        return self.larger_than(fair_share(self.arcs.sparkSession, self.sizes.totals["arcs"]))
 
-    def larger_than(self, capacity: int | None) -> HotKeys:
+    @cached_property
+    def tiles(self) -> HotKeys:
+        """The vertices whose arcs are too many for one task to pair with as many others."""
+        return self.larger_than(tile_side(self.arcs.sparkSession))
+
+    def larger_than(self, capacity: int) -> HotKeys:
         """Split every set into shards of about ``capacity`` arcs."""
-        return HotKeys.from_sizes(self.sizes.frame, "neighbors", self.largest, self.by, capacity)
+        return HotKeys.from_sizes(self.sizes.frame, "neighbors", capacity, self.largest, self.by)
 
     def wedges(self, *carry: str) -> DataFrame:
         """List the two-arc paths ``(*by, src, via, dst)``, ``src < dst``, whose ends are both in the set of ``via``.
@@ -49,9 +58,10 @@ class Adjacency:
         Each ``carry`` column of the arcs comes out as ``src_x`` and ``dst_x``. The paths through a hub are made in
         tiles by many tasks, but their number is the square of its size: use this where they are the result.
         """
-        tiles = self.larger_than(tile_side(self.arcs.sparkSession))
         sides = [self.towards(end, *carry) for end in ("src", "dst")]
-        return tiled_join(*sides, [*self.by, "via"], tiles, tiles, self.sizes.totals["squares"]).where("src < dst")
+        return tiled_join(
+            *sides, [*self.by, "via"], self.tiles, self.tiles, self.sizes.totals["squares"]
+        ).where("src < dst")
 
     def towards(self, end: str, *carry: str) -> DataFrame:
         """Name the arcs as one leg of a wedge: ``(*by, via, end, end_x, ...)``."""

@@ -6,7 +6,7 @@ from kithgraph.operators.graph.edges import unordered_pairs
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, fair_share
 
 _HOPS_PER_PASS = 5
 
@@ -18,7 +18,7 @@ def connected_components(graph: Graph) -> DataFrame:
     same place become one. Priorities are pseudo-random, so even long chains shrink by a constant factor per pass, and
     weighted by degree, so hubs swallow their surroundings at once.
     """
-    merges = []
+    merges, capacity = [], fair_share(graph.spark, graph.vertex_count)
     while not merges or graph.pair_count:
         merges.append(_choose_roots(graph, salt=len(merges)))
         moved = graph.with_ends(graph.pairs, merges[-1].frame).selectExpr("src_root AS src", "dst_root AS dst")
@@ -30,8 +30,8 @@ def connected_components(graph: Graph) -> DataFrame:
     roots = materialize(roots) if merges else roots
 
     named = aggregate(roots, ["root"], component_id="min(id)", component_size="count(1)")
-    components = store(named.withColumnRenamed("root", "id"), largest="max(component_size)")
-    giants = HotKeys.from_sizes(components.frame, "component_size", components.totals["largest"])
+    components = store(named.withColumnRenamed("root", "id"), largest="coalesce(max(component_size), 0)")
+    giants = HotKeys.from_sizes(components.frame, "component_size", capacity, components.totals["largest"])
     return giants.join(roots, components.frame.withColumnRenamed("id", "root"), ["root"], "id").drop("root")
 
 

@@ -7,7 +7,7 @@ from kithgraph.operators.graph.components import connected_components
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.graph.triangles import SIDES, SORTED_CORNERS, list_triangles
 from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.scratch import materialize, store
+from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import rows_per_task
 
 _SWEEPS_PER_CHECKPOINT = 4
@@ -59,19 +59,26 @@ def triangle_truss(graph: Graph) -> DataFrame:
 
     In the 4-truss every pair lies in at least two triangles of the truss. Each pair keeps only the count and the XOR
     of its triangles' third corners. When the count is 1 the XOR is that corner, so the failing triangle can be
-    taken away from its other sides without ever storing the triangles or counting them again.
+    taken away from its other sides without ever storing the triangles or counting them again. The first counts are
+    written once; a pass writes only the losses so far.
     """
 
-    def tally(sides: DataFrame):
-        totals = aggregate(sides, PAIR, support="sum(support)", via="bit_xor(via)")
-        return store(totals.where("support > 0"), weak="count_if(support = 1)")
+    def tally(sides: DataFrame) -> Stored:
+        return store(aggregate(sides, PAIR, support="sum(support)", via="bit_xor(via)"), total="sum(support)")
 
-    pairs = tally(list_triangles(graph).selectExpr(SIDES, "1L AS support"))
-    while pairs.totals["weak"]:
-        failing = pairs.frame.where("support = 1").selectExpr(*SORTED_CORNERS).distinct()
-        previous, pairs = pairs, tally(stack(pairs.frame, failing.selectExpr(SIDES, "-1L AS support")))
+    def after(losses: Stored) -> DataFrame:
+        reduced = first.join(losses.frame.toDF(*PAIR, "lost", "lost_via"), list(PAIR), "left")
+        return reduced.selectExpr(*PAIR, "support - coalesce(lost, 0) AS support", "via ^ coalesce(lost_via, 0) AS via")
+
+    def failing_sides(pairs: DataFrame) -> DataFrame:
+        return pairs.where("support = 1").selectExpr(*SORTED_CORNERS).distinct().selectExpr(SIDES, "1L AS support")
+
+    first = tally(list_triangles(graph).selectExpr(SIDES, "1L AS support")).frame
+    losses, settled = tally(failing_sides(first)), False
+    while not settled:
+        previous, losses = losses, tally(stack(losses.frame, failing_sides(after(losses))))
+        settled = losses.totals["total"] == previous.totals["total"]
         previous.release()
-    groups = connected_components(Graph.over_links(pairs.frame, pairs.rows)).selectExpr(
-        "id AS src", "component_id AS group_id"
-    )
-    return graph.hubs.join(pairs.frame, groups, ["src"], "dst").select(*PAIR, "support", "group_id")
+    truss = Graph.from_links(after(losses).where("support > 0").drop("via"))
+    groups = connected_components(truss).selectExpr("id AS src", "component_id AS group_id")
+    return truss.hubs.join(truss.pairs, groups, ["src"], "dst").select(*PAIR, "support", "group_id")

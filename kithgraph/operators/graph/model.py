@@ -67,8 +67,13 @@ class Graph:
     @cached_property
     def adjacency(self) -> Adjacency:
         """The arcs between different vertices."""
-        sizes = aggregate(self.arcs, [*self.by, "id"], degree="sum(forward + backward)",
-                          neighbors="count_if(id <> nbr)", has_loop="bool_or(id = nbr)")
+        sizes = aggregate(
+            self.arcs,
+            [*self.by, "id"],
+            degree="sum(forward + backward)",
+            neighbors="count_if(id <> nbr)",
+            has_loop="bool_or(id = nbr)",
+        )
         stored = store(sizes, **SIZE_TOTALS, ends="coalesce(sum(degree), 0)", max_degree="coalesce(max(degree), 0)")
         return Adjacency(self.arcs.where("id <> nbr"), stored, self.by)
 
@@ -134,19 +139,19 @@ def seed_vertices(graph: Graph, seeds: DataFrame, runs: Sequence[str] = ()) -> D
     return seeds.select(*runs, "id").distinct().join(graph.vertices, "id").select(*graph.by, *runs, "id")
 
 
-def essential_arcs(graph: Graph, amount: str, needed: str) -> DataFrame:
+def essential_arcs(graph: Graph, amount: str, **needed: str) -> DataFrame:
     """Mark each vertex's arcs so that any large enough set of its neighbours includes a marked one.
 
-    Returns ``(*by, id, nbr, essential)``. Going from its best-connected neighbour down, a vertex leaves arcs unmarked
-    until their summed ``amount``, called ``taken``, would meet the SQL condition ``needed``, which may also use the
-    vertex's ``degree`` and ``neighbors``. Hubs come first, so a search along essential arcs rarely passes one.
+    Returns ``(*by, id, nbr)`` with one mark for each named condition in ``needed``. Going from its best-connected
+    neighbour down, a vertex leaves arcs unmarked until their summed ``amount``, called ``taken``, would meet the SQL
+    condition, which may also use the vertex's ``degree`` and ``neighbors``. Hubs come first, so a search along the
+    marked arcs rarely passes one.
     """
     keys = [*graph.by, "id"]
-    sizes = graph.vertices.selectExpr(*keys, "neighbors AS nbr_size")
-    arcs = graph.from_neighbors(sizes, graph.adjacency.arcs)
+    arcs = graph.from_neighbors(graph.vertices.selectExpr(*keys, "neighbors AS nbr_size"), graph.adjacency.arcs)
     by_size = aggregate(arcs, [*keys, "nbr_size"], amount=f"sum({amount})")
-    taken = by_size.selectExpr(
-        "*", f"sum(amount) OVER (PARTITION BY {', '.join(keys)} ORDER BY nbr_size DESC) AS taken"
-    )
-    cutoffs = aggregate(taken.join(graph.vertices, keys), keys, cutoff=f"max(if({needed}, nbr_size, 0))")
-    return graph.at_vertices(cutoffs, arcs).selectExpr(*keys, "nbr", "nbr_size <= cutoff AS essential")
+    running_sum = f"sum(amount) OVER (PARTITION BY {', '.join(keys)} ORDER BY nbr_size DESC) AS taken"
+    taken = by_size.selectExpr("*", running_sum).join(graph.vertices, keys)
+    cutoffs = aggregate(taken, keys, **{name: f"max(if({sql}, nbr_size, 0))" for name, sql in needed.items()})
+    marks = (f"nbr_size <= {name} AS {name}" for name in needed)
+    return graph.at_vertices(cutoffs, arcs).selectExpr(*keys, "nbr", *marks)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
+from kithgraph.operators.graph.components import connected_components
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, store
@@ -22,8 +23,9 @@ def modularity_communities(graph: Graph, resolution: float = 1.0, tolerance: flo
     """Return ``(id, community_id, community_size)`` for every vertex; a community is named by its smallest id.
 
     Vertices move to the neighbouring community that raises modularity most. Each community then becomes one vertex
-    and the moving starts again, until a level gains less than ``tolerance``. Edges weigh as often as they are listed.
-    A ``resolution`` above 1 gives smaller communities. The same graph always gives the same division.
+    and the moving starts again, until a level gains less than ``tolerance``. Last, a community that the moves have left
+    in several pieces is split, which can only raise modularity. Edges weigh as often as they are listed, and a
+    ``resolution`` above 1 gives smaller communities. The same graph always gives the same division.
     """
     require_number("resolution", resolution, above=0)
     require_number("tolerance", tolerance, above=0)
@@ -36,13 +38,18 @@ def modularity_communities(graph: Graph, resolution: float = 1.0, tolerance: flo
         placement = materialize(moved.selectExpr("id", "merged AS community"))
         if gain < tolerance:
             break
-        ends = level.with_ends(level.pairs, division).selectExpr(
-            "src_community AS src", "dst_community AS dst", "weight"
-        )
-        level = Graph.from_links(aggregate(ends.selectExpr(*ORDERED_PAIR, "weight"), PAIR, weight="sum(weight)"))
-    names = aggregate(placement, ["community"], community_id="min(id)", community_size="count(1)")
-    crowded = HotKeys.counted(placement, ["community"], graph.vertex_count)
-    return crowded.join(placement, names, ["community"], "id").drop("community")
+        level = _collapse(level, division)
+    within = graph.with_ends(graph.pairs, placement).where("src <> dst AND src_community = dst_community")
+    every_vertex = graph.vertices.selectExpr("id", "id")
+    pieces = connected_components(Graph.from_links(within.select(*PAIR).union(every_vertex)))
+    return pieces.toDF("id", "community_id", "community_size")
+
+
+def _collapse(graph: Graph, division: DataFrame) -> Graph:
+    """Make each community one vertex; its inside weight becomes a self-loop."""
+    ends = graph.with_ends(graph.pairs, division).select("src_community", "dst_community", "weight")
+    pairs = ends.toDF(*PAIR, "weight").selectExpr(*ORDERED_PAIR, "weight")
+    return Graph.from_links(aggregate(pairs, PAIR, weight="sum(weight)"))
 
 
 def _move_vertices(graph: Graph, volume: int, resolution: float, tolerance: float) -> tuple[DataFrame, float]:

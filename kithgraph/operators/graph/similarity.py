@@ -8,8 +8,7 @@ from kithgraph.operators.graph.adjacency import Adjacency
 from kithgraph.operators.graph.model import Graph, essential_arcs
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import materialize
-from kithgraph.runtime.skew import tile_side, tiled_join
-from kithgraph.runtime.threads import run_together
+from kithgraph.runtime.skew import tiled_join
 from kithgraph.settings import require_count, require_number
 
 
@@ -25,33 +24,39 @@ def similar_neighborhoods(graph: Graph, min_jaccard: float = 0.5, min_common: in
     """
     require_number("min_jaccard", min_jaccard, above=0)
     require_count("min_common", min_common)
-    digest = "bit_xor(shiftleft(1L, hash(nbr) & 63))"
-    summaries = materialize(aggregate(graph.adjacency.arcs, ["id"], size="count(1)", digest=digest))
+    candidates = _candidates(graph, double(min_jaccard), min_common)
+    overlaps = aggregate(graph.adjacency.common_neighbors(candidates), [*PAIR, "sizes"], common="count(1)")
+    scored = overlaps.selectExpr(*PAIR, "common", "common / (sizes - common) AS jaccard")
+    similar = scored.where(f"common >= {min_common} AND jaccard >= {double(min_jaccard)}")
+    return similar.join(graph.pairs, list(PAIR), "left").selectExpr(*similar.columns, "forward IS NOT NULL AS linked")
+
 
-    def followers(smallest_union: str) -> Adjacency:
-        needed = f"taken >= {min_common} AND taken / ({smallest_union}) >= {double(min_jaccard)}"
-        arcs = graph.at_vertices(summaries, essential_arcs(graph, "1", needed).where("essential"))
-        return Adjacency.from_arcs(materialize(arcs.selectExpr("nbr AS id", "id AS nbr", "size", "digest")))
+def _candidates(graph: Graph, min_jaccard: str, min_common: int) -> DataFrame:
+    """Return ``(src, dst, sizes)`` for the pairs that pass both filters; ``sizes`` adds up their neighbour counts.
+
+    The smaller set of a pair must give more of itself to the overlap than the larger, so its prefix is shorter.
+    """
 
-    smaller, larger = run_together(
-        graph.spark, lambda: followers("2 * neighbors - taken"), lambda: followers("neighbors")
+    def enough(common: str, union: str) -> str:
+        return f"{common} >= {min_common} AND {common} / ({union}) >= {min_jaccard}"
+
+    digest = "bit_xor(shiftleft(1L, hash(nbr) & 63))"
+    summaries = materialize(aggregate(graph.adjacency.arcs, ["id"], size="count(1)", digest=digest))
+    marked = essential_arcs(
+        graph, "1", as_smaller=enough("taken", "2 * neighbors - taken"), as_larger=enough("taken", "neighbors")
     )
-    side = tile_side(graph.spark)
+    prefixes = graph.at_vertices(summaries, marked.where("as_larger"))
+    followers = materialize(prefixes.selectExpr("nbr AS id", "id AS nbr", "size", "digest", "as_smaller"))
+    smaller, larger = Adjacency.from_arcs(followers.where("as_smaller")), Adjacency.from_arcs(followers)
     met = tiled_join(
         smaller.towards("src", "size", "digest"),
         larger.towards("dst", "size", "digest"),
         ["via"],
-        smaller.larger_than(side),
-        larger.larger_than(side),
+        smaller.tiles,
+        larger.tiles,
         (smaller.sizes.totals["squares"] * larger.sizes.totals["squares"]) ** 0.5,
     )
-    in_order = "src_size < dst_size OR (src_size = dst_size AND src < dst)"
     most_common = "least(src_size, (src_size + dst_size - bit_count(src_digest ^ dst_digest)) div 2)"
-    most_jaccard = f"{most_common} / (src_size + dst_size - {most_common})"
-    alike = met.where(f"({in_order}) AND {most_common} >= {min_common} AND {most_jaccard} >= {double(min_jaccard)}")
-    candidates = alike.selectExpr(*ORDERED_PAIR, "src_size + dst_size AS sizes").distinct()
-
-    overlaps = aggregate(graph.adjacency.common_neighbors(candidates), [*PAIR, "sizes"], common="count(1)")
-    scored = overlaps.selectExpr(*PAIR, "common", "common / (sizes - common) AS jaccard")
-    similar = scored.where(f"common >= {min_common} AND jaccard >= {double(min_jaccard)}")
-    return similar.join(graph.pairs, list(PAIR), "left").selectExpr(*similar.columns, "forward IS NOT NULL AS linked")
+    in_order = met.where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
+    alike = in_order.where(enough(most_common, f"src_size + dst_size - {most_common}"))
+    return alike.selectExpr(*ORDERED_PAIR, "src_size + dst_size AS sizes").distinct()

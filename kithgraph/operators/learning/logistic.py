@@ -16,6 +16,7 @@ _INTERCEPT = "(intercept)"
 _PRIOR_PRECISION = 1.0
 _MIN_EXAMPLES_PER_CLASS = 5
 _SIGNIFICANT_DIGITS = 7
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,10 @@ class LogisticModel:
 
     @property
     def probability(self) -> str:
-        """SQL for the predicted probability, over the feature columns."""
+        """SQL for the predicted probability, rounded so that noise in the last bits of a feature does not show."""
         terms = (f"{double(weight)} * {name}" for name, weight in sorted(self.weights.items()))
-        return f"1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])})))"
+        log_odds = " + ".join([double(self.intercept), *terms])
+        return f"rint(1e{_DECIMALS} / (1 + exp(-({log_odds})))) / 1e{_DECIMALS}"
 
 
 def _shortened(value: float) -> float:

@@ -44,8 +44,8 @@ class ScoreCensus:
         giant_size = max(tile_side(graph.spark), math.isqrt(2 * graph.pair_count))
         self._at_giants = self._elsewhere = None
         if graph.adjacency.largest > giant_size:
-            large = graph.vertices.where(f"neighbors > {giant_size}").selectExpr("*", "neighbors > 0 AS giant")
-            giants = top_per_group(large, [*graph.by, "giant"], ["-neighbors", "id"], MAX_GIANTS)
+            large = graph.vertices.where(f"neighbors > {giant_size}")
+            giants = top_per_group(large, graph.by, ["-neighbors", "id"], MAX_GIANTS)
             self._at_giants, self._elsewhere = split_at(graph, materialize(giants))
 
     def groups(self) -> DataFrame:

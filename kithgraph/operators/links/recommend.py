@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR, link_level
 from kithgraph.operators.graph.adjacency import Adjacency
+from kithgraph.operators.graph.edges import unordered_pairs
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.two_hop import split_at
 from kithgraph.runtime.frames import aggregate, each_of, stack
@@ -65,20 +66,20 @@ class _HubSearch:
         self._history = history
         self._at_hubs = at_hubs
         self._to_hubs = Adjacency.from_arcs(at_hubs.arcs.selectExpr("nbr AS id", "id AS nbr", "weight"))
-        self._ordinary_scores = ordinary_scores
+        self._ordinary_scores = materialize(self._with_paths_over_hubs(ordinary_scores))
         self._limit = limit
 
     def run(self, pending: DataFrame | None, depth: int) -> tuple[Stored, Stored]:
         """Rank the ``pending`` vertices, or all; return their lists and those of them that remain in doubt."""
         heads = materialize(top_per_group(self._at_hubs.arcs, ["id"], ["-weight", "nbr"], depth + 1))
         followers = self._only(self._to_hubs.arcs, pending, "nbr")
-        lists = store(
-            _ranked(self._candidates(followers, heads.where(f"rank <= {depth}"), pending, depth), self._limit)
-        )
+        candidates = self._candidates(followers, heads.where(f"rank <= {depth}"), pending, depth)
+        lists = store(_ranked(candidates, self._limit))
         doubts = self._doubts(lists.frame, followers, heads.where(f"rank > {depth}"))
         return lists, store(doubts, listed="coalesce(sum(listed), 0)", good="coalesce(sum(good), 0)")
 
     def _candidates(self, followers: DataFrame, heads: DataFrame, pending: DataFrame | None, depth: int) -> DataFrame:
+        """Return ``(id, other_id, score)``. A proposal that also has an ordinary path keeps that, larger, score."""
         side = tile_side(heads.sparkSession)
         head_sizes = self._at_hubs.sizes.frame.selectExpr("id", f"least(neighbors, {depth}) AS size")
         proposed = tiled_join(
@@ -86,15 +87,17 @@ class _HubSearch:
             heads.selectExpr("id AS via", "nbr AS dst"),
             ["via"],
             self._at_hubs.larger_than(side * side // min(depth, side)),
-            HotKeys.from_sizes(head_sizes, "size", depth, capacity=side),
+            HotKeys.from_sizes(head_sizes, "size", side, largest=depth),
             self._to_hubs.sizes.rows * depth,
         )
-        proposals = proposed.where("src <> dst").selectExpr("least(src, dst)", "greatest(src, dst)", "0D")
-        pairs = aggregate(self._ordinary_scores.union(proposals), PAIR, score="sum(score)")
-        strangers = materialize(pairs.join(self._history.known, list(PAIR), "left_anti"))
-        over_hubs = self._to_hubs.common_neighbors(strangers, "weight").selectExpr(*PAIR, "src_weight * dst_weight")
-        scores = aggregate(strangers.union(over_hubs), PAIR, score="sum(score)")
-        return self._only(scores.selectExpr(_TO_BOTH_ENDS, "score"), pending, "other_id")
+        proposals = unordered_pairs(proposed, "0D AS score").distinct()
+        strangers = materialize(proposals.join(self._history.known, list(PAIR), "left_anti"))
+        offers = self._ordinary_scores.union(self._with_paths_over_hubs(strangers)).selectExpr(_TO_BOTH_ENDS, "score")
+        return aggregate(self._only(offers, pending, "other_id"), ["id", "other_id"], score="max(score)")
+
+    def _with_paths_over_hubs(self, scores: DataFrame) -> DataFrame:
+        paths = self._to_hubs.common_neighbors(scores, "weight").selectExpr(*PAIR, "src_weight * dst_weight")
+        return aggregate(scores.union(paths), PAIR, score="sum(score)")
 
     def _doubts(self, lists: DataFrame, followers: DataFrame, next_in_line: DataFrame) -> DataFrame:
         """Return ``(id, listed, good)`` for the vertices whose list an unproposed pair could still enter.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.adjacency import Adjacency
+from kithgraph.operators.graph.edges import edge_ends
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
@@ -50,6 +51,13 @@ def link_scores(graph: Graph, through: Adjacency | None = None) -> DataFrame:
     return aggregate(two_hop_paths(graph, through), [*graph.by, *PAIR], score="sum(weight)")
 
 
+def scored_vertices(graph: Graph) -> DataFrame:
+    """Return ``(*by, id)`` for the ends of all scored pairs, found from the links without forming any pair."""
+    passable = graph.vertices.where("neighbors > 1").select(*graph.by, "id")
+    with_a_path = graph.from_neighbors(passable, graph.adjacency.arcs).select(*graph.by, "id")
+    return with_a_path.unionByName(edge_ends(own_link_terms(graph), *graph.by)).distinct()
+
+
 def split_at(graph: Graph, hubs: DataFrame) -> tuple[Adjacency, Adjacency]:
     """Divide the arcs into those of the vertices ``(*by, id)`` in ``hubs`` and those of all other vertices."""
     keys = [*graph.by, "id"]

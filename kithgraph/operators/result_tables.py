@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import BOTH_ENDS, node_name
-from kithgraph.operators.graph.edges import vertices
+from kithgraph.operators.graph.model import Graph
+from kithgraph.operators.links.two_hop import scored_vertices
 
 # Symbol sizes: that of the highest-scoring vertex, and that of vertices drawn without a score.
 LARGEST_SYMBOL = 30.0
@@ -60,6 +61,6 @@ def label_node_table(labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return node_table(labels.where("id IS NOT NULL AND label IS NOT NULL"), "label", named_by=named_by, keep=keep)
 
 
-def link_node_table(links: DataFrame) -> DataFrame:
-    """Make each distinct end of the ``(src, dst)`` rows a plain node."""
-    return node_table(vertices(links))
+def link_node_table(graph: Graph) -> DataFrame:
+    """Make each end of the graph's scored pairs a plain node."""
+    return node_table(scored_vertices(graph))

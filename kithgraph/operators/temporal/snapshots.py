@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
 from kithgraph.runtime.frames import aggregate
+from kithgraph.runtime.scratch import store
 from kithgraph.settings import PredictionSettings, require_count
 
 # A weight counts as positive only above this share of its terms' magnitude; below, it is what rounding left of zero.
@@ -56,15 +57,29 @@ class Timeline:
         return f"({self.latest}L - {snapshot} * {self.width}L)"
 
 
-def time_bounds(contacts: DataFrame) -> tuple[int | None, int | None]:
-    """Return the earliest and the latest time, or two Nones if there is no contact."""
-    return tuple(contacts.selectExpr("min(ts)", "max(ts)").first())
+@dataclass(frozen=True)
+class StoredLog:
+    """A log that several passes will read: parsed once, with the smaller id first and its time span known."""
+
+    contacts: DataFrame
+    earliest: int | None
+    latest: int | None
+
+    @classmethod
+    def of(cls, contacts: DataFrame) -> "StoredLog":
+        """Store valid contacts ``(src, dst, ts)``."""
+        stored = store(contacts.selectExpr(*ORDERED_PAIR, "ts"), earliest="min(ts)", latest="max(ts)")
+        return cls(stored.frame, stored.totals["earliest"], stored.totals["latest"])
+
+    def timeline(self, windows: int) -> Timeline:
+        """Divide the log's span into ``windows``."""
+        return Timeline.over(self.earliest, self.latest, windows)
 
 
-def time_span(contacts: DataFrame, windows: int = 5) -> Timeline:
+def time_span(contacts: DataFrame, windows: int = PredictionSettings.windows) -> Timeline:
     """Measure the log and divide its span into ``windows``; raises :class:`ZeroWidthError` if it is too short."""
     require_count("windows", windows)
-    return Timeline.over(*time_bounds(contacts), windows)
+    return Timeline.over(*contacts.selectExpr("min(ts)", "max(ts)").first(), windows)
 
 
 def assign_snapshots(contacts: DataFrame, timeline: Timeline) -> DataFrame:

@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithgraph.operators.community.search import Search, search_communities
 from kithgraph.operators.graph.model import Graph
@@ -79,5 +78,4 @@ def seed_table(spark: SparkSession, seeds: DataFrame | Iterable[int] | str) -> D
     for seed in listed:
         if not re.fullmatch(r"[+-]?[0-9]+", seed) or not -(2**63) <= int(seed) < 2**63:
             raise ValueError(f"a seed must be a 64-bit whole number, not {seed!r}")
-    ids = spark.sql("SELECT 1").select(F.explode(F.split(F.lit(",".join(listed)), ",")).alias("seed"))
-    return ids.selectExpr("try_cast(seed AS bigint) AS id")
+    return spark.sql("SELECT try_cast(col AS bigint) AS id FROM explode(split(:ids, ','))", {"ids": ",".join(listed)})

@@ -25,12 +25,12 @@ class EdgeStore:
         self._pairs = KeyedTable(spark, f"{folder}/pairs", schema, PAIR)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", SCHEMAS["edge_changes"])
 
-    def initialize(self, edges: DataFrame) -> DataFrame:
-        """Store the starting edges as version 0, unless that has been done, and return them as added pairs."""
-        pairs = edges.where(BOTH_ENDS).selectExpr(*ORDERED_PAIR).distinct()
-        never_changed = "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
-        self._pairs.upsert(0, pairs.selectExpr(*PAIR, "true AS present", *never_changed, "1 AS shift"))
-        return self._pairs.written_in(0)
+    def initialize(self, edges: DataFrame) -> None:
+        """Store the starting edges as version 0, unless the store is in use already."""
+        if not self._pairs.versions():
+            pairs = edges.where(BOTH_ENDS).selectExpr(*ORDERED_PAIR).distinct()
+            never_changed = "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
+            self._pairs.upsert(0, pairs.selectExpr(*PAIR, "true AS present", *never_changed, "1 AS shift"))
 
     def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Merge a batch of changes and return those that took effect, with their ``shift``.

@@ -1,24 +1,26 @@
 """Run link prediction under several settings or at several past moments, all in one set of shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
+from kithgraph.functions.pairs import PAIR
+from kithgraph.operators.graph.edges import unordered_pairs
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.census import ScoreCensus
 from kithgraph.operators.links.evaluation import IS_NEW, pair_facts, sorted_by_score
 from kithgraph.operators.temporal.snapshots import (
+    StoredLog,
     Timeline,
-    ZeroWidthError,
     decayed_weights,
     growing_links,
     snapshot_counts,
     snapshot_deltas,
 )
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
-from kithgraph.runtime.scratch import Stored, store
+from kithgraph.runtime.scratch import store
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import PredictionSettings
 
@@ -34,28 +36,19 @@ def link_parameter_sweep(
     With L new held-out pairs, each run takes its L best new pairs, and ``hits`` counts those that are held out.
     """
     run = ["decay_pct", "windows"]
-    grid = [dict(zip(run, (percent, windows))) for percent in set(decay_percents) for windows in set(window_counts)]
-    log = _store_with_bounds(contacts)
-    timelines = {w: Timeline.over(log.totals["earliest"], log.totals["latest"], w) for w in window_counts}
-
-    assigned = log.frame.selectExpr(
-        *PAIR, each_of({"windows": str(w), "snapshot": t.snapshot_of()} for w, t in timelines.items())
-    )
-    deltas = snapshot_deltas(snapshot_counts(assigned, ["windows"]), ["windows"])
-    per_decay = deltas.selectExpr("*", each_of({"decay_pct": str(percent)} for percent in set(decay_percents)))
-    links = growing_links(decayed_weights(per_decay, F.expr("decay_pct / 100"), run))
-    known = log.frame.where("src <> dst").select(*PAIR)
+    grid = [dict(zip(run, cell)) for cell in product(set(decay_percents), set(window_counts))]
+    log = StoredLog.of(contacts)
+    links = _links_per_setting(log, set(decay_percents), set(window_counts))
     graph, facts = run_together(
         contacts.sparkSession,
         lambda: Graph.from_links(links, run),
-        lambda: store(pair_facts(known, held_out), new="count_if(held_out AND NOT known)"),
+        lambda: store(pair_facts(unordered_pairs(log.contacts), held_out), new="count_if(held_out AND NOT known)"),
     )
 
+    wanted = facts.totals["new"]
     per_run = facts.frame.selectExpr("*", each_of({name: str(value) for name, value in cell.items()} for cell in grid))
-    pairs = sorted_by_score(ScoreCensus(graph, per_run), facts.totals["new"], run)
-    taken = pairs.with_totals_before(f"ahead < {facts.totals['new']}", ahead=IS_NEW).where(
-        "NOT known AND src IS NOT NULL"
-    )
+    pairs = sorted_by_score(ScoreCensus(graph, per_run), wanted, run)
+    taken = pairs.with_totals_before(f"ahead < {wanted}", ahead=IS_NEW).where("NOT known AND src IS NOT NULL")
     rows = stack(
         literal_rows(graph.spark, grid),
         graph.pairs.select(*run, "weight"),
@@ -80,43 +73,27 @@ def link_backtest(
     The history of cut-off c is snapshot c and older, scored over its own time span. With L pairs that first met in
     snapshot c - 1, ``hits`` counts how many of them are among the L best-scored strangers.
     """
-    log = _store_with_bounds(contacts)
-    timeline = Timeline.over(log.totals["earliest"], log.totals["latest"], settings.windows)
-    dated = log.frame.selectExpr("*", f"{timeline.snapshot_of()} AS period")
-    ends = dated.selectExpr(*(f"struct(count_if(period >= {c}), max(if(period >= {c}, ts, NULL)))" for c in cutoffs))
-    histories = dict(zip(cutoffs, ends.first()))
-
-    def snapshot_in_history(cutoff: int) -> str:
-        size, latest = histories[cutoff]
-        try:
-            own = Timeline.over(timeline.earliest if size else None, latest, settings.windows)
-        except ZeroWidthError:
-            return "bigint(NULL)"
-        return f"if(period >= {cutoff}, {own.snapshot_of()}, NULL)"
-
     run = ["cutoff"]
-    assigned = dated.selectExpr(
-        *PAIR, each_of({"cutoff": str(c), "snapshot": snapshot_in_history(c)} for c in histories)
-    )
-    deltas = snapshot_deltas(snapshot_counts(assigned.where("snapshot IS NOT NULL"), run), run)
-    first_met = aggregate(dated.where("src <> dst"), PAIR, period="max(period)")
-    standing = each_of(
-        {"cutoff": str(c), "known": f"period >= {c}", "held_out": f"period = {c - 1}"} for c in histories
-    )
+    log = StoredLog.of(contacts)
+    dated = log.contacts.selectExpr("*", f"{log.timeline(settings.windows).snapshot_of()} AS period")
+    extents = (f"struct(count_if(period >= {c}) AS size, max(if(period >= {c}, ts, NULL)) AS latest)" for c in cutoffs)
+    histories = dict(zip(cutoffs, dated.selectExpr(*extents).first()))
+    links = _links_per_cutoff(dated, log.earliest, {c: past.latest for c, past in histories.items()}, settings)
+
+    standings = ({"cutoff": str(c), "known": f"period >= {c}", "held_out": f"period = {c - 1}"} for c in histories)
+    first_met = aggregate(dated.where("src <> dst"), PAIR, period="max(period)").selectExpr(*PAIR, each_of(standings))
+    counts = ", ".join(f"count_if(held_out AND cutoff = {c})" for c in histories)
     graph, facts = run_together(
         contacts.sparkSession,
-        lambda: Graph.from_links(growing_links(decayed_weights(deltas, settings.decay, run)), run),
-        lambda: store(
-            first_met.selectExpr(*PAIR, standing).where("known OR held_out"),
-            new_links=f"array({', '.join(f'count_if(held_out AND cutoff = {c})' for c in histories)})",
-        ),
+        lambda: Graph.from_links(links, run),
+        lambda: store(first_met.where("known OR held_out"), new_links=f"array({counts})"),
     )
 
     cases = " ".join(f"WHEN {c} THEN {count}L" for c, count in zip(histories, facts.totals["new_links"]))
     new_links = f"CASE cutoff {cases} END"
     pairs = sorted_by_score(ScoreCensus(graph, facts.frame), max(facts.totals["new_links"]), run)
     rows = stack(
-        literal_rows(graph.spark, ({"cutoff": c, "size": size} for c, (size, _) in histories.items())),
+        literal_rows(graph.spark, ({"cutoff": c, "size": past.size} for c, past in histories.items())),
         pairs.rows.where("NOT known").select(*run, "pairs"),
         pairs.with_totals_before(f"ahead < {new_links}", ahead=IS_NEW).select(*run, "held_out"),
     )
@@ -131,5 +108,26 @@ def link_backtest(
     )
 
 
-def _store_with_bounds(contacts: DataFrame) -> Stored:
-    return store(contacts.selectExpr(*ORDERED_PAIR, "ts"), earliest="min(ts)", latest="max(ts)")
+def _links_per_setting(log: StoredLog, decay_percents: Iterable[int], window_counts: Iterable[int]) -> DataFrame:
+    """Return ``(decay_pct, windows, src, dst, weight)``. Runs with the same windows share their counts."""
+    snapshots = each_of({"windows": str(w), "snapshot": log.timeline(w).snapshot_of()} for w in window_counts)
+    deltas = snapshot_deltas(snapshot_counts(log.contacts.selectExpr(*PAIR, snapshots), ["windows"]), ["windows"])
+    per_decay = deltas.selectExpr("*", each_of({"decay_pct": str(percent)} for percent in decay_percents))
+    return growing_links(decayed_weights(per_decay, F.expr("decay_pct / 100"), ["decay_pct", "windows"]))
+
+
+def _links_per_cutoff(
+    dated: DataFrame, earliest: int | None, latest: Mapping[int, int | None], settings: PredictionSettings
+) -> DataFrame:
+    """Return ``(cutoff, src, dst, weight)``. A history that is empty or too short for its windows has no links."""
+
+    def snapshot(cutoff: int) -> str:
+        if latest[cutoff] is None or latest[cutoff] - earliest < settings.windows:
+            return "bigint(NULL)"
+        timeline = Timeline.over(earliest, latest[cutoff], settings.windows)
+        return f"if(period >= {cutoff}, {timeline.snapshot_of()}, NULL)"
+
+    run = ["cutoff"]
+    assigned = dated.selectExpr(*PAIR, each_of({"cutoff": str(c), "snapshot": snapshot(c)} for c in latest))
+    deltas = snapshot_deltas(snapshot_counts(assigned.where("snapshot IS NOT NULL"), run), run)
+    return growing_links(decayed_weights(deltas, settings.decay, run))

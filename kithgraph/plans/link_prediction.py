@@ -61,10 +61,10 @@ def prediction_tables(
     contacts: DataFrame, held_out: DataFrame, settings: PredictionSettings = PredictionSettings()
 ) -> dict[str, DataFrame]:
     """Return a drawing of the scored links and, under ``_test`` names, one of the held-out links on the same nodes."""
-    scores = materialize(score_contacts(contacts, settings))
-    nodes = materialize(link_node_table(scores))
+    graph = Graph.from_links(temporal_graph(contacts, settings))
+    nodes = materialize(link_node_table(graph))
     return {
-        "tlp_link": link_table(scores, "score"),
+        "tlp_link": link_table(link_scores(graph), "score"),
         "tlp_node": nodes,
         "tlp_link_test": link_table(held_out),
         "tlp_node_test": nodes,

@@ -46,7 +46,8 @@ class PredictionStore:
         if version is None or version in self._scores.versions():
             return _compare(self.scores().limit(0), self.scores().limit(0))
         changes = materialize(_compare(self._scores.read(before=version), self._fresh_scores(may_be_too_short)))
-        self._scores.upsert(version, changes.withColumnRenamed("new_score", "score"), deleted="change = 'delete'")
+        differing = changes.where("old_score IS DISTINCT FROM new_score").withColumnRenamed("new_score", "score")
+        self._scores.upsert(version, differing, deleted="change = 'delete'")
         return changes
 
     def scores(self) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from kithgraph.operators.community.contraction import ROWS_AT_VERTEX, crowded_vertices
+from kithgraph.operators.community.contraction import MOST_ROWS_AT_A_VERTEX, crowded_vertices
 from kithgraph.operators.community.growth import Grower, Growth, Step
 from kithgraph.operators.community.search import score_and_walk
 from kithgraph.operators.graph.model import Graph
@@ -80,11 +80,10 @@ class _SavedSearch:
             return None
         tables = {name: log.read([number]) for name, log in self._tables.items()}
         progress = self._progress.read([number])
-        both = stack(tables["states"], progress)
-        largest, moving = both.selectExpr(f"max({ROWS_AT_VERTEX})", "count_if(moving)").first()
-        return Step(
-            number, progress=progress, hubs=crowded_vertices(tables["states"], largest), moving=moving, **tables
-        )
+        everything = stack(tables["links"], tables["states"], progress)
+        largest, rows, moving = everything.selectExpr(MOST_ROWS_AT_A_VERTEX, "count(1)", "count_if(moving)").first()
+        hubs = crowded_vertices(tables["states"], largest, rows)
+        return Step(number, progress=progress, hubs=hubs, moving=moving, **tables)
 
 
 def _fingerprint(graph: Graph, seeds: DataFrame, settings: SearchSettings) -> str:

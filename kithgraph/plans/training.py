@@ -12,8 +12,8 @@ from kithgraph.operators.learning.members import member_features, member_probabi
 from kithgraph.operators.links.evaluation import held_out_pairs
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.metrics import compare_predictors
-from kithgraph.operators.temporal.snapshots import Timeline
-from kithgraph.runtime.scratch import materialize, store
+from kithgraph.operators.temporal.snapshots import StoredLog
+from kithgraph.runtime.scratch import materialize
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import PredictionSettings
 from kithgraph.sources.sinks import Sink, sink_for, write_tables
@@ -33,12 +33,12 @@ def learn_link_probability(
     ``link_model_auc``, which sets the model against the plain score.
     """
     spark, sink = contacts.sparkSession, sink_for(destination)
-    log = store(contacts, earliest="min(ts)", latest="max(ts)")
-    timeline = Timeline.over(log.totals["earliest"], log.totals["latest"], settings.windows)
+    log = StoredLog.of(contacts)
+    timeline = log.timeline(settings.windows)
     model, candidates = run_together(
         spark,
-        lambda: train_link_model(log.frame, timeline.latest, settings),
-        lambda: materialize(candidate_features(ContactHistory.from_contacts(log.frame, settings, timeline))),
+        lambda: train_link_model(log.contacts, timeline.latest, settings),
+        lambda: materialize(candidate_features(ContactHistory.from_contacts(log.contacts, settings, timeline))),
     )
     sink.write("link_model", model.to_table(spark))
     later = held_out_pairs(held_out).selectExpr("*", "true AS met")
@@ -63,11 +63,8 @@ def learn_member_probability(search: Search, seeds: DataFrame, labels: DataFrame
     for fold, model in enumerate(models):
         sink.write(f"member_model_{fold}", model.to_table(spark))
     scored = member_probabilities(examples, models)
-    _report(
-        sink,
-        "member_model_auc",
-        compare_predictors(scored, "target", {"model": "probability", "membership": "is_member"}),
-    )
+    areas = compare_predictors(scored, "target", {"model": "probability", "membership": "is_member"})
+    _report(sink, "member_model_auc", areas)
     return scored.select("id", "target", "probability")
 
 

@@ -23,7 +23,7 @@ def two_hop_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_node_table(spark: SparkSession, folder: str) -> DataFrame:
     """Shape every end of a scored pair as a drawable node."""
-    return result_tables.link_node_table(link_scores(spark, folder))
+    return result_tables.link_node_table(load_contact_graph(spark, folder))
 
 
 def link_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[str], lim
     down. Above the limit up to which Spark does that, the groups are ranked slice by slice instead.
     """
     if limit <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}) AS rank"
+        rank = f"row_number() OVER (PARTITION BY {', '.join(by) or 'true'} ORDER BY {', '.join(order)}) AS rank"
         return frame.selectExpr("*", rank).where(f"rank <= {limit}")
     leading = SortedRows(frame, by, order).with_totals_before(while_true=f"_ahead < {limit}", _ahead="1")
     return leading.selectExpr(*frame.columns, "int(_ahead + 1) AS rank")

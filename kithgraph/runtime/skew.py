@@ -9,20 +9,32 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithgraph.runtime.frames import aggregate, prefixed
-from kithgraph.runtime.scratch import materialize, store
+from kithgraph.runtime.scratch import store
 
 ROWS_PER_TASK_SETTING = "spark.kithgraph.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 MAX_PARTITIONS = 200_000
 
+# No key is worth splitting below this many rows, however small the table.
+_MIN_HOT_ROWS = 10_000
+# A list of hot keys is broadcast up to this length, a few megabytes.
+_MAX_BROADCAST_KEYS = 200_000
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """Return how many rows of a single key one task may be given."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def fair_share(spark: SparkSession, rows: int) -> int:
+    """Return how many of a table's ``rows`` one key may hold: half an average partition, and at most a task's worth."""
+    half_a_partition = rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(rows_per_task(spark), max(_MIN_HOT_ROWS, half_a_partition))
+
+
 def tile_side(spark: SparkSession) -> int:
     """Return the largest group whose rows one task may pair with each other."""
     return math.isqrt(rows_per_task(spark))
@@ -39,7 +51,7 @@ class HotKeys:
     """The ids that have too many rows for one task, each with the number of shards it is split into.
 
     ``shards`` has the columns ``(*by, id, _shards)``, or is None if no id is hot; every join is then a plain one.
-    It is a written table, so Spark broadcasts it while it is small and uses a skew-split shuffle join beyond that.
+    It is broadcast if its counted length allows; a longer one is left to a shuffle join with adaptive skew splitting.
     In the methods, ``on`` lists the join columns, and its last entry is the column that holds the id.
     """
 
@@ -48,26 +60,24 @@ class HotKeys:
 
     @classmethod
     def from_sizes(
-        cls, sizes: DataFrame, size: str, largest: int | None, by: Sequence[str] = (), capacity: int | None = None
+        cls, sizes: DataFrame, size: str, capacity: int, largest: int | None, by: Sequence[str] = ()
     ) -> "HotKeys":
-        """Pick the hot ids from a table that has each id's row count in ``size``, none above ``largest``."""
-        capacity = capacity or rows_per_task(sizes.sparkSession)
-        if (largest or 0) <= capacity:
+        """Split the ids whose ``size`` exceeds ``capacity``. Nothing is read if ``largest`` shows there is none."""
+        if largest is not None and largest <= capacity:
             return cls()
-        hot = sizes.where(f"{size} > {capacity}").selectExpr(*by, "id", f"int(ceil({size} / {capacity})) AS _shards")
-        return cls(materialize(hot), tuple(by))
+        shards = f"int(least(ceil({size} / {capacity}), {MAX_PARTITIONS})) AS _shards"
+        hot = store(sizes.where(f"{size} > {capacity}").selectExpr(*by, "id", shards))
+        if not hot.rows:
+            return cls()
+        return cls(F.broadcast(hot.frame) if hot.rows <= _MAX_BROADCAST_KEYS else hot.frame, tuple(by))
 
     @classmethod
     def counted(
         cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None, capacity: int | None = None
     ) -> "HotKeys":
         """Find the hot ids by counting. The pass is saved if all ``rows``, ``at_most`` in number, fit one task."""
-        capacity = capacity or rows_per_task(rows.sparkSession)
-        if at_most is not None and at_most <= capacity:
-            return cls()
-        sizes = aggregate(rows, on, size="count(1)").where(f"size > {capacity}").withColumnRenamed(on[-1], "id")
-        hot = store(sizes, largest="max(size)")
-        return cls.from_sizes(hot.frame, "size", hot.totals["largest"], on[:-1])
+        sizes = aggregate(rows, on, size="count(1)").withColumnRenamed(on[-1], "id")
+        return cls.from_sizes(sizes, "size", capacity or rows_per_task(rows.sparkSession), at_most, on[:-1])
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"

@@ -55,7 +55,7 @@ class Parsed(NamedTuple):
         """Return this result, or raise :class:`RejectedLinesError` if a larger share of the lines was rejected."""
         if self.rejected > max_rejected * self.lines:
             raise RejectedLinesError(
-                f"{self.rejected} of {self.lines} {self.feed} lines were rejected, more than the {max_rejected:.0%} allowed"
+                f"{self.rejected} of {self.lines} {self.feed} lines were rejected; the limit is {max_rejected:.0%}"
             )
         return self
 

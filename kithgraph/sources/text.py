@@ -32,9 +32,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the text files that :func:`write_numbered_lines` wrote."""
     restore = {code: character for character, code in reversed(_LINE_ESCAPES.items())}
     texts = (f"{_escaped(f'parts[{i}]', restore)} AS {name}" for i, name in enumerate(("feed", "file_name", "line"), 1))
-    return spark.read.text(path).selectExpr("split(value, '\\t', 4) AS parts").selectExpr(
-        "bigint(parts[0]) AS line_id", *texts
-    )
+    parts = spark.read.text(path).selectExpr("split(value, '\\t', 4) AS parts")
+    return parts.selectExpr("bigint(parts[0]) AS line_id", *texts)
 
 
 def write_feed(rows: DataFrame, path: str) -> None:

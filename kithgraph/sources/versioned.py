@@ -75,6 +75,9 @@ class KeyedTable:
 
         Versions must rise. A version that is finished already is left as it is.
         """
+        versions = self.versions()
+        if version not in versions and version < max(versions, default=version):
+            raise ValueError(f"version {version} cannot follow version {versions[-1]}")
         self._changes.write(
             version, rows.selectExpr(*self._columns, f"{version}L AS _version", f"{deleted} AS _deleted")
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.changes import degree_shifts
-from kithgraph.operators.graph.edges import unordered_pairs
+from kithgraph.operators.graph.edges import degrees, unordered_pairs
 from kithgraph.operators.graph.triangles import CORNERS, triangles_through
 from kithgraph.operators.temporal.contacts import valid_contacts
 from kithgraph.plans.edge_maintenance import EdgeStore
@@ -30,7 +30,9 @@ class LiveDegrees(StreamJob):
 
     def initialize(self, edges: DataFrame) -> "LiveDegrees":
         """Store the starting graph before the first batch, unless that has been done."""
-        self._degrees.upsert(0, degree_shifts(self.edge_store.initialize(edges)).withColumnRenamed("shift", "degree"))
+        if not self._degrees.versions():
+            self.edge_store.initialize(edges)
+            self._degrees.upsert(0, degrees(self.edge_store.edges(before=1)))
         return self
 
     def process(self, batch: DataFrame, number: int) -> None:

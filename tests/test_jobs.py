@@ -7,8 +7,10 @@ import pytest
 from kithgraph import JdbcSink, SearchSettings, detect_local_communities, predict_links
 from kithgraph.cli import main
 from kithgraph.operators.community.growth import Grower
-from kithgraph.operators.result_tables import link_node_table, link_table
+from kithgraph.operators.graph.edges import vertices
+from kithgraph.operators.result_tables import link_table, node_table
 from kithgraph.operators.temporal.snapshots import ZeroWidthError
+from kithgraph.plans.community_detection import seed_table
 from kithgraph.plans.edge_maintenance import EdgeStore, TriangleStore
 from kithgraph.plans.prediction_refresh import PredictionStore
 from kithgraph.plans.publishing import publish_result_tables
@@ -79,6 +81,11 @@ def test_community_job_refuses_bad_parameters_before_reading(spark, bad):
         detect_local_communities(spark, "nowhere", "nowhere", destination="nowhere", **{"seeds": [1], **bad})
 
 
+@pytest.mark.parametrize("seeds", ["5, -9,", [5, -9]])
+def test_seeds_can_be_listed_as_text_or_numbers(spark, seeds):
+    assert_rows(seed_table(spark, seeds), [(5,), (-9,)])
+
+
 def test_command_line_reports_bad_parameters_and_lists_queries(spark, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["predict-links", "nowhere", "nowhere", "--windows", "0", "--destination", "nowhere"])
@@ -95,7 +102,7 @@ def test_publishing_replaces_older_tables(spark, tmp_path, kind):
 
     def publish(edges):
         rows = edge_frame(spark, edges)
-        tables = {"links": link_table(rows), "nodes": link_node_table(rows), "nothing": link_table(rows.limit(0))}
+        tables = {"links": link_table(rows), "nodes": node_table(vertices(rows)), "nothing": link_table(rows.limit(0))}
         return publish_result_tables(tables, destination)
 
     publish([(7, 8), (8, 9), (9, 10), (10, 11)])

@@ -13,7 +13,7 @@ from kithgraph.operators.links.census import ScoreCensus
 from kithgraph.operators.links.evaluation import link_auc, link_precision_recall
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.recommend import top_new_links
-from kithgraph.operators.links.two_hop import link_scores
+from kithgraph.operators.links.two_hop import link_scores, scored_vertices
 from kithgraph.operators.temporal.snapshots import Timeline, ZeroWidthError, temporal_graph
 from kithgraph.plans.link_prediction import score_contacts
 from kithgraph.settings import PredictionSettings
@@ -114,6 +114,7 @@ def test_tiled_scores_equal_brute_force_on_random_graphs(cramped):
         (g, *pair, score) for g, links in graphs.items() for pair, score in brute_force.link_scores(links).items()
     ]
     assert_rows(link_scores(graph), expected)
+    assert_rows(scored_vertices(graph), {(g, end) for g, *pair, _ in expected for end in pair})
 
 
 @pytest.mark.parametrize(

@@ -104,6 +104,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         table().upsert(version, frame(spark, "key int, value int", changes.items()), deleted="value IS NULL")
         history.append({key: value for key, value in (history[-1] | changes).items() if value is not None})
     table().upsert(4, frame(spark, "key int, value int", [(99, 99)]))
+    with pytest.raises(ValueError, match="cannot follow"):
+        table().upsert(-1, frame(spark, "key int, value int", []))
     assert dict(table().read(before=3).collect()) == history[3]
     assert dict(table().read().collect()) == history[-1]
     wanted = frame(spark, "key int", [(1,), (2,), (3,)])
