@@ -1,39 +1,42 @@
 """Cheap estimates of quantities whose exact value needs far more than a few passes over the edges."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.graph.triangles import triangle_fans
 from kithgraph.runtime.frames import aggregate
-from kithgraph.settings import require_count, require_number
+from kithgraph.settings import require_number
 
 _HASH_RANGE = 2**48
 _SAMPLE_GROWTH = 4
 
+# A pair that is tried at all has a list of two or more, so from this rate on every one is drawn.
+_ALL_PAIRS = 0.5
+
 
-def approx_triangle_total(graph: Graph, standard_error: float = 0.01, first_sample: int = 50_000) -> DataFrame:
+def approx_triangle_total(graph: Graph, standard_error: float = 0.01) -> DataFrame:
     """Return one row ``(wedges, triangles, transitivity)``; ``wedges`` is exact and the others are estimates.
 
-    Triangles are counted at a hashed sample of about ``first_sample`` pairs and scaled up. The sample grows until
-    its own spread shows a relative ``standard_error`` or less, so a graph with few triangles is counted exactly.
+    Triangles are counted at a hashed sample of the pairs. A pair is drawn with a chance of ``rate`` for each triangle
+    that it could hold, so no draw stands for more than ``1 / rate`` triangles and even a small dense clique cannot be
+    missed. For t triangles that bounds the relative standard error by ``1 / sqrt(rate * t)``. The rate rises until the
+    bound is ``standard_error`` or less, so a graph with few triangles is counted exactly.
     """
     require_number("standard_error", standard_error, above=0)
-    require_count("first_sample", first_sample)
-    rate = min(1.0, first_sample / max(graph.pair_count, 1))
-    while True:
-        fans = triangle_fans(graph, f"pmod(xxhash64(id, nbr), {_HASH_RANGE}) < {math.ceil(rate * _HASH_RANGE)}")
-        found, squares = fans.selectExpr("sum(size(tips))", "sum(pow(size(tips), 2))").first()
-        if rate == 1 or (found and math.sqrt((1 - rate) * squares) <= standard_error * found):
-            break
-        rate = min(1.0, rate * _SAMPLE_GROWTH)
+    needed = 1 / standard_error**2
+    rate = needed / max(graph.pair_count, 1)
+    while (triangles := _sampled_triangles(graph, rate)) * rate < needed and rate < _ALL_PAIRS:
+        rate *= _SAMPLE_GROWTH
     wedges = aggregate(graph.vertices, [], wedges="coalesce(sum(neighbors * (neighbors - 1) div 2), 0)")
-    triangles = double((found or 0) / rate)
-    return wedges.selectExpr(
-        "wedges", f"{triangles} AS triangles", f"try_divide(3 * {triangles}, wedges) AS transitivity"
-    )
+    estimated = wedges.selectExpr("wedges", f"{double(triangles)} AS triangles")
+    return estimated.selectExpr("*", "try_divide(3 * triangles, wedges) AS transitivity")
+
+
+def _sampled_triangles(graph: Graph, rate: float) -> int:
+    chance = f"least({double(rate)} * size(own), 1)"
+    fans = triangle_fans(graph, f"pmod(xxhash64(id, nbr), {_HASH_RANGE}) < {chance} * {_HASH_RANGE}")
+    return round(fans.selectExpr(f"coalesce(sum(size(tips) / {chance}), 0)").first()[0])
 
 
 def approx_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:

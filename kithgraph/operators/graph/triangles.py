@@ -25,14 +25,15 @@ SIDES = each_of(
 
 
 def triangle_fans(graph: Graph, among: str = "true") -> DataFrame:
-    """Find each triangle once, at the pair of its two least-connected corners: ``(*by, id, nbr, tips)``.
+    """Find each triangle once, at the pair of its two least-connected corners: ``(*by, id, nbr, own, tips)``.
 
-    ``tips`` lists the third corners. ``among`` is a SQL condition on ``id`` and ``nbr`` that picks the pairs to try.
+    ``tips`` lists the third corners, which all come from ``own``, the better-connected neighbours of ``id``. ``among``
+    is a SQL condition on the other columns that picks the pairs to try.
     """
     lists = graph.upward_lists
     bases = lists.where("size(above) > 1").selectExpr(*graph.by, "id", "explode(above) AS nbr", "above AS own")
     fans = graph.from_neighbors(lists, bases.where(among))
-    return fans.selectExpr(*graph.by, "id", "nbr", "array_intersect(own, above) AS tips")
+    return fans.selectExpr(*graph.by, "id", "nbr", "own", "array_intersect(own, above) AS tips")
 
 
 def list_triangles(graph: Graph) -> DataFrame:

@@ -1,5 +1,7 @@
 """Learn from a log's own past how likely two strangers with common neighbours are to make contact."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR
@@ -13,6 +15,8 @@ from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import materialize
 from kithgraph.settings import PredictionSettings, require_count
 
+logger = logging.getLogger(__name__)
+
 FEATURES = {
     "log_score": "ln(path_score)",
     "log_common": "ln(common)",
@@ -42,12 +46,12 @@ def train_link_model(
     cutoff = latest - horizon_days * SECONDS_PER_DAY
     try:
         earlier = ContactHistory.from_contacts(contacts.where(f"ts <= {cutoff}"), settings)
-    except ZeroWidthError:
+    except ZeroWidthError as reason:
+        logger.warning("the log is too short to learn from, so every pair gets even odds: %s", reason)
         return LogisticModel(intercept=0.0, weights={})
     later = unordered_pairs(contacts.where(f"ts > {cutoff}"), "true AS met").distinct()
-    examples = candidate_features(earlier).join(later, list(PAIR), "left").selectExpr(
-        *FEATURES, "met IS NOT NULL AS met"
-    )
+    outcomes = candidate_features(earlier).join(later, list(PAIR), "left")
+    examples = outcomes.selectExpr(*FEATURES, "met IS NOT NULL AS met")
     return LogisticModel.fit(materialize(examples), list(FEATURES), "met")
 
 

@@ -19,9 +19,9 @@ def burst_fragments(contacts: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> Data
     return aggregate(slots, [*PAIR, "slot"], first_ts="min(ts)", last_ts="max(ts)", contacts="count(1)").drop("slot")
 
 
-def number_bursts(fragments: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Add ``burst_start``: the first time of the burst that each fragment belongs to. Fragments may overlap."""
-    in_time = "PARTITION BY src, dst ORDER BY first_ts"
-    reached = f"max(last_ts) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = fragments.selectExpr("*", f"if(first_ts - {reached} <= {gap}, NULL, first_ts) AS opens")
-    return opened.selectExpr(*fragments.columns, f"max(opens) OVER ({in_time}) AS burst_start")
+def with_burst_end(fragments: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Add ``burst_end``: the last time of the burst that each fragment belongs to. Fragments may overlap."""
+    newest_first = "PARTITION BY src, dst ORDER BY last_ts DESC"
+    resumed_at = f"min(first_ts) OVER ({newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    closing = fragments.selectExpr("*", f"if({resumed_at} - last_ts <= {gap}, NULL, last_ts) AS closes")
+    return closing.selectExpr(*fragments.columns, f"min(closes) OVER ({newest_first}) AS burst_end")

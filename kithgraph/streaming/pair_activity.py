@@ -6,7 +6,7 @@ from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
 from kithgraph.functions.times import calendar_week, utc_day
 from kithgraph.operators.graph.edges import unordered_pairs
-from kithgraph.operators.temporal.bursts import DEFAULT_GAP_SECONDS, burst_fragments, number_bursts
+from kithgraph.operators.temporal.bursts import DEFAULT_GAP_SECONDS, burst_fragments, with_burst_end
 from kithgraph.operators.temporal.contacts import valid_contacts
 from kithgraph.operators.temporal.snapshots import decayed_weights, growing_links, snapshot_deltas
 from kithgraph.runtime.frames import aggregate, stack
@@ -86,9 +86,8 @@ class WeeklyTemporalGraph(StreamJob):
         weights = self._weights.read()
         latest = weights.selectExpr("coalesce(max(last_week), 0)").first()[0]
         aging = f"pow({double(self._decay)}, {latest} - last_week)"
-        return growing_links(
-            weights.selectExpr(*PAIR, f"weight * {aging} AS weight", f"abs(magnitude * {aging}) AS magnitude")
-        )
+        aged = weights.selectExpr(*PAIR, f"weight * {aging} AS weight", f"abs(magnitude * {aging}) AS magnitude")
+        return growing_links(aged)
 
 
 class LinkRegister(StreamJob):
@@ -125,7 +124,8 @@ class LinkRegister(StreamJob):
 class ContactBursts(StreamJob):
     """Groups each pair's contacts into bursts, which end at a gap of more than ``gap`` seconds.
 
-    A late row can lengthen a burst or join two, which Spark's session windows allow only up to a watermark.
+    A late row can lengthen a burst or join two, which Spark's session windows allow only up to a watermark. Bursts are
+    stored under their last time, so those that ended before a batch begins are dropped at the scan.
     """
 
     source_schema = SCHEMAS["contacts"]
@@ -135,23 +135,23 @@ class ContactBursts(StreamJob):
         require_count("gap", gap)
         self._gap = gap
         schema = "src bigint, dst bigint, first_ts bigint, last_ts bigint, contacts bigint"
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", schema, [*PAIR, "first_ts"])
+        self._bursts = KeyedTable(spark, f"{folder}/bursts", schema, [*PAIR, "last_ts"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Merge the batch with its pairs' stored bursts; a stored burst that now starts earlier loses its row."""
+        """Merge the batch with its pairs' stored bursts; a stored burst that now ends later loses its row."""
         added = store(burst_fragments(valid_contacts(batch), self._gap), since="coalesce(min(first_ts), 0)")
         stored = self._bursts.read(before=number, matching=added.frame.select(*PAIR))
         near = stored.where(f"last_ts >= {added.totals['since'] - self._gap}").selectExpr("*", "true AS stored")
-        parts = materialize(number_bursts(stack(added.frame, near), self._gap))
+        parts = materialize(with_burst_end(stack(added.frame, near), self._gap))
         merged = aggregate(
             parts,
-            [*PAIR, "burst_start"],
-            last_ts="max(last_ts)",
+            [*PAIR, "burst_end"],
+            first_ts="min(first_ts)",
             contacts="sum(contacts)",
             changed="bool_or(stored IS NULL)",
         )
-        changed = merged.where("changed").withColumnRenamed("burst_start", "first_ts")
-        swallowed = parts.where("stored AND first_ts > burst_start")
+        changed = merged.where("changed").withColumnRenamed("burst_end", "last_ts")
+        swallowed = parts.where("stored AND last_ts < burst_end")
         self._bursts.upsert(number, stack(changed, swallowed), deleted="changed IS NULL")
 
     def result(self) -> DataFrame:

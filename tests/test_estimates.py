@@ -1,6 +1,8 @@
 """The estimates stay within their stated error of exact figures from DuckDB."""
 
+import math
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 
 import pytest
 
@@ -21,12 +23,13 @@ def share_within(estimates, truths, relative, absolute):
     ) / len(truths)
 
 
-def test_triangle_total_from_a_sample(spark, larger_folder):
+def test_triangle_total_from_a_sample(spark, data_root):
+    largest_folder = str(data_root / "sf0.1")
     exact = f"""WITH {GRAPH_TABLES}
         SELECT sum(k * (k - 1) // 2), (SELECT sum(triangles) // 3 FROM triangles) FROM degrees"""
-    [(wedges, triangles)] = connect(larger_folder).sql(exact).fetchall()
-    sampled = load_graph(spark, larger_folder)
-    estimate, again = (approx_triangle_total(sampled, first_sample=900).first() for _ in range(2))
+    [(wedges, triangles)] = connect(largest_folder).sql(exact).fetchall()
+    sampled = load_graph(spark, largest_folder)
+    estimate, again = (approx_triangle_total(sampled).first() for _ in range(2))
     assert estimate == again and estimate.wedges == wedges
     assert estimate.triangles != triangles and estimate.triangles == pytest.approx(triangles, rel=0.05)
     assert estimate.transitivity == pytest.approx(3 * estimate.triangles / wedges)
@@ -35,7 +38,13 @@ def test_triangle_total_from_a_sample(spark, larger_folder):
 @pytest.mark.parametrize(("chords", "triangles"), [([], 0.0), ([(0, 2)], 1.0)])
 def test_rare_triangles_are_counted_exactly(spark, chords, triangles):
     chain = graph_of(spark, [*((v, v + 1) for v in range(300)), *chords])
-    assert approx_triangle_total(chain, first_sample=30).first().triangles == triangles
+    assert approx_triangle_total(chain, standard_error=0.2).first().triangles == triangles
+
+
+def test_a_small_clique_that_holds_all_triangles_is_not_missed(spark):
+    clique = list(combinations(range(-100, 0), 2))
+    estimate = approx_triangle_total(graph_of(spark, clique + [(v, v + 1) for v in range(200_000)])).first()
+    assert estimate.triangles == pytest.approx(math.comb(100, 3), rel=0.05)
 
 
 def test_two_hop_reach(spark, larger_folder):
