@@ -1,9 +1,8 @@
 """Count all scored pairs by score, exactly, without listing the pairs that meet only at a giant hub.
 
-Curves, quantiles and cut-offs need to know how many pairs have each score, not which. Vertices with the same weights
-to the same giants are interchangeable there, so they form a *class*, and two classes stand for the product of their
-sizes. Weights come from a few small counts, so classes stay few while a hub's neighbours multiply. Pairs that have
-any other term, or that the caller knows something about, are listed one by one and taken out of their classes' count.
+Curves, quantiles and cut-offs need to know how many pairs have each score, not which. The pairs around giants are
+counted in bulk. Pairs that have any other term, or that the caller knows something about, are listed one by one and
+taken out of that count.
 """
 
 import math
@@ -11,23 +10,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from kithgraph.functions.pairs import ORDERED_PAIR, PAIR, link_level
-from kithgraph.operators.graph.adjacency import Adjacency
+from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
+from kithgraph.operators.links.giants import GIANT_SCORE, GiantPairs
 from kithgraph.operators.links.two_hop import split_at, two_hop_paths
 from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.ranking import SortedRows, top_per_group
-from kithgraph.runtime.scratch import materialize, store
-from kithgraph.runtime.skew import HotKeys, repeat_rows, tile_side
+from kithgraph.runtime.ranking import top_per_group
+from kithgraph.runtime.scratch import materialize
+from kithgraph.runtime.skew import tile_side
 
 # A vertex's weights to the giants are held in one value, so their number is bounded. Further hubs are listed in tiles.
 MAX_GIANTS = 64
 
-_GIANT_SCORE = """aggregate(src_ties, double(NULL), (total, mine) ->
-    aggregate(dst_ties, total, (sum, theirs) ->
-        if(mine.hub = theirs.hub, coalesce(sum, 0) + mine.weight * theirs.weight, sum)))"""
-_FIRST_SHARED_GIANT = "array_min(array_intersect(src_ties.hub, dst_ties.hub))"
-
 
 class ScoreCensus:
     """The scored pairs of ``graph``, marked with ``facts``.
@@ -42,11 +36,12 @@ class ScoreCensus:
         self._keys = [*graph.by, *PAIR]
         self._flags = [] if facts is None else [name for name in facts.columns if name not in self._keys]
         giant_size = max(tile_side(graph.spark), math.isqrt(2 * graph.pair_count))
-        self._at_giants = self._elsewhere = None
+        self._bulk = self._elsewhere = None
         if graph.adjacency.largest > giant_size:
             large = graph.vertices.where(f"neighbors > {giant_size}")
             giants = top_per_group(large, graph.by, ["-neighbors", "id"], MAX_GIANTS)
-            self._at_giants, self._elsewhere = split_at(graph, materialize(giants))
+            at_giants, self._elsewhere = split_at(graph, materialize(giants))
+            self._bulk = GiantPairs(at_giants)
 
     def groups(self) -> DataFrame:
         """Return rows ``(*by, score, *facts, pairs)`` whose ``pairs`` add up, per score and facts, to the true counts.
@@ -54,9 +49,9 @@ class ScoreCensus:
         Single rows can be negative corrections, so sum before using them.
         """
         columns = [*self._graph.by, "score", *self._flags, "pairs"]
-        if self._at_giants is None:
+        if self._bulk is None:
             return self._listed.select(*columns)
-        return self._with_unlisted(self._corrections, self._class_pairs).select(*columns)
+        return self._with_unlisted(self._corrections, self._bulk.by_score()).select(*columns)
 
     def leading(self, count: int) -> DataFrame:
         """Return rows ``(*by, src, dst, score, *facts, pairs)`` that name at least the ``count`` best pairs of all.
@@ -66,12 +61,12 @@ class ScoreCensus:
         to the number of scored pairs.
         """
         columns = [*self._keys, "score", *self._flags, "pairs"]
-        if self._at_giants is None:
+        if self._bulk is None:
             return self._listed.select(*columns)
         by = self._graph.by
         with_facts = self._listed.where(f"at_giants IS NOT NULL AND ({' OR '.join(['false', *self._flags])})").count()
-        named = materialize(self._leading_class_members(count + with_facts).join(self._listed, self._keys, "left_anti"))
-        tally = stack(self._class_pairs, self._corrections, named.selectExpr(*by, "-1L AS pairs"))
+        named = materialize(self._bulk.leading(count + with_facts).join(self._listed, self._keys, "left_anti"))
+        tally = stack(self._bulk.counts(), self._corrections, named.selectExpr(*by, "-1L AS pairs"))
         unnamed = aggregate(tally, by, pairs="coalesce(sum(pairs), 0)")
         return self._with_unlisted(named.selectExpr("*", "1L AS pairs"), unnamed).select(*columns)
 
@@ -85,9 +80,9 @@ class ScoreCensus:
         terms = two_hop_paths(graph, self._elsewhere)
         flags = {name: f"coalesce(bool_or({name}), false)" for name in self._flags}
         pairs = aggregate(stack(terms, self._facts) if flags else terms, self._keys, score="sum(weight)", **flags)
-        if self._at_giants is None:
+        if self._bulk is None:
             return pairs.where("score IS NOT NULL").selectExpr("*", "1L AS pairs")
-        tied = graph.with_ends(pairs, self._ties, "left").selectExpr(*pairs.columns, f"{_GIANT_SCORE} AS at_giants")
+        tied = graph.with_ends(pairs, self._bulk.ties, "left").selectExpr(*pairs.columns, f"{GIANT_SCORE} AS at_giants")
         total = "coalesce(score + at_giants, score, at_giants) AS score"
         stored = materialize(tied.selectExpr("* EXCEPT (score)", total, "1L AS pairs"))
         return stored.where("score IS NOT NULL")
@@ -96,43 +91,3 @@ class ScoreCensus:
     def _corrections(self) -> DataFrame:
         counted_twice = self._listed.where("at_giants IS NOT NULL")
         return counted_twice.selectExpr(*self._graph.by, "at_giants AS score", "-1L AS pairs")
-
-    @cached_property
-    def _ties(self) -> DataFrame:
-        """``(*by, id, ties)``: the giants that a vertex is linked to, in order, with the weights of those links."""
-        by = self._graph.by
-        links = self._at_giants.arcs.selectExpr(*by, "nbr AS id", "struct(id AS hub, weight) AS tie")
-        return materialize(aggregate(links, [*by, "id"], ties="sort_array(collect_list(tie))"))
-
-    @cached_property
-    def _class_pairs(self) -> DataFrame:
-        """Every two classes that share a giant, and every class with itself, with their ``score`` and ``pairs``."""
-        by = self._graph.by
-        classes = materialize(aggregate(self._ties, [*by, "ties"], nbr="min(id)", size="count(1)"))
-        meetings = Adjacency.from_arcs(classes.selectExpr("*", "explode(ties.hub) AS id"), by).wedges("ties", "size")
-        sides = [f"{end}_{name}" for end in PAIR for name in ("ties", "size")]
-        between = meetings.where(f"via = {_FIRST_SHARED_GIANT}").selectExpr(*by, *sides, "src_size * dst_size AS pairs")
-        within = classes.where("size > 1").selectExpr(*by, "ties", "size", "ties", "size", "size * (size - 1) div 2")
-        return between.union(within).selectExpr("*", f"{_GIANT_SCORE} AS score")
-
-    def _leading_class_members(self, count: int) -> DataFrame:
-        """Name the pairs of the best class pairs, as far as they can be among the first ``count``.
-
-        With the members of a class numbered by id, the pair of the i-th and the j-th comes after every pair of
-        earlier members, and there are at least i * j / 2 of those. So a huge tie is never spelled out in full.
-        """
-        by = self._graph.by
-        ranked = SortedRows(self._class_pairs.selectExpr("*", f"{link_level()} AS level"), by, ["-level"])
-        reaching = ranked.with_totals_before(f"ahead < {count}", ahead="pairs")
-        best = ranked.rows.join(materialize(reaching.select(*by, "level").distinct()), [*by, "level"], "left_semi")
-        firsts = repeat_rows(best, f"least(src_size, {2 * count})", number="src_place")
-        places = repeat_rows(firsts, f"least(dst_size, {2 * count} div src_place)", number="dst_place")
-        wanted = store(places.where("src_ties <> dst_ties OR src_place < dst_place"))
-
-        members = materialize(SortedRows(self._ties, [*by, "ties"], ["id"]).with_totals_before(place="1"))
-        pairs = wanted.frame
-        for end, other in (PAIR, PAIR[::-1]):
-            on = [*by, f"{end}_ties", f"{end}_place"]
-            lookup = members.selectExpr(*by, f"ties AS {end}_ties", f"place + 1 AS {end}_place", f"id AS {end}")
-            pairs = HotKeys.counted(wanted.frame, on, wanted.rows).join(pairs, lookup, on, f"{other}_place")
-        return pairs.selectExpr(*by, *ORDERED_PAIR, "score")

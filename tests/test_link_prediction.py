@@ -158,6 +158,17 @@ def test_census_counts_and_orders_pairs_that_it_never_lists(cramped, weights):
     assert sum(row.pairs for row in leading) == len(scores)
 
 
+def test_census_finds_the_best_pairs_when_all_weights_differ_and_some_are_left_out(cramped):
+    rng = random.Random(6)
+    links = {pair: rng.uniform(0.5, 1.5) for pair in links_with_hubs(6, [1.0])}
+    ranking = sorted((-round(score, 6), *pair) for pair, score in brute_force.link_scores(links).items())
+    facts = frame(cramped, "src bigint, dst bigint, known boolean", [(*pair, True) for _, *pair in ranking[:150]])
+    leading = ScoreCensus(weighted_graph(cramped, links), facts).leading(100).collect()
+    named = sorted((-round(row.score, 6), row.src, row.dst) for row in leading if row.src is not None and not row.known)
+    assert named[:100] == ranking[150:250]
+    assert sum(row.pairs for row in leading) == len(ranking)
+
+
 def test_a_hub_with_a_billion_neighbour_pairs_is_evaluated_without_them(spark):
     size = 50_000
     history = history_of(spark, {(0, v): 2.0 if v <= 3 else 1.0 for v in range(1, size + 1)})
