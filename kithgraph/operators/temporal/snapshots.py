@@ -115,6 +115,12 @@ def growing_links(weights: DataFrame) -> DataFrame:
     return weights.where(IS_LINK).drop("magnitude")
 
 
+def signed_weights(weights: DataFrame) -> DataFrame:
+    """Keep all pairs, fading ones too, and add ``is_link``. A weight whose terms cancel becomes exactly 0."""
+    cleaned = f"if(abs(weight) > {double(CANCELLATION_TOLERANCE)} * magnitude, weight, 0) AS weight"
+    return weights.selectExpr("* EXCEPT (weight, magnitude)", cleaned, f"{IS_LINK} AS is_link")
+
+
 def pair_weights(
     contacts: DataFrame, settings: PredictionSettings = PredictionSettings(), timeline: Timeline | None = None
 ) -> DataFrame:

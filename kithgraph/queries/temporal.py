@@ -46,8 +46,7 @@ def snapshot_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 def decayed_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh every pair by its time-decayed change in contact, fading pairs included."""
-    weights = snapshots.pair_weights(load_contacts(spark, folder))
-    return weights.selectExpr("src", "dst", "weight", f"{snapshots.IS_LINK} AS is_link")
+    return snapshots.signed_weights(snapshots.pair_weights(load_contacts(spark, folder)))
 
 
 def temporal_graph(spark: SparkSession, folder: str) -> DataFrame:

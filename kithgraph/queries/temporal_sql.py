@@ -24,7 +24,7 @@ deltas AS (
 ),
 weights AS (
     SELECT src, dst, sum(diff * pow(0.8, snapshot)) AS weight,
-           weight > 1e-12 * sum(abs(diff) * pow(0.8, snapshot)) AS is_link
+           1e-12 * sum(abs(diff) * pow(0.8, snapshot)) AS noise, weight > noise AS is_link
     FROM deltas GROUP BY src, dst
 ),
 links AS (SELECT src, dst, weight FROM weights WHERE is_link)"""
@@ -58,7 +58,8 @@ FROM volume JOIN active USING (snapshot), span"""
 
 SNAPSHOT_DELTAS = f"WITH {CONTACT_TABLES} SELECT src, dst, snapshot, contacts, diff FROM deltas"
 
-DECAYED_WEIGHTS = f"WITH {CONTACT_TABLES} SELECT src, dst, weight, is_link FROM weights"
+DECAYED_WEIGHTS = f"""
+WITH {CONTACT_TABLES} SELECT src, dst, if(abs(weight) > noise, weight, 0) AS weight, is_link FROM weights"""
 
 TEMPORAL_GRAPH = f"WITH {CONTACT_TABLES} SELECT src, dst, weight FROM links"
 
