@@ -1,0 +1,28 @@
+"""Keys for texts, and joins that look such keys up."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from kithgraph.runtime.scratch import Stored
+from kithgraph.runtime.skew import HotKeys, rows_per_task
+
+_MAX_BROADCAST_ROWS = 200_000
+_MAX_BROADCAST_BYTES = 16 << 20
+
+
+def fingerprint(string: str) -> str:
+    """Build the SQL for a 128-bit digest of a string. Null has a digest of its own, so it can be joined on."""
+    return f"coalesce(substring(unhex(sha1({string})), 1, 16), X'')"
+
+
+def look_up(rows: DataFrame, table: Stored, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to a stored table.
+
+    The table is broadcast if its counted rows allow, and its total ``bytes`` where its columns vary in width. Beyond
+    that, the frequent keys are counted and salted by a hash of the SQL expression ``spread_by``.
+    """
+    few = table.rows <= min(_MAX_BROADCAST_ROWS, rows_per_task(rows.sparkSession))
+    if few and (table.totals.get("bytes") or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(table.frame.hint("broadcast"), list(on), how)
+    return HotKeys.counted(rows, on).join(rows, table.frame, on, spread_by, how)
