@@ -1,7 +1,7 @@
 """Words of a batch of texts, found, hashed and looked up without making a Python object for each."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +39,17 @@ def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``w`` is ``data[starts[w]:ends[w]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
+    """The words of texts that lie in ``data``, one space apart.
+
+    Word ``w`` is ``data[starts[w]:ends[w]]``. Text ``t`` begins at byte ``origins[t]`` and has the words
+    ``bounds[t]:bounds[t + 1]``.
+    """
 
     data: bytes
     separators: bytes
     starts: np.ndarray
     ends: np.ndarray
+    origins: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -55,14 +60,23 @@ class Words:
         in_word = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         starts, ends = edges[0::2] + 1, edges[1::2] + 1
-        bounds = np.searchsorted(starts, ragged.bounds_of([len(text) + 1 for text in encoded]))
-        return cls(data.lower() if lower else data, separators, starts, ends, bounds)
+        origins = ragged.bounds_of([len(text) + 1 for text in encoded]) + 1
+        return cls(data.lower() if lower else data, separators, starts, ends, origins, np.searchsorted(starts, origins))
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def chopped(self, longest: int) -> "Words":
+        """Cut every word of more than ``longest`` bytes into consecutive words of at most that length."""
+        parts = -(-(self.ends - self.starts) // longest)
+        if parts.max(initial=1) == 1:
+            return self
+        starts = np.repeat(self.starts, parts) + longest * ragged.ranges(0, parts)
+        ends = np.minimum(starts + longest, np.repeat(self.ends, parts))
+        return replace(self, starts=starts, ends=ends, bounds=ragged.bounds_of(parts)[self.bounds])
+
     def hashes(self) -> np.ndarray:
         """Hash every word to 64 bits, eight bytes at a time. The hash is the same in every process."""
         octets = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
@@ -83,7 +97,7 @@ class Words:
 
 
 class WordMemo:
-    """Remembers what a costly function of single words returned, for up to about ``capacity`` words.
+    """Remembers what a costly function of single words returned, in about ``capacity`` bytes.
 
     Frequent words are met early, so a full memo keeps its older half.
     """
@@ -95,8 +109,9 @@ class WordMemo:
 
     def look_up(self, words: Words) -> tuple[pa.Array, np.ndarray]:
         """Return the values of the distinct words, and for each word the position of its value."""
-        if len(self._words) > self._capacity:
-            self._words, self._values = self._words[: self._capacity // 2], self._values[: self._capacity // 2]
+        while len(self._words) and self._words.nbytes + self._values.nbytes > self._capacity:
+            older = len(self._words) // 2
+            self._words, self._values = self._words[:older], self._values[:older]
         encoded = words.column().dictionary_encode()
         asked_as = pc.index_in(self._words, value_set=encoded.dictionary).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)

@@ -4,9 +4,11 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from importlib import resources
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -49,7 +51,8 @@ def batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Iter
     """Prepare the executors for this package's code, and return a function that types columns as ``schema``."""
     _ship_package(spark.sparkContext)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    types = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema, prefers_large_types=large)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = to_arrow_schema(fields, prefers_large_types=large)
 
     def as_batch(columns: Iterable) -> pa.RecordBatch:
         typed = [
@@ -61,6 +64,22 @@ def batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Iter
     return as_batch
 
 
+def per_worker(spark: SparkSession, build: Callable, *arguments: Any) -> Callable[[], Any]:
+    """Broadcast ``arguments``, of bounded size, and return a getter for ``build(*arguments)``, made once per worker."""
+    shared = spark.sparkContext.broadcast(_Deferred(build, arguments))
+    return lambda: shared.value.built
+
+
+@dataclass
+class _Deferred:
+    build: Callable
+    arguments: tuple
+
+    @cached_property
+    def built(self) -> Any:
+        return self.build(*self.arguments)
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     """Read a tokenizer file. A relative name is looked up in ``folder``, by default that in ``TOKENIZER_DIR``."""
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_bytes()
