@@ -1,4 +1,8 @@
-"""Folder listings on whichever file system a path names: local, HDFS or an object store."""
+"""Folders on whichever file system a path names: local, HDFS or an object store."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +25,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet, on the same file system."""
+    file_system, new_path = resolve(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(resolve(spark, source)[1], new_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder, which Spark's readers ignore, and remove it with whatever the block leaves in it."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)

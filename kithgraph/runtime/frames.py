@@ -14,6 +14,12 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataF
     return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
 
 
+def digest(frame: DataFrame) -> str:
+    """Build the SQL aggregate that sums a hash of every row. Order does not matter, repeats do, and parts add up."""
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in frame.columns)
+    return f"coalesce(sum(CAST(xxhash64({values}) AS decimal(28, 0))), 0)"
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows.
 

@@ -7,14 +7,14 @@ any executor, and its true size is known to the optimizer, so Spark broadcasts i
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.runtime import files
@@ -22,7 +22,7 @@ from kithgraph.runtime import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PROCESS_FOLDER = f"kithgraph-scratch-{uuid.uuid4().hex}"
-_TABLES_OF_SCOPE: ContextVar[list[str] | None] = ContextVar("tables_of_scope", default=None)
+_TRACKERS: ContextVar[tuple["ScratchTables", ...]] = ContextVar("trackers", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kithgraph-"))
     return context.getCheckpointDir()
@@ -49,9 +49,23 @@ def _scratch_folder(spark: SparkSession) -> str:
     file_system, path = files.resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if file_system.getUri().getScheme() == "file" and not _on_one_machine(spark):
+        _require_shared(spark, f"{folder}/{uuid.uuid4().hex}")
     return folder
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def _require_shared(spark: SparkSession, path: str) -> None:
+    """A local path may be a common mount or each machine's own disk. Only what comes back from it can tell."""
+    tasks = spark.sparkContext.defaultParallelism
+    spark.range(tasks, numPartitions=tasks).write.parquet(path)
+    if spark.read.schema("id bigint").option("ignoreMissingFiles", "true").parquet(path).count() != tasks:
+        raise RuntimeError(f"{CHECKPOINT_SETTING} names a folder that the executors do not share")
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate table, with the figures gathered while it was written."""
@@ -75,7 +89,7 @@ def store(frame: DataFrame, **totals: str) -> Stored:
     """Write ``frame`` as an intermediate table. ``totals`` are SQL aggregates, evaluated during that same pass."""
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"_rows": "count(1)", **totals}.items()]
-    name = uuid.uuid4().hex
+    name = _new_name()
     table = _write_and_read(frame.observe(observation, *aggregates), name)
     figures = observation.get
     return Stored(table, figures["_rows"], figures, name)
@@ -83,7 +97,26 @@ def store(frame: DataFrame, **totals: str) -> Stored:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it without its lineage."""
-    return _write_and_read(frame, uuid.uuid4().hex)
+    return _write_and_read(frame, _new_name())
+
+
+def store_in_buckets(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write one sorted file per bucket of ``keys``, and return a scan that Spark knows to be partitioned so.
+
+    Spark keeps that knowledge only for tables in its catalog. The entry is needed just until the scan is planned.
+    """
+    spark, entry = frame.sparkSession, f"kithgraph_scratch_{uuid.uuid4().hex}"
+    writer = _writer(frame.repartition(buckets, *keys)).bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(entry, format="parquet", path=scratch_path(spark))
+    try:
+        return spark.table(entry).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {entry}")
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """Name an unused folder for intermediate files of any format. It is released like a table."""
+    return f"{_scratch_folder(spark)}/{_new_name()}"
 
 
 def read_together(tables: list[Stored]) -> DataFrame:
@@ -92,17 +125,38 @@ def read_together(tables: list[Stored]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
 
 
+@dataclass(frozen=True)
+class ScratchTables:
+    """The intermediate tables that one part of a job has made."""
+
+    spark: SparkSession
+    names: list[str] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Give their space back once nothing will read them again."""
+        for name in self.names:
+            _release(self.spark, name)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release the intermediate tables made inside the block when it ends. Results must be written out before that."""
-    names: list[str] = []
-    token = _TABLES_OF_SCOPE.set(names)
+def tracked_tables(spark: SparkSession) -> Iterator[ScratchTables]:
+    """Note the intermediate tables made inside the block, so that they can be released together later."""
+    tables = ScratchTables(spark)
+    token = _TRACKERS.set((*_TRACKERS.get(), tables))
     try:
-        yield
+        yield tables
     finally:
-        _TABLES_OF_SCOPE.reset(token)
-        for name in names:
-            _release(spark, name)
+        _TRACKERS.reset(token)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the intermediate tables made inside the block when it ends. Results must be written out before that."""
+    with tracked_tables(spark) as tables:
+        try:
+            yield
+        finally:
+            tables.release()
 
 
 def _release(spark: SparkSession, name: str) -> None:
@@ -111,10 +165,19 @@ def _release(spark: SparkSession, name: str) -> None:
     file_system.delete(path, True)
 
 
+def _new_name() -> str:
+    name = uuid.uuid4().hex
+    for tables in _TRACKERS.get():
+        tables.names.append(name)
+    return name
+
+
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def _write_and_read(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
-    if (scope := _TABLES_OF_SCOPE.get()) is not None:
-        scope.append(name)
     path = f"{_scratch_folder(spark)}/{name}"
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    _writer(frame).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

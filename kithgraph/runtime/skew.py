@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.runtime.frames import aggregate, prefixed
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.scratch import Stored, store
 
 ROWS_PER_TASK_SETTING = "spark.kithgraph.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -20,8 +20,9 @@ MAX_PARTITIONS = 200_000
 
 # No key is worth splitting below this many rows, however small the table.
 _MIN_HOT_ROWS = 10_000
-# A list of hot keys is broadcast up to this length, a few megabytes.
+# A table of keys and a few numbers is broadcast up to this length, a few megabytes.
 _MAX_BROADCAST_KEYS = 200_000
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -108,6 +109,26 @@ class HotKeys:
         return rows.join(self.shards.withColumnRenamed("id", on[-1]), [*self.by, on[-1]], "left")
 
 
+def look_up(rows: DataFrame, table: Stored, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to a stored table.
+
+    The table is broadcast if its counted rows allow, and its total ``bytes`` where its columns vary in width. Beyond
+    that, the frequent keys are counted and salted by a hash of the SQL expression ``spread_by``.
+    """
+    few = table.rows <= min(_MAX_BROADCAST_KEYS, rows_per_task(rows.sparkSession))
+    if few and (table.totals.get("bytes") or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.frame), list(on), how)
+    return HotKeys.counted(rows, on).join(rows, table.frame, on, spread_by, how)
+
+
+def join_across_runs(rows: DataFrame, lookup: DataFrame, on: Sequence[str], runs: Sequence[str]) -> DataFrame:
+    """Join ``rows``, which hold a key once per value of ``runs``, to ``lookup``. A key of many runs is salted."""
+    if not runs:
+        return rows.join(lookup, list(on))
+    stored = store(rows)
+    return HotKeys.counted(stored.frame, on, stored.rows).join(stored.frame, lookup, on, ", ".join(runs))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_hot: HotKeys, right_hot: HotKeys, matches: float
 ) -> DataFrame:
