@@ -159,7 +159,7 @@ def _run_stream(options: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.destination:
-        _destination(options).write(options.name.replace("-", "_"), result)
+        _destination(options).replace({options.name.replace("-", "_"): result})
     else:
         result.show(truncate=False)
 

@@ -117,7 +117,7 @@ def _read(
     rejected = parsed.totals["rejected"]
     bad = parsed.frame.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
     if quarantine is not None:
-        quarantine.write(f"rejected_{feed}", bad)
+        quarantine.replace({f"rejected_{feed}": bad})
     if strict and rejected:
         example = bad.first()
         raise RejectedLinesError(

@@ -1,22 +1,35 @@
-"""Destinations for result tables: a folder of Parquet tables, or a database reached over JDBC."""
+"""Destinations for result tables: a folder of Parquet tables, or a database reached over JDBC.
 
-from collections.abc import Mapping
+Tables are replaced together. All are written under staging names first, and take their places only once every one of
+them is complete, so a job that fails leaves the last good tables as they were.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
+from kithgraph.runtime import files
 from kithgraph.runtime.threads import run_together
 
+# How a table is renamed in the databases, named as in their URLs, that do not take the usual statement.
+_USUAL_RENAME = "ALTER TABLE {} RENAME TO {}"
+_RENAMES = {"db2": "RENAME TABLE {} TO {}", "derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
+_DEFAULT_CONNECTIONS = 10
+
 
 class Sink(Protocol):
     """A place that holds named tables."""
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace the table ``name``; none of its older rows survive."""
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the named tables, or none of them if one cannot be written. None of their older rows stay."""
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         """Read the table ``name`` back. Its ``schema``, if known, may save a look at the table."""
@@ -24,7 +37,10 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Keeps each table as Parquet in ``<folder>/<name>``. Nothing else in the folder is touched."""
+    """Keeps each table as Parquet in ``<folder>/<name>``.
+
+    A table that is replaced is never deleted. It is kept in ``<folder>/_previous``, for its owner to restore or remove.
+    """
 
     folder: str
 
@@ -35,9 +51,15 @@ class FolderSink:
     def __str__(self) -> str:
         return self.folder
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace the table ``name``."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write the tables side by side, then move them into place."""
+        spark = _session_of(tables)
+        with files.staging_folder(spark, self.folder) as staging:
+            run_together(spark, *(partial(rows.write.parquet, f"{staging}/{name}") for name, rows in tables.items()))
+            for name in tables:
+                if files.exists(spark, f"{self.folder}/{name}"):
+                    files.move(spark, f"{self.folder}/{name}", f"{self.folder}/_previous/{name}-{uuid.uuid4().hex}")
+                files.move(spark, f"{staging}/{name}", f"{self.folder}/{name}")
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         """Read the table ``name`` back."""
@@ -55,13 +77,65 @@ class JdbcSink:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace the table ``name``; every partition writes over a connection of its own."""
-        rows.write.jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Fill staging tables, every partition over its own connection, then rename them in one transaction."""
+        spark = _session_of(tables)
+        staged = {name: f"{name}_{uuid.uuid4().hex[:8]}" for name in tables}
+        rename = _RENAMES.get(re.split("[:/]", self.url)[1], _USUAL_RENAME)
+        try:
+            writers = (partial(rows.write.jdbc, self.url, staged[name]) for name, rows in tables.items())
+            run_together(spark, *(partial(write, properties=dict(self.properties)) for write in writers))
+            self._drop_then(spark, list(staged), [rename.format(staged[name], name) for name in staged])
+        except Exception:
+            self._drop_then(spark, list(staged.values()), [])
+            raise
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read the table ``name`` back, with the schema that the database reports."""
-        return spark.read.jdbc(self.url, name, properties=dict(self.properties))
+        """Read the table ``name`` back over several connections, with the schema that the database reports.
+
+        The rows are divided by their first integer column, or else by the last digit of their first text, which in a
+        link table ends a vertex id.
+        """
+        read = partial(spark.read.jdbc, self.url, name, properties=dict(self.properties))
+        columns, quoted = read().schema, self._dialect(spark).quoteIdentifier
+        numbers = [quoted(column.name) for column in columns if isinstance(column.dataType, IntegralType)]
+        texts = [quoted(column.name) for column in columns if isinstance(column.dataType, StringType)]
+        if numbers:
+            count = int(self.properties.get("numPartitions", _DEFAULT_CONNECTIONS))
+            return read(predicates=[f"COALESCE(ABS(MOD({numbers[0]}, {count})), 0) = {part}" for part in range(count)])
+        if texts:
+            digits = [f"{texts[0]} LIKE '%{digit}'" for digit in range(1, 10)]
+            return read(predicates=[*digits, f"{texts[0]} IS NULL OR NOT ({' OR '.join(digits)})"])
+        return read()
+
+    def _drop_then(self, spark: SparkSession, tables: list[str], statements: list[str]) -> None:
+        """Drop those of the tables that exist and run the statements, as one transaction where the database can."""
+        utilities = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        with self._connection(spark, tables[0]) as connection:
+            present = [name for name in tables if utilities.tableExists(connection, self._options(spark, name))]
+            connection.setAutoCommit(False)
+            try:
+                for sql in [*(f"DROP TABLE {name}" for name in present), *statements]:
+                    connection.createStatement().executeUpdate(sql)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: str) -> Iterator:
+        connection = self._dialect(spark).createConnectionFactory(self._options(spark, table)).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _options(self, spark: SparkSession, table: str):
+        options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite")
+        return options(self.url, table, spark._jvm.PythonUtils.toScalaMap(dict(self.properties)))
 
 
 def sink_for(destination: Sink | str | PathLike, properties: Mapping[str, str] | None = None) -> Sink:
@@ -73,7 +147,10 @@ def sink_for(destination: Sink | str | PathLike, properties: Mapping[str, str] |
 
 
 def write_tables(sink: Sink, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace all ``tables``, side by side, and return them as read back from the sink."""
-    spark = next(iter(tables.values())).sparkSession
-    run_together(spark, *(partial(sink.write, name, rows) for name, rows in tables.items()))
-    return {name: sink.read(spark, name, rows.schema) for name, rows in tables.items()}
+    """Replace all ``tables`` and return them as read back from the sink."""
+    sink.replace(tables)
+    return {name: sink.read(rows.sparkSession, name, rows.schema) for name, rows in tables.items()}
+
+
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
