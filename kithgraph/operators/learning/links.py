@@ -1,21 +1,20 @@
 """Learn from a log's own past how likely two strangers with common neighbours are to make contact."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
+from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import PAIR
 from kithgraph.functions.times import SECONDS_PER_DAY
 from kithgraph.operators.graph.edges import edge_ends, unordered_pairs
 from kithgraph.operators.learning.logistic import LogisticModel
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.two_hop import neighborhood_scores
-from kithgraph.operators.temporal.snapshots import ZeroWidthError
+from kithgraph.operators.temporal.snapshots import StoredLog, Timeline
 from kithgraph.runtime.frames import aggregate
-from kithgraph.runtime.scratch import materialize
+from kithgraph.runtime.scratch import materialize, scratch_scope, store
 from kithgraph.settings import PredictionSettings, require_count
 
-logger = logging.getLogger(__name__)
+_HIDDEN_SHARE = 1 / 6
 
 FEATURES = {
     "log_score": "ln(path_score)",
@@ -39,20 +38,33 @@ def candidate_features(history: ContactHistory) -> DataFrame:
 
 
 def train_link_model(
-    contacts: DataFrame, latest: int, settings: PredictionSettings = PredictionSettings(), horizon_days: int = 30
+    log: StoredLog,
+    settings: PredictionSettings = PredictionSettings(),
+    horizon_days: int = 30,
+    max_examples: int = 1_000_000,
 ) -> LogisticModel:
-    """Hide the ``horizon_days`` before ``latest``, score the earlier contacts, and learn which candidates then met."""
+    """Hide the last sixth of the log's span, score the earlier contacts, and learn which candidates then met.
+
+    At most about ``max_examples`` candidates that met, and as many that did not, are drawn for the fit by a hash of
+    their ids. The learned odds are then corrected for that draw, and scaled from the hidden time to ``horizon_days``.
+    """
     require_count("horizon_days", horizon_days)
-    cutoff = latest - horizon_days * SECONDS_PER_DAY
-    try:
-        earlier = ContactHistory.from_contacts(contacts.where(f"ts <= {cutoff}"), settings)
-    except ZeroWidthError as reason:
-        logger.warning("the log is too short to learn from, so every pair gets even odds: %s", reason)
-        return LogisticModel(intercept=0.0, weights={})
-    later = unordered_pairs(contacts.where(f"ts > {cutoff}"), "true AS met").distinct()
-    outcomes = candidate_features(earlier).join(later, list(PAIR), "left")
-    examples = outcomes.selectExpr(*FEATURES, "met IS NOT NULL AS met")
-    return LogisticModel.fit(materialize(examples), list(FEATURES), "met")
+    require_count("max_examples", max_examples)
+    whole = log.timeline(settings.windows)
+    hidden = max(int(_HIDDEN_SHARE * (whole.latest - whole.earliest)), 1)
+    cutoff = whole.latest - hidden
+    timeline = Timeline(whole.earliest, cutoff, max((cutoff - whole.earliest) // settings.windows, 1))
+    with scratch_scope(log.contacts.sparkSession):
+        earlier = ContactHistory.from_contacts(log.contacts.where(f"ts <= {cutoff}"), settings, timeline)
+        later = store(unordered_pairs(log.contacts.where(f"ts > {cutoff}"), "true AS met").distinct())
+        most_candidates = earlier.graph.adjacency.sizes.totals["squares"] / 2
+        met_rate, other_rate = (max_examples / max(count, max_examples) for count in (later.rows, most_candidates))
+        outcomes = candidate_features(earlier).join(later.frame, list(PAIR), "left")
+        draw = f"pmod(xxhash64(src, dst), {2**52}) / {2**52}"
+        drawn = outcomes.where(f"{draw} < if(met, {double(met_rate)}, {double(other_rate)})")
+        examples = materialize(drawn.selectExpr(*FEATURES, "met IS NOT NULL AS met"))
+        model = LogisticModel.fit(examples, list(FEATURES), "met")
+    return model.with_odds_times(other_rate / met_rate * horizon_days * SECONDS_PER_DAY / hidden)
 
 
 def link_probabilities(candidates: DataFrame, model: LogisticModel) -> DataFrame:

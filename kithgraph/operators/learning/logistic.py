@@ -1,5 +1,6 @@
 """Logistic regression whose fitted form is a SQL expression and whose saved form is a small table."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from kithgraph.functions.literals import double
 from kithgraph.runtime.frames import literal_rows
 
+logger = logging.getLogger(__name__)
+
 _INTERCEPT = "(intercept)"
 _PRIOR_PRECISION = 1.0
-_MIN_EXAMPLES_PER_CLASS = 5
 _SIGNIFICANT_DIGITS = 7
 _DECIMALS = 9
 
@@ -31,12 +33,15 @@ class LogisticModel:
         """Fit to stored ``examples`` with a boolean ``label``, by distributed Newton steps under a weak ridge penalty.
 
         Newton's method reaches the one optimum however the rows are partitioned, and the coefficients are cut to a few
-        digits, so the same examples give the same model. With too few of either class, only the base rate is learned.
+        digits, so the same examples give the same model. The penalty keeps it finite however small a class is. If a
+        class is missing or no feature varies, there is only the base rate to learn, and a warning says so.
         """
         moments = (f"struct(avg({name}), stddev_pop({name}))" for name in features)
         rows, positives, *spreads = examples.selectExpr("count(1)", f"count_if({label})", *moments).first()
         varying = {name: (mean, spread) for name, (mean, spread) in zip(features, spreads) if (spread or 0) > 1e-9}
-        if min(positives, rows - positives) < _MIN_EXAMPLES_PER_CLASS or not varying:
+        if positives in (0, rows) or not varying:
+            message = "only the base rate is learned: %d of %d examples are positive, and %d features vary"
+            logger.warning(message, positives, rows, len(varying))
             return cls(math.log((positives + 0.5) / (rows - positives + 0.5)), {})
 
         standardized = ", ".join(
@@ -57,6 +62,10 @@ class LogisticModel:
         weights = dict(table.select("feature", "weight").collect())
         return cls(weights.pop(_INTERCEPT), weights)
 
+    def with_odds_times(self, factor: float) -> "LogisticModel":
+        """Return the model that gives every row ``factor`` times the odds."""
+        return LogisticModel(_shortened(self.intercept + math.log(factor)), self.weights)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Return the model as rows ``(feature, weight)``."""
         terms = {_INTERCEPT: self.intercept, **self.weights}

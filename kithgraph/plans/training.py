@@ -30,17 +30,17 @@ def learn_link_probability(
     """Return ``(src, dst, score, held_out, probability)`` for every scored pair without a contact.
 
     The model learns from the contacts alone and is saved as ``link_model``. ``held_out`` only serves the report
-    ``link_model_auc``, which sets the model against the plain score.
+    ``link_model_auc``, which sets the model against the plain score. The candidates are written once, as scored.
     """
     spark, sink = contacts.sparkSession, sink_for(destination)
     log = StoredLog.of(contacts)
     timeline = log.timeline(settings.windows)
     model, candidates = run_together(
         spark,
-        lambda: train_link_model(log.contacts, timeline.latest, settings),
-        lambda: materialize(candidate_features(ContactHistory.from_contacts(log.contacts, settings, timeline))),
+        lambda: train_link_model(log, settings),
+        lambda: candidate_features(ContactHistory.from_contacts(log.contacts, settings, timeline)),
     )
-    sink.write("link_model", model.to_table(spark))
+    sink.replace({"link_model": model.to_table(spark)})
     later = held_out_pairs(held_out).selectExpr("*", "true AS met")
     marked = link_probabilities(candidates, model).join(later, list(PAIR), "left")
     scored = materialize(marked.selectExpr(*PAIR, "score", "met IS NOT NULL AS held_out", "probability"))
@@ -60,8 +60,7 @@ def learn_member_probability(search: Search, seeds: DataFrame, labels: DataFrame
     )
     examples = materialize(features.join(targets, "id", "left"))
     models = train_member_models(examples)
-    for fold, model in enumerate(models):
-        sink.write(f"member_model_{fold}", model.to_table(spark))
+    sink.replace({f"member_model_{fold}": model.to_table(spark) for fold, model in enumerate(models)})
     scored = member_probabilities(examples, models)
     areas = compare_predictors(scored, "target", {"model": "probability", "membership": "is_member"})
     _report(sink, "member_model_auc", areas)
