@@ -7,7 +7,7 @@ does not depend on the order of arrival or on redelivery.
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import BOTH_ENDS, ORDERED_PAIR, PAIR
-from kithgraph.operators.graph.edges import edge_ends
+from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, edge_ends
 from kithgraph.operators.graph.triangles import CORNERS, triangles_through
 from kithgraph.runtime.frames import aggregate
 
@@ -40,15 +40,16 @@ def degree_shifts(changed: DataFrame) -> DataFrame:
     return aggregate(edge_ends(changed, "shift"), ["id"], shift="sum(shift)")
 
 
-def triangle_shifts(old_pairs: DataFrame, changed: DataFrame) -> DataFrame:
+def triangle_shifts(old_arcs: DataFrame, changed: DataFrame) -> DataFrame:
     """Return ``(id, shift)`` for the vertices whose number of triangles the changed pairs move.
 
-    Only triangles with a changed side are looked at, each once. One with both an added and a removed side exists
-    neither before nor after.
+    ``old_arcs`` holds ``(id, nbr)`` for at least the earlier edges at their ends. Only triangles with a changed side
+    are looked at, each once. One with both an added and a removed side exists neither before nor after.
     """
     flipped = changed.where("shift <> 0").select(*PAIR, "shift")
-    steady = old_pairs.join(flipped, list(PAIR), "left_anti").selectExpr(*PAIR, "0 AS shift")
-    corners = triangles_through(steady.union(flipped), flipped, "shift").selectExpr(
+    moved = flipped.selectExpr(BOTH_DIRECTIONS, "shift")
+    steady = old_arcs.join(moved, ["id", "nbr"], "left_anti").selectExpr("id", "nbr", "0 AS shift")
+    corners = triangles_through(steady.union(moved), flipped, "shift").selectExpr(
         f"explode(array({', '.join(CORNERS)})) AS id", "int(sides[0] >= 0) - int(sides[2] <= 0) AS shift"
     )
     return aggregate(corners, ["id"], shift="sum(shift)").where("shift <> 0")

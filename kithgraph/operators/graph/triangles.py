@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
 from kithgraph.operators.graph.adjacency import Adjacency
-from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, vertices
+from kithgraph.operators.graph.edges import vertices
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, each_of, stack
-from kithgraph.runtime.scratch import materialize
+from kithgraph.runtime.scratch import materialize, store
+from kithgraph.runtime.skew import look_up
 
 CORNERS = ("id_a", "id_b", "id_c")
 SORTED_CORNERS = (
@@ -74,15 +75,15 @@ def edge_common_neighbors(graph: Graph) -> DataFrame:
     return counts.selectExpr("*", "common > 0 AS shares_neighbor")
 
 
-def triangles_through(pairs: DataFrame, chosen: DataFrame, value: str) -> DataFrame:
-    """List, once each, the triangles of ``pairs`` that have a side in ``chosen``, a subset of them.
+def triangles_through(arcs: DataFrame, chosen: DataFrame, value: str) -> DataFrame:
+    """List, once each, the triangles that have a side among the distinct pairs ``(src, dst, value)`` in ``chosen``.
 
-    Both tables hold distinct ``(src, dst, value)`` with ``src <= dst``. Returns ``(id_a, id_b, id_c, sides)``, where
-    ``sides`` is the sorted array of the three sides' values. Only the arcs at the ends of ``chosen`` are shuffled,
-    so the work follows the size of a change and not of the graph.
+    ``arcs`` holds ``(id, nbr, value)`` for at least all edges at the ends of those pairs. Returns
+    ``(id_a, id_b, id_c, sides)``, where ``sides`` is the sorted array of the three sides' values. The work follows the
+    size of a change and not of the graph.
     """
     chosen = chosen.where("src <> dst").select(*PAIR, value)
-    arcs = pairs.where("src <> dst").selectExpr(BOTH_DIRECTIONS, value)
-    nearby = Adjacency.from_arcs(materialize(arcs.join(materialize(vertices(chosen)), "id", "left_semi")))
+    at_ends = look_up(arcs.where("id <> nbr"), store(vertices(chosen)), ["id"], "nbr", "left_semi")
+    nearby = Adjacency.from_arcs(materialize(at_ends))
     sides = f"sort_array(array({value}, src_{value}, dst_{value})) AS sides"
     return nearby.common_neighbors(chosen, value).selectExpr(*SORTED_CORNERS, sides).distinct()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.pairs import BOTH_ENDS, ORDERED_PAIR, PAIR
 from kithgraph.operators.graph.changes import IS_VALID_CHANGE, effective_changes, triangle_shifts, winning_changes
+from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, unordered_pairs
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.graph.triangles import triangle_counts
-from kithgraph.runtime.scratch import materialize
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import require_count
 from kithgraph.sources.tables import SCHEMAS
@@ -17,7 +17,7 @@ class EdgeStore:
     """The distinct unordered pairs of a graph, kept in ``folder``.
 
     A removed pair keeps its row, marked absent, so that an older change that arrives late still loses to it. Invalid
-    changes go to ``quarantine``.
+    changes go to ``quarantine``, each once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,13 +39,13 @@ class EdgeStore:
         """
         version = max(self._pairs.versions(), default=0) + 1 if version is None else version
         require_count("version", version)
+        invalid = changes.where(f"NOT {IS_VALID_CHANGE}").distinct()
         winners, _ = run_together(
             changes.sparkSession,
-            lambda: materialize(winning_changes(changes)),
-            lambda: self.quarantine.write(version, changes.where(f"NOT {IS_VALID_CHANGE}")),
+            lambda: self._pairs.probe(winning_changes(changes)),
+            lambda: self.quarantine.write(version, invalid.join(self.quarantine.read(), "change_id", "left_anti")),
         )
-        stored = self._pairs.read(before=version, matching=winners.select(*PAIR))
-        self._pairs.upsert(version, effective_changes(winners, stored))
+        self._pairs.upsert(version, effective_changes(winners.frame, self._pairs.matching(winners, before=version)))
         return self._pairs.written_in(version)
 
     def edges(self, before: int | None = None) -> DataFrame:
@@ -59,6 +59,7 @@ class TriangleStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.edge_store = EdgeStore(spark, folder)
         self._counts = KeyedTable(spark, f"{folder}/triangles", "id bigint, triangles bigint, previous bigint", ["id"])
+        self._arcs = KeyedTable(spark, f"{folder}/arcs", "id bigint, nbr bigint", ["id", "nbr"], ["id"])
 
     def initialize(self, edges: DataFrame) -> None:
         """Store the starting edges and count all their triangles, unless that has been done."""
@@ -67,7 +68,10 @@ class TriangleStore:
             if not self._counts.versions():
                 self._counts.upsert(0, triangle_counts(Graph.from_edges(edges)).selectExpr("*", "0L AS previous"))
 
-        run_together(edges.sparkSession, lambda: self.edge_store.initialize(edges), count_all)
+        def file_by_vertex() -> None:
+            self._arcs.upsert(0, unordered_pairs(edges).distinct().selectExpr(BOTH_DIRECTIONS))
+
+        run_together(edges.sparkSession, lambda: self.edge_store.initialize(edges), count_all, file_by_vertex)
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply ``changes`` and return ``(id, old_triangles, new_triangles)`` for the vertices whose count moved.
@@ -76,8 +80,10 @@ class TriangleStore:
         """
         version = max(self._counts.versions(), default=0) + 1
         changed = self.edge_store.apply(changes, version)
-        shifts = materialize(triangle_shifts(self.edge_store.edges(before=version), changed))
-        moved = shifts.join(self._counts.read(before=version, matching=shifts.select("id")), "id", "left")
+        flipped = self._arcs.probe(changed.where("shift <> 0 AND src <> dst").selectExpr(BOTH_DIRECTIONS, "shift"))
+        self._arcs.upsert(version, flipped.frame, deleted="shift < 0")
+        shifts = self._counts.probe(triangle_shifts(self._arcs.read(version, flipped.totals["parts"]), changed))
+        moved = shifts.frame.join(self._counts.matching(shifts, before=version), "id", "left")
         previous = "coalesce(triangles, 0)"
         self._counts.upsert(
             version, moved.selectExpr("id", f"{previous} + shift AS triangles", f"{previous} AS previous")

@@ -9,11 +9,11 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.temporal.contacts import checked_contacts
 from kithgraph.operators.temporal.snapshots import ZeroWidthError
 from kithgraph.plans.link_prediction import score_contacts
-from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.scratch import materialize
+from kithgraph.runtime.frames import aggregate, digest, stack
+from kithgraph.runtime.scratch import scratch_scope
 from kithgraph.settings import PredictionSettings
 from kithgraph.sources.tables import SCHEMAS
-from kithgraph.sources.versioned import BatchLog, KeyedTable
+from kithgraph.sources.versioned import BatchLog
 
 logger = logging.getLogger(__name__)
 
@@ -24,51 +24,64 @@ class PredictionStore:
     """The contacts taken in so far and their link scores, kept in ``folder``.
 
     Snapshots are counted back from the newest contact, so a delivery can move every boundary and with it every score.
-    The scores are therefore computed afresh from the stored contacts, which are validated and parsed only once.
+    The scores are therefore computed afresh from the stored contacts, and merged with the stored scores in one write.
+    That version of the table is also the report of what changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: PredictionSettings = PredictionSettings()):
         self._settings = settings
         self._contacts = BatchLog(spark, f"{folder}/contacts", f"{SCHEMAS['contacts']}, ts bigint")
-        self._scores = KeyedTable(
-            spark, f"{folder}/scores", "src bigint, dst bigint, score double", PAIR, compact_every=4
-        )
+        self._ledger = BatchLog(spark, f"{folder}/ledger", "delivered_on date, digest decimal(38, 0)")
+        self._scores = BatchLog(spark, f"{folder}/scores", "src bigint, dst bigint, old_score double, new_score double")
 
     def take_in(self, deliveries: DataFrame, may_be_too_short: bool = False) -> DataFrame:
-        """Add the days of raw contacts that are not stored yet, and merge the new scores into the stored ones.
+        """Add raw contacts to the stored ones, and merge the new scores into the stored ones.
 
         Returns ``(src, dst, old_score, new_score, change)``, with the change ``insert``, ``update`` or ``delete``. A
-        day that is stored already is skipped, so a repeated call changes nothing and returns no rows. A log too
-        short for its windows raises ZeroWidthError, or has no scores if ``may_be_too_short``.
+        day may come in several parts. Its rows are skipped only if they are exactly one of its earlier parts, or all of
+        them together, so a repeated call changes nothing and returns no rows. A log too short for its windows raises
+        ZeroWidthError, or has no scores if ``may_be_too_short``.
         """
-        self._add_new_days(deliveries)
+        self._add(deliveries)
         version = max(self._contacts.numbers(), default=None)
-        if version is None or version in self._scores.versions():
-            return _compare(self.scores().limit(0), self.scores().limit(0))
-        changes = materialize(_compare(self._scores.read(before=version), self._fresh_scores(may_be_too_short)))
-        differing = changes.where("old_score IS DISTINCT FROM new_score").withColumnRenamed("new_score", "score")
-        self._scores.upsert(version, differing, deleted="change = 'delete'")
-        return changes
+        if version is None or version in self._scores.numbers():
+            return self._scores.read([]).selectExpr("*", _CHANGE)
+        with scratch_scope(deliveries.sparkSession):
+            old, new = self.scores(), self._fresh_scores(may_be_too_short)
+            both = stack(old.withColumnRenamed("score", "old_score"), new.withColumnRenamed("score", "new_score"))
+            self._scores.write(version, aggregate(both, PAIR, old_score="max(old_score)", new_score="max(new_score)"))
+        return self._scores.read([version]).selectExpr("*", _CHANGE)
 
     def scores(self) -> DataFrame:
         """Return the current ``(src, dst, score)``."""
-        return self._scores.read()
+        newest = self._scores.read(self._scores.numbers()[-1:])
+        return newest.where("new_score IS NOT NULL").selectExpr(*PAIR, "new_score AS score")
 
     def rejected(self) -> DataFrame:
         """Return the invalid rows of all deliveries, as they arrived."""
         return self._contacts.read().where("ts IS NULL").drop("ts")
 
-    def _add_new_days(self, deliveries: DataFrame) -> None:
-        batches = self._contacts.numbers()
-        if batches:
-            days = self._contacts.read().selectExpr("collect_set(delivered_on)").first()[0]
-            deliveries = deliveries.where(~F.col("delivered_on").isin(days))
-        if not deliveries.isEmpty():
-            checked = checked_contacts(deliveries).withColumn(
-                "contact_time", F.expr("if(ts IS NULL, contact_time, NULL)")
-            )
+    def superseded_paths(self) -> list[str]:
+        """List the older versions of the scores, for a retention job to remove."""
+        return self._scores.paths(self._scores.numbers()[:-1])
+
+    def _add(self, deliveries: DataFrame) -> None:
+        checked = checked_contacts(deliveries).withColumn("contact_time", F.expr("if(ts IS NULL, contact_time, NULL)"))
+        checked, batches = checked.to(self._contacts.read([]).schema), self._contacts.numbers()
+        if batches and (repeated := self._repeated_days(checked)):
+            logger.info("skipping the deliveries of %s, which were taken in before", ", ".join(map(str, repeated)))
+            checked = checked.where(F.col("delivered_on").isNull() | ~F.col("delivered_on").isin(repeated))
+        if not checked.isEmpty():
             self._contacts.write(len(batches), checked)
 
+    def _repeated_days(self, checked: DataFrame) -> list:
+        """Compare with the ledger, after entering the stored batches that it does not list yet."""
+        for batch in set(self._contacts.numbers()) - set(self._ledger.numbers()):
+            self._ledger.write(batch, _digests_by_day(self._contacts.read([batch])))
+        parts = self._ledger.read()
+        known = parts.union(aggregate(parts, ["delivered_on"], digest="sum(digest)"))
+        return sorted(day for day, _ in _digests_by_day(checked).join(known, known.columns, "left_semi").collect())
+
     def _fresh_scores(self, may_be_too_short: bool) -> DataFrame:
         try:
             return score_contacts(self._contacts.read().where("ts IS NOT NULL"), self._settings)
@@ -79,6 +92,5 @@ class PredictionStore:
             return self.scores().limit(0)
 
 
-def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = stack(old.withColumnRenamed("score", "old_score"), new.withColumnRenamed("score", "new_score"))
-    return aggregate(both, PAIR, old_score="max(old_score)", new_score="max(new_score)").selectExpr("*", _CHANGE)
+def _digests_by_day(checked: DataFrame) -> DataFrame:
+    return aggregate(checked, ["delivered_on"], digest=digest(checked))

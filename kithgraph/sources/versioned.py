@@ -5,12 +5,19 @@ Spark has left its success marker there. A repeated attempt at a finished batch
 a restarted job exactly-once. A table expects one writer at a time.
 """
 
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.runtime import files
+from kithgraph.runtime.scratch import Stored, store
+
+BUCKETS_SETTING = "spark.kithgraph.stateBuckets"
+DEFAULT_BUCKETS = 8
 
 
 class BatchLog:
@@ -31,11 +38,12 @@ class BatchLog:
                 self._finished[int(number)] = f"{self._folder}/{name}"
         return sorted(self._finished)
 
-    def write(self, number: int, rows: DataFrame) -> None:
+    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch, unless one of that number is finished already."""
         if number not in self.numbers():
             path = f"{self._folder}/{number:010d}-{uuid.uuid4().hex}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(path, partitionBy=list(partition_by) or None)
             self._finished[number] = path
 
     def paths(self, numbers: Iterable[int]) -> list[str]:
@@ -52,19 +60,34 @@ class BatchLog:
 
 
 class KeyedTable:
-    """A table with one row per ``keys`` that takes upserts and deletes.
+    """A partitioned table with one row per ``keys`` that takes upserts and deletes.
+
+    A version stores only the rows that it changes, and reading picks each key's newest. A partition that has been
+    changed ``compact_every`` times is written out once, so a reader never has to merge more than that many versions.
+    A batch reads, writes and compacts only the partitions that it touches.
 
-    A version stores only the rows that it changes, and reading picks each key's newest. After ``compact_every``
-    versions the whole table is written out once, so a reader never has to merge more than that many.
+    ``partition`` is a SQL integer over the keys, such as a week. Or it lists the keys, by default all, whose hash picks
+    one of as many buckets as ``spark.kithgraph.stateBuckets`` said when the table was first used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_every: int = 16):
-        stored = f"{schema}, _version bigint, _deleted boolean"
-        self._changes = BatchLog(spark, f"{folder}/changes", stored)
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", stored)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: str | Sequence[str] | None = None,
+        compact_every: int = 16,
+    ):
+        self._spark, self._folder = spark, folder
+        self._schema = f"{schema}, _version bigint, _deleted boolean"
+        self._changes = BatchLog(spark, f"{folder}/changes")
+        self._snapshots = BatchLog(spark, f"{folder}/snapshots")
         self._columns = [field.split()[0] for field in schema.split(", ")]
         self._keys = list(keys)
+        self._layout = partition or keys
         self._compact_every = compact_every
+        self._parts_in = cache(self._list_parts)
 
     def versions(self) -> list[int]:
         """List the finished versions in order."""
@@ -78,51 +101,74 @@ class KeyedTable:
         versions = self.versions()
         if version not in versions and version < max(versions, default=version):
             raise ValueError(f"version {version} cannot follow version {versions[-1]}")
-        self._changes.write(
-            version, rows.selectExpr(*self._columns, f"{version}L AS _version", f"{deleted} AS _deleted")
-        )
-        _, later = self._layers(version + 1)
-        if len(later) >= self._compact_every:
-            whole = self.read(before=version + 1)
-            self._snapshots.write(version, whole.selectExpr("*", f"{version}L AS _version", "false AS _deleted"))
+        self._write(self._changes, version, rows, deleted)
+        due = [part for part, layers in self._layers(version + 1).items() if len(layers) > self._compact_every]
+        if due := set(due) & self._parts_in(*self._changes.paths([version])).keys():
+            self._write(self._snapshots, version, self.read(version + 1, parts=due), "false")
 
     def written_in(self, version: int) -> DataFrame:
         """Return the rows that one version inserted or replaced."""
-        return self._live(self._changes.read([version]))
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Read the table as it is, or as it was ``before`` a version.
-
-        ``matching`` has some of the key columns. Other keys are dropped at the scan, before anything is merged.
-        """
-        snapshot, later = self._layers(before)
-        if snapshot is None:
-            base, later = self._changes.read(later[:1]), later[1:]
-        else:
-            base = self._snapshots.read([snapshot])
-        if matching is not None:
-            rows = (base.union(self._changes.read(later)) if later else base).join(
-                matching, matching.columns, "left_semi"
-            )
-            return self._live(self._newest(rows) if later else rows)
+        return self._live(self._scan(self._parts_in(*self._changes.paths([version])).values()))
+
+    def probe(self, rows: DataFrame) -> Stored:
+        """Store rows that have the partitioning keys, with the partitions that they touch as the total ``parts``."""
+        return store(rows, parts=f"collect_set({self._partition})")
+
+    def matching(self, probe: Stored, before: int | None = None) -> DataFrame:
+        """Read the rows whose keys, as far as a :meth:`probe` has them, occur in it. Others are never merged."""
+        layers = self._layers(before, probe.totals["parts"]).values()
+        keys = [key for key in self._keys if key in probe.frame.columns]
+        rows = self._scan(path for paths in layers for path in paths).join(probe.frame.select(*keys), keys, "left_semi")
+        return self._live(self._newest(rows) if any(len(paths) > 1 for paths in layers) else rows)
+
+    def read(self, before: int | None = None, parts: Iterable[int] | None = None) -> DataFrame:
+        """Read the table, or some of its partitions, as it is or as it was ``before`` a version."""
+        layers = self._layers(before, parts).values()
+        base, later = self._scan(paths[0] for paths in layers), [path for paths in layers for path in paths[1:]]
         if not later:
             return self._live(base)
-        changes = self._changes.read(later)
+        changes = self._scan(later)
         return self._live(base.join(changes, self._keys, "left_anti").unionByName(self._newest(changes)))
 
     def superseded_paths(self) -> list[str]:
         """List the folders that neither a reader nor a restart needs any more, for a retention job to remove."""
-        snapshots = self._snapshots.numbers()
-        if len(snapshots) < 2:
-            return []
-        merged = [version for version in self.versions() if version <= snapshots[-2]]
-        return self._snapshots.paths(snapshots[:-2]) + self._changes.paths(merged)
-
-    def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
-        """Find the newest usable snapshot and the versions after it."""
-        limit = float("inf") if before is None else before
-        snapshot = max((number for number in self._snapshots.numbers() if number < limit), default=None)
-        return snapshot, [v for v in self.versions() if v < limit and (snapshot is None or v > snapshot)]
+        states = (self._layers(before) for before in (None, *self.versions()[-1:]))
+        needed = {path for layers in states for paths in layers.values() for path in paths}
+        batches = self._snapshots.paths(self._snapshots.numbers()) + self._changes.paths(self.versions()[:-1])
+        return [path for batch in batches for path in self._parts_in(batch).values() if path not in needed]
+
+    @cached_property
+    def _partition(self) -> str:
+        if isinstance(self._layout, str):
+            return f"bigint({self._layout})"
+        note = f"{self._folder}/buckets"
+        if not files.child_names(self._spark, note):
+            buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            file_system, path = files.resolve(self._spark, f"{note}/{buckets}")
+            file_system.create(path).close()
+        return f"pmod(xxhash64({', '.join(self._layout)}), {files.child_names(self._spark, note)[0]})"
+
+    def _write(self, log: BatchLog, version: int, rows: DataFrame, deleted: str) -> None:
+        marks = f"{version}L AS _version", f"{deleted} AS _deleted", f"{self._partition} AS part"
+        log.write(version, rows.selectExpr(*self._columns, *marks).hint("rebalance", "part"), ["part"])
+
+    def _list_parts(self, batch: str) -> dict[int, str]:
+        names = (name for name in files.child_names(self._spark, batch) if name.startswith("part="))
+        return {int(name.removeprefix("part=")): f"{batch}/{name}" for name in names}
+
+    def _layers(self, before: int | None, parts: Iterable[int] | None = None) -> dict[int, list[str]]:
+        """Give each partition's folders, oldest first: its newest usable snapshot and the changes after that."""
+        logs = (self._changes, self._snapshots)
+        batches = sorted((number, whole) for whole, log in enumerate(logs) for number in log.numbers())
+        layers = defaultdict(list)
+        for number, whole in batches:
+            if number < (math.inf if before is None else before):
+                for part, path in self._parts_in(*logs[whole].paths([number])).items():
+                    layers[part] = [path] if whole else [*layers[part], path]
+        return layers if parts is None else {part: layers[part] for part in parts if part in layers}
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        return self._spark.read.load(list(paths), format="parquet", schema=self._schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC) AS _age"

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.changes import degree_shifts
-from kithgraph.operators.graph.edges import degrees, unordered_pairs
+from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, degrees, unordered_pairs
 from kithgraph.operators.graph.triangles import CORNERS, triangles_through
 from kithgraph.operators.temporal.contacts import valid_contacts
 from kithgraph.plans.edge_maintenance import EdgeStore
 from kithgraph.runtime.frames import aggregate
-from kithgraph.runtime.scratch import materialize
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.sources.versioned import KeyedTable
 from kithgraph.streaming.job import StreamJob
@@ -39,9 +38,9 @@ class LiveDegrees(StreamJob):
         """Apply the changes and move the degrees of the ends of those that took effect."""
         version = number + 1
         changed = self.edge_store.apply(batch, version)
-        shifts = materialize(degree_shifts(changed)).withColumnRenamed("shift", "degree")
-        stored = self._degrees.read(before=version, matching=shifts.select("id"))
-        self._degrees.upsert(version, aggregate(shifts.unionByName(stored), ["id"], degree="sum(degree)"))
+        shifts = self._degrees.probe(degree_shifts(changed).withColumnRenamed("shift", "degree"))
+        both = shifts.frame.unionByName(self._degrees.matching(shifts, before=version))
+        self._degrees.upsert(version, aggregate(both, ["id"], degree="sum(degree)"))
 
     def result(self) -> DataFrame:
         """Return ``(id, degree)``; a vertex that has lost all its pairs stays, with 0."""
@@ -52,23 +51,26 @@ class TriangleClosures(StreamJob):
     """Reports each triangle of contacts with the time it closed and how long its first two sides stood open.
 
     Two ids are joined from their earliest contact. A batch looks only at the triangles through the pairs that it
-    joins, or whose joining time it moves back.
+    joins, or whose joining time it moves back. Pairs are stored under both ends, so it reads only those ends' buckets.
     """
 
     source_schema = SCHEMAS["contacts"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", "src bigint, dst bigint, joined bigint", PAIR)
+        self._arcs = KeyedTable(spark, f"{folder}/arcs", "id bigint, nbr bigint, joined bigint", ["id", "nbr"], ["id"])
         schema = "id_a bigint, id_b bigint, id_c bigint, closed_ts bigint, open_seconds bigint"
         self._triangles = KeyedTable(spark, f"{folder}/triangles", schema, CORNERS)
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Upsert the new and corrected pairs, and then the triangles through them."""
-        arrived = materialize(aggregate(unordered_pairs(valid_contacts(batch), "ts"), PAIR, joined="min(ts)"))
-        stored = self._pairs.read(before=number, matching=arrived.select(*PAIR)).withColumnRenamed("joined", "so_far")
-        self._pairs.upsert(number, arrived.join(stored, list(PAIR), "left").where("so_far IS NULL OR joined < so_far"))
-        triangles = triangles_through(self._pairs.read(before=number + 1), self._pairs.written_in(number), "joined")
+        pairs = aggregate(unordered_pairs(valid_contacts(batch), "ts"), PAIR, joined="min(ts)")
+        arrived = self._arcs.probe(pairs.selectExpr(BOTH_DIRECTIONS, "joined"))
+        stored = self._arcs.matching(arrived, before=number).withColumnRenamed("joined", "so_far")
+        compared = arrived.frame.join(stored, ["id", "nbr"], "left")
+        self._arcs.upsert(number, compared.where("so_far IS NULL OR joined < so_far"))
+        changed = self._arcs.written_in(number).where("id < nbr").toDF(*PAIR, "joined")
+        triangles = triangles_through(self._arcs.read(number + 1, arrived.totals["parts"]), changed, "joined")
         times = "sides[2] AS closed_ts", "sides[2] - sides[1] AS open_seconds"
         self._triangles.upsert(number, triangles.selectExpr(*CORNERS, *times))
 

@@ -3,9 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithgraph.runtime import files
+from kithgraph.runtime.frames import digest
 from kithgraph.runtime.scratch import scratch_scope
 
 
@@ -50,11 +53,19 @@ class StreamJob(ABC):
         self.start(self.watch(inbox, max_files_per_batch), availableNow=True).awaitTermination()
 
     def backfill(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Feed stored rows through the job's own inbox, with a stop after each delivery, and return the result."""
+        """Feed stored rows through the job's own inbox, with a stop after each delivery, and return the result.
+
+        A delivery is known by its place in ``deliveries`` and a digest of its rows, and lands whole and only once. A
+        backfill that was stopped can therefore be run again as it is.
+        """
         inbox = f"{self.folder}/inbox"
-        for delivery in deliveries:
-            delivery.write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
+        for place, delivery in enumerate(deliveries):
+            with files.staging_folder(self.spark, self.folder) as staging:
+                content = Observation()
+                delivery.observe(content, F.expr(f"{digest(delivery)} AS digest")).write.parquet(f"{staging}/rows")
+                if not files.exists(self.spark, landed := f"{inbox}/{place}-{content.get['digest']}"):
+                    files.move(self.spark, f"{staging}/rows", landed)
+            self.catch_up(f"{inbox}/*")
         return self.result()
 
     def _process_and_tidy(self, batch: DataFrame, number: int) -> None:

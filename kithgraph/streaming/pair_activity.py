@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
-from kithgraph.functions.times import calendar_week, utc_day
+from kithgraph.functions.times import SECONDS_PER_DAY, calendar_week, utc_day
 from kithgraph.operators.graph.edges import unordered_pairs
 from kithgraph.operators.temporal.bursts import DEFAULT_GAP_SECONDS, burst_fragments, with_burst_end
 from kithgraph.operators.temporal.contacts import valid_contacts
@@ -16,6 +16,8 @@ from kithgraph.sources.tables import SCHEMAS
 from kithgraph.sources.versioned import KeyedTable
 from kithgraph.streaming.job import StreamJob
 
+_LONG_BURSTS = 2**31
+
 
 class DailyPairCounts(StreamJob):
     """Counts each unordered pair's contacts per UTC day; a late row raises the count of its own day.
@@ -28,17 +30,15 @@ class DailyPairCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = KeyedTable(
-            spark, f"{folder}/counts", "day date, src bigint, dst bigint, contacts bigint", self._KEYS
-        )
+        schema, week = "day date, src bigint, dst bigint, contacts bigint", "floor(unix_date(day) / 7)"
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, self._KEYS, week)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Add the batch to the counts that it touches. Files that end before its earliest day are skipped."""
+        """Add the batch to the counts that it touches. Only the weeks in which it has rows are read."""
         dated = valid_contacts(batch).selectExpr(f"{utc_day('ts')} AS day", *ORDERED_PAIR)
-        added = store(aggregate(dated, self._KEYS, contacts="count(1)"), since="coalesce(min(unix_date(day)), 0)")
-        stored = self._counts.read(before=number, matching=added.frame.select(*self._KEYS))
-        recent = stored.where(f"day >= date_from_unix_date({added.totals['since']})")
-        self._counts.upsert(number, aggregate(added.frame.unionByName(recent), self._KEYS, contacts="sum(contacts)"))
+        added = self._counts.probe(aggregate(dated, self._KEYS, contacts="count(1)"))
+        both = added.frame.unionByName(self._counts.matching(added, before=number))
+        self._counts.upsert(number, aggregate(both, self._KEYS, contacts="sum(contacts)"))
 
     def result(self) -> DataFrame:
         """Return ``(day, src, dst, contacts)``."""
@@ -59,7 +59,7 @@ class WeeklyTemporalGraph(StreamJob):
         require_number("decay", decay)
         self._decay = decay
         self._weekly = KeyedTable(
-            spark, f"{folder}/weekly", "src bigint, dst bigint, week bigint, contacts bigint", [*PAIR, "week"]
+            spark, f"{folder}/weekly", "src bigint, dst bigint, week bigint, contacts bigint", [*PAIR, "week"], PAIR
         )
         self._weights = KeyedTable(
             spark,
@@ -72,8 +72,9 @@ class WeeklyTemporalGraph(StreamJob):
         """Add the batch to the weekly counts and weigh its pairs again."""
         keys = [*PAIR, "week"]
         dated = valid_contacts(batch).selectExpr(*ORDERED_PAIR, f"{calendar_week('ts')} AS week")
-        added = materialize(aggregate(dated, keys, contacts="count(1)", changed="true"))
-        both = stack(added, self._weekly.read(before=number, matching=added.select(*PAIR)))
+        counted = aggregate(dated, keys, contacts="count(1)", changed="true")
+        added = self._weekly.probe(counted.withColumnRenamed("week", "arrived_in"))
+        both = stack(added.frame.withColumnRenamed("arrived_in", "week"), self._weekly.matching(added, before=number))
         weeks = materialize(aggregate(both, keys, contacts="sum(contacts)", changed="bool_or(changed)"))
         self._weekly.upsert(number, weeks.where("changed"))
 
@@ -125,34 +126,33 @@ class ContactBursts(StreamJob):
     """Groups each pair's contacts into bursts, which end at a gap of more than ``gap`` seconds.
 
     A late row can lengthen a burst or join two, which Spark's session windows allow only up to a watermark. Bursts are
-    stored under their last time, so those that ended before a batch begins are dropped at the scan.
+    stored by the week in which they end, except that those longer than a day share one partition. A row can therefore
+    touch only that partition and the weeks around its own time.
     """
 
     source_schema = SCHEMAS["contacts"]
+    _KEYS = (*PAIR, "first_ts", "last_ts")
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = DEFAULT_GAP_SECONDS):
         super().__init__(spark, folder)
         require_count("gap", gap)
         self._gap = gap
         schema = "src bigint, dst bigint, first_ts bigint, last_ts bigint, contacts bigint"
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", schema, [*PAIR, "last_ts"])
+        partition = f"if(last_ts - first_ts > {SECONDS_PER_DAY}, {_LONG_BURSTS}, {calendar_week('last_ts')})"
+        self._bursts = KeyedTable(spark, f"{folder}/bursts", schema, self._KEYS, partition)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Merge the batch with its pairs' stored bursts; a stored burst that now ends later loses its row."""
-        added = store(burst_fragments(valid_contacts(batch), self._gap), since="coalesce(min(first_ts), 0)")
-        stored = self._bursts.read(before=number, matching=added.frame.select(*PAIR))
-        near = stored.where(f"last_ts >= {added.totals['since'] - self._gap}").selectExpr("*", "true AS stored")
-        parts = materialize(with_burst_end(stack(added.frame, near), self._gap))
-        merged = aggregate(
-            parts,
-            [*PAIR, "burst_end"],
-            first_ts="min(first_ts)",
-            contacts="sum(contacts)",
-            changed="bool_or(stored IS NULL)",
-        )
-        changed = merged.where("changed").withColumnRenamed("burst_end", "last_ts")
-        swallowed = parts.where("stored AND last_ts < burst_end")
-        self._bursts.upsert(number, stack(changed, swallowed), deleted="changed IS NULL")
+        """Merge the batch with its pairs' stored bursts; a stored burst that has grown loses its old row."""
+        weeks = calendar_week(f"first_ts - {self._gap}"), calendar_week(f"last_ts + {self._gap + SECONDS_PER_DAY}")
+        fragments = burst_fragments(valid_contacts(batch), self._gap)
+        added = store(fragments, weeks=f"flatten(collect_set(sequence({', '.join(weeks)})))")
+        nearby = self._bursts.read(before=number, parts=[_LONG_BURSTS, *added.totals["weeks"]])
+        stored = materialize(nearby.join(added.frame, list(PAIR), "left_semi"))
+        parts = with_burst_end(stack(added.frame, stored), self._gap)
+        merged = aggregate(parts, [*PAIR, "burst_end"], first_ts="min(first_ts)", contacts="sum(contacts)")
+        both = stack(merged.withColumnRenamed("burst_end", "last_ts"), stored.withColumnRenamed("contacts", "had"))
+        compared = aggregate(both, self._KEYS, contacts="max(contacts)", had="max(had)")
+        self._bursts.upsert(number, compared.where("contacts IS DISTINCT FROM had"), deleted="contacts IS NULL")
 
     def result(self) -> DataFrame:
         """Return ``(src, dst, first_ts, last_ts, contacts)``."""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators.graph.edges import BOTH_DIRECTIONS
 from kithgraph.runtime.frames import aggregate
-from kithgraph.runtime.scratch import materialize
 from kithgraph.sources.tables import SCHEMAS
-from kithgraph.sources.versioned import BatchLog, KeyedTable
+from kithgraph.sources.versioned import KeyedTable
 from kithgraph.streaming.job import StreamJob
 
 _RECOMMENDATION = "id bigint, other_id bigint, rank int"
@@ -20,22 +19,21 @@ class PredictionHits(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._recommendations = BatchLog(spark, f"{folder}/recommendations", _RECOMMENDATION)
+        self._recommendations = KeyedTable(spark, f"{folder}/recommendations", _RECOMMENDATION, _KEYS)
         self._hits = KeyedTable(spark, f"{folder}/hits", f"{_RECOMMENDATION}, sightings bigint", _KEYS)
 
     def initialize(self, recommendations: DataFrame) -> "PredictionHits":
         """Fix the recommendations ``(id, other_id, rank)`` before the first batch, unless that has been done."""
-        self._recommendations.write(0, recommendations.select(*_KEYS, "rank"))
+        self._recommendations.upsert(0, recommendations)
         return self
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Add the batch's confirmations. Links are counted before the join, so a much-repeated one is one row in it."""
         links = batch.selectExpr(BOTH_DIRECTIONS).withColumnRenamed("nbr", "other_id")
-        confirmed = materialize(aggregate(links, _KEYS, sightings="count(1)").join(self._recommendations.read(), _KEYS))
-        stored = self._hits.read(before=number, matching=confirmed.select(*_KEYS))
-        self._hits.upsert(
-            number, aggregate(confirmed.unionByName(stored), [*_KEYS, "rank"], sightings="sum(sightings)")
-        )
+        seen = self._recommendations.probe(aggregate(links, _KEYS, sightings="count(1)"))
+        confirmed = self._hits.probe(seen.frame.join(self._recommendations.read(parts=seen.totals["parts"]), _KEYS))
+        both = confirmed.frame.unionByName(self._hits.matching(confirmed, before=number))
+        self._hits.upsert(number, aggregate(both, [*_KEYS, "rank"], sightings="sum(sightings)"))
 
     def result(self) -> DataFrame:
         """Return ``(id, other_id, rank, sightings)`` for the confirmed recommendations."""

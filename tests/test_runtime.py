@@ -1,6 +1,7 @@
 """Hot-key splitting, distributed ranking, intermediate tables and versioned tables."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -9,13 +10,16 @@ import pytest
 from pyspark import TaskContext
 
 from kithgraph.runtime import files
+from kithgraph.runtime.buckets import Bucketed
+from kithgraph.runtime.components import component_roots
 from kithgraph.runtime.ranking import SortedRows, top_per_group
 from kithgraph.runtime.scratch import materialize, scratch_scope, shared_folder, store
 from kithgraph.runtime.skew import HotKeys, repeat_rows, rows_per_task, tiled_join
 from kithgraph.runtime.threads import run_together
-from kithgraph.sources.versioned import KeyedTable
+from kithgraph.sources.versioned import BUCKETS_SETTING, KeyedTable
 from tests.building import frame
 from tests.comparing import assert_rows
+from tests.watching import plan_of
 
 
 def session_like(master, setting):
@@ -108,9 +112,37 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         table().upsert(-1, frame(spark, "key int, value int", []))
     assert dict(table().read(before=3).collect()) == history[3]
     assert dict(table().read().collect()) == history[-1]
-    wanted = frame(spark, "key int", [(1,), (2,), (3,)])
-    assert dict(table().read(matching=wanted).collect()) == {k: v for k, v in history[-1].items() if k in (1, 2, 3)}
+    wanted = table().probe(frame(spark, "key int", [(1,), (2,), (3,)]))
+    assert dict(table().matching(wanted).collect()) == {k: v for k, v in history[-1].items() if k in (1, 2, 3)}
 
     superseded = table().superseded_paths()
     in_use = table().read().inputFiles() + table().read(before=4).inputFiles()
     assert superseded and not [file for file in in_use for path in superseded if path in file]
+
+
+def test_a_keyed_table_keeps_its_first_number_of_buckets(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set(BUCKETS_SETTING, "5")
+    first, later = (KeyedTable(session, str(tmp_path), "id bigint", ["id"]) for session in (other, spark))
+    first.upsert(0, other.range(100))
+    found = later.matching(later.probe(spark.range(42, 43)))
+    assert_rows(found, [(42,)])
+    assert len([file for file in found.inputFiles() if "part=" in file]) == 1
+
+
+def test_a_lookup_in_buckets_reads_only_the_touched_ones_and_splits_a_hot_key(cramped):
+    rows = materialize(cramped.range(2000).selectExpr("if(id < 100, 0, id div 2) AS key", "id AS item"))
+    table = Bucketed.of(rows, ["key"], 2000, HotKeys.counted(rows, ["key"]), "item")
+    found = table.at(frame(cramped, "key bigint", [(0,), (700,), (-1,)]))
+    assert_rows(found, [*((0, item) for item in range(100)), (700, 1400), (700, 1401)])
+    touched = re.search(r"_bucket\S* IN \(([\d,]+)\)", plan_of(found))[1].split(",")
+    assert 4 <= len(touched) <= 6 < table.buckets == 80
+    assert not cramped.catalog.listTables()
+
+
+def test_stars_settle_on_the_smallest_node_of_long_chains(cramped):
+    order = random.Random(2).sample(range(300), 300)
+    chains = [order[:200], order[200:298], order[298:]]
+    links = frame(cramped, "src int, dst int", [link for chain in chains for link in zip(chain, chain[1:])])
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert_rows(component_roots(links).frame, expected)

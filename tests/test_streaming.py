@@ -14,6 +14,7 @@ from kithgraph.streaming.pair_activity import ContactBursts, DailyPairCounts, Li
 from kithgraph.streaming.prediction_hits import PredictionHits
 from tests.building import edge_frame, frame, id_frame
 from tests.comparing import assert_rows
+from tests.watching import before_every_write
 
 MONDAY = datetime(2024, 1, 1)
 T0 = int(MONDAY.replace(tzinfo=timezone.utc).timestamp())
@@ -47,7 +48,7 @@ def contacts_of(spark, contacts):
 
 
 def run_with_crash(new_job, first, second):
-    """Feed two deliveries. The second is written in full, but the job dies before Spark can record that."""
+    """Backfill from the start three times. The second dies when its batch is written but Spark has not recorded it."""
     new_job().backfill([first])
     doomed = new_job()
     process = doomed.process
@@ -58,8 +59,8 @@ def run_with_crash(new_job, first, second):
 
     doomed.process = process_and_die
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        doomed.backfill([second])
-    return new_job().backfill([second.limit(0)])
+        doomed.backfill([first, second])
+    return new_job().backfill([first, second, second.limit(0)])
 
 
 @pytest.mark.parametrize("job_class", EXPECTED)
@@ -77,6 +78,31 @@ def test_ingest_lays_messages_out_by_day_and_keeps_invalid_rows(spark, tmp_path)
     assert [row.src for row in job.quarantine.read().collect()] == [None]
 
 
+@pytest.mark.parametrize(("job_class", "table"), [(DailyPairCounts, "_counts"), (ContactBursts, "_bursts")])
+def test_a_batch_with_a_very_late_row_touches_only_its_own_weeks(spark, tmp_path, job_class, table):
+    job, read, midweek = job_class(spark, str(tmp_path)), set(), WEEK // 2
+    getattr(job, table)._compact_every = 1
+
+    def folders(pattern):
+        return {path.name for path in tmp_path.glob(f"*/{pattern}-*/part=*")}
+
+    job.process(contacts_of(spark, [(1, 2, week * WEEK + midweek) for week in range(12)]), 0)
+    for number in (1, 2):
+        with before_every_write(lambda rows: read.update(rows.inputFiles())):
+            job.process(contacts_of(spark, [(1, 2, 11 * WEEK + midweek + number), (1, 2, midweek + number)]), number)
+        own = folders(f"changes/{number:010d}")
+        assert len(own) == 2 and folders(f"snapshots/{number:010d}") == own
+        assert {file.split("/")[-2] for file in read if "part=" in file} == own
+    assert sorted(row.contacts for row in job.result().collect()) == [1] * 10 + [3, 3]
+
+
+def test_a_late_row_joins_a_burst_that_ends_weeks_later(spark, tmp_path):
+    job, times = ContactBursts(spark, str(tmp_path)), range(1000, 3 * WEEK, 1500)
+    job.process(contacts_of(spark, [(1, 2, at) for at in times]), 0)
+    job.process(contacts_of(spark, [(2, 1, 0)]), 1)
+    assert_rows(job.result(), [(1, 2, T0, T0 + times[-1], len(times) + 1)])
+
+
 def test_degrees_follow_the_newest_change_of_each_pair(spark, tmp_path):
     def changes(rows):
         timed = [(*row[:4], datetime(2024, 7, row[4], tzinfo=timezone.utc)) for row in rows]
