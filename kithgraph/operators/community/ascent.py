@@ -8,7 +8,7 @@ from kithgraph.functions.pairs import vertex_level
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, join_across_runs
 from kithgraph.settings import require_count
 
 _STEPS_PER_CHECKPOINT = 6
@@ -48,7 +48,12 @@ def walk_ends(pointers: DataFrame, seeds: DataFrame, max_steps: int, by: Sequenc
 def find_centers(pointers: DataFrame, seeds: DataFrame, max_steps: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Return ``(..., id, walkers, is_peak)``. Wherever a walk ends is a centre, even if it could go higher."""
     centers = walk_ends(pointers, seeds, max_steps, by)
-    return centers.join(pointers, [*by, "id"]).selectExpr(*centers.columns, "next_id = id AS is_peak")
+    pointed = join_across_runs(centers, pointers, [*by, "id"], _runs(seeds, by))
+    return pointed.selectExpr(*centers.columns, "next_id = id AS is_peak")
+
+
+def _runs(seeds: DataFrame, by: Sequence[str]) -> list[str]:
+    return [name for name in seeds.columns if name not in (*by, "id")]
 
 
 def _positions(pointers: DataFrame, seeds: DataFrame, max_steps: int, by: Sequence[str]) -> Iterator[DataFrame]:
@@ -57,7 +62,8 @@ def _positions(pointers: DataFrame, seeds: DataFrame, max_steps: int, by: Sequen
     walkers = seeds.selectExpr(*walks, "id", "1L AS walkers")
     yield walkers
     for step in range(1, max_steps + 1):
-        moved = walkers.join(pointers, [*by, "id"]).selectExpr(*walks, "next_id AS id", "walkers")
+        pointed = join_across_runs(walkers, pointers, [*by, "id"], _runs(seeds, by))
+        moved = pointed.selectExpr(*walks, "next_id AS id", "walkers")
         walkers = aggregate(moved, [*walks, "id"], walkers="sum(walkers)")
         if step % _STEPS_PER_CHECKPOINT == 0:
             walkers = materialize(walkers)
@@ -70,7 +76,16 @@ def ascent_basins(pointers: DataFrame) -> DataFrame:
     Every walk ends in a cycle, mostly a single peak. ``peak_id`` is the cycle's smallest id and ``moves`` the way to
     it. Strides grow fourfold in every pass, so the passes are logarithmic in the longest walk.
     """
-    cycles = materialize(_cycles(pointers))
+    return _follow_into(pointers, materialize(_cycles(pointers)))
+
+
+def follow_to_roots(pointers: DataFrame) -> DataFrame:
+    """Return ``(id, root_id, moves)`` for stored pointers ``(id, next_id)`` of a forest. Roots point nowhere."""
+    roots = pointers.where("next_id IS NULL").selectExpr("id", "id AS peak_id", "1 AS cycle_length")
+    return _follow_into(pointers, roots).selectExpr("id", "peak_id AS root_id", "moves")
+
+
+def _follow_into(pointers: DataFrame, cycles: DataFrame) -> DataFrame:
     first = pointers.join(cycles, "id", "left").selectExpr(
         "id", "if(peak_id IS NULL, next_id, id) AS target", "int(peak_id IS NULL) AS moves", "peak_id", "cycle_length"
     )

@@ -5,9 +5,10 @@ learns how many are still moving.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
@@ -17,8 +18,8 @@ from kithgraph.operators.community.offers import BOUNDARY_WEIGHT, FITNESS, INSID
 from kithgraph.operators.community.regions import Frontier, SharedRegions, Widened
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, literal_rows, stack
-from kithgraph.runtime.scratch import materialize, store
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.scratch import ScratchTables, materialize, store, tracked_tables
+from kithgraph.runtime.skew import HotKeys, join_across_runs
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 
@@ -38,6 +39,8 @@ class Step:
         progress: One row per search still running, with its figures and the verdicts ``improved`` and ``moving``.
         placement: ``(*keys, id, community_id)``, the contracted vertex in which each original vertex in view lies.
         moving: The number of searches that go on to another contraction.
+        figures: The row of ``progress`` of a single search, if it is at hand.
+        scratch: The intermediate tables that hold this step and no other.
     """
 
     number: int
@@ -47,6 +50,8 @@ class Step:
     placement: DataFrame
     hubs: HotKeys
     moving: int
+    figures: Mapping[str, Any] | None = None
+    scratch: ScratchTables | None = None
 
 
 @dataclass(frozen=True)
@@ -81,41 +86,48 @@ class Grower:
     def first_step(self, centers: DataFrame) -> Step:
         """Form the initial communities around ``centers``, a stored table of distinct ``(*keys, id)``, and contract."""
         graph = self.graph
-        offered = center_offers(graph, centers, self.runs).join(graph.vertices, [*graph.by, "id"])
+        offers = center_offers(graph, centers, self.runs)
+        offered = join_across_runs(offers, graph.vertices, [*graph.by, "id"], self.runs)
         return self._take_step(self.regions.open(materialize(first_states(offered, self.keys))), None)
 
     def steps_after(self, step: Step) -> Iterator[Step]:
-        """Yield the remaining steps. They end because a search only goes on while its vertex count falls."""
+        """Yield the remaining steps. They end because a search only goes on while its vertex count falls.
+
+        A single search needs only its newest step, so of the one before nothing is kept but its progress.
+        """
         while step.moving:
             tables = step.links, step.states, step.placement
             links, states, placement = (_of_searches(table, step, "moving", self.keys) for table in tables)
-            step = self._take_step(self.regions.widen(links, states, placement, step.hubs), step)
+            last, step = step, self._take_step(self.regions.widen(links, states, placement, step.hubs), step)
+            if last.scratch and not self.keys:
+                last.scratch.release()
             yield step
 
     def _take_step(self, widened: Widened, last: Step | None) -> Step:
         hubs = last.hubs if last else self.graph.hubs
-        contracted, placement = run_together(
-            self.graph.spark,
-            lambda: contract_graph(widened.links, widened.states, hubs, self.keys),
-            widened.store_placement,
-        )
         threshold = self.settings.threshold if self.run_threshold is None else self.run_threshold
-        expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
         number = last.number + 1 if last else 0
-        states, progress, moving = (self._rate_many if self.keys else self._rate_one)(expanded, last, number)
-        return Step(number, contracted.links, states, progress, placement, contracted.hubs, moving)
-
-    def _rate_one(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int]:
+        with tracked_tables(self.graph.spark) as scratch:
+            contracted, placement = run_together(
+                self.graph.spark,
+                lambda: contract_graph(widened.links, widened.states, hubs, self.keys),
+                widened.store_placement,
+            )
+            expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
+            states, progress, *verdict = (self._rate_many if self.keys else self._rate_one)(expanded, last, number)
+        return Step(number, contracted.links, states, progress, placement, contracted.hubs, *verdict, scratch=scratch)
+
+    def _rate_one(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int, dict]:
         """Store the states of a single search; its one row of progress comes with that write."""
-        absorbed, fitness = last.progress.select("absorbed", "fitness").first() if last else (0, 0)
-        figures = _progress_figures(str(absorbed), double(fitness))
+        bar = (last.figures or last.progress.first()) if last else {"absorbed": 0, "fitness": 0}
+        figures = _progress_figures(str(bar["absorbed"]), double(bar["fitness"]))
         stored = store(states, **figures)
         now = {name: stored.totals[name] for name in figures}
         logger.info(
             "step %d: %d vertices, fitness %s", number, self.graph.vertex_count - now["absorbed"], now["fitness"]
         )
         progress = literal_rows(self.graph.spark, [now])
-        return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(now["moving"])
+        return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(now["moving"]), now
 
     def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int]:
         """Store the states of many searches, and their progress as a table."""

@@ -15,7 +15,7 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph, essential_arcs
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, join_across_runs
 from kithgraph.runtime.threads import run_together
 
 # How far a vertex has called its neighbours into the region.
@@ -40,12 +40,13 @@ class Widened(NamedTuple):
 class Frontier:
     """A vertex brings all its edges into view when it is a centre or gets its first offer.
 
-    A step therefore shuffles the edges at the communities, and only scans the rest of the graph.
+    Those edges are looked up in the graph's table by vertex, so a step moves nothing but the frontier and its edges.
     """
 
     def __init__(self, graph: Graph, keys: Sequence[str]):
         self._graph = graph
         self._keys = tuple(keys)
+        self._arcs = graph.by_vertex
 
     def open(self, states: DataFrame) -> Widened:
         """Start from the first states of the centres and of the vertices that they made an offer to."""
@@ -68,19 +69,19 @@ class Frontier:
     def _links_brought(self, touched: DataFrame) -> DataFrame:
         """Return the pairs at the ``entering`` vertices, each once, except those that an earlier one has brought."""
         graph, keys = self._graph, self._keys
-        arcs = graph.at_vertices(touched.where("entering").select(*keys, "id"))
+        arcs = self._arcs.at(touched.where("entering").select(*keys, "id"))
         marks = touched.selectExpr(*keys, "id AS nbr", "entering IS NOT NULL AS also_entering")
         unseen = graph.hubs.join(arcs, marks, [*keys, "nbr"], "id", "left").where(
             "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0)))"
         )
-        return graph.from_neighbors(graph.vertices, unseen).selectExpr(
+        return unseen.selectExpr(
             *keys,
             "least(id, nbr) AS src",
             "greatest(id, nbr) AS dst",
             "forward",
             "backward",
             "0L AS bundle",
-            "degree AS outer_degree",
+            "nbr_degree AS outer_degree",
         )
 
 
@@ -163,7 +164,8 @@ class SharedRegions:
                 newcomer="max(lay_in) IS NULL",
             )
         )
-        newcomers = placement.where("newcomer").join(graph.vertices, [*graph.by, "id"])
+        runs = [key for key in keys if key not in graph.by]
+        newcomers = join_across_runs(placement.where("newcomer"), graph.vertices, [*graph.by, "id"], runs)
         free = newcomers.selectExpr(
             *keys, "id", "community_id", "false AS in_community", "1L AS collapsed", "0L AS inside_edges", "degree"
         )

@@ -1,5 +1,6 @@
 """The seeded search from end to end, for one request or many."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -32,8 +35,9 @@ class Search:
 
 def search_communities(graph: Graph, seeds: DataFrame, settings: SearchSettings = SearchSettings()) -> Search:
     """Find the communities of ``seeds``, a table with an ``id`` column, in each of the graphs that ``graph`` holds."""
-    scores, centers = score_and_walk(graph, seeds, settings)
-    return Search(scores.frame, scores.totals["top"], grow_communities(Grower(graph, settings), centers))
+    grower = Grower(graph, settings)
+    scores, centers = _walk_while_preparing(grower, seeds)
+    return Search(scores.frame, scores.totals["top"], grow_communities(grower, centers))
 
 
 def communities_per_request(
@@ -45,9 +49,7 @@ def communities_per_request(
     seeds lead to the same centres share one search. Sets of centres are compared by their size and a 128-bit digest.
     """
     grower = Grower(graph, settings, runs=("search_id",), many_runs=True)
-    (_, centers), _ = run_together(
-        graph.spark, lambda: score_and_walk(graph, requests, settings, ["request_id"]), lambda: grower.regions
-    )
+    _, centers = _walk_while_preparing(grower, requests, ["request_id"])
     digest = "struct(count(1), bit_xor(xxhash64(1, id)), bit_xor(xxhash64(2, id)))"
     digests = store(aggregate(centers, ["request_id"], digest=digest))
     firsts = aggregate(digests.frame, ["digest"], search_id="min(request_id)")
@@ -86,3 +88,13 @@ def score_and_walk(
     else:
         pointers = materialize(ascent_pointers(graph, scores.frame))
     return scores, materialize(walk_ends(pointers, walkers, settings.max_steps, graph.by).drop("walkers"))
+
+
+def _walk_while_preparing(grower: Grower, seeds: DataFrame, runs: Sequence[str] = ()) -> tuple[Stored, DataFrame]:
+    """Score and walk, while the tables that growth will need are laid out. Both start from the graph's hubs."""
+    graph = grower.graph
+    logger.info("searching %d vertices%s", graph.vertex_count, "" if graph.hubs.shards is None else " with split hubs")
+    walked, _ = run_together(
+        graph.spark, lambda: score_and_walk(graph, seeds, grower.settings, runs), lambda: grower.regions
+    )
+    return walked

@@ -81,7 +81,7 @@ class Adjacency:
             "if(src__size <= dst__size, dst, src) AS far",
         )
         legs = self.arcs.selectExpr(*by, "id", "nbr AS via", *carry)
-        reached = self.hubs.join(prefixed(legs, "near", [*by, "via"]), walks, [*by, "near"], "via")
+        reached = self.tiles.join(prefixed(legs, "near", [*by, "via"]), walks, [*by, "near"], "via")
         met = reached.join(prefixed(legs, "far", [*by, "via"]), [*by, "far", "via"])
         carried = (f"if(near = {end}, near_{x}, far_{x}) AS {end}_{x}" for x in carry for end in ("src", "dst"))
         return met.selectExpr(*pairs.columns, "via", *carried)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.pairs import BOTH_ENDS, ORDERED_PAIR, PAIR
 from kithgraph.operators.graph.adjacency import SIZE_TOTALS, Adjacency
+from kithgraph.runtime.buckets import Bucketed
 from kithgraph.runtime.frames import aggregate, each_of
 from kithgraph.runtime.scratch import materialize, store
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, join_across_runs
 
 _ARCS = each_of(
     [{"id": "src", "nbr": "dst", "incoming": "backward"}, {"id": "dst", "nbr": "src", "incoming": "forward"}]
@@ -102,6 +103,12 @@ class Graph:
         """The vertices whose pairs are too many for one task."""
         return self.adjacency.hubs
 
+    @cached_property
+    def by_vertex(self) -> Bucketed:
+        """The arcs, with the ``nbr_degree`` of their far end, stored by vertex for loops that follow a frontier."""
+        degrees = self.vertices.selectExpr(*self.by, "id", "degree AS nbr_degree")
+        return Bucketed.of(self.from_neighbors(degrees), [*self.by, "id"], 2 * self.pair_count, self.hubs, "nbr")
+
     @cached_property
     def upward_lists(self) -> DataFrame:
         """``(*by, id, above)``: each vertex's better-connected neighbours; see :meth:`upward_pairs` for the bound."""
@@ -136,7 +143,8 @@ class Graph:
 
 def seed_vertices(graph: Graph, seeds: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     """Return the distinct ``(*graph.by, *runs, id)`` of the seeds that are vertices; null and unknown ids drop out."""
-    return seeds.select(*runs, "id").distinct().join(graph.vertices, "id").select(*graph.by, *runs, "id")
+    listed = seeds.where("id IS NOT NULL").select(*runs, "id").distinct()
+    return join_across_runs(listed, graph.vertices, ["id"], runs).select(*graph.by, *runs, "id")
 
 
 def essential_arcs(graph: Graph, amount: str, **needed: str) -> DataFrame:

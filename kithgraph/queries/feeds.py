@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators.graph.edges import vertices
 from kithgraph.operators.result_tables import label_node_table, link_table
-from kithgraph.runtime.scratch import new_workspace, store
+from kithgraph.runtime.scratch import new_workspace, scratch_path, store, tracked_tables
 from kithgraph.runtime.skew import HotKeys
 from kithgraph.sources import feeds
 from kithgraph.sources.sinks import FolderSink, Sink, write_tables
@@ -50,6 +50,9 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _parse(spark: SparkSession, folder: str, feed: str, reader: Callable[[DataFrame, Sink], feeds.Parsed]) -> DataFrame:
     """Restore a feed's lines as text files, with their ids, and put them through its reader."""
-    workspace = new_workspace(spark, feed)
-    write_numbered_lines(load_table(spark, folder, "csv_lines").where(f"feed = '{feed}'"), f"{workspace}/text")
-    return reader(read_numbered_lines(spark, f"{workspace}/text"), FolderSink(f"{workspace}/quarantine")).rows
+    with tracked_tables(spark) as text_files:
+        text = scratch_path(spark)
+    write_numbered_lines(load_table(spark, folder, "csv_lines").where(f"feed = '{feed}'"), text)
+    parsed = reader(read_numbered_lines(spark, text), FolderSink(new_workspace(spark, "quarantine")))
+    text_files.release()
+    return parsed.rows

@@ -9,7 +9,7 @@ from kithgraph.plans import community_detection, link_prediction, publishing, re
 from kithgraph.plans.edge_maintenance import EdgeStore, TriangleStore
 from kithgraph.plans.prediction_refresh import PredictionStore
 from kithgraph.queries.inputs import load_contacts, load_seeds, run_search
-from kithgraph.runtime.scratch import new_workspace
+from kithgraph.runtime.scratch import new_workspace, scratch_path, scratch_scope
 from kithgraph.runtime.threads import run_together
 from kithgraph.sources.sinks import Sink
 from kithgraph.sources.tables import load_table
@@ -19,18 +19,22 @@ from kithgraph.sources.text import write_feed
 def detect_local_communities(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
     """Run the community job from comma-separated files to its four tables, and return the node table."""
     workspace = new_workspace(spark, "communities")
-    paths = _as_feeds(spark, folder, workspace, "graph_edges", "vertex_labels")
-    job = community_detection.detect_local_communities(
-        spark, *paths, load_seeds(spark, folder), destination or workspace, quarantine=workspace, max_rejected=1.0
-    )
+    with scratch_scope(spark):
+        paths = _as_feeds(spark, folder, "graph_edges", "vertex_labels")
+        job = community_detection.detect_local_communities(
+            spark, *paths, load_seeds(spark, folder), destination or workspace, quarantine=workspace, max_rejected=1.0
+        )
     return job.tables["lcd_node"]
 
 
 def predict_links(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
     """Run the link job from comma-separated files to its four tables, and return the scored links."""
     workspace = new_workspace(spark, "links")
-    paths = _as_feeds(spark, folder, workspace, "contacts", "heldout_links")
-    job = link_prediction.predict_links(spark, *paths, destination or workspace, quarantine=workspace, max_rejected=1.0)
+    with scratch_scope(spark):
+        paths = _as_feeds(spark, folder, "contacts", "heldout_links")
+        job = link_prediction.predict_links(
+            spark, *paths, destination or workspace, quarantine=workspace, max_rejected=1.0
+        )
     return job.tables["tlp_link"]
 
 
@@ -78,9 +82,9 @@ def refresh_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     return stored.refresh(load_table(spark, folder, "edge_changes"))
 
 
-def _as_feeds(spark: SparkSession, folder: str, workspace: str, *tables: str) -> list[str]:
+def _as_feeds(spark: SparkSession, folder: str, *tables: str) -> list[str]:
     """Export tables, row for row, to the file format that the jobs take."""
-    paths = [f"{workspace}/feeds/{name}" for name in tables]
+    paths = [scratch_path(spark) for _ in tables]
     rows = (load_table(spark, folder, name).drop("delivered_on") for name in tables)
     run_together(spark, *(partial(write_feed, table, path) for table, path in zip(rows, paths)))
     return paths

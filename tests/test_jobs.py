@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from kithgraph import JdbcSink, SearchSettings, detect_local_communities, predict_links
+from kithgraph import JdbcSink, SearchSettings, detect_local_communities, predict_links, score_contacts, valid_contacts
 from kithgraph.cli import main
 from kithgraph.operators.community.growth import Grower
 from kithgraph.operators.graph.edges import vertices
@@ -15,11 +15,15 @@ from kithgraph.plans.edge_maintenance import EdgeStore, TriangleStore
 from kithgraph.plans.prediction_refresh import PredictionStore
 from kithgraph.plans.publishing import publish_result_tables
 from kithgraph.plans.resumable_search import StateMismatchError, resume_community_detection
+from kithgraph.queries import jobs
+from kithgraph.runtime import files
+from kithgraph.runtime.scratch import scratch_path
 from kithgraph.sources.feeds import RejectedLinesError
-from kithgraph.sources.sinks import FolderSink
-from kithgraph.sources.tables import SCHEMAS
+from kithgraph.sources.sinks import FolderSink, sink_for
+from kithgraph.sources.tables import SCHEMAS, load_table
 from tests.building import CLIQUE_AND_TRIANGLE, edge_frame, frame, id_frame
 from tests.comparing import assert_rows
+from tests.watching import before_every_write
 
 
 def changes_of(spark, rows):
@@ -96,7 +100,7 @@ def test_command_line_reports_bad_parameters_and_lists_queries(spark, capsys):
 
 
 @pytest.mark.parametrize("kind", ["folder", "database"])
-def test_publishing_replaces_older_tables(spark, tmp_path, kind):
+def test_publishing_replaces_all_tables_or_none(spark, tmp_path, kind):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     destination = str(tmp_path / "out") if kind == "folder" else "jdbc:derby:memory:results;create=true"
 
@@ -110,6 +114,16 @@ def test_publishing_replaces_older_tables(spark, tmp_path, kind):
         publish([(1, 2), (1, 2), (2, 3)]), [("links", 3, 3, 3.0), ("nodes", 3, 3, 30.0), ("nothing", 0, 0, 0.0)]
     )
 
+    rows = edge_frame(spark, [(5, 6)])
+    failing = link_table(rows, "double(raise_error('made-up failure'))")
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_result_tables({"nodes": node_table(vertices(rows)), "links": failing}, destination)
+    kept = [sink_for(destination).read(spark, name) for name in ("nodes", "links")]
+    assert [table.count() for table in kept] == [3, 3]
+    if kind == "database":
+        assert [table.rdd.getNumPartitions() for table in kept] == [10, 10]
+    assert not list(tmp_path.glob("out/_staging*"))
+
 
 def test_a_database_sink_never_prints_its_credentials():
     # The address and the password are made up for the test.
@@ -139,9 +153,9 @@ def test_edge_changes_win_by_time_and_not_by_arrival(spark, tmp_path):
     stored.initialize(edge_frame(spark, [(1, 2), (2, 1), (2, 3)]))
     newer = changes_of(spark, [(5, 2, 1, "remove", 9), (6, 4, 4, "add", 9), (7, 1, 9, "ADD", 9)])
     assert stored.apply(newer).count() == 2
-    assert [row.change_id for row in stored.quarantine.read().collect()] == [7]
     assert stored.apply(changes_of(spark, [(8, 1, 2, "add", 1), (2, 4, 4, "remove", 9)])).isEmpty()
     assert stored.apply(newer).isEmpty()
+    assert [row.change_id for row in stored.quarantine.read().collect()] == [7]
     assert_rows(EdgeStore(spark, str(tmp_path)).edges(), [(2, 3, None), (4, 4, 6)])
 
 
@@ -149,10 +163,11 @@ def test_a_triangle_with_several_changed_sides_counts_once(spark, tmp_path):
     stored = TriangleStore(spark, str(tmp_path))
     stored.initialize(edge_frame(spark, [(1, 2), (2, 3), (1, 3), (3, 7)]))
     added = [(i, a, b, "add", 1) for i, (a, b) in enumerate([(4, 5), (5, 6), (4, 6), (2, 7)])]
-    changes = changes_of(spark, [*added, (8, 1, 2, "remove", 1), (9, 2, 3, "remove", 1)])
+    changes = changes_of(spark, [*added, (8, 1, 2, "remove", 1), (9, 2, 3, "remove", 1), (10, 1, 7, "ADD", 1)])
     assert_rows(stored.refresh(changes), [(v, int(v < 4), int(v >= 4)) for v in range(1, 7)])
-    assert stored.refresh(changes).isEmpty()
+    assert stored.refresh(changes).isEmpty() and stored.edge_store.quarantine.read().count() == 1
     assert_rows(stored.counts().where("triangles > 0"), [(4, 1), (5, 1), (6, 1)])
+    assert_rows(stored.refresh(changes_of(spark, [(11, 3, 2, "add", 2)])), [(2, 0, 1), (3, 0, 1), (7, 0, 1)])
 
 
 def test_a_delivery_is_taken_in_once_even_after_a_failure(spark, tmp_path, monkeypatch):
@@ -178,3 +193,25 @@ def test_a_delivery_is_taken_in_once_even_after_a_failure(spark, tmp_path, monke
     assert store().take_in(newest).isEmpty()
     assert_rows(store().scores(), [(3, 4, 1.0), (8, 9, faded)])
     assert [row.contact_time for row in store().rejected().collect()] == ["2024-01-77 00:00:00"]
+
+
+def test_a_day_that_comes_in_two_parts_loses_no_row_and_repeats_change_nothing(spark, sample_folder, tmp_path):
+    contacts = load_table(spark, sample_folder, "contacts")
+    newest = f"delivered_on = '{contacts.selectExpr('max(delivered_on)').first()[0]}'"
+    second_part, written = f"{newest} AND hash(src) % 2 = 0", []
+    stored = PredictionStore(spark, str(tmp_path))
+    stored.take_in(contacts.where(f"NOT ({second_part})"))
+    with before_every_write(lambda table: written.append(table.columns)):
+        assert not stored.take_in(contacts.where(second_part)).isEmpty()
+    assert len([columns for columns in written if any("score" in name for name in columns)]) == 1
+    for repeat in (second_part, newest, "true"):
+        assert stored.take_in(contacts.where(repeat)).isEmpty()
+    assert_rows(stored.scores(), score_contacts(valid_contacts(contacts)).collect())
+
+
+@pytest.mark.parametrize("job", [jobs.detect_local_communities, jobs.predict_links, jobs.refresh_link_predictions])
+def test_a_whole_job_leaves_no_intermediate_table(spark, sample_folder, job):
+    scratch = scratch_path(spark).rpartition("/")[0]
+    before = files.child_names(spark, scratch)
+    assert job(spark, sample_folder).count() > 0
+    assert files.child_names(spark, scratch) == before

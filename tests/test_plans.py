@@ -4,12 +4,16 @@ import re
 
 import pytest
 
+from kithgraph.operators.community.growth import Grower, grow_communities
 from kithgraph.queries.catalog import catalog
+from kithgraph.runtime import files
 from kithgraph.runtime.skew import ROWS_PER_TASK_SETTING
+from tests import watching
+from tests.building import CLIQUE_AND_TRIANGLE, graph_of, id_frame
 
 
 def plan_of(session, name, folder):
-    return catalog()[name].run(session, folder)._jdf.queryExecution().executedPlan().toString()
+    return watching.plan_of(catalog()[name].run(session, folder))
 
 
 @pytest.mark.parametrize(
@@ -37,3 +41,17 @@ def test_the_paths_through_a_hub_are_joined_in_tiles(spark, larger_folder):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, "10000")
     assert re.search(r"SortMergeJoin \[via\S+ _row\S+ _column", plan_of(session, "two_hop_paths", larger_folder))
+
+
+def test_growth_never_shuffles_the_arcs_and_keeps_only_its_last_step(spark):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    grower = Grower(graph_of(session, CLIQUE_AND_TRIANGLE))
+    with watching.before_every_write(lambda rows: plans.append(watching.plan_of(rows))):
+        growth = grow_communities(grower, id_frame(session, [1]))
+    reading_arcs = [plan for plan in plans if re.search(r"FileScan.*nbr_degree", plan)]
+    assert len(reading_arcs) == len(growth.steps) == 2
+    for plan in reading_arcs:
+        above, scan = re.split(r"FileScan(?=.*nbr_degree)", plan)
+        assert "Exchange" not in above.rpartition("Join")[2] and "Bucketed: true" in scan.splitlines()[0]
+    assert [files.exists(session, step.states.inputFiles()[0]) for step in growth.steps] == [False, True]
