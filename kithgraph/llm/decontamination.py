@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.words import NON_ALPHANUMERIC, Words, shingle_hashes
-from kithgraph.llm.runtime.joins import fingerprint, look_up
+from kithgraph.llm.runtime.keys import TEXT_NODE
 from kithgraph.llm.runtime.tasks import map_slices
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.skew import look_up
 
-_NODE = f"{fingerprint('text')} AS node"
 _PROBE = "struct<shingle: bigint, position: int, lead: int, context: array<binary>>"
 _MAX_FILTER_WORDS = 1 << 22
 # Each of these shifts picks six bits of a hash, which name one bit in the hash's word of the Bloom filter.
@@ -56,7 +56,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows, with all their columns, in which no window occurs."""
     _, found = _search(documents, benchmark, window_words, shingle_words)
-    rows = documents.selectExpr("struct(*) AS document", "doc_id", _NODE)
+    rows = documents.selectExpr("struct(*) AS document", "doc_id", TEXT_NODE)
     return look_up(rows, found, ["node"], "doc_id", "left_anti").select("document.*")
 
 
@@ -75,7 +75,7 @@ def _search(
     prefixes = _rarest_shingles(documents, windows, list(reach))
 
     probe = partial(_probes, may_hold=_bloom_filter(prefixes.frame, prefixes.rows), reach=reach)
-    rows = documents.selectExpr("bigint(doc_id) AS doc_id", _NODE, "text")
+    rows = documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_NODE, "text")
     scanned = materialize(map_slices(rows, probe, f"doc_id bigint, node binary, n_words bigint, probes array<{_PROBE}>"))
 
     probes = scanned.selectExpr("doc_id", "node", "n_words", "inline(probes)")

@@ -17,7 +17,7 @@ from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.markup import Page
 from kithgraph.llm.kernels.suffixes import streams_sharing
 from kithgraph.llm.kernels.words import Words
-from kithgraph.llm.runtime.joins import fingerprint
+from kithgraph.llm.runtime.keys import fingerprint
 from kithgraph.llm.runtime.tasks import batch_maker, map_slices
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.skew import HotKeys
@@ -120,14 +120,16 @@ def _article(
     covered = sharing >= (rule.in_article if marked else rule.unmarked).of(host_pages)
     if marked and covered[bounds[first] : bounds[end]].mean() >= _COPIED_SHARE:
         covered[:] = False
-    covered_words, lengths = ragged.sums(covered, bounds).tolist(), np.diff(bounds).tolist()
+    # A run that merely reaches into a block from its neighbour leaves that block alone.
+    lengths, cut = np.diff(bounds), ragged.sums(covered, bounds)
+    cut = (cut * (cut >= np.minimum(lengths, rule.run_tokens))).tolist()
     kept = []
     for block, text in enumerate(page["blocks"][first:end], first):
         is_menu = page["links"][block] and not page["titles"][block] and not marked
-        if not is_menu and 2 * covered_words[block] <= lengths[block]:
+        if not is_menu and 2 * cut[block] <= lengths[block]:
             unique = ~covered[bounds[block] : bounds[block + 1]]
-            kept.append(" ".join(compress(text.split(" "), unique)) if covered_words[block] else text)
-    return "\n\n".join(kept), sum(covered_words[first:end])
+            kept.append(" ".join(compress(text.split(" "), unique)) if cut[block] else text)
+    return "\n\n".join(kept), sum(cut[first:end])
 
 
 def _article_range(page: dict, own_text: np.ndarray) -> tuple[int, int, bool]:

@@ -22,15 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels.parity import ShingleSets, Similarity, SketchTile
-from kithgraph.llm.runtime.components import component_roots
-from kithgraph.llm.runtime.joins import fingerprint, look_up
+from kithgraph.llm.runtime.keys import TEXT_NODE
 from kithgraph.llm.runtime.repeats import address, shared_keys
 from kithgraph.llm.runtime.tasks import map_slices
+from kithgraph.runtime.components import component_roots
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import HotKeys, fair_share, tile_side
+from kithgraph.runtime.skew import HotKeys, fair_share, look_up, tile_side
 
-_NODE = f"{fingerprint('text')} AS node"
 _HAS_WORDS = r"text RLIKE '[^\\x20\\x09-\\x0D]'"
 _MAX_TILE_SIDE = 256
 
@@ -42,7 +41,7 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
     """
     roots = _Candidates(documents, similarity).roots()
     sized = map_slices(
-        documents.selectExpr("bigint(doc_id) AS doc_id", _NODE, "text"),
+        documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_NODE, "text"),
         lambda batch: (batch["doc_id"], batch["node"], ShingleSets.of(batch["text"], similarity).sizes),
         "doc_id bigint, node binary, n_shingles bigint",
     )
@@ -59,7 +58,7 @@ def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -
     :func:`jaccard_components` never forms.
     """
     links = _Candidates(documents, similarity).links()
-    names = store(aggregate(documents.selectExpr("doc_id", _NODE), ["node"], doc_id="min(doc_id)"))
+    names = store(aggregate(documents.selectExpr("doc_id", TEXT_NODE), ["node"], doc_id="min(doc_id)"))
     for end, other in (("src", "dst"), ("dst", "src_id")):
         named = look_up(links.withColumnRenamed(end, "node"), names, ["node"], other)
         links = named.drop("node").withColumnRenamed("doc_id", f"{end}_id")
@@ -71,13 +70,13 @@ def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, with all its columns: that with the smallest id, null ids last."""
     roots = _Candidates(documents, similarity).roots()
-    worded = documents.where(_HAS_WORDS).selectExpr("doc_id", _NODE)
+    worded = documents.where(_HAS_WORDS).selectExpr("doc_id", TEXT_NODE)
     texts = aggregate(worded, ["node"], first_id="min(doc_id)", copies="count(1)")
     rooted = materialize(_with_roots(texts, roots, "first_id"))
     keeper = "min(struct(first_id IS NULL, first_id, node)).node"
     groups = store(aggregate(rooted, ["root"], keeper=keeper, members="sum(copies)").where("members > 1"))
     verdicts = look_up(rooted, groups, ["root"], "node").selectExpr("node", "first_id", "node = keeper AS stays")
-    rows = documents.selectExpr("struct(*) AS document", "doc_id", _NODE)
+    rows = documents.selectExpr("struct(*) AS document", "doc_id", TEXT_NODE)
     judged = look_up(rows, store(verdicts), ["node"], "doc_id", "left")
     keepers = judged.where("stays AND doc_id <=> first_id").dropDuplicates(["node"])
     return judged.where("stays IS NULL").unionByName(keepers).select("document.*")
@@ -89,7 +88,7 @@ class _Candidates:
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self._similarity = similarity
         self._side = min(_MAX_TILE_SIDE, tile_side(documents.sparkSession))
-        texts = documents.selectExpr(_NODE, "binary(text) AS text", "doc_id")
+        texts = documents.selectExpr(TEXT_NODE, "binary(text) AS text", "doc_id")
         self._members = _bucket_members(texts.drop("doc_id"), similarity)
 
         def sketch(batch: pa.RecordBatch) -> tuple:

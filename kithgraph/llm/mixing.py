@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.runtime.joins import fingerprint, look_up
+from kithgraph.llm.runtime.keys import fingerprint
 from kithgraph.llm.runtime.prefix_sums import with_prefix_sums
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.skew import look_up
 
 _SPACE, _WORD = r"[\\x20\\x09-\\x0D]", r"[^\\x20\\x09-\\x0D]+"
 _ORIGIN = f"{fingerprint('string(source)')} AS origin"

@@ -1 +1 @@
-"""Spark building blocks of the corpus operators: Arrow tasks, lookups, prefix sums and connected components."""
+"""Spark building blocks of the corpus operators: Arrow tasks, text keys, repeated keys and prefix sums."""

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from kithgraph.llm.runtime.joins import fingerprint
+from kithgraph.llm.runtime.keys import TEXT_NODE
 from kithgraph.llm.runtime.prefix_sums import with_prefix_sums
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import materialize, store
@@ -35,7 +35,7 @@ def assign_shards(
     carried = {f"_carried_{number}": item for number, item in enumerate((carry or {}).items())}
     measured = documents.selectExpr(
         "doc_id",
-        f"{fingerprint('text')} AS node",
+        TEXT_NODE,
         f"coalesce(bigint(octet_length(text)), 0) + {ROW_OVERHEAD_BYTES} AS size",
         "1L AS one",
         *(f"{sql} AS {alias}" for alias, (_, sql) in carried.items()),

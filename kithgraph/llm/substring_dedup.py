@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.words import Words, mix, shingle_hashes
-from kithgraph.llm.runtime.joins import look_up
 from kithgraph.llm.runtime.repeats import address, shared_keys
 from kithgraph.llm.runtime.tasks import map_slices
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import store
+from kithgraph.runtime.skew import look_up
 
 # A document's rank, with null ids last, and a tag that tells apart different texts under one id.
 _RANKED = (f"coalesce(bigint(doc_id), {2**63 - 1}) AS rank", "xxhash64(text) AS tag")
@@ -75,13 +75,13 @@ def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
     words = Words.split(batch["text"], lower=True)
     hashes = words.hashes()
     found = [_lines(words, hashes, units)] + ([_stretches(words, hashes, units)] if units.passage_words else [])
-    digests, first_words, ends = (np.concatenate(parts) for parts in zip(*found))
-    order = np.argsort(first_words, kind="stable")
+    digests, starts, ends = (np.concatenate(parts) for parts in zip(*found))
+    order = np.argsort(starts, kind="stable")
     rows, places, salts = address(digests[order, 0].view(np.int64))
     rows = order[rows]
-    texts = ragged.owner_at(words.bounds, first_words[rows])
+    texts = ragged.owner_at(words.origins, starts[rows])
     proofs = (digests[rows, 1] >> 32).astype(np.int32)
-    offsets = (words.starts[first_words[rows]] - words.origins[texts], ends[rows] - words.origins[texts])
+    offsets = (starts[rows] - words.origins[texts], ends[rows] - words.origins[texts])
     return places, salts, batch["rank"].take(texts), batch["tag"].take(texts), proofs, *offsets
 
 
@@ -91,7 +91,7 @@ def _multipliers(positions: np.ndarray) -> np.ndarray:
 
 
 def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple:
-    """Return the digests, the first word and the end byte of each line that is long enough."""
+    """Return the digests, the first byte and the end byte of each line that is long enough."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")) + 1
     line_ends = np.sort(np.concatenate([breaks, words.origins[1:] - 1]))
     bounds = np.concatenate([[0], np.searchsorted(words.starts, line_ends)])
@@ -99,7 +99,8 @@ def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple:
     firsts, lengths = bounds[long], bounds[long + 1] - bounds[long]
     multipliers = _multipliers(np.arange(lengths.max(initial=0)))
     terms = hashes[ragged.ranges(firsts, lengths), None] * multipliers[ragged.ranges(0, lengths)]
-    return ragged.sums(terms, ragged.bounds_of(lengths)), firsts, line_ends[long]
+    starts = np.maximum(np.insert(line_ends, 0, 0)[long], words.origins[ragged.owner_at(words.bounds, firsts)])
+    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[long]
 
 
 def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:
@@ -116,7 +117,7 @@ def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:
     digests = np.zeros((2, len(firsts)), np.uint64)
     for position, multipliers in enumerate(_multipliers(np.arange(units.stretch_words))):
         digests += multipliers[:, None] * hashes[firsts + position]
-    return digests.T, firsts, words.ends[firsts + units.stretch_words - 1]
+    return digests.T, words.starts[firsts], words.ends[firsts + units.stretch_words - 1]
 
 
 def _merge_cuts(batch: pa.RecordBatch) -> tuple:
