@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import ragged
+from kithgraph.llm.kernels.layout import article_range
 from kithgraph.llm.kernels.markup import Page
 from kithgraph.llm.kernels.suffixes import streams_sharing
 from kithgraph.llm.kernels.words import Words
@@ -24,13 +25,12 @@ from kithgraph.runtime.skew import HotKeys
 
 _HOST_NAME = r"lower(regexp_extract(url, '^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
 _PARSED = """page_id bigint, url string, host binary, share int, blocks array<string>, links array<boolean>,
-    titles array<boolean>, containers array<struct<first: int, end: int, article: boolean>>"""
+    titles array<boolean>, containers array<struct<first: int, end: int, article: boolean, kind: bigint>>"""
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_boilerplate_words bigint"
 # What a page adds to a group besides its HTML, so that a host of empty pages is split too.
 _ROW_BYTES = 256
 # An article element that is boilerplate to this degree is the host's much-copied article, and stays whole.
 _COPIED_SHARE = 0.8
-_TITLE_BONUS = 4
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def extract_main_text(
     if large.shards is None:
         dealt = hosted.selectExpr("*", "0 AS share")
     else:
-        dealt = large.scatter(hosted, ["host"], "page_id, url", "share")
+        dealt = large.scatter(hosted, ["host"], "page_id, url, html", "share")
     as_batch = batch_maker(pages.sparkSession, _EXTRACTED)
 
     def extract(group: pa.Table) -> pa.Table:
@@ -115,40 +115,21 @@ def _article(
     page: dict, sharing: np.ndarray, bounds: np.ndarray, host_pages: int, rule: BoilerplateRule
 ) -> tuple[str, int]:
     """Return a page's text and the number of boilerplate words cut from it, given the pages that share each word."""
-    own_text = ragged.sums(1 - (sharing - 1) / host_pages, bounds) * np.logical_not(page["links"])
-    first, end, marked = _article_range(page, own_text)
+    lengths, own_text = np.diff(bounds), ragged.sums(1 - (sharing - 1) / host_pages, bounds)
+    titles = np.array(page["titles"], bool) & (2 * own_text >= lengths)
+    links = np.array(page["links"], bool) & ~titles
+    first, end, marked = article_range(page["containers"], own_text * ~links, titles)
+    # In an article element, a lone link is a paragraph and only several in a row are a menu.
+    menus = links & (np.append(links[1:], False) | np.insert(links[:-1], 0, False)) if marked else links
     covered = sharing >= (rule.in_article if marked else rule.unmarked).of(host_pages)
     if marked and covered[bounds[first] : bounds[end]].mean() >= _COPIED_SHARE:
         covered[:] = False
     # A run that merely reaches into a block from its neighbour leaves that block alone.
-    lengths, cut = np.diff(bounds), ragged.sums(covered, bounds)
+    cut = ragged.sums(covered, bounds)
     cut = (cut * (cut >= np.minimum(lengths, rule.run_tokens))).tolist()
     kept = []
     for block, text in enumerate(page["blocks"][first:end], first):
-        is_menu = page["links"][block] and not page["titles"][block] and not marked
-        if not is_menu and 2 * cut[block] <= lengths[block]:
+        if not menus[block] and 2 * cut[block] <= lengths[block]:
             unique = ~covered[bounds[block] : bounds[block + 1]]
             kept.append(" ".join(compress(text.split(" "), unique)) if cut[block] else text)
     return "\n\n".join(kept), sum(cut[first:end])
-
-
-def _article_range(page: dict, own_text: np.ndarray) -> tuple[int, int, bool]:
-    """Choose the container of the article: an article element if there is one, and among equals the richest.
-
-    A container is credited with the text directly in it, and with half of the credit of the containers inside it. One
-    that holds a single block is taken for a paragraph, which passes all its credit on.
-    """
-    before, titles = np.concatenate([[0], np.cumsum(own_text)]).tolist(), ragged.bounds_of(page["titles"]).tolist()
-    choices, inner = [], []
-    for container in page["containers"]:
-        first, end, marked = container.values()
-        total = credit = before[end] - before[first]
-        while inner and inner[-1][0] >= first:
-            credit -= inner.pop()[1]
-        inner.append((first, 0 if end - first == 1 else total - credit / 2))
-        titled = titles[end] > titles[first]
-        merit = (titled, total) if marked else (False, credit * (_TITLE_BONUS if titled and credit == total else 1))
-        choices.append((marked, merit, first, -end))
-    marked, _, first, negative_end = max(choices)
-    headline = not marked and first > 0 and page["titles"][first - 1] and titles[first] == titles[-negative_end]
-    return first - headline, -negative_end, marked

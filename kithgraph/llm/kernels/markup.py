@@ -1,6 +1,8 @@
 """Cut an HTML page into text blocks, and note what its markup says about them."""
 
 import re
+import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -14,7 +16,7 @@ _BLOCKS = frozenset(
 ).union(_CONTAINERS, _HEADINGS)
 _CLOSED_BY_THEIR_LIKE = frozenset("a dd dt li option td th tr".split())
 _NEVER_ARTICLE = frozenset(
-    """aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template
+    """aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template
     textarea title video""".split()
 )
 # Words in a class, id or role that pages commonly use for the parts around an article.
@@ -27,16 +29,19 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A top heading with no more text than this around it may be a site's banner.
+_BANNER_CHARS = 250
 
 
 @dataclass(slots=True)
 class _Element:
+    """An open element. What a ``dropped`` one holds is never read; a ``suspect`` one is judged when it closes."""
+
     tag: str
+    classes: str
     first_block: int
     dropped: bool = False
-    in_article: bool = False
-    in_header: bool = False
-    in_link: bool = False
+    suspect: bool = False
 
 
 class Page(HTMLParser):
@@ -44,65 +49,86 @@ class Page(HTMLParser):
 
     ``blocks`` holds the texts, with references decoded and white space collapsed. For each, ``links`` tells whether it
     is mostly link text and ``titles`` whether it is a top heading. ``containers`` lists, inner ones first, each element
-    that groups blocks as ``(first block, end block, is an article element)``.
+    that groups blocks as ``(first block, end block, is an article element, kind)``. Elements of one kind have the same
+    name, classes and depth. Kind 0 is for those that say nothing about themselves.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks, self.links, self.titles, self.containers = [], [], [], []
-        self._open, self._open_count = [_Element("", 0)], {}
-        self._parts, self._link_chars, self._is_title = [], 0, False
+        self._open, self._is_open = [_Element("", "", 0)], defaultdict(int)
+        self._parts, self._link_chars, self._is_title, self._after_break, self._main_end = [], 0, False, False, 0
         self.feed(html)
         self.close()
         self._end_block()
         while len(self._open) > 1:
             self._pop()
-        self.containers.append((0, len(self.blocks), False))
+        self.containers.append((0, len(self.blocks), False, 0))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
-            self._end_block()
             self.handle_endtag("p")
+        if tag == "br":
+            self._break_line()
         if tag in _VOID:
-            self.handle_data(" " if tag == "br" else "")
             return
         if tag in _CLOSED_BY_THEIR_LIKE and self._open[-1].tag == tag:
             self._pop()
-        parent = self._open[-1]
-        # An article inside an article is a comment on it; a main element outranks whatever is wrapped around it.
-        dropped = parent.dropped or tag in _NEVER_ARTICLE or (tag == "article" and parent.in_article)
-        dropped = tag not in ("html", "body", "main") and (dropped or (bool(attrs) and _is_furniture(dict(attrs))))
-        flags = (parent.in_article or tag == "article", parent.in_header or tag == "header", parent.in_link or tag == "a")
-        self._open.append(_Element(tag, len(self.blocks), dropped, *flags))
-        self._open_count[tag] = self._open_count.get(tag, 0) + 1
+        attributes = {} if tag in ("html", "body") else dict(attrs)
+        suspect = tag == "form" or (bool(attributes) and _is_named_as_furniture(attributes))
+        is_comment = tag == "article" and self._is_open["article"] > 0
+        hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+        dropped = tag in _NEVER_ARTICLE or is_comment or hidden or (suspect and tag not in _BLOCKS)
+        classes = attributes.get("class") or ""
+        self._open.append(_Element(tag, classes, len(self.blocks), dropped or self._open[-1].dropped, suspect))
+        self._is_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_count.get(tag):
+        if self._is_open[tag]:
             while self._pop() != tag:
                 pass
         elif tag in _BLOCKS:
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.dropped and not (element.in_header and not self._in_headline()):
+        if not self._open[-1].dropped and (not self._is_open["header"] or self._in_headline()):
             self._parts.append(data)
-            self._link_chars += len(data.strip()) * element.in_link
-            self._is_title = bool(self._open_count.get("h1"))
+            if not data.isspace():
+                self._link_chars += len(data.strip()) if self._is_open["a"] else 0
+                self._is_title, self._after_break = self._is_open["h1"] > 0, False
 
     def _in_headline(self) -> bool:
         """Of a header, only the headings count, and only those of the main content."""
-        is_open = self._open_count.get
-        return bool(is_open("article") or is_open("main")) and any(map(is_open, _HEADINGS))
+        return bool(self._is_open["article"] or self._is_open["main"]) and any(self._is_open[tag] for tag in _HEADINGS)
+
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end a block."""
+        if self._after_break:
+            self._end_block()
+        self._parts.append(" ")
+        self._after_break = True
 
     def _pop(self) -> str:
         element = self._open.pop()
-        self._open_count[element.tag] -= 1
-        if element.tag in _BLOCKS:
+        tag, first = element.tag, element.first_block
+        self._is_open[tag] -= 1
+        if tag in _BLOCKS:
             self._end_block()
-        if element.tag in _CONTAINERS and element.first_block < len(self.blocks):
-            self.containers.append((element.first_block, len(self.blocks), element.tag == "article"))
-        return element.tag
+        if tag == "main":
+            self._main_end = len(self.blocks)
+        if element.suspect and not self._holds_the_content(first):
+            del self.blocks[first:], self.links[first:], self.titles[first:]
+            while self.containers and self.containers[-1][0] >= first:
+                self.containers.pop()
+        if tag in _CONTAINERS and first < len(self.blocks):
+            kind = f"{len(self._open)} {tag} {element.classes}" if element.classes or tag == "section" else ""
+            self.containers.append((first, len(self.blocks), tag == "article", zlib.crc32(kind.encode())))
+        return tag
+
+    def _holds_the_content(self, first: int) -> bool:
+        """Some sites wrap everything in a form, or in an element with a class such as "sidebar-left"."""
+        titled = any(self.titles[first:]) and sum(map(len, self.blocks[first:])) > _BANNER_CHARS
+        return titled or self._main_end > first
 
     def _end_block(self) -> None:
         if self._parts:
@@ -113,7 +139,6 @@ class Page(HTMLParser):
             self._parts, self._link_chars = [], 0
 
 
-def _is_furniture(attributes: dict) -> bool:
+def _is_named_as_furniture(attributes: dict) -> bool:
     names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
-    return bool(hidden) or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))

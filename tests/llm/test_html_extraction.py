@@ -70,9 +70,10 @@ def test_the_suffix_array_counts_the_streams_around_every_token(streams, length)
         ('<div class="page has-sidebar">a</div><form><main>b</main></form>', ["a", "b"]),
         ("<header><h1>site</h1></header><article><header><h1>a</h1>by</header>b<article>c</article>", ["a", "b"]),
         ("<table><tr><td>a<td>b</table></div></b>1 < 2", ["a", "b", "1 < 2"]),
+        ("a<br>b<br> <br>c", ["a b", "c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["inline", "code", "furniture", "hints", "wrappers", "headers", "broken", "deep"],
+    ids=["inline", "code", "furniture", "hints", "wrappers", "headers", "broken", "breaks", "deep"],
 )
 def test_pages_are_cut_into_blocks(markup, blocks):
     assert Page(markup).blocks == blocks
@@ -86,6 +87,26 @@ def test_repetition_alone_finds_the_article_and_cleans_it(spark, group_bytes):
     assert texts_of(spark, pages, group_bytes=group_bytes) == ["\n\n".join(blocks) for blocks in stories]
 
 
+def test_articles_are_found_in_many_layouts_of_single_pages(spark):
+    rng = random.Random(4)
+    blocks = [prose(rng, 6), *(prose(rng, 40) for _ in range(4))]
+    title, *paragraphs = (f"<{tag}>{block}</{tag}>" for tag, block in zip(["h1", *"pppp"], blocks))
+    first, second, body = "".join(paragraphs[:2]), "".join(paragraphs[2:]), body_of(blocks)
+    talk = "<div>" + "".join(f"<div><h4>reader {n}</h4><p>{prose(rng, 60)}</p></div>" for n in range(9)) + "</div>"
+    links = "<ul>" + "".join(f"<li><a href=/{n}>{prose(rng, 7)}</a>" for n in range(5)) + "</ul>"
+    layouts = [
+        f"<div>{links}</div><div>{body}</div>{talk}",
+        f"<div>{title}<div class=text>{first}{second}</div></div>{talk}",
+        f"<main>{title}<section>{first}</section><div class=ad>buy</div><section>{second}</section>{talk}</main>",
+        f"<form><div class='layout sidebar-left'><div class=sidebar>{prose(rng, 300)}</div><div>{body}</div></div>",
+        f"<table><tr><td>{links}<td>{'<br><br>'.join(blocks)}<td><p>a<p>b</table>",
+        f"<article><h2>teaser</h2><p>{prose(rng, 20)}</article><div>{body}</div>",
+        f"<article>{body}{links}</article><article><p>{prose(rng, 900)}</article>",
+    ]
+    pages = [(f"https://site{n}.example/", layout) for n, layout in enumerate(layouts)]
+    assert texts_of(spark, pages) == ["\n\n".join(blocks)] * len(layouts)
+
+
 def test_a_run_is_cut_from_its_block_only_on_the_host_that_repeats_it(spark):
     rng = random.Random(1)
     own = [prose(rng, 30) for _ in range(7)]
@@ -105,7 +126,7 @@ def test_copied_articles_and_occasional_quotes_stay(spark):
         "quotes": [story(rng) + [SLOGAN] * (n < 4) for n in range(10)],
     }
     listed = [(host, blocks) for host, several in stories.items() for blocks in several]
-    pages = [(f"//{host}.example/", f"<p>{prose(rng, 9)}<article>{body_of(blocks)}</article>") for host, blocks in listed]
+    pages = [(f"//{host}/", f"<p>{prose(rng, 9)}<article>{body_of(blocks)}</article>") for host, blocks in listed]
     assert texts_of(spark, pages) == ["\n\n".join(blocks) for _, blocks in listed]
 
 
