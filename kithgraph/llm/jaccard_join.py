@@ -101,7 +101,8 @@ class _Candidates:
 
     def links(self) -> DataFrame:
         """Find all links between nodes."""
-        links = materialize(self._verified(self._pairs_across(self._members.selectExpr("*", "node AS root"))))
+        possible = materialize(self._pairs_across(self._members.selectExpr("*", "node AS root")))
+        links = materialize(self._verified(possible))
         self._nodes.release()
         return links
 
@@ -114,7 +115,8 @@ class _Candidates:
         likely = materialize(self._likely_pairs())
         roots = component_roots(self._verified(likely))
         across = self._pairs_across(_with_roots(self._members, roots, "bucket"))
-        missed = store(self._verified(across.join(likely, ["src", "dst"], "left_anti")).select("src", "dst"))
+        untried = store(across.join(likely, ["src", "dst"], "left_anti"))
+        missed = store(self._verified(untried.frame).select("src", "dst")) if untried.rows else untried
         self._nodes.release()
         return component_roots(missed.frame.union(roots.frame)) if missed.rows else roots
 
@@ -155,8 +157,11 @@ class _Candidates:
         return pairs.distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        for end in ("src", "dst"):
-            pairs = pairs.join(self._nodes.frame.selectExpr(f"node AS {end}", f"text AS {end}_text"), end)
+        """Keep the stored pairs that are links. Their rows carry texts, so far fewer than usual make a node hot."""
+        stored, count = pairs, pairs.count()
+        for end, other in (("src", "dst"), ("dst", "src")):
+            busy = HotKeys.counted(stored, [end], count, self._side**2)
+            pairs = busy.join(pairs, self._nodes.frame.select("node", "text").toDF(end, f"{end}_text"), [end], other)
         schema = "src binary, dst binary, n_shared bigint, n_union bigint"
         measured = map_slices(pairs, partial(_overlaps, similarity=self._similarity), schema)
         return measured.where(f"100 * n_shared >= {self._similarity.percent} * n_union")

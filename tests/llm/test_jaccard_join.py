@@ -96,9 +96,12 @@ def test_all_links_between_different_texts_are_listed_once(cramped):
 
 def test_a_large_group_and_a_common_passage_cost_a_few_checks_per_document(spark, monkeypatch):
     rng, checked, verified = random.Random(4), [], jaccard_join._Candidates._verified
-    monkeypatch.setattr(
-        jaccard_join._Candidates, "_verified", lambda self, pairs: checked.append(pairs.count()) or verified(self, pairs)
-    )
+
+    def count_and_verify(self, pairs):
+        checked.append(pairs.count())
+        return verified(self, pairs)
+
+    monkeypatch.setattr(jaccard_join._Candidates, "_verified", count_and_verify)
     base, passage = prose(rng, 150), prose(rng, 50)
     texts = [f"{base} end{n}" for n in range(2000)] + [f"{prose(rng, 80)} {passage}" for _ in range(2000)]
     found = jaccard_components(documents_of(spark, enumerate(texts + [base] * 2000)), Similarity(3, 90))
