@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 with the columns of ``documents``.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.llm.decontamination import drop_contaminated
@@ -13,6 +16,9 @@ from kithgraph.llm.mixing import mix_documents
 from kithgraph.llm.queries import HELD_OUT, MIX, PIECE_TOKENIZER, load, write_and_digest
 from kithgraph.llm.runtime.tasks import read_tokenizer
 from kithgraph.runtime.scratch import new_workspace, scratch_scope
+from kithgraph.session import build_session
+
+logger = logging.getLogger(__name__)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files to the shared folder, and return the place and checksum of every document in them."""
-    return write_and_digest(docs, new_workspace(spark, "tokens"))
+    path = new_workspace(spark, "tokens")
+    logger.info("writing token files to %s", path)
+    return write_and_digest(docs, path)
 
 
 STAGES = [
@@ -54,7 +62,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     workspace, docs = new_workspace(spark, "corpus"), load(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        logger.info("writing stage %s to %s", name, workspace)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and print the size of the result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    folder = parser.parse_args().folder
+    logging.basicConfig()
+    logger.setLevel(logging.INFO)
+    written = run(build_session("corpus pipeline"), folder)
+    print("{} documents, {} tokens".format(*written.selectExpr("count(1)", "coalesce(sum(n_tokens), 0)").first()))
+
+
+if __name__ == "__main__":
+    main()

@@ -27,7 +27,8 @@ from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import look_up
 
-_PROBE = "struct<shingle: bigint, position: int, lead: int, context: array<binary>>"
+_SCANNED = """doc_id bigint, node binary, n_words bigint,
+    probes array<struct<shingle: bigint, position: int, lead: int, context: array<binary>>>"""
 _MAX_FILTER_WORDS = 1 << 22
 # Each of these shifts picks six bits of a hash, which name one bit in the hash's word of the Bloom filter.
 _FILTER_SHIFTS = (34, 40, 46, 52)
@@ -76,7 +77,7 @@ def _search(
 
     probe = partial(_probes, may_hold=_bloom_filter(prefixes.frame, prefixes.rows), reach=reach)
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_NODE, "text")
-    scanned = materialize(map_slices(rows, probe, f"doc_id bigint, node binary, n_words bigint, probes array<{_PROBE}>"))
+    scanned = materialize(map_slices(rows, probe, _SCANNED))
 
     probes = scanned.selectExpr("doc_id", "node", "n_words", "inline(probes)")
     matches = look_up(probes, prefixes, ["shingle"], "doc_id, position").selectExpr("*", "position - pos AS start")

@@ -27,7 +27,7 @@ _FEW_LANES = 16
 
 
 class Transducer:
-    """The transducer of a vocabulary given as ``{piece: score}``; the best-scored pair merges first, leftmost on ties."""
+    """The transducer of a vocabulary ``{piece: score}``. The best-scored pair merges first, leftmost on ties."""
 
     def __init__(self, scores: dict[str, float], table_bits: int = _TABLE_BITS):
         self._scores, self._table_bits = scores, table_bits
@@ -42,7 +42,7 @@ class Transducer:
         self._forget()
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Turn texts into one stream of symbols, each with a leading space and an end symbol; return their sizes too."""
+        """Turn texts into one stream of symbols, each with a leading space and an end symbol, and their sizes."""
         if len(self._pending) > _MAX_STATES:
             self._forget()
         padded = [f" {text} " if text else " " for text in texts]
@@ -57,7 +57,7 @@ class Transducer:
         return np.append(self._joinable, 1)[np.searchsorted(self._joinable, pairs)] != pairs
 
     def run(self, symbols: np.ndarray, states: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-        """Run lane ``i`` from ``states[i]`` over ``symbols[starts[i]:ends[i]]``; return last states and token counts."""
+        """Run lane ``i`` from ``states[i]`` over ``symbols[starts[i]:ends[i]]``; return last states and counts."""
         order = np.argsort(starts - ends, kind="stable")
         states, starts, lengths = states[order], starts[order], (ends - starts)[order]
         counts = np.zeros(len(order), np.int64)

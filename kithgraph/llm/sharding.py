@@ -67,7 +67,6 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, shards: int, path: str) -> None:
-    """Write the rows as Parquet to ``path/shard=N``, in slot order, as ``(slot, document)``. The path must be new."""
+    """Write the rows as Parquet to ``path/shard=N`` as ``(slot, document)``, each file sorted. The path must be new."""
     assigned = assign_shards(documents, shards, {"document": "struct(*)"}).select("shard", "slot", "document")
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

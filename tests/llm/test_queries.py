@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from kithgraph.llm import queries, queries_sql
@@ -96,3 +97,16 @@ def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, sample_
         largest = max(size_of(row.text) for row in clean if row.source == source)
         assert abs(sum(size_of(row.text) for row in mixed if row.source == source) - target) <= largest / 2 + 1
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
+
+
+@pytest.mark.parametrize("query", [queries.balanced_shards, queries.token_file_digests, queries.texts_without_repeats])
+def test_tasks_that_fail_once_change_no_result(spark, sample_folder, monkeypatch, query):
+    def fail_at_the_end_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up task failure")
+
+    expected, documents = query(spark, sample_folder).collect(), queries.load(spark, sample_folder, "documents")
+    unsteady = documents.repartition(3).mapInArrow(fail_at_the_end_once, documents.schema)
+    monkeypatch.setattr(queries, "load", lambda *_: unsteady)
+    assert_rows(query(spark, sample_folder), expected)

@@ -30,7 +30,8 @@ def test_shards_are_contiguous_and_balanced_even_if_one_text_is_a_third_of_all(c
     texts, common = [prose(rng, rng.randint(1, 60)) for _ in range(400)], prose(rng, 30)
     rows = odd_rows(texts * 4 + [common] * 800)
     found = assign_shards(documents_of(cramped, rows), shards, {"node": "text"}).orderBy("shard", "slot").collect()
-    assert_rows([(row.doc_id, row.node, row.size) for row in found], [(*r, len((r[1] or "").encode()) + 8) for r in rows])
+    assert_rows([(row.doc_id, row.node) for row in found], rows)
+    assert all(row.size == len((row.node or "").encode()) + 8 for row in found)
 
     digests = [b"" if row.node is None else sha1(row.node.encode()).digest() for row in found]
     assert digests == sorted(digests)

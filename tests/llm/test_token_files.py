@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, odd_rows, prose
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.integers(1, 700), st.integers(0, 31), st.integers(0, 32), st.floats(0, 0.3), st.sampled_from([0, 50, 90, 100]))
+@given(st.integers(1, 700), st.integers(0, 31), st.integers(0, 32), st.floats(0, 0.3), st.integers(0, 100))
 def test_blocks_round_trip_together_and_alone(count, usual_bits, outlier_bits, outliers, percentile):
     rng = np.random.default_rng(count)
     usual = rng.integers(0, 2**usual_bits, count) + rng.integers(0, 2**usual_bits)
