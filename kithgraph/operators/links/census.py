@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.giants import GIANT_SCORE, GiantPairs
+from kithgraph.operators.links.products import HubProducts
 from kithgraph.operators.links.two_hop import split_at, two_hop_paths
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.ranking import top_per_group
@@ -43,15 +44,22 @@ class ScoreCensus:
             at_giants, self._elsewhere = split_at(graph, materialize(giants))
             self._bulk = GiantPairs(at_giants)
 
-    def groups(self) -> DataFrame:
+    @cached_property
+    def products(self) -> HubProducts | None:
+        """The pairs that sorted weights can count, if there is a giant. Only for a graph without ``by`` columns."""
+        return self._bulk and HubProducts(self._bulk.ties)
+
+    def groups(self, without_products: bool = False) -> DataFrame:
         """Return rows ``(*by, score, *facts, pairs)`` whose ``pairs`` add up, per score and facts, to the true counts.
 
-        Single rows can be negative corrections, so sum before using them.
+        Single rows can be negative corrections, so sum before using them. A caller that counts ``products`` itself
+        can leave them out.
         """
         columns = [*self._graph.by, "score", *self._flags, "pairs"]
         if self._bulk is None:
-            return self._listed.select(*columns)
-        return self._with_unlisted(self._corrections, self._bulk.by_score()).select(*columns)
+            return self.listed.select(*columns)
+        classes = self._bulk.by_score(min_ties=2 if without_products else 1)
+        return self._with_unlisted(self._corrections, classes).select(*columns)
 
     def leading(self, count: int) -> DataFrame:
         """Return rows ``(*by, src, dst, score, *facts, pairs)`` that name at least the ``count`` best pairs of all.
@@ -62,19 +70,19 @@ class ScoreCensus:
         """
         columns = [*self._keys, "score", *self._flags, "pairs"]
         if self._bulk is None:
-            return self._listed.select(*columns)
+            return self.listed.select(*columns)
         by = self._graph.by
-        with_facts = self._listed.where(f"at_giants IS NOT NULL AND ({' OR '.join(['false', *self._flags])})").count()
-        named = materialize(self._bulk.leading(count + with_facts).join(self._listed, self._keys, "left_anti"))
+        with_facts = self.listed.where(f"at_giants IS NOT NULL AND ({' OR '.join(['false', *self._flags])})").count()
+        named = materialize(self._bulk.leading(count + with_facts).join(self.listed, self._keys, "left_anti"))
         tally = stack(self._bulk.counts(), self._corrections, named.selectExpr(*by, "-1L AS pairs"))
         unnamed = aggregate(tally, by, pairs="coalesce(sum(pairs), 0)")
         return self._with_unlisted(named.selectExpr("*", "1L AS pairs"), unnamed).select(*columns)
 
     def _with_unlisted(self, *parts: DataFrame) -> DataFrame:
-        return stack(self._listed, stack(*parts).selectExpr("*", *(f"false AS {name}" for name in self._flags)))
+        return stack(self.listed, stack(*parts).selectExpr("*", *(f"false AS {name}" for name in self._flags)))
 
     @cached_property
-    def _listed(self) -> DataFrame:
+    def listed(self) -> DataFrame:
         """The individually scored pairs. Facts travel in the shuffle that sums the terms, which saves a join."""
         graph = self._graph
         terms = two_hop_paths(graph, self._elsewhere)
@@ -89,5 +97,5 @@ class ScoreCensus:
 
     @property
     def _corrections(self) -> DataFrame:
-        counted_twice = self._listed.where("at_giants IS NOT NULL")
+        counted_twice = self.listed.where("at_giants IS NOT NULL")
         return counted_twice.selectExpr(*self._graph.by, "at_giants AS score", "-1L AS pairs")

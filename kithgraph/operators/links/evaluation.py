@@ -3,26 +3,29 @@
 Scope ``all`` takes every pair; scope ``new`` leaves out the pairs that already had a contact.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import PAIR, link_level
 from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, unordered_pairs
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.census import ScoreCensus
 from kithgraph.operators.links.history import ContactHistory
+from kithgraph.operators.links.products import ROUNDED_SCORES, HubProducts, Scale
 from kithgraph.operators.metrics import area_under_roc
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
 from kithgraph.runtime.ranking import SortedRows
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.scratch import Stored, materialize, store
 
 BEST_FIRST = ("-level", *PAIR)
 IS_NEW = "if(known, 0, 1)"
 
 _FACT_TOTALS = {"known": "count_if(known)", "all": "count_if(held_out)", "new": "count_if(held_out AND NOT known)"}
-_QUANTILE_RESOLUTION = 5e-7
+# Buckets of equal relative width, and the ever finer steps, in buckets, by which a quantile is closed in on.
+_BUCKETS = Scale("floor(ln({}) / 5e-7D + 0.5)", "exp(({} - 0.5) * 5e-7D)")
+_SEARCH_STEPS = (64**4, 64**3, 64**2, 64, 1)
 
 
 def held_out_pairs(links: DataFrame) -> DataFrame:
@@ -88,14 +91,40 @@ def link_auc(history: ContactHistory, held_out: DataFrame) -> DataFrame:
             for scope, size in sizes.items()
         ),
     )
-    groups = ScoreCensus(graph, facts.frame).groups().selectExpr("*", f"{link_level()} AS level")
+    census = ScoreCensus(graph, facts.frame)
+    sorted_apart = _products_below_positives(census)
+    groups = census.groups(without_products=sorted_apart is not None).selectExpr("*", f"{link_level()} AS level")
     tallies = aggregate(
         groups, ["known", "level"], positives="sum(if(held_out, pairs, 0))", negatives="sum(if(held_out, 0, pairs))"
     )
     scoped = tallies.selectExpr("*", "explode(if(known, array('all'), array('all', 'new'))) AS scope")
     arriving = {"level": "level", "positives": "positives", "negatives": "negatives"}
     leaving = {"level": "0D", "positives": "-positives", "negatives": "-negatives"}
-    return area_under_roc(scoped.selectExpr("scope", each_of([arriving, leaving])).union(everything), ["scope"])
+    moved = scoped.selectExpr("scope", each_of([arriving, leaving])).union(everything)
+    if sorted_apart is None:
+        return area_under_roc(moved, ["scope"])
+    in_both_scopes = sorted_apart.selectExpr("*", "explode(array('all', 'new')) AS scope")
+    return area_under_roc(stack(moved, in_both_scopes), ["scope"], also_beaten="beaten_products")
+
+
+def _products_below_positives(census: ScoreCensus) -> DataFrame | None:
+    """Tally the census's products by what each positive level beats, if that is less work than pairing weights.
+
+    A level beats the mean of the pairs below it and of those below the next, which counts a tie as half.
+    """
+    if census.products is None:
+        return None
+    positive = materialize(census.listed.where("held_out").selectExpr(f"{link_level()} AS own").distinct())
+    levels = positive.union(literal_rows(positive.sparkSession, [{"own": 0.0}])).distinct()
+    asked = levels.selectExpr("own", "explode(array(own, own + 1)) AS level")
+    cuts = store(asked.select("level").distinct())
+    if 2 * cuts.rows > census.products.widest:
+        return None
+    counted = asked.join(census.products.below(cuts, ROUNDED_SCORES), "level")
+    pairs = census.products.pairs
+    moved = [{"level": "double('inf')", "negatives": f"{pairs}L"}, {"level": "0D", "negatives": f"{-pairs}L"}]
+    beaten = counted.selectExpr("own AS level", "pairs / 2 AS beaten_products")
+    return stack(beaten, positive.sparkSession.sql(f"SELECT {each_of(moved)}"))
 
 
 def link_ranking_quality(
@@ -141,13 +170,41 @@ def approx_score_quantiles(graph: Graph, permilles: Sequence[int] = (100, 250, 5
     """Return ``(permille, pairs, score)``, where ``pairs`` is the exact number of scored pairs.
 
     Scores are counted in buckets of equal relative width, so each answer has the exact rank and is off in value by
-    less than one part in a million.
+    less than one part in a million. The pairs around giant hubs are never formed.
     """
-    groups = ScoreCensus(graph).groups().selectExpr("*", f"floor(ln(score) / {double(_QUANTILE_RESOLUTION)}) AS bucket")
-    buckets = aggregate(groups, ["bucket"], size="sum(pairs)", score="max(score)").where("size > 0")
+    census = ScoreCensus(graph)
+    groups = census.groups(without_products=True).selectExpr("*", f"{_BUCKETS.level.format('score')} AS bucket")
+    buckets = aggregate(groups, ["bucket"], size="sum(pairs)", score="max(score)").where("size <> 0")
+    if census.products is not None:
+        return _search_quantiles(store(buckets, pairs="coalesce(sum(size), 0)"), census.products, permilles)
     ascending = SortedRows(buckets, [], ["bucket"], pairs="coalesce(sum(size), 0)")
     pairs = ascending.totals["pairs"]
-    marks = each_of({"permille": str(p), "place": f"{max(1, -(-pairs * p // 1000))}L"} for p in permilles)
+    marks = each_of({"permille": str(p), "place": f"{_place(pairs, p)}L"} for p in permilles)
     placed = ascending.with_totals_before(below="size").selectExpr("*", marks)
     holding = placed.where("below < place AND place <= below + size")
     return holding.selectExpr("permille", f"{pairs}L AS pairs", "score")
+
+
+def _place(pairs: int, permille: int) -> int:
+    return max(1, -(-pairs * permille // 1000))
+
+
+def _search_quantiles(buckets: Stored, products: HubProducts, permilles: Sequence[int]) -> DataFrame:
+    """Close in on each quantile's bucket: the last with fewer pairs below it than the quantile's place."""
+    spark, pairs = buckets.frame.sparkSession, buckets.totals["pairs"] + products.pairs
+    found = dict.fromkeys(permilles, -32 * _SEARCH_STEPS[0])
+    for step in _SEARCH_STEPS:
+        cuts = sorted({start + step * number for start in found.values() for number in range(64)})
+        levels = store(literal_rows(spark, ({"level": cut} for cut in cuts)))
+        below = Counter(dict(products.below(levels, _BUCKETS).collect()))
+        starts = ", ".join(f"{start}L" for start in set(found.values()))
+        cell = f"start + {step}L * greatest(floor((bucket - start) / {step}), -1) AS cell"
+        cells = buckets.frame.selectExpr("*", f"explode(array({starts})) AS start").selectExpr("*", cell)
+        listed = aggregate(cells.where(f"cell < start + {64 * step}L"), ["start", "cell"], size="sum(size)").collect()
+        for permille, start in found.items():
+            for cut in range(start, start + 64 * step, step):
+                lower = below[cut] + sum(row.size for row in listed if row.start == start and row.cell < cut)
+                if lower < _place(pairs, permille):
+                    found[permille] = cut
+    middles = literal_rows(spark, ({"permille": permille, "middle": cut + 0.5} for permille, cut in found.items()))
+    return middles.selectExpr("permille", f"{pairs}L AS pairs", f"{_BUCKETS.begins.format('middle')} AS score")

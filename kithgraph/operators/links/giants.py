@@ -1,8 +1,8 @@
 """The pairs that meet at giant hubs, handled in bulk.
 
 Vertices with the same weights to the same giants are interchangeable there, so they form a *class*, and two classes
-stand for the product of their sizes. Weights come from a few small counts, so classes stay few while a hub's neighbours
-multiply. A score in this module is only the part that runs over giants.
+stand for the product of their sizes. Where the classes are too many for that, ``products`` counts the pairs of the
+vertices that have one giant. A score in this module is only the part that runs over giants.
 """
 
 import math
@@ -38,9 +38,9 @@ class GiantPairs:
         links = at_giants.arcs.selectExpr(*self._by, "nbr AS id", "struct(id AS hub, weight) AS tie")
         self.ties = materialize(aggregate(links, [*self._by, "id"], ties="sort_array(collect_list(tie))"))
 
-    def by_score(self) -> DataFrame:
-        """Count all pairs in rows ``(*by, score, pairs)``."""
-        return self._class_pairs(self.ties).select(*self._by, "score", "pairs")
+    def by_score(self, min_ties: int = 1) -> DataFrame:
+        """Count the pairs of the vertices that have at least ``min_ties`` giants, in rows ``(*by, score, pairs)``."""
+        return self._class_pairs(self.ties.where(f"size(ties) >= {min_ties}")).select(*self._by, "score", "pairs")
 
     def counts(self) -> DataFrame:
         """Count all pairs in rows ``(*by, pairs)``. Weights do not matter for that, which leaves very few classes."""

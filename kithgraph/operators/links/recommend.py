@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 _TO_BOTH_ENDS = each_of([{"id": "src", "other_id": "dst"}, {"id": "dst", "other_id": "src"}])
 _FIRST_DEPTH_PER_PLACE = 3
+_HUB_SIZE_PER_PLACE = 10
 _DEPTH_GROWTH = 8
 
 
@@ -35,13 +36,15 @@ def top_new_links(
 
     Pairs are ordered by rounded score and then by the other id. With ``recall`` 1 the lists are exact. With less,
     the search stops as soon as it has proved that this share of all places is filled as well as in the exact lists.
-    Vertices with more than ``hub_size`` neighbours are hubs; by default, those whose pairs exceed one task.
+    Vertices with more than ``hub_size`` neighbours are hubs; by default that is ten per place in a list. Neither the
+    size of the graph nor any setting of the session has a say in which rows may be missed. For exact lists the choice
+    affects only the cost, and by default hubs are the vertices whose pairs exceed one task.
     """
     require_count("limit", limit)
     require_number("recall", recall, above=0)
     graph = history.graph
-    hub_size = hub_size or tile_side(graph.spark)
-    if graph.adjacency.largest <= hub_size:
+    hub_size = hub_size or (_HUB_SIZE_PER_PLACE * limit if recall < 1 else tile_side(graph.spark))
+    if recall >= 1 and graph.adjacency.largest <= hub_size:
         return _ranked(_stranger_scores(graph.adjacency, history.known).selectExpr(_TO_BOTH_ENDS, "score"), limit)
 
     at_hubs, elsewhere = split_at(graph, graph.vertices.where(f"neighbors > {hub_size}"))

@@ -11,7 +11,8 @@ from kithgraph.operators.graph.adjacency import Adjacency
 from kithgraph.operators.graph.edges import edge_ends
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.scratch import materialize
+from kithgraph.runtime.scratch import materialize, store
+from kithgraph.runtime.skew import look_up
 
 
 def two_hop_paths(graph: Graph, through: Adjacency | None = None) -> DataFrame:
@@ -113,8 +114,8 @@ def three_hop_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
     questions = materialize(stack(rests, pairs.selectExpr("struct(src, dst) AS pair", *PAIR)))
 
     met = adjacency.common_neighbors(questions.select(*PAIR).distinct(), "weight")
-    answers = materialize(aggregate(met, PAIR, walks="count(1)", total="sum(src_weight * dst_weight)"))
-    answered = questions.join(answers, list(PAIR), "left").selectExpr(
+    answers = store(aggregate(met, PAIR, walks="count(1)", total="sum(src_weight * dst_weight)"))
+    answered = look_up(questions, answers, PAIR, "pair", "left").selectExpr(
         "pair.*", "step", "walks - int(direct IS NOT NULL) AS paths", "total - coalesce(step * direct, 0) AS total"
     )
     return aggregate(
@@ -125,24 +126,3 @@ def three_hop_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
         three_hop_count="sum(if(step IS NOT NULL AND paths > 0, paths, 0))",
         three_hop_score="sum(if(step IS NOT NULL AND paths > 0, step * total, 0))",
     )
-
-
-def community_link_forecast(graph: Graph, known: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Total the scores of the pairs that are not ``known``, by the communities ``(id, community_id)`` of their ends.
-
-    Returns ``(community_a, community_b, pairs, total_score, best_score)`` with ``community_a <= community_b``. Arcs
-    that lead to no community are dropped before any path is formed.
-    """
-    arcs = graph.from_neighbors(assignments, graph.adjacency.arcs).select("id", "nbr", "weight", "community_id")
-    wedges = Adjacency.from_arcs(materialize(arcs)).wedges("weight", "community_id")
-    scores = aggregate(
-        wedges,
-        PAIR,
-        score="sum(src_weight * dst_weight)",
-        community_a="min(least(src_community_id, dst_community_id))",
-        community_b="min(greatest(src_community_id, dst_community_id))",
-    )
-    new = scores.join(known, list(PAIR), "left_anti")
-    return aggregate(
-        new, ["community_a", "community_b"], pairs="count(1)", total_score="sum(score)", best_score="max(score)"
-    )

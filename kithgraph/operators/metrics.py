@@ -9,19 +9,21 @@ from kithgraph.runtime.frames import aggregate, each_of
 from kithgraph.runtime.ranking import SortedRows
 
 
-def area_under_roc(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def area_under_roc(tallies: DataFrame, by: Sequence[str], also_beaten: str = "0") -> DataFrame:
     """Return ``(*by, positives, negatives, auc)`` from rows ``(*by, level, positives, negatives)``.
 
     ``auc`` is the share of positive-negative combinations in which the positive has the higher ``level``, a tie
-    counting half, and null if there is no such combination.
+    counting half, and null if there is no such combination. Negatives that are only known as counts below the
+    positives' levels are tallied at level infinity, with those counts in the SQL expression ``also_beaten``.
     """
-    levels = aggregate(tallies, [*by, "level"], positives="sum(positives)", negatives="sum(negatives)")
+    sums = {"positives": "sum(positives)", "negatives": "sum(negatives)", "more": f"coalesce(sum({also_beaten}), 0)"}
+    levels = aggregate(tallies, [*by, "level"], **sums)
     return aggregate(
         SortedRows(levels, by, ["level"]).with_totals_before(beaten="negatives"),
         by,
         positives="sum(positives)",
         negatives="sum(negatives)",
-        auc="try_divide(sum(positives * (beaten + negatives / 2)), double(sum(positives)) * sum(negatives))",
+        auc="try_divide(sum(positives * (beaten + more + negatives / 2)), double(sum(positives)) * sum(negatives))",
     )
 
 

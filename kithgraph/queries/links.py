@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import result_tables
-from kithgraph.operators.links import evaluation, recommend, two_hop
+from kithgraph.operators.links import evaluation, forecast, recommend, two_hop
 from kithgraph.plans import link_experiments
 from kithgraph.queries.inputs import load_contact_graph, load_contacts, load_history, load_snapshot_counts, run_search
 from kithgraph.runtime.scratch import materialize
@@ -93,7 +93,7 @@ def community_link_forecast(spark: SparkSession, folder: str) -> DataFrame:
     history, assignments = run_together(
         spark, lambda: load_history(spark, folder), lambda: materialize(run_search(spark, folder).growth.assignments())
     )
-    return two_hop.community_link_forecast(history.graph, history.known, assignments)
+    return forecast.community_link_forecast(history.graph, history.known, assignments)
 
 
 def _held_out(spark: SparkSession, folder: str) -> DataFrame:

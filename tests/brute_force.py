@@ -97,6 +97,15 @@ def link_scores(links) -> dict[tuple[int, int], float]:
     return result
 
 
+def forecast(scores, home) -> list[tuple]:
+    """Count, total and top the ``scores`` of pairs by the ``home`` communities of their ends."""
+    cells = defaultdict(list)
+    for (a, b), score in scores.items():
+        if a in home and b in home:
+            cells[tuple(sorted((home[a], home[b])))].append(score)
+    return [(*cell, len(listed), sum(listed), max(listed)) for cell, listed in cells.items()]
+
+
 def area_under_roc(outcomes) -> float:
     """``outcomes`` are ``(value, is_positive)``."""
     positives = Counter(value for value, positive in outcomes if positive)

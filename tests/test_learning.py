@@ -8,18 +8,22 @@ import pytest
 
 from kithgraph.operators.learning.decay import snapshot_weights
 from kithgraph.operators.learning.embeddings import embedding_similarity, vertex_embeddings
-from kithgraph.operators.learning.links import candidate_features, link_probabilities
+from kithgraph.operators.learning.links import candidate_features, link_probabilities, train_link_model
 from kithgraph.operators.learning.logistic import LogisticModel
 from kithgraph.operators.learning.members import FEATURES, member_probabilities, train_member_models
+from kithgraph.operators.temporal.snapshots import StoredLog
+from kithgraph.plans.training import learn_link_probability
 from kithgraph.queries import learning
-from kithgraph.queries.inputs import load_history
+from kithgraph.queries.inputs import load_contacts, load_history
 from kithgraph.queries.links_sql import SCORE_TABLES
 from kithgraph.queries.temporal_sql import SNAPSHOT_COUNTS
 from kithgraph.runtime.scratch import materialize
 from kithgraph.sources.sinks import FolderSink
+from kithgraph.sources.tables import load_table
 from tests.brute_force import area_under_roc
 from tests.building import edge_frame, frame, weighted_graph
 from tests.comparing import assert_rows, connect
+from tests.watching import before_every_write
 
 
 def reported(spark, folder, name):
@@ -41,6 +45,34 @@ def test_link_model_beats_the_score_and_scores_again_after_loading(spark, larger
     assert_rows(again, [(row.src, row.dst, row.score, row.probability) for row in rows])
 
 
+def test_a_log_shorter_than_the_horizon_is_learned_from_and_scored_in_one_write(spark, larger_folder, tmp_path):
+    contacts, written = load_contacts(spark, larger_folder), []
+    recent = contacts.where(f"ts > {contacts.selectExpr('max(ts)').first()[0] - 29 * 86_400}")
+    held_out = load_table(spark, larger_folder, "heldout_links")
+    with before_every_write(lambda table: written.append(table.columns)):
+        rows = learn_link_probability(recent, held_out, str(tmp_path)).collect()
+    model, score = (area_under_roc([(row[name], row.held_out) for row in rows]) for name in ("probability", "score"))
+    assert model > score
+    assert 1 / 3 < sum(row.probability for row in rows) / sum(row.held_out for row in rows) < 3
+    assert len([columns for columns in written if "score" in columns]) == 1
+
+
+def test_a_model_from_few_examples_is_corrected_for_the_draw(spark, larger_folder):
+    log = StoredLog.of(load_contacts(spark, larger_folder))
+    models = [train_link_model(log, max_examples=bound) for bound in (10**9, 5000)]
+    candidates = candidate_features(load_history(spark, larger_folder))
+    whole, drawn = candidates.selectExpr(*(f"avg({model.probability})" for model in models)).first()
+    assert models[0] != models[1] and drawn == pytest.approx(whole, rel=0.2)
+
+
+def test_a_class_of_four_rows_is_fitted_and_a_missing_class_is_reported(spark, caplog):
+    examples = frame(spark, "x double, y boolean", [(float(x), x >= 36) for x in range(40)])
+    assert 0 < LogisticModel.fit(examples, ["x"], "y").weights["x"] < 1
+    assert "base rate" not in caplog.text
+    LogisticModel.fit(examples.where("y"), ["x"], "y")
+    assert "only the base rate is learned" in caplog.text
+
+
 def test_member_models_beat_plain_membership(spark, larger_folder, tmp_path):
     rows = learning.learned_member_probability(spark, larger_folder, str(tmp_path)).collect()
     assert all(0 <= row.probability <= 1 for row in rows)

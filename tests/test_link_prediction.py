@@ -1,16 +1,19 @@
 """Temporal weights and two-hop scores on hand-worked logs, and the hub-aware operators against brute force."""
 
 import random
+from bisect import bisect_left
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.census import ScoreCensus
-from kithgraph.operators.links.evaluation import link_auc, link_precision_recall
+from kithgraph.operators.links.evaluation import approx_score_quantiles, link_auc, link_precision_recall
+from kithgraph.operators.links.forecast import community_link_forecast
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.recommend import top_new_links
 from kithgraph.operators.links.two_hop import link_scores, scored_vertices
@@ -186,3 +189,60 @@ def test_a_hub_with_a_billion_neighbour_pairs_is_evaluated_without_them(spark):
     wins = (top / 2 + middle + bottom) + (middle / 2 + bottom) + bottom / 2
     negatives = top + middle + bottom
     assert_rows(link_auc(history, held_out).where("scope = 'new'"), [("new", 3, negatives, wins / (3 * negatives))])
+
+
+def test_cheaper_recommendations_do_not_depend_on_the_size_of_a_task(spark, cramped, caplog):
+    links, outcomes = links_with_hubs(2, [0.8**i for i in range(-3, 4)]), []
+    for session in (spark, cramped):
+        caplog.clear()
+        with caplog.at_level("INFO", "kithgraph.operators.links.recommend"):
+            outcomes.append((top_new_links(history_of(session, links), 4, recall=0.9).collect(), caplog.messages))
+    assert_rows(outcomes[0][0], outcomes[1][0])
+    assert outcomes[0][1] == outcomes[1][1] != []
+
+
+def test_auc_from_sorted_weights_equals_brute_force(cramped):
+    rng = random.Random(7)
+    links = {pair: round(rng.uniform(0.5, 1.5), 4) for pair in links_with_hubs(7, [1.0])}
+    scores, later = brute_force.link_scores(links), {tuple(sorted(rng.sample(range(150), 2))) for _ in range(20)}
+    pairs = list(combinations(sorted(brute_force.neighbor_sets(links)), 2))
+    later |= {min(links.keys() & scores.keys()), min(set(pairs) - scores.keys())}
+    expected = [
+        (scope, brute_force.area_under_roc([(round(scores.get(pair, 0) * 1e6), pair in later) for pair in chosen]))
+        for scope, chosen in (("all", pairs), ("new", set(pairs) - links.keys()))
+    ]
+    assert_rows(link_auc(history_of(cramped, links), edge_frame(cramped, later)).select("scope", "auc"), expected)
+
+
+@pytest.mark.parametrize("weights", [[1.0], [0.9**i for i in range(40)]], ids=["all tied", "spread out"])
+def test_the_forecast_around_hubs_equals_brute_force(cramped, weights):
+    links = links_with_hubs(8, weights)
+    scores, home = brute_force.link_scores(links), {v: v * v % 11 for v in range(150) if v % 9}
+    faded = sorted(scores, key=scores.get)[-2500::2]
+    history = history_of(cramped, links, faded)
+    assignments = frame(cramped, "id bigint, community_id bigint", home.items())
+    expected = brute_force.forecast({pair: scores[pair] for pair in scores.keys() - {*links, *faded}}, home)
+    assert_rows(community_link_forecast(history.graph, history.known, assignments), expected)
+
+
+def test_a_hub_whose_50_000_weights_all_differ_is_evaluated_without_its_pairs(spark):
+    size = 50_000
+    weights, pairs = np.arange(1, size + 1), size * (size + 1) // 2
+    history = history_of(spark, {(0, int(v)): v for v in weights}, [(size - 1, size)])
+
+    def below(score):
+        """The hub is the centre of a star, so its own links are scored too."""
+        return int(np.maximum(np.minimum((score - 1) // weights, size) - weights, 0).sum() + (weights < score).sum())
+
+    later = [(1, 6), (700, 9000), (20_000, 45_000)]
+    wins = sum((below(a * b) + below(a * b + 1)) / 2 for a, b in later) - len(later) ** 2 / 2
+    found = link_auc(history, edge_frame(spark, later)).where("scope = 'all'")
+    assert_rows(found, [("all", 3, pairs - 3, wins / (3 * (pairs - 3)))], tolerance=1e-12)
+
+    quantiles = [(p, pairs, bisect_left(range(size**2), -(-pairs * p // 1000), key=below) - 1.0) for p in (100, 999)]
+    assert_rows(approx_score_quantiles(history.graph, (100, 999)), quantiles, tolerance=1e-6)
+
+    assignments = spark.range(size + 1).selectExpr("id", "7L AS community_id")
+    forecast = community_link_forecast(history.graph, history.known, assignments)
+    total = (int(weights.sum()) ** 2 - int((weights**2).sum())) / 2 - size * (size - 1)
+    assert_rows(forecast, [(7, 7, pairs - size - 1, total, size * (size - 2.0))])
