@@ -6,52 +6,65 @@ from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.components import connected_components
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.graph.triangles import SIDES, SORTED_CORNERS, list_triangles
-from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import rows_per_task
+from kithgraph.runtime.buckets import Bucketed
+from kithgraph.runtime.frames import aggregate, each_of, stack
+from kithgraph.runtime.scratch import Stored, store
 
 _SWEEPS_PER_CHECKPOINT = 4
-_FEW_CHANGES = 0.02
+_OLD_PER_FRESH_LOSS = 20
+_OLD_LOSSES_PER_PAIR = 0.01
+_SET_ASIDE = each_of([{"core": "core", "holders": "anchors"}, {"core": "1L", "holders": "1L"}])
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Return ``(id, core)``: the largest k such that the vertex lies in a set where all have k neighbours.
 
-    A vertex starts from its number of neighbours and falls to the h-index of their values until nothing moves. All
-    vertices are swept while many still move. Once few do, and the graph is large enough for it to pay, only the
-    vertices that such a move can affect are looked at again.
+    A vertex starts from its number of neighbours and falls to the h-index of their values until nothing moves. A fall
+    cannot affect a vertex whose value is above the one it started from, and nothing falls below 1. Such vertices are
+    settled. Whenever they are half of those left, they are set aside and the passes go on without them and their arcs.
     """
-    bounds = store(graph.vertices.selectExpr("id", "neighbors AS core", "neighbors AS before"), moved="count(1)")
-    large = graph.pair_count > rows_per_task(graph.spark)
-    while bounds.totals["moved"]:
-        few = large and bounds.totals["moved"] < _FEW_CHANGES * bounds.rows
-        lowered = (_revisit_affected if few else _sweep_all)(graph, bounds.frame)
-        merged = aggregate(
-            lowered.union(bounds.frame.select("id", "core")), ["id"], core="min(core)", before="max(core)"
-        )
-        previous, bounds = bounds, store(merged, moved="count_if(core < before)")
+    bounds = store(graph.vertices.selectExpr("id", "neighbors AS core", "0L AS anchors"))
+    arcs, settled = graph.by_vertex, []
+    while bounds.rows:
+        lowered = stack(_sweep(arcs, bounds.frame), bounds.frame)
+        merged = aggregate(lowered, ["id"], core="min(core)", before="max(core)", anchors="max(anchors)")
+        previous, bounds = bounds, store(merged, ceiling="max(if(core < before, before, 0))")
         previous.release()
-    return bounds.frame.selectExpr("id", "int(core) AS core")
+        if not bounds.totals["ceiling"]:
+            break
+        is_open = f"core BETWEEN 2 AND {bounds.totals['ceiling']}"
+        if 2 * bounds.frame.where(is_open).count() <= bounds.rows:
+            settled.append(bounds.frame.where(f"NOT {is_open}"))
+            arcs, bounds = _open_part(graph, arcs, bounds.frame, is_open)
+    return stack(bounds.frame, *settled).selectExpr("id", "int(core) AS core")
 
 
-def _sweep_all(graph: Graph, bounds: DataFrame) -> DataFrame:
+def _sweep(arcs: Bucketed, bounds: DataFrame) -> DataFrame:
+    """Find, several times over, the largest h such that h of a vertex's neighbours have at least h.
+
+    ``anchors`` counts the neighbours that were set aside with a higher value. Those set aside with the value 1 are
+    stood in for by a single one. The window sees a histogram, not a hub's arcs.
+    """
+    set_aside = bounds.selectExpr("id", _SET_ASIDE)
+    at_least = "sum(holders) OVER (PARTITION BY id ORDER BY core DESC ROWS UNBOUNDED PRECEDING)"
     for _ in range(_SWEEPS_PER_CHECKPOINT):
-        bounds = _h_index(graph, graph.adjacency.arcs, bounds)
+        told = arcs.at(bounds.select("id", "core"), few=False).where("id <> nbr")
+        heard = told.selectExpr("nbr AS id", "core", "1L AS holders").union(set_aside)
+        histogram = aggregate(heard, ["id", "core"], holders="sum(holders)")
+        bounds = aggregate(histogram.selectExpr("id", f"least(core, {at_least}) AS h"), ["id"], core="max(h)")
     return bounds
 
 
-def _revisit_affected(graph: Graph, bounds: DataFrame) -> DataFrame:
-    falls = bounds.where("core < before").selectExpr("id", "before AS fell_from", "core AS fell_to")
-    heard = graph.at_vertices(bounds, graph.from_neighbors(falls, graph.adjacency.arcs))
-    affected = materialize(heard.where("fell_to < core AND core <= fell_from").select("id").distinct())
-    return _h_index(graph, graph.at_vertices(affected, graph.adjacency.arcs), bounds)
-
-
-def _h_index(graph: Graph, arcs: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Find the largest h such that h neighbours have at least h. The window sees a histogram, not a hub's arcs."""
-    histogram = aggregate(graph.from_neighbors(bounds, arcs), ["id", "core"], holders="count(1)")
-    at_least = "sum(holders) OVER (PARTITION BY id ORDER BY core DESC ROWS UNBOUNDED PRECEDING)"
-    return aggregate(histogram.selectExpr("id", f"least(core, {at_least}) AS h"), ["id"], core="max(h)")
+def _open_part(graph: Graph, arcs: Bucketed, bounds: DataFrame, is_open: str) -> tuple[Bucketed, Stored]:
+    """Keep the vertices whose ``core`` meets the condition and the arcs among them, and count their new anchors."""
+    vertices = bounds.where(is_open)
+    outgoing = arcs.at(vertices.select("id"), few=False).select("id", "nbr")
+    ends = store(graph.from_neighbors(bounds.select("id", "core"), outgoing), open=f"count_if({is_open})")
+    anchored = ends.frame.where(f"core > 1 AND NOT {is_open}").selectExpr("id", "1L AS anchors")
+    inner = Bucketed.of(ends.frame.where(is_open).drop("core"), ["id"], ends.totals["open"], graph.hubs, "nbr")
+    remaining = store(aggregate(stack(vertices, anchored), ["id"], core="max(core)", anchors="sum(anchors)"))
+    ends.release()
+    return inner, remaining
 
 
 def triangle_truss(graph: Graph) -> DataFrame:
@@ -59,26 +72,35 @@ def triangle_truss(graph: Graph) -> DataFrame:
 
     In the 4-truss every pair lies in at least two triangles of the truss. Each pair keeps only the count and the XOR
     of its triangles' third corners. When the count is 1 the XOR is that corner, so the failing triangle can be
-    taken away from its other sides without ever storing the triangles or counting them again. The first counts are
-    written once; a pass writes only the losses so far.
+    taken away from its other sides without ever storing the triangles or counting them again. A pass looks up only the
+    pairs that have just lost one, and writes only losses. Older losses are worked into the counts once they are many.
     """
 
-    def tally(sides: DataFrame) -> Stored:
-        return store(aggregate(sides, PAIR, support="sum(support)", via="bit_xor(via)"), total="sum(support)")
-
-    def after(losses: Stored) -> DataFrame:
-        reduced = first.join(losses.frame.toDF(*PAIR, "lost", "lost_via"), list(PAIR), "left")
-        return reduced.selectExpr(*PAIR, "support - coalesce(lost, 0) AS support", "via ^ coalesce(lost_via, 0) AS via")
-
     def failing_sides(pairs: DataFrame) -> DataFrame:
-        return pairs.where("support = 1").selectExpr(*SORTED_CORNERS).distinct().selectExpr(SIDES, "1L AS support")
-
-    first = tally(list_triangles(graph).selectExpr(SIDES, "1L AS support")).frame
-    losses, settled = tally(failing_sides(first)), False
-    while not settled:
-        previous, losses = losses, tally(stack(losses.frame, failing_sides(after(losses))))
-        settled = losses.totals["total"] == previous.totals["total"]
+        failing = pairs.where("support = 1").selectExpr(*SORTED_CORNERS).distinct()
+        return failing.selectExpr(SIDES, "1L AS lost", "true AS fresh").withColumnRenamed("via", "lost_via")
+
+    def tally(losses: DataFrame) -> Stored:
+        summed = aggregate(losses, PAIR, lost="sum(lost)", lost_via="bit_xor(lost_via)", fresh="count(fresh) > 0")
+        return store(summed, fresh="count_if(fresh)")
+
+    def reduced(joined: DataFrame) -> DataFrame:
+        return joined.selectExpr(*PAIR, "support - coalesce(lost, 0) AS support", "via ^ coalesce(lost_via, 0) AS via")
+
+    def after(losses: DataFrame) -> DataFrame:
+        return reduced(counts.rows.join(losses, list(PAIR), "left")).where("support > 0")
+
+    first = aggregate(list_triangles(graph).selectExpr(SIDES), PAIR, support="count(1)", via="bit_xor(via)")
+    counts = Bucketed.of(first, PAIR, graph.pair_count)
+    losses = tally(failing_sides(counts.rows))
+    while fresh := losses.totals["fresh"]:
+        carried = losses.frame
+        if losses.rows - fresh > max(_OLD_PER_FRESH_LOSS * fresh, _OLD_LOSSES_PER_PAIR * graph.pair_count):
+            counts = Bucketed.of(after(carried.where("NOT fresh")), PAIR, graph.pair_count)
+            carried = carried.where("fresh")
+        failing = failing_sides(reduced(counts.at(carried.where("fresh"))))
+        previous, losses = losses, tally(stack(carried.drop("fresh"), failing))
         previous.release()
-    truss = Graph.from_links(after(losses).where("support > 0").drop("via"))
+    truss = Graph.from_links(after(losses.frame).drop("via"))
     groups = connected_components(truss).selectExpr("id AS src", "component_id AS group_id")
     return truss.hubs.join(truss.pairs, groups, ["src"], "dst").select(*PAIR, "support", "group_id")

@@ -39,14 +39,3 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
 def unordered_pairs(edges: DataFrame, *columns: str) -> DataFrame:
     """Return ``(src, dst, *columns)`` with ``src < dst`` for each row that joins two different ids."""
     return edges.where("src <> dst").selectExpr(*ORDERED_PAIR, *columns)
-
-
-def neighbor_lists(edges: DataFrame) -> DataFrame:
-    """Return ``(id, neighbors)``: the other end of each of the vertex's edges, ascending, repeats included.
-
-    Repeats travel as counts and are spelled out last. A whole list is one value by definition, so it must fit a
-    row; :func:`kithgraph.operators.graph.profile.neighbor_pages` serves graphs whose hubs are too large for that.
-    """
-    arcs = canonical_edges(edges).selectExpr(BOTH_DIRECTIONS, "weight")
-    runs = aggregate(arcs, ["id"], runs="sort_array(collect_list(struct(nbr, weight)))")
-    return runs.selectExpr("id", "flatten(transform(runs, run -> array_repeat(run.nbr, int(run.weight)))) AS neighbors")

@@ -7,6 +7,7 @@ from kithgraph.operators.graph.edges import degrees
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.ranking import SortedRows
+from kithgraph.runtime.scratch import materialize
 from kithgraph.settings import require_count
 
 
@@ -55,6 +56,23 @@ def degree_profile(graph: Graph) -> DataFrame:
     ).drop("band")
 
 
+def neighbor_lists(graph: Graph) -> DataFrame:
+    """Return ``(id, neighbors)``: the other end of each of the vertex's edges, ascending, repeats included.
+
+    Repeats travel as counts. Where there are hubs, the lists are sorted in range slices by many tasks, and the last one
+    only puts the slices together. A whole list is one value by definition, so it must fit a row;
+    :func:`neighbor_pages` serves graphs whose hubs are too large for that.
+    """
+    runs = "sort_array(collect_list(struct(nbr, int(forward + backward) AS copies)))"
+    if graph.hubs.shards is None:
+        listed = aggregate(graph.arcs, ["id"], runs=runs)
+    else:
+        sliced = materialize(graph.arcs.repartitionByRange("id", "nbr").selectExpr("*", "spark_partition_id() AS part"))
+        slices = aggregate(sliced, ["id", "part"], runs=runs)
+        listed = aggregate(slices, ["id"], runs="flatten(sort_array(collect_list(struct(part, runs))).runs)")
+    return listed.selectExpr("id", "flatten(transform(runs, run -> array_repeat(run.nbr, run.copies))) AS neighbors")
+
+
 def neighbor_pages(graph: Graph, page_size: int = 1000) -> DataFrame:
     """Return ``(id, page, neighbors)``: each vertex's distinct other neighbours, ascending, ``page_size`` to a row.
 

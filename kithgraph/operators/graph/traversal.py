@@ -42,13 +42,13 @@ def spread_labels(graph: Graph, labels: DataFrame) -> DataFrame:
 def _spread(graph: Graph, start: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search breadth first; ``choose`` reduces the values that a newly reached vertex hears to one row.
 
-    Each pass writes only the new wave. In an undirected graph a wave touches no vertex older than the wave before
-    it, so two waves are all that has to be excluded.
+    Each pass looks up only the arcs of the last wave, and writes only the new one. In an undirected graph a wave
+    touches no vertex older than the wave before it, so two waves are all that has to be excluded.
     """
     waves = [store(start.selectExpr("*", "0 AS wave"))]
     unreached = graph.vertex_count - waves[0].rows
     while waves[-1].rows and unreached:
-        heard = graph.from_neighbors(waves[-1].frame)
+        heard = graph.by_vertex.at(waves[-1].frame).selectExpr("nbr AS id", "id AS nbr", *start.columns[1:])
         news = graph.hubs.join(heard, read_together(waves[-2:]).select("id"), ["id"], "nbr", "left_anti")
         waves.append(store(choose(news).selectExpr("*", f"{len(waves)} AS wave")))
         unreached -= waves[-1].rows

@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from kithgraph.operators.graph import density
 from kithgraph.operators.graph.components import connected_components
 from kithgraph.operators.graph.density import core_numbers, triangle_truss
 from kithgraph.operators.graph.modularity import modularity_communities
@@ -29,7 +30,16 @@ def test_core_numbers_settle_along_a_tail_in_a_graph_that_is_otherwise_still(cra
     assert_rows(core_numbers(graph_of(cramped, ring + tail)), [(v, 2 if v < 200 else 1) for v in range(208)])
 
 
-def test_the_truss_peels_a_strip_of_triangles_off_a_clique(spark):
+def test_late_passes_along_a_tail_leave_the_dense_part_alone(spark, monkeypatch):
+    swept, sweep = [], density._sweep
+    monkeypatch.setattr(density, "_sweep", lambda arcs, bounds: swept.append(arcs.rows.count()) or sweep(arcs, bounds))
+    graph = graph_of(spark, [*combinations(range(80), 2), *((v, v + 1) for v in range(79, 119)), (200, 200)])
+    assert_rows(core_numbers(graph), [*((v, 79 if v < 80 else 1) for v in range(120)), (200, 0)])
+    assert swept[0] > 6000 and max(swept[2:]) < 80
+
+
+def test_the_truss_peels_a_strip_of_triangles_off_a_clique(spark, monkeypatch):
+    monkeypatch.setattr(density, "_OLD_PER_FRESH_LOSS", 1)
     clique = list(combinations(range(4), 2))
     strip = [(v - back, v) for v in range(4, 12) for back in (1, 2)]
     assert_rows(triangle_truss(graph_of(spark, clique + strip)), [(*pair, 2, 0) for pair in clique])
