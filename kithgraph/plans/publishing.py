@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import literal
+from kithgraph.operators.community.lineage import community_lineage
 from kithgraph.operators.community.reports import community_links
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.result_tables import link_table, node_table, scale_scores
@@ -46,3 +47,10 @@ def publish_overview(graph: Graph, assignments: DataFrame, destination: Sink | s
         "overview_link": link_table(community_links(graph, assignments), "weight"),
     }
     return write_tables(sink_for(destination), tables)
+
+
+def publish_lineage(assignments: DataFrame, destination: Sink | str) -> DataFrame:
+    """Replace ``tracked_members`` and ``community_descent``, and return the communities; see ``community_lineage``."""
+    lineage = community_lineage(assignments)
+    sink_for(destination).replace({"tracked_members": lineage.members, "community_descent": lineage.descent})
+    return lineage.communities

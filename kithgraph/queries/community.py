@@ -7,7 +7,7 @@ from kithgraph.operators.community import accuracy, ascent, contraction, offers,
 from kithgraph.operators.community import search as searching
 from kithgraph.operators.graph.model import Graph, seed_vertices
 from kithgraph.plans import community_sweep
-from kithgraph.plans.publishing import publish_overview
+from kithgraph.plans.publishing import publish_lineage, publish_overview
 from kithgraph.queries.inputs import load_contact_graph, load_graph, load_seeds, load_snapshot_counts, run_search
 from kithgraph.runtime.scratch import materialize, new_workspace, store
 from kithgraph.runtime.skew import repeat_rows
@@ -172,9 +172,19 @@ def contact_graph_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 def membership_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Search each snapshot's contact graph on its own, and track who joins, stays and leaves."""
+    return reports.membership_changes(_search_snapshots(spark, folder).growth.members())
+
+
+def track_communities(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
+    """Follow the seeds' communities through the snapshots under lasting identities, as they merge, split and end."""
+    assignments = materialize(_search_snapshots(spark, folder).growth.assignments())
+    return publish_lineage(assignments, destination or new_workspace(spark, "lineage"))
+
+
+def _search_snapshots(spark: SparkSession, folder: str) -> searching.Search:
     counts, _ = load_snapshot_counts(spark, folder)
     graphs = Graph.from_links(counts.withColumnRenamed("contacts", "weight"), by=["snapshot"])
-    return reports.membership_changes(searching.search_communities(graphs, load_seeds(spark, folder)).growth.members())
+    return searching.search_communities(graphs, load_seeds(spark, folder))
 
 
 def _pointers(graph: Graph) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import result_tables
 from kithgraph.operators.graph import (
+    circles,
     components,
     density,
     edges,
@@ -49,7 +50,7 @@ def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbor_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Build every vertex's whole adjacency list, repeats included."""
-    return edges.neighbor_lists(load_table(spark, folder, "graph_edges"))
+    return profile.neighbor_lists(load_graph(spark, folder))
 
 
 def neighbor_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +78,11 @@ def edge_common_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     return triangles.edge_common_neighbors(load_graph(spark, folder))
 
 
+def neighbor_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """Split every vertex's neighbours into the circles that are joined without it."""
+    return circles.neighbor_circles(load_graph(spark, folder))
+
+
 def label_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the labelled vertices and the edges within one known group, and return those edges."""
     labels = smallest_labels(load_table(spark, folder, "vertex_labels"))

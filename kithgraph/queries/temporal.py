@@ -5,8 +5,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators.graph import edges
-from kithgraph.operators.temporal import activity, contacts, snapshots
-from kithgraph.queries.inputs import load_contacts, load_snapshot_counts
+from kithgraph.operators.temporal import activity, chains, contacts, snapshots
+from kithgraph.queries.inputs import load_contacts, load_seeds, load_snapshot_counts
 from kithgraph.runtime.frames import literal_rows
 from kithgraph.sources.tables import load_table
 
@@ -64,6 +64,11 @@ def link_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return activity.link_turnover(*load_snapshot_counts(spark, folder))
 
 
+def trace_contact_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace whom the seeds could have reached through contacts in time order, how early and through whom."""
+    return chains.trace_contact_chains(load_contacts(spark, folder), load_seeds(spark, folder))
+
+
 def approx_active_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the active accounts and pairs over a rolling 30 days."""
     return activity.approx_active_vertices(load_contacts(spark, folder))

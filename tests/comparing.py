@@ -20,13 +20,14 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """Check column names, column types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> list:
+    """Check column names, column types and rows, and return the rows."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.columns, types)
-        assert_rows(result, expected.fetchall())
+        assert_rows(rows := result.collect(), expected.fetchall())
+    return rows
 
 
 def assert_rows(result: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:

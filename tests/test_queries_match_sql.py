@@ -1,4 +1,8 @@
-"""Every query that has SQL returns the SQL's rows: on sample data, on skewed and dirty data, and on empty tables."""
+"""Every query runs on sample data, on skewed and dirty data, and on empty tables.
+
+Its rows equal those of its SQL and of its rule in plain Python, where it has them. No plan that it runs on the way has
+a forbidden step.
+"""
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +13,11 @@ import pytest
 
 from kithgraph.queries import community, inputs, jobs, learning, links
 from kithgraph.queries.catalog import catalog
-from tests.comparing import assert_matches_sql
+from kithgraph.runtime.scratch import new_workspace
+from kithgraph.sources.sinks import FolderSink
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.plain_rules import PlainRules
+from tests.watching import before_every_write
 
 QUERIES = catalog()
 SETUPS = {
@@ -18,17 +26,29 @@ SETUPS = {
     "empty": ("spark", "empty_folder"),
 }
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+SIDE_TABLES = {
+    "community_overview_links": ["overview_node"],
+    "track_communities": ["tracked_members", "community_descent"],
+}
 
+rules_of = cache(PlainRules)
 
-def check(name, session, folder):
-    query = QUERIES[name]
-    result = query.run(session, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+
+def assert_allowed(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
     assert not [step for step in FORBIDDEN_STEPS if step in plan]
-    if query.sql:
-        assert_matches_sql(result, query.sql, folder)
-    else:
-        result.collect()
+
+
+def check(name, session, folder):
+    query, rules = QUERIES[name], rules_of(folder)
+    sink = FolderSink(new_workspace(session, name))
+    result = query.run(session, folder, sink) if name in SIDE_TABLES else query.run(session, folder)
+    assert_allowed(result)
+    rows = assert_matches_sql(result, query.sql, folder) if query.sql else result.collect()
+    if hasattr(rules, name):
+        assert_rows(rows, getattr(rules, name)())
+    for table in SIDE_TABLES.get(name, ()):
+        assert_rows(sink.read(session, table), getattr(rules, table)())
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +70,13 @@ def one_search_per_setup():
 def checks(request, one_search_per_setup):
     """Start all selected checks side by side; on data this small a single query leaves most cores idle."""
     pool, started = ThreadPoolExecutor(max_workers=6), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            name, setup = item.callspec.params["name"], item.callspec.params["setup"]
-            started[name, setup] = pool.submit(check, name, *map(request.getfixturevalue, SETUPS[setup]))
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with before_every_write(assert_allowed):
+        for item in request.session.items:
+            if item.module is request.module:
+                name, setup = item.callspec.params["name"], item.callspec.params["setup"]
+                started[name, setup] = pool.submit(check, name, *map(request.getfixturevalue, SETUPS[setup]))
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
