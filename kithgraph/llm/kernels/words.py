@@ -15,6 +15,7 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_ENTRY_MASK = np.uint64((1 << 26) - 1)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -27,6 +28,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans of ``data``, which has eight spare bytes at its end, to 64 bits that are the same in every process."""
+    octets = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    hashes = mix((octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, offset = np.repeat(long, further), 8 * ragged.ranges(1, further)
+    rest = octets[starts[span] + offset] & _LOW_BYTES[np.minimum(lengths[span] - offset, 8)]
+    hashes[long] += ragged.sums(mix(rest ^ mix(offset.view(np.uint64))), ragged.bounds_of(further))
+    return hashes
+
+
 def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash the ``width`` words from every position that has so many left, across the borders of texts too."""
     count = max(len(word_hashes) - width + 1, 0)
@@ -78,16 +91,8 @@ class Words:
         return replace(self, starts=starts, ends=ends, bounds=ragged.bounds_of(parts)[self.bounds])
 
     def hashes(self) -> np.ndarray:
-        """Hash every word to 64 bits, eight bytes at a time. The hash is the same in every process."""
-        octets = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = mix((octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _GOLDEN)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, offset = np.repeat(long, further), 8 * ragged.ranges(1, further)
-        rest = octets[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
-        hashes[long] += ragged.sums(mix(rest ^ mix(offset.view(np.uint64))), ragged.bounds_of(further))
-        return hashes
+        """Hash every word."""
+        return span_hashes(self.data, self.starts, self.ends - self.starts)
 
     def column(self) -> pa.Array:
         """Return all words as one binary Arrow column."""
@@ -99,26 +104,40 @@ class Words:
 class WordMemo:
     """Remembers what a costly function of single words returned, in about ``capacity`` bytes.
 
-    Frequent words are met early, so a full memo keeps its older half.
+    Words are found by hash and then compared. Frequent words are met early, so a full memo keeps its older half.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int):
         self._compute, self._capacity = compute, capacity
-        self._words = pa.array([], pa.large_binary())
+        self._words = pa.array([], pa.binary())
         self._values = compute(self._words)
+        self._index = np.zeros(0, np.uint64)
 
     def look_up(self, words: Words) -> tuple[pa.Array, np.ndarray]:
         """Return the values of the distinct words, and for each word the position of its value."""
-        while len(self._words) and self._words.nbytes + self._values.nbytes > self._capacity:
+        while len(self._words) and self._words.nbytes + self._values.nbytes + self._index.nbytes > self._capacity:
             older = len(self._words) // 2
             self._words, self._values = self._words[:older], self._values[:older]
+            self._index = self._index[self._index & _ENTRY_MASK < older]
         encoded = words.column().dictionary_encode()
-        asked_as = pc.index_in(self._words, value_set=encoded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        entries = np.full(len(encoded.dictionary), -1)
-        entries[asked_as[known]] = known
-        new = encoded.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        values = pa.concat_arrays([self._values, self._compute(new)])
-        self._words, self._values = pa.concat_arrays([self._words, new]), values
-        return values.take(entries), encoded.indices.to_numpy()
+        entries = self._entries(encoded.dictionary.cast(pa.binary()))
+        pa.default_memory_pool().release_unused()
+        return self._values.take(entries), encoded.indices.to_numpy()
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Find or add the words. The sorted index holds the high bits of each hash above the number of its entry."""
+        lengths = pc.binary_length(distinct).to_numpy().astype(np.int64)
+        data = distinct.buffers()[2].to_pybytes() + bytes(8)
+        hashes = span_hashes(data, ragged.bounds_of(lengths)[:-1], lengths) & ~_ENTRY_MASK
+        entries, new = np.zeros(len(distinct), np.uint64), np.ones(len(distinct), bool)
+        if len(self._index):
+            order = np.argsort(hashes)
+            entries[order] = self._index.take(np.searchsorted(self._index, hashes[order]), mode="clip") & _ENTRY_MASK
+            new = pc.not_equal(self._words.take(entries), distinct).to_numpy(zero_copy_only=False)
+        added = distinct.filter(new)
+        entries[new] = len(self._words) + np.arange(len(added))
+        self._values = pa.concat_arrays([self._values, self._compute(added)])
+        self._words = pa.concat_arrays([self._words, added])
+        keys = np.sort(hashes[new] | entries[new])
+        self._index = np.insert(self._index, np.searchsorted(self._index, keys), keys)
+        return entries

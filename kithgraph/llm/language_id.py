@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.lattice import Vocabulary
 from kithgraph.llm.kernels.words import NON_ALPHANUMERIC, WordMemo, Words
-from kithgraph.llm.runtime.tasks import map_slices, per_worker, slices
+from kithgraph.llm.runtime.tasks import WHOLE_BATCH_BYTES, map_slices, per_worker, slices
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import store
 
@@ -33,7 +33,6 @@ _SEPARATORS = NON_ALPHANUMERIC + b"0123456789"
 _LONGEST_WORD = 1024
 _SMOOTHING = 0.1
 _LATTICE_BYTES = 1 << 17
-_SCORING_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
 
 
@@ -72,7 +71,7 @@ class LanguageModel:
         return cls(vocabulary, languages, np.log(np.array(texts) / sum(texts)), probabilities)
 
     def predict(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Return the columns in ``keep``, ``lang_pred`` and ``score`` for every row, judged by its whole ``text`` alone.
+        """Return the columns in ``keep``, ``lang_pred`` and ``score``. A row is judged by its whole ``text`` alone.
 
         ``score`` is the posterior probability of the predicted language; ties go to the first by name. A text that is
         null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
@@ -85,7 +84,7 @@ class LanguageModel:
             documents.select(F.struct(*keep).alias("kept"), lettered),
             lambda batch: (batch["kept"], *scorer().predict(batch["text"])),
             schema,
-            _SCORING_BYTES,
+            WHOLE_BATCH_BYTES,
         )
         return predicted.select("kept.*", "lang_pred", "score")
 

@@ -20,7 +20,11 @@ from kithgraph.runtime import files
 from kithgraph.runtime.scratch import new_workspace
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+# For work that gains from large slices: a whole batch, which runs a little over its limit.
+WHOLE_BATCH_BYTES = 5 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 
 
@@ -34,6 +38,7 @@ def map_slices(
         for batch in batches:
             for piece in slices(batch, size):
                 yield as_batch(work(piece))
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
@@ -48,8 +53,14 @@ def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 
 
 def batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Iterable], pa.RecordBatch]:
-    """Prepare the executors for this package's code, and return a function that types columns as ``schema``."""
+    """Prepare the session for this package's tasks, and return a function that types columns as ``schema``.
+
+    A batch is held several times over outside the heap on its way to Python. Unless the session has chosen a size for
+    batches, it is therefore given a small one.
+    """
     _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = to_arrow_schema(fields, prefers_large_types=large)

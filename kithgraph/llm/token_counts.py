@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import transducer
 from kithgraph.llm.kernels.lattice import ordinary_pieces
-from kithgraph.llm.runtime.tasks import map_slices, per_worker
+from kithgraph.llm.runtime.tasks import WHOLE_BATCH_BYTES, map_slices, per_worker
 
-_COUNTING_BYTES = 4 << 20
 # Texts on which a model differs from the transducer if it normalises, is not byte-pair or has no byte fallback.
 _PROBES = ["  two  spaces \t\n", "ﬁ ① Ａ", "\U000e0041\U000e0042", "unsegmentable lengthiness", "<s>"]
 
@@ -37,4 +36,4 @@ def count_tokens(documents: DataFrame, model: bytes, chunk_chars: int = 128) ->
 
     n_bytes = "coalesce(bigint(octet_length(text)), 0) AS n_bytes"
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", n_bytes, "make_valid_utf8(text) AS text")
-    return map_slices(rows, count, "doc_id bigint, n_bytes bigint, n_tokens bigint", _COUNTING_BYTES)
+    return map_slices(rows, count, "doc_id bigint, n_bytes bigint, n_tokens bigint", WHOLE_BATCH_BYTES)

@@ -23,14 +23,13 @@ from tokenizers import Tokenizer
 from kithgraph.llm.kernels import pfor, ragged
 from kithgraph.llm.kernels.words import WordMemo, Words
 from kithgraph.llm.runtime.prefix_sums import partition_offsets
-from kithgraph.llm.runtime.tasks import batch_maker, map_slices, per_worker, slices
+from kithgraph.llm.runtime.tasks import WHOLE_BATCH_BYTES, batch_maker, map_slices, per_worker, slices
 
 _SEGMENTS = """part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<int>,
     block_starts array<int>, blocks binary"""
 _PARTS = "part int, part_start bigint"
 _ID_LISTS = pa.list_(pa.uint32())
 _ROW_GROUP_BYTES = 16 << 20
-_ENCODING_BYTES = 6 << 20
 _LIBRARY_CALL_BYTES = 1 << 15
 _MEMO_BYTES = 64 << 20
 
@@ -49,7 +48,7 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for batch in chain.from_iterable(slices(batch, _ENCODING_BYTES) for batch in batches):
+        for batch in chain.from_iterable(slices(batch, WHOLE_BATCH_BYTES) for batch in batches):
             ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             firsts = np.append(np.flatnonzero(ragged.run_starts(bounds[:-1] // segment_ids)), len(batch))
@@ -142,8 +141,9 @@ class _Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         words = words.cast(pa.large_string())
         plain = pc.match_substring_regex(words, r"^\pL+[.,]?$").to_numpy(zero_copy_only=False)
-        encoded = [_in_parts(self._encode_each, words.filter(~plain)), _in_parts(self._encode_line, words.filter(plain))]
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(plain, kind="stable")))
+        unusual = _in_parts(self._encode_each, words.filter(~plain))
+        usual = _in_parts(self._encode_line, words.filter(plain))
+        return pa.concat_arrays([unusual, usual]).take(np.argsort(np.argsort(plain, kind="stable")))
 
     def _encode_line(self, words: pa.Array) -> pa.Array:
         """Encode plain words as one line, which takes half the time, and part the ids at the marks of word ends.
