@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels.parity import ShingleSets, Similarity, SketchTile
 from kithgraph.llm.runtime.keys import TEXT_NODE
-from kithgraph.llm.runtime.repeats import address, shared_keys
+from kithgraph.llm.runtime.repeats import address, repeatable, shared_keys
 from kithgraph.llm.runtime.tasks import map_slices
 from kithgraph.runtime.components import component_roots
 from kithgraph.runtime.frames import aggregate
@@ -89,7 +89,7 @@ class _Candidates:
         self._similarity = similarity
         self._side = min(_MAX_TILE_SIDE, tile_side(documents.sparkSession))
         texts = documents.selectExpr(TEXT_NODE, "binary(text) AS text", "doc_id")
-        self._members = _bucket_members(texts.drop("doc_id"), similarity)
+        self._members = _bucket_members(repeatable(texts.drop("doc_id")), similarity)
 
         def sketch(batch: pa.RecordBatch) -> tuple:
             sets = ShingleSets.of(batch["text"], similarity)

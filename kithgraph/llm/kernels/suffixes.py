@@ -9,7 +9,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     """Sort the suffixes by their first ``depth`` tokens, at least two, by prefix doubling.
 
     Returns the suffixes in order, and a rank by position that two suffixes share if their common prefix is that long.
-    Each round sorts only the suffixes that are still tied.
+    Each pass sorts only the suffixes that are still tied.
     """
     ranks = np.concatenate([tokens.astype(np.int64) + 1, np.zeros(depth, np.int64)])
     base = max(len(tokens), ranks.max()) + 1

@@ -6,10 +6,22 @@ elsewhere. They travel under a salted key of that batch, and only one of them al
 no place receives more than one row per batch, however frequent its key is.
 """
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import ragged
+from kithgraph.runtime.scratch import materialize
+
+
+def repeatable(frame: DataFrame) -> DataFrame:
+    """Make sure that a retried task sees the same batches, and so sends its rows to the same places.
+
+    A scan does. After a shuffle the order of rows can differ between attempts, so such a frame is written out first.
+    """
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return materialize(frame) if re.search(r"\bExchange\b", plan) else frame
 
 
 def address(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

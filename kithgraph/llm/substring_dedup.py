@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.words import Words, mix, shingle_hashes
-from kithgraph.llm.runtime.repeats import address, shared_keys
+from kithgraph.llm.runtime.repeats import address, repeatable, shared_keys
 from kithgraph.llm.runtime.tasks import map_slices
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import store
@@ -55,8 +55,8 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     both id and text count as one document, so they get the same result.
     """
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", *_RANKED, "make_valid_utf8(text) AS text")
-    hashed = map_slices(rows.drop("doc_id"), partial(_hash_units, units=units), _UNITS)
-    shared = store(shared_keys(hashed, "xxhash64(rank, tag, start)"))
+    hashed = map_slices(repeatable(rows.drop("doc_id")), partial(_hash_units, units=units), _UNITS)
+    shared = store(shared_keys(hashed, "xxhash64(rank, tag, start, end)"))
     earliest = store(aggregate(shared.frame, ["key", "proof"], kept="min(struct(rank, tag, start, end))"))
     compared = look_up(shared.frame, earliest, ["proof", "key"], "rank, tag, start")
     later = compared.where("rank != kept.rank OR tag != kept.tag OR start >= kept.end")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from kithgraph.llm.runtime.repeats import address
+from kithgraph.llm.runtime.repeats import address, repeatable
 from kithgraph.llm.substring_dedup import Units, remove_repeats
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents_of, odd_rows, prose
@@ -68,3 +68,8 @@ def test_a_batch_sends_one_row_per_key_to_the_keys_common_place():
     rows, places, salts = address(keys)
     assert (places ^ salts == keys[rows]).all() and set(rows) == set(range(len(keys)))
     assert sorted(places[salts == 0]) == [7, 8, 9]
+
+
+def test_only_shuffled_input_is_stored_before_it_is_batched(spark):
+    plain = spark.range(10)
+    assert repeatable(plain) is plain and repeatable(plain.repartition(2)).inputFiles()
