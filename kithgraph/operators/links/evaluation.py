@@ -3,7 +3,7 @@
 Scope ``all`` takes every pair; scope ``new`` leaves out the pairs that already had a contact.
 """
 
-from collections import Counter
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,17 @@ from kithgraph.operators.links.products import ROUNDED_SCORES, HubProducts, Scal
 from kithgraph.operators.metrics import area_under_roc
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
 from kithgraph.runtime.ranking import SortedRows
-from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.scratch import materialize, scratch_scope, store
 
 BEST_FIRST = ("-level", *PAIR)
 IS_NEW = "if(known, 0, 1)"
 
 _FACT_TOTALS = {"known": "count_if(known)", "all": "count_if(held_out)", "new": "count_if(held_out AND NOT known)"}
-# Buckets of equal relative width, and the ever finer steps, in buckets, by which a quantile is closed in on.
-_BUCKETS = Scale("floor(ln({}) / 5e-7D + 0.5)", "exp(({} - 0.5) * 5e-7D)")
-_SEARCH_STEPS = (64**4, 64**3, 64**2, 64, 1)
+# Buckets of equal relative width, and the score in the middle of one.
+_BUCKETS = Scale("floor(ln({}) / 5e-7D + 0.5)", "exp(({} - 0.5D) * 5e-7D)")
+_BUCKET_SCORE = "exp(bucket * 5e-7D) AS score"
+# A search cuts a quantile's range into this many parts per pass, and asks for about so many levels in all.
+_SEARCH_PARTS, _LEVELS_PER_SEARCH = 8, 64
 
 
 def held_out_pairs(links: DataFrame) -> DataFrame:
@@ -170,41 +172,41 @@ def approx_score_quantiles(graph: Graph, permilles: Sequence[int] = (100, 250, 5
     """Return ``(permille, pairs, score)``, where ``pairs`` is the exact number of scored pairs.
 
     Scores are counted in buckets of equal relative width, so each answer has the exact rank and is off in value by
-    less than one part in a million. The pairs around giant hubs are never formed.
+    less than one part in a million. Around a giant with many different weights, the same buckets are found by a
+    search that forms no pairs.
     """
     census = ScoreCensus(graph)
-    groups = census.groups(without_products=True).selectExpr("*", f"{_BUCKETS.level.format('score')} AS bucket")
-    buckets = aggregate(groups, ["bucket"], size="sum(pairs)", score="max(score)").where("size <> 0")
-    if census.products is not None:
-        return _search_quantiles(store(buckets, pairs="coalesce(sum(size), 0)"), census.products, permilles)
+    searched = census.products is not None and census.products.widest > 2 * _LEVELS_PER_SEARCH * len(permilles)
+    groups = census.groups(without_products=searched).selectExpr("*", f"{_BUCKETS.level.format('score')} AS bucket")
+    buckets = aggregate(groups, ["bucket"], size="sum(pairs)").where("size <> 0")
+    if searched:
+        return _search_quantiles(buckets, census.products, permilles)
     ascending = SortedRows(buckets, [], ["bucket"], pairs="coalesce(sum(size), 0)")
     pairs = ascending.totals["pairs"]
     marks = each_of({"permille": str(p), "place": f"{_place(pairs, p)}L"} for p in permilles)
     placed = ascending.with_totals_before(below="size").selectExpr("*", marks)
     holding = placed.where("below < place AND place <= below + size")
-    return holding.selectExpr("permille", f"{pairs}L AS pairs", "score")
+    return holding.selectExpr("permille", f"{pairs}L AS pairs", _BUCKET_SCORE)
 
 
 def _place(pairs: int, permille: int) -> int:
     return max(1, -(-pairs * permille // 1000))
 
 
-def _search_quantiles(buckets: Stored, products: HubProducts, permilles: Sequence[int]) -> DataFrame:
+def _search_quantiles(others: DataFrame, products: HubProducts, permilles: Sequence[int]) -> DataFrame:
     """Close in on each quantile's bucket: the last with fewer pairs below it than the quantile's place."""
-    spark, pairs = buckets.frame.sparkSession, buckets.totals["pairs"] + products.pairs
-    found = dict.fromkeys(permilles, -32 * _SEARCH_STEPS[0])
-    for step in _SEARCH_STEPS:
-        cuts = sorted({start + step * number for start in found.values() for number in range(64)})
-        levels = store(literal_rows(spark, ({"level": cut} for cut in cuts)))
-        below = Counter(dict(products.below(levels, _BUCKETS).collect()))
-        starts = ", ".join(f"{start}L" for start in set(found.values()))
-        cell = f"start + {step}L * greatest(floor((bucket - start) / {step}), -1) AS cell"
-        cells = buckets.frame.selectExpr("*", f"explode(array({starts})) AS start").selectExpr("*", cell)
-        listed = aggregate(cells.where(f"cell < start + {64 * step}L"), ["start", "cell"], size="sum(size)").collect()
-        for permille, start in found.items():
-            for cut in range(start, start + 64 * step, step):
-                lower = below[cut] + sum(row.size for row in listed if row.start == start and row.cell < cut)
-                if lower < _place(pairs, permille):
-                    found[permille] = cut
-    middles = literal_rows(spark, ({"permille": permille, "middle": cut + 0.5} for permille, cut in found.items()))
-    return middles.selectExpr("permille", f"{pairs}L AS pairs", f"{_BUCKETS.begins.format('middle')} AS score")
+    buckets = store(others, pairs="coalesce(sum(size), 0)", range="array_compact(array(min(bucket), max(bucket)))")
+    spark, pairs = others.sparkSession, buckets.totals["pairs"] + products.pairs
+    extremes = [*buckets.totals["range"], *products.level_range(_BUCKETS)]
+    found, width = dict.fromkeys(permilles, min(extremes)), max(extremes) - min(extremes) + 1
+    while width > 1:
+        width = math.ceil(width / _SEARCH_PARTS)
+        cuts = sorted({start + width * part for start in found.values() for part in range(1, _SEARCH_PARTS)})
+        with scratch_scope(spark):
+            levels = store(literal_rows(spark, ({"level": cut} for cut in cuts)))
+            in_products = dict(products.below(levels, _BUCKETS).collect())
+        in_others = buckets.frame.selectExpr(*(f"sum(if(bucket < {cut}, size, 0))" for cut in cuts)).first()
+        below = {cut: (count or 0) + in_products.get(cut, 0) for cut, count in zip(cuts, in_others)}
+        found = {p: max([found[p], *(cut for cut in cuts if below[cut] < _place(pairs, p))]) for p in permilles}
+    quantiles = literal_rows(spark, ({"permille": permille, "bucket": cut} for permille, cut in found.items()))
+    return quantiles.selectExpr("permille", f"{pairs}L AS pairs", _BUCKET_SCORE)

@@ -1,14 +1,16 @@
 """Count the pairs around giant hubs that score below given levels, from sorted weights and without forming a pair."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import LINK_SCORE_DECIMALS, link_level
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.ranking import SortedRows
 from kithgraph.runtime.scratch import Stored, store
-from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
+from kithgraph.runtime.skew import look_up, partitions_for, tile_side
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ class HubProducts:
         by_hub = aggregate(self._weights.frame, ["hub"], pairs=pairs, weights="count(1)")
         self.pairs, self.widest = by_hub.selectExpr("coalesce(sum(pairs), 0)", "coalesce(max(weights), 0)").first()
 
+    def level_range(self, scale: Scale) -> tuple[int, int]:
+        """Return a level that no pair is below, and one that none is above."""
+        squares = (scale.level.format(f"{extreme}(weight * weight)") for extreme in ("min", "max"))
+        return tuple(self._weights.frame.selectExpr(*squares).first())
+
     def below(self, levels: Stored, scale: Scale) -> DataFrame:
         """Return ``(level, pairs)``, the number of pairs below each of the distinct ``levels``.
 
@@ -47,19 +54,20 @@ class HubProducts:
         among the hub's weights, and a running total tells how many partners lie below each. The work is the number of
         weights times the number of levels.
         """
-        weights, side = self._weights.frame, tile_side(levels.frame.sparkSession)
-        askers = weights.where("singles > 0").selectExpr("*", "0 AS everyone", "xxhash64(hub, weight) AS src")
-        asked = levels.frame.selectExpr("0 AS everyone", "level AS dst")
-        tiles = (HotKeys.counted(rows, ["everyone"], capacity=side) for rows in (askers, asked))
-        questions = tiled_join(askers, asked, ["everyone"], *tiles, self._weights.rows * levels.rows)
+        weights, spark = self._weights.frame, levels.frame.sparkSession
+        count = math.ceil(levels.rows / tile_side(spark))
+        paged = levels.frame.selectExpr("level", f"pmod(hash(level), {count}) AS page")
+        pages = store(aggregate(paged, ["page"], levels="collect_list(level)"), bytes="sum(8 * size(levels))")
+        askers = weights.where("singles > 0").selectExpr("*", f"explode(sequence(0, {count - 1})) AS page")
+        spread = askers.repartition(partitions_for(spark, self._weights.rows * levels.rows), "hub", "weight", "page")
+        questions = look_up(spread, pages, ["page"], "hub, weight").selectExpr("*", "explode(levels) AS level")
 
         # Division may miss the limit by a few units in the last place; trying the neighbours settles it.
-        estimate = f"({scale.begins.format('dst')}) / weight"
-        nearby = f"transform(sequence(-8, 8), step -> estimate + step * estimate * {2.0**-54!r}D)"
-        reaching = f"filter({nearby}, partner -> {scale.level.format('weight * partner')} >= dst)"
-        limits = questions.selectExpr("*", f"{estimate} AS estimate").selectExpr(
-            "hub", "dst AS level", "weight", "singles", f"coalesce(array_min({reaching}), estimate) AS position"
-        )
+        estimated = questions.selectExpr("*", f"({scale.begins.format('level')}) / weight AS estimate")
+        nearby = (f"(estimate + estimate * {double(step * 2.0**-53)})" for step in range(-6, 7))
+        trials = " ".join(f"WHEN {scale.level.format(f'weight * {limit}')} >= level THEN {limit}" for limit in nearby)
+        position = f"CASE {trials} ELSE estimate END AS position"
+        limits = estimated.selectExpr("hub", "level", "weight", "singles", position)
         # A pair of two single-tied vertices is counted from both ends, so all are counted twice.
         partners = weights.selectExpr("hub", "weight AS position", "singles + 2 * others AS ends")
         merged = SortedRows(stack(limits, partners), ["hub"], ["position", "level IS NULL"])

@@ -19,6 +19,7 @@ from kithgraph.operators.links.recommend import top_new_links
 from kithgraph.operators.links.two_hop import link_scores, scored_vertices
 from kithgraph.operators.temporal.snapshots import Timeline, ZeroWidthError, temporal_graph
 from kithgraph.plans.link_prediction import score_contacts
+from kithgraph.runtime.skew import ROWS_PER_TASK_SETTING
 from kithgraph.settings import PredictionSettings
 from tests import brute_force
 from tests.building import edge_frame, frame, random_edges, weighted_graph
@@ -201,8 +202,9 @@ def test_cheaper_recommendations_do_not_depend_on_the_size_of_a_task(spark, cram
     assert outcomes[0][1] == outcomes[1][1] != []
 
 
-def test_auc_from_sorted_weights_equals_brute_force(cramped):
-    rng = random.Random(7)
+def test_auc_and_median_from_sorted_weights_equal_brute_force(spark):
+    session, rng = spark.newSession(), random.Random(7)
+    session.conf.set(ROWS_PER_TASK_SETTING, "2000")
     links = {pair: round(rng.uniform(0.5, 1.5), 4) for pair in links_with_hubs(7, [1.0])}
     scores, later = brute_force.link_scores(links), {tuple(sorted(rng.sample(range(150), 2))) for _ in range(20)}
     pairs = list(combinations(sorted(brute_force.neighbor_sets(links)), 2))
@@ -211,7 +213,13 @@ def test_auc_from_sorted_weights_equals_brute_force(cramped):
         (scope, brute_force.area_under_roc([(round(scores.get(pair, 0) * 1e6), pair in later) for pair in chosen]))
         for scope, chosen in (("all", pairs), ("new", set(pairs) - links.keys()))
     ]
-    assert_rows(link_auc(history_of(cramped, links), edge_frame(cramped, later)).select("scope", "auc"), expected)
+    history = history_of(session, links)
+    assert_rows(link_auc(history, edge_frame(session, later)).select("scope", "auc"), expected)
+
+    median = sorted(scores.values())[(len(scores) - 1) // 2]
+    searched = approx_score_quantiles(history.graph, [500]).collect()
+    assert_rows(searched, [(500, len(scores), median)], tolerance=1e-6)
+    assert searched[0] in approx_score_quantiles(history.graph).collect()
 
 
 @pytest.mark.parametrize("weights", [[1.0], [0.9**i for i in range(40)]], ids=["all tied", "spread out"])
