@@ -21,6 +21,7 @@ from kithgraph.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PROCESS_FOLDER = f"kithgraph-scratch-{uuid.uuid4().hex}"
 _TRACKERS: ContextVar[tuple["ScratchTables", ...]] = ContextVar("trackers", default=())
 
@@ -159,6 +160,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             tables.release()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each write's shuffle files when it ends, and not only at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _release(spark: SparkSession, name: str) -> None:
     """Delete a table that this process wrote, under a random name, into its own folder."""
     file_system, path = files.resolve(spark, f"{_scratch_folder(spark)}/{name}")
