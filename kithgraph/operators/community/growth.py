@@ -114,8 +114,9 @@ class Grower:
                 widened.store_placement,
             )
             expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
-            states, progress, *verdict = (self._rate_many if self.keys else self._rate_one)(expanded, last, number)
-        return Step(number, contracted.links, states, progress, placement, contracted.hubs, *verdict, scratch=scratch)
+            rate = self._rate_many if self.keys else self._rate_one
+            states, progress, moving, figures = rate(expanded, last, number)
+        return Step(number, contracted.links, states, progress, placement, contracted.hubs, moving, figures, scratch)
 
     def _rate_one(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int, dict]:
         """Store the states of a single search; its one row of progress comes with that write."""
@@ -129,7 +130,7 @@ class Grower:
         progress = literal_rows(self.graph.spark, [now])
         return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(now["moving"]), now
 
-    def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int]:
+    def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int, None]:
         """Store the states of many searches, and their progress as a table."""
         keys, states = self.keys, materialize(states)
         if last:
@@ -139,7 +140,7 @@ class Grower:
             rated = aggregate(states, keys, **_progress_figures("0", "0"))
         progress = store(rated, moving="count_if(moving)")
         logger.info("step %d: %d of %d searches go on", number, progress.totals["moving"], progress.rows)
-        return states, progress.frame, progress.totals["moving"]
+        return states, progress.frame, progress.totals["moving"], None
 
 
 def _progress_figures(absorbed_bar: str, fitness_bar: str) -> dict[str, str]:
