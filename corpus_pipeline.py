@@ -22,9 +22,9 @@ logger = logging.getLogger(__name__)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that is more likely than all others together."""
+    """Drop the documents that have no letter, or no language that accounts for half of their words."""
     model = LanguageModel.fit(docs.where(f"NOT {HELD_OUT}"), read_tokenizer(PIECE_TOKENIZER))
-    return model.keep_identified(docs, min_score=0.5)
+    return model.keep_identified(docs, min_share=0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,30 +71,32 @@ class LanguageModel:
         return cls(vocabulary, languages, np.log(np.array(texts) / sum(texts)), probabilities)
 
     def predict(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Return the columns in ``keep``, ``lang_pred`` and ``score``. A row is judged by its whole ``text`` alone.
+        """Return the columns in ``keep``, ``lang_pred``, ``score`` and ``share``, from each whole ``text`` alone.
 
-        ``score`` is the posterior probability of the predicted language; ties go to the first by name. A text that is
-        null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
+        ``score`` is the posterior probability of the predicted language; ties go to the first by name. It is close to 1
+        for all but very short texts. ``share`` is the mean of that probability over the words, each judged on its own,
+        and is low for mixed texts and unknown languages. A text that is null or has no letter is ``und`` with zeros,
+        and so is every text if no language was learned.
         """
         scorer = per_worker(documents.sparkSession, _Scorer, self)
         kept = documents.select(F.struct(*keep).alias("kept")).schema.toNullable()
         lettered = F.expr(r"if(text RLIKE '\\p{L}', make_valid_utf8(text), NULL) AS text")
-        schema = StructType([*kept, *StructType.fromDDL("lang_pred string, score double")])
+        schema = StructType([*kept, *StructType.fromDDL("lang_pred string, score double, share double")])
         predicted = map_slices(
             documents.select(F.struct(*keep).alias("kept"), lettered),
             lambda batch: (batch["kept"], *scorer().predict(batch["text"])),
             schema,
             WHOLE_BATCH_BYTES,
         )
-        return predicted.select("kept.*", "lang_pred", "score")
+        return predicted.select("kept.*", "lang_pred", "score", "share")
 
     def keep_identified(
-        self, documents: DataFrame, min_score: float = 0.5, languages: Sequence[str] | None = None
+        self, documents: DataFrame, min_share: float = 0.5, languages: Sequence[str] | None = None
     ) -> DataFrame:
-        """Keep the rows, unchanged, that are in one of ``languages`` (any learned one) with at least ``min_score``."""
+        """Keep the rows, unchanged, that are in one of ``languages`` (any learned one) with at least ``min_share``."""
         predicted = self.predict(documents.selectExpr("struct(*) AS document", "text"), ["document"])
         wanted = [name for name in (self.languages if languages is None else languages) if name != UNDETERMINED]
-        return predicted.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("document.*")
+        return predicted.where(F.col("lang_pred").isin(wanted) & (F.col("share") >= min_share)).select("document.*")
 
 
 class _Scorer:
@@ -105,16 +107,21 @@ class _Scorer:
         self._memo = WordMemo(self._score_words, _MEMO_BYTES)
 
     def predict(self, texts: pa.Array) -> tuple:
-        if not self._model.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        languages = self._model.languages
+        if not languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         words = _words(texts)
         scores, entries = self._memo.look_up(words)
-        by_language = scores.flatten().to_numpy().reshape(-1, len(self._model.languages)).T.copy()
-        joint = np.array([ragged.sums(row[entries], words.bounds) for row in by_language]).T + self._model.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        known = texts.is_valid().to_numpy(zero_copy_only=False)
-        best = np.where(known, joint.argmax(axis=1), len(self._model.languages))
-        return pa.array([*self._model.languages, UNDETERMINED]).take(best), posterior * known
+        by_word = scores.flatten().to_numpy().reshape(-1, len(languages))
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.array([ragged.sums(column[entries], words.bounds) for column in values.T.copy()]).T
+
+        joint = per_text(by_word) + self._model.log_priors
+        best, known = joint.argmax(axis=1), texts.is_valid().to_numpy(zero_copy_only=False)
+        shares = per_text(_normalized(by_word))[np.arange(len(texts)), best] / np.maximum(words.counts, 1)
+        names = pa.array([*languages, UNDETERMINED]).take(np.where(known, best, len(languages)))
+        return names, _normalized(joint).max(axis=1) * known, shares
 
     def _score_words(self, words: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
@@ -124,6 +131,11 @@ class _Scorer:
         return ragged.as_lists(np.concatenate(scores), len(self._model.languages) * np.arange(len(words) + 1))
 
 
+def _normalized(log_weights: np.ndarray) -> np.ndarray:
+    weights = np.exp(log_weights - log_weights.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(texts), _SEPARATORS).chopped(_LONGEST_WORD)
 

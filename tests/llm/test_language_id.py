@@ -67,7 +67,7 @@ def test_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     found = sorted(model.predict(labelled(spark, rows)).collect())
     assert model.languages == sorted(SYLLABLES)
     assert [row.lang_pred for row in found] == [*truth, "east"]
-    assert all(0.9 < row.score <= 1 for row in found)
+    assert all(0.9 < row.score <= 1 and row.share > 0.7 for row in found)
 
 
 def test_a_text_is_judged_to_its_end(spark, model):
@@ -76,6 +76,15 @@ def test_a_text_is_judged_to_its_end(spark, model):
     assert model.predict(documents_of(spark, [(1, text)])).first().lang_pred == "south"
 
 
+def test_a_text_in_which_no_language_has_half_the_words_is_not_kept(spark, model):
+    rng = random.Random(3)
+    mixtures = [(60, 10, 10), (32, 24, 24)]
+    rows = [(n, " ".join(speech(rng, *part) for part in zip(SYLLABLES, counts))) for n, counts in enumerate(mixtures)]
+    documents = documents_of(spark, rows)
+    assert_rows(model.predict(documents).select("doc_id", "share"), [(0, 0.75), (1, 0.35)], tolerance=0.07)
+    assert [row.doc_id for row in model.keep_identified(documents).collect()] == [0]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = odd_rows(["tata romi", "atat orim", "да", "٣ — ½"])
     documents = documents_of(spark, rows)
@@ -83,7 +92,7 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     assert_rows([row[:2] for row in found], rows)
     for row in found:
         lettered = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if lettered else row[2:] == ("und", 0.0)
+        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if lettered else row[2:] == ("und", 0.0, 0.0)
     kept = model.keep_identified(documents.where("doc_id IN (0, 1, 3, 4)"), languages=["south"])
     assert kept.dtypes == documents.dtypes and [row.text for row in kept.collect()] == ["atat orim"] * 2
 
@@ -95,4 +104,4 @@ def test_the_model_does_not_depend_on_the_order_of_rows(cramped, piece_model, tr
 
 def test_without_labels_every_text_is_undetermined(spark, piece_model):
     documents = labelled(spark, [(1, "some words", None)])
-    assert_rows(LanguageModel.fit(documents, piece_model).predict(documents), [(1, "und", 0.0)])
+    assert_rows(LanguageModel.fit(documents, piece_model).predict(documents), [(1, "und", 0.0, 0.0)])
