@@ -27,8 +27,8 @@ _HOST_NAME = r"lower(regexp_extract(url, '^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)
 _PARSED = """page_id bigint, url string, host binary, share int, blocks array<string>, links array<boolean>,
     titles array<boolean>, containers array<struct<first: int, end: int, article: boolean, kind: bigint>>"""
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_boilerplate_words bigint"
-# What a page adds to a group besides its HTML, so that a host of empty pages is split too.
-_ROW_BYTES = 256
+# This many pages are ample to tell a host's boilerplate, so small pages do not make a group any larger.
+_GROUP_PAGES = 200
 # An article element that is boilerplate to this degree is the host's much-copied article, and stays whole.
 _COPIED_SHARE = 0.8
 
@@ -68,12 +68,12 @@ def extract_main_text(
 
     ``text`` joins the article's blocks with blank lines, and is empty for a null page or one without an article. Pages
     with the same blocks count once, so copies do not turn each other into boilerplate. Pages without a host count as
-    one host. A host with more than ``group_bytes`` of HTML is dealt at random into groups of about that size, each with
-    a suffix array of its own; since quorums are shares, each group sees the same boilerplate as the whole host.
+    one host. A large host is dealt at random into groups of about ``group_bytes`` of HTML or 200 pages, each with a
+    suffix array of its own; since quorums are shares, each group sees the same boilerplate as the whole host.
     """
     columns = ("bigint(page_id) AS page_id", "url", "make_valid_utf8(html) AS html")
     hosted = pages.selectExpr(*columns, f"{fingerprint(_HOST_NAME)} AS host")
-    sizes = aggregate(hosted, ["host"], bytes=f"sum(coalesce(octet_length(html), 0) + {_ROW_BYTES})")
+    sizes = aggregate(hosted, ["host"], bytes=f"sum(greatest(octet_length(html), {group_bytes // _GROUP_PAGES}))")
     large = HotKeys.from_sizes(sizes.withColumnRenamed("host", "id"), "bytes", group_bytes, None)
     if large.shards is None:
         dealt = hosted.selectExpr("*", "0 AS share")
