@@ -19,7 +19,6 @@ def spark() -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("kithgraph tests", "local[*, 2]", settings)
