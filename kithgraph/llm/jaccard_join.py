@@ -27,7 +27,7 @@ from kithgraph.llm.runtime.repeats import address, repeatable, shared_keys
 from kithgraph.llm.runtime.tasks import map_slices
 from kithgraph.runtime.components import component_roots
 from kithgraph.runtime.frames import aggregate
-from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.scratch import Stored, materialize, shuffles_released, store
 from kithgraph.runtime.skew import HotKeys, fair_share, look_up, tile_side
 
 _HAS_WORDS = r"text RLIKE '[^\\x20\\x09-\\x0D]'"
@@ -39,7 +39,8 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
 
     ``component_id`` is the smallest id reachable by links, the row's own included; it is null only if all these are.
     """
-    roots = _Candidates(documents, similarity).roots()
+    with shuffles_released(documents.sparkSession):
+        roots = _Candidates(documents, similarity).roots()
     sized = map_slices(
         documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_NODE, "text"),
         lambda batch: (batch["doc_id"], batch["node"], ShingleSets.of(batch["text"], similarity).sizes),
@@ -57,7 +58,8 @@ def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -
     A text goes by the smallest id among its copies. A large group of near copies has quadratically many links, which
     :func:`jaccard_components` never forms.
     """
-    links = _Candidates(documents, similarity).links()
+    with shuffles_released(documents.sparkSession):
+        links = _Candidates(documents, similarity).links()
     names = store(aggregate(documents.selectExpr("doc_id", TEXT_NODE), ["node"], doc_id="min(doc_id)"))
     for end, other in (("src", "dst"), ("dst", "src_id")):
         named = look_up(links.withColumnRenamed(end, "node"), names, ["node"], other)
@@ -69,7 +71,8 @@ def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, with all its columns: that with the smallest id, null ids last."""
-    roots = _Candidates(documents, similarity).roots()
+    with shuffles_released(documents.sparkSession):
+        roots = _Candidates(documents, similarity).roots()
     worded = documents.where(_HAS_WORDS).selectExpr("doc_id", TEXT_NODE)
     texts = aggregate(worded, ["node"], first_id="min(doc_id)", copies="count(1)")
     rooted = materialize(_with_roots(texts, roots, "first_id"))
