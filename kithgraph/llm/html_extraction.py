@@ -4,31 +4,41 @@ Pages are cut into text blocks where they lie, without the parts that their mark
 blocks then meet by host. A suffix array over the host's concatenated token streams tells, for every word, on how many
 distinct pages the long substrings around it occur. Those counts decide two things: which element holds the article,
 namely the one richest in text of the page's own, and which runs inside it are the host's boilerplate.
+
+A host that is too large for one task is dealt into groups, each with a suffix array of its own. Their counts are added
+up and sent back, so that every page is judged by its whole host.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from kithgraph.functions.literals import double
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.layout import article_range
 from kithgraph.llm.kernels.markup import Page
-from kithgraph.llm.kernels.suffixes import streams_sharing
-from kithgraph.llm.kernels.words import Words
+from kithgraph.llm.kernels.suffixes import highest_around, streams_holding
+from kithgraph.llm.kernels.words import Words, shingle_hashes
 from kithgraph.llm.runtime.keys import fingerprint
-from kithgraph.llm.runtime.tasks import batch_maker, map_slices
-from kithgraph.runtime.frames import aggregate
+from kithgraph.llm.runtime.tasks import map_slices, table_maker
+from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.skew import HotKeys
 
 _HOST_NAME = r"lower(regexp_extract(url, '^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
 _PARSED = """page_id bigint, url string, host binary, share int, blocks array<string>, links array<boolean>,
     titles array<boolean>, containers array<struct<first: int, end: int, article: boolean, kind: bigint>>"""
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_boilerplate_words bigint"
-# This many pages are ample to tell a host's boilerplate, so small pages do not make a group any larger.
+_LISTED = "host binary, share int, digest bigint"
+_REPORTED = "host binary, host_pages bigint, run bigint, pages bigint"
+_GROUP = ("host", "share")
+# Small pages do not make a group any larger than this.
 _GROUP_PAGES = 200
+# A group does not report the runs that it finds on at most one in this many of its pages.
+_RARE_ONE_IN = 50
 # An article element that is boilerplate to this degree is the host's much-copied article, and stays whole.
 _COPIED_SHARE = 0.8
 
@@ -49,16 +59,20 @@ class Quorum:
 class BoilerplateRule:
     """How long a repeated run must be, in words and block ends, and how widespread it must be to go.
 
-    Articles do quote the same lines now and then, so an element marked as an article gets the stricter quorum.
+    Articles do quote the same lines now and then, so an element marked as an article gets the stricter quorum. A run on
+    less than ``common_share`` of the host's pages counts as each page's own text.
     """
 
     run_tokens: int = 8
     unmarked: Quorum = Quorum(3, 0.5)
     in_article: Quorum = Quorum(5, 0.8)
+    common_share: float = 0.25
 
     def __post_init__(self):
         if self.run_tokens < 2:
             raise ValueError("run_tokens must be at least 2")
+        if not 0 < self.common_share <= min(self.unmarked.share, self.in_article.share):
+            raise ValueError("common_share must be above 0, and not above the share of either quorum")
 
 
 def extract_main_text(
@@ -68,23 +82,86 @@ def extract_main_text(
 
     ``text`` joins the article's blocks with blank lines, and is empty for a null page or one without an article. Pages
     with the same blocks count once, so copies do not turn each other into boilerplate. Pages without a host count as
-    one host. A large host is dealt at random into groups of about ``group_bytes`` of HTML or 200 pages, each with a
-    suffix array of its own; since quorums are shares, each group sees the same boilerplate as the whole host.
+    one host.
+
+    A large host is dealt at random into groups of about ``group_bytes`` of HTML or 200 pages. A group of 50 or more
+    leaves out of the host's sums the runs on at most 2% of its pages. The chance that a run on half of the host's pages
+    is so rare in a group is below 1e-13.
     """
     columns = ("bigint(page_id) AS page_id", "url", "make_valid_utf8(html) AS html")
     hosted = pages.selectExpr(*columns, f"{fingerprint(_HOST_NAME)} AS host")
     sizes = aggregate(hosted, ["host"], bytes=f"sum(greatest(octet_length(html), {group_bytes // _GROUP_PAGES}))")
     large = HotKeys.from_sizes(sizes.withColumnRenamed("host", "id"), "bytes", group_bytes, None)
     if large.shards is None:
-        dealt = hosted.selectExpr("*", "0 AS share")
-    else:
-        dealt = large.scatter(hosted, ["host"], "page_id, url, html", "share")
-    as_batch = batch_maker(pages.sparkSession, _EXTRACTED)
+        return _from_whole_hosts(hosted, rule)
+    large_hosts = large.shards.selectExpr("id AS host")
+    whole = _from_whole_hosts(hosted.join(large_hosts, "host", "left_anti"), rule)
+    return whole.union(_from_split_hosts(hosted.join(large_hosts, "host", "left_semi"), large, rule))
+
+
+def _from_whole_hosts(hosted: DataFrame, rule: BoilerplateRule) -> DataFrame:
+    as_table = table_maker(hosted.sparkSession, _EXTRACTED)
+
+    def extract(host: pa.Table) -> pa.Table:
+        streams = _Streams(host, rule.run_tokens)
+        counts = streams.run_counts()
+        counts[counts < rule.common_share * streams.count] = 1
+        return as_table(_extract(host, streams, counts, streams.count, rule))
+
+    parsed = map_slices(hosted.selectExpr("*", "0 AS share"), _parse, _PARSED)
+    return parsed.groupBy("host").applyInArrow(extract, _EXTRACTED)
+
 
-    def extract(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(_extract(group.combine_chunks().to_batches()[0], rule))])
+def _from_split_hosts(hosted: DataFrame, large: HotKeys, rule: BoilerplateRule) -> DataFrame:
+    """The pages are parsed and shuffled once; counting and extracting read that same shuffle."""
+    as_table = table_maker(hosted.sparkSession, _EXTRACTED)
 
-    return map_slices(dealt, _parse, _PARSED).groupBy("host", "share").applyInArrow(extract, _EXTRACTED)
+    def extract(group: pa.Table, common: pa.Table) -> pa.Table:
+        streams = _Streams(group, rule.run_tokens)
+        if not common.num_rows:
+            return as_table(_extract(group, streams, 1, streams.count, rule))
+        runs, pages = (field.to_numpy() for field in common["runs"][0].values.flatten())
+        hashes = streams.run_hashes()
+        nearest = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+        counts = np.where(runs[nearest] == hashes, pages[nearest], 1)
+        return as_table(_extract(group, streams, counts, common["host_pages"][0].as_py(), rule))
+
+    parsed = map_slices(large.scatter(hosted, ["host"], "page_id, url, html", "share"), _parse, _PARSED)
+    groups = parsed.selectExpr("*", "xxhash64(blocks) AS digest").groupBy(*_GROUP)
+    common = large.replicate(_common_runs(groups, large, rule), ["host"], "share")
+    return groups.cogroup(common.groupBy(*_GROUP)).applyInArrow(extract, _EXTRACTED)
+
+
+def _common_runs(groups: GroupedData, large: HotKeys, rule: BoilerplateRule) -> DataFrame:
+    """Return ``(host, host_pages, runs)``: the hash of each common run with its number of distinct pages, sorted.
+
+    Of the groups that have copies of a page, one counts it. A host's list cannot be longer than its average page
+    divided by ``common_share``, however many pages it has.
+    """
+    as_listed, as_reported = (table_maker(groups.session, schema) for schema in (_LISTED, _REPORTED))
+
+    def list_pages(key: tuple, group: pa.Table) -> pa.Table:
+        digests = group["digest"].unique()
+        return as_listed([*(pa.repeat(part, len(digests)) for part in key), digests])
+
+    def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
+        counted = np.isin(group["digest"], duty["digests"].combine_chunks().flatten())
+        streams = _Streams(group.filter(counted), rule.run_tokens)
+        counts = streams.run_counts()
+        frequent = np.flatnonzero(counts > streams.count // _RARE_ONE_IN)
+        runs, firsts = np.unique(streams.run_hashes()[frequent], return_index=True)
+        about_host = (pa.repeat(value, len(runs)) for value in (key[0], duty["host_pages"].drop_null()[0]))
+        return as_reported([*about_host, runs, counts[frequent[firsts]]])
+
+    listed = groups.applyInArrow(list_pages, _LISTED)
+    distinct = aggregate(listed, ["host", "digest"], share="min_by(share, xxhash64(digest, share))")
+    assigned = aggregate(distinct, _GROUP, digests="collect_list(digest)")
+    totals = aggregate(assigned, ["host"], host_pages="sum(size(digests))")
+    duties = stack(assigned, large.replicate(totals, ["host"], "share"))
+    reports = groups.cogroup(duties.groupBy(*_GROUP)).applyInArrow(report, _REPORTED)
+    summed = aggregate(reports, ["host", "host_pages", "run"], pages="sum(pages)")
+    common = summed.where(f"pages > 1 AND pages >= {double(rule.common_share)} * host_pages")
+    return aggregate(common, ["host", "host_pages"], runs="sort_array(collect_list(struct(run, pages)))")
 
 
 def _parse(batch: pa.RecordBatch) -> list:
@@ -93,22 +170,53 @@ def _parse(batch: pa.RecordBatch) -> list:
     return [*(batch[name] for name in ("page_id", "url", "host", "share")), *found]
 
 
-def _extract(group: pa.RecordBatch, rule: BoilerplateRule) -> tuple:
+class _Streams:
+    """The ``count`` distinct pages of a group as token streams: their words, and a token for the end of each block."""
+
+    def __init__(self, group: pa.Table, run_tokens: int):
+        distinct: dict[tuple, int] = {}
+        self._of_page = [distinct.setdefault(tuple(blocks), len(distinct)) for blocks in group["blocks"].to_pylist()]
+        self.count, self._run_tokens = len(distinct), run_tokens
+        self._first_blocks = ragged.bounds_of([len(blocks) for blocks in distinct])
+        self._words = Words.split(pa.array([block for blocks in distinct for block in blocks], pa.large_string()))
+        self._bounds = self._words.bounds[self._first_blocks] + self._first_blocks
+        self._run_starts = ragged.ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - run_tokens + 1, 0))
+
+    def run_counts(self) -> np.ndarray:
+        """Count, for every run in order, the streams that have it."""
+        numbers = self._words.column().dictionary_encode().indices.to_numpy() + 1
+        return streams_holding(self._with_block_ends(numbers), self._bounds, self._run_tokens)[self._run_starts]
+
+    def run_hashes(self) -> np.ndarray:
+        """Name every run in order, as any other group names it too."""
+        hashes = shingle_hashes(self._with_block_ends(self._words.hashes()), self._run_tokens)
+        return hashes[self._run_starts].view(np.int64)
+
+    def by_page(self, run_counts: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield for each page the highest count around each of its words, and the bounds of its blocks in these."""
+        counts = np.ones(self._bounds[-1], np.int64)
+        counts[self._run_starts] = run_counts
+        is_word = self._with_block_ends(np.ones(len(self._words.starts), bool))
+        sharing = highest_around(counts, self._run_tokens)[is_word]
+        for stream in self._of_page:
+            bounds = self._words.bounds[self._first_blocks[stream] : self._first_blocks[stream + 1] + 1]
+            yield sharing[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    def _with_block_ends(self, per_word: np.ndarray) -> np.ndarray:
+        return np.insert(per_word, self._words.bounds[1:], 0)
+
+
+def _extract(
+    group: pa.Table, streams: _Streams, run_counts: np.ndarray | int, host_pages: int, rule: BoilerplateRule
+) -> tuple:
     pages = group.select(["blocks", "links", "titles", "containers"]).to_pylist()
-    distinct: dict[tuple, int] = {}
-    streams = [distinct.setdefault(tuple(page["blocks"]), len(distinct)) for page in pages]
-    first_blocks = ragged.bounds_of([len(blocks) for blocks in distinct])
-    words = Words.split(pa.array([block for blocks in distinct for block in blocks], pa.large_string()))
-    tokens = np.insert(words.column().dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], 0)
-    sharing = streams_sharing(tokens, words.bounds[first_blocks] + first_blocks, rule.run_tokens)[tokens > 0]
-
     texts, removed = [], []
-    for page, stream in zip(pages, streams):
-        bounds = words.bounds[first_blocks[stream] : first_blocks[stream + 1] + 1]
-        text, count = _article(page, sharing[bounds[0] : bounds[-1]], bounds - bounds[0], len(distinct), rule)
+    for page, (sharing, bounds) in zip(pages, streams.by_page(run_counts)):
+        text, count = _article(page, sharing, bounds, host_pages, rule)
         texts.append(text)
         removed.append(count)
-    return group["page_id"], group["url"], texts, [len(text) for text in texts], removed
+    ids, urls = (group[name].combine_chunks() for name in ("page_id", "url"))
+    return ids, urls, texts, [len(text) for text in texts], removed
 
 
 def _article(

@@ -26,10 +26,11 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, ranks[: len(tokens)]
 
 
-def streams_sharing(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Count, for every token, the most streams that share one substring of ``length`` tokens around it; at least 1.
+def streams_holding(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Count, for every token, the streams that hold the substring of ``length`` tokens that begins with it.
 
-    Stream ``s`` is ``tokens[bounds[s]:bounds[s + 1]]``. Tokens are not negative.
+    Stream ``s`` is ``tokens[bounds[s]:bounds[s + 1]]``. Tokens are not negative. The count is 1 where a stream ends
+    too soon.
     """
     count = len(bounds) - 1
     terminated = np.insert(tokens.astype(np.int64) + count, bounds[1:], np.arange(count))
@@ -38,7 +39,14 @@ def streams_sharing(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.n
     repeated = order[~(first & np.roll(first, -1))]
     visits = np.sort(ranks[repeated] * count + ragged.owner_at(bounds + np.arange(count + 1), repeated))
     streams_by_rank = np.bincount(visits[ragged.run_starts(visits)] // count)
-    sharing, streams = np.ones(len(terminated), np.int64), streams_by_rank[ranks[repeated]]
-    for offset in range(length):
-        sharing[repeated + offset] = np.maximum(sharing[repeated + offset], streams)
-    return sharing[terminated >= count]
+    holding = np.ones(len(terminated), np.int64)
+    holding[repeated] = streams_by_rank[ranks[repeated]]
+    return holding[terminated >= count]
+
+
+def highest_around(counts: np.ndarray, length: int) -> np.ndarray:
+    """Give every token the highest count among the substrings of ``length`` tokens that cover it."""
+    highest = counts.copy()
+    for offset in range(1, length):
+        np.maximum(highest[offset:], counts[:-offset], out=highest[offset:])
+    return highest

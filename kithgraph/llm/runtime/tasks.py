@@ -75,6 +75,12 @@ def batch_maker(spark: SparkSession, schema: str | StructType) -> Callable[[Iter
     return as_batch
 
 
+def table_maker(spark: SparkSession, schema: str) -> Callable[[Iterable], pa.Table]:
+    """Like :func:`batch_maker`, for the functions of groups, which return tables."""
+    as_batch = batch_maker(spark, schema)
+    return lambda columns: pa.Table.from_batches([as_batch(columns)])
+
+
 def per_worker(spark: SparkSession, build: Callable, *arguments: Any) -> Callable[[], Any]:
     """Broadcast ``arguments``, of bounded size, and return a getter for ``build(*arguments)``, made once per worker."""
     shared = spark.sparkContext.broadcast(_Deferred(build, arguments))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from kithgraph.llm.html_extraction import extract_main_text
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.markup import Page
-from kithgraph.llm.kernels.suffixes import streams_sharing, suffix_array
+from kithgraph.llm.kernels.suffixes import highest_around, streams_holding, suffix_array
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose
@@ -19,9 +19,13 @@ from tests.llm.corpora import prose
 SLOGAN = "Sign up today and never miss one of our fine stories again"
 
 
+def table_of(spark, pages):
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    return frame(spark, "page_id bigint, url string, html string", rows).repartition(3)
+
+
 def texts_of(spark, pages, **options):
-    table = frame(spark, "page_id bigint, url string, html string", [(n, *page) for n, page in enumerate(pages)])
-    found = sorted(extract_main_text(table.repartition(3), **options).collect())
+    found = sorted(extract_main_text(table_of(spark, pages), **options).collect())
     assert all(row.n_chars == len(row.text) for row in found)
     return [row.text for row in found]
 
@@ -57,7 +61,7 @@ def test_the_suffix_array_counts_the_streams_around_every_token(streams, length)
         for at in range(len(stream))
     ]
     bounds = ragged.bounds_of([len(stream) for stream in streams])
-    assert streams_sharing(np.array(tokens, np.int64), bounds, length).tolist() == expected
+    assert highest_around(streams_holding(np.array(tokens, np.int64), bounds, length), length).tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -87,6 +91,33 @@ def test_repetition_alone_finds_the_article_and_cleans_it(spark, group_bytes):
     assert texts_of(spark, pages, group_bytes=group_bytes) == ["\n\n".join(blocks) for blocks in stories]
 
 
+@pytest.mark.parametrize("group_bytes", [4 << 20, 30_000, 1_000], ids=["whole", "large groups", "tiny groups"])
+def test_a_quorum_is_counted_over_the_whole_host_however_it_is_split(spark, group_bytes):
+    rng = random.Random(5)
+    own = [prose(rng, 40) for _ in range(150)]
+    quoting = [f"{text} {SLOGAN}" for text in own]
+    # In an article, a run goes if 120 of 150 distinct pages have it.
+    hosts = {
+        "just-enough": (quoting[:120] + own[120:], own),
+        "one-short": (quoting[:119] + own[119:], quoting[:119] + own[119:]),
+        "copies-add-nothing": (quoting[:119] + own[119:] + quoting[:40], quoting[:119] + own[119:] + quoting[:40]),
+        "copies-dilute-nothing": (quoting[:120] + own[120:] * 2, own + own[120:]),
+        "one-page": (quoting[:1] * 150, quoting[:1] * 150),
+        "blank": ([""] * 150, [""] * 150),
+    }
+    pages = [(f"//{host}/", f"<article>{text}</article>") for host, (texts, _) in hosts.items() for text in texts]
+    assert texts_of(spark, pages, group_bytes=group_bytes) == [text for _, texts in hosts.values() for text in texts]
+
+
+def test_the_pages_of_a_split_host_are_parsed_once(spark):
+    rng = random.Random(6)
+    pages = table_of(spark, [("//large/", unmarked_page(rng, story(rng))) for _ in range(20)] + [("//small/", "text")])
+    extracted = extract_main_text(pages, group_bytes=50_000)
+    assert len(extracted.collect()) == 21
+    final_plan = extracted._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 2, "one parser for whole hosts and one for split hosts"
+
+
 def test_articles_are_found_in_many_layouts_of_single_pages(spark):
     rng = random.Random(4)
     blocks = [prose(rng, 6), *(prose(rng, 40) for _ in range(4))]
