@@ -2,9 +2,11 @@
 
 Documents have the columns ``doc_id`` and ``text``. Units are normalised to their words, with A-Z in lower case and any
 ASCII white space between them, and hashed to 96 bits. Equal digests meet across the corpus. The earliest occurrence
-stays, by id and then by offset, and every other one is cut out. There are two kinds of unit:
+stays, by id and then by offset, and every other one is cut out. There are three kinds of unit:
 
 - A *line* with at least ``line_words`` words. Shorter lines, such as headings, recur without being copies.
+- A *paragraph* with as many words: the lines between two blank ones. It equals a paragraph or line of the same words,
+  wherever its lines break.
 - A *stretch* of ``stretch_words`` words, for passages that were pasted into the middle of a line. Stretches are chosen
   by winnowing, so the same words give the same stretches wherever they stand. Every repeated passage of
   ``passage_words`` words is cut, except for at most ``passage_words - stretch_words`` words at either end.
@@ -34,7 +36,7 @@ _ANCHOR_WORDS = 3
 
 @dataclass(frozen=True)
 class Units:
-    """The sizes of the units, in words. With ``passage_words`` set to None, only lines are hashed."""
+    """The sizes of the units, in words. With ``passage_words`` set to None, no stretches are hashed."""
 
     line_words: int = 20
     stretch_words: int = 30
@@ -51,8 +53,8 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     """Return ``(doc_id, text, n_removed_chars, removed)`` for every row.
 
     ``removed`` lists the cuts as ``(start, end)`` in code points of the original text, from 0, with the end excluded.
-    A line goes together with its line break. A null text stays null. Null ids rank last, and rows that are equal in
-    both id and text count as one document, so they get the same result.
+    A line or paragraph goes with its last line break. A null text stays null. Null ids rank last, and rows that are
+    equal in both id and text count as one document, so they get the same result.
     """
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", *_RANKED, "make_valid_utf8(text) AS text")
     hashed = map_slices(repeatable(rows.drop("doc_id")), partial(_hash_units, units=units), _UNITS)
@@ -74,7 +76,9 @@ def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
     batch = batch.take(list({document: row for row, document in enumerate(documents)}.values()))
     words = Words.split(batch["text"], lower=True)
     hashes = words.hashes()
-    found = [_lines(words, hashes, units)] + ([_stretches(words, hashes, units)] if units.passage_words else [])
+    found = [_lines_and_paragraphs(words, hashes, units)]
+    if units.passage_words:
+        found.append(_stretches(words, hashes, units))
     digests, starts, ends = (np.concatenate(parts) for parts in zip(*found))
     order = np.argsort(starts, kind="stable")
     rows, places, salts = address(digests[order, 0].view(np.int64))
@@ -90,17 +94,24 @@ def _multipliers(positions: np.ndarray) -> np.ndarray:
     return mix((2 * positions[:, None] + [1, 2]).view(np.uint64)) | 1
 
 
-def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple:
-    """Return the digests, the first byte and the end byte of each line that is long enough."""
+def _lines_and_paragraphs(words: Words, hashes: np.ndarray, units: Units) -> tuple:
+    """Return the digests, the first byte and the end byte of each line or paragraph that is long enough."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")) + 1
     line_ends = np.sort(np.concatenate([breaks, words.origins[1:] - 1]))
     bounds = np.concatenate([[0], np.searchsorted(words.starts, line_ends)])
-    long = np.flatnonzero(np.diff(bounds) >= units.line_words)
-    firsts, lengths = bounds[long], bounds[long + 1] - bounds[long]
+    lines = np.flatnonzero(np.diff(bounds))
+    after_blank = ragged.run_starts(lines - np.arange(len(lines)))
+    opens = after_blank | ragged.run_starts(ragged.owner_at(words.bounds, bounds[lines]))
+    closes = np.roll(opens, -1)
+    top, bottom = np.append(lines, lines[opens & ~closes]), np.append(lines, lines[closes & ~opens])
+    long = bounds[bottom + 1] - bounds[top] >= units.line_words
+    top, bottom = top[long], bottom[long]
+
+    firsts, lengths = bounds[top], bounds[bottom + 1] - bounds[top]
     multipliers = _multipliers(np.arange(lengths.max(initial=0)))
     terms = hashes[ragged.ranges(firsts, lengths), None] * multipliers[ragged.ranges(0, lengths)]
-    starts = np.maximum(np.insert(line_ends, 0, 0)[long], words.origins[ragged.owner_at(words.bounds, firsts)])
-    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[long]
+    starts = np.maximum(np.insert(line_ends, 0, 0)[top], words.origins[ragged.owner_at(words.bounds, firsts)])
+    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom]
 
 
 def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:

@@ -1,7 +1,8 @@
-"""Repeated lines against brute force, and planted passages."""
+"""Repeated lines and paragraphs against brute force, and planted passages."""
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ def without(text, spans):
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_line_hashing_equals_brute_force(request, session):
+def test_line_and_paragraph_hashing_equals_brute_force(request, session):
     rng = random.Random(0)
     lines = [prose(rng, rng.randint(0, 8)) for _ in range(150)] + ["the Same three"] * 70
 
@@ -26,19 +27,32 @@ def test_line_hashing_equals_brute_force(request, session):
         return rng.choice([line, line.replace("k", "K"), f" {line}\r", line.replace(" ", "\t ")])
 
     texts = ["\n".join(map(respelled, rng.choices(lines, k=rng.randint(1, 9)))) for _ in range(120)]
+    texts += [re.sub(" ", lambda _: rng.choice(" \n"), text) for text in texts[:60]]
     seen, expected = set(), []
     for doc_id, text in enumerate(texts):
-        spans = []
-        for line in re.finditer(r"[^\n]*\n?", text):
-            unit = tuple(line[0].lower().split())
+        single = re.finditer(r"[^\n]*\n?", text)
+        paragraphs = re.finditer(r"(?:^[^\n]*\S[^\n]*\n?)+", text, re.MULTILINE)
+        marks = bytearray(len(text))
+        for start, end in sorted({match.span() for match in [*single, *paragraphs]}):
+            unit = tuple(text[start:end].lower().split())
             if len(unit) >= 3 and unit in seen:
-                spans.append((spans.pop()[0] if spans and spans[-1][1] == line.start() else line.start(), line.end()))
+                marks[start:end] = b"x" * (end - start)
             seen.add(unit)
+        spans = [match.span() for match in re.finditer(b"x+", marks)]
         expected.append((doc_id, without(text, spans), sum(end - start for start, end in spans), spans))
     documents = documents_of(request.getfixturevalue(session), enumerate(texts))
     assert_rows(remove_repeats(documents, Units(line_words=3, passage_words=None)), expected)
 
 
+def test_a_paragraph_is_a_repeat_wherever_its_lines_break(spark):
+    notice = prose(random.Random(3), 24)
+    narrow, wide = textwrap.fill(notice, 30), textwrap.fill(notice, 70)
+    parted = narrow.replace("\n", "\n \n", 2)
+    texts = [f"one\n\n{narrow}", f"two\n\n{wide}\n\nend", notice, f"heading\n{narrow}", parted]
+    found = sorted(remove_repeats(documents_of(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == [texts[0], "two\n\n\nend", "", texts[3], parted]
+
+
 def test_every_passage_pasted_into_other_lines_is_cut_and_clean_text_is_not(spark):
     rng = random.Random(1)
     passages = [f"{prose(rng, n % 50)}\n{prose(rng, 50 + n % 7 - n % 50)}" for n in range(150)]
