@@ -1,8 +1,10 @@
-"""The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
+"""The ready-made corpus queries and the pipeline, on the sample tables and on odd and empty ones."""
 
 import html
+import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,7 +13,9 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from kithgraph.llm import queries, queries_sql
+from tests.building import frame
 from tests.comparing import assert_rows
+from tests.llm.corpora import CLASHING_COLUMNS, documents_of, prose
 from tests.llm.test_decontamination import brute_force
 from tests.llm.test_jaccard_join import Similarity, groups_of
 from tests.llm.test_mixing import size_of, targets_of
@@ -99,6 +103,34 @@ def test_each_pipeline_stage_acts_on_all_that_the_one_before_kept(spark, sample_
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
 
 
+def test_every_pipeline_stage_has_a_result_for_odd_rows(spark, tmp_path, monkeypatch):
+    # The documents and the benchmark items are made up.
+    rng = random.Random(0)
+    plain, copied, leaked, nameless, long_text = (prose(rng, count) for count in (60, 200, 40, 50, 100_000))
+    web = [(1, plain, "xx", "web"), (2, copied, None, "web"), (None, nameless, "xx", "web")]
+    unsourced, contaminated = (3, long_text, "xx", None), (4, leaked, "xx", "web")
+    copies = [web[0], (5, f"{copied} more", "xx", "web"), (None, copied, "xx", None)]
+    letterless = [(6, None, "xx", "web"), (7, "", None, None), (8, "1234 !?", "xx", "web"), (None, None, None, None)]
+    rows = [*web, unsourced, contaminated, *copies, *letterless]
+    documents_of(spark, rows, ", lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [("a", " ".join(leaked.split()[5:20])), ("b", None), (None, "")]
+    frame(spark, "item_id string, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    monkeypatch.setattr(corpus_pipeline, "new_workspace", lambda _, name: str(tmp_path / name))
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    # The small source gives both of its epochs; less than half of the long text is wanted a second time.
+    kept = {
+        "language_id": [*web, unsourced, contaminated, *copies],
+        "near_duplicates": [*web, unsourced, contaminated],
+        "decontamination": [*web, unsourced],
+        "mixing": [*web, *web, unsourced],
+    }
+    for name, expected in kept.items():
+        assert_rows(spark.read.parquet(f"{tmp_path}/corpus/{name}"), [(*row, *CLASHING_COLUMNS) for row in expected])
+    assert [row.doc_id for row in tokens] == [1, 1, 2, 2, 3, None, None]
+    assert [row.start for row in tokens] == list(accumulate((row.n_tokens for row in tokens[:-1]), initial=0))
+
+
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.token_file_digests, queries.texts_without_repeats])
 def test_tasks_that_fail_once_change_no_result(spark, sample_folder, monkeypatch, query):
     def fail_at_the_end_once(batches):
