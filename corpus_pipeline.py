@@ -1,7 +1,8 @@
 """From raw documents to token files, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last return rows
-with the columns of ``documents``.
+with the columns of ``documents``, extra ones of any name included. Texts of any length are read whole, and an empty
+table gives an empty one.
 """
 
 import argparse
@@ -22,28 +23,44 @@ logger = logging.getLogger(__name__)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that accounts for half of their words."""
+    """Drop the documents that have no letter, or no language that accounts for half of their words.
+
+    Null and empty texts therefore go. A row with a null ``lang`` teaches nothing, but is judged by its text like any
+    other; with no labelled row to learn from, all go. Repeated rows stay or go together.
+    """
     model = LanguageModel.fit(docs.where(f"NOT {HELD_OUT}"), read_tokenizer(PIECE_TOKENIZER))
     return model.keep_identified(docs, min_share=0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by a Jaccard index of 0.8 or more over 5-word shingles."""
+    """Keep one document of each group linked by a Jaccard index of 0.8 or more over 5-word shingles.
+
+    The smallest id stays, null ids last, and of repeated rows one. Texts without words link with nothing and all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole.
+
+    Null and empty texts stay, null and empty items match nothing, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to meet the sources' budgets. None is cut, as an end id will follow each."""
+    """Leave out or repeat documents to meet the sources' budgets. None is cut, as an end id will follow each.
+
+    A null source is a source of its own, texts without words go, and repeated rows count one by one.
+    """
     return mix_documents(docs, MIX, whole_documents=True)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and return the place and checksum of every document in them."""
+    """Write token files to the shared folder, and return the place and checksum of every document in them.
+
+    A null or empty text is just the end id. Every repeat of a row is written, and null ids come last.
+    """
     path = new_workspace(spark, "tokens")
     logger.info("writing token files to %s", path)
     return write_and_digest(docs, path)
