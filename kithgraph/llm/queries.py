@@ -61,7 +61,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut from every document the long lines and passages that occur earlier in the corpus."""
+    """Cut from every document the lines, paragraphs and passages that occur earlier in the corpus."""
     return remove_repeats(load(spark, folder, "documents"))
 
 

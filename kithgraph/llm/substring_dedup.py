@@ -2,14 +2,18 @@
 
 Documents have the columns ``doc_id`` and ``text``. Units are normalised to their words, with A-Z in lower case and any
 ASCII white space between them, and hashed to 96 bits. Equal digests meet across the corpus. The earliest occurrence
-stays, by id and then by offset, and every other one is cut out. There are three kinds of unit:
+stays, by id and then by offset, and every other one is cut out. There are four kinds of unit:
 
-- A *line* with at least ``line_words`` words. Shorter lines, such as headings, recur without being copies.
-- A *paragraph* with as many words: the lines between two blank ones. It equals a paragraph or line of the same words,
-  wherever its lines break.
+- A *line* that is not blank.
+- A *paragraph*: the lines between two blank ones. It equals a paragraph or line of the same words, wherever its lines
+  break.
+- A *whole text*, so that a copy goes however short its paragraphs are.
 - A *stretch* of ``stretch_words`` words, for passages that were pasted into the middle of a line. Stretches are chosen
   by winnowing, so the same words give the same stretches wherever they stand. Every repeated passage of
   ``passage_words`` words is cut, except for at most ``passage_words - stretch_words`` words at either end.
+
+A unit of fewer than ``line_words`` words can recur by chance. It is a repeat only if the corpus has it at least
+``short_occurrences`` times.
 """
 
 from dataclasses import dataclass
@@ -29,7 +33,7 @@ from kithgraph.runtime.skew import look_up
 
 # A document's rank, with null ids last, and a tag that tells apart different texts under one id.
 _RANKED = (f"coalesce(bigint(doc_id), {2**63 - 1}) AS rank", "xxhash64(text) AS tag")
-_UNITS = "place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int"
+_UNITS = "place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int, short boolean"
 _SPANS = "array<struct<start: int, end: int>>"
 _ANCHOR_WORDS = 3
 
@@ -38,9 +42,10 @@ _ANCHOR_WORDS = 3
 class Units:
     """The sizes of the units, in words. With ``passage_words`` set to None, no stretches are hashed."""
 
-    line_words: int = 20
+    line_words: int = 4
     stretch_words: int = 30
     passage_words: int | None = 50
+    short_occurrences: int = 10
 
     def __post_init__(self):
         if self.line_words < 1 or self.stretch_words < _ANCHOR_WORDS:
@@ -59,7 +64,9 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", *_RANKED, "make_valid_utf8(text) AS text")
     hashed = map_slices(repeatable(rows.drop("doc_id")), partial(_hash_units, units=units), _UNITS)
     shared = store(shared_keys(hashed, "xxhash64(rank, tag, start, end)"))
-    earliest = store(aggregate(shared.frame, ["key", "proof"], kept="min(struct(rank, tag, start, end))"))
+    by_chance = f"bool_and(short) AND count(1) < {units.short_occurrences}"
+    groups = aggregate(shared.frame, ["key", "proof"], kept="min(struct(rank, tag, start, end))", by_chance=by_chance)
+    earliest = store(groups.where("NOT by_chance").drop("by_chance"))
     compared = look_up(shared.frame, earliest, ["proof", "key"], "rank, tag, start")
     later = compared.where("rank != kept.rank OR tag != kept.tag OR start >= kept.end")
     listed = aggregate(later, ["rank", "tag"], cuts="sort_array(collect_list(struct(start, end)))")
@@ -76,17 +83,18 @@ def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
     batch = batch.take(list({document: row for row, document in enumerate(documents)}.values()))
     words = Words.split(batch["text"], lower=True)
     hashes = words.hashes()
-    found = [_lines_and_paragraphs(words, hashes, units)]
+    found = [_lines_and_paragraphs(words, hashes)]
     if units.passage_words:
         found.append(_stretches(words, hashes, units))
-    digests, starts, ends = (np.concatenate(parts) for parts in zip(*found))
+    digests, starts, ends, lengths = (np.concatenate(parts) for parts in zip(*found))
     order = np.argsort(starts, kind="stable")
     rows, places, salts = address(digests[order, 0].view(np.int64))
     rows = order[rows]
     texts = ragged.owner_at(words.origins, starts[rows])
     proofs = (digests[rows, 1] >> 32).astype(np.int32)
     offsets = (starts[rows] - words.origins[texts], ends[rows] - words.origins[texts])
-    return places, salts, batch["rank"].take(texts), batch["tag"].take(texts), proofs, *offsets
+    short = lengths[rows] < units.line_words
+    return places, salts, batch["rank"].take(texts), batch["tag"].take(texts), proofs, *offsets, short
 
 
 def _multipliers(positions: np.ndarray) -> np.ndarray:
@@ -94,24 +102,26 @@ def _multipliers(positions: np.ndarray) -> np.ndarray:
     return mix((2 * positions[:, None] + [1, 2]).view(np.uint64)) | 1
 
 
-def _lines_and_paragraphs(words: Words, hashes: np.ndarray, units: Units) -> tuple:
-    """Return the digests, the first byte and the end byte of each line or paragraph that is long enough."""
+def _lines_and_paragraphs(words: Words, hashes: np.ndarray) -> tuple:
+    """Return the digests, first byte, end byte and number of words of each line, paragraph and whole text."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")) + 1
     line_ends = np.sort(np.concatenate([breaks, words.origins[1:] - 1]))
     bounds = np.concatenate([[0], np.searchsorted(words.starts, line_ends)])
     lines = np.flatnonzero(np.diff(bounds))
     after_blank = ragged.run_starts(lines - np.arange(len(lines)))
-    opens = after_blank | ragged.run_starts(ragged.owner_at(words.bounds, bounds[lines]))
-    closes = np.roll(opens, -1)
-    top, bottom = np.append(lines, lines[opens & ~closes]), np.append(lines, lines[closes & ~opens])
-    long = bounds[bottom + 1] - bounds[top] >= units.line_words
-    top, bottom = top[long], bottom[long]
+    opens_text = ragged.run_starts(ragged.owner_at(words.bounds, bounds[lines]))
+    opens = after_blank | opens_text
+    closes, closes_text = np.roll(opens, -1), np.roll(opens_text, -1)
+    # A paragraph of one line and a text of one paragraph are listed only once.
+    several = np.cumsum(opens)[opens_text] < np.cumsum(opens)[closes_text]
+    top = np.concatenate([lines, lines[opens & ~closes], lines[opens_text][several]])
+    bottom = np.concatenate([lines, lines[closes & ~opens], lines[closes_text][several]])
 
     firsts, lengths = bounds[top], bounds[bottom + 1] - bounds[top]
     multipliers = _multipliers(np.arange(lengths.max(initial=0)))
     terms = hashes[ragged.ranges(firsts, lengths), None] * multipliers[ragged.ranges(0, lengths)]
     starts = np.maximum(np.insert(line_ends, 0, 0)[top], words.origins[ragged.owner_at(words.bounds, firsts)])
-    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom]
+    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom], lengths
 
 
 def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:
@@ -128,7 +138,8 @@ def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:
     digests = np.zeros((2, len(firsts)), np.uint64)
     for position, multipliers in enumerate(_multipliers(np.arange(units.stretch_words))):
         digests += multipliers[:, None] * hashes[firsts + position]
-    return digests.T, words.starts[firsts], words.ends[firsts + units.stretch_words - 1]
+    lengths = np.full(len(firsts), units.stretch_words)
+    return digests.T, words.starts[firsts], words.ends[firsts + lengths - 1], lengths
 
 
 def _merge_cuts(batch: pa.RecordBatch) -> tuple:

@@ -3,10 +3,12 @@
 import random
 import re
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from kithgraph.llm.queries import texts_without_repeats
 from kithgraph.llm.runtime.repeats import address, repeatable
 from kithgraph.llm.substring_dedup import Units, remove_repeats
 from tests.comparing import assert_rows
@@ -18,6 +20,11 @@ def without(text, spans):
     return "".join(letter for at, letter in enumerate(text) if at not in cut)
 
 
+def with_production_settings(spark, folder, texts):
+    documents_of(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+    return [row.text for row in sorted(texts_without_repeats(spark, str(folder)).collect())]
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_line_and_paragraph_hashing_equals_brute_force(request, session):
     rng = random.Random(0)
@@ -28,14 +35,20 @@ def test_line_and_paragraph_hashing_equals_brute_force(request, session):
 
     texts = ["\n".join(map(respelled, rng.choices(lines, k=rng.randint(1, 9)))) for _ in range(120)]
     texts += [re.sub(" ", lambda _: rng.choice(" \n"), text) for text in texts[:60]]
-    seen, expected = set(), []
-    for doc_id, text in enumerate(texts):
+
+    def units_of(text):
         single = re.finditer(r"[^\n]*\n?", text)
         paragraphs = re.finditer(r"(?:^[^\n]*\S[^\n]*\n?)+", text, re.MULTILINE)
+        whole = re.finditer(r"^[^\n]*\S(?:.*\S)?[^\n]*\n?", text, re.MULTILINE | re.DOTALL)
+        spans = sorted({match.span() for match in [*single, *paragraphs, *whole]})
+        return [(start, end, tuple(text[start:end].lower().split())) for start, end in spans]
+
+    counts = Counter(unit for text in texts for _, _, unit in units_of(text))
+    seen, expected = set(), []
+    for doc_id, text in enumerate(texts):
         marks = bytearray(len(text))
-        for start, end in sorted({match.span() for match in [*single, *paragraphs]}):
-            unit = tuple(text[start:end].lower().split())
-            if len(unit) >= 3 and unit in seen:
+        for start, end, unit in units_of(text):
+            if unit and unit in seen and (len(unit) >= 3 or counts[unit] >= 10):
                 marks[start:end] = b"x" * (end - start)
             seen.add(unit)
         spans = [match.span() for match in re.finditer(b"x+", marks)]
@@ -44,13 +57,31 @@ def test_line_and_paragraph_hashing_equals_brute_force(request, session):
     assert_rows(remove_repeats(documents, Units(line_words=3, passage_words=None)), expected)
 
 
+def test_frequent_lines_of_any_length_stay_only_where_they_are_first(spark, tmp_path):
+    rng = random.Random(4)
+    lines = [prose(rng, count) for count in range(1, 14)] * 10
+    own = [(prose(rng, 8), prose(rng, 8)) for _ in lines]
+    texts = [f"{above}\n{line}\n{below}" for line, (above, below) in zip(lines, own)]
+    assert with_production_settings(spark, tmp_path, texts) == texts[:13] + ["\n".join(pair) for pair in own[13:]]
+
+
+def test_short_copies_go_and_rare_matches_of_a_few_words_stay(spark, tmp_path):
+    rng = random.Random(5)
+    originals = [prose(rng, 4), prose(rng, 11), "\n\n".join(prose(rng, 2) for _ in range(4))]
+    clean = [f"{prose(rng, 8)}\nand so on" for _ in range(9)]
+    assert with_production_settings(spark, tmp_path, clean + originals * 2) == clean + originals + [""] * 3
+
+
 def test_a_paragraph_is_a_repeat_wherever_its_lines_break(spark):
     notice = prose(random.Random(3), 24)
     narrow, wide = textwrap.fill(notice, 30), textwrap.fill(notice, 70)
     parted = narrow.replace("\n", "\n \n", 2)
     texts = [f"one\n\n{narrow}", f"two\n\n{wide}\n\nend", notice, f"heading\n{narrow}", parted]
+    texts.append(f"three\n{narrow}".replace("\n", "\n \n"))
     found = sorted(remove_repeats(documents_of(spark, enumerate(texts))).collect())
-    assert [row.text for row in found] == [texts[0], "two\n\n\nend", "", texts[3], parted]
+    # These two hold other paragraphs, so they lose only their repeated lines of four words or more.
+    headed, longer = (re.sub(r"(?m)^(\S+ ){3,}\S+\n?", "", text) for text in texts[3::2])
+    assert [row.text for row in found] == [texts[0], "two\n\n\nend", "", headed, "", longer]
 
 
 def test_every_passage_pasted_into_other_lines_is_cut_and_clean_text_is_not(spark):
