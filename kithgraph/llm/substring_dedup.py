@@ -9,8 +9,9 @@ stays, by id and then by offset, and every other one is cut out. There are four
   break.
 - A *whole text*, so that a copy goes however short its paragraphs are.
 - A *stretch* of ``stretch_words`` words, for passages that were pasted into the middle of a line. Stretches are chosen
-  by winnowing, so the same words give the same stretches wherever they stand. Every repeated passage of
-  ``passage_words`` words is cut, except for at most ``passage_words - stretch_words`` words at either end.
+  by winnowing, so the same words give the same stretches wherever they stand. Those that match are seeds: a second pass
+  hashes every stretch that reaches beyond their ends, which extends the match word by word against all earlier
+  occurrences. Every repeated passage of ``passage_words`` words is cut whole, and so is a shorter one that has a seed.
 
 A unit of fewer than ``line_words`` words can recur by chance. It is a repeat only if the corpus has it at least
 ``short_occurrences`` times.
@@ -27,13 +28,14 @@ from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.words import Words, mix, shingle_hashes
 from kithgraph.llm.runtime.repeats import address, repeatable, shared_keys
 from kithgraph.llm.runtime.tasks import map_slices
-from kithgraph.runtime.frames import aggregate
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.frames import aggregate, stack
+from kithgraph.runtime.scratch import Stored, shuffles_released, store
 from kithgraph.runtime.skew import look_up
 
 # A document's rank, with null ids last, and a tag that tells apart different texts under one id.
 _RANKED = (f"coalesce(bigint(doc_id), {2**63 - 1}) AS rank", "xxhash64(text) AS tag")
-_UNITS = "place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int, short boolean"
+# ``word`` numbers a unit's first word within its text, and is -1 unless the unit is as long as a stretch.
+_UNITS = "place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int, short boolean, word int"
 _SPANS = "array<struct<start: int, end: int>>"
 _ANCHOR_WORDS = 3
 
@@ -62,31 +64,97 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     equal in both id and text count as one document, so they get the same result.
     """
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", *_RANKED, "make_valid_utf8(text) AS text")
-    hashed = map_slices(repeatable(rows.drop("doc_id")), partial(_hash_units, units=units), _UNITS)
+    texts = repeatable(rows)
+    with shuffles_released(documents.sparkSession):
+        shared, later = _match(map_slices(texts, partial(_hash_units, units=units), _UNITS), units)
+        holders = _texts_to_extend(texts, shared, later, units) if units.passage_words else None
+        shared.release()
+        found = [later, _extend(holders, units)] if holders else [later]
+        spans = stack(*(table.frame for table in found))
+        listed = aggregate(spans, ["rank", "tag"], cuts="sort_array(collect_list(struct(start, end)))")
+        merged = map_slices(listed, _merge_cuts, f"rank bigint, tag bigint, cuts {_SPANS}")
+        cuts = store(merged, bytes="sum(32 * size(cuts))")
+    for table in found:
+        table.release()
+    marked = look_up(rows, cuts, ["rank", "tag"], "doc_id", "left").select("doc_id", "text", "cuts")
+    return map_slices(marked, _apply_cuts, f"doc_id bigint, text string, n_removed_chars bigint, removed {_SPANS}")
+
+
+def _match(hashed: DataFrame, units: Units) -> tuple[Stored, Stored]:
+    """Return the units that occur more than once, and those of them that are to be cut."""
     shared = store(shared_keys(hashed, "xxhash64(rank, tag, start, end)"))
     by_chance = f"bool_and(short) AND count(1) < {units.short_occurrences}"
     groups = aggregate(shared.frame, ["key", "proof"], kept="min(struct(rank, tag, start, end))", by_chance=by_chance)
     earliest = store(groups.where("NOT by_chance").drop("by_chance"))
     compared = look_up(shared.frame, earliest, ["proof", "key"], "rank, tag, start")
-    later = compared.where("rank != kept.rank OR tag != kept.tag OR start >= kept.end")
-    listed = aggregate(later, ["rank", "tag"], cuts="sort_array(collect_list(struct(start, end)))")
-    merged = map_slices(listed, _merge_cuts, f"rank bigint, tag bigint, cuts {_SPANS}")
-    cuts = store(merged, bytes="sum(32 * size(cuts))")
-    shared.release()
+    later = store(compared.where("rank != kept.rank OR tag != kept.tag OR start >= kept.end").drop("kept"))
     earliest.release()
-    marked = look_up(rows, cuts, ["rank", "tag"], "doc_id", "left").select("doc_id", "text", "cuts")
-    return map_slices(marked, _apply_cuts, f"doc_id bigint, text string, n_removed_chars bigint, removed {_SPANS}")
+    return shared, later
 
 
-def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
+def _texts_to_extend(texts: DataFrame, shared: Stored, later: Stored, units: Units) -> Stored:
+    """Return the texts with ``sides``: where stretches begin that reach beyond a chain of seeds in ``later``.
+
+    Winnowing leaves at most ``reach`` words of a repeat outside its outermost seeds. So only seeds nearer than that to
+    an end of their chain can lead further, and the stretches beyond that end are hashed wherever such a seed occurs.
+    """
+    reach = units.passage_words - units.stretch_words
+    in_text, in_chain = "OVER (PARTITION BY rank, tag ORDER BY word)", "OVER (PARTITION BY rank, tag, chain)"
+    seeds = later.frame.where("word >= 0").selectExpr("*", f"word - lag(word) {in_text} AS step")
+    chained = seeds.selectExpr("*", f"count_if(step > {units.stretch_words}) {in_text} AS chain")
+    placed = chained.selectExpr("*", f"word - min(word) {in_chain} AS before", f"max(word) {in_chain} - word AS after")
+    near_an_end = placed.where(f"least(before, after) < {reach}")
+    outer = store(aggregate(near_an_end, ["key", "proof"], before="min(before)", after="min(after)"))
+
+    occurrences = look_up(shared.frame.where("word >= 0"), outer, ["proof", "key"], "rank, tag, start")
+    left = f"struct(word - {reach} AS start, word - before AS end)"
+    right = f"struct(word + after + 1 AS start, word + {reach + 1} AS end)"
+    sides = occurrences.selectExpr("rank", "tag", f"inline(array({left}, {right}))").where("start < end")
+    listed = aggregate(sides, ["rank", "tag"], sides="collect_set(struct(start, end))")
+    wanted = store(listed, bytes="sum(32 * size(sides))")
+    # Written out, so that a retried task sees the same batches.
+    holders = store(look_up(texts, wanted, ["rank", "tag"], "doc_id"))
+    outer.release()
+    wanted.release()
+    return holders
+
+
+def _extend(holders: Stored, units: Units) -> Stored:
+    """Return the stretches to cut among those that begin in the ``sides`` of the texts, which are then released."""
+    matched, beyond = _match(map_slices(holders.frame, partial(_hash_sides, units=units), _UNITS).drop("word"), units)
+    holders.release()
+    matched.release()
+    return beyond
+
+
+def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
     documents = zip(batch["rank"].to_pylist(), batch["tag"].to_pylist())
-    batch = batch.take(list({document: row for row, document in enumerate(documents)}.values()))
+    return batch.take(list({document: row for row, document in enumerate(documents)}.values()))
+
+
+def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
+    batch = _distinct_documents(batch)
     words = Words.split(batch["text"], lower=True)
     hashes = words.hashes()
     found = [_lines_and_paragraphs(words, hashes)]
     if units.passage_words:
-        found.append(_stretches(words, hashes, units))
-    digests, starts, ends, lengths = (np.concatenate(parts) for parts in zip(*found))
+        found.append(_stretches(words, hashes, _winnow(words, hashes, units), units))
+    return _addressed(batch, words, found, units)
+
+
+def _hash_sides(batch: pa.RecordBatch, units: Units) -> tuple:
+    """Hash, once each, the stretches that begin in one of a text's ``sides``, which are ranges of word numbers."""
+    batch = _distinct_documents(batch)
+    words = Words.split(batch["text"], lower=True)
+    sides, texts = batch["sides"].flatten(), ragged.owners(batch["sides"].value_lengths().to_numpy())
+    fitting = words.counts[texts] - units.stretch_words + 1
+    starts, ends = (np.clip(sides.field(name).to_numpy(), 0, fitting) for name in ("start", "end"))
+    firsts = np.unique(ragged.ranges(words.bounds[texts] + starts, ends - starts))
+    return _addressed(batch, words, [_stretches(words, words.hashes(), firsts, units)], units)
+
+
+def _addressed(batch: pa.RecordBatch, words: Words, found: list[tuple], units: Units) -> tuple:
+    digests, starts, ends, firsts, lengths = (np.concatenate(parts) for parts in zip(*found))
     order = np.argsort(starts, kind="stable")
     rows, places, salts = address(digests[order, 0].view(np.int64))
     rows = order[rows]
@@ -94,7 +162,8 @@ def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
     proofs = (digests[rows, 1] >> 32).astype(np.int32)
     offsets = (starts[rows] - words.origins[texts], ends[rows] - words.origins[texts])
     short = lengths[rows] < units.line_words
-    return places, salts, batch["rank"].take(texts), batch["tag"].take(texts), proofs, *offsets, short
+    word = np.where(lengths[rows] == units.stretch_words, firsts[rows] - words.bounds[texts], -1)
+    return places, salts, batch["rank"].take(texts), batch["tag"].take(texts), proofs, *offsets, short, word
 
 
 def _multipliers(positions: np.ndarray) -> np.ndarray:
@@ -103,7 +172,7 @@ def _multipliers(positions: np.ndarray) -> np.ndarray:
 
 
 def _lines_and_paragraphs(words: Words, hashes: np.ndarray) -> tuple:
-    """Return the digests, first byte, end byte and number of words of each line, paragraph and whole text."""
+    """Return the digests, first byte, end byte, first word and word count of each line, paragraph and whole text."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")) + 1
     line_ends = np.sort(np.concatenate([breaks, words.origins[1:] - 1]))
     bounds = np.concatenate([[0], np.searchsorted(words.starts, line_ends)])
@@ -121,11 +190,11 @@ def _lines_and_paragraphs(words: Words, hashes: np.ndarray) -> tuple:
     multipliers = _multipliers(np.arange(lengths.max(initial=0)))
     terms = hashes[ragged.ranges(firsts, lengths), None] * multipliers[ragged.ranges(0, lengths)]
     starts = np.maximum(np.insert(line_ends, 0, 0)[top], words.origins[ragged.owner_at(words.bounds, firsts)])
-    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom], lengths
+    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom], firsts, lengths
 
 
-def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:
-    """Choose in every passage-sized window the stretch whose first words hash lowest; return them as lines are."""
+def _winnow(words: Words, hashes: np.ndarray, units: Units) -> np.ndarray:
+    """Choose in every passage-sized window the stretch whose first words hash lowest; return where they begin."""
     choices = units.passage_words - units.stretch_words + 1
     anchors = shingle_hashes(hashes, _ANCHOR_WORDS)
     lowest, compared = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64), 1
@@ -134,12 +203,16 @@ def _stretches(words: Words, hashes: np.ndarray, units: Units) -> tuple:
         lowest, compared = np.minimum(lowest[:-step], lowest[step:]), compared + step
     windows = ragged.ranges(words.bounds[:-1], np.maximum(words.counts - units.passage_words + 1, 0))
     chosen = (lowest[windows] & 0xFFFFFFFF).view(np.int64)
-    firsts = chosen[ragged.run_starts(chosen)]
+    return chosen[ragged.run_starts(chosen)]
+
+
+def _stretches(words: Words, hashes: np.ndarray, firsts: np.ndarray, units: Units) -> tuple:
+    """Return the stretches that begin at the words ``firsts``, as lines are returned."""
     digests = np.zeros((2, len(firsts)), np.uint64)
     for position, multipliers in enumerate(_multipliers(np.arange(units.stretch_words))):
         digests += multipliers[:, None] * hashes[firsts + position]
     lengths = np.full(len(firsts), units.stretch_words)
-    return digests.T, words.starts[firsts], words.ends[firsts + lengths - 1], lengths
+    return digests.T, words.starts[firsts], words.ends[firsts + lengths - 1], firsts, lengths
 
 
 def _merge_cuts(batch: pa.RecordBatch) -> tuple:

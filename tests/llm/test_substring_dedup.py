@@ -12,7 +12,7 @@ from kithgraph.llm.queries import texts_without_repeats
 from kithgraph.llm.runtime.repeats import address, repeatable
 from kithgraph.llm.substring_dedup import Units, remove_repeats
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents_of, odd_rows, prose
+from tests.llm.corpora import documents_of, edited, odd_rows, prose
 
 
 def without(text, spans):
@@ -92,17 +92,41 @@ def test_every_passage_pasted_into_other_lines_is_cut_and_clean_text_is_not(spar
     assert [row.text for row in found[:150]] == texts[:150]
     for row, text, passage in zip(found[150:], texts[150:], passages):
         [(start, end)] = row.removed
-        assert text[start:end] in passage and len(text[start:end].split()) >= 30
+        assert text[start:end] == passage.strip()
         assert row.text == without(text, row.removed)
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_passages_are_cut_to_their_ends_whichever_earlier_text_has_them(request, session):
+    rng = random.Random(6)
+    source = prose(rng, 900).split()
+    pieces = [" ".join(source[at : at + rng.randint(30, 160)]) for at in rng.choices(range(860), k=120)]
+    texts = [edited(rng, f"{one} {other}", rng.randint(0, 3)) for one, other in zip(pieces[::2], pieces[1::2])]
+
+    def in_repeats(length):
+        earliest, repeated = {}, set()
+        for doc_id, tokens in enumerate(text.split() for text in texts):
+            for at in range(len(tokens) - length + 1):
+                if earliest.setdefault(tuple(tokens[at : at + length]), (doc_id, at)) <= (doc_id, at - length):
+                    repeated.update((doc_id, word) for word in range(at, at + length))
+        return repeated
+
+    cut = {
+        (row.doc_id, word)
+        for row in remove_repeats(documents_of(request.getfixturevalue(session), enumerate(texts))).collect()
+        for word, match in enumerate(re.finditer(r"\S+", texts[row.doc_id]))
+        if any(start <= match.start() and match.end() <= end for start, end in row.removed)
+    }
+    assert in_repeats(50) <= cut <= in_repeats(30)
+
+
 def test_odd_rows_keep_what_is_first_or_short(spark):
     rng = random.Random(2)
     first, second, third, long_text = prose(rng, 60), prose(rng, 25), prose(rng, 70), prose(rng, 200_000)
     rows = odd_rows([first, second, third, "short", long_text, long_text, "echo " * 500])
     found = remove_repeats(documents_of(spark, rows)).collect()
     [echo] = [row for row in found if row.doc_id == 6]
-    assert 30 <= len(echo.text.split()) <= 50
+    assert len(echo.text.split()) == 30
     emptied = [(5, long_text), (None, third)]
     expected = [(row[0], "" if row in emptied else row[1]) for row in rows if row[0] != 6]
     assert_rows([row[:2] for row in found if row is not echo], expected)
