@@ -6,11 +6,13 @@ distinct pages the long substrings around it occur. Those counts decide two thin
 namely the one richest in text of the page's own, and which runs inside it are the host's boilerplate.
 
 A host that is too large for one task is dealt into groups, each with a suffix array of its own. Their counts are added
-up and sent back, so that every page is judged by its whole host.
+up and sent back, so that every page is judged by its whole host. Such a host may have several templates or
+editions, none of them on most of its pages, so its blocks are also counted exactly and judged by their absolute number.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
@@ -34,6 +36,7 @@ _PARSED = """page_id bigint, url string, host binary, share int, blocks array<st
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_boilerplate_words bigint"
 _LISTED = "host binary, share int, digest bigint"
 _REPORTED = "host binary, host_pages bigint, run bigint, pages bigint"
+_BLOCKS = "host binary, share int, block bigint, pages int, in_articles int, places array<int>"
 _GROUP = ("host", "share")
 # Small pages do not make a group any larger than this.
 _GROUP_PAGES = 200
@@ -61,6 +64,10 @@ class BoilerplateRule:
 
     Articles do quote the same lines now and then, so an element marked as an article gets the stricter quorum. A run on
     less than ``common_share`` of the host's pages counts as each page's own text.
+
+    Whatever its share, a whole block is part of a template once it is on as many pages as the quorum asks of a host of
+    200: by default 100, or 160 in article elements. There it must also stand at the same place, counted from either
+    end, in the quorum's share of the articles that have it, which a much-quoted line does not. Their titles stay.
     """
 
     run_tokens: int = 8
@@ -106,7 +113,7 @@ def _from_whole_hosts(hosted: DataFrame, rule: BoilerplateRule) -> DataFrame:
         streams = _Streams(host, rule.run_tokens)
         counts = streams.run_counts()
         counts[counts < rule.common_share * streams.count] = 1
-        return as_table(_extract(host, streams, counts, streams.count, rule))
+        return as_table(_extract(host, streams, counts, streams.count, rule, {}))
 
     parsed = map_slices(hosted.selectExpr("*", "0 AS share"), _parse, _PARSED)
     return parsed.groupBy("host").applyInArrow(extract, _EXTRACTED)
@@ -118,52 +125,107 @@ def _from_split_hosts(hosted: DataFrame, large: HotKeys, rule: BoilerplateRule)
 
     def extract(group: pa.Table, common: pa.Table) -> pa.Table:
         streams = _Streams(group, rule.run_tokens)
+        templates = {row["block"]: row["fixed"] for row in common["templates"].combine_chunks().flatten().to_pylist()}
+        common = common.filter(common["runs"].is_valid())
         if not common.num_rows:
-            return as_table(_extract(group, streams, 1, streams.count, rule))
+            return as_table(_extract(group, streams, 1, streams.count, rule, templates))
         runs, pages = (field.to_numpy() for field in common["runs"][0].values.flatten())
         hashes = streams.run_hashes()
         nearest = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
         counts = np.where(runs[nearest] == hashes, pages[nearest], 1)
-        return as_table(_extract(group, streams, counts, common["host_pages"][0].as_py(), rule))
+        return as_table(_extract(group, streams, counts, common["host_pages"][0].as_py(), rule, templates))
 
     parsed = map_slices(large.scatter(hosted, ["host"], "page_id, url, html", "share"), _parse, _PARSED)
     groups = parsed.selectExpr("*", "xxhash64(blocks) AS digest").groupBy(*_GROUP)
-    common = large.replicate(_common_runs(groups, large, rule), ["host"], "share")
+    duties = _duties(groups, large)
+    runs = large.replicate(_common_runs(groups, duties, rule), ["host"], "share")
+    common = stack(runs, _template_blocks(groups, duties, rule))
     return groups.cogroup(common.groupBy(*_GROUP)).applyInArrow(extract, _EXTRACTED)
 
 
-def _common_runs(groups: GroupedData, large: HotKeys, rule: BoilerplateRule) -> DataFrame:
-    """Return ``(host, host_pages, runs)``: the hash of each common run with its number of distinct pages, sorted.
-
-    Of the groups that have copies of a page, one counts it. A host's list cannot be longer than its average page
-    divided by ``common_share``, however many pages it has.
-    """
-    as_listed, as_reported = (table_maker(groups.session, schema) for schema in (_LISTED, _REPORTED))
+def _duties(groups: GroupedData, large: HotKeys) -> GroupedData:
+    """Tell each group its ``host_pages`` and the ``digests`` of the pages to count, so that copies count only once."""
+    as_listed = table_maker(groups.session, _LISTED)
 
     def list_pages(key: tuple, group: pa.Table) -> pa.Table:
         digests = group["digest"].unique()
         return as_listed([*(pa.repeat(part, len(digests)) for part in key), digests])
 
+    listed = groups.applyInArrow(list_pages, _LISTED)
+    distinct = aggregate(listed, ["host", "digest"], share="min_by(share, xxhash64(digest, share))")
+    assigned = aggregate(distinct, _GROUP, digests="collect_list(digest)")
+    totals = aggregate(assigned, ["host"], host_pages="sum(size(digests))")
+    return stack(assigned, large.replicate(totals, ["host"], "share")).groupBy(*_GROUP)
+
+
+def _counted_pages(group: pa.Table, duty: pa.Table) -> pa.Table:
+    digests, firsts = np.unique(group["digest"], return_index=True)
+    return group.take(firsts[np.isin(digests, duty["digests"].combine_chunks().flatten())])
+
+
+def _common_runs(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
+    """Return ``(host, host_pages, runs)``: the hash of each common run with its number of distinct pages, sorted.
+
+    A host's list cannot be longer than its average page divided by ``common_share``, however many pages it has.
+    """
+    as_reported = table_maker(groups.session, _REPORTED)
+
     def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
-        counted = np.isin(group["digest"], duty["digests"].combine_chunks().flatten())
-        streams = _Streams(group.filter(counted), rule.run_tokens)
+        streams = _Streams(_counted_pages(group, duty), rule.run_tokens)
         counts = streams.run_counts()
         frequent = np.flatnonzero(counts > streams.count // _RARE_ONE_IN)
         runs, firsts = np.unique(streams.run_hashes()[frequent], return_index=True)
         about_host = (pa.repeat(value, len(runs)) for value in (key[0], duty["host_pages"].drop_null()[0]))
         return as_reported([*about_host, runs, counts[frequent[firsts]]])
 
-    listed = groups.applyInArrow(list_pages, _LISTED)
-    distinct = aggregate(listed, ["host", "digest"], share="min_by(share, xxhash64(digest, share))")
-    assigned = aggregate(distinct, _GROUP, digests="collect_list(digest)")
-    totals = aggregate(assigned, ["host"], host_pages="sum(size(digests))")
-    duties = stack(assigned, large.replicate(totals, ["host"], "share"))
-    reports = groups.cogroup(duties.groupBy(*_GROUP)).applyInArrow(report, _REPORTED)
+    reports = groups.cogroup(duties).applyInArrow(report, _REPORTED)
     summed = aggregate(reports, ["host", "host_pages", "run"], pages="sum(pages)")
     common = summed.where(f"pages > 1 AND pages >= {double(rule.common_share)} * host_pages")
     return aggregate(common, ["host", "host_pages"], runs="sort_array(collect_list(struct(run, pages)))")
 
 
+def _template_blocks(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
+    """Return ``(host, share, templates)``: each group's template blocks, ``fixed`` if they go from articles too."""
+    as_blocks = table_maker(groups.session, _BLOCKS)
+
+    def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
+        due = set(duty["digests"].combine_chunks().flatten().to_pylist())
+        found: dict[str, list[tuple]] = {}
+        # Copies may differ in markup; sorting makes every attempt count the same one.
+        pages = group.select(["digest", "blocks", "containers"]).to_pylist()
+        for digest, places, blocks in sorted((page["digest"], _places(page), page["blocks"]) for page in pages):
+            for block, place in dict(zip(blocks, places)).items():
+                found.setdefault(block, []).extend([place] if digest in due else [])
+            due.discard(digest)
+        places = [[place for both in on_pages for place in both] for on_pages in found.values()]
+        counts = [len(on_pages) for on_pages in found.values()], [len(listed) // 2 for listed in places]
+        return as_blocks([*(pa.repeat(part, len(found)) for part in key), [*map(_block_hash, found)], *counts, places])
+
+    quorum, per_block = rule.in_article, "OVER (PARTITION BY host, block)"
+    reports = groups.cogroup(duties).applyInArrow(report, _BLOCKS)
+    summed = reports.selectExpr("*", f"sum(pages) {per_block} AS total", f"sum(in_articles) {per_block} AS articles")
+    frequent = summed.where(f"total >= {double(min(rule.unmarked.of(_GROUP_PAGES), quorum.of(_GROUP_PAGES)))}")
+    places = frequent.selectExpr("*", "explode_outer(places) AS place")
+    counted = aggregate(places, [*_GROUP, "block", "articles", "place"], pages="count(place)")
+    placed = counted.selectExpr("*", "sum(pages) OVER (PARTITION BY host, block, place) AS there")
+    mostly = f"max(there) {per_block} >= {double(quorum.share)} * articles"
+    judged = placed.selectExpr("*", f"articles >= {double(quorum.of(_GROUP_PAGES))} AND {mostly} AS fixed")
+    return aggregate(judged, _GROUP, templates="collect_set(struct(block, fixed))")
+
+
+def _block_hash(block: str) -> int:
+    return int.from_bytes(blake2b(block.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _places(page: dict) -> list[tuple]:
+    """Give each block's distances from the two ends of its article element, or none outside such an element."""
+    places = [()] * len(page["blocks"])
+    for first, end, marked, _ in (container.values() for container in page["containers"]):
+        if marked:
+            places[first:end] = [(block - first, block - end) for block in range(first, end)]
+    return places
+
+
 def _parse(batch: pa.RecordBatch) -> list:
     parsed = [Page(html or "") for html in batch["html"].to_pylist()]
     found = ([getattr(page, name) for page in parsed] for name in ("blocks", "links", "titles", "containers"))
@@ -207,26 +269,53 @@ class _Streams:
 
 
 def _extract(
-    group: pa.Table, streams: _Streams, run_counts: np.ndarray | int, host_pages: int, rule: BoilerplateRule
+    group: pa.Table,
+    streams: _Streams,
+    run_counts: np.ndarray | int,
+    host_pages: int,
+    rule: BoilerplateRule,
+    templates: dict[int, bool],
 ) -> tuple:
     pages = group.select(["blocks", "links", "titles", "containers"]).to_pylist()
     texts, removed = [], []
     for page, (sharing, bounds) in zip(pages, streams.by_page(run_counts)):
-        text, count = _article(page, sharing, bounds, host_pages, rule)
+        text, count = _article(page, sharing, bounds, host_pages, rule, templates)
         texts.append(text)
         removed.append(count)
     ids, urls = (group[name].combine_chunks() for name in ("page_id", "url"))
     return ids, urls, texts, [len(text) for text in texts], removed
 
 
+def _choose(page: dict, own_text: np.ndarray, lengths: np.ndarray) -> tuple:
+    """Return the page's own titles, its links, and the range of its article."""
+    titles = np.array(page["titles"], bool) & (2 * own_text >= lengths)
+    links = np.array(page["links"], bool) & ~titles
+    return titles, links, article_range(page["containers"], own_text * ~links, titles)
+
+
+def _in_long_runs(chosen: list[bool], lengths: np.ndarray, run_tokens: int) -> np.ndarray:
+    """Mark the chosen blocks that fill a run, together with their chosen neighbours and the block ends around them."""
+    marks = np.array(chosen, bool)
+    runs = np.cumsum(ragged.run_starts(marks))
+    return marks & (np.bincount(runs, lengths + 1)[runs] + 1 >= run_tokens)
+
+
 def _article(
-    page: dict, sharing: np.ndarray, bounds: np.ndarray, host_pages: int, rule: BoilerplateRule
+    page: dict, sharing: np.ndarray, bounds: np.ndarray, host_pages: int, rule: BoilerplateRule, templates: dict
 ) -> tuple[str, int]:
     """Return a page's text and the number of boilerplate words cut from it, given the pages that share each word."""
     lengths, own_text = np.diff(bounds), ragged.sums(1 - (sharing - 1) / host_pages, bounds)
-    titles = np.array(page["titles"], bool) & (2 * own_text >= lengths)
-    links = np.array(page["links"], bool) & ~titles
-    first, end, marked = article_range(page["containers"], own_text * ~links, titles)
+    titles, links, (first, end, marked) = _choose(page, own_text, lengths)
+    verdicts = [templates.get(_block_hash(block)) for block in page["blocks"]] if templates else []
+    if any(known := [verdict is not None for verdict in verdicts]):
+        loose, fixed = (_in_long_runs(chosen, lengths, rule.run_tokens) for chosen in (known, [*map(bool, verdicts)]))
+        # An article that mostly repeats, title and all, is a much-copied one and no template.
+        repeated_titles = loose[first:end][titles[first:end]]
+        mostly = 2 * lengths[first:end] @ loose[first:end] >= lengths[first:end].sum()
+        if not (mostly and repeated_titles.size and repeated_titles.all()):
+            template = np.where([bool(place) for place in _places(page)], fixed & ~titles, loose)
+            sharing = np.where(np.repeat(template, lengths), np.inf, sharing)
+            titles, links, (first, end, marked) = _choose(page, own_text * ~template, lengths)
     # In an article element, a lone link is a paragraph and only several in a row are a menu.
     menus = links & (np.append(links[1:], False) | np.insert(links[:-1], 0, False)) if marked else links
     covered = sharing >= (rule.in_article if marked else rule.unmarked).of(host_pages)

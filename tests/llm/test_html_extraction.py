@@ -109,6 +109,27 @@ def test_a_quorum_is_counted_over_the_whole_host_however_it_is_split(spark, grou
     assert texts_of(spark, pages, group_bytes=group_bytes) == [text for _, texts in hosts.values() for text in texts]
 
 
+def test_every_template_of_a_large_host_loses_its_notice(spark):
+    rng = random.Random(7)
+    pages, expected = [], []
+    quote, original = prose(rng, 12), story(rng)
+    editions = [("div", 100, True), ("div", 99, False), ("article", 160, True), ("article", 159, False)]
+    for tag, count, goes in editions * 2:
+        notice, about = prose(rng, 12), f"<p>{prose(rng, 900)}<p>{prose(rng, 900)}" * goes
+        for n in range(count):
+            blocks = story(rng)
+            if tag == "article":
+                blocks[0] = SLOGAN if n % 2 else blocks[0]
+                blocks.insert(rng.randint(1, len(blocks)), quote)
+            copies = 1 + (n < 20)
+            pages += [f"<div>{about}</div><{tag}>{body_of(blocks)}<p>{notice}</p></{tag}>"] * copies
+            expected += [blocks if goes else [*blocks, notice]] * copies
+    versions = [[*original, f"update {n}"] for n in range(110)]
+    pages += [f"<div>{body_of(blocks)}</div>" for blocks in versions]
+    found = texts_of(spark, [("//editions/", page) for page in [*pages, ""]])
+    assert found == ["\n\n".join(blocks) for blocks in [*expected, *versions, []]]
+
+
 def test_the_pages_of_a_split_host_are_parsed_once(spark):
     rng = random.Random(6)
     pages = table_of(spark, [("//large/", unmarked_page(rng, story(rng))) for _ in range(20)] + [("//small/", "text")])
