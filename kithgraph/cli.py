@@ -1,4 +1,4 @@
-"""The command line: run a job or a ready-made query."""
+"""The command line: run a job or a ready-made query, and look after published tables."""
 
 import argparse
 import logging
@@ -18,6 +18,7 @@ from kithgraph.session import build_session
 from kithgraph.settings import PredictionSettings, SearchSettings
 from kithgraph.sources.feeds import DEFAULT_MAX_REJECTED, read_seed_lists
 from kithgraph.sources.sinks import Sink, sink_for
+from kithgraph.sources.swaps import Swap
 from kithgraph.sources.text import read_lines
 from kithgraph.streaming.graph_updates import LiveDegrees, TriangleClosures
 from kithgraph.streaming.ingest import ContactIngest
@@ -89,6 +90,16 @@ def _parser() -> argparse.ArgumentParser:
         "--every", help="keep running at this interval, such as '5 minutes', instead of catching up once"
     )
 
+    history = commands.add_parser("history", help="list the publications and rollbacks at a destination")
+    history.set_defaults(run=_show_history)
+
+    roll_back = commands.add_parser("roll-back", help="bring back the tables that the last publication replaced")
+    roll_back.set_defaults(run=_roll_back)
+    roll_back.add_argument("--table", help="undo the last publication that holds this table instead")
+
+    recover = commands.add_parser("recover", help="put back the old tables after a job was killed while publishing")
+    recover.set_defaults(run=_recover)
+
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list_queries)
 
     for job in (search, predict):
@@ -97,9 +108,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--max-rejected", type=float, default=DEFAULT_MAX_REJECTED, help="fail above this share of them"
         )
-    for command in (search, predict, query, stream):
-        command.add_argument("--destination", required=command in (search, predict), help="a folder or a JDBC URL")
+    for command in (search, predict, query, stream, history, roll_back, recover):
+        command.add_argument("--destination", required=command not in (query, stream), help="a folder or a JDBC URL")
         command.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    parser.set_defaults(keep_previous=False)
+    for command in (search, predict, query, stream):
+        command.add_argument("--keep-previous", action="store_true", help="keep replaced database tables for roll-back")
     return parser
 
 
@@ -164,6 +178,24 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _show_history(options: argparse.Namespace) -> None:
+    _describe(_destination(options).history(_session(options)))
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    _describe([_destination(options).roll_back(_session(options), options.table)])
+
+
+def _recover(options: argparse.Namespace) -> None:
+    _describe(_destination(options).recover(_session(options)))
+
+
+def _describe(swaps: Sequence[Swap]) -> None:
+    for swap in swaps:
+        action = f"rollback of {swap.reverts}" if swap.reverts else "publication"
+        print(f"{swap.id} {swap.state:6} {action}: {', '.join(sorted(swap.tables))}")
+
+
 def _list_queries(options: argparse.Namespace) -> None:
     for name, query in catalog().items():
         print(f"{name:30} {query.summary}")
@@ -175,7 +207,7 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _destination(options: argparse.Namespace) -> Sink:
     credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
-    return sink_for(options.destination, dict(options.jdbc_option) | credentials)
+    return sink_for(options.destination, dict(options.jdbc_option) | credentials, options.keep_previous)
 
 
 def _summarize(result: JobResult) -> None:

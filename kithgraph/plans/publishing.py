@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.literals import literal
 from kithgraph.operators.community.lineage import community_lineage
@@ -17,17 +17,30 @@ _LINK_ENDS = each_of([{"name": "source", "amount": "weight"}, {"name": "target",
 
 
 def publish_result_tables(tables: Mapping[str, DataFrame], destination: Sink | str) -> DataFrame:
-    """Replace the tables, read them back, and return ``(table_name, row_count, vertex_count, total)`` for each.
+    """Replace all the tables or none, read them back, and return their :func:`table_figures`."""
+    return table_figures(write_tables(sink_for(destination), tables))
+
+
+def roll_back_result_tables(spark: SparkSession, destination: Sink | str, table: str | None = None) -> DataFrame:
+    """Undo the newest publication, or the newest with ``table``, and return the figures of the tables that are back."""
+    sink = sink_for(destination)
+    restored = sink.roll_back(spark, table).incoming
+    if not restored:
+        return spark.createDataFrame([], "table_name string, row_count bigint, vertex_count bigint, total double")
+    return table_figures({name: sink.read(spark, name) for name in restored})
+
+
+def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Return ``(table_name, row_count, vertex_count, total)`` for node and link tables.
 
     ``vertex_count`` counts distinct names, and ``total`` sums the symbol sizes or weights. An empty table gives zeros.
     """
-    written = write_tables(sink_for(destination), tables)
     mentions = [
         rows.selectExpr(
             f"{literal(name)} AS table_name",
             *([_LINK_ENDS] if "source" in rows.columns else ["name", "symbolSize AS amount"]),
         )
-        for name, rows in written.items()
+        for name, rows in tables.items()
     ]
     names = literal_rows(mentions[0].sparkSession, ({"table_name": name} for name in tables))
     return aggregate(

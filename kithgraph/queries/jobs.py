@@ -9,9 +9,10 @@ from kithgraph.plans import community_detection, link_prediction, publishing, re
 from kithgraph.plans.edge_maintenance import EdgeStore, TriangleStore
 from kithgraph.plans.prediction_refresh import PredictionStore
 from kithgraph.queries.inputs import load_contacts, load_seeds, run_search
-from kithgraph.runtime.scratch import new_workspace, scratch_path, scratch_scope
+from kithgraph.runtime.scratch import materialize, new_workspace, scratch_path, scratch_scope
 from kithgraph.runtime.threads import run_together
-from kithgraph.sources.sinks import Sink
+from kithgraph.settings import PredictionSettings
+from kithgraph.sources.sinks import Sink, sink_for
 from kithgraph.sources.tables import load_table
 from kithgraph.sources.text import write_feed
 
@@ -51,6 +52,21 @@ def publish_result_tables(spark: SparkSession, folder: str, destination: Sink |
     return publishing.publish_result_tables(communities | links, destination or new_workspace(spark, "tables"))
 
 
+def roll_back_result_tables(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
+    """Publish the link tables, replace them by a trial with decay 0.5, roll that back, and confirm both versions."""
+    sink = sink_for(destination or new_workspace(spark, "tables"), keep_previous=True)
+    inputs = materialize(load_contacts(spark, folder)), load_table(spark, folder, "heldout_links")
+    usual, trial = run_together(
+        spark,
+        partial(link_prediction.prediction_tables, *inputs),
+        partial(link_prediction.prediction_tables, *inputs, PredictionSettings(decay=0.5)),
+    )
+    sink.replace(usual)
+    on_trial = materialize(publishing.publish_result_tables(trial, sink))
+    restored = publishing.roll_back_result_tables(spark, sink, "tlp_link")
+    return on_trial.selectExpr("'trial' AS version", "*").union(restored.selectExpr("'restored'", "*"))
+
+
 def resume_community_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a search after step 1, continue it from its stored state alone, and return the members."""
     inputs = load_table(spark, folder, "graph_edges"), load_seeds(spark, folder), new_workspace(spark, "search")

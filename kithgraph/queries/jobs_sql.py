@@ -52,6 +52,26 @@ WITH figures(names, row_count, vertex_count, total) AS (
 )
 SELECT unnest(names) AS table_name, row_count, vertex_count, total FROM figures"""
 
+ROLL_BACK_RESULT_TABLES = f"""
+WITH {CONTACT_TABLES},
+runs(run, decay) AS (VALUES ('trial', 0.5::DOUBLE), ('restored', 0.8::DOUBLE)),
+logs AS (SELECT run, decay, 5 AS windows, src, dst, ts FROM valid, runs), {SCORING_TABLES},
+drawn AS (
+    SELECT run, 'tlp_link' AS table_name, src AS source, dst AS target, score AS weight FROM scores
+    UNION ALL SELECT run, 'tlp_link_test', src, dst, 1 FROM heldout_links, runs
+              WHERE src IS NOT NULL AND dst IS NOT NULL
+),
+link_figures(run, table_name, n, ends, total) AS (SELECT run, table_name, {_LINK_FIGURES} FROM drawn GROUP BY 1, 2),
+figures AS (
+    FROM link_figures
+    UNION ALL SELECT run, unnest(['tlp_node', 'tlp_node_test']), ends, ends, 10 * ends FROM link_figures
+              WHERE table_name = 'tlp_link'
+)
+SELECT run AS version, table_name, coalesce(n, 0) AS row_count, coalesce(ends, 0) AS vertex_count,
+       coalesce(total, 0) AS total
+FROM (SELECT run, unnest(['tlp_link', 'tlp_link_test', 'tlp_node', 'tlp_node_test']) AS table_name FROM runs)
+LEFT JOIN figures USING (run, table_name)"""
+
 REFRESH_LINK_PREDICTIONS = f"""
 WITH {CONTACT_TABLES},
 logs AS (

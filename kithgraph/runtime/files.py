@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,18 +28,39 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet, on the same file system."""
+    """Give a file or folder a name that is not taken yet, on the same file system."""
     file_system, new_path = resolve(spark, target)
     file_system.mkdirs(new_path.getParent())
     if file_system.exists(new_path) or not file_system.rename(resolve(spark, source)[1], new_path):
         raise OSError(f"cannot move {source} to {target}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is not there yet."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def staging_path(parent: str, token: str) -> str:
+    """Name a folder that Spark's readers ignore."""
+    return f"{parent}/_staging-{token}"
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder, which Spark's readers ignore, and remove it with whatever the block leaves in it."""
-    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+def staging_folder(spark: SparkSession, parent: str, token: str | None = None) -> Iterator[str]:
+    """Make a new folder at :func:`staging_path`, and remove it with whatever the block leaves in it."""
+    folder = staging_path(parent, token or uuid.uuid4().hex)
     file_system, path = resolve(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
     file_system.mkdirs(path)
     try:
         yield folder

@@ -1,45 +1,64 @@
 """Destinations for result tables: a folder of Parquet tables, or a database reached over JDBC.
 
-Tables are replaced together. All are written under staging names first, and take their places only once every one of
-them is complete, so a job that fails leaves the last good tables as they were.
+Tables are replaced together. All are written under staging names first, and then take their places in one journalled
+swap; see :mod:`kithgraph.sources.swaps`. Wherever a job fails or is killed, a sink reads either all the old tables or
+all the new ones, and a finished publication can be rolled back.
 """
 
-import re
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from os import PathLike
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from kithgraph.runtime import files
 from kithgraph.runtime.threads import run_together
+from kithgraph.sources.database import Database, DatabaseSwapper
+from kithgraph.sources.folder_swaps import FolderSwapper
+from kithgraph.sources.swaps import Swap, Swapper, new_token, token_of
 
-# How a table is renamed in the databases, named as in their URLs, that do not take the usual statement.
-_USUAL_RENAME = "ALTER TABLE {} RENAME TO {}"
-_RENAMES = {"db2": "RENAME TABLE {} TO {}", "derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 _DEFAULT_CONNECTIONS = 10
 
 
-class Sink(Protocol):
+class Sink(ABC):
     """A place that holds named tables."""
 
+    @abstractmethod
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the named tables, or none of them if one cannot be written. None of their older rows stay."""
+        """Replace all the named tables, or raise and replace none. None of their older rows stay."""
 
+    @abstractmethod
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read the table ``name`` back. Its ``schema``, if known, may save a look at the table."""
+        """Read the last finished version of a table. Its ``schema``, if known, may save a look at the table."""
+
+    def roll_back(self, spark: SparkSession, name: str | None = None) -> Swap:
+        """Undo the newest publication, or the newest that holds the table ``name``, for all its tables at once."""
+        return self._swapper(spark).roll_back(name)
+
+    def recover(self, spark: SparkSession) -> list[Swap]:
+        """Put back the old tables of swaps whose process died, for clients that read the tables directly.
+
+        Call this only while no job publishes here. The next publication of the same tables does it by itself.
+        """
+        return self._swapper(spark).recover()
+
+    def history(self, spark: SparkSession) -> list[Swap]:
+        """List all publications and rollbacks, failed ones too, oldest first."""
+        return self._swapper(spark).history()
+
+    @abstractmethod
+    def _swapper(self, spark: SparkSession) -> Swapper:
+        """Reach the tables and the journal."""
 
 
 @dataclass(frozen=True)
-class FolderSink:
+class FolderSink(Sink):
     """Keeps each table as Parquet in ``<folder>/<name>``.
 
-    A table that is replaced is never deleted. It is kept in ``<folder>/_previous``, for its owner to restore or remove.
+    A table that is replaced is never deleted. It is kept in ``<folder>/_previous`` until its owner removes it.
     """
 
     folder: str
@@ -52,52 +71,55 @@ class FolderSink:
         return self.folder
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write the tables side by side, then move them into place."""
-        spark = _session_of(tables)
-        with files.staging_folder(spark, self.folder) as staging:
+        spark, token = _session_of(tables), new_token()
+        with files.staging_folder(spark, self.folder, token) as staging:
             run_together(spark, *(partial(rows.write.parquet, f"{staging}/{name}") for name, rows in tables.items()))
-            for name in tables:
-                if files.exists(spark, f"{self.folder}/{name}"):
-                    files.move(spark, f"{self.folder}/{name}", f"{self.folder}/_previous/{name}-{uuid.uuid4().hex}")
-                files.move(spark, f"{staging}/{name}", f"{self.folder}/{name}")
+            self._swapper(spark).publish(token, list(tables))
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read the table ``name`` back."""
-        return spark.read.load(f"{self.folder}/{name}", format="parquet", schema=schema)
+        return spark.read.load(self._swapper(spark).paths_to_read(name), format="parquet", schema=schema)
+
+    def _swapper(self, spark: SparkSession) -> FolderSwapper:
+        return FolderSwapper(spark, self.folder)
 
 
 @dataclass(frozen=True)
-class JdbcSink:
+class JdbcSink(Sink):
     """Keeps the tables in the database at ``url``.
 
     ``properties`` are Spark's JDBC options, such as ``user``, ``password``, ``batchsize`` and ``numPartitions``. Both
-    fields can hold credentials, so neither shows when the sink is printed.
+    fields can hold credentials, so neither shows when the sink is printed. Replaced tables are dropped once the swap
+    is done, unless ``keep_previous`` leaves them for a rollback.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    keep_previous: bool = False
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Fill staging tables, every partition over its own connection, then rename them in one transaction."""
-        spark = _session_of(tables)
-        staged = {name: f"{name}_{uuid.uuid4().hex[:8]}" for name in tables}
-        rename = _RENAMES.get(re.split("[:/]", self.url)[1], _USUAL_RENAME)
+        spark, token = _session_of(tables), new_token()
+        database, swapper = self._database(spark), self._swapper(spark)
+        staged = {swapper.staged(token, name): rows for name, rows in tables.items()}
         try:
-            writers = (partial(rows.write.jdbc, self.url, staged[name]) for name, rows in tables.items())
-            run_together(spark, *(partial(write, properties=dict(self.properties)) for write in writers))
-            self._drop_then(spark, list(staged), [rename.format(staged[name], name) for name in staged])
+            run_together(spark, *(partial(database.write, rows, table) for table, rows in staged.items()))
+            swap = swapper.publish(token, list(tables))
         except Exception:
-            self._drop_then(spark, list(staged.values()), [])
+            # While the swap is open, recovery tells from the staged tables which renames have happened.
+            if all(token_of(unfinished.id) != token for unfinished in swapper.open_swaps()):
+                swapper.drop(staged)
             raise
+        if not self.keep_previous:
+            swapper.drop(aside for _, aside in swapper.moves_out(swap))
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read the table ``name`` back over several connections, with the schema that the database reports.
+        """Read a table over several connections, with the schema that the database reports.
 
         The rows are divided by their first integer column, or else by the last digit of their first text, which in a
         link table ends a vertex id.
         """
-        read = partial(spark.read.jdbc, self.url, name, properties=dict(self.properties))
-        columns, quoted = read().schema, self._dialect(spark).quoteIdentifier
+        table = self._swapper(spark).table_to_read(name)
+        read = partial(spark.read.jdbc, self.url, table, properties=dict(self.properties))
+        columns, quoted = read().schema, self._database(spark).quoted
         numbers = [quoted(column.name) for column in columns if isinstance(column.dataType, IntegralType)]
         texts = [quoted(column.name) for column in columns if isinstance(column.dataType, StringType)]
         if numbers:
@@ -108,46 +130,26 @@ class JdbcSink:
             return read(predicates=[*digits, f"{texts[0]} IS NULL OR NOT ({' OR '.join(digits)})"])
         return read()
 
-    def _drop_then(self, spark: SparkSession, tables: list[str], statements: list[str]) -> None:
-        """Drop those of the tables that exist and run the statements, as one transaction where the database can."""
-        utilities = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
-        with self._connection(spark, tables[0]) as connection:
-            present = [name for name in tables if utilities.tableExists(connection, self._options(spark, name))]
-            connection.setAutoCommit(False)
-            try:
-                for sql in [*(f"DROP TABLE {name}" for name in present), *statements]:
-                    connection.createStatement().executeUpdate(sql)
-                connection.commit()
-            except Exception:
-                connection.rollback()
-                raise
-
-    @contextmanager
-    def _connection(self, spark: SparkSession, table: str) -> Iterator:
-        connection = self._dialect(spark).createConnectionFactory(self._options(spark, table)).apply(-1)
-        try:
-            yield connection
-        finally:
-            connection.close()
-
-    def _dialect(self, spark: SparkSession):
-        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+    def _swapper(self, spark: SparkSession) -> DatabaseSwapper:
+        return DatabaseSwapper(self._database(spark))
 
-    def _options(self, spark: SparkSession, table: str):
-        options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite")
-        return options(self.url, table, spark._jvm.PythonUtils.toScalaMap(dict(self.properties)))
+    def _database(self, spark: SparkSession) -> Database:
+        return Database(spark, self.url, self.properties)
 
 
-def sink_for(destination: Sink | str | PathLike, properties: Mapping[str, str] | None = None) -> Sink:
+def sink_for(
+    destination: Sink | str | PathLike, properties: Mapping[str, str] | None = None, keep_previous: bool = False
+) -> Sink:
     """Take a ``jdbc:`` URL as a database and any other string or path as a folder; a sink is returned as it is."""
     if not isinstance(destination, (str, PathLike)):
         return destination
-    destination = str(destination)
-    return JdbcSink(destination, properties or {}) if destination.startswith("jdbc:") else FolderSink(destination)
+    if str(destination).startswith("jdbc:"):
+        return JdbcSink(str(destination), properties or {}, keep_previous)
+    return FolderSink(str(destination))
 
 
 def write_tables(sink: Sink, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace all ``tables`` and return them as read back from the sink."""
+    """Replace all ``tables`` or none, and return them as read back from the sink."""
     sink.replace(tables)
     return {name: sink.read(rows.sparkSession, name, rows.schema) for name, rows in tables.items()}
 
