@@ -15,7 +15,7 @@ _STEPS_PER_CHECKPOINT = 6
 
 
 def ascent_pointers(graph: Graph, scores: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Return ``(*by, id, next_id)`` for every vertex, or only for the distinct ``(*by, id)`` in ``among``.
+    """Return ``(*by, id, next_id)`` for every vertex, or only for the distinct ``(*by, id)`` or ``(id)`` in ``among``.
 
     A vertex points to its highest-scoring neighbour if that is higher than itself. On level ground it can only go
     against the direction in which an edge was listed, so pointers may form cycles. Ties go to the smallest id, and
@@ -23,11 +23,10 @@ def ascent_pointers(graph: Graph, scores: DataFrame, among: DataFrame | None = N
     """
     keys = [*graph.by, "id"]
     levels = scores.selectExpr(*keys, f"{vertex_level()} AS level")
-    walkers = levels if among is None else levels.join(among, keys, "left_semi")
+    walkers = levels if among is None else levels.join(among, among.columns, "left_semi")
     arcs = graph.from_neighbors(levels, graph.at_vertices(walkers.withColumnRenamed("level", "own_level")))
-    offers = arcs.where("level > own_level OR (level = own_level AND incoming > 0)").select(*keys, "nbr", "level")
-    staying = walkers.selectExpr(*keys, "id AS nbr", "double('-infinity') AS level")
-    return aggregate(offers.union(staying), keys, next_id="min(struct(-level, nbr)).nbr")
+    offered = "level > own_level OR (level = own_level AND incoming > 0)"
+    return aggregate(arcs, keys, next_id=f"coalesce(min(if({offered}, struct(-level, nbr), NULL)).nbr, id)")
 
 
 def walk_seeds(pointers: DataFrame, seeds: DataFrame, max_steps: int, by: Sequence[str] = ()) -> DataFrame:

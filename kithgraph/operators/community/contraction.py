@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
-from kithgraph.runtime.frames import aggregate, each_of, stack, structs
-from kithgraph.runtime.scratch import materialize, store
+from kithgraph.runtime.frames import aggregate, each_of, stack
+from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import HotKeys, fair_share, tile_side, tiled_join
 
 # A bound on the rows that a join can bring to one contracted vertex: its links or its members.
@@ -37,14 +37,9 @@ _EDGE_ROWS = each_of(
     ]
 )
 
-# A link after the move, followed by what it takes from the degree of each end and adds to the inside weight.
-_LINK_AND_LOSSES = structs(
-    [
-        {"src": "src", "dst": "dst", "is_link": "true", "inside_edges": "0L", "degree": "0L"},
-        {"src": "src", "dst": "src", "is_link": "false", "inside_edges": "if(within, spent, 0)", "degree": "-spent"},
-        {"src": "dst", "dst": "dst", "is_link": "false", "inside_edges": "0L", "degree": "-spent"},
-    ]
-)
+_LINK_FIGURES = ("forward", "backward", "bundle", "outer_degree")
+# The weight that a link, with its ends moved to ``a`` and ``b``, takes from the degree of each.
+_SPENT = "CASE WHEN free THEN greatest(bundle - 1L, 0L) WHEN a = b THEN forward + backward + bundle ELSE 0L END"
 
 
 @dataclass(frozen=True)
@@ -52,15 +47,20 @@ class ContractedGraph:
     """A graph in which one vertex can stand for a whole community.
 
     Attributes:
-        table: The links, with each vertex's figures on the row that pairs it with itself. Keeping both in one table
+        stored: The links, with each vertex's figures on the row that pairs it with itself. Keeping both in one table
             lets a single shuffle contract them.
         hubs: The vertices with too many links or members for one task.
     """
 
-    table: DataFrame
+    stored: Stored
     hubs: HotKeys
     keys: tuple[str, ...] = ()
 
+    @property
+    def table(self) -> DataFrame:
+        """The rows of links and vertices."""
+        return self.stored.frame
+
     @property
     def vertices(self) -> DataFrame:
         """``(*keys, id, collapsed, inside_edges, degree, in_community)``.
@@ -68,7 +68,8 @@ class ContractedGraph:
         An outer vertex has a row only if it has lost weight: ``collapsed`` is 0 and ``degree`` the change.
         """
         figures = "collapsed", "inside_edges", "degree", "inside_edges > 0 AS in_community"
-        return self.table.where("src = dst").selectExpr(*self.keys, "src AS id", *figures)
+        # With an id that is neither column as it stands, Spark shares one exchange between the joins at both ends.
+        return self.table.where("src = dst").selectExpr(*self.keys, "least(src, dst) AS id", *figures)
 
     @property
     def links(self) -> DataFrame:
@@ -105,9 +106,10 @@ def _closed_spokes(graph: Graph, centers: DataFrame) -> DataFrame:
     a hub next to a centre does not have its edges read.
     """
     by = graph.by
-    spokes = materialize(graph.at_vertices(centers).selectExpr(*by, "id AS src", "nbr AS dst"))
-    loops = graph.vertices.where("has_loop").select(*by, "id", "has_loop")
-    by_loop = graph.with_ends(spokes, loops, "left").where("src_has_loop OR dst_has_loop").select(*by, *PAIR)
+    loops = graph.vertices.where("has_loop").selectExpr(*by, "id", "has_loop")
+    ends = graph.with_ends(graph.at_vertices(centers).selectExpr(*by, "id AS src", "nbr AS dst"), loops, "left")
+    spokes = materialize(ends.selectExpr(*by, *PAIR, "src_has_loop OR dst_has_loop AS looped"))
+    by_loop = spokes.where("looped").drop("looped")
     rims = graph.hubs.join(spokes.withColumnRenamed("dst", "id"), graph.upward_lists, [*by, "id"], "src")
     triangles = rims.selectExpr(*by, "src", "id", "explode(above) AS dst").join(spokes, [*by, *PAIR], "left_semi")
     return by_loop.union(triangles.selectExpr(*by, "src", "explode(array(id, dst))"))
@@ -161,33 +163,34 @@ def contract_graph(links: DataFrame, states: DataFrame, hubs: HotKeys, keys: Seq
     """
     joining = states.where("in_community").selectExpr(*keys, "id", "community_id AS to")
     moved = hubs.join_ends(links, joining, keys, "left").selectExpr(
-        "* EXCEPT (src, dst)",
-        "least(coalesce(src_to, src), coalesce(dst_to, dst)) AS src",
-        "greatest(coalesce(src_to, src), coalesce(dst_to, dst)) AS dst",
+        *keys,
+        *_LINK_FIGURES,
+        "least(coalesce(src_to, src), coalesce(dst_to, dst)) AS a",
+        "greatest(coalesce(src_to, src), coalesce(dst_to, dst)) AS b",
         "src_to IS NULL AND dst_to IS NULL AS free",
         "src_to = dst_to AS within",
-        "forward + backward + bundle AS weight",
     )
-    spending = moved.selectExpr(
-        "*", "CASE WHEN free THEN greatest(bundle - 1, 0) WHEN src = dst THEN weight ELSE 0 END AS spent"
+    # Only a bundle that is cut back between two vertices has to report to them in rows of its own, the sides 1 and 2.
+    sides = "explode(if(free AND bundle > 1L AND a <> b, array(0, 1, 2), array(0))) AS side"
+    effects = moved.selectExpr("*", f"{_SPENT} AS spent", sides).selectExpr(
+        *keys,
+        "if(side = 2, b, a) AS src",
+        "if(side = 1, a, b) AS dst",
+        "if(side = 0 AND free, forward, 0L) AS forward",
+        "if(side = 0 AND free, backward, 0L) AS backward",
+        "if(side = 0, if(free, 0L, forward + backward) + bundle - spent, 0L) AS bundle",
+        "if(a <> b AND side = 0, outer_degree, NULL) AS outer_degree",
+        "0L AS collapsed",
+        "if(within, spent, 0L) AS inside_edges",
+        "-spent * if(a = b, 2L, least(side, 1)) AS degree",
     )
-    effects = spending.selectExpr("* EXCEPT (src, dst)", f"inline(slice({_LINK_AND_LOSSES}, 1, if(spent > 0, 3, 1)))")
     parts = states.selectExpr(
-        *keys, "community_id AS src", "community_id AS dst", "collapsed", "inside_edges", "degree"
-    )
-    contracted = aggregate(
-        stack(effects, parts),
-        [*keys, *PAIR],
-        forward="sum(if(is_link AND free, forward, 0))",
-        backward="sum(if(is_link AND free, backward, 0))",
-        bundle="sum(if(is_link, if(free, bundle, weight) - spent, 0))",
-        outer_degree="max(outer_degree)",
-        collapsed="coalesce(sum(collapsed), 0)",
-        inside_edges="sum(inside_edges)",
-        degree="sum(degree)",
+        *keys, "community_id", "community_id", "0L", "0L", "0L", "bigint(NULL)", "collapsed", "inside_edges", "degree"
     )
+    sums = {name: f"sum({name})" for name in (*_LINK_FIGURES, "collapsed", "inside_edges", "degree")}
+    contracted = aggregate(effects.union(parts), [*keys, *PAIR], **sums | {"outer_degree": "max(outer_degree)"})
     stored = store(contracted, largest=MOST_ROWS_AT_A_VERTEX)
-    graph = ContractedGraph(stored.frame, HotKeys(), tuple(keys))
+    graph = ContractedGraph(stored, HotKeys(), tuple(keys))
     return replace(graph, hubs=crowded_vertices(graph.vertices, stored.totals["largest"], stored.rows, keys))
 
 

@@ -1,26 +1,27 @@
 """Grow and contract communities until they stop improving.
 
 One loop serves any number of independent searches. Each has its own fitness and stops by itself; the loop only
-learns how many are still moving.
+learns how many are still moving. A step writes the contracted graph and the states that follow from it. The figures of
+a single search, and the buckets of the graph that the next step will read, are observed during those two writes.
 """
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from kithgraph.functions.literals import double
+from kithgraph.functions.literals import double, literal
 from kithgraph.operators.community.contraction import center_offers, contract_graph, first_states
 from kithgraph.operators.community.offers import BOUNDARY_WEIGHT, FITNESS, INSIDE_WEIGHT, expand_once
-from kithgraph.operators.community.regions import Frontier, SharedRegions, Widened
+from kithgraph.operators.community.regions import Frontier, SharedRegions, View, Widened
+from kithgraph.operators.community.trail import Moves, Trail
 from kithgraph.operators.graph.model import Graph
-from kithgraph.runtime.frames import aggregate, literal_rows, stack
-from kithgraph.runtime.scratch import ScratchTables, materialize, store, tracked_tables
+from kithgraph.runtime.frames import aggregate, each_of, stack
+from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import HotKeys, join_across_runs
-from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 
 logger = logging.getLogger(__name__)
@@ -35,23 +36,43 @@ class Step:
 
     Attributes:
         links: The links of the contracted graph.
-        states: Its vertices, with the offer that each takes.
-        progress: One row per search still running, with its figures and the verdicts ``improved`` and ``moving``.
-        placement: ``(*keys, id, community_id)``, the contracted vertex in which each original vertex in view lies.
+        choices: Its vertices as states, with the offer that each takes.
+        trail: The moves that have led to it.
+        rating: For each search still running, its figures and the verdicts ``improved`` and ``moving``: a table, or
+            the one row of a single search.
         moving: The number of searches that go on to another contraction.
-        figures: The row of ``progress`` of a single search, if it is at hand.
-        scratch: The intermediate tables that hold this step and no other.
+        region: The stored original vertices in view, where they are more than the trail tells.
+        buckets: The buckets of the graph's arcs that the next step needs, if they are known.
+        scratch: The intermediate table that holds the links.
     """
 
     number: int
     links: DataFrame
-    states: DataFrame
-    progress: DataFrame
-    placement: DataFrame
-    hubs: HotKeys
+    choices: Moves
+    trail: Trail
+    rating: DataFrame | Mapping[str, Any]
     moving: int
-    figures: Mapping[str, Any] | None = None
-    scratch: ScratchTables | None = None
+    region: DataFrame | None = None
+    buckets: Sequence[int] | None = None
+    scratch: Stored | None = None
+
+    @property
+    def states(self) -> DataFrame:
+        """The vertices of the contracted graph, with the offer that each takes."""
+        return self.choices.states
+
+    @cached_property
+    def progress(self) -> DataFrame:
+        """The rating as a table."""
+        if isinstance(self.rating, DataFrame):
+            return self.rating
+        values = {name: literal(value) for name, value in self.rating.items()}
+        return self.links.sparkSession.sql("SELECT " + each_of([values | {"fitness": f"double({values['fitness']})"}]))
+
+    @cached_property
+    def placement(self) -> DataFrame:
+        """``(*keys, id, community_id)``: the contracted vertex in which each original vertex in view lies."""
+        return materialize(self.trail.placement()) if self.region is None else self.region
 
 
 @dataclass(frozen=True)
@@ -88,51 +109,44 @@ class Grower:
         graph = self.graph
         offers = center_offers(graph, centers, self.runs)
         offered = join_across_runs(offers, graph.vertices, [*graph.by, "id"], self.runs)
-        return self._take_step(self.regions.open(materialize(first_states(offered, self.keys))), None)
+        first = store(first_states(offered, self.keys).selectExpr("*", "true AS entering"))
+        trail = Trail(self.keys, (Moves(first.frame, first.path, graph.hubs),))
+        return self._take_step(self.regions.open(trail), trail, None)
 
     def steps_after(self, step: Step) -> Iterator[Step]:
         """Yield the remaining steps. They end because a search only goes on while its vertex count falls.
 
-        A single search needs only its newest step, so of the one before nothing is kept but its progress.
+        The links of a step are released as soon as the next one is stored.
         """
         while step.moving:
-            tables = step.links, step.states, step.placement
-            links, states, placement = (_of_searches(table, step, "moving", self.keys) for table in tables)
-            last, step = step, self._take_step(self.regions.widen(links, states, placement, step.hubs), step)
-            if last.scratch and not self.keys:
+            going_on = partial(_of_searches, step=step, condition="moving", keys=self.keys)
+            trail = step.trail.then(replace(step.choices, states=going_on(step.states)))
+            view = View(going_on(step.links), trail, step.region and going_on(step.region), step.buckets)
+            last, step = step, self._take_step(self.regions.widen(view), trail, step)
+            if last.scratch:
                 last.scratch.release()
             yield step
 
-    def _take_step(self, widened: Widened, last: Step | None) -> Step:
-        hubs = last.hubs if last else self.graph.hubs
+    def _take_step(self, widened: Widened, trail: Trail, last: Step | None) -> Step:
         threshold = self.settings.threshold if self.run_threshold is None else self.run_threshold
-        number = last.number + 1 if last else 0
-        with tracked_tables(self.graph.spark) as scratch:
-            contracted, placement = run_together(
-                self.graph.spark,
-                lambda: contract_graph(widened.links, widened.states, hubs, self.keys),
-                widened.store_placement,
-            )
-            expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
-            rate = self._rate_many if self.keys else self._rate_one
-            states, progress, moving, figures = rate(expanded, last, number)
-        return Step(number, contracted.links, states, progress, placement, contracted.hubs, moving, figures, scratch)
-
-    def _rate_one(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int, dict]:
-        """Store the states of a single search; its one row of progress comes with that write."""
-        bar = (last.figures or last.progress.first()) if last else {"absorbed": 0, "fitness": 0}
-        figures = _progress_figures(str(bar["absorbed"]), double(bar["fitness"]))
-        stored = store(states, **figures)
-        now = {name: stored.totals[name] for name in figures}
-        logger.info(
-            "step %d: %d vertices, fitness %s", number, self.graph.vertex_count - now["absorbed"], now["fitness"]
-        )
-        progress = literal_rows(self.graph.spark, [now])
-        return stored.frame, progress.withColumn("fitness", progress.fitness.cast("double")), int(now["moving"]), now
-
-    def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, DataFrame, int, None]:
-        """Store the states of many searches, and their progress as a table."""
-        keys, states = self.keys, materialize(states)
+        number, figures = last.number + 1 if last else 0, {} if self.keys else _figures_after(last)
+        contracted = contract_graph(widened.links, widened.states, trail.moves[-1].hubs, self.keys)
+        # A hub of the original graph can have many links in view even while it is an outer vertex.
+        hubs = self.graph.hubs.union(contracted.hubs)
+        expanded = expand_once(replace(contracted, hubs=hubs), threshold, self.settings.merge_threshold)
+        states = store(expanded, **figures, buckets=self.regions.buckets_needed)
+        if self.keys:
+            rating, moving = self._rate_many(states.frame, last, number)
+        else:
+            rating, moving = {name: states.totals[name] for name in figures}, int(states.totals["moving"])
+            vertices = self.graph.vertex_count - rating["absorbed"]
+            logger.info("step %d: %d vertices, fitness %s", number, vertices, rating["fitness"])
+        reached = contracted.links, Moves(states.frame, states.path, hubs), trail
+        return Step(number, *reached, rating, moving, widened.placement, states.totals["buckets"], contracted.stored)
+
+    def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, int]:
+        """Store the progress of many searches as a table."""
+        keys = self.keys
         if last:
             bars = last.progress.where("moving").selectExpr(*keys, "absorbed AS absorbed_bar", "fitness AS fitness_bar")
             rated = aggregate(stack(states, bars), keys, **_progress_figures("max(absorbed_bar)", "max(fitness_bar)"))
@@ -140,7 +154,13 @@ class Grower:
             rated = aggregate(states, keys, **_progress_figures("0", "0"))
         progress = store(rated, moving="count_if(moving)")
         logger.info("step %d: %d of %d searches go on", number, progress.totals["moving"], progress.rows)
-        return states, progress.frame, progress.totals["moving"], None
+        return progress.frame, progress.totals["moving"]
+
+
+def _figures_after(last: Step | None) -> dict[str, str]:
+    """The figures of a single search, which has those of its last step to beat."""
+    bar = last.rating if last else {"absorbed": 0, "fitness": 0}
+    return _progress_figures(str(bar["absorbed"]), double(bar["fitness"]))
 
 
 def _progress_figures(absorbed_bar: str, fitness_bar: str) -> dict[str, str]:
@@ -188,26 +208,27 @@ class Growth:
 
     def members(self) -> DataFrame:
         """Return ``(*keys, id, is_center)`` for the members; see :func:`community_members`."""
-        placement, states = (
-            stack(*(self._ended(step, table) for step in self._last_steps)) for table in ("placement", "states")
-        )
-        return community_members(placement, states, self.centers, self.keys)
+        last = self.steps[-1]
+        originals = last.trail.entered() if last.region is None else self._at_the_end("region")
+        return community_members(originals, self._at_the_end("states"), self.centers, self.keys)
 
     def assignments(self) -> DataFrame:
         """Return ``(*keys, id, community_id)`` for the original vertices that end in a community."""
-        keys, settled = self.keys, []
-        for step in self._last_steps:
-            communities = self._ended(step, "states").where("inside_edges > 0").selectExpr(*keys, "id AS community_id")
-            settled.append(step.hubs.join(step.placement, communities, [*keys, "community_id"], "id", "left_semi"))
-        return stack(*settled).select(*keys, "id", "community_id")
+        keys, last = self.keys, self.steps[-1]
+        placement = last.placement if last.region is None else self._at_the_end("region")
+        communities = self._at_the_end("states").where("inside_edges > 0").selectExpr(*keys, "id AS community_id")
+        hubs = reduce(HotKeys.union, (step.choices.hubs for step in self._last_steps))
+        settled = hubs.join(placement, communities, [*keys, "community_id"], "id", "left_semi")
+        return settled.select(*keys, "id", "community_id")
 
     @property
     def _last_steps(self) -> Sequence[Step]:
         """The steps at which a search may have stopped."""
         return self.steps if self.keys else self.steps[-1:]
 
-    def _ended(self, step: Step, table: str) -> DataFrame:
-        return _of_searches(getattr(step, table), step, "NOT moving", self.keys)
+    def _at_the_end(self, table: str) -> DataFrame:
+        """Take each search's rows of a table from the step at which it stopped."""
+        return stack(*(_of_searches(getattr(step, table), step, "NOT moving", self.keys) for step in self._last_steps))
 
 
 def grow_communities(grower: Grower, centers: DataFrame) -> Growth:

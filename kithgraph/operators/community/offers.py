@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.community.contraction import ContractedGraph, edge_rows
-from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.skew import repeat_rows
+from kithgraph.runtime.frames import aggregate
+from kithgraph.runtime.skew import repeat_rows, undivided_if_small
 
 # The rank of every offer to merge. Only communities get such offers, so among them the smallest id wins.
 MERGE_RANK = 0.5
@@ -22,6 +22,13 @@ INSIDE_WEIGHT = "coalesce(sum(inside_edges), 0)"
 BOUNDARY_WEIGHT = "coalesce(sum(boundary), 0)"
 FITNESS = f"try_divide({INSIDE_WEIGHT}, {INSIDE_WEIGHT} + {BOUNDARY_WEIGHT})"
 
+_BETWEEN = "(src_in_community AND dst_in_community)"
+# The highest rank among the offers of a link's rows: the heaviest row from ``src``, and one listed backward.
+_FORWARD_WEIGHT = "nullif(greatest(bundle, least(forward, 1)), 0)"
+_LINK_RANK = f"""if({_BETWEEN}, {double(MERGE_RANK)}, greatest(
+    if({_FORWARD_WEIGHT} / if(src_in_community, dst_degree, src_degree) > needed, {_FORWARD_WEIGHT} / src_degree, NULL),
+    if(backward > 0 AND 1 / if(src_in_community, dst_degree, src_degree) > needed, 1 / dst_degree, NULL)))"""
+
 
 def attraction_offers(graph: ContractedGraph, threshold: float | Column = 0.8) -> DataFrame:
     """Return ``(*keys, id, community_id, share, offer_rank)`` for each kind of edge row that attracts its free end.
@@ -47,37 +54,43 @@ def merge_offers(graph: ContractedGraph, merge_threshold: float = 0.5) -> DataFr
 def expand_once(graph: ContractedGraph, threshold: float | Column = 0.8, merge_threshold: float = 0.5) -> DataFrame:
     """Let every vertex take its highest-ranked offer, the smallest id on a tie, and return the new states.
 
-    All vertices choose at once, so one that joins B keeps B's id even while B merges into A. The states have three
-    more columns: ``offered``; ``entering``, for an outer vertex that has just got its first offer; and ``boundary``, a
-    community's edge weight towards free vertices before the move. ``threshold`` may be an expression over the keys,
-    to give each search its own.
+    All vertices choose at once, so one that joins B keeps B's id even while B merges into A. The states have four more
+    columns: ``offered``; ``entering``, for an outer vertex that has just got its first offer; that vertex's
+    ``outer_degree``; and ``boundary``, which adds up to the communities' edge weight towards free vertices before the
+    move. ``threshold`` may be an expression over the keys, to give each search its own.
+
+    A link makes an offer if its heaviest row does, and only to the end that can move: the free one, or the larger id.
     """
-    heard = _judged_rows(graph, threshold, merge_threshold).where("between_communities OR offered_id IS NOT NULL")
-    received = heard.selectExpr(
-        *graph.keys,
-        "explode(if(between_communities, array(src, dst), array(if(src_in_community, dst, src)))) AS id",
-        "if(offered_id IS NULL, NULL, struct(-offer_rank, offered_id)) AS offer",
-        "if(between_communities, weight * copies, 0) AS shared",
-        "outer_degree",
+    ends = _with_ends(graph, undivided_if_small(graph.stored), threshold)
+    heaviest = "greatest(bundle, least(forward + backward, 1L))"
+    heard = ends.selectExpr(
+        "*",
+        "if(src_in_community, dst, src) AS id",
+        f"if({heaviest} > 0L, {_offered_id(heaviest, merge_threshold)}, NULL) AS offer",
     )
+    # From a threshold of one half no vertex can be attracted twice, so the ranks need not be worked out.
+    unrivalled = not isinstance(threshold, Column) and threshold >= 0.5
     chosen = aggregate(
-        stack(graph.vertices, received),
+        heard.where(f"src = dst OR {_BETWEEN} OR offer IS NOT NULL"),
         [*graph.keys, "id"],
-        offer="min(offer).offered_id",
+        offer="min(offer)" if unrivalled else f"min(if(offer IS NULL, NULL, struct(-{_LINK_RANK}, offer))).offer",
         outer_degree="max(outer_degree)",
-        **{name: f"coalesce(sum({name}), 0)" for name in ("collapsed", "inside_edges", "degree", "shared")},
+        shared=f"sum(if({_BETWEEN}, 2L * (forward + backward + bundle), 0L))",
+        **{name: f"sum({name})" for name in ("collapsed", "inside_edges", "degree")},
     )
+    entering = "offer IS NOT NULL AND collapsed = 0L"
     return chosen.selectExpr(
         *graph.keys,
         "id",
         "coalesce(offer, id) AS community_id",
-        "inside_edges > 0 OR offer IS NOT NULL AS in_community",
+        "inside_edges > 0L OR offer IS NOT NULL AS in_community",
         "offer IS NOT NULL AS offered",
-        "offered AND collapsed = 0 AS entering",
-        "if(entering, 1, collapsed) AS collapsed",
+        f"{entering} AS entering",
+        f"if({entering}, 1L, collapsed) AS collapsed",
         "inside_edges",
-        "if(entering, outer_degree + degree, degree) AS degree",
-        "if(inside_edges > 0, degree - shared, 0) AS boundary",
+        f"if({entering}, outer_degree + degree, degree) AS degree",
+        f"if({entering}, outer_degree, NULL) AS outer_degree",
+        "if(inside_edges > 0L, degree - shared, 0L) AS boundary",
     )
 
 
@@ -92,20 +105,34 @@ def community_fitness(states: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def _judged_rows(graph: ContractedGraph, threshold: float | Column, merge_threshold: float) -> DataFrame:
     """Give each edge row at a community its ``ratio``, its ``offer_rank`` and the ``offered_id``, if it makes one."""
-    keys = graph.keys
-    rows = edge_rows(graph.links, [*keys, "outer_degree"])
-    ends = graph.hubs.join_ends(rows, graph.vertices, keys, "left").selectExpr(
+    ends = _with_ends(graph, edge_rows(graph.links, [*graph.keys, "outer_degree"]), threshold)
+    return ends.where("src_in_community OR dst_in_community").selectExpr(
+        "*",
+        f"{_BETWEEN} AS between_communities",
+        f"{_ratio('weight')} AS ratio",
+        f"if({_BETWEEN}, {double(MERGE_RANK)}, weight / src_degree) AS offer_rank",
+        f"{_offered_id('weight', merge_threshold)} AS offered_id",
+    )
+
+
+def _with_ends(graph: ContractedGraph, rows: DataFrame, threshold: float | Column) -> DataFrame:
+    """Add ``in_community`` and ``degree`` for both ends, and the threshold as ``needed``."""
+    ends = graph.hubs.join_ends(rows, graph.vertices, graph.keys, "left").selectExpr(
         *rows.columns,
         *(f"coalesce({end}_in_community, false) AS {end}_in_community" for end in PAIR),
-        *(f"coalesce({end}_degree, 0) + if({end}_collapsed > 0, 0, outer_degree) AS {end}_degree" for end in PAIR),
-    )
-    return ends.where("src_in_community OR dst_in_community").withColumn("needed", F.lit(threshold)).selectExpr(
-        "*",
-        "src_in_community AND dst_in_community AS between_communities",
-        """weight / CASE WHEN NOT src_in_community THEN src_degree
-                         WHEN NOT dst_in_community THEN dst_degree
-                         ELSE src_degree + dst_degree - weight END AS ratio""",
-        f"if(between_communities, {double(MERGE_RANK)}, weight / src_degree) AS offer_rank",
-        f"""CASE WHEN between_communities THEN if(ratio > {double(merge_threshold)}, least(src, dst), NULL)
-                 WHEN ratio > needed THEN if(src_in_community, src, dst) END AS offered_id""",
+        *(f"coalesce({end}_degree, 0L) + if({end}_collapsed > 0L, 0L, outer_degree) AS {end}_degree" for end in PAIR),
     )
+    return ends.withColumn("needed", F.lit(threshold))
+
+
+def _ratio(weight: str) -> str:
+    """SQL for a row's share of its free end's edge weight, or else of all edge weight at its two communities."""
+    return f"""{weight} / CASE WHEN NOT src_in_community THEN src_degree
+                               WHEN NOT dst_in_community THEN dst_degree
+                               ELSE src_degree + dst_degree - {weight} END"""
+
+
+def _offered_id(weight: str, merge_threshold: float) -> str:
+    """SQL for the id that a row of that ``weight`` offers, or null."""
+    return f"""CASE WHEN {_ratio(weight)} > if({_BETWEEN}, {double(merge_threshold)}, needed)
+                    THEN least(if(src_in_community, src, NULL), if(dst_in_community, dst, NULL)) END"""

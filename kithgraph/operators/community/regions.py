@@ -5,13 +5,14 @@ searches per graph. :class:`SharedRegions` prepares two tables once so that thou
 even if many of them swallow the same hub.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import PAIR
+from kithgraph.operators.community.trail import Trail
 from kithgraph.operators.graph.model import Graph, essential_arcs
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
@@ -22,57 +23,65 @@ from kithgraph.runtime.threads import run_together
 _NOBODY, _DEPENDANTS, _EVERYBODY = 0, 1, 2
 
 
+class View(NamedTuple):
+    """What the searches that go on have in view after a step.
+
+    The ``trail`` ends with the moves that are to be made, and ``buckets`` is the value of ``buckets_needed`` for them.
+    """
+
+    links: DataFrame
+    trail: Trail
+    placement: DataFrame | None
+    buckets: Sequence[int] | None
+
+
 class Widened(NamedTuple):
     """The input of the next contraction.
 
     Attributes:
         links: The links so far, and those that have come into view.
         states: The states so far, and those of any newcomers.
-        store_placement: Returns the stored table of the original vertices in view, ``(*keys, id, community_id, ...)``.
-            The contraction does not wait for it.
+        placement: The stored original vertices in view, ``(*keys, id, community_id, ...)``, if they are more than
+            the trail tells.
     """
 
     links: DataFrame
     states: DataFrame
-    store_placement: Callable[[], DataFrame]
+    placement: DataFrame | None = None
 
 
 class Frontier:
     """A vertex brings all its edges into view when it is a centre or gets its first offer.
 
     Those edges are looked up in the graph's table by vertex, so a step moves nothing but the frontier and its edges.
+    No table is written for it: the trail tells which vertices are in view.
+
+    Attributes:
+        buckets_needed: A SQL aggregate over states: the buckets that their entering vertices touch, or null if unknown.
     """
 
     def __init__(self, graph: Graph, keys: Sequence[str]):
         self._graph = graph
         self._keys = tuple(keys)
         self._arcs = graph.by_vertex
+        hub_enters = f"max(outer_degree) > {graph.adjacency.hub_size}"
+        self.buckets_needed = f"if({hub_enters}, NULL, {self._arcs.touched_by('entering')})"
 
-    def open(self, states: DataFrame) -> Widened:
+    def open(self, trail: Trail) -> Widened:
         """Start from the first states of the centres and of the vertices that they made an offer to."""
-        placement = states.select(*self._keys, "id", "community_id")
-        return Widened(self._links_brought(placement.selectExpr("*", "true AS entering")), states, lambda: placement)
-
-    def widen(self, links: DataFrame, states: DataFrame, placement: DataFrame, hubs: HotKeys) -> Widened:
-        """Follow the moves in ``states`` and add the edges of the vertices that enter."""
-        keys = self._keys
-        entering = states.where("entering").select(*keys, "id", "community_id", "entering")
+        return Widened(self._links_brought(trail), trail.moves[-1].states)
 
-        def store_placement() -> DataFrame:
-            moves = states.where("offered").selectExpr(*keys, "id AS community_id", "community_id AS onward")
-            moved = hubs.join(placement, moves, [*keys, "community_id"], "id", "left")
-            stayers = moved.selectExpr(*keys, "id", "coalesce(onward, community_id) AS community_id")
-            return materialize(stayers.union(entering.drop("entering")))
+    def widen(self, view: View) -> Widened:
+        """Add the edges of the vertices that enter with the last moves."""
+        return Widened(view.links.union(self._links_brought(view.trail, view.buckets)), view.trail.moves[-1].states)
 
-        return Widened(links.unionByName(self._links_brought(stack(placement, entering))), states, store_placement)
-
-    def _links_brought(self, touched: DataFrame) -> DataFrame:
-        """Return the pairs at the ``entering`` vertices, each once, except those that an earlier one has brought."""
+    def _links_brought(self, trail: Trail, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Return the pairs at the entering vertices, each once, except those that an earlier one has brought."""
         graph, keys = self._graph, self._keys
-        arcs = self._arcs.at(touched.where("entering").select(*keys, "id"))
-        marks = touched.selectExpr(*keys, "id AS nbr", "entering IS NOT NULL AS also_entering")
+        arcs = self._arcs.at(trail.moves[-1].states.where("entering").selectExpr(*keys, "id"), touched=buckets)
+        marks = trail.entered().toDF(*keys, "nbr", "also_entering")
         unseen = graph.hubs.join(arcs, marks, [*keys, "nbr"], "id", "left").where(
-            "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0)))"
+            "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0L)))"
         )
         return unseen.selectExpr(
             *keys,
@@ -97,6 +106,8 @@ class SharedRegions:
     to, whether it was ever in a community and so had its edges ``bundled``, and whom it has ``called`` in.
     """
 
+    buckets_needed = "NULL"
+
     def __init__(self, graph: Graph, keys: Sequence[str], min_threshold: float):
         self._graph = graph
         self._keys = tuple(keys)
@@ -106,8 +117,9 @@ class SharedRegions:
             graph.spark, lambda: materialize(calls), lambda: materialize(graph.upward_pairs())
         )
 
-    def open(self, states: DataFrame) -> Widened:
+    def open(self, trail: Trail) -> Widened:
         """Start the regions from the first states of the centres and of the vertices that they made an offer to."""
+        states = trail.moves[-1].states
         placed = states.selectExpr(
             *self._keys,
             "id",
@@ -121,14 +133,14 @@ class SharedRegions:
         )
         return self._admit(placed, states)
 
-    def widen(self, links: DataFrame, states: DataFrame, placement: DataFrame, hubs: HotKeys) -> Widened:
-        """Follow the moves in ``states`` and admit the vertices that they make relevant.
+    def widen(self, view: View) -> Widened:
+        """Follow the last moves and admit the vertices that they make relevant.
 
         A former community that has turned free is about to have its bundles cut back to weight 1, which changes the
         degree of all its neighbours, so its members call everybody.
         """
-        keys = self._keys
-        before = placement.selectExpr(
+        keys, states, hubs = self._keys, view.trail.moves[-1].states, view.trail.moves[-1].hubs
+        before = view.placement.selectExpr(
             *keys, "id", "community_id AS lay_in", "bundled AS was_bundled", "called AS had_called"
         )
         moves = states.selectExpr(*keys, "id AS lay_in", "community_id", "in_community")
@@ -142,7 +154,7 @@ class SharedRegions:
         )
         widened = self._admit(placed, states)
         sums = {name: f"sum({name})" for name in ("forward", "backward", "bundle")}
-        merged = aggregate(links.unionByName(widened.links), [*keys, *PAIR], **sums, outer_degree="bigint(NULL)")
+        merged = aggregate(view.links.unionByName(widened.links), [*keys, *PAIR], **sums, outer_degree="bigint(NULL)")
         return widened._replace(links=merged)
 
     def _admit(self, placed: DataFrame, states: DataFrame) -> Widened:
@@ -169,7 +181,7 @@ class SharedRegions:
         free = newcomers.selectExpr(
             *keys, "id", "community_id", "false AS in_community", "1L AS collapsed", "0L AS inside_edges", "degree"
         )
-        return Widened(self._links_brought(placement), stack(states, free), lambda: placement)
+        return Widened(self._links_brought(placement), stack(states, free), placement)
 
     def _links_brought(self, placement: DataFrame) -> DataFrame:
         """Lead each new pair to the vertex in which its far end lies, as a bundle if that end has been bundled."""

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -77,12 +78,12 @@ def score_and_walk(
 
     ``runs`` names further columns of ``seeds`` that keep walks apart. A one-step walk needs only the seeds' pointers.
     """
-    known_seeds = seed_vertices(graph, seeds, runs)
-    scores, walkers = run_together(
-        graph.spark,
-        lambda: store(vertex_scores(graph, settings.sigma), top="coalesce(max(score), 0)"),
-        lambda: materialize(known_seeds),
-    )
+    store_scores = partial(_store_scores, graph, settings.sigma)
+    if settings.max_steps == 1 and not runs:
+        scores = store_scores()
+        pointers = ascent_pointers(graph, scores.frame, among=seeds.select("id").distinct())
+        return scores, materialize(pointers.selectExpr(*graph.by, "next_id AS id").distinct())
+    scores, walkers = run_together(graph.spark, store_scores, lambda: materialize(seed_vertices(graph, seeds, runs)))
     if settings.max_steps == 1:
         pointers = ascent_pointers(graph, scores.frame, among=walkers.select(*graph.by, "id"))
     else:
@@ -90,6 +91,10 @@ def score_and_walk(
     return scores, materialize(walk_ends(pointers, walkers, settings.max_steps, graph.by).drop("walkers"))
 
 
+def _store_scores(graph: Graph, sigma: float) -> Stored:
+    return store(vertex_scores(graph, sigma), top="coalesce(max(score), 0)")
+
+
 def _walk_while_preparing(grower: Grower, seeds: DataFrame, runs: Sequence[str] = ()) -> tuple[Stored, DataFrame]:
     """Score and walk, while the tables that growth will need are laid out. Both start from the graph's hubs."""
     graph = grower.graph

@@ -38,10 +38,15 @@ class Adjacency:
         """The size of the largest set."""
         return self.sizes.totals["largest"]
 
+    @cached_property
+    def hub_size(self) -> int:
+        """The most arcs of one vertex that a task is given."""
+        return fair_share(self.arcs.sparkSession, self.sizes.totals["arcs"])
+
     @cached_property
     def hubs(self) -> HotKeys:
         """The vertices whose arcs are too many for one task."""
-        return self.larger_than(fair_share(self.arcs.sparkSession, self.sizes.totals["arcs"]))
+        return self.larger_than(self.hub_size)
 
     @cached_property
     def tiles(self) -> HotKeys:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from kithgraph.operators.community.contraction import MOST_ROWS_AT_A_VERTEX, crowded_vertices
 from kithgraph.operators.community.growth import Grower, Growth, Step
 from kithgraph.operators.community.search import score_and_walk
+from kithgraph.operators.community.trail import Moves, Trail
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import literal_rows, stack
+from kithgraph.runtime.skew import HotKeys
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings
 from kithgraph.sources.sinks import FolderSink, write_tables
@@ -56,8 +58,8 @@ class _SavedSearch:
     """The tables of a search, one batch per step. A step counts once its progress row, written last, is there."""
 
     def __init__(self, graph: Graph, folder: str, fingerprint: str):
-        self._spark = graph.spark
-        self._tables = {name: BatchLog(self._spark, f"{folder}/{name}") for name in ("links", "states", "placement")}
+        self._graph, self._spark = graph, graph.spark
+        self._tables = {name: BatchLog(self._spark, f"{folder}/{name}") for name in ("links", "states", "moves")}
         self._progress = BatchLog(self._spark, f"{folder}/progress")
         self.centers = BatchLog(self._spark, f"{folder}/centers", "id bigint")
         inputs = BatchLog(self._spark, f"{folder}/inputs", "fingerprint string")
@@ -67,23 +69,28 @@ class _SavedSearch:
             raise StateMismatchError(f"{folder} belongs to a search with other edges, seeds or settings")
 
     def keep(self, step: Step) -> Step:
-        """Store a step for good."""
-        writes = (partial(log.write, step.number, getattr(step, name)) for name, log in self._tables.items())
-        run_together(self._spark, *writes)
+        """Store a step for good. Of its trail only the moves that led to it are new."""
+        moves = step.trail.moves[-1].states.where("entering OR id <> community_id")
+        tables = {"links": step.links, "states": step.states, "moves": moves}
+        run_together(self._spark, *(partial(self._tables[name].write, step.number, tables[name]) for name in tables))
         self._progress.write(step.number, step.progress)
         return step
 
     def latest_step(self) -> Step | None:
-        """Read the latest finished step, which is all that is needed to go on."""
+        """Read the latest finished step and the moves up to it, which is all that is needed to go on."""
         number = max(self._progress.numbers(), default=None)
         if number is None:
             return None
-        tables = {name: log.read([number]) for name, log in self._tables.items()}
-        progress = self._progress.read([number])
-        everything = stack(tables["links"], tables["states"], progress)
-        largest, rows, moving = everything.selectExpr(MOST_ROWS_AT_A_VERTEX, "count(1)", "count_if(moving)").first()
-        hubs = crowded_vertices(tables["states"], largest, rows)
-        return Step(number, progress=progress, hubs=hubs, moving=moving, **tables)
+        links, states = (self._tables[name].read([number]) for name in ("links", "states"))
+        largest, rows = stack(links, states).selectExpr(MOST_ROWS_AT_A_VERTEX, "count(1)").first()
+        hubs = self._graph.hubs.union(crowded_vertices(states, largest, rows))
+        trail = Trail((), tuple(self._moves("moves", earlier, states, hubs) for earlier in range(number + 1)))
+        rating = self._progress.read([number]).first().asDict()
+        return Step(number, links, self._moves("states", number, states, hubs), trail, rating, int(rating["moving"]))
+
+    def _moves(self, table: str, number: int, like: DataFrame, hubs: HotKeys) -> Moves:
+        (path,) = self._tables[table].paths([number])
+        return Moves(self._spark.read.schema(like.schema).parquet(path), path, hubs)
 
 
 def _fingerprint(graph: Graph, seeds: DataFrame, settings: SearchSettings) -> str:

@@ -11,7 +11,7 @@ from kithgraph.runtime.scratch import store, store_in_buckets
 from kithgraph.runtime.skew import HotKeys, rows_per_task
 
 # A small table gets more buckets than it needs only while each has this many rows.
-_MIN_BUCKET_ROWS = 50_000
+_MIN_BUCKET_ROWS = 125_000
 
 
 @dataclass(frozen=True)
@@ -45,18 +45,25 @@ class Bucketed:
         """All rows."""
         return self.table.drop("_shard", "_bucket")
 
-    def at(self, values: DataFrame, few: bool = True) -> DataFrame:
+    def touched_by(self, condition: str) -> str:
+        """Build the SQL aggregate that lists the buckets of the rows that meet ``condition``, if none of them is hot."""
+        columns = self.keys if self.hot.shards is None else (*self.keys, "0")
+        return f"collect_set(if({condition}, {_bucket(columns, self.buckets)}, NULL))"
+
+    def at(self, values: DataFrame, few: bool = True, touched: Sequence[int] | None = None) -> DataFrame:
         """Join the rows with ``values`` on the keys.
 
         If the values may be ``few``, and the buckets are more than the cluster reads at once, the buckets that no value
-        touches are skipped.
+        touches are skipped. Finding them takes a write of the values, unless the caller lists them as ``touched``.
         """
         table, columns = self.table, list(self.keys)
         if self.hot.shards is not None:
             values, columns = self.hot.replicate(values, self.keys, "_shard"), [*columns, "_shard"]
-        if few and self.buckets > values.sparkSession.sparkContext.defaultParallelism:
-            wanted = store(values, buckets=f"collect_set({_bucket(columns, self.buckets)})")
-            table, values = table.where(F.col("_bucket").isin(wanted.totals["buckets"])), wanted.frame
+        if touched == [] or (few and self.buckets > values.sparkSession.sparkContext.defaultParallelism):
+            if touched is None:
+                wanted = store(values, buckets=f"collect_set({_bucket(columns, self.buckets)})")
+                touched, values = wanted.totals["buckets"], wanted.frame
+            table = table.where(F.col("_bucket").isin(touched))
         return table.join(values, columns).drop("_shard", "_bucket")
 
 

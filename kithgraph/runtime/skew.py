@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.runtime.frames import aggregate, prefixed
+from kithgraph.runtime.frames import aggregate, prefixed, stack
 from kithgraph.runtime.scratch import Stored, store
 
 ROWS_PER_TASK_SETTING = "spark.kithgraph.rowsPerTask"
@@ -23,6 +23,8 @@ _MIN_HOT_ROWS = 10_000
 # A table of keys and a few numbers is broadcast up to this length, a few megabytes.
 _MAX_BROADCAST_KEYS = 200_000
 _MAX_BROADCAST_BYTES = 16 << 20
+# Adaptive execution leaves about this many narrow rows in a single file.
+_MAX_UNDIVIDED_ROWS = 50_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -47,6 +49,12 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
     return min(max(wanted, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
 
 
+def undivided_if_small(table: Stored) -> DataFrame:
+    """Tell Spark when a table is so small that one task reads it anyway. Grouping it then needs no shuffle."""
+    small = table.rows <= min(_MAX_UNDIVIDED_ROWS, rows_per_task(table.frame.sparkSession))
+    return table.frame.coalesce(1) if small else table.frame
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The ids that have too many rows for one task, each with the number of shards it is split into.
@@ -80,6 +88,14 @@ class HotKeys:
         sizes = aggregate(rows, on, size="count(1)").withColumnRenamed(on[-1], "id")
         return cls.from_sizes(sizes, "size", capacity or rows_per_task(rows.sparkSession), at_most, on[:-1])
 
+    def union(self, other: "HotKeys") -> "HotKeys":
+        """Split every id that is hot here or in ``other``, for all values of a ``by`` column that only one has."""
+        if self.shards is None or other.shards is None:
+            return other if self.shards is None else self
+        by = [name for name in self.by if name in other.by]
+        most = aggregate(stack(self.shards, other.shards), [*by, "id"], size="max(_shards)")
+        return HotKeys.from_sizes(most, "size", 1, None, by)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
     ) -> DataFrame:

@@ -43,7 +43,7 @@ def test_the_paths_through_a_hub_are_joined_in_tiles(spark, larger_folder):
     assert re.search(r"SortMergeJoin \[via\S+ _row\S+ _column", plan_of(session, "two_hop_paths", larger_folder))
 
 
-def test_growth_never_shuffles_the_arcs_and_keeps_only_its_last_step(spark):
+def test_growth_never_shuffles_the_arcs_and_keeps_only_the_links_of_its_last_step(spark):
     session, plans = spark.newSession(), []
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     grower = Grower(graph_of(session, CLIQUE_AND_TRIANGLE))
@@ -54,4 +54,27 @@ def test_growth_never_shuffles_the_arcs_and_keeps_only_its_last_step(spark):
     for plan in reading_arcs:
         above, scan = re.split(r"FileScan(?=.*nbr_degree)", plan)
         assert "Exchange" not in above.rpartition("Join")[2] and "Bucketed: true" in scan.splitlines()[0]
-    assert [files.exists(session, step.states.inputFiles()[0]) for step in growth.steps] == [False, True]
+    assert [files.exists(session, step.links.inputFiles()[0]) for step in growth.steps] == [False, True]
+
+
+def test_a_growth_step_writes_two_tables_in_a_handful_of_jobs(spark):
+    grower, written = Grower(graph_of(spark, CLIQUE_AND_TRIANGLE)), []
+    first = grower.first_step(id_frame(spark, [1]))
+    with watching.before_every_write(written.append), watching.spark_jobs(spark) as jobs:
+        assert len(list(grower.steps_after(first))) == 1
+    assert len(written) == 2
+    assert len(jobs) <= 7
+
+
+def test_a_growth_step_reads_only_the_buckets_of_the_vertices_that_enter(spark):
+    session, plans = spark.newSession(), []
+    session.conf.set(ROWS_PER_TASK_SETTING, "25")
+    faraway_star = [(100, leaf) for leaf in range(101, 101 + 15 * spark.sparkContext.defaultParallelism)]
+    grower = Grower(graph_of(session, CLIQUE_AND_TRIANGLE + faraway_star))
+    first = grower.first_step(id_frame(session, [1]))
+    with watching.before_every_write(lambda rows: plans.append(watching.plan_of(rows))):
+        (second,) = grower.steps_after(first)
+    holding = grower.graph.by_vertex.table.where("id IN (5, 10)").select("_bucket").collect()
+    assert set(first.buckets) == {bucket for (bucket,) in holding}
+    assert len(plans) == 2 and re.search(r"_bucket#\d+ (IN|=)", plans[0])
+    assert {row.id for row in second.placement.collect()} == {1, 2, 3, 4, 5, 10}

@@ -1,10 +1,11 @@
 """Look at the tables that a job writes on its way, and at the plans that make them."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -26,3 +27,24 @@ def before_every_write(look: Callable[[DataFrame], object]) -> Iterator[None]:
         for method in ("parquet", "saveAsTable"):
             patch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
         yield
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that holds the ids of the block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run ``frame`` and count the rows that its file scans hand on. The session must not plan adaptively."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName())
