@@ -82,7 +82,7 @@ class TriangleStore:
         changed = self.edge_store.apply(changes, version)
         flipped = self._arcs.probe(changed.where("shift <> 0 AND src <> dst").selectExpr(BOTH_DIRECTIONS, "shift"))
         self._arcs.upsert(version, flipped.frame, deleted="shift < 0")
-        shifts = self._counts.probe(triangle_shifts(self._arcs.read(version, flipped.totals["parts"]), changed))
+        shifts = self._counts.probe(triangle_shifts(self._arcs.around(flipped, before=version), changed))
         moved = shifts.frame.join(self._counts.matching(shifts, before=version), "id", "left")
         previous = "coalesce(triangles, 0)"
         self._counts.upsert(

@@ -5,11 +5,12 @@ Spark has left its success marker there. A repeated attempt at a finished batch
 a restarted job exactly-once. A table expects one writer at a time.
 """
 
-import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache, cached_property
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,13 @@ from kithgraph.runtime.scratch import Stored, store
 BUCKETS_SETTING = "spark.kithgraph.stateBuckets"
 DEFAULT_BUCKETS = 8
 
+# The buckets of a table are divided into about this many slots in all, by which their files are sorted.
+_SLOTS = 1 << 16
+# Parquet notes the range of slots in every page. A lookup asks for this many ranges at most, and short pages let it
+# read little beyond them.
+_MAX_SLOT_RANGES = 128
+_PAGE_ROWS = 2048
+
 
 class BatchLog:
     """Numbered batches of rows with the DDL ``schema``, each of which is there completely or not at all."""
@@ -38,11 +46,11 @@ class BatchLog:
                 self._finished[int(number)] = f"{self._folder}/{name}"
         return sorted(self._finished)
 
-    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store a batch, unless one of that number is finished already."""
+    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
+        """Store a batch with the given Parquet ``options``, unless one of that number is finished already."""
         if number not in self.numbers():
             path = f"{self._folder}/{number:010d}-{uuid.uuid4().hex}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(path, partitionBy=list(partition_by) or None)
             self._finished[number] = path
 
@@ -67,7 +75,8 @@ class KeyedTable:
     A batch reads, writes and compacts only the partitions that it touches.
 
     ``partition`` is a SQL integer over the keys, such as a week. Or it lists the keys, by default all, whose hash picks
-    one of as many buckets as ``spark.kithgraph.stateBuckets`` said when the table was first used.
+    one of as many buckets as ``spark.kithgraph.stateBuckets`` said when the table was first used. A bucket's files are
+    sorted by a second hash, so a batch of few keys reads only the pages that can hold them.
     """
 
     def __init__(
@@ -80,7 +89,7 @@ class KeyedTable:
         compact_every: int = 16,
     ):
         self._spark, self._folder = spark, folder
-        self._schema = f"{schema}, _version bigint, _deleted boolean"
+        self._schema = f"{schema}, _version bigint, _deleted boolean, _slot int"
         self._changes = BatchLog(spark, f"{folder}/changes")
         self._snapshots = BatchLog(spark, f"{folder}/snapshots")
         self._columns = [field.split()[0] for field in schema.split(", ")]
@@ -102,8 +111,8 @@ class KeyedTable:
         if version not in versions and version < max(versions, default=version):
             raise ValueError(f"version {version} cannot follow version {versions[-1]}")
         self._write(self._changes, version, rows, deleted)
-        due = [part for part, layers in self._layers(version + 1).items() if len(layers) > self._compact_every]
-        if due := set(due) & self._parts_in(*self._changes.paths([version])).keys():
+        layers = self._layers(version + 1, self._parts_in(*self._changes.paths([version])))
+        if due := [part for part, paths in layers.items() if len(paths) > self._compact_every]:
             self._write(self._snapshots, version, self.read(version + 1, parts=due), "false")
 
     def written_in(self, version: int) -> DataFrame:
@@ -111,23 +120,30 @@ class KeyedTable:
         return self._live(self._scan(self._parts_in(*self._changes.paths([version])).values()))
 
     def probe(self, rows: DataFrame) -> Stored:
-        """Store rows that have the partitioning keys, with the partitions that they touch as the total ``parts``."""
-        return store(rows, parts=f"collect_set({self._partition})")
+        """Store rows that have the partitioning keys, with the ``parts`` and ``slots`` that they touch as totals."""
+        return store(rows, parts=f"collect_set({self._partition})", slots=f"collect_set({self._slot})")
 
     def matching(self, probe: Stored, before: int | None = None) -> DataFrame:
         """Read the rows whose keys, as far as a :meth:`probe` has them, occur in it. Others are never merged."""
         layers = self._layers(before, probe.totals["parts"]).values()
         keys = [key for key in self._keys if key in probe.frame.columns]
-        rows = self._scan(path for paths in layers for path in paths).join(probe.frame.select(*keys), keys, "left_semi")
+        nearby = self._scan((path for paths in layers for path in paths), probe.totals["slots"])
+        rows = nearby.join(probe.frame.select(*keys), keys, "left_semi")
         return self._live(self._newest(rows) if any(len(paths) > 1 for paths in layers) else rows)
 
-    def read(self, before: int | None = None, parts: Iterable[int] | None = None) -> DataFrame:
-        """Read the table, or some of its partitions, as it is or as it was ``before`` a version."""
+    def around(self, probe: Stored, before: int | None = None) -> DataFrame:
+        """Read at least the rows that share their partitioning keys with a :meth:`probe`, without a join to it."""
+        return self.read(before, probe.totals["parts"], probe.totals["slots"])
+
+    def read(
+        self, before: int | None = None, parts: Iterable[int] | None = None, slots: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Read the table, or at least some of its partitions and slots, as it is or as it was ``before`` a version."""
         layers = self._layers(before, parts).values()
-        base, later = self._scan(paths[0] for paths in layers), [path for paths in layers for path in paths[1:]]
-        if not later:
+        base = self._scan((paths[0] for paths in layers), slots)
+        if not (later := [path for paths in layers for path in paths[1:]]):
             return self._live(base)
-        changes = self._scan(later)
+        changes = self._scan(later, slots)
         return self._live(base.join(changes, self._keys, "left_anti").unionByName(self._newest(changes)))
 
     def superseded_paths(self) -> list[str]:
@@ -141,34 +157,55 @@ class KeyedTable:
     def _partition(self) -> str:
         if isinstance(self._layout, str):
             return f"bigint({self._layout})"
+        return f"pmod(xxhash64({', '.join(self._layout)}), {self._buckets})"
+
+    @cached_property
+    def _slot(self) -> str:
+        if isinstance(self._layout, str):
+            return "int(NULL)"
+        per_bucket = max(_SLOTS // self._buckets, 1)
+        return f"int({self._partition} * {per_bucket} + pmod(hash({', '.join(self._layout)}), {per_bucket}))"
+
+    @cached_property
+    def _buckets(self) -> int:
         note = f"{self._folder}/buckets"
         if not files.child_names(self._spark, note):
-            buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            file_system, path = files.resolve(self._spark, f"{note}/{buckets}")
-            file_system.create(path).close()
-        return f"pmod(xxhash64({', '.join(self._layout)}), {files.child_names(self._spark, note)[0]})"
+            files.write_text(self._spark, f"{note}/{self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))}", "")
+        return int(files.child_names(self._spark, note)[0])
 
     def _write(self, log: BatchLog, version: int, rows: DataFrame, deleted: str) -> None:
         marks = f"{version}L AS _version", f"{deleted} AS _deleted", f"{self._partition} AS part"
-        log.write(version, rows.selectExpr(*self._columns, *marks).hint("rebalance", "part"), ["part"])
+        placed = rows.selectExpr(*self._columns, *marks, f"{self._slot} AS _slot").hint("rebalance", "part")
+        pages = {"parquet.page.row.count.limit": _PAGE_ROWS}
+        log.write(version, placed.sortWithinPartitions("part", "_slot"), ["part"], **pages)
 
     def _list_parts(self, batch: str) -> dict[int, str]:
         names = (name for name in files.child_names(self._spark, batch) if name.startswith("part="))
         return {int(name.removeprefix("part=")): f"{batch}/{name}" for name in names}
 
     def _layers(self, before: int | None, parts: Iterable[int] | None = None) -> dict[int, list[str]]:
-        """Give each partition's folders, oldest first: its newest usable snapshot and the changes after that."""
-        logs = (self._changes, self._snapshots)
-        batches = sorted((number, whole) for whole, log in enumerate(logs) for number in log.numbers())
-        layers = defaultdict(list)
-        for number, whole in batches:
-            if number < (math.inf if before is None else before):
-                for part, path in self._parts_in(*logs[whole].paths([number])).items():
-                    layers[part] = [path] if whole else [*layers[part], path]
-        return layers if parts is None else {part: layers[part] for part in parts if part in layers}
+        """Give each partition's folders, oldest first: its newest usable snapshot and the changes after that.
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        return self._spark.read.load(list(paths), format="parquet", schema=self._schema)
+        Batches are looked into from the newest back, and only until every partition asked for has its snapshot.
+        """
+        logs, wanted = (self._changes, self._snapshots), None if parts is None else set(parts)
+        batches = sorted((number, whole) for whole, log in enumerate(logs) for number in log.numbers())
+        layers, complete = defaultdict(list), set()
+        while batches and complete != wanted:
+            number, whole = batches.pop()
+            if before is None or number < before:
+                found = self._parts_in(*logs[whole].paths([number]))
+                for part in (found.keys() if wanted is None else found.keys() & wanted) - complete:
+                    layers[part].insert(0, found[part])
+                    complete |= {part} if whole else set()
+        return layers
+
+    def _scan(self, paths: Iterable[str], slots: Sequence[int] | None = None) -> DataFrame:
+        rows = self._spark.read.load(list(paths), format="parquet", schema=self._schema)
+        ranges = _slot_ranges(slots or ())
+        if not ranges or sum(last - first for first, last in ranges) > _SLOTS // 4:
+            return rows
+        return rows.where(f"_slot IS NULL OR {_in_any(ranges)}")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC) AS _age"
@@ -176,3 +213,18 @@ class KeyedTable:
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").select(*self._columns)
+
+
+def _slot_ranges(slots: Iterable[int]) -> list[tuple[int, int]]:
+    """Cover the slots with a bounded number of ranges, which leave out the widest gaps."""
+    ordered = sorted(slots)
+    gaps = sorted(nlargest(_MAX_SLOT_RANGES - 1, pairwise(ordered), key=lambda gap: gap[1] - gap[0]))
+    bounds = [*ordered[:1], *chain(*gaps), *ordered[-1:]]
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
+def _in_any(ranges: Sequence[tuple[int, int]]) -> str:
+    """Build the SQL condition for the slots in the ranges, as a balanced tree."""
+    if len(ranges) == 1:
+        return "(_slot >= {} AND _slot <= {})".format(*ranges[0])
+    return f"({_in_any(ranges[: len(ranges) // 2])} OR {_in_any(ranges[len(ranges) // 2 :])})"

@@ -70,7 +70,7 @@ class TriangleClosures(StreamJob):
         compared = arrived.frame.join(stored, ["id", "nbr"], "left")
         self._arcs.upsert(number, compared.where("so_far IS NULL OR joined < so_far"))
         changed = self._arcs.written_in(number).where("id < nbr").toDF(*PAIR, "joined")
-        triangles = triangles_through(self._arcs.read(number + 1, arrived.totals["parts"]), changed, "joined")
+        triangles = triangles_through(self._arcs.around(arrived, before=number + 1), changed, "joined")
         times = "sides[2] AS closed_ts", "sides[2] - sides[1] AS open_seconds"
         self._triangles.upsert(number, triangles.selectExpr(*CORNERS, *times))
 

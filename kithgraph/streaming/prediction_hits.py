@@ -31,7 +31,7 @@ class PredictionHits(StreamJob):
         """Add the batch's confirmations. Links are counted before the join, so a much-repeated one is one row in it."""
         links = batch.selectExpr(BOTH_DIRECTIONS).withColumnRenamed("nbr", "other_id")
         seen = self._recommendations.probe(aggregate(links, _KEYS, sightings="count(1)"))
-        confirmed = self._hits.probe(seen.frame.join(self._recommendations.read(parts=seen.totals["parts"]), _KEYS))
+        confirmed = self._hits.probe(seen.frame.join(self._recommendations.around(seen), _KEYS))
         both = confirmed.frame.unionByName(self._hits.matching(confirmed, before=number))
         self._hits.upsert(number, aggregate(both, [*_KEYS, "rank"], sightings="sum(sightings)"))
 

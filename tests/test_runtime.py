@@ -19,7 +19,7 @@ from kithgraph.runtime.threads import run_together
 from kithgraph.sources.versioned import BUCKETS_SETTING, KeyedTable
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.watching import plan_of
+from tests.watching import plan_of, rows_scanned
 
 
 def session_like(master, setting):
@@ -130,6 +130,33 @@ def test_a_keyed_table_keeps_its_first_number_of_buckets(spark, tmp_path):
     assert len([file for file in found.inputFiles() if "part=" in file]) == 1
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_keyed_table(spark, tmp_path):
+    session, size = spark.newSession(), 3_000_000
+    table = KeyedTable(session, str(tmp_path), "id bigint, nbr bigint, value int", ["id", "nbr"], ["id"])
+    table.upsert(0, session.range(size).selectExpr("id div 2 AS id", "id % 2 AS nbr", "0 AS value"))
+    ids = random.Random(3).sample(range(size // 2), 40)
+    changes = table.probe(frame(session, "id bigint, nbr bigint, value int", [(v, 0, 1) for v in ids]))
+    table.upsert(1, changes.frame)
+    assert len(changes.totals["parts"]) == 8
+    assert_rows(table.matching(changes), [(v, 0, 1) for v in ids])
+    assert {tuple(row) for row in table.around(changes).collect()} >= {(v, n, 1 - n) for v in ids for n in (0, 1)}
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert 80 <= rows_scanned(table.matching(changes)) < size // 25
+    assert rows_scanned(table.around(changes)) < size // 25
+
+
+def test_a_lookup_does_not_list_the_batches_before_the_last_snapshot(spark, tmp_path, monkeypatch):
+    def table():
+        return KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], compact_every=2)
+
+    for version in range(6):
+        table().upsert(version, frame(spark, "id bigint, value int", [(7, version)]))
+    listed, list_parts = [], KeyedTable._list_parts
+    monkeypatch.setattr(KeyedTable, "_list_parts", lambda self, batch: listed.append(batch) or list_parts(self, batch))
+    assert_rows(table().matching(table().probe(spark.range(7, 8))), [(7, 5)])
+    assert len(listed) == 2
+
+
 def test_a_lookup_in_buckets_reads_only_the_touched_ones_and_splits_a_hot_key(cramped):
     rows = materialize(cramped.range(2000).selectExpr("if(id < 100, 0, id div 2) AS key", "id AS item"))
     table = Bucketed.of(rows, ["key"], 2000, HotKeys.counted(rows, ["key"]), "item")
