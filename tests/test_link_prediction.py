@@ -16,8 +16,8 @@ from kithgraph.operators.links.evaluation import approx_score_quantiles, link_au
 from kithgraph.operators.links.forecast import community_link_forecast
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.recommend import top_new_links
-from kithgraph.operators.links.two_hop import link_scores, scored_vertices
-from kithgraph.operators.temporal.snapshots import Timeline, ZeroWidthError, temporal_graph
+from kithgraph.operators.links.two_hop import link_scores, scored_vertices, two_hop_paths
+from kithgraph.operators.temporal.snapshots import Timeline, ZeroWidthError, pair_weights, signed_weights, temporal_graph
 from kithgraph.plans.link_prediction import score_contacts
 from kithgraph.runtime.skew import ROWS_PER_TASK_SETTING
 from kithgraph.settings import PredictionSettings
@@ -84,6 +84,42 @@ def test_a_weight_that_cancels_to_rounding_noise_is_no_link(spark):
     assert [(row.src, row.dst) for row in temporal_graph(log).collect()] == [(7, 8)]
 
 
+def test_worked_weights_of_growing_fading_and_cancelling_pairs(spark):
+    # The log spans 0 to 50, so the snapshots 0 to 5 end at 50, 40, 30, 20, 10 and 0.
+    times = {
+        (7, 8): [50, 0],  # 1 + 0.8**5
+        (2, 1): [35, *[25] * 5],  # (1 - 5) * 0.8 + 5 * 0.64, which is 4e-16 in floating point
+        (3, 4): [45, *[35] * 10],  # (1 - 10) + 10 * 0.8
+        (5, 5): [41, 41, 40],  # (2 - 1) + 1 * 0.8
+        (5, 6): [45, *[25] * 10],  # 1 + 10 * 0.64: the fall to zero in between is not subtracted
+    }
+    log = log_of(spark, [(*pair, ts) for pair, own in times.items() for ts in own])
+    weights = signed_weights(pair_weights(log))
+    assert weights.columns == ["src", "dst", "weight", "is_link"]
+    rows = weights.collect()
+    growing = [(5, 5, 1.8, True), (5, 6, 7.4, True), (7, 8, 1.32768, True)]
+    assert_rows(rows, [(1, 2, 0.0, False), (3, 4, -1.0, False), *growing])
+    assert [row.weight for row in rows if row.src == 1] == [0.0]
+    assert_rows(temporal_graph(log), [row[:3] for row in growing])
+
+
+def test_worked_terms_name_their_middle_vertex_and_their_kind(spark):
+    links = {(1, 2): 2, (2, 3): 3, (1, 4): 5, (3, 4): 7, (1, 1): 0.5, (4, 4): 9}
+    stars = {(10, 11): 2, (11, 12): 3, (20, 21): 4, (30, 31): 6, (31, 31): 8, (40, 40): 3, (40, 41): 5}
+    assert_rows(
+        two_hop_paths(weighted_graph(spark, links | stars)),
+        [
+            # A square has two paths between opposite corners. Only the loop of the smaller end counts, and twice.
+            *[(1, 3, 2, "path", 6.0), (1, 3, 4, "path", 35.0), (2, 4, 1, "path", 10.0), (2, 4, 3, "path", 21.0)],
+            *[(1, 2, 1, "loop", 2.0), (1, 4, 1, "loop", 5.0)],
+            # The centre of a star keeps its links to larger ids.
+            *[(10, 12, 11, "path", 6.0), (11, 12, 12, "direct", 3.0)],
+            # So does the smaller end of a lone link, unless that end has a loop.
+            *[(20, 21, 21, "direct", 4.0), (30, 31, 31, "direct", 6.0), (40, 41, 40, "loop", 30.0)],
+        ],
+    )
+
+
 def test_snapshot_numbers_are_not_clamped_and_zero_width_is_an_error(spark):
     assert Timeline.over(0, 9, 5).oldest_snapshot == 9
     assert Timeline.over(None, None, 5).oldest_snapshot == -1
