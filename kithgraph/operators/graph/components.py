@@ -1,5 +1,7 @@
 """Connected components by repeated random contraction, in a number of passes logarithmic in the graph's size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from kithgraph.operators.graph.edges import unordered_pairs
@@ -18,16 +20,20 @@ def connected_components(graph: Graph) -> DataFrame:
     same place become one. Priorities are pseudo-random, so even long chains shrink by a constant factor per pass, and
     weighted by degree, so hubs swallow their surroundings at once.
     """
-    merges, capacity = [], fair_share(graph.spark, graph.vertex_count)
+    merges = []
     while not merges or graph.pair_count:
         merges.append(_choose_roots(graph, salt=len(merges)))
         moved = graph.with_ends(graph.pairs, merges[-1].frame).selectExpr("src_root AS src", "dst_root AS dst")
         graph = Graph.from_links(unordered_pairs(moved).distinct())
+    return merged_pieces(merges)
+
 
-    roots = merges.pop().frame
-    for merge in reversed(merges):
+def merged_pieces(merges: Sequence[Stored]) -> DataFrame:
+    """Return ``(id, component_id, component_size)`` for the ids of the first of successive ``(id, root)`` mappings."""
+    roots, capacity = merges[-1].frame, fair_share(merges[0].frame.sparkSession, merges[0].rows)
+    for merge in reversed(merges[:-1]):
         roots = _follow(merge.frame, roots, merge.rows)
-    roots = materialize(roots) if merges else roots
+    roots = materialize(roots) if len(merges) > 1 else roots
 
     named = aggregate(roots, ["root"], component_id="min(id)", component_size="count(1)")
     components = store(named.withColumnRenamed("root", "id"), largest="coalesce(max(component_size), 0)")
@@ -35,10 +41,14 @@ def connected_components(graph: Graph) -> DataFrame:
     return giants.join(roots, components.frame.withColumnRenamed("id", "root"), ["root"], "id").drop("root")
 
 
+def uniform_draw(salt: int) -> str:
+    """SQL for a pseudo-random number in (0, 1] that depends only on a vertex's ``id`` and the ``salt``."""
+    return f"(pmod(xxhash64(id, {salt}), {2**52}) + 1) / {2**52}"
+
+
 def _choose_roots(graph: Graph, salt: int) -> Stored:
     """Map every vertex to a nearby one, as ``(id, root)``."""
-    uniform = f"(pmod(xxhash64(id, {salt}), {2**52}) + 1) / {2**52}"
-    priorities = graph.vertices.selectExpr("id", f"ln({uniform}) / degree AS priority")
+    priorities = graph.vertices.selectExpr("id", f"ln({uniform_draw(salt)}) / degree AS priority")
     choices = stack(graph.from_neighbors(priorities), priorities.selectExpr("*", "id AS nbr"))
     roots = parents = materialize(aggregate(choices, ["id"], root="max_by(nbr, priority)"))
     for _ in range(_HOPS_PER_PASS - 1):

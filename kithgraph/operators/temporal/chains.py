@@ -8,7 +8,7 @@ from kithgraph.operators.graph.edges import BOTH_DIRECTIONS
 from kithgraph.operators.temporal.snapshots import StoredLog
 from kithgraph.runtime.buckets import Bucketed
 from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.scratch import materialize, read_together, store
 
 _BEFORE_ALL = f"{-(2**63) + 1}L"
 _IMPROVED = "previous_ts IS NULL OR reached_ts < previous_ts"
@@ -21,23 +21,34 @@ def trace_contact_chains(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     its earliest contact ``(src, dst, ts)`` with one that was reached strictly before, from the smallest such id.
 
     The contacts are stored by account once. A pass follows only the accounts whose time has just improved, and only
-    over the contacts that this has newly made usable. There are about as many passes as the longest chain has hops.
+    over the contacts that this has newly made usable, and writes only what it changes. There are about as many passes
+    as the longest chain has hops.
     """
     ends = Adjacency.from_arcs(StoredLog.of(contacts).contacts.selectExpr(BOTH_DIRECTIONS, "ts"))
     by_account = Bucketed.of(ends.arcs, ["id"], ends.sizes.totals["arcs"], ends.hubs, "nbr, ts")
     known = seeds.select("id").distinct().join(ends.sizes.frame, "id", "left_semi")
     start = (f"{_BEFORE_ALL} AS reached_ts", "bigint(NULL) AS reached_from", "bigint(NULL) AS previous_ts")
-    reached = store(known.selectExpr("id", *start), improved="count(1)")
-    while reached.totals["improved"]:
-        opened = by_account.at(reached.frame.where(_IMPROVED))
+    changes = [store(known.selectExpr("id", *start), improved="count(1)")]
+    while changes[-1].totals["improved"]:
+        opened = by_account.at(changes[-1].frame.where(_IMPROVED))
         usable = opened.where("ts > reached_ts AND (previous_ts IS NULL OR ts <= previous_ts)")
-        offers = usable.selectExpr("nbr AS id", "ts AS reached_ts", "id AS reached_from")
-        standing = reached.frame.selectExpr("id", "reached_ts", "reached_from", "reached_ts AS previous_ts")
-        earliest = "min(struct(reached_ts, reached_from))"
-        best = aggregate(stack(offers, standing), ["id"], best=earliest, previous_ts="max(previous_ts)")
-        earlier, reached = reached, store(best.select("id", "best.*", "previous_ts"), improved=f"count_if({_IMPROVED})")
-        earlier.release()
-    origins = follow_to_roots(reached.frame.selectExpr("id", "reached_from AS next_id"))
-    return reached.frame.join(origins, "id").selectExpr(
+        offers = store(_earliest(usable.selectExpr("nbr AS id", "ts AS reached_ts", "id AS reached_from")))
+        changes.append(store(_improvements(offers.frame, read_together(changes)), improved=f"count_if({_IMPROVED})"))
+        offers.release()
+    reached = materialize(_earliest(read_together(changes)))
+    origins = follow_to_roots(reached.selectExpr("id", "reached_from AS next_id"))
+    return reached.join(origins, "id").selectExpr(
         "id", f"nullif(reached_ts, {_BEFORE_ALL}) AS reached_ts", "reached_from", "root_id AS seed_id", "moves AS hops"
     )
+
+
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    """Keep each account's earliest ``(reached_ts, reached_from)``."""
+    return aggregate(arrivals, ["id"], best="min(struct(reached_ts, reached_from))").select("id", "best.*")
+
+
+def _improvements(offers: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Keep the offers that beat what their account had, whose time they get as ``previous_ts``."""
+    had = _earliest(so_far.join(offers, "id", "left_semi")).toDF("id", "previous_ts", "previous_from")
+    better = f"{_IMPROVED} OR (reached_ts = previous_ts AND reached_from < previous_from)"
+    return offers.join(had, "id", "left").where(better).drop("previous_from")

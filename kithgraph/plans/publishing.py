@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.functions.literals import literal
 from kithgraph.operators.community.lineage import community_lineage
 from kithgraph.operators.community.reports import community_links
+from kithgraph.operators.graph.backbone import spanning_backbone
+from kithgraph.operators.graph.edges import vertices
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.result_tables import link_table, node_table, scale_scores
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.scratch import materialize, store
 from kithgraph.sources.sinks import Sink, sink_for, write_tables
 
 _LINK_ENDS = each_of([{"name": "source", "amount": "weight"}, {"name": "target", "amount": "double(NULL)"}])
@@ -62,6 +64,14 @@ def publish_overview(graph: Graph, assignments: DataFrame, destination: Sink | s
     return write_tables(sink_for(destination), tables)
 
 
+def publish_backbone(links: DataFrame, destination: Sink | str) -> DataFrame:
+    """Replace ``backbone_link`` and ``backbone_node``, and return the backbone; see ``spanning_backbone``."""
+    backbone = materialize(spanning_backbone(links))
+    drawing = {"backbone_link": link_table(backbone, "weight"), "backbone_node": node_table(vertices(backbone))}
+    sink_for(destination).replace(drawing)
+    return backbone
+
+
 def publish_lineage(assignments: DataFrame, destination: Sink | str) -> DataFrame:
     """Replace ``tracked_members`` and ``community_descent``, and return the communities; see ``community_lineage``."""
     lineage = community_lineage(assignments)

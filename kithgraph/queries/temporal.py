@@ -4,10 +4,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators.graph import edges
+from kithgraph.operators.graph import edges, flow
 from kithgraph.operators.temporal import activity, chains, contacts, snapshots
+from kithgraph.plans.publishing import publish_backbone
 from kithgraph.queries.inputs import load_contacts, load_seeds, load_snapshot_counts
 from kithgraph.runtime.frames import literal_rows
+from kithgraph.runtime.scratch import new_workspace
+from kithgraph.sources.sinks import Sink
 from kithgraph.sources.tables import load_table
 
 
@@ -69,6 +72,16 @@ def trace_contact_chains(spark: SparkSession, folder: str) -> DataFrame:
     return chains.trace_contact_chains(load_contacts(spark, folder), load_seeds(spark, folder))
 
 
+def contact_backbone(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
+    """Thin the time-weighted contact graph to the strongest links that hold it together, and draw them."""
+    return publish_backbone(temporal_graph(spark, folder), destination or new_workspace(spark, "backbone"))
+
+
+def contact_flow_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the groups in which messages can circulate, and the accounts that only feed or only hear the largest."""
+    return flow.flow_groups(load_contacts(spark, folder))
+
+
 def approx_active_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the active accounts and pairs over a rolling 30 days."""
     return activity.approx_active_vertices(load_contacts(spark, folder))

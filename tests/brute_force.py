@@ -121,3 +121,30 @@ def modularity(edges, community) -> float:
     volumes = Counter(community[v] for edge in edges for v in edge)
     within = sum(community[a] == community[b] for a, b in edges)
     return within / len(edges) - sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+
+
+def backbone(links) -> list[tuple]:
+    """Take the links from the strongest down, each if it joins two different trees."""
+    tree, taken = {v: {v} for ends in links for v in ends}, []
+    for a, b in sorted(links, key=lambda ends: (-round(links[ends], 6), ends)):
+        if tree[a] is not tree[b]:
+            taken.append((a, b))
+            smaller, larger = sorted((tree[a], tree[b]), key=len)
+            larger |= smaller
+            tree |= dict.fromkeys(smaller, larger)
+    return [(a, b, float(links[a, b]), min(tree[a]), len(tree[a])) for a, b in taken]
+
+
+def flow_groups(arcs) -> list[tuple]:
+    """Work out all that each vertex reaches."""
+    onward, reach = {v: set() for arc in arcs for v in arc}, {}
+    for a, b in arcs:
+        onward[a].add(b)
+    for v in onward:
+        reach[v], wave = {v}, {v}
+        while wave := {b for a in wave for b in onward[a]} - reach[v]:
+            reach[v] |= wave
+    groups = {v: [u for u in reach[v] if v in reach[u]] for v in reach}
+    core = min(groups, key=lambda v: (-len(groups[v]), v), default=None)
+    roles = {(True, True): "core", (True, False): "upstream", (False, True): "downstream", (False, False): "other"}
+    return [(v, min(group), len(group), roles[core in reach[v], v in reach[core]]) for v, group in groups.items()]

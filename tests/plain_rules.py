@@ -45,12 +45,16 @@ def by_snapshot(log, windows=5):
     return dict(counts)
 
 
-def links_of(log, decay=0.8, windows=5):
+def weights_of(log, decay=0.8, windows=5):
     counts, terms = by_snapshot(log, windows), defaultdict(list)
     for snapshot, active in counts.items():
         for ends, count in active.items():
             terms[ends].append((count - counts.get(snapshot + 1, Counter())[ends]) * decay**snapshot)
-    return {ends: sum(own) for ends, own in terms.items() if sum(own) > 1e-12 * sum(map(abs, own))}
+    return {ends: sum(own) if abs(sum(own)) > 1e-12 * sum(map(abs, own)) else 0.0 for ends, own in terms.items()}
+
+
+def links_of(log, decay=0.8, windows=5):
+    return {ends: weight for ends, weight in weights_of(log, decay, windows).items() if weight > 0}
 
 
 def best_first(scores):
@@ -266,6 +270,18 @@ class PlainRules:
                 reached[b] = ts, a, reached[a][2], reached[a][3] + 1
         return [(v, *row) for v, row in reached.items()]
 
+    def contact_backbone(self):
+        return brute_force.backbone(self._links)
+
+    def backbone_link(self):
+        return [(f"node{a}", f"node{b}", weight) for a, b, weight, *_ in self.contact_backbone()]
+
+    def backbone_node(self):
+        return [(v, f"node{v}", v, 0, 10.0, 0) for v in {v for row in self.contact_backbone() for v in row[:2]}]
+
+    def contact_flow_groups(self):
+        return brute_force.flow_groups({(a, b) for a, b, _ in self._log})
+
     def contact_delivery_report(self):
         rows, seen = self._table("contacts"), set()
         for day in sorted({row[3] for row in rows}):
@@ -294,6 +310,20 @@ class PlainRules:
             ever = set().union(*(pairs for older, pairs in active.items() if older > snapshot))
             yield snapshot, *map(len, (now, now & before, now - ever, now & ever - before, before - now))
 
+    def decayed_weights(self):
+        return [(*ends, weight, weight > 0) for ends, weight in weights_of(self._log).items()]
+
+    def two_hop_paths(self):
+        w, near = self._links, others(self._links)
+        for via, ends in near.items():
+            for a, b in combinations(sorted(ends), 2):
+                yield a, b, via, "path", w[pair(a, via)] * w[pair(via, b)]
+        for a, b in w:
+            if a != b and (a, a) in w:
+                yield a, b, a, "loop", 2 * w[a, a] * w[a, b]
+            elif a != b and all(near[v] == {a} for v in near[a]):
+                yield a, b, b, "direct", w[a, b]
+
     def link_baseline_scores(self):
         near = others(self._links)
         for a, b in combinations(sorted(near), 2):

@@ -28,6 +28,7 @@ SETUPS = {
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 SIDE_TABLES = {
     "community_overview_links": ["overview_node"],
+    "contact_backbone": ["backbone_link", "backbone_node"],
     "track_communities": ["tracked_members", "community_descent"],
 }
 
