@@ -12,7 +12,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,42 @@ def map_slices(
     return frame.mapInArrow(run, schema)
 
 
+def map_stream(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str | StructType
+) -> DataFrame:
+    """Let ``work`` turn each partition's batches, in order, into rows of ``schema``. They leave in bounded batches."""
+    as_batch = batch_maker(frame.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in work(batches):
+            rows.append(row)
+            size += sum(len(value) if isinstance(value, (bytes, str)) else 8 for value in row)
+            if size >= SLICE_BYTES:
+                yield as_batch(zip(*rows))
+                rows, size = [], 0
+        if rows:
+            yield as_batch(zip(*rows))
+
+    return frame.mapInArrow(run, schema)
+
+
+def on_distinct_values(spark: SparkSession, function: Callable, result: str) -> Callable[..., Column]:
+    """Make a column function that calls ``function`` once for each distinct combination of arguments in a batch.
+
+    Only the arguments go to Python, so this suits short values in rows that also hold long ones.
+    """
+    as_batch = batch_maker(spark, f"result {result}")
+
+    def run(*columns: pa.Array) -> pa.Array:
+        rows = list(zip(*(column.to_pylist() for column in columns)))
+        keys = list(map(repr, rows))
+        results = {key: function(*row) for key, row in dict(zip(keys, rows)).items()}
+        return as_batch([[results[key] for key in keys]])[0]
+
+    return F.arrow_udf(run, result)
+
+
 def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each part has at most ``size`` bytes or a single row, so working memory stays bounded."""
     if batch.num_rows > 1 and batch.nbytes > size:
