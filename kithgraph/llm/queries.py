@@ -13,6 +13,7 @@ from kithgraph.llm.substring_dedup import remove_repeats
 from kithgraph.llm.token_counts import count_tokens
 from kithgraph.llm.token_files import read_token_files, write_token_files
 from kithgraph.llm.top_k_search import quantize, top_k_search
+from kithgraph.llm.warc import read_warc, resolve_revisits, write_warc
 from kithgraph.runtime.scratch import new_workspace
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -94,6 +95,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.selectExpr("*", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, and report each page's record and payload as read back from them."""
+    path = new_workspace(spark, "archives")
+    write_warc(load(spark, folder, "pages"), path)
+    digests = "bigint(octet_length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"
+    records = read_warc(spark, path).selectExpr("* EXCEPT (url, payload)", *digests)
+    return resolve_revisits(records, ["payload_bytes", "payload_digest"]).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page AS refers_to", "segments", "problem"
+    )
+
+
 def write_and_digest(documents: DataFrame, path: str) -> DataFrame:
     """Write token files to ``path``; return ``(doc_id, start, n_tokens, ids_crc32)`` from what they hold."""
     write_token_files(documents, path, read_tokenizer(WORD_TOKENIZER), END_ID)
