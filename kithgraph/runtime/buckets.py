@@ -46,7 +46,7 @@ class Bucketed:
         return self.table.drop("_shard", "_bucket")
 
     def touched_by(self, condition: str) -> str:
-        """Build the SQL aggregate that lists the buckets of the rows that meet ``condition``, if none of them is hot."""
+        """Build the SQL aggregate that lists the buckets of the rows that meet ``condition``, if none is hot."""
         columns = self.keys if self.hot.shards is None else (*self.keys, "0")
         return f"collect_set(if({condition}, {_bucket(columns, self.buckets)}, NULL))"
 

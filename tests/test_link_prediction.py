@@ -17,7 +17,13 @@ from kithgraph.operators.links.forecast import community_link_forecast
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.recommend import top_new_links
 from kithgraph.operators.links.two_hop import link_scores, scored_vertices, two_hop_paths
-from kithgraph.operators.temporal.snapshots import Timeline, ZeroWidthError, pair_weights, signed_weights, temporal_graph
+from kithgraph.operators.temporal.snapshots import (
+    Timeline,
+    ZeroWidthError,
+    pair_weights,
+    signed_weights,
+    temporal_graph,
+)
 from kithgraph.plans.link_prediction import score_contacts
 from kithgraph.runtime.skew import ROWS_PER_TASK_SETTING
 from kithgraph.settings import PredictionSettings
