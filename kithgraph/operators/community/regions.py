@@ -16,7 +16,7 @@ from kithgraph.operators.community.trail import Trail
 from kithgraph.operators.graph.model import Graph, essential_arcs
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import materialize
-from kithgraph.runtime.skew import HotKeys, join_across_runs
+from kithgraph.runtime.skew import join_across_runs
 from kithgraph.runtime.threads import run_together
 
 # How far a vertex has called its neighbours into the region.
