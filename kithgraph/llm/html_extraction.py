@@ -5,15 +5,18 @@ blocks then meet by host. A suffix array over the host's concatenated token stre
 distinct pages the long substrings around it occur. Those counts decide two things: which element holds the article,
 namely the one richest in text of the page's own, and which runs inside it are the host's boilerplate.
 
+A host may have several templates or editions, none of them on most of its pages, so whole blocks are also counted and
+judged by their absolute number.
+
 A host that is too large for one task is dealt into groups, each with a suffix array of its own. Their counts are added
-up and sent back, so that every page is judged by its whole host. Such a host may have several templates or
-editions, none of them on most of its pages, so its blocks are also counted exactly and judged by their absolute number.
+up and sent back. Either way a page is judged by one rule and from the counts of its whole host.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import blake2b
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from pyspark.sql import DataFrame, GroupedData
 
 from kithgraph.functions.literals import double
 from kithgraph.llm.kernels import ragged
-from kithgraph.llm.kernels.layout import article_range
-from kithgraph.llm.kernels.markup import Page
+from kithgraph.llm.kernels.layout import LAST_RESORT, article_range
+from kithgraph.llm.kernels.markup import HINTED, LINK, PARAGRAPH, TITLE, Page
 from kithgraph.llm.kernels.suffixes import highest_around, streams_holding
 from kithgraph.llm.kernels.words import Words, shingle_hashes
 from kithgraph.llm.runtime.keys import fingerprint
@@ -31,13 +34,18 @@ from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.skew import HotKeys
 
 _HOST_NAME = r"lower(regexp_extract(url, '^\\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
-_PARSED = """page_id bigint, url string, host binary, share int, blocks array<string>, links array<boolean>,
-    titles array<boolean>, containers array<struct<first: int, end: int, article: boolean, kind: bigint>>"""
+_PARSED = """page_id bigint, url string, host binary, share int, blocks array<string>, marks array<tinyint>,
+    containers array<struct<first: int, end: int, article: boolean, kind: bigint>>"""
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_boilerplate_words bigint"
 _LISTED = "host binary, share int, digest bigint"
 _REPORTED = "host binary, host_pages bigint, run bigint, pages bigint"
 _BLOCKS = "host binary, share int, block bigint, pages int, in_articles int, places array<int>"
 _GROUP = ("host", "share")
+_DIGEST = "xxhash64(blocks) AS digest"
+# A block's spread: the distinct pages that have it, those that have it in an article element, and the most of these
+# that have it at one place.
+_Spread = tuple[int, int, int]
+_ON_ONE_PAGE = (1, 0, 0)
 # Small pages do not make a group any larger than this.
 _GROUP_PAGES = 200
 # A group does not report the runs that it finds on at most one in this many of its pages.
@@ -68,6 +76,8 @@ class BoilerplateRule:
     Whatever its share, a whole block is part of a template once it is on as many pages as the quorum asks of a host of
     200: by default 100, or 160 in article elements. There it must also stand at the same place, counted from either
     end, in the quorum's share of the articles that have it, which a much-quoted line does not. Their titles stay.
+
+    In choosing the article, text on ``unmarked.pages`` pages has no weight, unless its title is on as many.
     """
 
     run_tokens: int = 8
@@ -89,7 +99,8 @@ def extract_main_text(
 
     ``text`` joins the article's blocks with blank lines, and is empty for a null page or one without an article. Pages
     with the same blocks count once, so copies do not turn each other into boilerplate. Pages without a host count as
-    one host.
+    one host. Of containers with equal claims to be the article, the first to close is taken. HTML of any length is read
+    whole, repeated rows each get a row, other columns are ignored, and an empty table gives an empty one.
 
     A large host is dealt at random into groups of about ``group_bytes`` of HTML or 200 pages. A group of 50 or more
     leaves out of the host's sums the runs on at most 2% of its pages. The chance that a run on half of the host's pages
@@ -113,9 +124,11 @@ def _from_whole_hosts(hosted: DataFrame, rule: BoilerplateRule) -> DataFrame:
         streams = _Streams(host, rule.run_tokens)
         counts = streams.run_counts()
         counts[counts < rule.common_share * streams.count] = 1
-        return as_table(_extract(host, streams, counts, streams.count, rule, {}))
+        places = _block_places(host, set(host["digest"].to_pylist()))
+        spreads = {_block_hash(block): _spread(found) for block, found in places.items() if len(found) > 1}
+        return as_table(_extract(host, streams, counts, streams.count, rule, spreads))
 
-    parsed = map_slices(hosted.selectExpr("*", "0 AS share"), _parse, _PARSED)
+    parsed = map_slices(hosted.selectExpr("*", "0 AS share"), _parse, _PARSED).selectExpr("*", _DIGEST)
     return parsed.groupBy("host").applyInArrow(extract, _EXTRACTED)
 
 
@@ -125,21 +138,22 @@ def _from_split_hosts(hosted: DataFrame, large: HotKeys, rule: BoilerplateRule)
 
     def extract(group: pa.Table, common: pa.Table) -> pa.Table:
         streams = _Streams(group, rule.run_tokens)
-        templates = {row["block"]: row["fixed"] for row in common["templates"].combine_chunks().flatten().to_pylist()}
+        blocks, *figures = (field.to_pylist() for field in common["spreads"].combine_chunks().flatten().flatten())
+        spreads = dict(zip(blocks, zip(*figures)))
         common = common.filter(common["runs"].is_valid())
         if not common.num_rows:
-            return as_table(_extract(group, streams, 1, streams.count, rule, templates))
+            return as_table(_extract(group, streams, 1, streams.count, rule, spreads))
         runs, pages = (field.to_numpy() for field in common["runs"][0].values.flatten())
         hashes = streams.run_hashes()
         nearest = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
         counts = np.where(runs[nearest] == hashes, pages[nearest], 1)
-        return as_table(_extract(group, streams, counts, common["host_pages"][0].as_py(), rule, templates))
+        return as_table(_extract(group, streams, counts, common["host_pages"][0].as_py(), rule, spreads))
 
     parsed = map_slices(large.scatter(hosted, ["host"], "page_id, url, html", "share"), _parse, _PARSED)
-    groups = parsed.selectExpr("*", "xxhash64(blocks) AS digest").groupBy(*_GROUP)
+    groups = parsed.selectExpr("*", _DIGEST).groupBy(*_GROUP)
     duties = _duties(groups, large)
     runs = large.replicate(_common_runs(groups, duties, rule), ["host"], "share")
-    common = stack(runs, _template_blocks(groups, duties, rule))
+    common = stack(runs, _repeated_blocks(groups, duties, rule))
     return groups.cogroup(common.groupBy(*_GROUP)).applyInArrow(extract, _EXTRACTED)
 
 
@@ -184,33 +198,41 @@ def _common_runs(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule
     return aggregate(common, ["host", "host_pages"], runs="sort_array(collect_list(struct(run, pages)))")
 
 
-def _template_blocks(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
-    """Return ``(host, share, templates)``: each group's template blocks, ``fixed`` if they go from articles too."""
+def _repeated_blocks(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
+    """Return ``(host, share, spreads)``: each group's blocks that several pages of its host have, with their spread."""
     as_blocks = table_maker(groups.session, _BLOCKS)
 
     def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
-        due = set(duty["digests"].combine_chunks().flatten().to_pylist())
-        found: dict[str, list[tuple]] = {}
-        # Copies may differ in markup; sorting makes every attempt count the same one.
-        pages = group.select(["digest", "blocks", "containers"]).to_pylist()
-        for digest, places, blocks in sorted((page["digest"], _places(page), page["blocks"]) for page in pages):
-            for block, place in dict(zip(blocks, places)).items():
-                found.setdefault(block, []).extend([place] if digest in due else [])
-            due.discard(digest)
+        found = _block_places(group, set(duty["digests"].combine_chunks().flatten().to_pylist()))
         places = [[place for both in on_pages for place in both] for on_pages in found.values()]
         counts = [len(on_pages) for on_pages in found.values()], [len(listed) // 2 for listed in places]
         return as_blocks([*(pa.repeat(part, len(found)) for part in key), [*map(_block_hash, found)], *counts, places])
 
-    quorum, per_block = rule.in_article, "OVER (PARTITION BY host, block)"
+    per_block = "OVER (PARTITION BY host, block)"
     reports = groups.cogroup(duties).applyInArrow(report, _BLOCKS)
     summed = reports.selectExpr("*", f"sum(pages) {per_block} AS total", f"sum(in_articles) {per_block} AS articles")
-    frequent = summed.where(f"total >= {double(min(rule.unmarked.of(_GROUP_PAGES), quorum.of(_GROUP_PAGES)))}")
-    places = frequent.selectExpr("*", "explode_outer(places) AS place")
-    counted = aggregate(places, [*_GROUP, "block", "articles", "place"], pages="count(place)")
+    place_matters = f"articles >= {double(rule.in_article.of(_GROUP_PAGES))}"
+    places = summed.where("total > 1").selectExpr("*", f"explode_outer(if({place_matters}, places, NULL)) AS place")
+    counted = aggregate(places, [*_GROUP, "block", "total", "articles", "place"], pages="count(place)")
     placed = counted.selectExpr("*", "sum(pages) OVER (PARTITION BY host, block, place) AS there")
-    mostly = f"max(there) {per_block} >= {double(quorum.share)} * articles"
-    judged = placed.selectExpr("*", f"articles >= {double(quorum.of(_GROUP_PAGES))} AND {mostly} AS fixed")
-    return aggregate(judged, _GROUP, templates="collect_set(struct(block, fixed))")
+    spread = placed.selectExpr(*_GROUP, f"struct(block, total, articles, max(there) {per_block} AS there) AS spread")
+    return aggregate(spread, _GROUP, spreads="collect_set(spread)")
+
+
+def _block_places(group: pa.Table, due: set[int]) -> dict[str, list[tuple]]:
+    """List, for every block of the group, its places on one copy of each page whose digest is ``due``."""
+    found: dict[str, list[tuple]] = {}
+    # Copies may differ in markup; sorting makes every attempt count the same one.
+    pages = group.select(["digest", "blocks", "containers"]).to_pylist()
+    for digest, places, blocks in sorted((page["digest"], _places(page), page["blocks"]) for page in pages):
+        for block, place in dict(zip(blocks, places)).items():
+            found.setdefault(block, []).extend([place] if digest in due else [])
+        due.discard(digest)
+    return found
+
+
+def _spread(on_pages: list[tuple]) -> _Spread:
+    return len(on_pages), sum(map(bool, on_pages)), max(Counter(chain(*on_pages)).values(), default=0)
 
 
 def _block_hash(block: str) -> int:
@@ -228,7 +250,7 @@ def _places(page: dict) -> list[tuple]:
 
 def _parse(batch: pa.RecordBatch) -> list:
     parsed = [Page(html or "") for html in batch["html"].to_pylist()]
-    found = ([getattr(page, name) for page in parsed] for name in ("blocks", "links", "titles", "containers"))
+    found = ([getattr(page, name) for page in parsed] for name in ("blocks", "marks", "containers"))
     return [*(batch[name] for name in ("page_id", "url", "host", "share")), *found]
 
 
@@ -274,59 +296,75 @@ def _extract(
     run_counts: np.ndarray | int,
     host_pages: int,
     rule: BoilerplateRule,
-    templates: dict[int, bool],
+    spreads: Mapping[int, _Spread],
 ) -> tuple:
-    pages = group.select(["blocks", "links", "titles", "containers"]).to_pylist()
+    pages = group.select(["blocks", "marks", "containers"]).to_pylist()
     texts, removed = [], []
     for page, (sharing, bounds) in zip(pages, streams.by_page(run_counts)):
-        text, count = _article(page, sharing, bounds, host_pages, rule, templates)
+        spread = np.array([spreads.get(_block_hash(block), _ON_ONE_PAGE) for block in page["blocks"]]).reshape(-1, 3)
+        text, count = _article(page, sharing, bounds, spread, host_pages, rule)
         texts.append(text)
         removed.append(count)
     ids, urls = (group[name].combine_chunks() for name in ("page_id", "url"))
     return ids, urls, texts, [len(text) for text in texts], removed
 
 
-def _choose(page: dict, own_text: np.ndarray, lengths: np.ndarray) -> tuple:
-    """Return the page's own titles, its links, and the range of its article."""
-    titles = np.array(page["titles"], bool) & (2 * own_text >= lengths)
-    links = np.array(page["links"], bool) & ~titles
-    return titles, links, article_range(page["containers"], own_text * ~links, titles)
-
-
-def _in_long_runs(chosen: list[bool], lengths: np.ndarray, run_tokens: int) -> np.ndarray:
+def _in_long_runs(chosen: np.ndarray, lengths: np.ndarray, run_tokens: int) -> np.ndarray:
     """Mark the chosen blocks that fill a run, together with their chosen neighbours and the block ends around them."""
-    marks = np.array(chosen, bool)
-    runs = np.cumsum(ragged.run_starts(marks))
-    return marks & (np.bincount(runs, lengths + 1)[runs] + 1 >= run_tokens)
+    runs = np.cumsum(ragged.run_starts(chosen))
+    return chosen & (np.bincount(runs, lengths + 1)[runs] + 1 >= run_tokens)
+
+
+def _template(
+    page: dict, spread: np.ndarray, lengths: np.ndarray, titles: np.ndarray, article: slice, rule: BoilerplateRule
+) -> np.ndarray:
+    """Mark the blocks that are on so many pages that they go whatever their share of the host."""
+    pages, in_articles, at_one_place = spread.T
+    known = pages >= min(rule.unmarked.of(_GROUP_PAGES), rule.in_article.of(_GROUP_PAGES))
+    if not known.any():
+        return known
+    placed = (in_articles >= rule.in_article.of(_GROUP_PAGES)) & (at_one_place >= rule.in_article.share * in_articles)
+    loose, fixed = (_in_long_runs(chosen, lengths, rule.run_tokens) for chosen in (known, placed))
+    # An article that mostly repeats, title and all, is a much-copied one and no template.
+    repeated_titles = loose[article][titles[article]]
+    mostly = 2 * lengths[article] @ loose[article] >= lengths[article].sum()
+    if mostly and repeated_titles.size and repeated_titles.all():
+        return np.zeros_like(known)
+    return np.where([bool(place) for place in _places(page)], fixed & ~titles, loose)
 
 
 def _article(
-    page: dict, sharing: np.ndarray, bounds: np.ndarray, host_pages: int, rule: BoilerplateRule, templates: dict
+    page: dict, sharing: np.ndarray, bounds: np.ndarray, spread: np.ndarray, host_pages: int, rule: BoilerplateRule
 ) -> tuple[str, int]:
-    """Return a page's text and the number of boilerplate words cut from it, given the pages that share each word."""
-    lengths, own_text = np.diff(bounds), ragged.sums(1 - (sharing - 1) / host_pages, bounds)
-    titles, links, (first, end, marked) = _choose(page, own_text, lengths)
-    verdicts = [templates.get(_block_hash(block)) for block in page["blocks"]] if templates else []
-    if any(known := [verdict is not None for verdict in verdicts]):
-        loose, fixed = (_in_long_runs(chosen, lengths, rule.run_tokens) for chosen in (known, [*map(bool, verdicts)]))
-        # An article that mostly repeats, title and all, is a much-copied one and no template.
-        repeated_titles = loose[first:end][titles[first:end]]
-        mostly = 2 * lengths[first:end] @ loose[first:end] >= lengths[first:end].sum()
-        if not (mostly and repeated_titles.size and repeated_titles.all()):
-            template = np.where([bool(place) for place in _places(page)], fixed & ~titles, loose)
-            sharing = np.where(np.repeat(template, lengths), np.inf, sharing)
-            titles, links, (first, end, marked) = _choose(page, own_text * ~template, lengths)
-    # In an article element, a lone link is a paragraph and only several in a row are a menu.
-    menus = links & (np.append(links[1:], False) | np.insert(links[:-1], 0, False)) if marked else links
+    """Return a page's text and the number of words cut from it, given the pages that share each word and block."""
+    lengths, pages, marks = np.diff(bounds), spread[:, 0], np.array(page["marks"], np.int8)
+    is_link, is_title, is_paragraph, hinted = (marks & bit > 0 for bit in (LINK, TITLE, PARAGRAPH, HINTED))
+    rarity = 1 - (sharing - 1) / host_pages
+    titles = is_title & (2 * ragged.sums(rarity, bounds) >= lengths)
+    links = is_link & ~titles
+
+    versions = min(pages[titles & (pages < rule.common_share * host_pages)], default=1)
+    repeated = np.maximum(sharing, np.repeat(pages, lengths)) >= max(rule.unmarked.pages, versions + 1)
+    own_text = ragged.sums(np.where(repeated, LAST_RESORT * rarity, rarity), bounds) * ~links
+    first, end, marked = article_range(page["containers"], own_text, titles, hinted)
+
     covered = sharing >= (rule.in_article if marked else rule.unmarked).of(host_pages)
+    covered |= np.repeat(_template(page, spread, lengths, titles, slice(first, end), rule), lengths)
     if marked and covered[bounds[first] : bounds[end]].mean() >= _COPIED_SHARE:
         covered[:] = False
     # A run that merely reaches into a block from its neighbour leaves that block alone.
     cut = ragged.sums(covered, bounds)
     cut = (cut * (cut >= np.minimum(lengths, rule.run_tokens))).tolist()
+
+    # A link in a paragraph element is text. In an article element, only several other links in a row are a menu.
+    menus = links & ~is_paragraph
+    if marked and menus.any():
+        menus &= np.append(menus[1:], False) | np.insert(menus[:-1], 0, False)
+    # A hint in the markup needs further evidence: the block is a link, or other articles have it too.
+    dropped = menus | hinted & (links | (pages > versions))
     kept = []
     for block, text in enumerate(page["blocks"][first:end], first):
-        if not menus[block] and 2 * cut[block] <= lengths[block]:
+        if not dropped[block] and cut[block] < lengths[block]:
             unique = ~covered[bounds[block] : bounds[block + 1]]
             kept.append(" ".join(compress(text.split(" "), unique)) if cut[block] else text)
     return "\n\n".join(kept), sum(cut[first:end])

@@ -6,6 +6,8 @@ import numpy as np
 
 # Text counts this many times where it stands with the page's title, or at most so many blocks after it.
 _TITLE_BONUS, _TITLE_REACH = 4, 3
+# The weight of text that makes the article only if the page has no other.
+LAST_RESORT = 1e-6
 
 
 class Region(NamedTuple):
@@ -21,13 +23,16 @@ class Region(NamedTuple):
     titled: bool
 
 
-def article_range(containers: list[dict], own_text: np.ndarray, titles: np.ndarray) -> tuple[int, int, bool]:
+def article_range(
+    containers: list[dict], own_text: np.ndarray, titles: np.ndarray, hinted: np.ndarray
+) -> tuple[int, int, bool]:
     """Return the article's first and end block, and whether the page marks it as an article element.
 
     That element is believed unless it is an untitled teaser beside a much longer text. Otherwise the richest container
-    is taken, or one before it that comes close, since comments follow an article.
+    is taken, or one before it that comes close, since comments follow an article. A container whose blocks are all
+    ``hinted`` to be furniture is taken only for want of any other.
     """
-    regions = _regions(containers, own_text, titles)
+    regions = _regions(containers, own_text, titles, hinted)
     best = max(regions, key=lambda region: region.merit)
     if articles := [region for region in regions if region.marked]:
         article = max(articles, key=lambda region: (titles[region.first : region.end].any(), region.total))
@@ -40,12 +45,12 @@ def article_range(containers: list[dict], own_text: np.ndarray, titles: np.ndarr
     return _with_title(first, end, titles), end, False
 
 
-def _regions(containers: list[dict], own_text: np.ndarray, titles: np.ndarray) -> list[Region]:
+def _regions(containers: list[dict], own_text: np.ndarray, titles: np.ndarray, hinted: np.ndarray) -> list[Region]:
     """Credit each container with the text directly in it, and with half the credit of the containers inside it.
 
     One that holds a single block is taken for a paragraph, whose text lies directly in its parent.
     """
-    text_before, titles_before = (np.concatenate([[0], np.cumsum(values)]).tolist() for values in (own_text, titles))
+    text_before, titles_before, hints_before = ([0, *values.cumsum().tolist()] for values in (own_text, titles, hinted))
     regions, closed = [], []
     for container in containers:
         first, end, marked, kind = container.values()
@@ -54,10 +59,11 @@ def _regions(containers: list[dict], own_text: np.ndarray, titles: np.ndarray) -
         while closed and closed[-1][0] >= first:
             _, inner_total, inner_credit = closed.pop()
             direct, inherited = direct - inner_total, inherited + inner_credit / 2
-        if end - first > 1:
-            closed.append((first, total, direct + inherited))
+        trust = LAST_RESORT if hints_before[end] - hints_before[first] == end - first else 1
+        if end - first > 1 or trust < 1:
+            closed.append((first, total, trust * (direct + inherited)))
         titled = titles_before[end] > titles_before[max(first - _TITLE_REACH, 0)]
-        merit = direct * (_TITLE_BONUS if titled else 1) + inherited
+        merit = trust * (direct * (_TITLE_BONUS if titled else 1) + inherited)
         regions.append(Region(first, end, marked, kind, total, direct, merit, titled))
     return regions
 

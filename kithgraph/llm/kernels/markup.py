@@ -4,7 +4,9 @@ import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
+from enum import Enum
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Element names, by the role that the HTML standard gives them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -19,51 +21,73 @@ _NEVER_ARTICLE = frozenset(
     """aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template
     textarea title video""".split()
 )
-# Words in a class, id or role that pages commonly use for the parts around an article.
+# Words in a class, id or role that pages commonly use for the parts around an article. The first are hardly used for
+# anything else. The second may also name what an article is about, and the third only say where or what kind of box.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo
+    cookie footer masthead nav navbar newsletter pagination popup promo sidebar sponsored subscribe""".split()
+)
+_DOUBTFUL_WORDS = frozenset(
+    """advertising alert consent cookies dialog menu modal navigation notice related replies reply share social
+    sponsor""".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content form inline inner item left links list
+    main page panel post posts primary reader right secondary section signup site slot stories thread top unit user
+    widget wrap wrapper""".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A top heading with no more text than this around it may be a site's banner.
-_BANNER_CHARS = 250
+
+# What the markup says about a block, as bits: it is mostly link text, a top heading, a paragraph element, or it lies in
+# an element whose name hints at furniture without declaring it.
+LINK, TITLE, PARAGRAPH, HINTED = 1, 2, 4, 8
+
+
+class _Named(Enum):
+    """What an element's names say about it."""
+
+    CONTENT, MAYBE_FURNITURE, FURNITURE = range(3)
 
 
 @dataclass(slots=True)
 class _Element:
-    """An open element. What a ``dropped`` one holds is never read; a ``suspect`` one is judged when it closes."""
+    """An open element. What a ``dropped`` one holds is never read; its name is judged when it closes."""
 
     tag: str
     classes: str
     first_block: int
     dropped: bool = False
-    suspect: bool = False
+    named: _Named = _Named.CONTENT
 
 
 class Page(HTMLParser):
     """A parsed page. Text in scripts, forms, navigation and the like is dropped, and unclosed tags are tolerated.
 
-    ``blocks`` holds the texts, with references decoded and white space collapsed. For each, ``links`` tells whether it
-    is mostly link text and ``titles`` whether it is a top heading. ``containers`` lists, inner ones first, each element
-    that groups blocks as ``(first block, end block, is an article element, kind)``. Elements of one kind have the same
-    name, classes and depth. Kind 0 is for those that say nothing about themselves.
+    So is a block element with a class, id or role that has no word but those for furniture and its layout, such as
+    ``comment-list``. Any other name with such a word, such as ``social-history``, only marks its blocks as hinted. The
+    names of inline elements, headings and preformatted text say nothing.
+
+    ``blocks`` holds the texts, with references decoded and white space collapsed, and ``marks`` the bits of each.
+    ``containers`` lists, inner ones first, each element that groups blocks as ``(first block, end block, is an article
+    element, kind)``. Elements of one kind have the same name, classes and depth. Kind 0 is for those that say nothing
+    about themselves.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks, self.links, self.titles, self.containers = [], [], [], []
+        self.blocks, self.marks, self.containers, self._banners = [], [], [], []
         self._open, self._is_open = [_Element("", "", 0)], defaultdict(int)
-        self._parts, self._link_chars, self._is_title, self._after_break, self._main_end = [], 0, False, False, 0
+        self._parts, self._link_chars, self._mark, self._after_break, self._content_end = [], 0, 0, False, 0
         self.feed(html)
         self.close()
         self._end_block()
         while len(self._open) > 1:
             self._pop()
         self.containers.append((0, len(self.blocks), False, 0))
+        self._demote_banners()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -75,12 +99,13 @@ class Page(HTMLParser):
         if tag in _CLOSED_BY_THEIR_LIKE and self._open[-1].tag == tag:
             self._pop()
         attributes = {} if tag in ("html", "body") else dict(attrs)
-        suspect = tag == "form" or (bool(attributes) and _is_named_as_furniture(attributes))
+        judged = attributes and tag in _BLOCKS and tag not in _HEADINGS and tag != "pre" and not self._is_open["pre"]
+        named = _Named.FURNITURE if tag == "form" else _named_as(attributes) if judged else _Named.CONTENT
         is_comment = tag == "article" and self._is_open["article"] > 0
         hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
-        dropped = tag in _NEVER_ARTICLE or is_comment or hidden or (suspect and tag not in _BLOCKS)
+        dropped = tag in _NEVER_ARTICLE or is_comment or hidden
         classes = attributes.get("class") or ""
-        self._open.append(_Element(tag, classes, len(self.blocks), dropped or self._open[-1].dropped, suspect))
+        self._open.append(_Element(tag, classes, len(self.blocks), dropped or self._open[-1].dropped, named))
         self._is_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,7 +120,8 @@ class Page(HTMLParser):
             self._parts.append(data)
             if not data.isspace():
                 self._link_chars += len(data.strip()) if self._is_open["a"] else 0
-                self._is_title, self._after_break = self._is_open["h1"] > 0, False
+                self._mark = TITLE * bool(self._is_open["h1"]) | PARAGRAPH * bool(self._is_open["p"])
+                self._after_break = False
 
     def _in_headline(self) -> bool:
         """Of a header, only the headings count, and only those of the main content."""
@@ -114,31 +140,52 @@ class Page(HTMLParser):
         self._is_open[tag] -= 1
         if tag in _BLOCKS:
             self._end_block()
-        if tag == "main":
-            self._main_end = len(self.blocks)
-        if element.suspect and not self._holds_the_content(first):
-            del self.blocks[first:], self.links[first:], self.titles[first:]
-            while self.containers and self.containers[-1][0] >= first:
-                self.containers.pop()
+        if tag == "main" or (tag == "article" and self._has_title(first)):
+            self._content_end = len(self.blocks)
+        if element.named is not _Named.CONTENT and self._content_end <= first:
+            self._judge(element.named, first)
         if tag in _CONTAINERS and first < len(self.blocks):
             kind = f"{len(self._open)} {tag} {element.classes}" if element.classes or tag == "section" else ""
             self.containers.append((first, len(self.blocks), tag == "article", zlib.crc32(kind.encode())))
         return tag
 
-    def _holds_the_content(self, first: int) -> bool:
-        """Some sites wrap everything in a form, or in an element with a class such as "sidebar-left"."""
-        titled = any(self.titles[first:]) and sum(map(len, self.blocks[first:])) > _BANNER_CHARS
-        return titled or self._main_end > first
+    def _has_title(self, first: int) -> bool:
+        return any(mark & TITLE for mark in self.marks[first:])
+
+    def _judge(self, named: _Named, first: int) -> None:
+        """Some sites wrap everything in a form or in a class such as "sidebar-left", so what has a title is kept."""
+        if self._has_title(first):
+            self._banners += [range(first, len(self.blocks))] * (named is _Named.FURNITURE)
+        elif named is _Named.MAYBE_FURNITURE:
+            self.marks[first:] = [mark | HINTED for mark in self.marks[first:]]
+        else:
+            del self.blocks[first:], self.marks[first:]
+            while self.containers and self.containers[-1][0] >= first:
+                self.containers.pop()
+
+    def _demote_banners(self) -> None:
+        """Furniture with a top heading but the lesser part of the page's text is a banner, and no wrapper."""
+        before = [0, *accumulate(map(len, self.blocks))] if self._banners else []
+        for banner in self._banners:
+            if 2 * (before[banner.stop] - before[banner.start]) < before[-1]:
+                self.marks[banner.start : banner.stop] = [self.marks[block] & ~TITLE | HINTED for block in banner]
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(text)
-                self.links.append(2 * self._link_chars > len(text))
-                self.titles.append(self._is_title)
+                self.marks.append(self._mark | LINK * (2 * self._link_chars > len(text)))
             self._parts, self._link_chars = [], 0
 
 
-def _is_named_as_furniture(attributes: dict) -> bool:
+def _named_as(attributes: dict) -> _Named:
     names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    verdict = _Named.CONTENT
+    for name in names.split():
+        words = set(map(str.lower, _NAME_WORD.findall(name)))
+        if telling := words & _FURNITURE_WORDS | words & _DOUBTFUL_WORDS:
+            plain = words & _FURNITURE_WORDS or len(words) > 1 or name == attributes.get("role")
+            if plain and words - telling <= _LAYOUT_WORDS:
+                return _Named.FURNITURE
+            verdict = _Named.MAYBE_FURNITURE
+    return verdict

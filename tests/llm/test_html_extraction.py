@@ -2,6 +2,7 @@
 
 import html
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +131,75 @@ def test_every_template_of_a_large_host_loses_its_notice(spark):
     assert found == ["\n\n".join(blocks) for blocks in [*expected, *versions, []]]
 
 
+@pytest.mark.parametrize(("group_bytes", "script"), [(4 << 20, 0), (4 << 20, 30_000), (100_000, 0)])
+def test_hosts_with_several_templates_give_their_articles_at_any_size(spark, group_bytes, script):
+    rng, pages, expected = random.Random(8), [], []
+    for templates, count in [(2, 200), (3, 150), (10, 40)]:
+        sidebars = [f"<p>{prose(rng, 900)}<p>{prose(rng, 900)}" for _ in range(templates)]
+        for n in range(count):
+            expected.append(story(rng))
+            page = f"<div>{sidebars[n % templates]}</div><div>{body_of(expected[-1])}</div>"
+            pages.append((f"//of{templates}/", f"<script>{'x' * script}</script>{page}"))
+    assert texts_of(spark, pages, group_bytes=group_bytes) == ["\n\n".join(blocks) for blocks in expected]
+
+
+def test_a_word_in_a_name_does_not_delete_text_from_an_article_but_furniture_goes(spark):
+    rng = random.Random(9)
+    long = prose(rng, 200)
+    parts = {
+        f'<section id="social-history"><p>{long}</section>': [long],
+        '<h2 id="related-work">Related work</h2><section id=advertising><p>It sells.</section>': [
+            "Related work",
+            "It sells.",
+        ],
+        '<p>It closed at <span class="share-price">12</span> today.': ["It closed at 12 today."],
+        '<pre>x = 1 <span class="hljs-comment"># one</span></pre>': ["x = 1 # one"],
+        "<p><a href=/a>The first source</a><p><a href=/b>The second</a>": ["The first source", "The second"],
+        f'<div class="ad">Buy it</div><section id="comments"><p>{long}</section>': [],
+        f'<ol class="comment-list"><li>{long}</ol><div class="share"><p><a href=/s>Pass it on</a></div>': [],
+    }
+    pages = [f"<article><h1>Title</h1><p>Opening words.</p>{markup}</article>" for markup in parts]
+    expected = [["Title", "Opening words.", *blocks] for blocks in parts.values()]
+    for blocks in (["Title", "Short."], ["Title", long]):
+        pages.append(f'<p>Elsewhere</p><article class="post comments-open">{body_of(blocks)}</article>')
+        expected.append(blocks)
+    pages += [f'<p>Elsewhere</p><article class="post comments-open"><p>{long}</article>', "<div>a<p>b</div><div>c<p>d"]
+    expected += [[long], ["a", "b"]]
+    rows = [(f"//site{n}/", page) for n, page in enumerate(pages)]
+    for blocks in (story(rng), story(rng)):
+        rows.append(("//two/", f'<article>{body_of(blocks)}<div class="legal-notice">{SLOGAN}</div></article>'))
+        expected.append(blocks)
+    assert texts_of(spark, rows) == ["\n\n".join(blocks) for blocks in expected]
+
+
+@pytest.mark.parametrize("group_bytes", [4 << 20, 6_000], ids=["whole hosts", "split hosts"])
+def test_articles_equal_a_plain_count_of_their_runs(spark, group_bytes):
+    rng, pages, expected = random.Random(10), [], []
+    for host in range(6):
+        shared = [(prose(rng, rng.randint(5, 14)), share) for share in (1, 0.9, 0.8, 0.5)]
+
+        def block(passage, share):
+            before, after = prose(rng, rng.choice([0, 1, 10])), prose(rng, rng.randint(0, 9))
+            return f"{before} {passage * (rng.random() < share)} {after}".split() or ["word"]
+
+        articles = [[block(*one) for one in shared] for _ in range(rng.randint(4, 40))]
+        streams = [[token for words in article for token in (*words, None)] for article in articles]
+        counts = Counter(run for stream in streams for run in set(zip(*(stream[skip:] for skip in range(8)))))
+        quorum = max(5, 0.8 * len(streams))
+        for article, stream in zip(articles, streams):
+            starts = [at for at in range(len(stream)) if counts[tuple(stream[at : at + 8])] >= quorum]
+            covered, kept, first = {at + skip for at in starts for skip in range(8)}, [], 0
+            copied = sum(stream[at] is not None for at in covered) >= 0.8 * sum(map(len, article))
+            for words in article:
+                own = [word for at, word in enumerate(words, first) if at not in covered]
+                kept.append(words if copied or (own and len(words) - len(own) < 8) else own)
+                first += len(words) + 1
+            pages.append((f"//host{host}/", "<article>" + "".join(f"<p>{' '.join(words)}" for words in article)))
+            expected.append("\n\n".join(" ".join(words) for words in kept if words))
+    assert texts_of(spark, pages, group_bytes=group_bytes) == expected
+    assert sum(map(len, expected)) < 0.8 * sum(len(page) for _, page in pages)
+
+
 def test_the_pages_of_a_split_host_are_parsed_once(spark):
     rng = random.Random(6)
     pages = table_of(spark, [("//large/", unmarked_page(rng, story(rng))) for _ in range(20)] + [("//small/", "text")])
