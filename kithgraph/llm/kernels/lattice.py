@@ -8,6 +8,9 @@ import sentencepiece
 
 from kithgraph.llm.kernels import ragged
 
+WINDOW_BYTES = 1024
+LATTICE_BYTES = 1 << 17
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model as bytes, with a space for the mark that begins a word, in a trie.
@@ -21,12 +24,34 @@ class Vocabulary:
         prefixes = {piece[:length] for piece in self.pieces for length in range(len(piece))}
         nodes = {text: node for node, text in enumerate([*self.pieces, *sorted(prefixes.difference(self.pieces))])}
         edges = sorted((nodes[text[:-1]] << 8 | text[-1], node) for text, node in nodes.items() if text)
-        self._root = nodes[b""]
+        self._root, self._reach = nodes[b""], max(map(len, self.pieces))
         self._edges, self._children = np.array([*edges, (2**62, 0)]).T.copy()
 
     def lattice(self, words: pa.Array) -> "Lattice":
-        """Find every piece in every word, by walking the trie from all positions at once."""
-        marked = [b" " + word for word in words.to_pylist()]
+        """Find every piece in every word."""
+        return self._lattice([b" " + word for word in words.to_pylist()], np.zeros(len(words), bool))
+
+    def log_likelihoods(self, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
+        """Score words of any length under each row of piece probabilities, in bounded memory.
+
+        A long word is laid out in windows that overlap by the longest piece, and its forward sums are carried across.
+        """
+        marked, reach = [b" " + word for word in words.to_pylist()], self._reach
+        counts = np.array([-(-len(word) // WINDOW_BYTES) for word in marked], np.int64)
+        starts = WINDOW_BYTES * ragged.ranges(0, counts)
+        cut = zip(ragged.owners(counts).tolist(), starts.tolist())
+        windows = [marked[word][max(start - reach, 0) : start + WINDOW_BYTES] for word, start in cut]
+        firsts = np.flatnonzero(ragged.run_starts(np.cumsum([*map(len, windows)]) // LATTICE_BYTES)).tolist()
+        scores = np.zeros((len(windows), len(log_probabilities)))
+        tails = np.zeros((len(log_probabilities), reach + 1))
+        for part in map(slice, firsts, [*firsts[1:], None]):
+            lattice = self._lattice(windows[part], starts[part] > 0)
+            for model, row in enumerate(log_probabilities):
+                scores[part, model], tails[model] = lattice.continued(row, tails[model])
+        return ragged.sums(scores, ragged.bounds_of(counts))
+
+    def _lattice(self, marked: list[bytes], overlapping: np.ndarray) -> "Lattice":
+        """Walk the trie from all positions at once. Pieces that end inside an overlap belong to the window before."""
         data = np.frombuffer(b"".join([*marked, b" "]), np.uint8)
         sizes = np.array([len(word) for word in marked], np.int64)
         bounds, owner = ragged.bounds_of(sizes), ragged.owners(sizes)
@@ -41,11 +66,13 @@ class Vocabulary:
         starts, lengths, pieces = (np.concatenate(parts) for parts in zip(*arcs))
         depths = starts + lengths - bounds[owner[starts]]
         order = np.argsort(depths.astype(np.min_scalar_type(sizes.max())), kind="stable")
+        order = order[(depths > self._reach * overlapping[owner[starts]])[order]]
         starts, lengths, word = starts[order], lengths[order], owner[starts[order]]
         cuts = np.flatnonzero(ragged.run_starts(depths[order]) | ragged.run_starts(lengths)).tolist()
         waves = [slice(first, end) for first, end in zip(cuts, [*cuts[1:], None])]
         points = bounds + np.arange(len(bounds))
-        return Lattice(starts + word, starts + lengths + word, pieces[order], word, waves, points)
+        overlaps = points[:-1][overlapping, None] + np.arange(self._reach + 1)
+        return Lattice(starts + word, starts + lengths + word, pieces[order], word, waves, points, overlaps)
 
 
 def ordinary_pieces(model: bytes) -> dict[str, float]:
@@ -61,7 +88,8 @@ class Lattice:
     """Arcs between the cut points of words. Word ``w`` owns the points ``points[w]:points[w + 1]``.
 
     The arcs are sorted into ``waves``. No two arcs of a wave share a source or a target, and a wave depends only on
-    earlier ones, so each is one array operation for all words.
+    earlier ones, so each is one array operation for all words. Where a word is a window of a longer one, a row of
+    ``overlaps`` lists its first points, which are the last points of the window before.
     """
 
     sources: np.ndarray
@@ -70,28 +98,44 @@ class Lattice:
     words: np.ndarray
     waves: list[slice]
     points: np.ndarray
+    overlaps: np.ndarray
+
+    def continued(self, log_probabilities: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return what each window adds to its word's log probability over all segmentations, and the last sums.
 
-    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Sum each word's probability over all its segmentations, given the log probability of every piece."""
-        return self._forward(log_probabilities[self.pieces])[self.points[1:] - 1]
+        ``tail`` holds the last sums of the lattice before. All windows are swept at once, and again from their
+        predecessors' sums until these stand still. A window soon forgets how it began, so two sweeps are the rule.
+        """
+        weights, carried = log_probabilities[self.pieces], np.zeros(self.overlaps.shape)
+        while True:
+            sums = np.concatenate([tail, self._forward(weights, carried)])
+            before, carried = carried, sums[self.overlaps] - sums[self.overlaps[:, -1:]]
+            if np.allclose(before, carried, rtol=0, atol=1e-9):
+                return sums[len(tail) + self.points[1:] - 1], sums[-len(tail) :]
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """Count how often each piece is used, weighting the segmentations of a word by their probability."""
         weights = log_probabilities[self.pieces]
         forward = self._forward(weights)
-        backward = self._sweep(weights, self.points[1:] - 1, self.targets, self.sources, self.waves[::-1])
+        ends = self._starting_at(self.points[1:] - 1)
+        backward = self._sweep(weights, ends, self.targets, self.sources, self.waves[::-1])
         totals = forward[self.points[1:] - 1]
         shares = np.exp(forward[self.sources] + weights + backward[self.targets] - totals[self.words])
         return np.bincount(self.pieces, shares * word_counts[self.words], len(log_probabilities))
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(weights, self.points[:-1], self.sources, self.targets, self.waves)
+    def _forward(self, weights: np.ndarray, carried: np.ndarray | float = 0.0) -> np.ndarray:
+        sums = self._starting_at(self.points[:-1])
+        sums[self.overlaps] = carried
+        return self._sweep(weights, sums, self.sources, self.targets, self.waves)
 
-    def _sweep(
-        self, weights: np.ndarray, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, waves: list[slice]
-    ) -> np.ndarray:
+    def _starting_at(self, origins: np.ndarray) -> np.ndarray:
         sums = np.full(self.points[-1], -np.inf)
         sums[origins] = 0
+        return sums
+
+    def _sweep(
+        self, weights: np.ndarray, sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, waves: list[slice]
+    ) -> np.ndarray:
         for wave in waves:
             sums[targets[wave]] = np.logaddexp(sums[targets[wave]], sums[sources[wave]] + weights[wave])
         return sums

@@ -5,8 +5,8 @@ expectation maximisation. The forward algorithm gives a word's probability over
 Pieces never span two words, so a text's probability is the product over its words, and the scores of frequent words
 are remembered.
 
-Words are the runs of ASCII letters and non-ASCII characters, in lower case. A run of over 1,024 bytes is scored in
-parts of that length.
+Words are the runs of ASCII letters and non-ASCII characters, in lower case. A run of any length is scored whole.
+Only for learning is one of over 1,024 bytes cut into parts of that length.
 """
 
 from collections.abc import Sequence
@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithgraph.llm.kernels import ragged
-from kithgraph.llm.kernels.lattice import Vocabulary
+from kithgraph.llm.kernels.lattice import LATTICE_BYTES, WINDOW_BYTES, Vocabulary
 from kithgraph.llm.kernels.words import NON_ALPHANUMERIC, WordMemo, Words
-from kithgraph.llm.runtime.tasks import WHOLE_BATCH_BYTES, map_slices, per_worker, slices
+from kithgraph.llm.runtime.tasks import WHOLE_BATCH_BYTES, map_slices, per_worker
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import store
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _SEPARATORS = NON_ALPHANUMERIC + b"0123456789"
-_LONGEST_WORD = 1024
+# A word fits a language unless another makes it more than this many times as likely.
+_FITTING_ODDS = 10
 _SMOOTHING = 0.1
-_LATTICE_BYTES = 1 << 17
 _MEMO_BYTES = 48 << 20
 
 
@@ -47,21 +46,27 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, vocabulary: bytes, sample_bytes: int = 2_000_000, iterations: int = 3
+        cls,
+        labelled: DataFrame,
+        vocabulary: bytes,
+        sample_bytes: int = 2_000_000,
+        iterations: int = 3,
+        max_languages: int = 500,
     ) -> "LanguageModel":
         """Learn from the rows whose ``text`` and ``lang`` are not null. ``vocabulary`` is a SentencePiece model.
 
         A language with more than ``sample_bytes`` of text is learned from whole texts of about that size in all, drawn
-        by a hash of the text. Copies of a text count once. There may be up to ``MAX_LANGUAGES`` languages.
+        by a hash of the text. Copies of a text count once. The model goes to every worker, so more than
+        ``max_languages`` labels are an error.
         """
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
         draw = f"pmod(xxhash64(text), {2**52}) / {2**52} AS draw"
         rows = labelled.selectExpr("text", "string(lang) AS lang", draw).where("text IS NOT NULL AND lang IS NOT NULL")
         rate = f"greatest({sample_bytes} / greatest(sum(octet_length(text)), 1), min(draw))"
-        totals = sorted(aggregate(rows, ["lang"], texts="count(1)", rate=rate).limit(MAX_LANGUAGES + 1).collect())
-        if len(totals) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} different languages")
+        totals = sorted(aggregate(rows, ["lang"], texts="count(1)", rate=rate).limit(max_languages + 1).collect())
+        if len(totals) > max_languages:
+            raise ValueError(f"more than {max_languages} different languages")
         if not totals:
             return cls(vocabulary, [], np.zeros(0), np.zeros((0, 0)))
         languages, texts, rates = map(list, zip(*totals))
@@ -74,9 +79,10 @@ class LanguageModel:
         """Return the columns in ``keep``, ``lang_pred``, ``score`` and ``share``, from each whole ``text`` alone.
 
         ``score`` is the posterior probability of the predicted language; ties go to the first by name. It is close to 1
-        for all but very short texts. ``share`` is the mean of that probability over the words, each judged on its own,
-        and is low for mixed texts and unknown languages. A text that is null or has no letter is ``und`` with zeros,
-        and so is every text if no language was learned.
+        for all but very short texts. ``share`` is the part of the words that no other language makes over ten times as
+        likely. It is low for mixed texts, and is not split between labels that are much alike. A text that is null or
+        has no letter is ``und`` with zeros, and so is every text if no language was learned. Repeated rows each get a
+        row, other columns are ignored, and an empty table gives an empty one.
         """
         scorer = per_worker(documents.sparkSession, _Scorer, self)
         kept = documents.select(F.struct(*keep).alias("kept")).schema.toNullable()
@@ -119,16 +125,14 @@ class _Scorer:
 
         joint = per_text(by_word) + self._model.log_priors
         best, known = joint.argmax(axis=1), texts.is_valid().to_numpy(zero_copy_only=False)
-        shares = per_text(_normalized(by_word))[np.arange(len(texts)), best] / np.maximum(words.counts, 1)
+        fitting = by_word >= by_word.max(axis=1, keepdims=True) - np.log(_FITTING_ODDS)
+        shares = per_text(fitting)[np.arange(len(texts)), best] / np.maximum(words.counts, 1)
         names = pa.array([*languages, UNDETERMINED]).take(np.where(known, best, len(languages)))
         return names, _normalized(joint).max(axis=1) * known, shares
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = [np.zeros(0)]
-        for part in slices(pa.record_batch({"word": words}), _LATTICE_BYTES):
-            lattice = self._vocabulary.lattice(part["word"])
-            scores.append(np.array([lattice.log_likelihoods(row) for row in self._model.log_probabilities]).T.ravel())
-        return ragged.as_lists(np.concatenate(scores), len(self._model.languages) * np.arange(len(words) + 1))
+        scores = self._vocabulary.log_likelihoods(words, self._model.log_probabilities)
+        return ragged.as_lists(scores.ravel(), len(self._model.languages) * np.arange(len(words) + 1))
 
 
 def _normalized(log_weights: np.ndarray) -> np.ndarray:
@@ -137,7 +141,7 @@ def _normalized(log_weights: np.ndarray) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.split(pc.utf8_lower(texts), _SEPARATORS).chopped(_LONGEST_WORD)
+    return Words.split(pc.utf8_lower(texts), _SEPARATORS)
 
 
 def _fit_pieces(sample: DataFrame, model: bytes, languages: int, iterations: int) -> np.ndarray:
@@ -158,7 +162,7 @@ def _fit_pieces(sample: DataFrame, model: bytes, languages: int, iterations: int
             rows, pieces = np.nonzero(used)
             return present.take(rows), pieces, np.array(used)[rows, pieces]
 
-        expected = map_slices(words.frame, expect, "language int, piece int, used double", _LATTICE_BYTES)
+        expected = map_slices(words.frame, expect, "language int, piece int, used double", LATTICE_BYTES)
         totals = aggregate(expected, ["language", "piece"], used="round(sum(used), 6)").toArrow()
         counts = np.full((languages, size), _SMOOTHING)
         counts[totals["language"].to_numpy(), totals["piece"].to_numpy()] += totals["used"].to_numpy()
@@ -172,7 +176,7 @@ def _fit_pieces(sample: DataFrame, model: bytes, languages: int, iterations: int
 
 
 def _count_words(batch: pa.RecordBatch) -> list:
-    words = _words(batch["text"])
+    words = _words(batch["text"]).chopped(WINDOW_BYTES)
     table = pa.table({"language": batch["language"].take(ragged.owners(words.counts)), "word": words.column()})
     counts = table.group_by(["language", "word"], use_threads=False).aggregate([([], "count_all")])
     return [counts[name].combine_chunks() for name in ("language", "word", "count_all")]

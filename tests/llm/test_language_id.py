@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -53,12 +54,55 @@ def test_the_lattice_sums_over_all_segmentations(piece_model):
         for way, chance in ways:
             for piece in way:
                 used[piece] += count * chance / likelihoods[-1]
-    lattice = vocabulary.lattice(pa.array([word.encode() for word in words]))
-    assert lattice.log_likelihoods(log_probabilities) == pytest.approx(np.log(likelihoods))
+    encoded = pa.array([word.encode() for word in words])
+    lattice = vocabulary.lattice(encoded)
+    assert vocabulary.log_likelihoods(encoded, log_probabilities[None])[:, 0] == pytest.approx(np.log(likelihoods))
     expected = [used[piece] for piece in range(len(numbers))]
     assert np.allclose(lattice.expected_counts(log_probabilities, np.array(counts)), expected)
 
 
+def forward_sum(word, numbers, log_probabilities):
+    """Run the forward algorithm byte by byte, for every row of probabilities."""
+    data, sums = f" {word}".encode(), [np.zeros(len(log_probabilities))]
+    for end in range(1, len(data) + 1):
+        starts = [start for start in range(max(end - 50, 0), end) if data[start:end] in numbers]
+        sums.append(np.logaddexp.reduce([sums[at] + log_probabilities[:, numbers[data[at:end]]] for at in starts]))
+    return sums[-1]
+
+
+def test_segmentations_across_the_windows_of_a_long_word_are_counted(piece_model, monkeypatch):
+    monkeypatch.setattr("kithgraph.llm.kernels.lattice.LATTICE_BYTES", 2500)
+    vocabulary, rng = Vocabulary(piece_model), random.Random(4)
+    numbers = {piece: number for number, piece in enumerate(vocabulary.pieces)}
+    log_probabilities = -np.random.default_rng(1).uniform(1, 12, (2, len(numbers)))
+    words = ["x" * 1023, "x" * 1024, "a", "international" * 500, "語да" * 700, "".join(rng.choices("acgt", k=3000))]
+    found = vocabulary.log_likelihoods(pa.array([word.encode() for word in words]), log_probabilities)
+    assert np.allclose(found, [forward_sum(word, numbers, log_probabilities) for word in words], rtol=0, atol=1e-6)
+
+
+def test_predictions_equal_the_plain_sum_and_ties_go_to_the_first_name(spark, piece_model):
+    numbers = {piece: number for number, piece in enumerate(Vocabulary(piece_model).pieces)}
+    rows = -5 + np.random.default_rng(2).normal(0, 0.01, (2, len(numbers)))
+    alike = LanguageModel(piece_model, ["a", "b", "twin of b"], np.log([1 / 3] * 3), rows[[0, 1, 1]])
+    texts, expected = ["Some words, 12 of_them", "größe", "nation" * 400 + " again", "ta ro", "mi", "да но"], []
+    for n, text in enumerate(texts):
+        words = re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())
+        joint = sum(forward_sum(word, numbers, alike.log_probabilities) for word in words)
+        expected.append((n, alike.languages[joint.argmax()], math.exp(joint.max() - np.logaddexp.reduce(joint))))
+    assert {language for _, language, _ in expected} == {"a", "b"}
+    assert_rows(alike.predict(documents_of(spark, enumerate(texts))).drop("share"), expected, tolerance=1e-7)
+
+
+def test_labels_that_are_much_alike_keep_their_texts_and_mixed_ones_still_go(spark, piece_model, training_rows):
+    rows = [(n, text, f"north-{n % 4}" if name == "north" else name) for n, text, name in training_rows[:180]]
+    mixed = " ".join(speech(random.Random(5), language, 30) for language in SYLLABLES)
+    documents = labelled(spark, [*rows, (-1, mixed, None)])
+    kept = LanguageModel.fit(documents, piece_model).keep_identified(documents)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(180))
+    with pytest.raises(ValueError, match="more than 5"):
+        LanguageModel.fit(documents, piece_model, max_languages=5)
+
+
 def test_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     rng = random.Random(1)
     truth = [*SYLLABLES] * 30
