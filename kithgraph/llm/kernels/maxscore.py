@@ -1,71 +1,119 @@
-"""MaxScore over one shard of integer vectors. A dimension is a term, and its column of weights is its postings."""
+"""MaxScore over integer vectors. A dimension is a term, and the rows in which it is not zero are its postings."""
 
 import numpy as np
 
+from kithgraph.llm.kernels import ragged
+
 _FIRST_WINDOW, _LARGEST_WINDOW = 128, 2048
 _QUERIES_AT_ONCE = 128
 _EXACT_IN_FLOAT = 2**53
+# The postings of a term that more than one row in this many has are read as a whole column.
+_DENSE_ONE_IN = 8
 
+_as_integers = np.frompyfunc(lambda value: value if value == -np.inf else int(value), 1, 1)
 
-def search(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, skip_own: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return ``(query position, id, inner product)`` for the ``k`` best vectors of each query, ties to smaller ids.
 
-    The shard is read in windows of ascending ids, so a later vector must beat the k-th best score so far to count.
-    """
-    reach = vectors.shape[1] * int(abs(queries).max()) * int(abs(vectors).max())
-    exact_type = np.float64 if reach < _EXACT_IN_FLOAT else object
-    by_id = np.argsort(ids, kind="stable")
-    queries, ids = queries.astype(exact_type), ids[by_id]
-    k = min(k, len(ids))
-    scores, rows = np.full((len(queries), k), -np.inf, exact_type), np.zeros((len(queries), k), np.int64)
-    start, size = 0, _FIRST_WINDOW
-    while start < len(ids):
-        postings = np.ascontiguousarray(vectors[by_id[start : start + size]].T).astype(exact_type)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(first, first + _QUERIES_AT_ONCE)
-            query, row, score = competitive(queries[some], postings, scores[some, -1])
-            other = query_ids[some][query] != ids[start + row] if skip_own else slice(None)
-            scores[some], rows[some] = _merge(scores[some], rows[some], query[other], start + row[other], score[other])
-        start, size = start + size, min(2 * size, _LARGEST_WINDOW)
-    query, place = np.nonzero(scores > -np.inf)
-    return query, ids[rows[query, place]], scores[query, place].astype(np.int64)
-
-
-def competitive(queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -> tuple:
-    """Return ``(query, row, score)`` for all rows that score above the query's threshold.
-
-    A query's terms are sorted by the most that each can add. The weakest ones, as many as cannot pass the threshold
-    together, are non-essential. The essential postings are traversed in full, as one matrix product. The others are
-    probed strongest first, and only for the rows that could still pass.
+class TopLists:
+    """The ``k`` best vectors of each query among those shown so far, ties to smaller ids.
+
+    Scores are exact: in floating point while no sum can leave its whole numbers, and in Python integers from then on.
+    ``postings_read`` counts the products of a query's weight and a posting.
     """
-    bounds = np.maximum(np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)), 0)
-    terms = np.argsort(bounds, axis=1)
-    ceilings = np.cumsum(np.insert(np.take_along_axis(bounds, terms, axis=1), 0, 0, axis=1), axis=1)
-    non_essential = (ceilings[:, 1:] <= thresholds[:, None]).sum(axis=1)
-    needed = thresholds[:, None] - ceilings
-    essential = np.argsort(terms, axis=1) >= non_essential[:, None]
-
-    partial = np.where(essential, queries, 0) @ postings
-    query, row = np.nonzero(partial > np.take_along_axis(needed, non_essential[:, None], axis=1))
-    score, unprobed, every = partial[query, row], non_essential, np.arange(len(queries))
-    while len(query) and unprobed.any():
-        probing, unprobed = unprobed > 0, np.maximum(unprobed - 1, 0)
-        term = terms[every, unprobed]
-        weight = np.where(probing, queries[every, term], 0)
-        score = score + weight[query] * postings.ravel()[(term * postings.shape[1])[query] + row]
-        alive = np.flatnonzero(score > needed[every, unprobed][query])
-        query, row, score = query[alive], row[alive], score[alive]
-    return query, row, score
-
-
-def _merge(scores: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> tuple:
-    """Fold new results into each query's list of the best, which is sorted by falling score and rising row."""
-    count, k = scores.shape
-    query = np.concatenate([np.repeat(np.arange(count), k), query])
-    score, row = np.concatenate([scores.ravel(), score]), np.concatenate([rows.ravel(), row])
-    order = np.argsort(-score, kind="stable")
-    order = order[np.argsort(query[order], kind="stable")]
-    best = order[np.searchsorted(query[order], np.arange(count))[:, None] + np.arange(k)]
-    return score[best], row[best]
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int, skip_own: bool):
+        self._queries, self._query_ids, self._k, self._skip_own = queries.astype(np.float64), query_ids, k, skip_own
+        self._reach = queries.shape[1] * int(abs(queries).max(initial=0))
+        self._scores, self._ids = np.zeros((len(queries), 0)), np.zeros((len(queries), 0), np.int64)
+        self._window, self.postings_read = _FIRST_WINDOW, 0
+
+    def add(self, vectors: np.ndarray, ids: np.ndarray) -> None:
+        """Search more vectors, in windows that grow as the scores to beat settle."""
+        if self._queries.dtype != object and self._reach * int(abs(vectors).max(initial=0)) >= _EXACT_IN_FLOAT:
+            self._queries, self._scores = _as_integers(self._queries), _as_integers(self._scores)
+        room = ((0, 0), (0, min(self._k - self._ids.shape[1], len(ids))))
+        self._scores, self._ids = np.pad(self._scores, room, constant_values=-np.inf), np.pad(self._ids, room)
+        waiting = np.argsort(ids, kind="stable")
+        while len(waiting):
+            rows, waiting = waiting[: self._window], waiting[self._window :]
+            window = Window(_as_integers(vectors[rows]) if self._queries.dtype == object else vectors[rows] * 1.0)
+            for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
+                self._search(slice(first, first + _QUERIES_AT_ONCE), window, ids[rows])
+            self.postings_read += window.postings_read
+            self._window = min(2 * self._window, _LARGEST_WINDOW)
+
+    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return ``(query position, id, inner product)``, each query's best first."""
+        query, place = np.nonzero(self._scores > -np.inf)
+        return query, self._ids[query, place], self._scores[query, place]
+
+    def _search(self, some: slice, window: "Window", ids: np.ndarray) -> None:
+        """A vector must beat the k-th score, or equal it with a smaller id."""
+        least, last_id = self._scores[some, -1], self._ids[some, -1]
+        query, row, score = window.competitive(self._queries[some], least - (ids[0] < last_id))
+        enters = (score > least[query]) | (ids[row] < last_id[query])
+        if self._skip_own:
+            enters &= self._query_ids[some][query] != ids[row]
+        count, k = self._scores[some].shape
+        query = np.concatenate([np.repeat(np.arange(count), k), query[enters]])
+        score = np.concatenate([self._scores[some].ravel(), score[enters]])
+        found = np.concatenate([self._ids[some].ravel(), ids[row[enters]]])
+        order = np.argsort(found)
+        for key in (-score, query):
+            order = order[np.argsort(key[order], kind="stable")]
+        best = order[np.searchsorted(query[order], np.arange(count))[:, None] + np.arange(k)]
+        self._scores[some], self._ids[some] = score[best], found[best]
+
+
+class Window:
+    """The postings of some vectors by term, with each term's extreme weights."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._columns = columns = np.ascontiguousarray(vectors.T)
+        self._highest, self._lowest = columns.max(axis=1), columns.min(axis=1)
+        lengths = np.count_nonzero(columns, axis=1)
+        self._dense = lengths > len(vectors) // _DENSE_ONE_IN
+        self._rows = np.nonzero(columns[~self._dense])[1]
+        self._bounds = ragged.bounds_of(lengths * ~self._dense)
+        self.postings_read = 0
+
+    def competitive(self, queries: np.ndarray, thresholds: np.ndarray) -> tuple:
+        """Return ``(query, row, score)`` for all rows that score above the query's threshold.
+
+        A query's terms are sorted by the most that each can add. The weakest ones, as many as cannot pass the threshold
+        together, are non-essential. The essential postings are traversed in full. The others are probed strongest
+        first, and only for the rows that could still pass.
+        """
+        bounds = np.maximum(np.maximum(queries * self._highest, queries * self._lowest), 0)
+        terms = np.argsort(np.where(queries != 0, bounds, -1), axis=1)
+        ceilings = np.cumsum(np.insert(np.take_along_axis(bounds, terms, axis=1), 0, 0, axis=1), axis=1)
+        absent = (queries == 0).sum(axis=1)
+        unprobed = np.maximum((ceilings[:, 1:] <= thresholds[:, None]).sum(axis=1), absent)
+        needed, every = thresholds[:, None] - ceilings, np.arange(len(queries))
+
+        partial = self._traversed(np.where(np.argsort(terms, axis=1) >= unprobed[:, None], queries, 0))
+        query, row = np.nonzero(partial > needed[every, unprobed][:, None])
+        score, finished = partial[query, row], []
+        while (probing := (unprobed > absent)[query]).any():
+            if not probing.all():
+                finished.append((query[~probing], row[~probing], score[~probing]))
+                query, row, score = query[probing], row[probing], score[probing]
+            unprobed = np.maximum(unprobed - 1, 0)
+            term = terms[every, unprobed]
+            score = score + queries[every, term][query] * self._columns.ravel()[(term * partial.shape[1])[query] + row]
+            self.postings_read += len(row)
+            alive = np.flatnonzero(score > needed[every, unprobed][query])
+            query, row, score = query[alive], row[alive], score[alive]
+        return tuple(map(np.concatenate, zip(*finished, (query, row, score))))
+
+    def _traversed(self, weights: np.ndarray) -> np.ndarray:
+        """Add up the postings of the terms that have a weight. Dense columns are multiplied for all queries at once."""
+        wanted = weights != 0
+        dense = self._dense & wanted.any(axis=0)
+        partial = weights[:, dense] @ self._columns[dense]
+        query, term = np.nonzero(wanted & ~self._dense)
+        lengths = np.diff(self._bounds)[term]
+        row = self._rows[ragged.ranges(self._bounds[term], lengths)]
+        query, term = np.repeat(query, lengths), np.repeat(term, lengths)
+        np.add.at(partial.ravel(), query * partial.shape[1] + row, weights[query, term] * self._columns[term, row])
+        self.postings_read += partial.size * dense.sum() + len(row)
+        return partial

@@ -1,81 +1,92 @@
 """Exact top-k search by inner product, with MaxScore in every shard.
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size, and each block meets each shard in
-one task. Nothing is broadcast or collected, so there may be any number of queries. A task returns ``k`` rows per query,
-and a ranking merges the shards.
+The vectors never move: each of their partitions is a shard. The queries are dealt into blocks of bounded size, and one
+block after the other is broadcast past the shards, so there may be any number of them. A task returns ``k`` rows per
+query, and a ranking merges the shards.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kithgraph.llm.kernels import maxscore, ragged
-from kithgraph.llm.runtime.tasks import batch_maker
+from kithgraph.llm.kernels import ragged
+from kithgraph.llm.kernels.maxscore import TopLists
+from kithgraph.llm.runtime.tasks import BATCH_BYTES, batch_maker
 from kithgraph.runtime.ranking import top_per_group
-from kithgraph.runtime.scratch import store
-from kithgraph.runtime.skew import MAX_PARTITIONS
+from kithgraph.runtime.scratch import Stored, materialize, read_together, store
 
-_FOUND = "query bigint, query_id bigint, vec_id bigint, score bigint"
-_WIDTH = "greatest(coalesce(max(size(vector)), 0), 1)"
+# A score beyond 64 bits is null, and ``excess`` is its sign.
+_FOUND = "query bigint, query_id bigint, vec_id bigint, excess int, score bigint"
+_CHECKED_SCORE = "nvl(score, raise_error(concat('the score of ', query_id, ' and ', vec_id, ' overflows'))) AS score"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """Turn ``(vec_id, embedding)`` into ``(vec_id, vector)`` with the integer components ``floor(scale * x)``.
+    """Turn ``(vec_id, embedding)`` into ``(vec_id, vector)`` with the whole numbers ``floor(scale * x)`` as doubles.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so long
-    that its product with itself would not fit 64 bits.
+    A row takes no part only if its id or vector is null, or if a component is null or not finite.
     """
-    squares = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {squares} < pow(2, 63)")
-    vector = f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
+    usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('infinity'))")
+    scaled = f"{scale} * double(x)"
+    vector = f"transform(embedding, x -> if(abs({scaled}) < {2**53}, double(floor({scaled})), {scaled})) AS vector"
     return usable.selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
 def top_k_search(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, skip_own: bool = True, tile_cells: int = 1 << 19
+    queries: DataFrame, vectors: DataFrame, k: int = 10, skip_own: bool = True, block_cells: int = 1 << 21
 ) -> DataFrame:
     """Return ``(query_id, rank, vec_id, score)`` for the ``k`` highest inner products of each query, or all if fewer.
 
-    Both inputs are ``(vec_id, vector)`` as :func:`quantize` makes them. Ties go to the smaller id. With ``skip_own``, a
-    query ignores the rows that have its id. Repeated rows count as often as they occur, on both sides, and a shorter
-    vector is padded with zeros. A shard or block holds about ``tile_cells`` components.
+    Both inputs are ``(vec_id, vector)`` as :func:`quantize` makes them, and other columns are ignored. Ties go to the
+    smaller id. With ``skip_own``, a query ignores the rows that have its id. Repeated rows count as often as they
+    occur, on both sides, and an empty side gives no rows. Vectors may have any length and size, and a shorter one is
+    padded with zeros. The job fails only if a score that it has to return does not fit 64 bits.
+
+    A block of queries holds about ``block_cells`` components and results, or else a single query.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked = store(queries.selectExpr("monotonically_increasing_id() AS query", "vec_id", "vector"), width=_WIDTH)
-    rows, longest = vectors.selectExpr("count(1)", _WIDTH).first()
-    width = max(longest, asked.totals["width"])
-    blocks, shards = (max(math.ceil(count * width / tile_cells), 1) for count in (asked.rows, rows))
-    as_batch = batch_maker(vectors.sparkSession, _FOUND)
-
-    def tiled(side: DataFrame, own: str, other: str):
-        dealt = side.selectExpr("*", own).selectExpr("*", other)
-        return dealt.repartition(min(2 * blocks * shards, MAX_PARTITIONS), "block", "shard").groupBy("block", "shard")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not block.num_rows or not shard.num_rows:
-            return pa.Table.from_batches([as_batch([[]] * 4)])
-        query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        query, *best = maxscore.search(_matrix(block, width), query_ids, _matrix(shard, width), ids, k, skip_own)
-        return pa.Table.from_batches([as_batch([block["query"].to_numpy()[query], query_ids[query], *best])])
-
-    query_tiles = tiled(
-        asked.frame, f"pmod(hash(query), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"
-    )
-    vector_tiles = tiled(
-        vectors.select("vec_id", "vector"),
-        f"pmod(hash(vec_id, vector), {shards}) AS shard",
-        f"explode(sequence(0, {blocks - 1})) AS block",
-    )
-    found = query_tiles.cogroup(vector_tiles).applyInArrow(search, _FOUND)
-    return top_per_group(found, ["query"], ["-score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
-
-
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
+    numbered = queries.selectExpr("monotonically_increasing_id() AS query", "vec_id", "vector")
+    asked = store(numbered, width="greatest(coalesce(max(size(vector)), 0), 1)")
+    width, shards = asked.totals["width"], vectors.select("vec_id", "vector")
+    blocks = max(min(math.ceil(asked.rows * (width + k) / block_cells), asked.rows), 1)
+    shards = materialize(shards) if blocks > 1 else shards
+    dealt = (asked.frame.where(f"pmod(hash(query), {blocks}) = {block}").toArrow() for block in range(blocks))
+    found = [_search_block(block, shards, width, k, skip_own) for block in dealt]
+    asked.release()
+    return read_together(found)
+
+
+def _search_block(block: pa.Table, shards: DataFrame, width: int, k: int, skip_own: bool) -> Stored:
+    spark, as_batch = shards.sparkSession, batch_maker(shards.sparkSession, _FOUND)
+    identities = (block[name].to_numpy() for name in ("query", "vec_id"))
+    shared = spark.sparkContext.broadcast((*identities, _matrix(block["vector"].combine_chunks(), width)))
+    rows_at_once = max(BATCH_BYTES // (8 * width), 1)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, query_ids, matrix = shared.value
+        lists = TopLists(matrix, query_ids, k, skip_own)
+        for batch in batches:
+            for part in (batch.slice(start, rows_at_once) for start in range(0, batch.num_rows, rows_at_once)):
+                lists.add(_matrix(part["vector"], width), part["vec_id"].to_numpy())
+        query, ids, scores = lists.results()
+        excess = (scores >= 2**63).astype(np.int32) - (scores < -(2**63))
+        fitting = pa.array(np.where(excess, 0, scores).astype(np.int64), mask=excess != 0)
+        yield as_batch([numbers[query], query_ids[query], ids, excess, fitting])
+
+    ranked = top_per_group(shards.mapInArrow(search, _FOUND), ["query"], ["-excess", "~score", "vec_id"], k)
+    try:
+        return store(ranked.selectExpr("query_id", "rank", "vec_id", _CHECKED_SCORE))
+    finally:
+        shared.destroy()
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Pad the vectors to the queries' ``width``. Components beyond it would only be multiplied by zero."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[ragged.owners(lengths), ragged.ranges(0, lengths)] = vectors.flatten().to_numpy()
+    kept, matrix = np.minimum(lengths, width), np.zeros((len(vectors), width))
+    components = vectors.flatten().to_numpy()[ragged.ranges(ragged.bounds_of(lengths)[:-1], kept)]
+    matrix[ragged.owners(kept), ragged.ranges(0, kept)] = components
     return matrix

@@ -10,6 +10,7 @@ from kithgraph.llm.kernels import maxscore
 from kithgraph.llm.top_k_search import quantize, top_k_search
 from tests.building import frame
 from tests.comparing import assert_rows
+from tests.watching import before_every_write, plan_of
 
 
 def brute_force(queries, vectors, k):
@@ -27,19 +28,48 @@ def test_a_shard_is_searched_exactly(low, high, density, sign):
     rng = np.random.default_rng(0)
     vectors, ids = rng.integers(low, high, (900, 12)) * (rng.random((900, 12)) < density), rng.permutation(900) - 300
     queries = sign * vectors[:140]
-    query, found, score = maxscore.search(queries, ids[:140], vectors, ids, 7, skip_own=True)
+    lists = maxscore.TopLists(queries, ids[:140], 7, skip_own=True)
+    for part in (slice(0, 3), slice(3, 500), slice(500, None)):
+        lists.add(vectors[part], ids[part])
+    query, found, score = lists.results()
     expected = brute_force(zip(ids.tolist(), queries.tolist()), list(zip(ids.tolist(), vectors.tolist())), 7)
     assert list(zip(ids[query], found, score)) == [(query_id, *rest) for query_id, _, *rest in expected]
 
 
-@pytest.mark.parametrize(("k", "tile_cells"), [(10, 150), (500, 1 << 19)], ids=["many tiles", "fewer rows than k"])
-def test_shards_merge_to_the_brute_force_result_and_unusable_rows_take_no_part(cramped, k, tile_cells):
+def test_sparse_vectors_are_searched_without_reading_all_postings_of_the_query_terms():
+    rng, frequencies = np.random.default_rng(1), 0.9 / np.arange(1, 301)
+    rarity = np.ceil(-10 * np.log(frequencies)).astype(int)
+    vectors = (rng.random((20_000, 300)) < frequencies) * rng.integers(8, 11, (20_000, 300)) * rarity
+    read = full_scan = 0
+    for query in vectors[:20]:
+        lists, scores = maxscore.TopLists(query[None], np.array([-1]), 5, skip_own=False), vectors @ query
+        lists.add(vectors, np.arange(len(vectors)))
+        assert lists.results()[1].tolist() == np.argsort(-scores, kind="stable")[:5].tolist()
+        read, full_scan = read + lists.postings_read, full_scan + np.count_nonzero(vectors[:, query != 0])
+    assert read < full_scan / 2
+
+
+def test_large_vectors_take_part_and_only_a_returned_score_may_not_overflow(spark):
+    rows = [(0, [1.0, 0.0]), (1, [4e6, 0.0]), (2, [0.0, 1.0]), (3, [-1e30, -1e30]), (100, [0.0, 3e6])]
+    vectors = quantize(frame(spark, "vec_id bigint, embedding array<float>", rows))
+    queries = vectors.where("vec_id % 100 = 0")
+    assert_rows(top_k_search(queries, vectors, k=1), [(0, 1, 1, 4_194_304_000_000), (100, 1, 2, 3_145_728_000_000)])
+    with pytest.raises(Exception, match="and 3 overflows"):
+        top_k_search(queries, vectors, k=4)
+
+
+@pytest.mark.parametrize(("k", "block_cells"), [(10, 200), (500, 1 << 19)], ids=["many blocks", "fewer rows than k"])
+def test_shards_merge_to_the_brute_force_result_and_unusable_rows_take_no_part(cramped, k, block_cells):
     rng = random.Random(1)
     usable = [(n, [rng.randint(-2000, 2000) / 4096 for _ in range(6)]) for n in range(-20, 180)]
     usable += [*((n, usable[0][1]) for n in range(200, 300)), usable[0], (0, [1.0]), (310, []), (320, [0.0] * 6)]
-    broken = [(400, None), (410, [None, 1.0]), (420, [math.nan]), (430, [-math.inf]), (440, [1e30]), (None, [1.0])]
+    usable += [(440, [2.0**30]), (441, [0.5] * 5000)]
+    broken = [(400, None), (410, [None, 1.0]), (420, [math.nan]), (430, [-math.inf]), (None, [1.0])]
     table = frame(cramped, "vec_id bigint, embedding array<float>", usable + broken).selectExpr("*", "1 AS vector")
     vectors = quantize(table)
     whole = [(n, [math.floor(1024 * x) for x in vector]) for n, vector in usable]
-    found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, k, tile_cells=tile_cells)
+    plans = []
+    with before_every_write(lambda rows: plans.append(plan_of(rows))):
+        found = top_k_search(vectors.where("vec_id % 10 = 0"), vectors, k, block_cells=block_cells)
+    assert not [plan for plan in plans if "Exchange" in plan.partition("MapInArrow")[2]], "vectors were shuffled"
     assert_rows(found, brute_force([row for row in whole if row[0] % 10 == 0], whole, k))
