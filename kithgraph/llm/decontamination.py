@@ -41,6 +41,8 @@ def find_contamination(
 
     ``occurrences`` lists where windows occur, as ``(start, length)`` in words from 0, and ``n_hit`` counts the words
     inside them. ``item_ids`` lists the distinct items of those windows; an item with a null id hits but is not listed.
+    A null or empty text has no words, and a long one is read whole. Repeated documents each get a row, a repeated item
+    counts once, other columns are ignored, no documents give no rows, and an empty benchmark gives no hits.
     """
     scanned, found = _search(documents, benchmark, window_words, shingle_words)
     return look_up(scanned.drop("probes"), found, ["node"], "doc_id", "left").selectExpr(

@@ -50,6 +50,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``taken`` is the number of words that the mix takes from the row, repeats counted. A source's add up to its
     ``target``, rounded to a whole word, so one row per source may be taken in part. Repeated rows count one by one.
+    Texts of any length are counted whole, other columns are ignored, and an empty table gives an empty one.
     """
     return _plan(documents, recipe).select("doc_id", "size", "source_size", "target", "taken")
 

@@ -102,7 +102,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     digests = "bigint(octet_length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"
     records = read_warc(spark, path).selectExpr("* EXCEPT (url, payload)", *digests)
     return resolve_revisits(records, ["payload_bytes", "payload_digest"]).selectExpr(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page AS refers_to", "segments", "problem"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page AS refers_to", "problem"
     )
 
 

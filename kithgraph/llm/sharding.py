@@ -28,7 +28,9 @@ def assign_shards(
     """Return ``(doc_id, size, shard, slot)`` for every row, and the SQL expressions of ``carry`` under their names.
 
     ``size`` is the text's UTF-8 bytes, none for null, plus eight. ``slot`` numbers a shard's rows from 0. Repeated rows
-    get a slot each, and with fewer rows than shards some shards stay empty. Only what is returned is shuffled.
+    get a slot each, and with fewer rows than shards some shards stay empty. So do the shards that a very long text
+    spans, since no text is cut. Other columns are ignored unless carried, and an empty table gives an empty one. Only
+    what is returned is shuffled.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")

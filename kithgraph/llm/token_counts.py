@@ -20,7 +20,8 @@ def count_tokens(documents: DataFrame, model: bytes, chunk_chars: int = 128) ->
     """Return ``(doc_id, n_bytes, n_tokens)`` for every ``(doc_id, text)`` row, as SentencePiece would count.
 
     There are no begin or end tokens, special strings are ordinary text, and a null text is empty. ``model`` must be a
-    byte-pair model with byte fallback that does not normalise; other models are refused.
+    byte-pair model with byte fallback that does not normalise; other models are refused. Texts of any length are
+    counted whole, repeated rows each get a row, other columns are ignored, and an empty table gives an empty one.
     """
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be at least 1")

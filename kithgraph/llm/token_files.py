@@ -41,7 +41,8 @@ def write_token_files(
 
     A null text is empty. Null ids come last, and rows with one id are ordered by a hash of their text. ``percentile``
     chooses each block's width, and a segment ends with the document that takes it past ``segment_ids``. The path must
-    be new. Texts are shuffled once, and ids never.
+    be new. Texts are shuffled once, and ids never. Texts of any length and all repeats of a row are written, other
+    columns are ignored, and an empty table gives files without documents.
     """
     spark = documents.sparkSession
     encoder, as_batch = per_worker(spark, _Encoder, tokenizer), batch_maker(spark, _SEGMENTS)

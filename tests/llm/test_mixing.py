@@ -79,3 +79,18 @@ def test_the_mix_holds_what_a_separate_plan_takes(spark, cramped, rows, whole_do
 def test_bad_recipes_are_refused():
     with pytest.raises(ValueError, match="weights"):
         Recipe([1, -1])
+
+
+def test_the_words_taken_equal_a_plain_walk_through_each_source_in_hash_order(spark, rows):
+    rows = [*rows, (2000, prose(random.Random(1), 100_000), "big")]
+    documents = documents_of(spark, rows, ", source string")
+    drawn = documents.selectExpr("doc_id", "text", "source", "xxhash64(0L, doc_id, text) AS lot").collect()
+    expected = []
+    for source, target in targets_of(rows, RECIPE)[1].items():
+        own = sorted((row for row in drawn if row.source == source), key=lambda row: row.lot)
+        taken, left = [0] * len(own), int(target + 0.5)
+        for position, row in [*enumerate(own)] * RECIPE.max_epochs:
+            words = min(size_of(row.text), left)
+            taken[position], left = taken[position] + words, left - words
+        expected += [(row.doc_id, words) for row, words in zip(own, taken)]
+    assert_rows(plan_mix(documents, RECIPE).select("doc_id", "taken"), expected)

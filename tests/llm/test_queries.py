@@ -3,16 +3,21 @@
 import html
 import random
 import re
+import struct
 from collections import Counter
 from itertools import accumulate
+from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kithgraph.llm import queries, queries_sql
+from kithgraph.llm.runtime.tasks import read_tokenizer
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import CLASHING_COLUMNS, documents_of, prose
@@ -32,6 +37,7 @@ EVERY_QUERY = [
     queries.source_mix,
     queries.token_file_digests,
     queries.token_counts,
+    queries.archived_pages,
     corpus_pipeline.run,
 ]
 
@@ -50,8 +56,9 @@ def empty_corpus(sample_folder, tmp_path_factory):
         (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
         (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
     ],
-    ids=["components", "overlap", "vectors"],
+    ids=["components", "overlap", "vectors", "archives"],
 )
 def test_queries_match_their_sql(spark, sample_folder, query, sql):
     with duckdb.connect() as connection:
@@ -73,6 +80,24 @@ def test_held_out_languages_are_predicted(spark, larger_folder):
     assert len(judged) > 200 and sum(row.lang_pred == row.lang for row in judged) >= 0.98 * len(judged)
 
 
+def test_checksums_and_flags_of_the_queries(spark, sample_folder, piece_model):
+    texts = dict(sorted(queries.load(spark, sample_folder, "documents").select("doc_id", "text").collect()))
+    shards = queries.balanced_shards(spark, sample_folder).select("doc_id", "text_crc32", "law", "grown_shard")
+    assert_rows(shards, [(n, crc32(text.encode()), "bytes", None) for n, text in texts.items()])
+    held_out = queries.predicted_languages(spark, sample_folder).select("doc_id", "held_out")
+    assert_rows(held_out, [(n, crc32(str(n).encode()) % 4 == 2) for n in texts])
+
+    pieces = SentencePieceProcessor(model_proto=piece_model)
+    over_limit = {n: len(pieces.encode(text)) > 4096 for n, text in texts.items()}
+    assert set(over_limit.values()) == {False, True}
+    assert_rows(queries.token_counts(spark, sample_folder).select("doc_id", "over_limit"), over_limit.items())
+
+    tokenizer = Tokenizer.from_buffer(read_tokenizer(queries.WORD_TOKENIZER))
+    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    checksums = [(n, crc32(struct.pack(f"<{len(own)}I", *own))) for n, own in ids.items()]
+    assert_rows(queries.token_file_digests(spark, sample_folder).select("doc_id", "ids_crc32"), checksums)
+
+
 def test_sample_pages_give_their_article_elements(spark, larger_folder):
     def article(page):
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
@@ -131,6 +156,36 @@ def test_every_pipeline_stage_has_a_result_for_odd_rows(spark, tmp_path, monkeyp
     assert [row.start for row in tokens] == list(accumulate((row.n_tokens for row in tokens[:-1]), initial=0))
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, sample_folder, tmp_path, monkeypatch):
+    begun = []
+
+    def stage(name, condition):
+        return name, lambda _, docs, folder: begun.append(name) or docs.where(condition)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a", "doc_id < 9"), stage("b", "raise_error('made up') > 0")])
+    with pytest.raises(Exception, match="made up"):
+        corpus_pipeline.run(spark, sample_folder, str(tmp_path))
+    corpus_pipeline.STAGES[1] = stage("b", "doc_id > 6")
+    assert_rows(corpus_pipeline.run(spark, sample_folder, str(tmp_path)).select("doc_id"), [(7,), (8,)])
+    assert begun == ["a", "b", "b"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, f"{sample_folder}/.", str(tmp_path))
+
+
+def test_archived_copies_match_their_sql_also_when_tasks_fail_once(spark, monkeypatch):
+    def fail_at_the_end_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up task failure")
+
+    bodies = [None, "x" * 999, "é" * 500, "long " * 9000] * 3
+    table = frame(spark, "page_id bigint, url string, html string", [(n, None, body) for n, body in enumerate(bodies)])
+    monkeypatch.setattr(queries, "load", lambda *_: table.repartition(3).mapInArrow(fail_at_the_end_once, table.schema))
+    with duckdb.connect() as connection:
+        expected = connection.register("pages", table.toArrow()).sql(queries_sql.ARCHIVED_PAGES).fetchall()
+    assert_rows(queries.archived_pages(spark, "unused"), expected)
+
+
 @pytest.mark.parametrize("query", [queries.balanced_shards, queries.token_file_digests, queries.texts_without_repeats])
 def test_tasks_that_fail_once_change_no_result(spark, sample_folder, monkeypatch, query):
     def fail_at_the_end_once(batches):

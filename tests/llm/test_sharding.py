@@ -46,6 +46,20 @@ def test_shards_are_contiguous_and_balanced_even_if_one_text_is_a_third_of_all(c
     assert all(len(homes[text]) == 1 for text in texts)
 
 
+def test_shards_and_slots_equal_a_plain_cut_of_the_line_also_around_a_very_long_text(spark):
+    rng = random.Random(3)
+    rows = list(enumerate([None, "", prose(rng, 20_000), *(prose(rng, rng.randint(5, 400)) for _ in range(300))]))
+    line = sorted(rows, key=lambda row: b"" if row[1] is None else sha1(row[1].encode()).digest())
+    sizes = [len((text or "").encode()) + 8 for _, text in line]
+    filled, expected = Counter(), []
+    for (doc_id, _), size, start in zip(line, sizes, accumulate(sizes, initial=0)):
+        shard = int((start + size / 2) * 24 // sum(sizes))
+        expected.append((doc_id, size, shard, filled[shard]))
+        filled[shard] += 1
+    assert_rows(assign_shards(documents_of(spark, rows), 24), expected)
+    assert len(filled) < 24
+
+
 def test_written_shards_hold_the_rows_in_their_planned_places(spark, cramped, tmp_path):
     rng = random.Random(2)
     rows = odd_rows([prose(rng, 50) for _ in range(60)])
