@@ -16,14 +16,16 @@ from kithgraph.llm.language_id import LanguageModel
 from kithgraph.llm.mixing import mix_documents
 from kithgraph.llm.queries import HELD_OUT, MIX, PIECE_TOKENIZER, load, write_and_digest
 from kithgraph.llm.runtime.tasks import read_tokenizer
+from kithgraph.runtime import files
 from kithgraph.runtime.scratch import new_workspace, scratch_scope
 from kithgraph.session import build_session
+from kithgraph.sources.sinks import FolderSink
 
 logger = logging.getLogger(__name__)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that accounts for half of their words.
+    """Drop the documents that have no letter, or no language that fits half of their words.
 
     Null and empty texts therefore go. A row with a null ``lang`` teaches nothing, but is judged by its text like any
     other; with no labelled row to learn from, all go. Repeated rows stay or go together.
@@ -75,14 +77,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    workspace, docs = new_workspace(spark, "corpus"), load(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to ``workspace`` and read back for the next.
+
+    By default that is a new folder in the shared folder. Name the folder of a stopped run to go on after its last
+    finished stage; the input must not have changed since.
+    """
+    results, docs = FolderSink(workspace or new_workspace(spark, "corpus")), load(spark, sf_dir, "documents")
+    note = f"{results}/_input"
+    if not files.exists(spark, note):
+        files.write_text(spark, note, sf_dir)
+    if (earlier := files.read_text(spark, note)) != sf_dir:
+        raise ValueError(f"{results} holds the results for {earlier}")
+    results.recover(spark)
     for name, stage in STAGES:
-        logger.info("writing stage %s to %s", name, workspace)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        if not files.exists(spark, f"{results}/{name}"):
+            logger.info("writing stage %s to %s", name, results)
+            with scratch_scope(spark):
+                results.replace({name: stage(spark, docs, sf_dir)})
+        docs = results.read(spark, name)
     return docs
 
 
@@ -90,10 +103,11 @@ def main() -> None:
     """Run the pipeline on the folder named on the command line, and print the size of the result."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
-    folder = parser.parse_args().folder
+    parser.add_argument("--workspace", help="folder for the results of the stages; give the same one to resume")
+    options = parser.parse_args()
     logging.basicConfig()
     logger.setLevel(logging.INFO)
-    written = run(build_session("corpus pipeline"), folder)
+    written = run(build_session("corpus pipeline"), options.folder, options.workspace)
     print("{} documents, {} tokens".format(*written.selectExpr("count(1)", "coalesce(sum(n_tokens), 0)").first()))
 
 
