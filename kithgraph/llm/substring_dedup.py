@@ -14,9 +14,10 @@ stays, by id and then by offset, and every other one is cut out. There are four
   occurrences. Every repeated passage of ``passage_words`` words is cut whole, and so is a shorter one that has a seed.
 
 A unit of fewer than ``line_words`` words can recur by chance. It is a repeat only if the corpus has it at least
-``short_occurrences`` times.
+``short_occurrences`` times. A line, paragraph or text with no letter or digit, such as a closing brace, is no unit.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +39,8 @@ _RANKED = (f"coalesce(bigint(doc_id), {2**63 - 1}) AS rank", "xxhash64(text) AS
 _UNITS = "place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int, short boolean, word int"
 _SPANS = "array<struct<start: int, end: int>>"
 _ANCHOR_WORDS = 3
+_ALPHANUMERIC = re.compile(r"[^\W_]")
+_ASCII_ALPHANUMERIC = bytes(bytes([code]).isalnum() for code in range(256))
 
 
 @dataclass(frozen=True)
@@ -190,7 +193,17 @@ def _lines_and_paragraphs(words: Words, hashes: np.ndarray) -> tuple:
     multipliers = _multipliers(np.arange(lengths.max(initial=0)))
     terms = hashes[ragged.ranges(firsts, lengths), None] * multipliers[ragged.ranges(0, lengths)]
     starts = np.maximum(np.insert(line_ends, 0, 0)[top], words.origins[ragged.owner_at(words.bounds, firsts)])
-    return ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom], firsts, lengths
+    worded = _with_letter_or_digit(words.data, starts, line_ends[bottom])
+    found = ragged.sums(terms, ragged.bounds_of(lengths)), starts, line_ends[bottom], firsts, lengths
+    return tuple(values[worded] for values in found)
+
+
+def _with_letter_or_digit(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Most spans begin with an ASCII one, and only the others are decoded."""
+    worded = np.frombuffer(_ASCII_ALPHANUMERIC, bool)[np.frombuffer(data, np.uint8)[starts]]
+    for span in np.flatnonzero(~worded):
+        worded[span] = bool(_ALPHANUMERIC.search(data[starts[span] : ends[span]].decode()))
+    return worded
 
 
 def _winnow(words: Words, hashes: np.ndarray, units: Units) -> np.ndarray:

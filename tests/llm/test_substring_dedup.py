@@ -72,6 +72,12 @@ def test_short_copies_go_and_rare_matches_of_a_few_words_stay(spark, tmp_path):
     assert with_production_settings(spark, tmp_path, clean + originals * 2) == clean + originals + [""] * 3
 
 
+def test_code_keeps_its_braces_however_many_functions_there_are(spark, tmp_path):
+    code = [f"int f{n}()\n{{\n  return {n};\n}}\n\n— * — * —\n\n" for n in range(30)]
+    texts = [f"{function}/* да но */" for function in code]
+    assert with_production_settings(spark, tmp_path, [*texts, texts[3]]) == [texts[0], *code[1:], ""]
+
+
 def test_a_paragraph_is_a_repeat_wherever_its_lines_break(spark):
     notice = prose(random.Random(3), 24)
     narrow, wide = textwrap.fill(notice, 30), textwrap.fill(notice, 70)
