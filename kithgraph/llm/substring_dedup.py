@@ -15,6 +15,9 @@ stays, by id and then by offset, and every other one is cut out. There are four
 
 A unit of fewer than ``line_words`` words can recur by chance. It is a repeat only if the corpus has it at least
 ``short_occurrences`` times. A line, paragraph or text with no letter or digit, such as a closing brace, is no unit.
+
+Units are shuffled once per pass. An occurrence that follows another within its own batch is settled there and travels
+under a salted key, so a frequent unit sends only each batch's earliest occurrence to the place where they meet.
 """
 
 import re
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame
 
 from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.words import Words, mix, shingle_hashes
-from kithgraph.llm.runtime.repeats import address, repeatable, shared_keys
+from kithgraph.llm.runtime.repeats import repeatable
 from kithgraph.llm.runtime.tasks import map_slices
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.scratch import Stored, shuffles_released, store
@@ -36,7 +39,9 @@ from kithgraph.runtime.skew import look_up
 # A document's rank, with null ids last, and a tag that tells apart different texts under one id.
 _RANKED = (f"coalesce(bigint(doc_id), {2**63 - 1}) AS rank", "xxhash64(text) AS tag")
 # ``word`` numbers a unit's first word within its text, and is -1 unless the unit is as long as a stretch.
-_UNITS = "place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int, short boolean, word int"
+# ``copies`` counts the unit in its batch.
+_UNITS = """place bigint, salt bigint, rank bigint, tag bigint, proof int, start int, end int, short boolean, word int,
+    copies int"""
 _SPANS = "array<struct<start: int, end: int>>"
 _ANCHOR_WORDS = 3
 _ALPHANUMERIC = re.compile(r"[^\W_]")
@@ -64,16 +69,16 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
 
     ``removed`` lists the cuts as ``(start, end)`` in code points of the original text, from 0, with the end excluded.
     A line or paragraph goes with its last line break. A null text stays null. Null ids rank last, and rows that are
-    equal in both id and text count as one document, so they get the same result.
+    equal in both id and text count as one document, so they get the same result. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives an empty one.
     """
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", *_RANKED, "make_valid_utf8(text) AS text")
     texts = repeatable(rows)
     with shuffles_released(documents.sparkSession):
-        shared, later = _match(map_slices(texts, partial(_hash_units, units=units), _UNITS), units)
-        holders = _texts_to_extend(texts, shared, later, units) if units.passage_words else None
-        shared.release()
-        found = [later, _extend(holders, units)] if holders else [later]
-        spans = stack(*(table.frame for table in found))
+        found = [store(_matched(map_slices(texts, partial(_hash_units, units=units), _UNITS), units))]
+        if units.passage_words:
+            found.append(_extend(_texts_to_extend(texts, found[0], units), units))
+        spans = stack(*(table.frame for table in found)).where("later")
         listed = aggregate(spans, ["rank", "tag"], cuts="sort_array(collect_list(struct(start, end)))")
         merged = map_slices(listed, _merge_cuts, f"rank bigint, tag bigint, cuts {_SPANS}")
         cuts = store(merged, bytes="sum(32 * size(cuts))")
@@ -83,27 +88,29 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     return map_slices(marked, _apply_cuts, f"doc_id bigint, text string, n_removed_chars bigint, removed {_SPANS}")
 
 
-def _match(hashed: DataFrame, units: Units) -> tuple[Stored, Stored]:
-    """Return the units that occur more than once, and those of them that are to be cut."""
-    shared = store(shared_keys(hashed, "xxhash64(rank, tag, start, end)"))
-    by_chance = f"bool_and(short) AND count(1) < {units.short_occurrences}"
-    groups = aggregate(shared.frame, ["key", "proof"], kept="min(struct(rank, tag, start, end))", by_chance=by_chance)
-    earliest = store(groups.where("NOT by_chance").drop("by_chance"))
-    compared = look_up(shared.frame, earliest, ["proof", "key"], "rank, tag, start")
-    later = store(compared.where("rank != kept.rank OR tag != kept.tag OR start >= kept.end").drop("kept"))
-    earliest.release()
-    return shared, later
+def _matched(hashed: DataFrame, units: Units) -> DataFrame:
+    """Return the units that occur more than once, marked as ``later`` if they are to be cut."""
+    in_order = "PARTITION BY place, proof ORDER BY rank, tag, start, end"
+    throughout = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    numbered = hashed.selectExpr("*", f"dense_rank() OVER ({in_order}) AS number")
+    kept = (f"first({name}) {throughout} AS kept_{name}" for name in ("rank", "tag", "end"))
+    counted = numbered.selectExpr("*", f"max(greatest(number, copies)) {throughout} AS at_least", *kept)
+    follows = "rank != kept_rank OR tag != kept_tag OR start >= kept_end"
+    later = f"salt != 0 OR (({follows}) AND NOT (short AND at_least < {units.short_occurrences})) AS later"
+    return counted.where("at_least > 1").selectExpr(
+        "place ^ salt AS key", "proof", "rank", "tag", "start", "end", "word", later
+    )
 
 
-def _texts_to_extend(texts: DataFrame, shared: Stored, later: Stored, units: Units) -> Stored:
-    """Return the texts with ``sides``: where stretches begin that reach beyond a chain of seeds in ``later``.
+def _texts_to_extend(texts: DataFrame, shared: Stored, units: Units) -> Stored:
+    """Return the texts with ``sides``: where stretches begin that reach beyond a chain of later seeds.
 
     Winnowing leaves at most ``reach`` words of a repeat outside its outermost seeds. So only seeds nearer than that to
     an end of their chain can lead further, and the stretches beyond that end are hashed wherever such a seed occurs.
     """
     reach = units.passage_words - units.stretch_words
     in_text, in_chain = "OVER (PARTITION BY rank, tag ORDER BY word)", "OVER (PARTITION BY rank, tag, chain)"
-    seeds = later.frame.where("word >= 0").selectExpr("*", f"word - lag(word) {in_text} AS step")
+    seeds = shared.frame.where("later AND word >= 0").selectExpr("*", f"word - lag(word) {in_text} AS step")
     chained = seeds.selectExpr("*", f"count_if(step > {units.stretch_words}) {in_text} AS chain")
     placed = chained.selectExpr("*", f"word - min(word) {in_chain} AS before", f"max(word) {in_chain} - word AS after")
     near_an_end = placed.where(f"least(before, after) < {reach}")
@@ -124,15 +131,16 @@ def _texts_to_extend(texts: DataFrame, shared: Stored, later: Stored, units: Uni
 
 def _extend(holders: Stored, units: Units) -> Stored:
     """Return the stretches to cut among those that begin in the ``sides`` of the texts, which are then released."""
-    matched, beyond = _match(map_slices(holders.frame, partial(_hash_sides, units=units), _UNITS).drop("word"), units)
+    matched = _matched(map_slices(holders.frame, partial(_hash_sides, units=units), _UNITS), units)
+    beyond = store(matched.where("later").select("rank", "tag", "start", "end", "later"))
     holders.release()
-    matched.release()
     return beyond
 
 
 def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
-    documents = zip(batch["rank"].to_pylist(), batch["tag"].to_pylist())
-    return batch.take(list({document: row for row, document in enumerate(documents)}.values()))
+    """Take each document once and in order of rank, so that an earlier byte of the batch is earlier in the corpus."""
+    rows = {document: row for row, document in enumerate(zip(batch["rank"].to_pylist(), batch["tag"].to_pylist()))}
+    return batch.take([rows[document] for document in sorted(rows)])
 
 
 def _hash_units(batch: pa.RecordBatch, units: Units) -> tuple:
@@ -158,15 +166,24 @@ def _hash_sides(batch: pa.RecordBatch, units: Units) -> tuple:
 
 def _addressed(batch: pa.RecordBatch, words: Words, found: list[tuple], units: Units) -> tuple:
     digests, starts, ends, firsts, lengths = (np.concatenate(parts) for parts in zip(*found))
-    order = np.argsort(starts, kind="stable")
-    rows, places, salts = address(digests[order, 0].view(np.int64))
-    rows = order[rows]
-    texts = ragged.owner_at(words.origins, starts[rows])
-    proofs = (digests[rows, 1] >> 32).astype(np.int32)
-    offsets = (starts[rows] - words.origins[texts], ends[rows] - words.origins[texts])
-    short = lengths[rows] < units.line_words
-    word = np.where(lengths[rows] == units.stretch_words, firsts[rows] - words.bounds[texts], -1)
-    return places, salts, batch["rank"].take(texts), batch["tag"].take(texts), proofs, *offsets, short, word
+    keys, proofs = digests[:, 0].view(np.int64), (digests[:, 1] >> 32).astype(np.int32)
+    short = lengths < units.line_words
+    copies, follows = _within_batch(keys, proofs, starts, ends)
+    salts = np.where(follows & ~(short & (copies < units.short_occurrences)), keys.sum() | 1, 0)
+    texts = ragged.owner_at(words.origins, starts)
+    documents = (batch[name].to_numpy()[texts] for name in ("rank", "tag"))
+    offsets = (starts - words.origins[texts], ends - words.origins[texts])
+    word = np.where(lengths == units.stretch_words, firsts - words.bounds[texts], -1)
+    return keys ^ salts, salts, *documents, proofs, *offsets, short, word, copies
+
+
+def _within_batch(keys: np.ndarray, proofs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Count each unit's occurrences in the batch, and mark those that begin after the earliest has ended."""
+    order = np.lexsort((ends, starts, proofs, keys))
+    opens = ragged.run_starts(keys[order]) | ragged.run_starts(proofs[order])
+    group = np.empty_like(order)
+    group[order] = np.cumsum(opens) - 1
+    return np.bincount(group)[group], starts >= ends[order[opens]][group]
 
 
 def _multipliers(positions: np.ndarray) -> np.ndarray:
