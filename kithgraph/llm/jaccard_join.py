@@ -3,17 +3,20 @@
 Documents have the columns ``doc_id`` and ``text``. Words are the runs between ASCII white space, with A-Z in lower
 case. A text's set holds its distinct shingles; a text with too few words has them all as one shingle, and a null or
 blank text has none and links with nothing, not even with its copies. Each row is a document of its own, whatever its
-id. Equal texts are one *node* of the join, named by their fingerprint.
+id. Equal texts are one *node* of the join, named by their fingerprint. Texts of any length are read whole, other
+columns have no effect, and an empty table gives an empty one.
 
 1. Each sketch is cut into more blocks than a link allows differences (see :mod:`kithgraph.llm.kernels.parity`), and
    nodes of one size band that have an equal block form a *bucket*.
 2. Each node leaves as many of its buckets as it has spare blocks, the most crowded first. That frees the nodes that
    share nothing but a common passage, and every linked pair still has a bucket in common.
-3. Buckets are cut into bounded tiles, where the Hamming distance of the folded sketches rules pairs out.
+3. Buckets are cut into bounded tiles, where the Hamming distance of the folded sketches rules pairs out. In
+   crowded buckets, the nodes with too many shingles of their own to link with each other are not paired at all.
 4. The remaining pairs are verified on the words themselves.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -21,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from kithgraph.llm.kernels import ragged
 from kithgraph.llm.kernels.parity import ShingleSets, Similarity, SketchTile
 from kithgraph.llm.runtime.keys import TEXT_NODE
 from kithgraph.llm.runtime.repeats import address, repeatable, shared_keys
@@ -136,20 +140,45 @@ class _Candidates:
         A bucket is cut into slices, and a tile is a pair of slices. The members under its commonest root have slices
         of their own, which are never paired with each other.
         """
-        parts = aggregate(members, ["bucket", "root"], size="count(1)")
+        mixed = self._slice_counts(members)
+        if mixed.totals["crowded"]:
+            members = self._with_aloof_as_one(members, mixed)
+            mixed = self._slice_counts(members)
+        own = "if(root = commonest, rare + pmod(xxhash64(node), common), pmod(xxhash64(node), rare)) AS slice"
+        sliced = look_up(members, mixed, ["bucket"], "node").selectExpr("*", own)
+        paired = sliced.selectExpr("*", "explode(sequence(0, if(slice < rare, rare + common, rare) - 1)) AS other")
+        tile = ("least(slice, other) AS low", "greatest(slice, other) AS high")
+        tiled = paired.selectExpr("bucket", "node", "root", *tile, "slice <= other AS asks", "slice >= other AS asked")
+        return self._pairs_in_tiles(tiled, ["bucket", "low", "high"], ["root", "asks", "asked"], _across_roots)
+
+    def _slice_counts(self, members: DataFrame) -> Stored:
+        """Store each bucket that has several roots with its ``commonest``, and the ``common`` and ``rare`` slices."""
         mixed = aggregate(
-            parts,
+            aggregate(members, ["bucket", "root"], size="count(1)"),
             ["bucket"],
             commonest="max(struct(size, root)).root",
             common=f"ceil(max(size) / {self._side})",
             rare=f"ceil((sum(size) - max(size)) / {self._side})",
         )
-        own = "if(root = commonest, rare + pmod(xxhash64(node), common), pmod(xxhash64(node), rare)) AS slice"
-        sliced = look_up(members, store(mixed.where("rare > 0")), ["bucket"], "node").selectExpr("*", own)
-        paired = sliced.selectExpr("*", "explode(sequence(0, if(slice < rare, rare + common, rare) - 1)) AS other")
-        tile = ("least(slice, other) AS low", "greatest(slice, other) AS high")
-        tiled = paired.selectExpr("bucket", "node", "root", *tile, "slice <= other AS asks", "slice >= other AS asked")
-        return self._pairs_in_tiles(tiled, ["bucket", "low", "high"], ["root", "asks", "asked"], _across_roots)
+        return store(mixed.where("rare > 0"), crowded="count_if(rare > 1)")
+
+    def _with_aloof_as_one(self, members: DataFrame, mixed: Stored) -> DataFrame:
+        """Give one root to the unlinked nodes of crowded buckets that cannot link with each other, like filled forms.
+
+        A shingle that only one of these nodes has counts towards its difference from every other. A node is aloof if
+        such shingles exceed its own part of the difference that a link allows, so two aloof nodes exceed all of it.
+        """
+        crowded = replace(mixed, frame=mixed.frame.where("rare > 1"), rows=mixed.totals["crowded"])
+        unlinked = look_up(members.where("root = node"), crowded, ["bucket"], "node", "left_semi").select("node")
+        nodes = self._nodes.frame.join(materialize(unlinked.distinct()), "node", "left_semi")
+        holders = partial(_shingle_holders, similarity=self._similarity)
+        held = map_slices(repeatable(nodes.select("node", "text")), holders, "shingle bigint, node binary")
+        sole = aggregate(held, ["shingle"], node="if(count(1) = 1, max(node), NULL)").where("node IS NOT NULL")
+        counted = aggregate(sole, ["node"], own="count(1)").join(self._nodes.frame.select("node", "size"), "node")
+        percent = self._similarity.percent
+        aloof = counted.where(f"own * {100 + percent} > size * {100 - percent}").selectExpr("node", "X'' AS aloof")
+        marked = look_up(members, store(aloof), ["node"], "bucket", "left")
+        return marked.selectExpr("* EXCEPT (root, aloof)", "coalesce(aloof, root) AS root")
 
     def _pairs_in_tiles(self, tiled: DataFrame, keys: list[str], carried: list[str], choose: Callable) -> DataFrame:
         sketched = tiled.join(self._nodes.frame.drop("text"), "node")
@@ -198,6 +227,13 @@ def _blocks(batch: pa.RecordBatch, similarity: Similarity) -> tuple:
     return places, salts, distinct["node"].take(text[rows]), band[rows], spare[rows]
 
 
+def _shingle_holders(batch: pa.RecordBatch, similarity: Similarity) -> tuple:
+    """List each shingle of a batch once, with its node unless several have it."""
+    sets = ShingleSets.of(batch["text"], similarity)
+    shingles, firsts, counts = np.unique(sets.hashes, return_index=True, return_counts=True)
+    return shingles.view(np.int64), batch["node"].take(pa.array(ragged.owner_at(sets.bounds, firsts), mask=counts > 1))
+
+
 def _propose(batch: pa.RecordBatch, similarity: Similarity, choose: Callable) -> tuple:
     pairs = set()
     for members in batch["members"].to_pylist():

@@ -109,6 +109,30 @@ def test_a_large_group_and_a_common_passage_cost_a_few_checks_per_document(spark
     assert sum(checked) < 10 * 2000
 
 
+def filled_forms(rng, count):
+    """Fill the six slots of a 200-word template. One text in fifty leaves most slots as they are, and so has links."""
+    template = prose(random.Random(0), 200).split()
+    for n in range(count):
+        slots = rng.sample(range(15, 200, 33), 6 if n % 50 or n > 300 else rng.randint(0, 3))
+        yield " ".join(f"value{n}" if at in slots else word for at, word in enumerate(template))
+
+
+def test_filled_forms_are_not_all_paired_and_lose_no_link(spark, monkeypatch):
+    tiled_rows, in_tiles, similarity = [], jaccard_join._Candidates._pairs_in_tiles, Similarity(3, 90)
+
+    def count_and_pair(self, tiled, *rest):
+        tiled_rows[-1] += tiled.count()
+        return in_tiles(self, tiled, *rest)
+
+    monkeypatch.setattr(jaccard_join._Candidates, "_pairs_in_tiles", count_and_pair)
+    monkeypatch.setattr(jaccard_join, "_MAX_TILE_SIDE", 16)
+    for count in (350, 1400):
+        tiled_rows.append(0)
+        rows = list(enumerate(filled_forms(random.Random(6), count)))
+        assert_rows(jaccard_components(documents_of(spark, rows), similarity), expected_components(rows, similarity))
+    assert tiled_rows[1] < 5 * tiled_rows[0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = odd_rows(families(random.Random(5))[:60])
     documents = documents_of(spark, rows)
