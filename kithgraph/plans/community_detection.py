@@ -1,7 +1,8 @@
 """The community job: from edge and label files and some seeds to four node and link tables."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from kithgraph.runtime.scratch import new_workspace, scratch_scope
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import SearchSettings, require_number
 from kithgraph.sources.feeds import DEFAULT_MAX_REJECTED, read_edges, read_node_labels
-from kithgraph.sources.sinks import Sink, sink_for, write_tables
+from kithgraph.sources.sinks import Sink, Table, sink_for, write_tables
 from kithgraph.sources.text import read_lines
 
 
@@ -53,17 +54,25 @@ def detect_local_communities(
             lambda: read_edges(read_lines(spark, edge_path, "edges"), quarantine, strict).within(max_rejected),
             lambda: read_node_labels(read_lines(spark, label_path, "labels"), quarantine, strict).within(max_rejected),
         )
-        search = search_communities(Graph.from_edges(edges.rows), seeds, settings)
+        search = cache(lambda: search_communities(Graph.from_edges(edges.rows), seeds, settings))
         tables = write_tables(sink, community_tables(search, edges.rows, labels.rows))
-    trace = search.growth.trace()
+    trace = search().growth.trace()
     return JobResult(tables, {"edges": edges.rejected, "labels": labels.rejected}, quarantine, trace)
 
 
-def community_tables(search: Search, edges: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
-    """Return a drawing of the detected members and, under ``_test`` names, one of the known groups."""
+def community_tables(search: Callable[[], Search], edges: DataFrame, labels: DataFrame) -> dict[str, Table]:
+    """Return a drawing of the detected members and, under ``_test`` names, one of the known groups.
+
+    Only the node table waits for the ``search``, whose many small steps leave the cluster free to write the others.
+    """
+
+    def nodes() -> DataFrame:
+        found = search()
+        return community_node_table(found.scores, found.top_score, found.growth.members())
+
     links = link_table(edges)
     return {
-        "lcd_node": community_node_table(search.scores, search.top_score, search.growth.members()),
+        "lcd_node": nodes,
         "lcd_link": links,
         "lcd_node_test": label_node_table(labels),
         "lcd_link_test": links,

@@ -13,12 +13,12 @@ from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.result_tables import link_table, node_table, scale_scores
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
 from kithgraph.runtime.scratch import materialize, store
-from kithgraph.sources.sinks import Sink, sink_for, write_tables
+from kithgraph.sources.sinks import Sink, Table, sink_for, write_tables
 
 _LINK_ENDS = each_of([{"name": "source", "amount": "weight"}, {"name": "target", "amount": "double(NULL)"}])
 
 
-def publish_result_tables(tables: Mapping[str, DataFrame], destination: Sink | str) -> DataFrame:
+def publish_result_tables(tables: Mapping[str, Table], destination: Sink | str) -> DataFrame:
     """Replace all the tables or none, read them back, and return their :func:`table_figures`."""
     return table_figures(write_tables(sink_for(destination), tables))
 

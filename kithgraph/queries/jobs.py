@@ -42,13 +42,9 @@ def predict_links(spark: SparkSession, folder: str, destination: Sink | str | No
 def publish_result_tables(spark: SparkSession, folder: str, destination: Sink | str | None = None) -> DataFrame:
     """Replace the eight tables of both jobs, and return the rows, vertices and total that each now holds."""
     table = partial(load_table, spark, folder)
-    communities, links = run_together(
-        spark,
-        lambda: community_detection.community_tables(
-            run_search(spark, folder), table("graph_edges"), table("vertex_labels")
-        ),
-        lambda: link_prediction.prediction_tables(load_contacts(spark, folder), table("heldout_links")),
-    )
+    search = partial(run_search, spark, folder)
+    communities = community_detection.community_tables(search, table("graph_edges"), table("vertex_labels"))
+    links = link_prediction.prediction_tables(load_contacts(spark, folder), table("heldout_links"))
     return publishing.publish_result_tables(communities | links, destination or new_workspace(spark, "tables"))
 
 

@@ -110,9 +110,8 @@ def _read(
     judged = _with_values(lines.where(f"feed = '{feed}'"), [feed], time_format).selectExpr(
         "*", f"{_reason(feed)} AS reason"
     )
-    kept = judged.selectExpr(
-        "line_id", "feed", "file_name", "if(reason IS NULL, NULL, line) AS line", "reason", *columns
-    )
+    of_rejected = (f"if(reason IS NULL, NULL, {name}) AS {name}" for name in ("feed", "file_name", "line"))
+    kept = judged.selectExpr("line_id", *of_rejected, "reason", *columns)
     parsed = store(kept, rejected="count(reason)")
     rejected = parsed.totals["rejected"]
     bad = parsed.frame.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
@@ -132,8 +131,10 @@ def _read(
 
 def _with_values(lines: DataFrame, feeds: Sequence[str], time_format: str) -> DataFrame:
     """Add the fields, null where missing, and the typed readings of them that ``feeds`` need, null where invalid."""
-    parts = F.split("line", ",", 4)
-    fields = computed_once(lines.where("line <> ''"), **{f"field_{i + 1}": unquoted(F.get(parts, i)) for i in range(3)})
+    count = 3 if "contacts" in feeds else 2
+    # A generator evaluates a repeated expression every time, so the line is split in a step of its own.
+    split = lines.where("line <> ''").selectExpr("*", f"split(line, ',', {count + 1}) AS parts")
+    fields = computed_once(split, **{f"field_{i + 1}": unquoted(F.get("parts", i)) for i in range(count)})
     values = {f"id_{i}": whole_number(F.col(f"field_{i}")) for i in (1, 2)}
     if "labels" in feeds:
         values["label"] = F.when(F.expr("feed = 'labels'"), whole_number(F.col("field_2"), "int"))

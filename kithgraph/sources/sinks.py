@@ -6,9 +6,9 @@ all the new ones, and a finished publication can be rolled back.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,15 @@ from kithgraph.sources.swaps import Swap, Swapper, new_token, token_of
 
 _DEFAULT_CONNECTIONS = 10
 
+# A table, or a function that works it out while the other tables are being written.
+Table = DataFrame | Callable[[], DataFrame]
+
 
 class Sink(ABC):
     """A place that holds named tables."""
 
     @abstractmethod
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, Table]) -> None:
         """Replace all the named tables, or raise and replace none. None of their older rows stay."""
 
     @abstractmethod
@@ -70,10 +73,10 @@ class FolderSink(Sink):
     def __str__(self) -> str:
         return self.folder
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, Table]) -> None:
         spark, token = _session_of(tables), new_token()
         with files.staging_folder(spark, self.folder, token) as staging:
-            run_together(spark, *(partial(rows.write.parquet, f"{staging}/{name}") for name, rows in tables.items()))
+            _write_together(tables, lambda rows, name: rows.write.parquet(f"{staging}/{name}"))
             self._swapper(spark).publish(token, list(tables))
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
@@ -96,12 +99,12 @@ class JdbcSink(Sink):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     keep_previous: bool = False
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, Table]) -> None:
         spark, token = _session_of(tables), new_token()
         database, swapper = self._database(spark), self._swapper(spark)
         staged = {swapper.staged(token, name): rows for name, rows in tables.items()}
         try:
-            run_together(spark, *(partial(database.write, rows, table) for table, rows in staged.items()))
+            _write_together(staged, database.write)
             swap = swapper.publish(token, list(tables))
         except Exception:
             # While the swap is open, recovery tells from the staged tables which renames have happened.
@@ -148,11 +151,23 @@ def sink_for(
     return FolderSink(str(destination))
 
 
-def write_tables(sink: Sink, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def write_tables(sink: Sink, tables: Mapping[str, Table]) -> dict[str, DataFrame]:
     """Replace all ``tables`` or none, and return them as read back from the sink."""
+    tables = {name: cache(table) if callable(table) else table for name, table in tables.items()}
     sink.replace(tables)
-    return {name: sink.read(rows.sparkSession, name, rows.schema) for name, rows in tables.items()}
+    return {name: sink.read(_session_of(tables), name, _rows_of(table).schema) for name, table in tables.items()}
+
+
+def _write_together(tables: Mapping[str, Table], write: Callable[[DataFrame, str], None]) -> None:
+    def work_out_and_write(name: str) -> None:
+        write(_rows_of(tables[name]), name)
+
+    run_together(_session_of(tables), *(partial(work_out_and_write, name) for name in tables))
+
+
+def _rows_of(table: Table) -> DataFrame:
+    return table() if callable(table) else table
 
 
-def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
-    return next(iter(tables.values())).sparkSession
+def _session_of(tables: Mapping[str, Table]) -> SparkSession:
+    return next((table.sparkSession for table in tables.values() if not callable(table)), None) or SparkSession.active()
