@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.community.ascent import ascent_basins, ascent_pointers, find_centers, walk_seeds
 from kithgraph.operators.community.contraction import contract_graph, initial_communities, original_links
 from kithgraph.operators.community.growth import Grower, grow_communities
-from kithgraph.operators.community.offers import attraction_offers, merge_offers
+from kithgraph.operators.community.offers import attraction_offers, expand_once, merge_offers
 from kithgraph.operators.community.scoring import vertex_scores
 from kithgraph.operators.community.search import search_communities
 from kithgraph.operators.result_tables import community_node_table
@@ -104,6 +104,21 @@ def test_growth_equals_brute_force_on_random_graphs(spark, runs):
     )
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_a_link_offers_what_the_best_of_its_rows_does(spark, threshold):
+    rng = random.Random(6)
+    edges = [(200 * piece + a, 200 * piece + b) for piece in range(300) for a, b in random_edges(rng, 20, 45)]
+    graph, centers = graph_of(spark, edges), {a for a, _ in rng.sample(edges, 1200)}
+    states = materialize(initial_communities(graph, id_frame(spark, centers)))
+    contracted = contract_graph(original_links(graph), states, graph.hubs)
+    offers = [(row.id, -row.offer_rank, row.community_id) for row in attraction_offers(contracted, threshold).collect()]
+    offers += [(v, 0, row.offered_id) for row in merge_offers(contracted).where("merges").collect() for v in row[:2]]
+    best = {v: offered for v, _, offered in sorted(offers, reverse=True)}
+    moves = expand_once(contracted, threshold).where("id <> community_id").select("id", "community_id")
+    assert len(best) > 100
+    assert_rows(moves, [(v, offered) for v, offered in best.items() if v != offered])
+
+
 def test_scores_and_pointers_equal_brute_force_on_random_graphs(spark):
     rng = random.Random(5)
     graphs = {g: random_edges(rng, 12, rng.randint(3, 40)) for g in range(100)}
