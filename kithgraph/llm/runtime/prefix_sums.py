@@ -1,13 +1,10 @@
 """Prefix sums over a whole table, from sums within range partitions and one total per partition."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from kithgraph.llm.runtime.tasks import batch_maker
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import materialize
 
@@ -15,24 +12,13 @@ from kithgraph.runtime.scratch import materialize
 def with_prefix_sums(rows: DataFrame, order: Sequence[str | Column], **amounts: str) -> DataFrame:
     """Add, under each keyword, the sum of the named column over all rows before this one in ``order``.
 
-    The amounts are bigint or double columns without nulls. Rows are shuffled once. The sorted partitions are written
-    out, because their bounds come from a sample and must not move between the totals and their use.
+    The amounts are bigint or double columns without nulls. A window runs within each range partition. Its sums are
+    written out, because the ranges come from a sample and must not move between the totals and their use.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.selectExpr("*", "spark_partition_id() AS _part")
-    added = [StructField(name, rows.schema[amount].dataType) for name, amount in amounts.items()]
-    schema = StructType([*ranged.schema.toNullable(), *added])
-    as_batch = batch_maker(rows.sparkSession, schema)
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = [0] * len(amounts)
-        for batch in filter(len, batches):
-            columns = [batch[amount] for amount in amounts.values()]
-            through = [pc.cumulative_sum_checked(column, start=start) for column, start in zip(columns, carried)]
-            carried = [sums[-1] for sums in through]
-            yield as_batch([*batch.columns, *map(pc.subtract, through, columns)])
-
-    local = materialize(ranged.mapInArrow(accumulate, schema))
+    ranged = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _part")
+    earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
+    local = materialize(ranged.withColumns(sums))
     offsets = partition_offsets(local, "_part", **{f"_{name}": amount for name, amount in amounts.items()})
     shifted = (f"_{name} + {name} AS {name}" for name in amounts)
     return local.join(offsets.hint("broadcast"), "_part").selectExpr(*rows.columns, *shifted)

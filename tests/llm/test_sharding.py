@@ -14,12 +14,9 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import documents_of, odd_rows, prose
 
 
-def test_prefix_sums_cross_partitions_and_batches(cramped):
-    session = cramped.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+def test_prefix_sums_cross_partitions(cramped):
     amounts = [n * n % 13 for n in range(1000)]
-    rows = frame(session, "n int, amount bigint", random.Random(0).sample(list(enumerate(amounts)), 1000))
+    rows = frame(cramped, "n int, amount bigint", random.Random(0).sample(list(enumerate(amounts)), 1000))
     expected = zip(range(1000), amounts, accumulate(amounts, initial=0))
     assert_rows(with_prefix_sums(rows, ["n"], before="amount"), expected)
 
