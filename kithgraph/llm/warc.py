@@ -97,8 +97,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -
     ``missing_segment``, ``conflicting_segments``, ``wrong_length``, ``too_large`` (segments that exceed
     ``max_record_bytes`` together), ``bad_chunks`` or ``wrong_digest``. Damaged compression fails the job.
 
-    The files are scanned twice, which spares whole records a shuffle. Compressed ones are streamed at any size. An
-    uncompressed one cannot be split safely, and is read at once.
+    Files of any size are streamed, one record at a time. They are scanned twice, which spares the whole records of
+    compressed files a shuffle.
     """
     pieces = _pieces(spark, path)
     segments = map_stream(pieces, _segment_rows, _SEGMENTS).repartition("origin")
@@ -148,16 +148,24 @@ def _as_members(batch: pa.RecordBatch, layout: ArchiveLayout, date: str) -> list
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Return ``(file, piece)``. Spark never splits a gzip file, so one task gets all its pieces in order."""
-    anywhere = {"path": path, "recursiveFileLookup": True}
-    packed = spark.read.load(format="text", pathGlobFilter="*.warc.gz", lineSep=BLANK_LINE.decode(), **anywhere)
-    plain = spark.read.load(format="binaryFile", pathGlobFilter="*.warc", **anywhere)
-    piece = f"concat(binary(value), X'{BLANK_LINE.hex()}') AS piece"
-    return packed.selectExpr("_metadata.file_path AS file", piece).union(plain.select("path", "content"))
+    """Return ``(file, piece)``, where one task gets all pieces of a file in order.
+
+    Spark never splits a gzip file. It does split others, and since a payload may look like a record, only the lengths
+    counted from a file's start tell where records begin. The lines of those files are therefore put back in order.
+    """
+
+    def cut_after(separator: bytes, pattern: str, *places: str) -> DataFrame:
+        lines = spark.read.text(path, lineSep=separator.decode(), pathGlobFilter=pattern, recursiveFileLookup=True)
+        piece = f"concat(binary(value), X'{separator.hex()}') AS piece"
+        return lines.selectExpr("xxhash64(_metadata.file_path) AS file", piece, *places)
+
+    plain = cut_after(b"\n", "*.warc", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line")
+    ordered = plain.repartition("file").sortWithinPartitions("file", "split", "line").select("file", "piece")
+    return cut_after(BLANK_LINE, "*.warc.gz").union(ordered)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-    def stretches() -> Iterator[tuple[str, bytes]]:
+    def stretches() -> Iterator[tuple[int, bytes]]:
         for batch in batches:
             runs, start = pc.run_end_encode(batch["file"]), 0
             for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):

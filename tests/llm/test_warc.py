@@ -121,6 +121,20 @@ def test_segments_meet_across_files_and_damage_is_reported(spark, tmp_path):
     assert_rows(found.select("record_id", "payload", "problem"), sound + [(n, None, p) for n, p in problems.items()])
 
 
+def test_uncompressed_files_are_read_in_many_splits(spark, tmp_path):
+    session, rng = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    bodies = [b"", b"\r\n" * 2000, b"\n\r\r\n\n" * 900, record("inner", CHUNKED) * 20, rng.randbytes(7000), b"x" * 7000]
+    expected = []
+    for file in ("a", "b"):
+        named = {f"{file}{n}": body for n, body in enumerate(rng.sample(bodies, len(bodies)))}
+        records = [record(name, b"HTTP/1.0 200 OK\r\n\r\n" + body) for name, body in named.items()]
+        (tmp_path / f"{file}.warc").write_bytes(b"".join(records + in_segments(file, CHUNKED)))
+        expected += [(name, body, None) for name, body in (named | {file: PAYLOAD}).items()]
+    assert_rows(read_warc(session, str(tmp_path)).select("record_id", "payload", "problem"), expected)
+
+
 def test_records_are_cut_alike_wherever_the_pieces_end():
     blocks = [CHUNKED, b"", record("inner", b"\r\n\r\n")]
     data = b"".join(record(str(n), block) for n, block in enumerate(blocks))
