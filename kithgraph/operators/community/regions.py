@@ -72,8 +72,9 @@ class Frontier:
         return Widened(self._links_brought(trail), trail.moves[-1].states)
 
     def widen(self, view: View) -> Widened:
-        """Add the edges of the vertices that enter with the last moves."""
-        return Widened(view.links.union(self._links_brought(view.trail, view.buckets)), view.trail.moves[-1].states)
+        """Add the edges of the vertices that enter with the last moves. If none does, the trail is not even listed."""
+        links = view.links if view.buckets == [] else view.links.union(self._links_brought(view.trail, view.buckets))
+        return Widened(links, view.trail.moves[-1].states)
 
     def _links_brought(self, trail: Trail, buckets: Sequence[int] | None = None) -> DataFrame:
         """Return the pairs at the entering vertices, each once, except those that an earlier one has brought."""
