@@ -20,6 +20,7 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from kithgraph.functions.literals import double
@@ -38,9 +39,10 @@ _PARSED = """page_id bigint, url string, host binary, share int, blocks array<st
     containers array<struct<first: int, end: int, article: boolean, kind: bigint>>"""
 _EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_boilerplate_words bigint"
 _LISTED = "host binary, share int, digest bigint"
-_REPORTED = "host binary, host_pages bigint, run bigint, pages bigint"
-_BLOCKS = "host binary, share int, block bigint, pages int, in_articles int, places array<int>"
+_REPORTED = """host binary, share int, host_pages bigint, last_share int, is_run boolean, hash bigint, pages bigint,
+    places array<int>"""
 _GROUP = ("host", "share")
+_RUN_OR_BLOCK = ("host", "host_pages", "last_share", "is_run", "hash")
 _DIGEST = "xxhash64(blocks) AS digest"
 # A block's spread: the distinct pages that have it, those that have it in an article element, and the most of these
 # that have it at one place.
@@ -48,6 +50,8 @@ _Spread = tuple[int, int, int]
 _ON_ONE_PAGE = (1, 0, 0)
 # Small pages do not make a group any larger than this.
 _GROUP_PAGES = 200
+# The reports of a host are first added up in bands of this many groups.
+_BAND_GROUPS = 256
 # A group does not report the runs that it finds on at most one in this many of its pages.
 _RARE_ONE_IN = 50
 # An article element that is boilerplate to this degree is the host's much-copied article, and stays whole.
@@ -133,32 +137,34 @@ def _from_whole_hosts(hosted: DataFrame, rule: BoilerplateRule) -> DataFrame:
 
 
 def _from_split_hosts(hosted: DataFrame, large: HotKeys, rule: BoilerplateRule) -> DataFrame:
-    """The pages are parsed and shuffled once; counting and extracting read that same shuffle."""
+    """The pages are parsed and shuffled once; listing, counting and extracting read that same shuffle."""
     as_table = table_maker(hosted.sparkSession, _EXTRACTED)
 
-    def extract(group: pa.Table, common: pa.Table) -> pa.Table:
+    def extract(group: pa.Table, repeats: pa.Table) -> pa.Table:
         streams = _Streams(group, rule.run_tokens)
-        blocks, *figures = (field.to_pylist() for field in common["spreads"].combine_chunks().flatten().flatten())
-        spreads = dict(zip(blocks, zip(*figures)))
-        common = common.filter(common["runs"].is_valid())
-        if not common.num_rows:
-            return as_table(_extract(group, streams, 1, streams.count, rule, spreads))
-        runs, pages = (field.to_numpy() for field in common["runs"][0].values.flatten())
-        hashes = streams.run_hashes()
-        nearest = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
-        counts = np.where(runs[nearest] == hashes, pages[nearest], 1)
-        return as_table(_extract(group, streams, counts, common["host_pages"][0].as_py(), rule, spreads))
+        host_pages = repeats["host_pages"][0].as_py() if repeats.num_rows else streams.count
+        blocks = repeats.filter(~pc.field("is_run")).select(["hash", "pages", "in_articles", "at_one_place"])
+        hashes, *figures = blocks.to_pydict().values()
+        counts = _counts_of(streams, repeats.filter(pc.field("is_run")).sort_by("hash"))
+        return as_table(_extract(group, streams, counts, host_pages, rule, dict(zip(hashes, zip(*figures)))))
 
     parsed = map_slices(large.scatter(hosted, ["host"], "page_id, url, html", "share"), _parse, _PARSED)
     groups = parsed.selectExpr("*", _DIGEST).groupBy(*_GROUP)
-    duties = _duties(groups, large)
-    runs = large.replicate(_common_runs(groups, duties, rule), ["host"], "share")
-    common = stack(runs, _repeated_blocks(groups, duties, rule))
-    return groups.cogroup(common.groupBy(*_GROUP)).applyInArrow(extract, _EXTRACTED)
+    repeats = _host_repeats(_reports(groups, _duties(groups, large), rule), rule)
+    return groups.cogroup(repeats.groupBy(*_GROUP)).applyInArrow(extract, _EXTRACTED)
+
+
+def _counts_of(streams: "_Streams", common: pa.Table) -> np.ndarray | int:
+    """Look every run up among the host's ``common`` ones, which are sorted by hash. Any other counts as 1."""
+    if not common.num_rows:
+        return 1
+    runs, hashes = common["hash"].to_numpy(), streams.run_hashes()
+    nearest = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+    return np.where(runs[nearest] == hashes, common["pages"].to_numpy()[nearest], 1)
 
 
 def _duties(groups: GroupedData, large: HotKeys) -> GroupedData:
-    """Tell each group its ``host_pages`` and the ``digests`` of the pages to count, so that copies count only once."""
+    """Tell each group its host's size and the ``digests`` of the pages to count, so that copies count only once."""
     as_listed = table_maker(groups.session, _LISTED)
 
     def list_pages(key: tuple, group: pa.Table) -> pa.Table:
@@ -166,57 +172,65 @@ def _duties(groups: GroupedData, large: HotKeys) -> GroupedData:
         return as_listed([*(pa.repeat(part, len(digests)) for part in key), digests])
 
     listed = groups.applyInArrow(list_pages, _LISTED)
-    distinct = aggregate(listed, ["host", "digest"], share="min_by(share, xxhash64(digest, share))")
-    assigned = aggregate(distinct, _GROUP, digests="collect_list(digest)")
-    totals = aggregate(assigned, ["host"], host_pages="sum(size(digests))")
+    distinct = aggregate(listed, ["host", "digest"], last="max(share)", share="min_by(share, xxhash64(digest, share))")
+    assigned = aggregate(distinct, _GROUP, digests="collect_list(digest)", last="max(last)")
+    totals = aggregate(assigned, ["host"], host_pages="sum(size(digests))", last_share="max(last)")
     return stack(assigned, large.replicate(totals, ["host"], "share")).groupBy(*_GROUP)
 
 
-def _counted_pages(group: pa.Table, duty: pa.Table) -> pa.Table:
-    digests, firsts = np.unique(group["digest"], return_index=True)
-    return group.take(firsts[np.isin(digests, duty["digests"].combine_chunks().flatten())])
+def _reports(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
+    """Have each group count, in one pass, the ``pages`` of its frequent runs and of all its blocks."""
+    as_reported = table_maker(groups.session, _REPORTED)
 
+    def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
+        due = duty["digests"].combine_chunks().flatten()
+        about = *key, *(duty[name].drop_null()[0] for name in ("host_pages", "last_share"))
+        found = {True: _frequent_runs(group, due, rule.run_tokens), False: _all_blocks(group, due)}
+        return pa.concat_tables(
+            as_reported([*(pa.repeat(value, len(columns[0])) for value in (*about, is_run)), *columns])
+            for is_run, columns in found.items()
+        )
 
-def _common_runs(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
-    """Return ``(host, host_pages, runs)``: the hash of each common run with its number of distinct pages, sorted.
+    return groups.cogroup(duties).applyInArrow(report, _REPORTED)
 
-    A host's list cannot be longer than its average page divided by ``common_share``, however many pages it has.
-    """
-    as_reported = table_maker(groups.session, _REPORTED)
 
-    def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
-        streams = _Streams(_counted_pages(group, duty), rule.run_tokens)
-        counts = streams.run_counts()
-        frequent = np.flatnonzero(counts > streams.count // _RARE_ONE_IN)
-        runs, firsts = np.unique(streams.run_hashes()[frequent], return_index=True)
-        about_host = (pa.repeat(value, len(runs)) for value in (key[0], duty["host_pages"].drop_null()[0]))
-        return as_reported([*about_host, runs, counts[frequent[firsts]]])
+def _frequent_runs(group: pa.Table, due: pa.Array, run_tokens: int) -> tuple:
+    digests, copies = np.unique(group["digest"], return_index=True)
+    streams = _Streams(group.take(copies[np.isin(digests, due)]), run_tokens)
+    counts = streams.run_counts()
+    frequent = np.flatnonzero(counts > streams.count // _RARE_ONE_IN)
+    runs, firsts = np.unique(streams.run_hashes()[frequent], return_index=True)
+    return runs, counts[frequent[firsts]], [None] * len(runs)
 
-    reports = groups.cogroup(duties).applyInArrow(report, _REPORTED)
-    summed = aggregate(reports, ["host", "host_pages", "run"], pages="sum(pages)")
-    common = summed.where(f"pages > 1 AND pages >= {double(rule.common_share)} * host_pages")
-    return aggregate(common, ["host", "host_pages"], runs="sort_array(collect_list(struct(run, pages)))")
 
+def _all_blocks(group: pa.Table, due: pa.Array) -> tuple:
+    found = _block_places(group, set(due.to_pylist()))
+    return [*map(_block_hash, found)], [*map(len, found.values())], [[*chain(*both)] for both in found.values()]
 
-def _repeated_blocks(groups: GroupedData, duties: GroupedData, rule: BoilerplateRule) -> DataFrame:
-    """Return ``(host, share, spreads)``: each group's blocks that several pages of its host have, with their spread."""
-    as_blocks = table_maker(groups.session, _BLOCKS)
 
-    def report(key: tuple, group: pa.Table, duty: pa.Table) -> pa.Table:
-        found = _block_places(group, set(duty["digests"].combine_chunks().flatten().to_pylist()))
-        places = [[place for both in on_pages for place in both] for on_pages in found.values()]
-        counts = [len(on_pages) for on_pages in found.values()], [len(listed) // 2 for listed in places]
-        return as_blocks([*(pa.repeat(part, len(found)) for part in key), [*map(_block_hash, found)], *counts, places])
-
-    per_block = "OVER (PARTITION BY host, block)"
-    reports = groups.cogroup(duties).applyInArrow(report, _BLOCKS)
-    summed = reports.selectExpr("*", f"sum(pages) {per_block} AS total", f"sum(in_articles) {per_block} AS articles")
-    place_matters = f"articles >= {double(rule.in_article.of(_GROUP_PAGES))}"
-    places = summed.where("total > 1").selectExpr("*", f"explode_outer(if({place_matters}, places, NULL)) AS place")
-    counted = aggregate(places, [*_GROUP, "block", "total", "articles", "place"], pages="count(place)")
-    placed = counted.selectExpr("*", "sum(pages) OVER (PARTITION BY host, block, place) AS there")
-    spread = placed.selectExpr(*_GROUP, f"struct(block, total, articles, max(there) {per_block} AS there) AS spread")
-    return aggregate(spread, _GROUP, spreads="collect_set(spread)")
+def _host_repeats(reports: DataFrame, rule: BoilerplateRule) -> DataFrame:
+    """Add the reports up. Send a common run to every group of its host, and a repeated block to those that have it.
+
+    A band gathers a bounded number of places, and a host of one band is rid of its unique blocks there. Beyond the
+    bands only partial sums meet, and the numbers of the groups, of which a host has at most ``MAX_PARTITIONS``. A
+    host's common runs cannot outnumber the tokens of its average page divided by ``common_share``.
+    """
+    repeated = f"pages > 1 AND (NOT is_run OR pages >= {double(rule.common_share)} * host_pages)"
+    bands = aggregate(
+        reports.selectExpr("*", f"share div {_BAND_GROUPS} AS band"),
+        [*_RUN_OR_BLOCK, "band"],
+        pages="sum(pages)",
+        places="flatten(collect_list(places))",
+        shares="collect_list(if(is_run, NULL, share))",
+    ).where(f"last_share >= {_BAND_GROUPS} OR {repeated}")
+    entries = """concat(array(struct(int(NULL) AS place, pages, shares)),
+        transform(places, spot -> struct(spot AS place, 0L AS pages, CAST(NULL AS array<int>) AS shares)))"""
+    sums = {"pages": "sum(pages)", "shares": "flatten(collect_list(shares))"}
+    placed = bands.selectExpr(*_RUN_OR_BLOCK, f"inline({entries})")
+    by_place = aggregate(placed, [*_RUN_OR_BLOCK, "place"], **sums, there="count(place)")
+    totals = aggregate(by_place, _RUN_OR_BLOCK, **sums, in_articles="sum(there) div 2", at_one_place="max(there)")
+    receivers = "explode(if(is_run, sequence(0, last_share), shares)) AS share"
+    return totals.where(repeated).selectExpr("* EXCEPT (last_share, shares)", receivers)
 
 
 def _block_places(group: pa.Table, due: set[int]) -> dict[str, list[tuple]]:

@@ -207,6 +207,25 @@ def test_the_pages_of_a_split_host_are_parsed_once(spark):
     assert len(extracted.collect()) == 21
     final_plan = extracted._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert final_plan.count("MapInArrow") == 2, "one parser for whole hosts and one for split hosts"
+    assert final_plan.count("FlatMapCoGroupsInArrow") == 2, "one pass to count and one to extract"
+    assert "Window" not in final_plan
+
+
+def test_a_host_with_several_bands_of_groups_adds_up_its_runs_blocks_and_places(spark):
+    rng, pages, expected = random.Random(11), [], []
+    quote = prose(rng, 12)
+    for count, goes in [(160, True), (159, False)]:
+        notice = prose(rng, 12)
+        for n in range(count):
+            title, first, *rest = story(rng)
+            if n % 3:
+                rest.insert(rng.randint(0, len(rest)), quote)
+            pages.append(f"<article>{body_of([title, f'{first} {SLOGAN} {title}', *rest, notice])}</article>")
+            # Every paragraph of a story ends alike, so that ending belongs to the slogan's run.
+            expected.append([title, f"{first.removesuffix(' & <more>')} {title}", *rest, *[notice] * (not goes)])
+    assert sum(map(len, pages)) > 2 * 256 * 400
+    found = texts_of(spark, [("//banded/", page) for page in pages], group_bytes=400)
+    assert found == ["\n\n".join(blocks) for blocks in expected]
 
 
 def test_articles_are_found_in_many_layouts_of_single_pages(spark):
