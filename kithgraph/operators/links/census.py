@@ -6,6 +6,7 @@ taken out of that count.
 """
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from kithgraph.operators.links.products import HubProducts
 from kithgraph.operators.links.two_hop import split_at, two_hop_paths
 from kithgraph.runtime.frames import aggregate, stack
 from kithgraph.runtime.ranking import top_per_group
-from kithgraph.runtime.scratch import materialize
+from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import tile_side
 
 # A vertex's weights to the giants are held in one value, so their number is bounded. Further hubs are listed in tiles.
@@ -49,17 +50,22 @@ class ScoreCensus:
         """The pairs that sorted weights can count, if there is a giant. Only for a graph without ``by`` columns."""
         return self._bulk and HubProducts(self._bulk.ties)
 
-    def groups(self, without_products: bool = False) -> DataFrame:
+    @cached_property
+    def shared_classes(self) -> Stored:
+        """``(ties, id, size)`` for the classes with several giants. Only where there are ``products``."""
+        return store(aggregate(self._bulk.ties.where("size(ties) > 1"), ["ties"], id="min(id)", size="count(1)"))
+
+    def groups(self, without_products: bool = False, shared: Sequence[DataFrame] | None = None) -> DataFrame:
         """Return rows ``(*by, score, *facts, pairs)`` whose ``pairs`` add up, per score and facts, to the true counts.
 
         Single rows can be negative corrections, so sum before using them. A caller that counts ``products`` itself
-        can leave them out.
+        can leave them out, and may then give its own rows ``(score, pairs)`` for the pairs of the ``shared`` classes.
         """
         columns = [*self._graph.by, "score", *self._flags, "pairs"]
         if self._bulk is None:
             return self.listed.select(*columns)
-        classes = self._bulk.by_score(min_ties=2 if without_products else 1)
-        return self._with_unlisted(self._corrections, classes).select(*columns)
+        classes = [self._bulk.by_score(min_ties=2 if without_products else 1)] if shared is None else shared
+        return self._with_unlisted(self._corrections, *classes).select(*columns)
 
     def leading(self, count: int) -> DataFrame:
         """Return rows ``(*by, src, dst, score, *facts, pairs)`` that name at least the ``count`` best pairs of all.

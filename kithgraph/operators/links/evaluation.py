@@ -3,21 +3,24 @@
 Scope ``all`` takes every pair; scope ``new`` leaves out the pairs that already had a contact.
 """
 
-import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import PAIR, link_level
 from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, unordered_pairs
 from kithgraph.operators.graph.model import Graph
+from kithgraph.operators.links.boxes import BoxPairs
 from kithgraph.operators.links.census import ScoreCensus
 from kithgraph.operators.links.history import ContactHistory
-from kithgraph.operators.links.products import ROUNDED_SCORES, HubProducts, Scale
+from kithgraph.operators.links.products import ROUNDED_SCORES, Scale
 from kithgraph.operators.metrics import area_under_roc
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
 from kithgraph.runtime.ranking import SortedRows
-from kithgraph.runtime.scratch import materialize, scratch_scope, store
+from kithgraph.runtime.scratch import Stored, materialize, scratch_scope, store
+from kithgraph.runtime.skew import tile_side
 
 BEST_FIRST = ("-level", *PAIR)
 IS_NEW = "if(known, 0, 1)"
@@ -26,8 +29,11 @@ _FACT_TOTALS = {"known": "count_if(known)", "all": "count_if(held_out)", "new":
 # Buckets of equal relative width, and the score in the middle of one.
 _BUCKETS = Scale("floor(ln({}) / 5e-7D + 0.5)", "exp(({} - 0.5D) * 5e-7D)")
 _BUCKET_SCORE = "exp(bucket * 5e-7D) AS score"
+_BUCKET_TOTALS = {"pairs": "coalesce(sum(size), 0)", "range": "array_compact(array(min(bucket), max(bucket)))"}
 # A search cuts a quantile's range into this many parts per pass, and asks for about so many levels in all.
 _SEARCH_PARTS, _LEVELS_PER_SEARCH = 8, 64
+# Boxes repay their passes once the classes fill this many sides of a tile, and only around a bounded number of cuts.
+_BOXED_TILE_SIDES, _MAX_BOXED_CUTS = 16, 2048
 
 
 def held_out_pairs(links: DataFrame) -> DataFrame:
@@ -94,8 +100,8 @@ def link_auc(history: ContactHistory, held_out: DataFrame) -> DataFrame:
         ),
     )
     census = ScoreCensus(graph, facts.frame)
-    sorted_apart = _products_below_positives(census)
-    groups = census.groups(without_products=sorted_apart is not None).selectExpr("*", f"{link_level()} AS level")
+    sorted_apart, shared = _giants_below_positives(census)
+    groups = census.groups(sorted_apart is not None, shared).selectExpr("*", f"{link_level()} AS level")
     tallies = aggregate(
         groups, ["known", "level"], positives="sum(if(held_out, pairs, 0))", negatives="sum(if(held_out, 0, pairs))"
     )
@@ -109,24 +115,41 @@ def link_auc(history: ContactHistory, held_out: DataFrame) -> DataFrame:
     return area_under_roc(stack(moved, in_both_scopes), ["scope"], also_beaten="beaten_products")
 
 
-def _products_below_positives(census: ScoreCensus) -> DataFrame | None:
+def _giants_below_positives(census: ScoreCensus) -> tuple[DataFrame | None, list[DataFrame] | None]:
     """Tally the census's products by what each positive level beats, if that is less work than pairing weights.
 
-    A level beats the mean of the pairs below it and of those below the next, which counts a tie as half.
+    A level beats the mean of the pairs below it and of those below the next, which counts a tie as half. The second
+    result stands for the pairs of the shared classes, if boxes are less work for those.
     """
     if census.products is None:
-        return None
+        return None, None
     positive = materialize(census.listed.where("held_out").selectExpr(f"{link_level()} AS own").distinct())
     levels = positive.union(literal_rows(positive.sparkSession, [{"own": 0.0}])).distinct()
     asked = levels.selectExpr("own", "explode(array(own, own + 1)) AS level")
     cuts = store(asked.select("level").distinct())
     if 2 * cuts.rows > census.products.widest:
-        return None
+        return None, None
     counted = asked.join(census.products.below(cuts, ROUNDED_SCORES), "level")
     pairs = census.products.pairs
     moved = [{"level": "double('inf')", "negatives": f"{pairs}L"}, {"level": "0D", "negatives": f"{-pairs}L"}]
     beaten = counted.selectExpr("own AS level", "pairs / 2 AS beaten_products")
-    return stack(beaten, positive.sparkSession.sql(f"SELECT {each_of(moved)}"))
+    return stack(beaten, positive.sparkSession.sql(f"SELECT {each_of(moved)}")), _settled_between(census, cuts)
+
+
+def _boxes_pay(census: ScoreCensus, cuts: int) -> bool:
+    classes = census.shared_classes
+    enough = max(cuts**2, _BOXED_TILE_SIDES * tile_side(classes.frame.sparkSession))
+    return cuts <= _MAX_BOXED_CUTS and classes.rows > enough
+
+
+def _settled_between(census: ScoreCensus, cuts: Stored) -> list[DataFrame] | None:
+    """Score the pairs of the shared classes just precisely enough to tell between which two cuts each lies."""
+    if not _boxes_pay(census, cuts.rows):
+        return None
+    boxes, levels = BoxPairs(census.shared_classes), ", ".join(double(row.level) for row in cuts.frame.collect())
+    while boxes.open is not None:
+        boxes.refine(f"exists(array({levels}), cut -> {link_level('low')} < cut AND cut <= {link_level('high')})")
+    return boxes.settled
 
 
 def link_ranking_quality(
@@ -173,14 +196,15 @@ def approx_score_quantiles(graph: Graph, permilles: Sequence[int] = (100, 250, 5
 
     Scores are counted in buckets of equal relative width, so each answer has the exact rank and is off in value by
     less than one part in a million. Around a giant with many different weights, the same buckets are found by a
-    search that forms no pairs.
+    search that forms no pairs of the vertices with one giant, and only a part of those with several.
     """
     census = ScoreCensus(graph)
-    searched = census.products is not None and census.products.widest > 2 * _LEVELS_PER_SEARCH * len(permilles)
-    groups = census.groups(without_products=searched).selectExpr("*", f"{_BUCKETS.level.format('score')} AS bucket")
-    buckets = aggregate(groups, ["bucket"], size="sum(pairs)").where("size <> 0")
-    if searched:
-        return _search_quantiles(buckets, census.products, permilles)
+    if census.products is not None:
+        if _boxes_pay(census, _SEARCH_PARTS * len(permilles)):
+            return _search_quantiles(census, permilles, BoxPairs(census.shared_classes))
+        if census.products.widest > 2 * _LEVELS_PER_SEARCH * len(permilles):
+            return _search_quantiles(census, permilles)
+    buckets = _in_buckets(census.groups())
     ascending = SortedRows(buckets, [], ["bucket"], pairs="coalesce(sum(size), 0)")
     pairs = ascending.totals["pairs"]
     marks = each_of({"permille": str(p), "place": f"{_place(pairs, p)}L"} for p in permilles)
@@ -193,20 +217,46 @@ def _place(pairs: int, permille: int) -> int:
     return max(1, -(-pairs * permille // 1000))
 
 
-def _search_quantiles(others: DataFrame, products: HubProducts, permilles: Sequence[int]) -> DataFrame:
-    """Close in on each quantile's bucket: the last with fewer pairs below it than the quantile's place."""
-    buckets = store(others, pairs="coalesce(sum(size), 0)", range="array_compact(array(min(bucket), max(bucket)))")
-    spark, pairs = others.sparkSession, buckets.totals["pairs"] + products.pairs
-    extremes = [*buckets.totals["range"], *products.level_range(_BUCKETS)]
-    found, width = dict.fromkeys(permilles, min(extremes)), max(extremes) - min(extremes) + 1
-    while width > 1:
-        width = math.ceil(width / _SEARCH_PARTS)
-        cuts = sorted({start + width * part for start in found.values() for part in range(1, _SEARCH_PARTS)})
-        with scratch_scope(spark):
-            levels = store(literal_rows(spark, ({"level": cut} for cut in cuts)))
-            in_products = dict(products.below(levels, _BUCKETS).collect())
-        in_others = buckets.frame.selectExpr(*(f"sum(if(bucket < {cut}, size, 0))" for cut in cuts)).first()
-        below = {cut: (count or 0) + in_products.get(cut, 0) for cut, count in zip(cuts, in_others)}
-        found = {p: max([found[p], *(cut for cut in cuts if below[cut] < _place(pairs, p))]) for p in permilles}
-    quantiles = literal_rows(spark, ({"permille": permille, "bucket": cut} for permille, cut in found.items()))
+def _placed(groups: DataFrame, score: str = "score") -> DataFrame:
+    return groups.selectExpr(f"{_BUCKETS.level.format(score)} AS bucket", "pairs AS size")
+
+
+def _in_buckets(groups: DataFrame) -> DataFrame:
+    return aggregate(_placed(groups), ["bucket"], size="sum(size)").where("size <> 0")
+
+
+def _search_quantiles(census: ScoreCensus, permilles: Sequence[int], boxes: BoxPairs | None = None) -> DataFrame:
+    """Close in on each quantile's bucket: the last with fewer pairs below it than the quantile's place.
+
+    Open pairs of ``boxes`` leave the number below a cut uncertain, so each pass also divides those that reach into a
+    quantile's span of buckets. Later cuts stay inside the spans, and so never meet the range of a settled pair.
+    """
+    products, groups = census.products, census.groups(without_products=True, shared=[] if boxes else None)
+    spark, others = groups.sparkSession, store(_in_buckets(groups), **_BUCKET_TOTALS)
+    low, high = (_BUCKETS.level.format(name) for name in ("low", "high"))
+    boxed, *reach = boxes.open.selectExpr("sum(pairs)", f"min({low})", f"max({high})").first() if boxes else [0]
+    pairs = others.totals["pairs"] + products.pairs + boxed
+    extremes = [*others.totals["range"], *products.level_range(_BUCKETS), *reach]
+    spans = dict.fromkeys(permilles, (min(extremes), max(extremes) + 1))
+    while any(end - first > 1 for first, end in spans.values()):
+        uncertain = boxes is not None and boxes.open is not None
+        parts = 2 * _SEARCH_PARTS if uncertain else _SEARCH_PARTS
+        cuts = sorted({first + (end - first) * n // parts for first, end in spans.values() for n in range(1, parts)})
+        below = _sizes_below(stack(others.frame, *map(_placed, boxes.settled if boxes else ())), cuts)
+        if products.pairs:
+            with scratch_scope(spark):
+                levels = store(literal_rows(spark, ({"level": cut} for cut in cuts)))
+                below.update(dict(products.below(levels, _BUCKETS).collect()))
+        most, least = (_sizes_below(_placed(boxes.open, x), cuts) if uncertain else Counter() for x in ("low", "high"))
+        for p, (first, end) in spans.items():
+            first = max([first, *(cut for cut in cuts if below[cut] + most[cut] < _place(pairs, p))])
+            spans[p] = first, min([end, *(cut for cut in cuts if below[cut] + least[cut] >= _place(pairs, p))])
+        if uncertain:
+            boxes.refine(" OR ".join(f"({high} >= {first} AND {low} < {end})" for first, end in spans.values()))
+    quantiles = literal_rows(spark, ({"permille": p, "bucket": first} for p, (first, _) in spans.items()))
     return quantiles.selectExpr("permille", f"{pairs}L AS pairs", _BUCKET_SCORE)
+
+
+def _sizes_below(buckets: DataFrame, cuts: Sequence[int]) -> Counter:
+    sums = buckets.selectExpr(*(f"coalesce(sum(if(bucket < {cut}, size, 0)), 0)" for cut in cuts)).first()
+    return Counter(dict(zip(cuts, sums)))
