@@ -10,6 +10,7 @@ from itertools import chain
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
+MAX_RECORD_BYTES = 1 << 30
 
 _VERSION = b"WARC/1."
 _MAX_HEADER_BYTES = 64 << 20
@@ -76,11 +77,12 @@ def gzip_members(records: Iterable[bytes], level: int) -> bytes:
     return members + gzip.compress(b"", mtime=0) if members[-1] else members
 
 
-def parsed(pieces: Iterable[bytes]) -> Iterator[Record]:
+def parsed(pieces: Iterable[bytes], max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
     """Cut one archive, which comes in pieces, into records. Only the unfinished record is held.
 
     Bytes that are no record give one ``malformed`` record, and reading goes on at the next version line. A record that
-    the archive ends in is ``truncated``.
+    the archive ends in is ``truncated``. One that claims more than ``max_bytes`` is ``too_large`` and is not waited
+    for, since a damaged length would draw the rest of the archive into memory.
     """
     held, size, needed, lost = [], 0, 1, False
     for piece in chain(pieces, [None]):
@@ -90,7 +92,7 @@ def parsed(pieces: Iterable[bytes]) -> Iterator[Record]:
                 continue
         data, start = b"".join(held), 0
         while start < len(data):
-            record, end = _next_record(data, start)
+            record, end = _next_record(data, start, max_bytes)
             if end > len(data) and piece is not None:
                 break
             if record.problem:
@@ -154,7 +156,7 @@ def _record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
 
 
-def _next_record(data: bytes, start: int) -> tuple[Record, int]:
+def _next_record(data: bytes, start: int, max_bytes: int) -> tuple[Record, int]:
     """Read the record at ``start``, and return it with its end, which lies beyond the data if more is needed."""
     if not _VERSION.startswith(data[start : start + len(_VERSION)]):
         return Record({}, None, "malformed"), start
@@ -164,6 +166,8 @@ def _next_record(data: bytes, start: int) -> tuple[Record, int]:
     header = Record(_fields(data[start:head_end]), None, "malformed")
     if (length := header.number("content-length")) is None or length < 0:
         return header, head_end
+    if length > max_bytes:
+        return header._replace(problem="too_large"), head_end
     first = head_end + len(BLANK_LINE)
     end = first + length + len(BLANK_LINE)
     if end > len(data):

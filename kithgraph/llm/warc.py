@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.llm.kernels import warc_records
-from kithgraph.llm.kernels.warc_records import BLANK_LINE, Record, record_id
+from kithgraph.llm.kernels.warc_records import BLANK_LINE, MAX_RECORD_BYTES, Record, record_id
 from kithgraph.llm.runtime.keys import fingerprint
 from kithgraph.llm.runtime.tasks import map_slices, map_stream
 from kithgraph.runtime import files
@@ -86,7 +86,7 @@ def write_warc(
     originals.release()
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Return a row for every record of the ``.warc.gz`` and ``.warc`` files under ``path``, with segments joined.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to`` (a record id), ``segments``,
@@ -94,17 +94,17 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -
     records are repeated rows, while spare copies of a continuation are ignored. No file gives no row.
 
     A damaged record keeps its row, with a null payload and one of these problems: ``malformed``, ``truncated``,
-    ``missing_segment``, ``conflicting_segments``, ``wrong_length``, ``too_large`` (segments that exceed
-    ``max_record_bytes`` together), ``bad_chunks`` or ``wrong_digest``. Damaged compression fails the job.
+    ``missing_segment``, ``conflicting_segments``, ``wrong_length``, ``too_large`` (a block, or segments together, of
+    over ``max_record_bytes``), ``bad_chunks`` or ``wrong_digest``. Damaged compression fails the job.
 
     Files of any size are streamed, one record at a time. They are scanned twice, which spares the whole records of
     compressed files a shuffle.
     """
     pieces = _pieces(spark, path)
-    segments = map_stream(pieces, _segment_rows, _SEGMENTS).repartition("origin")
+    segments = map_stream(pieces, partial(_segment_rows, max_bytes=max_record_bytes), _SEGMENTS).repartition("origin")
     ordered = segments.sortWithinPartitions("origin", "number", "problem")
     joined = map_stream(ordered, partial(_joined_rows, max_bytes=max_record_bytes), _RECORDS)
-    return map_stream(pieces, _whole_rows, _RECORDS).union(joined)
+    return map_stream(pieces, partial(_whole_rows, max_bytes=max_record_bytes), _RECORDS).union(joined)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -164,7 +164,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return cut_after(BLANK_LINE, "*.warc.gz").union(ordered)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+def _records(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[Record]:
     def stretches() -> Iterator[tuple[int, bytes]]:
         for batch in batches:
             runs, start = pc.run_end_encode(batch["file"]), 0
@@ -173,7 +173,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
                 start = end
 
     for _, own in groupby(stretches(), itemgetter(0)):
-        yield from warc_records.parsed(data for _, data in own)
+        yield from warc_records.parsed((data for _, data in own), max_bytes)
 
 
 def _origin(record: Record) -> str | None:
@@ -183,12 +183,12 @@ def _origin(record: Record) -> str | None:
     return None
 
 
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
-    return (_row(record, 1) for record in _records(batches) if not _origin(record))
+def _whole_rows(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterable[tuple]:
+    return (_row(record, 1) for record in _records(batches, max_bytes) if not _origin(record))
 
 
-def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for record in _records(batches):
+def _segment_rows(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple]:
+    for record in _records(batches, max_bytes):
         if origin := _origin(record):
             yield origin, record.number("warc-segment-number"), *record
 

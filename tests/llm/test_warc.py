@@ -143,6 +143,15 @@ def test_records_are_cut_alike_wherever_the_pieces_end():
         assert [found.block for found in warc_records.parsed(pieces)] == blocks
 
 
+def test_a_damaged_length_does_not_draw_the_archive_into_memory():
+    damaged = record("damaged", b"four").replace(b": 4\r\n", b": 4000000000000\r\n")
+    pieces = iter([damaged, *(record(str(n), PAYLOAD) for n in range(100))])
+    records = warc_records.parsed(pieces)
+    assert next(records).problem == "too_large"
+    assert next(records).block == PAYLOAD
+    assert len(list(pieces)) == 99
+
+
 def test_a_record_of_over_16_megabytes_still_ends_in_a_zero():
     members = warc_records.gzip_members([bytes(1 << 24)], level=1)
     assert members[-1] == 0 and len(gzip.decompress(members)) == 1 << 24
