@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR
+from kithgraph.operators.graph.adjacency import Adjacency
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.giants import GIANT_SCORE, GiantPairs
 from kithgraph.operators.links.products import HubProducts
@@ -35,7 +36,7 @@ class ScoreCensus:
     def __init__(self, graph: Graph, facts: DataFrame | None = None):
         self._graph = graph
         self._facts = facts
-        self._keys = [*graph.by, *PAIR]
+        self._keys = [*self._by, *PAIR]
         self._flags = [] if facts is None else [name for name in facts.columns if name not in self._keys]
         giant_size = max(tile_side(graph.spark), math.isqrt(2 * graph.pair_count))
         self._bulk = self._elsewhere = None
@@ -43,7 +44,14 @@ class ScoreCensus:
             large = graph.vertices.where(f"neighbors > {giant_size}")
             giants = top_per_group(large, graph.by, ["-neighbors", "id"], MAX_GIANTS)
             at_giants, self._elsewhere = split_at(graph, materialize(giants))
-            self._bulk = GiantPairs(at_giants)
+            self._bulk = self._giant_pairs(at_giants)
+
+    @property
+    def _by(self) -> tuple[str, ...]:
+        return self._graph.by
+
+    def _giant_pairs(self, at_giants: Adjacency) -> GiantPairs:
+        return GiantPairs(at_giants)
 
     @cached_property
     def products(self) -> HubProducts | None:
@@ -61,7 +69,7 @@ class ScoreCensus:
         Single rows can be negative corrections, so sum before using them. A caller that counts ``products`` itself
         can leave them out, and may then give its own rows ``(score, pairs)`` for the pairs of the ``shared`` classes.
         """
-        columns = [*self._graph.by, "score", *self._flags, "pairs"]
+        columns = [*self._by, "score", *self._flags, "pairs"]
         if self._bulk is None:
             return self.listed.select(*columns)
         classes = [self._bulk.by_score(min_ties=2 if without_products else 1)] if shared is None else shared
@@ -77,9 +85,9 @@ class ScoreCensus:
         columns = [*self._keys, "score", *self._flags, "pairs"]
         if self._bulk is None:
             return self.listed.select(*columns)
-        by = self._graph.by
-        with_facts = self.listed.where(f"at_giants IS NOT NULL AND ({' OR '.join(['false', *self._flags])})").count()
-        named = materialize(self._bulk.leading(count + with_facts).join(self.listed, self._keys, "left_anti"))
+        by, at_giants = self._by, self.listed.where("at_giants IS NOT NULL")
+        with_facts = at_giants.where(" OR ".join(["false", *self._flags])).count()
+        named = materialize(self._bulk.leading(count + with_facts).join(at_giants, self._keys, "left_anti"))
         tally = stack(self._bulk.counts(), self._corrections, named.selectExpr(*by, "-1L AS pairs"))
         unnamed = aggregate(tally, by, pairs="coalesce(sum(pairs), 0)")
         return self._with_unlisted(named.selectExpr("*", "1L AS pairs"), unnamed).select(*columns)
@@ -104,4 +112,4 @@ class ScoreCensus:
     @property
     def _corrections(self) -> DataFrame:
         counted_twice = self.listed.where("at_giants IS NOT NULL")
-        return counted_twice.selectExpr(*self._graph.by, "at_giants AS score", "-1L AS pairs")
+        return counted_twice.selectExpr(*self._by, "at_giants AS score", "-1L AS pairs")

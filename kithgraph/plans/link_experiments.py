@@ -1,6 +1,6 @@
 """Run link prediction under several settings or at several past moments, all in one set of shuffles."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from kithgraph.operators.graph.edges import unordered_pairs
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.links.census import ScoreCensus
 from kithgraph.operators.links.evaluation import IS_NEW, pair_facts, sorted_by_score
+from kithgraph.operators.links.variants import EACH_WEIGHT, VariantCensus
 from kithgraph.operators.temporal.snapshots import (
     StoredLog,
     Timeline,
@@ -20,7 +21,8 @@ from kithgraph.operators.temporal.snapshots import (
     snapshot_deltas,
 )
 from kithgraph.runtime.frames import aggregate, each_of, literal_rows, stack
-from kithgraph.runtime.scratch import store
+from kithgraph.runtime.scratch import shuffles_released, store
+from kithgraph.runtime.skew import partitions_for
 from kithgraph.runtime.threads import run_together
 from kithgraph.settings import PredictionSettings
 
@@ -33,36 +35,39 @@ def link_parameter_sweep(
 ) -> DataFrame:
     """Return ``(decay_pct, windows, links, scored_pairs, hits, precision)`` for every combination.
 
-    With L new held-out pairs, each run takes its L best new pairs, and ``hits`` counts those that are held out.
+    With L new held-out pairs, each run takes its L best new pairs, and ``hits`` counts those that are held out. The
+    runs share one row per link, path and pair, and only the pairs that may be among a run's best are sorted.
     """
-    run = ["decay_pct", "windows"]
-    grid = [dict(zip(run, cell)) for cell in product(set(decay_percents), set(window_counts))]
-    log = StoredLog.of(contacts)
-    links = _links_per_setting(log, set(decay_percents), set(window_counts))
-    graph, facts = run_together(
-        contacts.sparkSession,
-        lambda: Graph.from_links(links, run),
-        lambda: store(pair_facts(unordered_pairs(log.contacts), held_out), new="count_if(held_out AND NOT known)"),
-    )
+    spark, run = contacts.sparkSession, ["decay_pct", "windows"]
+    decay_percents, window_counts = sorted(set(decay_percents)), sorted(set(window_counts))
+    grid = [dict(zip(run, cell), variant=i) for i, cell in enumerate(product(decay_percents, window_counts))]
+    with shuffles_released(spark):
+        log = StoredLog.of(contacts)
+        links = _links_per_setting(log, decay_percents, window_counts)
+        graph, facts = run_together(
+            spark,
+            lambda: Graph.from_links(links),
+            lambda: store(pair_facts(unordered_pairs(log.contacts), held_out), new="count_if(held_out AND NOT known)"),
+        )
+        wanted = facts.totals["new"]
+        pairs = sorted_by_score(VariantCensus(graph, len(grid), facts.frame), wanted, ["variant"])
 
-    wanted = facts.totals["new"]
-    per_run = facts.frame.selectExpr("*", each_of({name: str(value) for name, value in cell.items()} for cell in grid))
-    pairs = sorted_by_score(ScoreCensus(graph, per_run), wanted, run)
     taken = pairs.with_totals_before(f"ahead < {wanted}", ahead=IS_NEW).where("NOT known AND src IS NOT NULL")
     rows = stack(
-        literal_rows(graph.spark, grid),
-        graph.pairs.select(*run, "weight"),
-        pairs.rows.select(*run, "pairs"),
-        taken.select(*run, "held_out"),
+        literal_rows(spark, grid),
+        graph.pairs.selectExpr(EACH_WEIGHT),
+        pairs.rows.select("variant", "pairs"),
+        taken.select("variant", "held_out"),
     )
     return aggregate(
         rows,
-        run,
+        ["variant"],
+        **{name: f"max({name})" for name in run},
         links="count(weight)",
         scored_pairs="coalesce(sum(pairs), 0)",
         hits="count_if(held_out)",
         precision="try_divide(count_if(held_out), count(held_out))",
-    )
+    ).drop("variant")
 
 
 def link_backtest(
@@ -108,12 +113,22 @@ def link_backtest(
     )
 
 
-def _links_per_setting(log: StoredLog, decay_percents: Iterable[int], window_counts: Iterable[int]) -> DataFrame:
-    """Return ``(decay_pct, windows, src, dst, weight)``. Runs with the same windows share their counts."""
-    snapshots = each_of({"windows": str(w), "snapshot": log.timeline(w).snapshot_of()} for w in window_counts)
-    deltas = snapshot_deltas(snapshot_counts(log.contacts.selectExpr(*PAIR, snapshots), ["windows"]), ["windows"])
+def _links_per_setting(log: StoredLog, decay_percents: Sequence[int], window_counts: Sequence[int]) -> DataFrame:
+    """Return ``(src, dst, weight)`` with an array of weights, one per combination and null where that has no link.
+
+    Contacts are counted once for all runs, per stretch of time in which no run begins a new snapshot.
+    """
+    timelines = {w: log.timeline(w) for w in window_counts}
+    ends = ", ".join(timeline.last_second(f"({timeline.snapshot_of()})") for timeline in timelines.values())
+    stretches = snapshot_counts(log.contacts.selectExpr(*PAIR, f"array_min(array({ends})) AS snapshot"))
+    partitions = partitions_for(stretches.sparkSession, log.contacts.count() * len(timelines))
+    snapshots = each_of({"windows": str(w), "snapshot": timeline.snapshot_of()} for w, timeline in timelines.items())
+    assigned = stretches.withColumnRenamed("snapshot", "ts").repartition(partitions, *PAIR).selectExpr("*", snapshots)
+    deltas = snapshot_deltas(aggregate(assigned, ["windows", *PAIR, "snapshot"], contacts="sum(contacts)"), ["windows"])
     per_decay = deltas.selectExpr("*", each_of({"decay_pct": str(percent)} for percent in decay_percents))
-    return growing_links(decayed_weights(per_decay, F.expr("decay_pct / 100"), ["decay_pct", "windows"]))
+    links = growing_links(decayed_weights(per_decay, F.expr("decay_pct / 100"), ["decay_pct", "windows"]))
+    weights = (f"max(if(decay_pct = {d} AND windows = {w}, weight, NULL))" for d in decay_percents for w in timelines)
+    return aggregate(links, PAIR, weight=f"array({', '.join(weights)})")
 
 
 def _links_per_cutoff(
