@@ -1,26 +1,74 @@
 """Circles: the connected pieces of each vertex's neighbourhood once the vertex itself is taken out."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
 from kithgraph.operators.graph.triangles import SIDES, list_triangles
 from kithgraph.runtime.components import component_roots
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import store
-from kithgraph.runtime.skew import look_up
+from kithgraph.runtime.skew import look_up, partitions_for
 
 
 def neighbor_circles(graph: Graph) -> DataFrame:
     """Return ``(id, neighbor_id, circle_id, circle_size)`` for every vertex and each of its other neighbours.
 
     A circle is named by its smallest member. Each triangle joins two neighbours of each of its corners, so the circles
-    of all vertices are the components of one graph whose nodes are arcs. A hub's neighbourhood is never gathered.
+    of all vertices are the components of one graph whose nodes are arcs. An ordinary vertex has its circles found in
+    one task, after one shuffle. A hub's neighbourhood is never gathered.
     """
-    sides = list_triangles(graph).selectExpr(SIDES)
-    joined = sides.selectExpr("struct(via AS id, src AS nbr) AS src", "struct(via AS id, dst AS nbr) AS dst")
+    triangles = store(list_triangles(graph))
+    sides = triangles.frame.selectExpr(SIDES).selectExpr("via AS id", *PAIR)
+    arcs = graph.adjacency.arcs.select("id", "nbr")
+    partitions = partitions_for(graph.spark, 3 * triangles.rows + 2 * graph.pair_count)
+    hubs = graph.adjacency.tiles.shards
+    if hubs is None:
+        return _circles_in_tasks(arcs, sides, partitions)
+    ordinary = _circles_in_tasks(arcs.join(hubs, "id", "left_anti"), sides.join(hubs, "id", "left_anti"), partitions)
+    return ordinary.union(_circles_of_hubs(arcs.join(hubs, "id", "left_semi"), sides.join(hubs, "id", "left_semi")))
+
+
+def _circles_in_tasks(arcs: DataFrame, sides: DataFrame, partitions: int) -> DataFrame:
+    """Bring a vertex's arcs and the sides opposite to it together. An arc travels as a side with equal ends."""
+
+    def circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        ego, src, dst = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        codes = pa.array(np.concatenate([ego, src, dst])).dictionary_encode().indices.to_numpy().reshape(3, -1)
+        ends = (codes[0].astype(np.int64) << 32) | codes[1:]
+        # Nodes are numbered in the order of their neighbour ids, so a circle's lowest number is its smallest member.
+        nodes = np.flatnonzero(src == dst)
+        nodes = nodes[np.argsort(src[nodes])]
+        a, b = pc.index_in(pa.array(ends[:, src != dst].ravel()), pa.array(ends[0, nodes])).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, above := root[root]):
+                root = above
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        columns = ego[nodes], src[nodes], src[nodes][root], np.bincount(root)[root]
+        order = np.lexsort((root, ego[nodes]))
+        yield pa.record_batch([column[order] for column in columns], ["id", "neighbor_id", "circle_id", "circle_size"])
+
+    rows = arcs.selectExpr("id", "nbr AS src", "nbr AS dst").unionByName(sides).repartition(partitions, "id")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(circles, f"id {kind}, neighbor_id {kind}, circle_id {kind}, circle_size bigint")
+
+
+def _circles_of_hubs(arcs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Find the components in passes over all executors, however many neighbours a vertex has."""
+    joined = sides.selectExpr("struct(id, src AS nbr) AS src", "struct(id, dst AS nbr) AS dst")
     followers = component_roots(joined).frame.selectExpr("node.*", "root.nbr AS circle_id")
     sizes = store(aggregate(followers.toDF("ego", "nbr", "circle_id"), ["ego", "circle_id"], size="count(1) + 1"))
-    placed = graph.adjacency.arcs.join(followers, ["id", "nbr"], "left")
+    placed = arcs.join(followers, ["id", "nbr"], "left")
     named = placed.selectExpr("id AS ego", "nbr", "coalesce(circle_id, nbr) AS circle_id")
     sized = look_up(named, sizes, ["ego", "circle_id"], "nbr", "left")
     return sized.selectExpr("ego AS id", "nbr AS neighbor_id", "circle_id", "coalesce(size, 1) AS circle_size")
