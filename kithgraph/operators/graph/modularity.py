@@ -8,9 +8,10 @@ from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
 from kithgraph.operators.graph.components import connected_components
 from kithgraph.operators.graph.model import Graph
+from kithgraph.runtime.buckets import Bucketed
 from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import HotKeys
+from kithgraph.runtime.skew import HotKeys, partitions_for
 from kithgraph.settings import require_number
 
 logger = logging.getLogger(__name__)
@@ -55,7 +56,8 @@ def _collapse(graph: Graph, division: DataFrame) -> Graph:
 def _move_vertices(graph: Graph, volume: int, resolution: float, tolerance: float) -> tuple[DataFrame, float]:
     """Sweep until modularity stalls; return the best ``(id, community)`` seen and what it gained on singletons."""
     strengths = materialize(aggregate(graph.arcs, ["id"], strength="sum(weight)"))
-    arcs = materialize(graph.at_vertices(strengths, graph.adjacency.arcs).select("id", "nbr", "weight", "strength"))
+    weighed = graph.at_vertices(strengths, graph.adjacency.arcs).select("id", "nbr", "weight", "strength")
+    arcs = Bucketed.of(weighed, ["nbr"], graph.adjacency.sizes.totals["arcs"], graph.hubs, "id")
     division = strengths.selectExpr("id", "id AS community", "strength")
     rated = []
     while True:
@@ -73,16 +75,21 @@ def _move_vertices(graph: Graph, volume: int, resolution: float, tolerance: floa
     return best.select("id", "community"), worth - rated[0][0]
 
 
-def _sweep(graph: Graph, arcs: DataFrame, division: DataFrame, penalty: float, salt: int) -> Stored:
+def _sweep(graph: Graph, arcs: Bucketed, division: DataFrame, penalty: float, salt: int) -> Stored:
     """Find each vertex's best community. The total ``worth`` is the modularity of ``division``, up to constants.
 
-    A lone vertex joins another lone vertex only in one direction, decided by a hash, so the two cannot swap.
+    A lone vertex joins another lone vertex only in one direction, decided by a hash, so the two cannot swap. The arcs
+    stay where they are stored. What a vertex hears is shuffled once, to one task, or for a hub to one per shard.
     """
     volumes = aggregate(division, ["community"], volume="sum(strength)", lone="count(1) = 1")
     placed = HotKeys.counted(division, ["community"], graph.vertex_count).join(division, volumes, ["community"], "id")
     keys = ["id", "strength", "community", "volume", "lone"]
-    heard = graph.from_neighbors(placed.drop("strength"), arcs).selectExpr(*keys, "weight", "false AS own")
-    ties = aggregate(heard.union(placed.selectExpr(*keys, "0L", "true")), keys, tie="sum(weight)", own="bool_or(own)")
+    told = arcs.at(placed.drop("strength").withColumnRenamed("id", "nbr"), few=False)
+    heard = told.selectExpr(*keys, "weight", "false AS own").union(placed.selectExpr(*keys, "0L", "true"))
+    shard = [] if graph.hubs.shards is None else ["shard"]
+    dealt = graph.hubs.scatter(heard, ["id"], "community", *shard) if shard else heard
+    gathered = dealt.repartition(partitions_for(graph.spark, 2 * graph.pair_count + graph.vertex_count), "id", *shard)
+    ties = aggregate(gathered, [*keys, *shard], tie="sum(weight)", own="bool_or(own)")
     options = ties.selectExpr("*", f"tie - {double(penalty)} * strength * (volume - if(own, strength, 0)) AS worth")
     choices = aggregate(
         options,

@@ -17,6 +17,7 @@ from kithgraph.queries.graph_sql import GRAPH_TABLES, SPREAD_LABELS
 from tests import brute_force
 from tests.building import frame, graph_of, random_edges
 from tests.comparing import assert_rows, connect
+from tests.watching import before_every_write, plan_of
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -90,3 +91,12 @@ def test_modularity_beats_that_of_the_known_groups(spark, sample_folder):
     found = {row.id: row.community_id for row in queries.modularity_communities(spark, sample_folder).collect()}
     assert found.keys() == known.keys()
     assert brute_force.modularity(edges, found) > brute_force.modularity(edges, known)
+
+
+def test_modularity_sweeps_read_the_arcs_where_they_are_stored(spark):
+    session, sweeps = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with before_every_write(lambda table: "wish" in table.columns and sweeps.append(plan_of(table))):
+        found = modularity_communities(graph_of(session, [(1, 2), (3, 4)]))
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)])
+    assert sweeps and all("Bucketed: true" in plan for plan in sweeps)
