@@ -1,6 +1,7 @@
 """The dense parts of a whole graph: cores and the 4-truss."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.components import connected_components
@@ -10,61 +11,76 @@ from kithgraph.runtime.buckets import Bucketed
 from kithgraph.runtime.frames import aggregate, each_of, stack
 from kithgraph.runtime.scratch import Stored, store
 
-_SWEEPS_PER_CHECKPOINT = 4
 _OLD_PER_FRESH_LOSS = 20
 _OLD_LOSSES_PER_PAIR = 0.01
-_SET_ASIDE = each_of([{"core": "core", "holders": "anchors"}, {"core": "1L", "holders": "1L"}])
+
+_HAS_NEWS = "core < told"
+_FALL = each_of([{"level": "core", "holders": "1L"}, {"level": "told", "holders": "-1L"}])
+_UPDATED = "map_zip_with(below, news, (level, old, change) -> coalesce(old, 0L) + coalesce(change, 0L))"
+# The largest h, up to ``core``, such that h neighbours have at least h. Those that are not ``below`` have enough.
+_H_INDEX = """aggregate(sort_array(map_entries(below)), struct(0L AS h, neighbors AS rest),
+    (seen, entry) -> struct(greatest(seen.h, least(entry.key, seen.rest)) AS h, seen.rest - entry.value AS rest),
+    seen -> greatest(seen.h, least(core, seen.rest)))"""
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Return ``(id, core)``: the largest k such that the vertex lies in a set where all have k neighbours.
 
-    A vertex starts from its number of neighbours and falls to the h-index of their values until nothing moves. A fall
-    cannot affect a vertex whose value is above the one it started from, and nothing falls below 1. Such vertices are
-    settled. Whenever they are half of those left, they are set aside and the passes go on without them and their arcs.
+    A vertex starts from its number of neighbours and falls to the h-index of their values until nothing moves. It keeps
+    count of the values below its own, so only falls travel along the arcs. A fall cannot affect a vertex whose value is
+    above the one it started from, and nothing falls below 1. Such vertices are settled. Whenever they are half of those
+    left, they are set aside and the passes go on without them and their arcs.
     """
-    bounds = store(graph.vertices.selectExpr("id", "neighbors AS core", "0L AS anchors"))
-    arcs, settled = graph.by_vertex, []
+
+    def is_open(ceiling: int) -> str:
+        return f"({_HAS_NEWS} OR core BETWEEN 2 AND {ceiling})"
+
+    arcs, settled, ceiling = graph.by_vertex, [], graph.max_degree + 1
+    untold = f"{ceiling}L AS told", "CAST(map() AS map<bigint, bigint>) AS below"
+    bounds = store(graph.vertices.selectExpr("id", "neighbors", "neighbors AS core", *untold))
     while bounds.rows:
-        lowered = stack(_sweep(arcs, bounds.frame), bounds.frame)
-        merged = aggregate(lowered, ["id"], core="min(core)", before="max(core)", anchors="max(anchors)")
-        previous, bounds = bounds, store(merged, ceiling="max(if(core < before, before, 0))")
+        figures = {"ceiling": f"max(if({_HAS_NEWS}, told, 0))", "open": f"count_if({is_open(ceiling)})"}
+        previous, bounds = bounds, store(_sweep(arcs, bounds.frame), **figures)
         previous.release()
         if not bounds.totals["ceiling"]:
             break
-        is_open = f"core BETWEEN 2 AND {bounds.totals['ceiling']}"
-        if 2 * bounds.frame.where(is_open).count() <= bounds.rows:
-            settled.append(bounds.frame.where(f"NOT {is_open}"))
-            arcs, bounds = _open_part(graph, arcs, bounds.frame, is_open)
+        still_open = bounds.totals["open"]
+        if bounds.totals["ceiling"] < ceiling:
+            ceiling = bounds.totals["ceiling"]
+            still_open = bounds.frame.where(is_open(ceiling)).count()
+        if 2 * still_open <= bounds.rows:
+            settled.append(bounds.frame.where(f"NOT {is_open(ceiling)}"))
+            bounds = store(bounds.frame.where(is_open(ceiling)))
+            arcs = _arcs_among(graph, arcs, bounds.frame.select("id"))
     return stack(bounds.frame, *settled).selectExpr("id", "int(core) AS core")
 
 
 def _sweep(arcs: Bucketed, bounds: DataFrame) -> DataFrame:
-    """Find, several times over, the largest h such that h of a vertex's neighbours have at least h.
+    """Tell the neighbours of the vertices that have fallen since they last ``told`` them, and let those fall in turn.
 
-    ``anchors`` counts the neighbours that were set aside with a higher value. Those set aside with the value 1 are
-    stood in for by a single one. The window sees a histogram, not a hub's arcs.
+    ``below`` maps each value under a vertex's own to the number of its neighbours that have it. News is summed per
+    value before it is gathered, so a hub receives a histogram and not its arcs.
     """
-    set_aside = bounds.selectExpr("id", _SET_ASIDE)
-    at_least = "sum(holders) OVER (PARTITION BY id ORDER BY core DESC ROWS UNBOUNDED PRECEDING)"
-    for _ in range(_SWEEPS_PER_CHECKPOINT):
-        told = arcs.at(bounds.select("id", "core"), few=False).where("id <> nbr")
-        heard = told.selectExpr("nbr AS id", "core", "1L AS holders").union(set_aside)
-        histogram = aggregate(heard, ["id", "core"], holders="sum(holders)")
-        bounds = aggregate(histogram.selectExpr("id", f"least(core, {at_least}) AS h"), ["id"], core="max(h)")
-    return bounds
-
-
-def _open_part(graph: Graph, arcs: Bucketed, bounds: DataFrame, is_open: str) -> tuple[Bucketed, Stored]:
-    """Keep the vertices whose ``core`` meets the condition and the arcs among them, and count their new anchors."""
-    vertices = bounds.where(is_open)
-    outgoing = arcs.at(vertices.select("id"), few=False).select("id", "nbr")
-    ends = store(graph.from_neighbors(bounds.select("id", "core"), outgoing), open=f"count_if({is_open})")
-    anchored = ends.frame.where(f"core > 1 AND NOT {is_open}").selectExpr("id", "1L AS anchors")
-    inner = Bucketed.of(ends.frame.where(is_open).drop("core"), ["id"], ends.totals["open"], graph.hubs, "nbr")
-    remaining = store(aggregate(stack(vertices, anchored), ["id"], core="max(core)", anchors="sum(anchors)"))
-    ends.release()
-    return inner, remaining
+
+    def under_core(histogram: str) -> str:
+        return f"map_filter({histogram}, (level, holders) -> level < core AND holders > 0)"
+
+    told = arcs.at(bounds.where(_HAS_NEWS).select("id", "core", "told"), few=False).where("id <> nbr")
+    heard = told.selectExpr("nbr AS id", "nbr_degree", _FALL).where("level < nbr_degree")
+    changes = aggregate(heard, ["id", "level"], holders="sum(holders)")
+    news = aggregate(changes, ["id"], news="map_from_entries(collect_list(struct(level, holders)))")
+    informed = bounds.withColumn("told", F.col("core")).join(news, "id", "left")
+    for name, sql in (("below", under_core(_UPDATED)), ("core", _H_INDEX), ("below", under_core("below"))):
+        informed = informed.withColumn(name, F.expr(f"if(news IS NULL, {name}, {sql})"))
+    return informed.drop("news")
+
+
+def _arcs_among(graph: Graph, arcs: Bucketed, vertices: DataFrame) -> Bucketed:
+    """Keep the arcs that have both ends in ``vertices``."""
+    kept = store(graph.from_neighbors(vertices, arcs.at(vertices, few=False).select("id", "nbr", "nbr_degree")))
+    inner = Bucketed.of(kept.frame, ["id"], kept.rows, graph.hubs, "nbr")
+    kept.release()
+    return inner
 
 
 def triangle_truss(graph: Graph) -> DataFrame:
