@@ -23,7 +23,7 @@ from kithgraph.sources.tables import load_table
 from tests.brute_force import area_under_roc
 from tests.building import edge_frame, frame, weighted_graph
 from tests.comparing import assert_rows, connect
-from tests.watching import before_every_write
+from tests.watching import before_every_write, plan_of
 
 
 def reported(spark, folder, name):
@@ -65,6 +65,13 @@ def test_a_model_from_few_examples_is_corrected_for_the_draw(spark, larger_folde
     assert models[0] != models[1] and drawn == pytest.approx(whole, rel=0.2)
 
 
+def test_candidates_get_their_features_without_another_shuffle(spark, sample_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    above, sums, _ = plan_of(candidate_features(load_history(session, sample_folder))).partition("HashAggregate")
+    assert sums and "Exchange" not in above
+
+
 def test_a_class_of_four_rows_is_fitted_and_a_missing_class_is_reported(spark, caplog):
     examples = frame(spark, "x double, y boolean", [(float(x), x >= 36) for x in range(40)])
     assert 0 < LogisticModel.fit(examples, ["x"], "y").weights["x"] < 1
