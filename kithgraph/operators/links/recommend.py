@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR, link_level
-from kithgraph.operators.graph.adjacency import Adjacency
+from kithgraph.operators.graph.adjacency import SIZE_TOTALS, Adjacency
 from kithgraph.operators.graph.edges import unordered_pairs
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.two_hop import split_at
@@ -38,12 +38,13 @@ def top_new_links(
     the search stops as soon as it has proved that this share of all places is filled as well as in the exact lists.
     Vertices with more than ``hub_size`` neighbours are hubs; by default that is ten per place in a list. Neither the
     size of the graph nor any setting of the session has a say in which rows may be missed. For exact lists the choice
-    affects only the cost, and by default hubs are the vertices whose pairs exceed one task.
+    affects only the cost, and by default hubs are the vertices whose pairs exceed one task. The search passes over
+    all other paths several times, so by default it is left out unless the hubs have more paths than the rest.
     """
     require_count("limit", limit)
     require_number("recall", recall, above=0)
     graph = history.graph
-    hub_size = hub_size or (_HUB_SIZE_PER_PLACE * limit if recall < 1 else tile_side(graph.spark))
+    hub_size = hub_size or (_HUB_SIZE_PER_PLACE * limit if recall < 1 else _largest_to_list(graph.adjacency))
     if recall >= 1 and graph.adjacency.largest <= hub_size:
         return _ranked(_stranger_scores(graph.adjacency, history.known).selectExpr(_TO_BOTH_ENDS, "score"), limit)
 
@@ -62,6 +63,16 @@ def top_new_links(
         finished.append(lists.frame.join(pending, "id", "left_anti"))
 
 
+def _largest_to_list(adjacency: Adjacency) -> int:
+    """Return the most neighbours that a vertex may have for its paths to be listed. Hubs at most double the listing."""
+    side = tile_side(adjacency.arcs.sparkSession)
+    if adjacency.largest <= side:
+        return side
+    hubs = adjacency.sizes.frame.where(f"neighbors > {side}")
+    (at_hubs,) = hubs.selectExpr(SIZE_TOTALS["squares"]).first()
+    return adjacency.largest if 2 * at_hubs <= adjacency.sizes.totals["squares"] else side
+
+
 class _HubSearch:
     """One pass of the search at a given depth of the hubs' lists."""
 

@@ -30,6 +30,7 @@ from kithgraph.settings import PredictionSettings
 from tests import brute_force
 from tests.building import edge_frame, frame, random_edges, weighted_graph
 from tests.comparing import assert_rows
+from tests.watching import before_every_write
 
 DAY = 86_400
 WORKED_LOG = [
@@ -296,3 +297,12 @@ def test_a_hub_whose_50_000_weights_all_differ_is_evaluated_without_its_pairs(sp
     forecast = community_link_forecast(history.graph, history.known, assignments)
     total = (int(weights.sum()) ** 2 - int((weights**2).sum())) / 2 - size * (size - 1)
     assert_rows(forecast, [(7, 7, pairs - size - 1, total, size * (size - 2.0))])
+
+
+def test_a_hub_with_few_of_the_paths_starts_no_search(cramped):
+    links = {(v, v + 1): 1.0 + v % 3 for v in range(100)} | {(v, 200): 0.5 for v in range(0, 80, 10)}
+    history, written = history_of(cramped, links), []
+    with before_every_write(lambda table: written.append(table.columns)):
+        found = top_new_links(history, limit=4)
+    assert_rows(found, best_lists(links, links, 4))
+    assert not [columns for columns in written if "score" in columns]
