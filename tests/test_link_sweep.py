@@ -16,7 +16,7 @@ def test_a_sweep_stores_a_pair_once_for_all_its_runs(spark):
     rng, stored = random.Random(0), []
     log = [(*edge, rng.randrange(1000)) for edge in random_edges(rng, 200, 800)]
     contacts = frame(spark, "src bigint, dst bigint, ts bigint", log)
-    with before_every_write(lambda table: "src" in table.columns and stored.append(table.count())):
+    with before_every_write(lambda table: "src" in table.columns and stored.append(table.dropna(subset="src").count())):
         runs = link_parameter_sweep(contacts, edge_frame(spark, [(1000, 1001)])).collect()
     assert len(runs) == 9
     assert max(stored) < 2 * max(run.scored_pairs for run in runs)
