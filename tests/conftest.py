@@ -33,6 +33,15 @@ def cramped(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def shuffling(spark) -> SparkSession:
+    """A session that shuffles small tables as it would large ones, by plans that are fixed before they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""

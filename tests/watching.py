@@ -48,3 +48,16 @@ def rows_scanned(frame: DataFrame) -> int:
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName())
+
+
+def shuffle_sizes(frame: DataFrame) -> list[int]:
+    """Run ``frame`` and list the rows that each of its shuffles writes. The session must not plan adaptively."""
+    frame.collect()
+    nodes, sizes = [frame._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return sizes
