@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.operators.graph.model import Graph
-from kithgraph.runtime.frames import aggregate, stack
-from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.frames import aggregate
+from kithgraph.runtime.scratch import materialize, store_in_buckets, tracked_tables
+from kithgraph.runtime.skew import partitions_for
 from kithgraph.settings import require_count
 
 logger = logging.getLogger(__name__)
 
 _LEARNING_RATE = 2.0
+# A narrow row, by which tasks are sized, has about this many numbers.
+_NUMBERS_PER_ROW = 8
 
 
 def vertex_embeddings(graph: Graph, dimensions: int = 32, epochs: int = 8, seed: int = 0) -> DataFrame:
@@ -22,8 +25,9 @@ def vertex_embeddings(graph: Graph, dimensions: int = 32, epochs: int = 8, seed:
     That is modularity with vectors in place of community labels; the second term keeps the vectors from all becoming
     one. A link's affinity is ``ln(1 + weight)``, damped by the degrees of its ends so that hubs do not dominate.
 
-    Each epoch is one step of projected gradient ascent for all vertices: one join and one sum. The vectors stay
-    distributed, and the start is a hash of the id and ``seed``, so the result is repeatable.
+    Each epoch is one step of projected gradient ascent for all vertices: one join and one sum. Vectors and arcs are
+    stored in the same buckets, so an epoch shuffles only what the vertices tell each other. The start is a hash of the
+    id and ``seed``, so the result is repeatable, and in the first epoch a vertex works out its neighbours' vectors.
     """
     require_count("dimensions", dimensions, minimum=2)
     require_count("epochs", epochs)
@@ -33,19 +37,38 @@ def vertex_embeddings(graph: Graph, dimensions: int = 32, epochs: int = 8, seed:
     affinities = materialize(
         arcs.selectExpr("id", "nbr", "log1p(weight) / sqrt(double(degree) * own_degree) AS affinity")
     )
+    buckets = partitions_for(graph.spark, 2 * graph.pair_count * dimensions / _NUMBERS_PER_ROW)
+    hubs = graph.hubs.shards and graph.hubs.shards.selectExpr("id AS nbr")
+    ordinary = store_in_buckets(affinities.join(hubs, "nbr", "left_anti") if hubs else affinities, ["nbr"], buckets)
+    pulls = {f"pull_{x}": f"sum({double(_LEARNING_RATE)} * affinity * {x})" for x in axes}
 
-    noise = (f"xxhash64(id, {seed}, {i}) / {double(2**63)} AS {axis}" for i, axis in enumerate(axes))
-    vectors = _project(aggregate(affinities, ["id"], mass="sum(affinity)").selectExpr("*", *noise), axes)
-    for epoch in range(epochs if vectors.rows else 0):
-        center = dict(zip(axes, vectors.totals["center"]))
-        heard = graph.from_neighbors(vectors.frame, affinities)
-        pulls = heard.selectExpr("id", f"{double(_LEARNING_RATE)} * affinity AS pull", *axes)
-        own = vectors.frame.selectExpr("*", "mass AS pull")
-        moved = {x: f"sum(pull * {x}) / max(mass) - {double(_LEARNING_RATE * center[x])}" for x in axes}
-        previous, vectors = vectors, _project(aggregate(stack(pulls, own), ["id"], mass="max(mass)", **moved), axes)
-        previous.release()
+    def at_start(rows: DataFrame, vertex: str) -> DataFrame:
+        noise = (f"xxhash64({vertex}, {seed}, {i}) / {double(2**63)} AS {axis}" for i, axis in enumerate(axes))
+        return _project(rows.selectExpr("*", *noise), axes)
+
+    def from_neighbors(vectors: DataFrame) -> DataFrame:
+        senders = vectors.selectExpr("id AS nbr", *axes)
+        heard = ordinary.join(senders.hint("shuffle_hash"), "nbr")
+        if not hubs:
+            return heard
+        at_hubs = (rows.join(hubs, "nbr", "left_semi") for rows in (affinities, senders))
+        return heard.unionByName(graph.hubs.join(*at_hubs, ["nbr"], "id"))
+
+    masses = store_in_buckets(aggregate(affinities, ["id"], mass="sum(affinity)"), ["id"], buckets)
+    vectors, previous = at_start(masses, "id"), None
+    for epoch in range(epochs if graph.vertex_count else 0):
+        center = vectors.selectExpr(*(f"sum(mass * {x}) / sum(mass) AS {x}" for x in axes)).first()
+        sent = (from_neighbors(vectors) if epoch else affinities).repartition(buckets, "id")
+        heard = aggregate(sent if epoch else at_start(sent, "nbr"), ["id"], **pulls)
+        moved = (f"(mass * {x} + pull_{x}) / mass - {double(_LEARNING_RATE * center[x])} AS {x}" for x in axes)
+        stepped = heard.join(vectors.hint("shuffle_hash"), "id").selectExpr("id", "mass", *moved)
+        with tracked_tables(graph.spark) as current:
+            vectors = store_in_buckets(_project(stepped, axes), ["id"], buckets)
+        if previous:
+            previous.release()
+        previous = current
         logger.info("epoch %d of %d done", epoch + 1, epochs)
-    return vectors.frame.selectExpr("id", f"array({', '.join(axes)}) AS embedding")
+    return vectors.selectExpr("id", f"array({', '.join(axes)}) AS embedding")
 
 
 def embedding_similarity(graph: Graph, embeddings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -54,8 +77,8 @@ def embedding_similarity(graph: Graph, embeddings: DataFrame, pairs: DataFrame)
     return graph.with_ends(pairs, embeddings).selectExpr(*pairs.columns, f"{dot_product} AS similarity")
 
 
-def _project(vectors: DataFrame, axes: list[str]) -> Stored:
-    """Scale the vectors to length 1 and store them, with their mass-weighted mean in the total ``center``."""
+def _project(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Scale the vectors to length 1."""
     measured = vectors.selectExpr("*", f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS length")
-    unit = measured.selectExpr("id", "mass", *(f"{x} / length AS {x}" for x in axes))
-    return store(unit, center=f"array({', '.join(f'sum(mass * {x}) / sum(mass)' for x in axes)})")
+    others = (name for name in vectors.columns if name not in axes)
+    return measured.selectExpr(*others, *(f"{x} / length AS {x}" for x in axes))

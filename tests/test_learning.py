@@ -23,7 +23,7 @@ from kithgraph.sources.tables import load_table
 from tests.brute_force import area_under_roc
 from tests.building import edge_frame, frame, weighted_graph
 from tests.comparing import assert_rows, connect
-from tests.watching import before_every_write, plan_of
+from tests.watching import before_every_write, plan_of, shuffle_sizes
 
 
 def reported(spark, folder, name):
@@ -151,3 +151,16 @@ def test_embeddings_tell_two_joined_cliques_apart(spark):
         row.dst: row.similarity for row in embedding_similarity(graph, vertex_embeddings(graph, 8), asked).collect()
     }
     assert similarity.keys() == {1, 9} and similarity[1] > 0.99 and similarity[9] < 0
+
+
+def test_an_epoch_shuffles_only_what_the_vertices_tell_each_other(shuffling):
+    graph, epochs = weighted_graph(shuffling, {(v, v + 1): 1.0 for v in range(50)}), []
+    with before_every_write(lambda rows: "x0" in rows.columns and epochs.append(shuffle_sizes(rows))):
+        assert vertex_embeddings(graph, 4, epochs=3).count() == 51
+    assert epochs == [[100]] * 3
+
+
+def test_embeddings_do_not_depend_on_whether_a_hub_is_split(spark, cramped):
+    links = {(0, v): 1 + v % 3 for v in range(1, 60)} | {(v, v + 1): 2 for v in range(1, 70)} | {(5, 5): 1}
+    whole, split = (sorted(vertex_embeddings(weighted_graph(s, links), 4, 2).collect()) for s in (spark, cramped))
+    assert np.allclose([row.embedding for row in whole], [row.embedding for row in split])
