@@ -10,19 +10,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from kithgraph.functions.literals import literal
+from kithgraph.functions.literals import double, literal
 from kithgraph.functions.pairs import BOTH_ENDS, PAIR
 from kithgraph.operators.graph.adjacency import Adjacency
 from kithgraph.operators.graph.components import merged_pieces, uniform_draw
 from kithgraph.operators.graph.edges import BOTH_DIRECTIONS
 from kithgraph.runtime.buckets import Bucketed
 from kithgraph.runtime.frames import aggregate, each_of, stack
-from kithgraph.runtime.scratch import Stored, materialize, store, tracked_tables
+from kithgraph.runtime.scratch import Stored, materialize, read_together, store, tracked_tables
 from kithgraph.runtime.skew import HotKeys, look_up
 
 logger = logging.getLogger(__name__)
 
 _BOTH_WAYS = each_of([{"forward": "true", "id": "src", "nbr": "dst"}, {"forward": "false", "id": "dst", "nbr": "src"}])
+_WAY_AND_VERTEX = ["forward", "id"]
+# The lowest lot travels alone while its last wave is this share of all that it has reached, so the waves are few.
+_MIN_WAVE_SHARE = 0.2
 
 
 def flow_groups(edges: DataFrame) -> DataFrame:
@@ -88,23 +91,48 @@ def _lots_of_relays(ways: Adjacency, salt: int) -> DataFrame:
 
 
 def _spread_lowest(ways: Adjacency, lots: DataFrame) -> DataFrame:
-    """Return ``(forward, id, lot)``: the lowest lot that can come to a vertex either way, over vertices with a lot.
+    """Return ``(forward, id, lot)``: the lowest lot that can come either way to each vertex that has drawn one.
+
+    Every vertex with arcs both in and out must have a lot. The lowest of all goes ahead alone, and a vertex that has
+    handed it on takes no further part, so a giant group is crossed once and not by lot after lot.
 
     A pass reads only the arcs of the vertices whose lot has just fallen. A vertex also takes over what the owner of its
     lot has learnt, so that lots leap along chains and rings instead of taking a pass per hop.
     """
-    keys = ["forward", "id"]
+    keys = _WAY_AND_VERTEX
+    drawn = store(lots, lowest="min(lot)")
+    everyone = drawn.frame.selectExpr("explode(array(true, false)) AS forward", "*")
+    if not drawn.rows:
+        return everyone
+    winner = literal(drawn.totals["lowest"]["id"])
+    best = f"struct({double(drawn.totals['lowest']['draw'])} AS draw, {winner} AS id)"
     arcs = Bucketed.of(ways.arcs, keys, ways.sizes.totals["arcs"], ways.hubs, "nbr")
-    held = store(lots.selectExpr("explode(array(true, false)) AS forward", "*", "true AS fell"), fallen="count(1)")
+    reached = _head_start(arcs, everyone.where(f"id = {winner}").select(*keys))
+    playing = everyone.join(reached, keys, "left").where("handed_on IS NOT true")
+    first = playing.selectExpr(*keys, f"if(handed_on IS NULL, lot, {best}) AS lot", "true AS fell")
+    held = store(first, fallen="count(1)")
     while held.totals["fallen"]:
         fallen = held.frame.where("fell").drop("fell")
         owners = replace(held, frame=held.frame.selectExpr("forward", "id AS owner", "lot AS learnt"))
-        leaping = look_up(held.frame.selectExpr("*", "lot.id AS owner"), owners, ["forward", "owner"], "id", "left")
+        waiting = held.frame.selectExpr("*", "lot.id AS owner").where(f"owner <> {winner}")
+        leaping = look_up(waiting, owners, ["forward", "owner"], "id", "left")
         heard = stack(
-            leaping.selectExpr(*keys, "coalesce(learnt, lot) AS lot", "owner"),
+            leaping.selectExpr(*keys, f"coalesce(learnt, {best}) AS lot", "owner"),
             arcs.at(fallen).selectExpr("forward", "nbr AS id", "lot"),
         )
         lowest = aggregate(heard, keys, lot="min(lot)", owner="max(owner)").where("owner IS NOT NULL")
         earlier, held = held, store(lowest.selectExpr(*keys, "lot", "lot.id <> owner AS fell"), fallen="count_if(fell)")
         earlier.release()
-    return held.frame.drop("fell")
+    learnt = everyone.drop("lot").join(held.frame, keys, "left")
+    return learnt.selectExpr(*keys, f"coalesce(lot, {best}) AS lot")
+
+
+def _head_start(arcs: Bucketed, start: DataFrame) -> DataFrame:
+    """Return ``(forward, id, handed_on)`` for the first waves from ``start``; only the last has not been followed."""
+    keys, waves = _WAY_AND_VERTEX, [store(start)]
+    while waves[-1].rows > _MIN_WAVE_SHARE * sum(wave.rows for wave in waves):
+        heard = arcs.at(waves[-1].frame, few=False).selectExpr("forward", "nbr AS id")
+        seen = aggregate(stack(heard, read_together(waves).selectExpr("*", "true AS old")), keys, old="max(old)")
+        waves.append(store(seen.where("old IS NULL").drop("old")))
+    followed = read_together(waves[:-1]).selectExpr("*", "true AS handed_on")
+    return followed.union(waves[-1].frame.selectExpr("*", "false"))

@@ -59,3 +59,11 @@ def test_a_late_pass_of_the_chains_writes_only_what_it_changes(spark):
         reached = trace_contact_chains(log, id_frame(spark, [0])).where("id < 100").collect()
     assert_rows(reached, [(0, None, None, 0, 0), *((v, v, v - 1, 0, v) for v in range(1, 5))])
     assert sizes == [1, 502, 2, 1, 1]
+
+
+def test_a_giant_group_is_not_written_again_in_every_pass(spark):
+    rng, size, written = random.Random(3), 1000, []
+    arcs = [(v, u) for v in range(size) for u in ((v + 1) % size, *rng.sample(range(size), 2))]
+    with before_every_write(lambda rows: "fell" in rows.columns and written.append(rows.count())):
+        assert_rows(flow_groups(edge_frame(spark, arcs)), [(v, 0, size, "core") for v in range(size)])
+    assert sum(written) < 2 * size
