@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators.graph.edges import BOTH_DIRECTIONS
 from kithgraph.runtime.frames import aggregate
+from kithgraph.runtime.sieves import Sieve
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.sources.versioned import KeyedTable
 from kithgraph.streaming.job import StreamJob
@@ -28,10 +29,14 @@ class PredictionHits(StreamJob):
         return self
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Add the batch's confirmations. Links are counted before the join, so a much-repeated one is one row in it."""
+        """Add the batch's confirmations. Links are counted before the join, so a much-repeated one is one row in it.
+
+        The stored recommendations are sifted by the batch's links, so that not all of them are shuffled in every batch.
+        """
         links = batch.selectExpr(BOTH_DIRECTIONS).withColumnRenamed("nbr", "other_id")
         seen = self._recommendations.probe(aggregate(links, _KEYS, sightings="count(1)"))
-        confirmed = self._hits.probe(seen.frame.join(self._recommendations.around(seen), _KEYS))
+        nearby = Sieve.of(seen.frame.select(*_KEYS), seen.rows).mark(self._recommendations.around(seen), named=_KEYS)
+        confirmed = self._hits.probe(seen.frame.join(nearby.where("named").drop("named"), _KEYS))
         both = confirmed.frame.unionByName(self._hits.matching(confirmed, before=number))
         self._hits.upsert(number, aggregate(both, [*_KEYS, "rank"], sightings="sum(sightings)"))
 

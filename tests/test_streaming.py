@@ -14,7 +14,7 @@ from kithgraph.streaming.pair_activity import ContactBursts, DailyPairCounts, Li
 from kithgraph.streaming.prediction_hits import PredictionHits
 from tests.building import edge_frame, frame, id_frame
 from tests.comparing import assert_rows
-from tests.watching import before_every_write
+from tests.watching import before_every_write, shuffle_sizes
 
 MONDAY = datetime(2024, 1, 1)
 T0 = int(MONDAY.replace(tzinfo=timezone.utc).timestamp())
@@ -136,3 +136,12 @@ def test_deliveries_hold_every_row_once(spark):
     ids = [-(2**63), -1, 0, 0, 5, 2**63 - 1]
     for parts in (in_arrival_order(id_frame(spark, ids), "id", 3), by_hash(id_frame(spark, ids), 3)):
         assert sorted(row.id for part in parts for row in part.collect()) == ids
+
+
+def test_a_batch_does_not_shuffle_the_recommendations_that_it_does_not_name(shuffling, tmp_path):
+    recommended = shuffling.range(20_000).selectExpr("id", "id + 1 AS other_id", "1 AS rank")
+    job, named, sizes = PredictionHits(shuffling, str(tmp_path)).initialize(recommended), range(0, 20_000, 20), []
+    with before_every_write(lambda rows: sizes.extend(shuffle_sizes(rows))):
+        job.process(edge_frame(shuffling, [(None, 1), *((v + 1, v) for v in named)]), 0)
+    assert_rows(job.result(), [(v, v + 1, 1, 1) for v in named])
+    assert max(sizes) < 3 * len(named)
