@@ -5,11 +5,12 @@ import re
 import pytest
 
 from kithgraph.operators.community.growth import Grower, grow_communities
+from kithgraph.operators.links.two_hop import link_scores
 from kithgraph.queries.catalog import catalog
 from kithgraph.runtime import files
 from kithgraph.runtime.skew import ROWS_PER_TASK_SETTING
 from tests import watching
-from tests.building import CLIQUE_AND_TRIANGLE, graph_of, id_frame
+from tests.building import CLIQUE_AND_TRIANGLE, graph_of, id_frame, weighted_graph
 
 
 def plan_of(session, name, folder):
@@ -78,3 +79,10 @@ def test_a_growth_step_reads_only_the_buckets_of_the_vertices_that_enter(spark):
     assert set(first.buckets) == {bucket for (bucket,) in holding}
     assert len(plans) == 2 and re.search(r"_bucket#\d+ (IN|=)", plans[0])
     assert {row.id for row in second.placement.collect()} == {1, 2, 3, 4, 5, 10}
+
+
+def test_link_scores_are_added_up_in_tasks_sized_by_their_paths(shuffling):
+    stars = 2 * (shuffling.sparkContext.defaultParallelism + 2)
+    graph = weighted_graph(shuffling, {(-1 - v % stars, v): 1 for v in range(999 * stars)})
+    last_shuffle = re.search(r"Exchange hashpartitioning\((.*), (\d+)\)", watching.plan_of(link_scores(graph)))
+    assert re.fullmatch(r"src\S+", last_shuffle[1]) and int(last_shuffle[2]) == stars // 2
