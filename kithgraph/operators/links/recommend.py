@@ -7,18 +7,19 @@ the end over the whole lists. This is Fagin's threshold algorithm, run for all v
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.pairs import PAIR, link_level
 from kithgraph.operators.graph.adjacency import SIZE_TOTALS, Adjacency
-from kithgraph.operators.graph.edges import unordered_pairs
+from kithgraph.operators.graph.edges import BOTH_DIRECTIONS, unordered_pairs
 from kithgraph.operators.links.history import ContactHistory
 from kithgraph.operators.links.two_hop import split_at
 from kithgraph.runtime.frames import aggregate, each_of, stack
 from kithgraph.runtime.ranking import top_per_group
 from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
+from kithgraph.runtime.skew import HotKeys, partitions_for, tile_side, tiled_join
 from kithgraph.settings import require_count, require_number
 
 logger = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def top_new_links(
     graph = history.graph
     hub_size = hub_size or (_HUB_SIZE_PER_PLACE * limit if recall < 1 else _largest_to_list(graph.adjacency))
     if recall >= 1 and graph.adjacency.largest <= hub_size:
-        return _ranked(_stranger_scores(graph.adjacency, history.known).selectExpr(_TO_BOTH_ENDS, "score"), limit)
+        return _ranked(_strangers_by_vertex(graph.adjacency, history.known), limit)
 
     at_hubs, elsewhere = split_at(graph, graph.vertices.where(f"neighbors > {hub_size}"))
     search = _HubSearch(history, at_hubs, materialize(_stranger_scores(elsewhere, history.known)), limit)
@@ -151,6 +152,27 @@ def _stranger_scores(through: Adjacency, known: DataFrame) -> DataFrame:
     return scores.join(known, list(PAIR), "left_anti")
 
 
+def _strangers_by_vertex(adjacency: Adjacency, known: DataFrame) -> DataFrame:
+    """Return ``(id, other_id, score)`` for all strangers, a vertex's rows together so that its task can trim them.
+
+    Each vertex sends its list to its neighbours, and the paths are formed only where they are added up, in tasks sized
+    by their number. If a list is too long for that, all are cut into the same pages by a hash of the neighbour.
+    """
+    spark = known.sparkSession
+    tasks = partitions_for(spark, adjacency.sizes.totals["squares"])
+    page = f"pmod(hash(bigint(nbr)), {math.ceil(max(adjacency.largest, 1) / tile_side(spark))}) AS page"
+    arcs = adjacency.arcs.select("id", "nbr", "weight").repartition(tasks, "id")
+    lists = aggregate(arcs.selectExpr("*", page), ["id", "page"], ends="collect_list(struct(nbr, weight))")
+    heard = adjacency.tiles.join(arcs, lists.hint("merge"), ["id"], "nbr").selectExpr(
+        "nbr AS id", "page", "weight", "ends.nbr AS others", "ends.weight AS onward"
+    )
+    met = known.selectExpr(BOTH_DIRECTIONS).selectExpr("id", page, "array(nbr) AS others")
+    gathered = stack(heard, met).repartition(tasks, "id", "page")
+    paths = gathered.selectExpr("id", "page", "weight", "onward", "posexplode(others) AS (place, other_id)")
+    sums = aggregate(paths, ["id", "page", "other_id"], score="sum(weight * onward[place])", met="max(weight IS NULL)")
+    return sums.where("NOT met AND id <> other_id").select("id", "other_id", "score")
+
+
 def _ranked(candidates: DataFrame, limit: int) -> DataFrame:
     leveled = candidates.selectExpr("*", f"{link_level()} AS level")
     return top_per_group(leveled, ["id"], ["-level", "other_id"], limit).select("id", "rank", "other_id", "score")

@@ -30,7 +30,7 @@ from kithgraph.settings import PredictionSettings
 from tests import brute_force
 from tests.building import edge_frame, frame, random_edges, weighted_graph
 from tests.comparing import assert_rows
-from tests.watching import before_every_write
+from tests.watching import before_every_write, shuffle_sizes
 
 DAY = 86_400
 WORKED_LOG = [
@@ -306,3 +306,11 @@ def test_a_hub_with_few_of_the_paths_starts_no_search(cramped):
         found = top_new_links(history, limit=4)
     assert_rows(found, best_lists(links, links, 4))
     assert not [columns for columns in written if "score" in columns]
+
+
+def test_recommendations_shuffle_lists_and_not_paths(shuffling):
+    rng = random.Random(7)
+    links = {tuple(sorted(rng.sample(range(300), 2))): rng.choice([0.5, 1.0, 2.0]) for _ in range(1500)}
+    found = top_new_links(history_of(shuffling, links), limit=4)
+    assert max(shuffle_sizes(found)) <= 4 * len(links)
+    assert_rows(found, best_lists(links, links, 4))
