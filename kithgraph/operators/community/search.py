@@ -36,9 +36,9 @@ class Search:
 
 def search_communities(graph: Graph, seeds: DataFrame, settings: SearchSettings = SearchSettings()) -> Search:
     """Find the communities of ``seeds``, a table with an ``id`` column, in each of the graphs that ``graph`` holds."""
-    grower = Grower(graph, settings)
-    scores, centers = _walk_while_preparing(grower, seeds)
-    return Search(scores.frame, scores.totals["top"], grow_communities(grower, centers))
+    graph.lay_out()
+    scores, centers = score_and_walk(graph, seeds, settings)
+    return Search(scores.frame, scores.totals["top"], grow_communities(Grower(graph, settings), centers))
 
 
 def communities_per_request(
@@ -106,11 +106,3 @@ def _store_scores(graph: Graph, sigma: float) -> Stored:
 def _find_hubs(graph: Graph) -> None:
     """Have the graph store its vertices and hubs, before several threads ask for them at once."""
     logger.info("searching %d vertices%s", graph.vertex_count, "" if graph.hubs.shards is None else " with split hubs")
-
-
-def _walk_while_preparing(grower: Grower, seeds: DataFrame) -> tuple[Stored, DataFrame]:
-    """Score and walk, while the tables that growth will need are laid out. Both start from the graph's hubs."""
-    graph = grower.graph
-    _find_hubs(graph)
-    walked, _ = run_together(graph.spark, lambda: score_and_walk(graph, seeds, grower.settings), lambda: grower.regions)
-    return walked

@@ -1,6 +1,7 @@
 """The seeded search on hand-worked graphs, and against brute force on random ones."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from kithgraph.settings import SearchSettings
 from tests import brute_force
 from tests.building import CLIQUE_AND_TRIANGLE, frame, graph_of, id_frame, many_graphs, random_edges
 from tests.comparing import assert_rows
+from tests.watching import before_every_write, shuffle_sizes
 
 TWO_TRIANGLES = [(1, 2), (1, 3), (2, 3), (4, 5), (4, 6), (5, 6)]
 
@@ -191,3 +193,11 @@ def test_requests_that_swallow_a_hub_do_not_copy_its_edges(spark):
     assert growth.steps[0].placement.count() == 5 * requests
     assert growth.steps[0].links.isEmpty()
     assert {row.boundary_weight for row in growth.trace().collect()} == {4 * (requests - 1)}
+
+
+def test_a_search_shuffles_all_edges_only_to_lay_them_out_and_to_find_triangles(shuffling):
+    graph, sizes = graph_of(shuffling, [*CLIQUE_AND_TRIANGLE, *combinations(range(100, 140), 2)]), []
+    with before_every_write(lambda rows: sizes.extend(shuffle_sizes(rows))):
+        search = search_communities(graph, id_frame(shuffling, [5]))
+    assert {row.id for row in search.growth.members().collect()} == {1, 2, 3, 4, 5, 10}
+    assert len([size for size in sizes if size > graph.pair_count / 2]) == 3
