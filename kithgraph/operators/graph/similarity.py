@@ -1,16 +1,24 @@
 """Pairs of vertices with nearly the same neighbours."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 
 from kithgraph.functions.literals import double
 from kithgraph.functions.pairs import ORDERED_PAIR, PAIR
 from kithgraph.operators.graph.adjacency import Adjacency
+from kithgraph.operators.graph.edges import vertices
 from kithgraph.operators.graph.model import Graph, essential_arcs
-from kithgraph.runtime.frames import aggregate
-from kithgraph.runtime.scratch import materialize
-from kithgraph.runtime.skew import tiled_join
+from kithgraph.runtime.frames import aggregate, prefixed, stack
+from kithgraph.runtime.scratch import materialize, store, store_in_buckets
+from kithgraph.runtime.skew import look_up, partitions_for, tile_side, tiled_join
 from kithgraph.settings import require_count, require_number
 
+# A set of up to this size goes whole to the neighbours that are larger than this, where very many sets can meet.
+_MAX_CARRIED = 32
+_COMMON = "array_intersect(src_members, dst_members)"
+_OVERLAP = (f"bigint(array_size({_COMMON})) AS common", "array_contains(src_members, dst) AS linked")
+
 
 def similar_neighborhoods(graph: Graph, min_jaccard: float = 0.5, min_common: int = 3) -> DataFrame:
     """Return ``(src, dst, common, jaccard, linked)`` for the pairs that reach both minimums.
@@ -20,37 +28,80 @@ def similar_neighborhoods(graph: Graph, min_jaccard: float = 0.5, min_common: in
     filter misses no pair and has no bucket that fills up with a hub's followers.
 
     Before the overlap is counted, a 64-bit digest in which every neighbour flips one bit weeds out most candidates:
-    two digests differ in no more bits than the sets differ in members.
+    two digests differ in no more bits than the sets differ in members. Small sets that share only popular neighbours
+    can be alike in quadratic numbers; they are compared where they meet, and those pairs are never shuffled.
     """
     require_number("min_jaccard", min_jaccard, above=0)
     require_count("min_common", min_common)
-    candidates = _candidates(graph, double(min_jaccard), min_common)
-    overlaps = aggregate(graph.adjacency.common_neighbors(candidates), [*PAIR, "sizes"], common="count(1)")
-    scored = overlaps.selectExpr(*PAIR, "common", "common / (sizes - common) AS jaccard")
-    similar = scored.where(f"common >= {min_common} AND jaccard >= {double(min_jaccard)}")
-    return similar.join(graph.pairs, list(PAIR), "left").selectExpr(*similar.columns, "forward IS NOT NULL AS linked")
 
+    def enough(common: str, union: str) -> str:
+        return f"{common} >= {min_common} AND {common} / ({union}) >= {double(min_jaccard)}"
 
-def _candidates(graph: Graph, min_jaccard: str, min_common: int) -> DataFrame:
-    """Return ``(src, dst, sizes)`` for the pairs that pass both filters; ``sizes`` adds up their neighbour counts.
+    # The smaller set of a pair must give more of itself to the overlap than the larger, so its prefix is shorter.
+    marks = {"as_smaller": enough("taken", "2 * neighbors - taken"), "as_larger": enough("taken", "neighbors")}
+    buckets, longest = partitions_for(graph.spark, graph.adjacency.sizes.totals["arcs"]), tile_side(graph.spark)
+    lists = _rarest_first(graph, buckets)
+    followers = _listed_prefixes(lists, marks)
+    if graph.adjacency.largest > longest:
+        followers = stack(followers, _hub_prefixes(graph, marks))
+    met = store(_candidates(followers, enough), at_hubs=f"count_if(dst_size > {longest})")
 
-    The smaller set of a pair must give more of itself to the overlap than the larger, so its prefix is shorter.
-    """
+    unsettled = met.frame.where("common IS NULL").drop("common", "linked")
+    listed = unsettled.where(f"dst_size <= {longest}").repartition(buckets, "src").distinct()
+    overlaps = [met.frame.where("common IS NOT NULL"), _from_lists(listed, lists)]
+    if met.totals["at_hubs"]:
+        overlaps.append(_from_arcs(unsettled.where(f"dst_size > {longest}").distinct(), graph))
+    similar = stack(*overlaps).where(enough("common", "sizes - common"))
+    return similar.selectExpr(*ORDERED_PAIR, "common", "common / (sizes - common) AS jaccard", "linked")
 
-    def enough(common: str, union: str) -> str:
-        return f"{common} >= {min_common} AND {common} / ({union}) >= {min_jaccard}"
 
-    digest = "bit_xor(shiftleft(1L, hash(nbr) & 63))"
-    summaries = materialize(aggregate(graph.adjacency.arcs, ["id"], size="count(1)", digest=digest))
-    marked = essential_arcs(
-        graph, "1", as_smaller=enough("taken", "2 * neighbors - taken"), as_larger=enough("taken", "neighbors")
-    )
-    prefixes = graph.at_vertices(summaries, marked.where("as_larger"))
-    followers = materialize(prefixes.selectExpr("nbr AS id", "id AS nbr", "size", "digest", "as_smaller"))
+def _bit(vertex: str) -> str:
+    return f"shiftleft(1L, hash({vertex}) & 63)"
+
+
+def _rarest_first(graph: Graph, buckets: int) -> DataFrame:
+    """Store ``(id, members, rare)`` by vertex for all but hubs: the neighbours, and how many of them are small."""
+    arcs, hubs = graph.adjacency.arcs, graph.adjacency.tiles.shards
+    arcs = arcs if hubs is None else arcs.join(hubs, "id", "left_anti")
+    sized = graph.from_neighbors(graph.vertices.selectExpr("id", "neighbors AS size"), arcs.select("id", "nbr"))
+    lists = aggregate(sized.repartition(buckets, "id"), ["id"], ends="sort_array(collect_list(struct(size, nbr)))")
+    rare = f"size(filter(ends.size, n -> n <= {_MAX_CARRIED})) AS rare"
+    return store_in_buckets(lists.selectExpr("id", "ends.nbr AS members", rare), ["id"], buckets)
+
+
+def _listed_prefixes(lists: DataFrame, marks: Mapping[str, str]) -> DataFrame:
+    """Return ``(id, nbr, size, digest, members, *marks)`` for each member ``id`` in the prefix of the set ``nbr``."""
+    digest = f"aggregate(members, 0L, (bits, member) -> bits ^ {_bit('member')}) AS digest"
+    sets = lists.selectExpr("id AS nbr", "members", "rare", "size(members) AS neighbors", digest)
+    places = sets.selectExpr("*", "posexplode(members) AS (place, id)").selectExpr("*", "neighbors - place AS taken")
+    return places.selectExpr(
+        "id",
+        "nbr",
+        "bigint(neighbors) AS size",
+        "digest",
+        f"if(place >= rare AND neighbors <= {_MAX_CARRIED}, members, NULL) AS members",
+        *(f"{sql} AS {name}" for name, sql in marks.items()),
+    ).where("as_larger")
+
+
+def _hub_prefixes(graph: Graph, marks: Mapping[str, str]) -> DataFrame:
+    """Store the same rows, without ``members``, for the sets that are too large for a list."""
+    arcs = graph.adjacency.arcs.join(graph.adjacency.tiles.shards, "id", "left_semi")
+    summaries = aggregate(arcs, ["id"], size="count(1)", digest=f"bit_xor({_bit('nbr')})")
+    prefixes = graph.at_vertices(summaries, essential_arcs(graph, "1", arcs, **marks).where("as_larger"))
+    return materialize(prefixes.selectExpr("nbr AS id", "id AS nbr", "size", "digest", *marks))
+
+
+def _candidates(followers: DataFrame, enough: Callable[[str, str], str]) -> DataFrame:
+    """Return ``(src, dst, dst_size, sizes, common, linked)`` for the pairs that pass both filters, smaller set first.
+
+    Where both sets came whole, the pair counts only at its rarest common member. Other pairs have no ``common`` yet
+    and may be listed several times.
+    """
     smaller, larger = Adjacency.from_arcs(followers.where("as_smaller")), Adjacency.from_arcs(followers)
     met = tiled_join(
-        smaller.towards("src", "size", "digest"),
-        larger.towards("dst", "size", "digest"),
+        smaller.towards("src", "size", "digest", "members"),
+        larger.towards("dst", "size", "digest", "members"),
         ["via"],
         smaller.tiles,
         larger.tiles,
@@ -59,4 +110,21 @@ def _candidates(graph: Graph, min_jaccard: str, min_common: int) -> DataFrame:
     most_common = "least(src_size, (src_size + dst_size - bit_count(src_digest ^ dst_digest)) div 2)"
     in_order = met.where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
     alike = in_order.where(enough(most_common, f"src_size + dst_size - {most_common}"))
-    return alike.selectExpr(*ORDERED_PAIR, "src_size + dst_size AS sizes").distinct()
+    once = alike.where(f"coalesce(get({_COMMON}, 0) = via, true)")
+    return once.selectExpr(*PAIR, "dst_size", "src_size + dst_size AS sizes", *_OVERLAP)
+
+
+def _from_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add ``common`` and ``linked`` to pairs of listed sets. Only the smaller set's list is shuffled."""
+    ends = pairs
+    for end in PAIR:
+        ends = ends.join(prefixed(lists.select("id", "members"), end).hint("shuffle_hash"), end)
+    return ends.selectExpr(*pairs.columns, *_OVERLAP)
+
+
+def _from_arcs(pairs: DataFrame, graph: Graph) -> DataFrame:
+    """Add ``common`` and ``linked`` to distinct pairs of any size."""
+    arcs = materialize(look_up(graph.adjacency.arcs, store(vertices(pairs)), ["id"], "nbr", "left_semi"))
+    overlaps = aggregate(Adjacency.from_arcs(arcs).common_neighbors(pairs), pairs.columns, common="count(1)")
+    links = arcs.selectExpr("id AS src", "nbr AS dst", "true AS link")
+    return overlaps.join(links, list(PAIR), "left").selectExpr(*overlaps.columns, "link IS NOT NULL AS linked")

@@ -17,7 +17,7 @@ from kithgraph.queries.graph_sql import GRAPH_TABLES, SPREAD_LABELS
 from tests import brute_force
 from tests.building import frame, graph_of, random_edges
 from tests.comparing import assert_rows, connect
-from tests.watching import before_every_write, plan_of
+from tests.watching import before_every_write, plan_of, shuffle_sizes
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -100,3 +100,12 @@ def test_modularity_sweeps_read_the_arcs_where_they_are_stored(spark):
         found = modularity_communities(graph_of(session, [(1, 2), (3, 4)]))
     assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)])
     assert sweeps and all("Bucketed: true" in plan for plan in sweeps)
+
+
+def test_the_pairs_of_followers_of_the_same_three_accounts_are_never_shuffled(shuffling):
+    followed, followers, sizes = (-3, -2, -1), range(150), []
+    with before_every_write(lambda rows: sizes.extend(shuffle_sizes(rows))):
+        found = similar_neighborhoods(graph_of(shuffling, [(a, v) for a in followed for v in followers]), min_common=2)
+    assert max(sizes + shuffle_sizes(found)) <= 2 * len(followed) * len(followers)
+    expected = [(*pair, 3, 1.0, False) for pair in combinations(followers, 2)]
+    assert_rows(found, expected + [(*pair, 150, 1.0, False) for pair in combinations(followed, 2)])
