@@ -40,6 +40,7 @@ def resume_community_detection(
     saved = _SavedSearch(graph, folder, _fingerprint(graph, seeds, settings))
     grower = Grower(graph, settings)
     if not saved.centers.numbers():
+        graph.lay_out()
         _, found = score_and_walk(graph, seeds, settings)
         saved.centers.write(0, found)
     centers = saved.centers.read()
