@@ -22,9 +22,13 @@ def ascent_pointers(graph: Graph, scores: DataFrame, among: DataFrame | None = N
     a vertex with nowhere to go points to itself.
     """
     keys = [*graph.by, "id"]
-    levels = scores.selectExpr(*keys, f"{vertex_level()} AS level")
-    walkers = levels if among is None else levels.join(among, among.columns, "left_semi")
-    arcs = graph.from_neighbors(levels, graph.at_vertices(walkers.withColumnRenamed("level", "own_level")))
+    walkers = scores if among is None else scores.join(among, among.columns, "left_semi")
+    arcs = graph.at_vertices(walkers.selectExpr(*keys, f"{vertex_level()} AS own_level"))
+    # Rounding is slow, so it is done where the rows are fewer: on all vertices, or on the arcs of some.
+    if among is None:
+        arcs = graph.from_neighbors(scores.selectExpr(*keys, f"{vertex_level()} AS level"), arcs)
+    else:
+        arcs = graph.from_neighbors(scores.select(*keys, "score"), arcs).selectExpr("*", f"{vertex_level()} AS level")
     offered = "level > own_level OR (level = own_level AND incoming > 0)"
     return aggregate(arcs, keys, next_id=f"coalesce(min(if({offered}, struct(-level, nbr), NULL)).nbr, id)")
 

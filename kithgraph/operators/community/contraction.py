@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithgraph.functions.pairs import PAIR
 from kithgraph.operators.graph.model import Graph
@@ -41,6 +42,8 @@ _EDGE_ROWS = each_of(
 )
 
 _LINK_FIGURES = ("forward", "backward", "bundle", "outer_degree")
+_LINK_ROW = (*PAIR, *_LINK_FIGURES, "0L AS collapsed", "0L AS inside_edges", "0L AS degree")
+_ONLY_A_BUNDLE = "bundle > 0L AND forward + backward = 0L AND src <> dst"
 # The weight that a link, with its ends moved to ``a`` and ``b``, takes from the degree of each.
 _SPENT = "CASE WHEN free THEN greatest(bundle - 1L, 0L) WHEN a = b THEN forward + backward + bundle ELSE 0L END"
 
@@ -162,7 +165,8 @@ def contract_graph(
     hubs: HotKeys,
     keys: Sequence[str] = (),
     placed: DataFrame | None = None,
-    changing: Sieve | None = None,
+    changing: Sieve | DataFrame | None = None,
+    few: bool = False,
 ) -> ContractedGraph:
     """Collapse the vertices that share a ``community_id`` and store the smaller graph.
 
@@ -176,13 +180,20 @@ def contract_graph(
 
     ``placed`` are further links that already name the communities of their ends, or null, in ``src_to`` and ``dst_to``.
     If no pair is listed twice, the :func:`changing_vertices` may be given; links away from them are not shuffled.
+    If the states are ``few``, they are broadcast to the links.
     """
-    links, staying, untouched = _by_change(links, changing, keys) if changing else (links, None, None)
+    staying = untouched = None
+    if isinstance(changing, Sieve):
+        links, staying, untouched = _by_change(links, changing, keys)
+    elif changing:
+        links, untouched = _by_listed_change(links, changing, keys)
     copies, src_copies, dst_copies = (
         f"coalesce({end}copies, 1L)" if "copies" in states.columns else "1L" for end in ("", "src_", "dst_")
     )
     joining = states.where(f"in_community OR {copies} > 1L").selectExpr(*keys, "id", DESTINATION, f"{copies} AS copies")
     times = f"if(src_to IS NULL, 1L, {src_copies}) * if(dst_to IS NULL, 1L, {dst_copies})"
+    if few:
+        hubs, joining = HotKeys(), F.broadcast(joining)
     located = links and hubs.join_ends(links, joining, keys, "left")
     moved = stack(*filter(None, (located, placed))).selectExpr(
         *keys,
@@ -212,7 +223,7 @@ def contract_graph(
     brought = (f"{name} * if(in_community, {copies}, 1L)" for name in ("collapsed", "inside_edges", "degree"))
     parts = states.selectExpr(*keys, "community_id", "community_id", "0L", "0L", "0L", "bigint(NULL)", *brought)
     sums = {name: f"sum({name})" for name in (*_LINK_FIGURES, "collapsed", "inside_edges", "degree")}
-    terms = effects.union(parts).union(staying) if changing else effects.union(parts)
+    terms = effects.union(parts).union(staying) if staying else effects.union(parts)
     summed = aggregate(terms, [*keys, *PAIR], **sums | {"outer_degree": "max(outer_degree)"})
     contracted = summed.union(untouched) if changing else summed
     stored = store(contracted, largest=MOST_ROWS_AT_A_VERTEX, vertices="count_if(src = dst)")
@@ -220,10 +231,21 @@ def contract_graph(
     return replace(graph, hubs=crowded_vertices(graph.vertices, stored.totals["largest"], stored.rows, keys))
 
 
-def changing_vertices(states: DataFrame, rows: int, keys: Sequence[str] = ()) -> Sieve:
-    """Note which of about that many states ``(*keys, id, true)`` move or are free, and which ``(..., false)`` grow."""
+def changing_vertices(states: DataFrame, rows: int, keys: Sequence[str] = (), few: bool = False) -> Sieve | DataFrame:
+    """Note which of about that many states ``(*keys, id, true)`` move or are free, and which ``(..., false)`` grow.
+
+    If the states are ``few``, both kinds are simply listed as ``(*keys, id)``.
+    """
     ends = each_of([{"id": "id", "loose": "true"}, {"id": "community_id", "loose": "false"}])
-    return Sieve.of(states.where("id <> community_id OR NOT in_community").selectExpr(*keys, ends), 2 * rows)
+    changes = states.where("id <> community_id OR NOT in_community").selectExpr(*keys, ends)
+    return changes.drop("loose").coalesce(1).distinct() if few else Sieve.of(changes, 2 * rows)
+
+
+def _by_listed_change(links: DataFrame, changing: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide links into those that may change and the rest, which come as rows of the contracted table."""
+    marked = HotKeys().join_ends(links, F.broadcast(changing.selectExpr("*", "true AS changes")), keys, "left")
+    rests = f"{_ONLY_A_BUNDLE} AND src_changes IS NULL AND dst_changes IS NULL"
+    return marked.where(f"NOT ({rests})").select(*links.columns), marked.where(rests).selectExpr(*keys, *_LINK_ROW)
 
 
 def _by_change(links: DataFrame, changing: Sieve, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -232,9 +254,9 @@ def _by_change(links: DataFrame, changing: Sieve, keys: Sequence[str]) -> tuple[
     The last two are bundles at a community that keeps its id, and come as rows of the contracted table.
     """
     marked = changing.mark(links, **{f"{end}_loose": [*keys, end, "true"] for end in PAIR})
-    stays = "bundle > 0L AND forward + backward = 0L AND src <> dst AND NOT (src_loose OR dst_loose)"
+    stays = f"{_ONLY_A_BUNDLE} AND NOT (src_loose OR dst_loose)"
     staying = changing.mark(marked.where(stays), **{f"{end}_grows": [*keys, end, "false"] for end in PAIR})
-    row = *keys, *PAIR, *_LINK_FIGURES, "0L AS collapsed", "0L AS inside_edges", "0L AS degree"
+    row = *keys, *_LINK_ROW
     return (
         marked.where(f"NOT ({stays})").select(*links.columns),
         staying.where("src_grows OR dst_grows").selectExpr(*row),

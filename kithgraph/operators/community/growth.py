@@ -27,7 +27,8 @@ from kithgraph.operators.community.trail import Moves, Trail
 from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, each_of, stack
 from kithgraph.runtime.scratch import Stored, materialize, store
-from kithgraph.runtime.skew import HotKeys, is_small, join_across_runs
+from kithgraph.runtime.skew import HotKeys, fits_broadcast, is_small, join_across_runs
+from kithgraph.runtime.tuning import hash_joins_preferred, light_planning
 from kithgraph.settings import SearchSettings
 
 logger = logging.getLogger(__name__)
@@ -166,10 +167,11 @@ class Grower:
         return self._choose(self._contract(widened, trail, last), trail, widened.placement, last)
 
     def _contract(self, widened: Widened, trail: Trail, last: Step | None) -> ContractedGraph:
-        changing = None
+        moves, changing = trail.moves[-1], None
+        few = moves.few and widened.states is moves.states
         if self.regions.lists_pairs_once and last and last.scratch and not is_small(last.scratch):
-            changing = changing_vertices(widened.states, 2 * last.scratch.totals["vertices"], self.keys)
-        return contract_graph(widened.links, widened.states, trail.moves[-1].hubs, self.keys, widened.placed, changing)
+            changing = changing_vertices(widened.states, 2 * last.scratch.totals["vertices"], self.keys, few)
+        return contract_graph(widened.links, widened.states, moves.hubs, self.keys, widened.placed, changing, few)
 
     def _choose(self, contracted: ContractedGraph, trail: Trail, region: DataFrame | None, last: Step | None) -> Step:
         threshold = self.settings.threshold if self.run_threshold is None else self.run_threshold
@@ -184,7 +186,8 @@ class Grower:
             rating, moving = {name: states.totals[name] for name in figures}, int(states.totals["moving"])
             vertices = self.graph.vertex_count - rating["absorbed"]
             logger.info("step %d: %d vertices, fitness %s", number, vertices, rating["fitness"])
-        reached = contracted.links, Moves(states.frame, states.path, hubs), trail
+        choices = Moves(states.frame, states.path, hubs, fits_broadcast(self.graph.spark, states.rows))
+        reached = contracted.links, choices, trail
         return Step(number, *reached, rating, moving, region, states.totals["buckets"], contracted.stored)
 
     def _rate_many(self, states: DataFrame, last: Step | None, number: int) -> tuple[DataFrame, int]:
@@ -276,8 +279,9 @@ class Growth:
 
 def grow_communities(grower: Grower, centers: DataFrame) -> Growth:
     """Run the searches from ``centers`` to their end. A last step is kept even if it made fitness fall."""
-    first = grower.first_step(centers)
-    return Growth(grower.graph, centers, [first, *grower.steps_after(first)], grower.keys)
+    with hash_joins_preferred(grower.graph.spark), light_planning(grower.graph.spark):
+        first = grower.first_step(centers)
+        return Growth(grower.graph, centers, [first, *grower.steps_after(first)], grower.keys)
 
 
 def community_members(

@@ -94,7 +94,7 @@ class Frontier:
         """
         graph, keys = self._graph, self._keys
         entering = trail.moves[-1].states.where("entering").selectExpr(*keys, "id", DESTINATION)
-        arcs = self._arcs.at(entering, touched=buckets)
+        arcs = self._arcs.at(entering, touched=buckets, hashed=True)
         marks = entered.toDF(*keys, "nbr", "also_entering", "nbr_to")
         unseen = graph.hubs.join(arcs, marks, [*keys, "nbr"], "id", "left").where(
             "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0L)))"

@@ -20,16 +20,21 @@ def triangle_centrality(graph: Graph) -> DataFrame:
 
 
 def smooth_scores(graph: Graph, centrality: DataFrame, sigma: float = 1.0) -> DataFrame:
-    """Return ``(*by, id, score)``: each vertex's ``centrality`` blended once with the mean over its edge ends."""
+    """Return ``(*by, id, score)``: each vertex's ``centrality`` blended once with the mean over its edge ends.
+
+    ``centrality`` has a row for every vertex. A zero adds nothing to a mean, so it is not sent along the edges.
+    """
     require_number("sigma", sigma, above=0)
     own_weight = ONE_SIGMA_MASS / sigma
     keys = [*graph.by, "id"]
-    heard = graph.from_neighbors(centrality).selectExpr(*keys, "centrality", "forward + backward AS ends")
-    score = f"{double(own_weight)} * max(own) + {double(1 - own_weight)} * sum(ends * centrality) / sum(ends)"
-    return aggregate(stack(heard, centrality.selectExpr(*keys, "centrality AS own")), keys, score=score)
+    sent = graph.from_neighbors(centrality.where("centrality <> 0").select(*keys, "centrality"))
+    heard = sent.selectExpr(*keys, "(forward + backward) * centrality AS heard")
+    sized = centrality if "degree" in centrality.columns else centrality.join(graph.vertices, keys)
+    score = f"{double(own_weight)} * max(own) + {double(1 - own_weight)} * coalesce(sum(heard), 0) / max(degree)"
+    return aggregate(stack(heard, sized.selectExpr(*keys, "centrality AS own", "degree")), keys, score=score)
 
 
 def vertex_scores(graph: Graph, sigma: float = 1.0) -> DataFrame:
     """Return ``(*by, id, score)``: smoothed triangle centrality."""
-    centrality = materialize(triangle_centrality(graph).select(*graph.by, "id", "centrality"))
+    centrality = materialize(triangle_centrality(graph).select(*graph.by, "id", "degree", "centrality"))
     return smooth_scores(graph, centrality, sigma)

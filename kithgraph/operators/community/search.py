@@ -15,6 +15,7 @@ from kithgraph.runtime.frames import aggregate
 from kithgraph.runtime.scratch import Stored, materialize, shuffles_released, store
 from kithgraph.runtime.skew import HotKeys, tile_side, tiled_join
 from kithgraph.runtime.threads import run_together
+from kithgraph.runtime.tuning import hash_joins_preferred
 from kithgraph.settings import SearchSettings
 
 logger = logging.getLogger(__name__)
@@ -86,6 +87,13 @@ def score_and_walk(
 
     ``runs`` names further columns of ``seeds`` that keep walks apart. A one-step walk needs only the seeds' pointers.
     """
+    with hash_joins_preferred(graph.spark):
+        return _score_and_walk(graph, seeds, settings, runs)
+
+
+def _score_and_walk(
+    graph: Graph, seeds: DataFrame, settings: SearchSettings, runs: Sequence[str]
+) -> tuple[Stored, DataFrame]:
     store_scores = partial(_store_scores, graph, settings.sigma)
     if settings.max_steps == 1 and not runs:
         scores = store_scores()

@@ -19,11 +19,13 @@ class Moves:
     Attributes:
         path: Their Parquet folder, which has a unique name. It may also hold the states of searches that have stopped.
         hubs: The vertices that have too many links or members for one task before the moves.
+        few: Whether the states are known to be few enough for a broadcast.
     """
 
     states: DataFrame
     path: str
     hubs: HotKeys
+    few: bool = False
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class Trail:
                 onward = moves.states.where("id <> community_id AND NOT entering").selectExpr(
                     *keys, "id AS community_id", "community_id AS onward"
                 )
-                moved = moves.hubs.join(placed, onward, [*keys, "community_id"], "id", "left")
+                hubs, onward = (HotKeys(), F.broadcast(onward)) if moves.few else (moves.hubs, onward)
+                moved = hubs.join(placed, onward, [*keys, "community_id"], "id", "left")
                 entering = entering.union(moved.selectExpr(*keys, "id", "coalesce(onward, community_id)"))
             placed = entering if number % _STEPS_PER_CHECKPOINT else materialize(entering)
         return placed

@@ -1,5 +1,6 @@
 """Look at the tables that a job writes on its way, and at the plans that make them."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -61,3 +62,9 @@ def shuffle_sizes(frame: DataFrame) -> list[int]:
         if node.nodeName() == "Exchange":
             sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
     return sizes
+
+
+def joins_with_buckets(plans: list[str]) -> set[str]:
+    """Name the kinds of join that stand directly above the scans of bucketed tables."""
+    above = (text for plan in plans for text in plan.split("Bucketed: true")[:-1])
+    return {re.findall(r"\w+Join\b", text)[-1] for text in above}
