@@ -16,7 +16,9 @@ from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, each_of, prefixed, stack
 from kithgraph.runtime.ranking import SortedRows
 from kithgraph.runtime.scratch import Stored, materialize, store
+from kithgraph.runtime.sieves import Sieve
 from kithgraph.runtime.skew import look_up, tile_side
+from kithgraph.runtime.tuning import hash_joins_preferred
 
 _COMMUNITIES = ("community_a", "community_b")
 _ORDERED = (
@@ -35,9 +37,18 @@ def community_link_forecast(graph: Graph, known: DataFrame, assignments: DataFra
     """Total the scores of the pairs that are not ``known``, by the communities ``(id, community_id)`` of their ends.
 
     Returns ``(community_a, community_b, pairs, total_score, best_score)`` with ``community_a <= community_b``. Arcs
-    that lead to no community are dropped before any path is formed.
+    that lead to no community are dropped before any path is formed. Nearly all of them, and of the known pairs with an
+    end in no community, go even before the first shuffle.
     """
-    arcs = graph.from_neighbors(assignments, graph.adjacency.arcs).select("id", "nbr", "weight", "community_id")
+    members = Sieve.of(assignments.selectExpr("bigint(id) AS id"), assignments.count())
+    inward = members.mark(graph.adjacency.arcs, member=["nbr"]).where("member")
+    acquainted = members.mark(known, src_member=["src"], dst_member=["dst"]).where("src_member AND dst_member")
+    with hash_joins_preferred(graph.spark):
+        return _forecast(graph, inward, acquainted, assignments)
+
+
+def _forecast(graph: Graph, inward: DataFrame, known: DataFrame, assignments: DataFrame) -> DataFrame:
+    arcs = graph.from_neighbors(assignments, inward).select("id", "nbr", "weight", "community_id")
     adjacency, hub_size = Adjacency.from_arcs(materialize(arcs)), tile_side(graph.spark)
     if adjacency.largest <= hub_size:
         return _totals(_new_pairs(_listed(adjacency, known)))
