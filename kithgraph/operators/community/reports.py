@@ -72,5 +72,8 @@ def membership_changes(members: DataFrame) -> DataFrame:
 
 
 def _between_communities(graph: Graph, assignments: DataFrame) -> DataFrame:
-    ends = graph.with_ends(graph.pairs, assignments)
-    return ends.selectExpr("src_community_id AS src", "dst_community_id AS dst", "forward + backward AS weight")
+    """Name the communities at both ends of each pair. Of a laid-out graph, only pairs at a member are shuffled."""
+    at_members = graph.at_vertices(assignments.withColumnRenamed("community_id", "home"))
+    once = at_members.where("id < nbr OR (id = nbr AND incoming > 0)")
+    ends = graph.from_neighbors(assignments, once)
+    return ends.selectExpr("home AS src", "community_id AS dst", "forward + backward AS weight")
