@@ -15,7 +15,8 @@ A vertex outside every community is called *free*. The operators here and in ``o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +56,18 @@ class ContractedGraph:
     Attributes:
         stored: The links, with each vertex's figures on the row that pairs it with itself. Keeping both in one table
             lets a single shuffle contract them.
-        hubs: The vertices with too many links or members for one task.
+        outer_hubs: The hubs of the original graph, which can have many links in view even as outer vertices.
     """
 
     stored: Stored
-    hubs: HotKeys
     keys: tuple[str, ...] = ()
+    outer_hubs: HotKeys = HotKeys()
+
+    @cached_property
+    def hubs(self) -> HotKeys:
+        """The vertices with too many links or members for one task. Finding them takes a pass over the table."""
+        crowded = crowded_vertices(self.vertices, self.stored.totals["largest"], self.stored.rows, self.keys)
+        return self.outer_hubs.union(crowded)
 
     @property
     def table(self) -> DataFrame:
@@ -227,8 +234,7 @@ def contract_graph(
     summed = aggregate(terms, [*keys, *PAIR], **sums | {"outer_degree": "max(outer_degree)"})
     contracted = summed.union(untouched) if changing else summed
     stored = store(contracted, largest=MOST_ROWS_AT_A_VERTEX, vertices="count_if(src = dst)")
-    graph = ContractedGraph(stored, HotKeys(), tuple(keys))
-    return replace(graph, hubs=crowded_vertices(graph.vertices, stored.totals["largest"], stored.rows, keys))
+    return ContractedGraph(stored, tuple(keys))
 
 
 def changing_vertices(states: DataFrame, rows: int, keys: Sequence[str] = (), few: bool = False) -> Sieve | DataFrame:

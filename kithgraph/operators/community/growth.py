@@ -28,7 +28,7 @@ from kithgraph.operators.graph.model import Graph
 from kithgraph.runtime.frames import aggregate, each_of, stack
 from kithgraph.runtime.scratch import Stored, materialize, store
 from kithgraph.runtime.skew import HotKeys, fits_broadcast, is_small, join_across_runs
-from kithgraph.runtime.tuning import hash_joins_preferred, light_planning
+from kithgraph.runtime.tuning import hash_joins_preferred, light_planning, value_lists_pushed_down
 from kithgraph.settings import SearchSettings
 
 logger = logging.getLogger(__name__)
@@ -176,17 +176,19 @@ class Grower:
     def _choose(self, contracted: ContractedGraph, trail: Trail, region: DataFrame | None, last: Step | None) -> Step:
         threshold = self.settings.threshold if self.run_threshold is None else self.run_threshold
         number, figures = last.number + 1 if last else 0, {} if self.keys else _figures_after(last)
-        # A hub of the original graph can have many links in view even while it is an outer vertex.
-        hubs = self.graph.hubs.union(contracted.hubs)
-        expanded = expand_once(replace(contracted, hubs=hubs), threshold, self.settings.merge_threshold)
-        states = store(expanded, **figures, buckets=self.regions.buckets_needed)
+        contracted = replace(contracted, outer_hubs=self.graph.hubs)
+        expanded = expand_once(contracted, threshold, self.settings.merge_threshold)
+        states = store(expanded, **figures, buckets=self.regions.buckets_needed, entering="count_if(entering)")
         if self.keys:
             rating, moving = self._rate_many(states.frame, last, number)
         else:
             rating, moving = {name: states.totals[name] for name in figures}, int(states.totals["moving"])
             vertices = self.graph.vertex_count - rating["absorbed"]
             logger.info("step %d: %d vertices, fitness %s", number, vertices, rating["fitness"])
-        choices = Moves(states.frame, states.path, hubs, fits_broadcast(self.graph.spark, states.rows))
+        few = fits_broadcast(self.graph.spark, states.rows)
+        # The few states of a single search are only ever broadcast, so its hubs need not be found.
+        hubs = HotKeys() if few and not self.keys else contracted.hubs
+        choices = Moves(states.frame, states.path, hubs, few, states.totals["entering"])
         reached = contracted.links, choices, trail
         return Step(number, *reached, rating, moving, region, states.totals["buckets"], contracted.stored)
 
@@ -263,6 +265,8 @@ class Growth:
         keys, last = self.keys, self.steps[-1]
         placement = last.placement if last.region is None else self._at_the_end("region")
         communities = self._at_the_end("states").where("inside_edges > 0").selectExpr(*keys, "id AS community_id")
+        if last.choices.few and not keys:
+            communities = communities.hint("broadcast")
         hubs = reduce(HotKeys.union, (step.choices.hubs for step in self._last_steps))
         settled = hubs.join(placement, communities, [*keys, "community_id"], "id", "left_semi")
         return settled.select(*keys, "id", "community_id")
@@ -279,7 +283,8 @@ class Growth:
 
 def grow_communities(grower: Grower, centers: DataFrame) -> Growth:
     """Run the searches from ``centers`` to their end. A last step is kept even if it made fitness fall."""
-    with hash_joins_preferred(grower.graph.spark), light_planning(grower.graph.spark):
+    spark = grower.graph.spark
+    with hash_joins_preferred(spark), light_planning(spark), value_lists_pushed_down(spark):
         first = grower.first_step(centers)
         return Growth(grower.graph, centers, [first, *grower.steps_after(first)], grower.keys)
 

@@ -133,9 +133,8 @@ def _judged_rows(graph: ContractedGraph, threshold: float | Column, merge_thresh
 
 def _with_ends(graph: ContractedGraph, rows: DataFrame, threshold: float | Column) -> DataFrame:
     """Add ``in_community`` and ``degree`` for both ends, and the threshold as ``needed``."""
-    hubs, vertices = graph.hubs, graph.vertices
-    if _has_few_vertices(graph):
-        hubs, vertices = HotKeys(), F.broadcast(vertices)
+    few = _has_few_vertices(graph)
+    hubs, vertices = (HotKeys(), F.broadcast(graph.vertices)) if few else (graph.hubs, graph.vertices)
     ends = hubs.join_ends(rows, vertices, graph.keys, "left").selectExpr(
         *rows.columns,
         *(f"coalesce({end}_in_community, false) AS {end}_in_community" for end in PAIR),

@@ -92,9 +92,12 @@ class Frontier:
 
         The far end of such a pair enters too or stays outside, so the communities of both ends are known here.
         """
-        graph, keys = self._graph, self._keys
-        entering = trail.moves[-1].states.where("entering").selectExpr(*keys, "id", DESTINATION)
-        arcs = self._arcs.at(entering, touched=buckets, hashed=True)
+        graph, keys, moves, stored = self._graph, self._keys, trail.moves[-1], self._arcs
+        entering = moves.states.where("entering").selectExpr(*keys, "id", DESTINATION)
+        # The buckets are known only if no hub enters.
+        if buckets and moves.most_entering is not None:
+            stored = stored.narrowed_to(entering, moves.most_entering)
+        arcs = stored.at(entering, touched=buckets, hashed=True)
         marks = entered.toDF(*keys, "nbr", "also_entering", "nbr_to")
         unseen = graph.hubs.join(arcs, marks, [*keys, "nbr"], "id", "left").where(
             "also_entering IS NULL OR (also_entering AND (id < nbr OR (id = nbr AND incoming > 0L)))"

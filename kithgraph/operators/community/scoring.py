@@ -28,7 +28,8 @@ def smooth_scores(graph: Graph, centrality: DataFrame, sigma: float = 1.0) -> Da
     own_weight = ONE_SIGMA_MASS / sigma
     keys = [*graph.by, "id"]
     sent = graph.from_neighbors(centrality.where("centrality <> 0").select(*keys, "centrality"))
-    heard = sent.selectExpr(*keys, "(forward + backward) * centrality AS heard")
+    messages = sent.selectExpr(*keys, "nbr AS sender", "(forward + backward) * centrality AS heard")
+    heard = graph.delivered(messages, 2 * graph.pair_count)
     sized = centrality if "degree" in centrality.columns else centrality.join(graph.vertices, keys)
     score = f"{double(own_weight)} * max(own) + {double(1 - own_weight)} * coalesce(sum(heard), 0) / max(degree)"
     return aggregate(stack(heard, sized.selectExpr(*keys, "centrality AS own", "degree")), keys, score=score)

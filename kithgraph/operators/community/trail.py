@@ -20,12 +20,14 @@ class Moves:
         path: Their Parquet folder, which has a unique name. It may also hold the states of searches that have stopped.
         hubs: The vertices that have too many links or members for one task before the moves.
         few: Whether the states are known to be few enough for a broadcast.
+        most_entering: A bound on the number of entering states, if one is known.
     """
 
     states: DataFrame
     path: str
     hubs: HotKeys
     few: bool = False
+    most_entering: int | None = None
 
 
 @dataclass(frozen=True)

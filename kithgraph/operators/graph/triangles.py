@@ -48,11 +48,12 @@ def triangle_counts(graph: Graph) -> DataFrame:
 
     ``clustering`` is the share of the vertex's neighbour pairs that are joined, or 0 if it has no such pair.
     """
-    fans = triangle_fans(graph)
-    corners = fans.selectExpr(*graph.by, "size(tips) AS fan", "posexplode(concat(array(id, nbr), tips)) AS (place, id)")
-    credits = corners.selectExpr(*graph.by, "id", "if(place < 2, fan, 1) AS triangles").where("triangles > 0")
+    each_corner = "posexplode(if(size(tips) > 0, concat(array(id, nbr), tips), NULL)) AS (place, corner)"
+    corners = triangle_fans(graph).selectExpr(*graph.by, "id AS sender", "size(tips) AS fan", each_corner)
+    credits = corners.selectExpr(*graph.by, "corner AS id", "sender", "if(place < 2, fan, 1) AS triangles")
+    most_credits = graph.most_triangles + 2 * graph.pair_count
     counts = aggregate(
-        stack(credits, graph.vertices),
+        stack(graph.delivered(credits, most_credits), graph.vertices),
         [*graph.by, "id"],
         degree="max(degree)",
         triangles="coalesce(sum(triangles), 0)",
